@@ -1,0 +1,113 @@
+"""Appending validated records to Bronze, once each, and keeping the rest as dead letters."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from eventlake import __version__
+from eventlake.functions.times import DAY, micros
+from eventlake.operators.joins import unseen
+from eventlake.operators.snapshots import earliest
+from eventlake.session import cached, concurrently
+from eventlake.sources.lake import Lake
+from eventlake.sources.logs import Log, days_of
+from eventlake.sources.schemas import EVENT_TABLES, LONG, RECORD_KEY, TEXT, TIME, loaded_schema, struct
+from eventlake.sources.tables import by_day
+
+# The Bronze tables that hold each entity's records. An event is stored in only one of its two.
+ENTITY_TABLES = {
+    "leads": ("leads_raw",),
+    "activities": EVENT_TABLES,
+    "campaigns": ("campaigns_raw",),
+    "programs": ("programs_raw",),
+}
+
+# ``record_no`` is 0 where the whole payload was refused.
+DEAD_LETTER = struct(
+    payload_id=LONG, record_no=LONG, received_at=TIME, reason=TEXT, payload=TEXT, signature=TEXT
+)
+
+
+def source_columns(entity: str) -> dict:
+    """Name and type of the columns that the source is expected to send for an entity."""
+    schema = loaded_schema(ENTITY_TABLES[entity][0])
+    return {field.name: field.dataType for field in schema if not field.name.startswith("_")}
+
+
+def append_records(
+    lake: Lake,
+    records: DataFrame,
+    entities: Sequence[str],
+    values: Callable[[str], list[Column]],
+) -> None:
+    """Append the first of ``records`` per entity and key, unless Bronze holds that key already.
+
+    ``records`` have ``entity``, ``activity_type``, the record key, ``received_at``,
+    ``payload_id``, ``record_no`` and ``_source_path``. ``values`` selects an entity's source
+    columns from them. An event that Bronze lacks is appended however late it is.
+    """
+    days = days_of(records, "event_timestamp")
+    if not days:
+        return
+    key = ["entity", *RECORD_KEY]
+    firsts = earliest(records, key, ["received_at", "payload_id", "record_no"])
+    fresh = unseen(firsts, stored_keys(lake, entities, days), key).withColumn("_table", _bronze_table())
+    metadata = [
+        F.lit(datetime.now(timezone.utc)).alias("_ingested_at"),
+        F.col("_source_path"),
+        F.lit(__version__).alias("_pipeline_version"),
+        F.col("payload_id").alias("_payload_id"),
+        F.col("record_no").alias("_record_no"),
+    ]
+
+    def append(entity: str, table: str) -> None:
+        rows = fresh.where(F.col("_table") == table).select(*values(entity), *metadata)
+        lake.bronze_loads(table).append(rows)
+
+    with cached(firsts), cached(fresh):
+        targets = fresh.select("entity", "_table").distinct().collect()
+        concurrently(lake.spark, [partial(append, entity, table) for entity, table in targets])
+
+
+def stored_keys(lake: Lake, entities: Sequence[str], days: Sequence[int]) -> DataFrame:
+    """``(entity, source_id, event_timestamp)`` of all Bronze rows that could be on ``days``."""
+    first, end = [F.timestamp_micros(F.lit(day * micros(DAY))) for day in (min(days), max(days) + 1)]
+    in_span = (F.col("event_timestamp") >= first) & (F.col("event_timestamp") < end)
+    parts = [
+        rows.select(F.lit(entity).alias("entity"), *RECORD_KEY)
+        for entity in entities
+        for table in ENTITY_TABLES[entity]
+        for rows in (lake.read(table).where(in_span), lake.bronze_loads(table).read_days(days))
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def loaded_rows(lake: Lake, entities: Sequence[str]) -> DataFrame:
+    """Everything that the loaders have appended, with its ``entity`` and ``bronze_table``."""
+    parts = [
+        lake.bronze_loads(table).read().withColumns({"entity": F.lit(entity), "bronze_table": F.lit(table)})
+        for entity in entities
+        for table in ENTITY_TABLES[entity]
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def dead_letters(lake: Lake, queue: str) -> Log:
+    return lake.log(f"dead_letters/{queue}", DEAD_LETTER, ["payload_id", "record_no"], by_day("received_at"))
+
+
+def keep_dead_letters(lake: Lake, queue: str, judged: DataFrame) -> None:
+    """Store the rows of ``judged`` that have a ``reason``, with their payload as it came."""
+    if "record_no" not in judged.columns:
+        judged = judged.withColumn("record_no", F.lit(0).cast("bigint"))
+    dead_letters(lake, queue).append_new(judged.dropna(subset="reason").select(DEAD_LETTER.names))
+
+
+def _bronze_table() -> Column:
+    is_email = (F.col("entity") == "activities") & F.col("activity_type").startswith("email_")
+    return F.when(is_email, "email_events_raw").otherwise(F.concat("entity", F.lit("_raw")))

@@ -1,0 +1,43 @@
+"""Reading only what was loaded into Bronze since a table was last brought up to date."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventlake.functions.times import instant
+from eventlake.sources.tables import KeyedTable, Table
+
+
+@dataclass(frozen=True)
+class Increment:
+    """The rows loaded in a span of time. Load time, unlike event time, cannot miss a late event."""
+
+    rows: DataFrame
+    so_far: DataFrame
+    bookmarks: dict[str, int]
+
+
+def next_increment(
+    source: DataFrame,
+    target: Table | KeyedTable,
+    until: str | None = None,
+    bookmark: str = "loaded_before",
+) -> Increment | None:
+    """What ``target`` still lacks of ``source``; None if it exists and lacks nothing.
+
+    ``so_far`` holds the increment and everything before it. Store ``bookmarks`` with the rows that
+    result from it. While a loader may be running, pass an ``until`` from before it started.
+    """
+    loaded_at = F.col("_ingested_at")
+    if until is not None:
+        source = source.where(loaded_at < instant(until))
+    start = target.bookmark(bookmark)
+    fresh = source if start is None else source.where(loaded_at >= F.timestamp_micros(F.lit(start)))
+    newest = fresh.agg(F.unix_micros(F.max(loaded_at))).first()[0]
+    if newest is None:
+        return None if target.exists else Increment(source.limit(0), source.limit(0), {})
+    is_loaded = loaded_at <= F.timestamp_micros(F.lit(newest))
+    return Increment(fresh.where(is_loaded), source.where(is_loaded), {bookmark: newest + 1})
