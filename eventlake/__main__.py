@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from eventlake.jobs import all_jobs, summary
 from eventlake.sources.lake import Lake
-from eventlake.streaming.runner import Pace
+from eventlake.streaming.runner import LIVE, Pace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,12 +26,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"there is no job {args.job}; run without arguments for a list")
     if args.data is None:
         parser.error("--data is required")
+    if args.save and args.out is None:
+        parser.error("--save needs --out")
 
     job = jobs[args.job]
     takes = inspect.signature(job).parameters
     options = dict(args.set)
-    if args.every or args.files_per_batch or args.more_to_come:
-        options["pace"] = Pace(args.every, args.files_per_batch, args.more_to_come)
+    if args.live or args.files_per_batch or args.more_to_come:
+        options["pace"] = Pace(args.live, args.files_per_batch, args.more_to_come)
     if unknown := sorted(set(options) - set(takes)):
         parser.error(f"{args.job} does not take: {', '.join(unknown)}")
     if "out_dir" in takes:
@@ -40,8 +42,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(level=logging.WARNING)
     builder = SparkSession.builder.appName(f"eventlake {args.job}").config("spark.ui.enabled", "false")
     result = job(builder.getOrCreate(), args.data, **options)
-    if args.out and "out_dir" not in takes:
-        result = Lake(result.sparkSession, args.data, args.out).table(f"reports/{args.job}").publish(result)
+    if args.save:
+        lake = Lake(result.sparkSession, args.data, args.out)
+        result = lake.table(f"reports/{args.job}").overwrite(result).read()
     if args.show:
         result.show(args.show, truncate=False)
 
@@ -51,7 +54,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", nargs="?")
     parser.add_argument("--data", help="folder that holds the input tables as <name>.parquet")
     parser.add_argument("--out", help="folder for tables and checkpoints; use it again to resume")
-    parser.add_argument("--every", help="keep a streaming job running, such as '30 seconds'")
+    parser.add_argument("--save", action="store_true", help="store the result under <out>/reports")
+    parser.add_argument(
+        "--live",
+        nargs="?",
+        const=LIVE.interval,
+        metavar="INTERVAL",
+        help="keep a streaming job running, with a batch every INTERVAL (default: %(const)s)",
+    )
     parser.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
     parser.add_argument(
         "--more-to-come", action="store_true", help="hold back alerts that later events could change"

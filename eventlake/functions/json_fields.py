@@ -7,23 +7,26 @@ a variant keeps the JSON type of every field, so that each can be judged on its
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.evaluation import evaluated_once
 from eventlake.functions.text import parse_integer
 
 
-def parse_object(text: Column) -> Column:
-    """``text`` as a variant; null unless it is exactly one JSON object."""
+def with_json_object(rows: DataFrame, text: str, into: str) -> DataFrame:
+    """Add the column ``text`` as a variant; null unless it is exactly one JSON object."""
     # The parser ignores what follows the first value. So the text is parsed as the first element
     # of an array, and counts only if the second element is the one that was put there.
     seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_object = text.rlike(r"\A[ \t\r\n]*\{")
-    is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
-    value = F.try_variant_get(pair, "$[0]", "variant")
-    return F.when(is_whole & is_object, value)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = rows.withColumn(into, evaluated_once(F.try_parse_json(sealed)))
+    is_whole = F.try_variant_get(into, "$[1]", "bigint") == seal
+    is_object = F.col(text).rlike(r"\A[ \t\r\n]*\{")
+    value = F.when(is_whole & is_object, F.try_variant_get(into, "$[0]", "variant"))
+    return parsed.withColumn(into, evaluated_once(value))
 
 
 @dataclass(frozen=True)
@@ -39,22 +42,22 @@ class JsonField:
 
     def string(self) -> Column:
         """The value if it is a JSON string."""
-        return F.when(self._type() == "STRING", self.text())
+        return F.when(self._type == "STRING", self.text())
 
     def integer(self, sql_type: str = "bigint", *, or_quoted: bool = False) -> Column:
         """The value if it is a JSON integer that fits; ``or_quoted`` also takes "42"."""
-        number = F.when(self._type() == "BIGINT", self._as("bigint").try_cast(sql_type))
+        number = F.when(self._type == "BIGINT", self._as(sql_type))
         return F.coalesce(number, parse_integer(self.string(), sql_type)) if or_quoted else number
 
     def number(self) -> Column:
         """The value if it is any JSON number."""
-        kind = self._type()
-        return F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), self._as("double"))
+        return F.when(self._type.rlike("^(DECIMAL|BIGINT|DOUBLE)"), self._as("double"))
 
     def has_value(self) -> Column:
         """False for an absent field and for a JSON null."""
-        return F.coalesce(self._type() != "VOID", F.lit(False))
+        return self.text().isNotNull()
 
+    @cached_property
     def _type(self) -> Column:
         return F.schema_of_variant(self._as("variant"))
 

@@ -55,11 +55,12 @@ def interval_join(
     time: str,
     within: timedelta,
     how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Pair each event with every follower of its key that comes at most ``within`` later.
 
     The follower's time is returned as ``followed_at``. On watermarked streams the time bound also
-    tells Spark when to forget a row.
+    tells Spark when to forget a row. ``condition`` is a further demand on a pair.
     """
     renamed = {name: f"_follower_{name}" for name in [*key, "_slot"]}
     right = _in_both_slots(followers, key, time, within).drop("_ahead")
@@ -67,6 +68,8 @@ def interval_join(
     is_match = [F.col(name) == F.col(other) for name, other in renamed.items()]
     is_match.append(F.col("followed_at") >= F.col(time))
     is_match.append(F.col("followed_at") <= F.col(time) + F.lit(within))
+    if condition is not None:
+        is_match.append(condition)
     left = events.withColumn("_slot", slot_of(time, within))
     return left.join(right, is_match, how).drop("_slot", *renamed.values())
 

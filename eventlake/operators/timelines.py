@@ -114,7 +114,7 @@ class Timelines:
             timeline = Window.partitionBy(self.key).orderBy(self.order)
             return rows.withColumns({n: c.within(c.value, timeline) for n, c in columns.items()})
 
-        sliced = self._with_slice(rows)
+        sliced = self.with_slice(rows)
         in_slice = Window.partitionBy(*self.key, "_slice").orderBy(self.order)
         own = sliced.withColumns({n: c.within(c.value, in_slice) for n, c in columns.items()})
 
@@ -137,7 +137,7 @@ class Timelines:
         key = ", ".join(f"`{name}`" for name in self.key)
         return F.expr(f"xxhash64({key}) IN ({hashes})")
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
+    def with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row by the cuts at or before it, found by binary search."""
         listed = ", ".join(f"array({', '.join(f'{n}L' for n in cut)})" for cut in self.cuts)
         cuts = F.expr(f"array({listed})")

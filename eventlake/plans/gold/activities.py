@@ -16,7 +16,8 @@ from eventlake.session import cached
 from eventlake.sources.increments import Increment, next_increment
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import EVENT_TABLES, RECORD_KEY
-from eventlake.sources.tables import Table, by_day
+from eventlake.sources.layout import by_day
+from eventlake.sources.tables import Table
 from eventlake.streaming.runner import CATCH_UP, Pace
 
 
@@ -55,14 +56,17 @@ def stream_webhooks_to_gold(
     lake = Lake(spark, data_dir, out_dir)
     table = lake.table("gold/live_activities", by_day("event_timestamp"))
     given = all_events(*[lake.read(name) for name in EVENT_TABLES])
+    given = given.withColumn("is_new", F.lit(False))
     merge_events(lake, table, next_increment(given, table), RECORD_KEY)
 
     def merge_new_loads() -> None:
         loads = all_events(*[lake.bronze_loads(name).read() for name in EVENT_TABLES])
-        merge_events(lake, table, next_increment(loads, table, bookmark="appended_before"), RECORD_KEY)
+        loads = loads.withColumn("is_new", F.lit(True))
+        increment = next_increment(loads, table, bookmark="appended_before")
+        merge_events(lake, table, increment, RECORD_KEY)
 
     load_callbacks(lake, pace, after_each_batch=merge_new_loads)
-    return table.read().select(*RECORD_KEY, "lead_id", "canonical_type", (F.col("merge_no") > 1).alias("is_new"))
+    return table.read().select(*RECORD_KEY, "lead_id", "canonical_type", "is_new")
 
 
 def canonical_activities(events: DataFrame, dictionary: DataFrame, key: Sequence[str] = EVENT_KEY) -> DataFrame:
@@ -80,7 +84,7 @@ def merge_events(lake: Lake, table: Table, increment: Increment | None, key: Seq
     rows = canonical_activities(increment.rows, lake.read("data_dictionary"), key)
     rows = rows.withColumn("merge_no", F.lit(table.version.number + 1))
     if not table.exists:
-        table.publish(rows, **increment.bookmarks)
+        table.overwrite(rows, **increment.bookmarks)
         return
     with cached(rows):
         table.append(unseen(rows, table.read(table.periods.touched_by(rows)), key), **increment.bookmarks)

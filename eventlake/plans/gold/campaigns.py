@@ -15,12 +15,12 @@ PATH_SEPARATOR = " > "
 def build_gold_campaigns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the current programs, and the campaigns with one row per variant under their program."""
     lake = Lake(spark, data_dir, out_dir)
-    programs, hierarchy = lake.table("gold/programs"), lake.table("gold/campaign_variants")
-    program_draft = programs.write(current_programs(lake))
-    hierarchy_draft = hierarchy.write(variants(current_campaigns(lake, program_draft.rows)))
-    require_key(hierarchy_draft.rows, ["campaign_id", "variant"], nullable=["variant"])
-    programs.commit(program_draft)
-    hierarchy.commit(hierarchy_draft)
+    programs = lake.table("gold/programs").draft(current_programs(lake))
+    campaigns = current_campaigns(lake, programs.read())
+    hierarchy = lake.table("gold/campaign_variants").draft(variants(campaigns))
+    require_key(hierarchy.read(), ["campaign_id", "variant"], nullable=["variant"])
+    programs.publish()
+    hierarchy.publish()
     return hierarchy.read()
 
 

@@ -13,9 +13,9 @@ UNKNOWN = "unknown"
 LEAD_FIELDS = ("country", "industry", "lead_status")
 
 
-def canonicalize_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonicalize_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every lead snapshot in dictionary values, with the number of its values that are unlisted."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, out_dir)
     snapshots = lake.bronze("leads_raw").select(*RECORD_KEY, *LEAD_FIELDS).distinct()
     return canonicalize(snapshots, lake.read("data_dictionary"), *LEAD_FIELDS, count_into="n_unlisted")
 

@@ -18,15 +18,15 @@ LOOKBACK = timedelta(hours=168)
 _SEND = ("send_id", "sent_at", "lead_id", "campaign_id", "variant")
 
 
-def attribute_email_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_email_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every open and click, with the send that most recently reached its lead, if there is one."""
-    return attribute(Lake(spark, data_dir).bronze("email_events_raw"))
+    return attribute(Lake(spark, data_dir, out_dir).bronze("email_events_raw"))
 
 
 def build_email_engagement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every send with the number and the first times of its opens and clicks."""
     lake = Lake(spark, data_dir, out_dir)
-    return lake.table("gold/email_engagement").publish(email_engagement(lake.bronze("email_events_raw")))
+    return lake.table("gold/email_engagement").overwrite(email_engagement(lake.bronze("email_events_raw"))).read()
 
 
 def attribute(emails: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:

@@ -62,7 +62,7 @@ def build_company_history(spark: SparkSession, data_dir: str, out_dir: str | Non
         # Every sliced step reads its input twice, which would double with each further step.
         known = materialize(known, "firmographics")
     history = type2_history(known, timelines, FIRMOGRAPHICS)
-    return lake.table("gold/company_history").publish(history.drop("version_no"))
+    return lake.table("gold/company_history").overwrite(history.drop("version_no")).read()
 
 
 def merge_history(history: KeyedTable, increment: Increment, snapshots: DataFrame, tracked: Sequence[str]) -> None:

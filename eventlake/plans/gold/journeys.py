@@ -25,12 +25,12 @@ _ORDER = ("event_timestamp", "source_id", "is_email")
 def build_lead_journey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each lead's events in order, with the stage reached and a Type 2 validity span."""
     lake = Lake(spark, data_dir, out_dir)
-    return lake.table("gold/lead_journey").publish(lead_journey(bronze_events(lake)))
+    return lake.table("gold/lead_journey").overwrite(lead_journey(bronze_events(lake))).read()
 
 
-def person_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_journey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One timeline per person across all of their leads, marking where it moves to another lead."""
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, out_dir)
     linked = links.linked_leads(links.contact_links(links.contact_keys(lake.bronze("leads_raw"))))
     events = links.with_person(_orderable(bronze_events(lake)), "lead_id", linked)
     timeline = Timelines(events, ["person_id"], _ORDER).running(
@@ -42,9 +42,9 @@ def person_journey(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.select("person_id", "seq", "lead_id", *RECORD_KEY, "activity_type", switched.alias("switched_lead"))
 
 
-def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_durations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean and median hours from a lead's creation to each milestone, per month of creation."""
-    events = of_leads(bronze_events(Lake(spark, data_dir)))
+    events = of_leads(bronze_events(Lake(spark, data_dir, out_dir)))
     created = events.where(is_type("lead_created")).groupBy("lead_id").agg(F.min("event_timestamp").alias("created_at"))
     later = look_up(events.where(is_type(*MILESTONES)), created, "lead_id", "inner").where(
         F.col("event_timestamp") >= F.col("created_at")
@@ -62,9 +62,9 @@ def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lead_score_crossings(spark: SparkSession, data_dir: str, threshold: int = QUALIFYING_SCORE) -> DataFrame:
+def lead_score_crossings(spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: int = QUALIFYING_SCORE) -> DataFrame:
     """When each lead's running score first reached the threshold, and when the source said it did."""
-    activities = of_leads(Lake(spark, data_dir).bronze("activities_raw"))
+    activities = of_leads(Lake(spark, data_dir, out_dir).bronze("activities_raw"))
     changes = activities.where(is_type("score_change")).select(*RECORD_KEY, "lead_id", "score_delta").dropna()
     timelines = Timelines(changes, ["lead_id"], ["event_timestamp", "source_id"])
     scores = first_crossings(changes.distinct(), timelines, "score_delta", {"crossing": threshold})

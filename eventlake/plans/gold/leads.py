@@ -88,12 +88,12 @@ def merge_current_leads(lake: Lake, table: KeyedTable, until: str | None = None)
 def publish_leads(lake: Lake) -> int:
     """Publish the persons and the lead map once both are written and checked. Returns the persons."""
     leads = lake.bronze("leads_raw")
-    people, lead_map = lake.table("gold/leads"), lake.table("gold/lead_persons")
-    mapped = lead_map.write(links.persons(leads, with_typos=True))
-    merged = people.write(merge_persons(leads, mapped.rows, lake.read("data_dictionary")))
-    n_persons = require_key(merged.rows, ["person_id"])
-    lead_map.commit(mapped)
-    people.commit(merged)
+    lead_map = lake.table("gold/lead_persons").draft(links.persons(leads, with_typos=True))
+    merged = merge_persons(leads, lead_map.read(), lake.read("data_dictionary"))
+    people = lake.table("gold/leads").draft(merged)
+    n_persons = require_key(people.read(), ["person_id"])
+    lead_map.publish()
+    people.publish()
     return n_persons
 
 

@@ -35,7 +35,7 @@ def check_expectations(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     lake = Lake(spark, data_dir, out_dir)
     reports = concurrently(spark, [partial(publish_if_clean, lake, table) for table in candidates(lake)])
-    return lake.table("alerts/expectations").publish(reduce(lambda a, b: a.unionByName(b), reports).coalesce(1))
+    return lake.table("alerts/expectations").overwrite(reduce(lambda a, b: a.unionByName(b), reports).coalesce(1)).read()
 
 
 def publish_if_clean(lake: Lake, candidate: Candidate) -> DataFrame:
@@ -43,7 +43,7 @@ def publish_if_clean(lake: Lake, candidate: Candidate) -> DataFrame:
     report = evaluate(candidate.with_context, candidate.rules)
     outcomes = report.collect()
     if all(outcome.passed for outcome in outcomes):
-        lake.table(f"gold/checked_{candidate.table}").publish(candidate.rows)
+        lake.table(f"gold/checked_{candidate.table}").overwrite(candidate.rows)
     return literal_rows(lake.spark, report.columns, outcomes).to(report.schema)
 
 

@@ -26,8 +26,10 @@ FIELDS = ("full_name", "email", "phone", "company")
 PATTERNS = np.array(list(product((False, True), repeat=len(FIELDS))))
 _INCLUDES = (PATTERNS[None, :, :] >= PATTERNS[:, None, :]).all(axis=2)
 
-# Prior knowledge that keeps the fit from mistaking a large company or a switchboard for a person.
+# Prior knowledge that keeps the fit from mistaking a large company for a person: a lead has few
+# duplicates on average, and a contact that many names share is a switchboard or a shared inbox.
 MAX_MATCHES_PER_LEAD = 2
+MAX_NAMES_PER_CONTACT = 10
 MIN_CANDIDATE_PROBABILITY = 0.02
 _ITERATIONS = 500
 
@@ -58,13 +60,14 @@ def learn_lead_matching(spark: SparkSession, data_dir: str, out_dir: str | None
     equal in every field are paired with the first of them, which stands for them in other pairs.
     """
     lake = Lake(spark, data_dir, out_dir)
-    leads = materialize(_with_common_spelling(links.profiles(lake.bronze("leads_raw"))), "profiles")
+    leads = materialize(links.profiles(lake.bronze("leads_raw")), "profiles")
+    leads = materialize(_comparable(leads), "profiles")
     firsts = leads.groupBy(*FIELDS).agg(F.min("source_id").alias("first_id"), F.count("*").alias("n_leads"))
     firsts = materialize(firsts, "profiles")
 
     distinct_pairs, copy_pairs, n_leads = count_patterns(firsts)
     model = fit(distinct_pairs + copy_pairs, n_leads)
-    lake.table("models/lead_matching").publish(_describe(spark, model))
+    lake.table("models/lead_matching").overwrite(_describe(spark, model))
 
     copies = null_safe_join(leads, firsts, FIELDS, "inner").where(F.col("first_id") < F.col("source_id"))
     pairs = copies.select(
@@ -84,7 +87,7 @@ def learn_lead_matching(spark: SparkSession, data_dir: str, out_dir: str | None
         F.lit(model.weights().tolist())[F.col("pattern")].alias("match_weight"),
         F.lit(model.probabilities().tolist())[F.col("pattern")].alias("match_probability"),
     )
-    return lake.table("gold/lead_match_probabilities").publish(scored)
+    return lake.table("gold/lead_match_probabilities").overwrite(scored).read()
 
 
 def count_patterns(firsts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
@@ -143,16 +146,20 @@ def blocks(model: MatchModel, pairs: np.ndarray) -> list[int]:
     return [n for n in worthwhile if not any(other != n and _INCLUDES[other, n] for other in worthwhile)]
 
 
-def _with_common_spelling(leads: DataFrame) -> DataFrame:
-    """Replace each name and email with the smallest spelling within one edit in its company."""
-    leads = materialize(leads, "profiles")
-    respelled = leads
+def _comparable(leads: DataFrame) -> DataFrame:
+    """The leads without contacts that identify nobody, and with typos folded into one spelling."""
+    cleaned = leads
+    for field in ("email", "phone"):
+        names = leads.groupBy(field).agg(F.count_distinct("full_name").alias("_names"))
+        cleaned = look_up(cleaned, names.where(F.col("_names") > MAX_NAMES_PER_CONTACT), field)
+        personal = F.when(F.col("_names").isNull(), F.col(field))
+        cleaned = cleaned.withColumn(field, personal).drop("_names")
     for field in ("full_name", "email"):
-        smaller = one_edit_apart(leads, ["company"], field).where(F.col("neighbour") < F.col(field))
-        common = smaller.groupBy("company", field).agg(F.min("neighbour").alias("_common"))
-        respelled = look_up(respelled, common, ["company", field])
-        respelled = respelled.withColumn(field, F.coalesce("_common", field)).drop("_common")
-    return respelled
+        near = one_edit_apart(leads, ["company"], field).where(F.col("neighbour") < F.col(field))
+        smallest = near.groupBy("company", field).agg(F.min("neighbour").alias("_spelling"))
+        cleaned = look_up(cleaned, smallest, ["company", field])
+        cleaned = cleaned.withColumn(field, F.coalesce("_spelling", field)).drop("_spelling")
+    return cleaned
 
 
 def _pairs(firsts: DataFrame, chosen: list[int]) -> DataFrame:

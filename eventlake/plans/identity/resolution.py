@@ -13,9 +13,9 @@ from eventlake.sources.lake import Lake
 from eventlake.sources.tables import KeyedTable
 
 
-def resolve_identity_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_identity_exact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group leads that ever shared an email or a phone into persons, over chains of any length."""
-    leads = Lake(spark, data_dir).bronze("leads_raw")
+    leads = Lake(spark, data_dir, out_dir).bronze("leads_raw")
     linked = links.linked_leads(links.contact_links(links.contact_keys(leads)))
     people = links.with_person(leads.select("source_id").distinct(), "source_id", linked)
     others = linked.groupBy("person_id").agg(F.count("*").alias("others"))
@@ -24,9 +24,9 @@ def resolve_identity_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def match_leads_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_leads_fuzzy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pairs of leads at one company that agree, up to a typo, in two of name, email and phone."""
-    return links.scored_matches(Lake(spark, data_dir).bronze("leads_raw"))
+    return links.scored_matches(Lake(spark, data_dir, out_dir).bronze("leads_raw"))
 
 
 def update_identity_map(

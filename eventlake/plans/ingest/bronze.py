@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timezone
 from functools import partial, reduce
 
@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake import __version__
-from eventlake.functions.times import DAY, micros
 from eventlake.operators.joins import unseen
 from eventlake.operators.snapshots import earliest
 from eventlake.session import cached, concurrently
 from eventlake.sources.lake import Lake
-from eventlake.sources.logs import Log, days_of
+from eventlake.sources.logs import Log
 from eventlake.sources.schemas import EVENT_TABLES, LONG, RECORD_KEY, TEXT, TIME, loaded_schema, struct
-from eventlake.sources.tables import by_day
+from eventlake.sources.layout import by_day
 
 # The Bronze tables that hold each entity's records. An event is stored in only one of its two.
 ENTITY_TABLES = {
@@ -32,6 +31,8 @@ DEAD_LETTER = struct(
     payload_id=LONG, record_no=LONG, received_at=TIME, reason=TEXT, payload=TEXT, signature=TEXT
 )
 
+_EVENT_DAYS = by_day("event_timestamp")
+
 
 def source_columns(entity: str) -> dict:
     """Name and type of the columns that the source is expected to send for an entity."""
@@ -51,7 +52,7 @@ def append_records(
     ``payload_id``, ``record_no`` and ``_source_path``. ``values`` selects an entity's source
     columns from them. An event that Bronze lacks is appended however late it is.
     """
-    days = days_of(records, "event_timestamp")
+    days = _EVENT_DAYS.touched_by(records)
     if not days:
         return
     key = ["entity", *RECORD_KEY]
@@ -74,15 +75,14 @@ def append_records(
         concurrently(lake.spark, [partial(append, entity, table) for entity, table in targets])
 
 
-def stored_keys(lake: Lake, entities: Sequence[str], days: Sequence[int]) -> DataFrame:
-    """``(entity, source_id, event_timestamp)`` of all Bronze rows that could be on ``days``."""
-    first, end = [F.timestamp_micros(F.lit(day * micros(DAY))) for day in (min(days), max(days) + 1)]
-    in_span = (F.col("event_timestamp") >= first) & (F.col("event_timestamp") < end)
+def stored_keys(lake: Lake, entities: Sequence[str], days: Collection[int]) -> DataFrame:
+    """``(entity, source_id, event_timestamp)`` of all Bronze rows on ``days``."""
+    on_days = _EVENT_DAYS.holds(days)
     parts = [
         rows.select(F.lit(entity).alias("entity"), *RECORD_KEY)
         for entity in entities
         for table in ENTITY_TABLES[entity]
-        for rows in (lake.read(table).where(in_span), lake.bronze_loads(table).read_days(days))
+        for rows in (lake.read(table).where(on_days), lake.bronze_loads(table).read_days(days))
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 

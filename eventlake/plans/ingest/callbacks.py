@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.evaluation import evaluated_once
-from eventlake.functions.json_fields import JsonField, parse_object
+from eventlake.functions.json_fields import JsonField, with_json_object
 from eventlake.functions.times import CALLBACK_TIME, parse_time
 from eventlake.plans.ingest.signing import refusal
 
@@ -27,7 +26,7 @@ TOPIC_PREFIX = "marketing."
 
 def parse_callbacks(payloads: DataFrame) -> DataFrame:
     """Add the body as ``_json``; null unless it is one JSON object."""
-    return payloads.withColumn("_json", evaluated_once(parse_object(F.col("payload"))))
+    return with_json_object(payloads, "payload", into="_json")
 
 
 def decode_callbacks(payloads: DataFrame, *, or_quoted: bool = False) -> DataFrame:

@@ -102,9 +102,9 @@ def _append_records(lake: Lake, valid: DataFrame, entities: Sequence[str]) -> No
     changes = _header_changes(valid, entities)
     if alerts.exists:
         changes = changes.unionByName(alerts.read())
-    draft = alerts.write(earliest(changes, ["entity", "field_name", "drift"], ["received_at", "file_id"]))
-    added = _new_columns(draft.rows)
-    alerts.commit(draft)
+    draft = alerts.draft(earliest(changes, ["entity", "field_name", "drift"], ["received_at", "file_id"]))
+    added = _new_columns(draft.read())
+    draft.publish()
 
     def values(entity: str) -> list[Column]:
         columns = bronze.source_columns(entity) | dict.fromkeys(added.get(entity, ()), TEXT)

@@ -20,7 +20,7 @@ from eventlake.session import cached, concurrently
 from eventlake.sources.lake import Lake
 from eventlake.sources.logs import Log
 from eventlake.sources.schemas import LONG, TEXT, TIME, struct
-from eventlake.sources.tables import by_hour
+from eventlake.sources.layout import by_hour
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch
 
 LANDED = {

@@ -76,7 +76,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str, out_dir: str | None
     report = fields.select(
         "received_date", "field_name", drift.alias("drift"), "n_with_field", n_bodies.alias("n_bodies")
     )
-    return lake.table("alerts/callback_schema").publish(report.dropna(subset="drift"))
+    return lake.table("alerts/callback_schema").overwrite(report.dropna(subset="drift")).read()
 
 
 def union_ingest_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from eventlake.plans.ingest.signing import WEBHOOK, SigningKeys, callback_payloa
 from eventlake.session import cached, concurrently
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import EVENT_TABLES, RECORD_KEY
-from eventlake.sources.tables import by_day
+from eventlake.sources.layout import by_day
 from eventlake.streaming.restating import fold, merged_by
 from eventlake.streaming.runner import CATCH_UP, Pace, await_all, for_each_batch, to_folder
 
@@ -32,8 +32,8 @@ def validate_webhooks(spark: SparkSession, data_dir: str, out_dir: str | None =
         accepted, rejected = concurrently(
             spark,
             [
-                lambda: lake.table("validated/webhooks").publish(good),
-                lambda: lake.table("dead_letters/webhook_bodies").publish(bad),
+                lambda: lake.table("validated/webhooks").overwrite(good).read(),
+                lambda: lake.table("dead_letters/webhook_bodies").overwrite(bad).read(),
             ],
         )
     columns = [F.col("payload_id").alias("delivery_id"), is_valid.alias("is_valid"), "errors"]
@@ -129,8 +129,8 @@ def replay_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None
             spark,
             [
                 lambda: _append_events(lake, replayed.where(is_recovered)),
-                lambda: lake.table("dead_letters/webhook_unrecovered").publish(still_dead),
-                lambda: lake.table("dead_letters/webhook_replay").publish(_replay_outcomes(lake, replayed)),
+                lambda: lake.table("dead_letters/webhook_unrecovered").overwrite(still_dead).read(),
+                lambda: lake.table("dead_letters/webhook_replay").overwrite(_replay_outcomes(lake, replayed)).read(),
             ],
         )
     return outcomes

@@ -73,7 +73,7 @@ def team_column_extract(
 
 def _publish(lake: Lake, name: str, extracts: Mapping[str, DataFrame]) -> DataFrame:
     def publish(team: str) -> DataFrame:
-        return lake.table(f"extracts/{team}/{name}").publish(extracts[team]).withColumn("team", F.lit(team))
+        return lake.table(f"extracts/{team}/{name}").overwrite(extracts[team]).read().withColumn("team", F.lit(team))
 
     stored = concurrently(lake.spark, [partial(publish, team) for team in extracts])
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored)

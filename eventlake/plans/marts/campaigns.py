@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import DAY, micros
+from eventlake.functions.times import DAY
 from eventlake.plans.gold.engagement import LOOKBACK, email_engagement
 from eventlake.plans.gold.events import is_type
 from eventlake.plans.gold.leads import current
 from eventlake.sources.increments import next_increment
 from eventlake.sources.lake import Lake
-from eventlake.sources.logs import days_of
-from eventlake.sources.tables import Table, by_day
+from eventlake.sources.layout import by_day
+from eventlake.sources.tables import Table
 
 LEVELS = ("program_id", "campaign_id", "variant")
 
@@ -41,12 +39,12 @@ def campaign_performance(spark: SparkSession, data_dir: str, out_dir: str | None
         (F.col("opened") / F.col("sent")).alias("open_rate"),
         (F.col("clicked") / F.col("sent")).alias("click_rate"),
     )
-    return lake.table("marts/campaign_performance").publish(report)
+    return lake.table("marts/campaign_performance").overwrite(report).read()
 
 
-def ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each variant's click rate, with its lift and pooled z statistic against the campaign's control."""
-    variants = _per_variant(Lake(spark, data_dir), "control_variant").dropna(subset=["campaign_id", "variant"])
+    variants = _per_variant(Lake(spark, data_dir, out_dir), "control_variant").dropna(subset=["campaign_id", "variant"])
     is_control = F.col("variant").eqNullSafe(F.col("control_variant"))
     control = F.max(F.when(is_control, F.struct("sent", "clicked"))).over(Window.partitionBy("campaign_id"))
     compared = variants.withColumn("control", F.when(~is_control, control))
@@ -94,21 +92,16 @@ def _refresh_engagement(lake: Lake, mart: Table, until: str | None = None) -> No
     if increment is None:
         return
     if not mart.exists:
-        mart.publish(daily_engagement(email_engagement(increment.so_far)), **increment.bookmarks)
+        mart.overwrite(daily_engagement(email_engagement(increment.so_far)), **increment.bookmarks)
         return
     # A new response can belong to a send of the week before, and a new send can take a response
     # from one. What happened to those days' sends is in turn decided within the week after them.
     reach = range(-(-LOOKBACK // DAY) + 1)
-    affected = {day - back for day in days_of(increment.rows, "event_timestamp") for back in reach}
-    needed = increment.so_far.where(_on_days({day + ahead for day in affected for ahead in reach}))
-    mart.replace(affected, daily_engagement(email_engagement(needed)), **increment.bookmarks)
-
-
-def _on_days(days: Collection[int]) -> Column:
-    """The bounds reach the Parquet scan, and the list removes the days in between."""
-    at = F.col("event_timestamp")
-    first, end = [F.timestamp_micros(F.lit(day * micros(DAY))) for day in (min(days), max(days) + 1)]
-    return (at >= first) & (at < end) & F.unix_date(F.to_date(at)).isin(sorted(days))
+    event_days = by_day("event_timestamp")
+    affected = {day - back for day in event_days.touched_by(increment.rows) for back in reach}
+    needed = event_days.holds({day + ahead for day in affected for ahead in reach})
+    restated = daily_engagement(email_engagement(increment.so_far.where(needed)))
+    mart.replace(affected, restated.where(mart.periods.holds(affected)), **increment.bookmarks)
 
 
 def _per_variant(lake: Lake, campaign_attribute: str) -> DataFrame:

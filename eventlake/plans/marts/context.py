@@ -63,4 +63,4 @@ def _publish(lake: Lake, name: str, context: DataFrame, key: str, list_column: s
     """Sorted files let a lookup by key skip all but one row group of each."""
     empty = F.array().cast(context.schema[list_column].dataType)
     complete = context.withColumn(list_column, F.coalesce(list_column, empty))
-    return lake.table(f"marts/{name}").publish(complete.sortWithinPartitions(key))
+    return lake.table(f"marts/{name}").overwrite(complete.sortWithinPartitions(key)).read()

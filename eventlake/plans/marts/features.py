@@ -19,7 +19,7 @@ from eventlake.plans.gold.events import (
 )
 from eventlake.plans.gold.leads import current
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import by_day
+from eventlake.sources.layout import by_day
 
 RECENT_DAYS = 30
 LABEL_DAYS = 30
@@ -40,7 +40,7 @@ def build_feature_table(
     lake = Lake(spark, data_dir, out_dir)
     snapshots = lake.bronze("leads_raw").where(F.col("event_timestamp") < instant(as_of))
     leads = current(snapshots, "channel", "industry", "employees").withColumnRenamed("source_id", "lead_id")
-    return lake.table("marts/lead_features_as_of").publish(with_engagement(leads, bronze_events(lake), "lead_id", as_of))
+    return lake.table("marts/lead_features_as_of").overwrite(with_engagement(leads, bronze_events(lake), "lead_id", as_of)).read()
 
 
 def with_engagement(entities: DataFrame, events: DataFrame, key: str, as_of: str) -> DataFrame:
@@ -80,8 +80,8 @@ def build_training_set(
     lake = Lake(spark, data_dir, out_dir)
     table = lake.table("marts/training_set", by_day("snapshot_date"))
     days = [date.fromisoformat(day) for day in (first_day, last_day)]
-    table.overwrite_periods(daily_snapshots(lake.bronze("leads_raw"), bronze_events(lake), *days))
-    return table.read()
+    snapshots = daily_snapshots(lake.bronze("leads_raw"), bronze_events(lake), *days)
+    return table.overwrite_periods(snapshots).read()
 
 
 def daily_snapshots(leads: DataFrame, events: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -138,14 +138,14 @@ def daily_snapshots(leads: DataFrame, events: DataFrame, first_day: date, last_d
     )
 
 
-def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every event with its lead's number of events in the trailing 1, 7 and 30 days.
 
     A range frame would count each event's whole span again, which is quadratic for a busy lead.
     Here an event adds one when it happens and takes it back when it leaves a span, and the counts
     are running sums.
     """
-    events = of_leads(bronze_events(Lake(spark, data_dir)))
+    events = of_leads(bronze_events(Lake(spark, data_dir, out_dir)))
     spans = F.explode(F.lit([0, *ROLLING_DAYS]))
     leaves_at = F.col("event_timestamp") + F.col("span") * F.lit(DAY) + F.lit(timedelta(microseconds=1))
     is_event = F.col("span") == 0

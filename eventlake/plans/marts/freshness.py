@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import floor_div, instant, micros
@@ -13,6 +13,22 @@ from eventlake.session import literal_rows
 from eventlake.sources.lake import Lake
 
 MAX_AGE = timedelta(minutes=30)
+SCHEDULED_MARTS = ("daily_engagement", "lead_features")
+
+
+def mart_freshness(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    marts: Sequence[str] = SCHEDULED_MARTS,
+    now: str | None = None,
+) -> DataFrame:
+    """Show when the marts under the output folder were last published, and alert on stale ones."""
+    lake = Lake(spark, data_dir, out_dir)
+    published = [(mart, lake.table(f"marts/{mart}").version.published_at or "") for mart in marts]
+    refreshes = literal_rows(spark, ["mart", "published_at"], published)
+    refreshes = refreshes.withColumn("refreshed_at", F.col("published_at").try_cast("timestamp"))
+    return report_freshness(lake, refreshes, marts, now or datetime.now(timezone.utc).isoformat())
 
 
 def report_freshness(lake: Lake, refreshes: DataFrame, marts: Sequence[str], now: str) -> DataFrame:
@@ -31,13 +47,6 @@ def report_freshness(lake: Lake, refreshes: DataFrame, marts: Sequence[str], now
             "is_stale": F.coalesce(age > micros(MAX_AGE), F.lit(True)),
         }
     )
-    report = lake.table("marts/freshness").publish(report)
+    report = lake.table("marts/freshness").overwrite(report).read()
     lake.table("alerts/stale_marts").append(report.where("is_stale").withColumn("raised_at", instant(now)))
     return report
-
-
-def recorded_refreshes(lake: Lake, marts: Sequence[str]) -> DataFrame:
-    """``(mart, refreshed_at)`` from the time at which each mart's current version was published."""
-    times = [(mart, lake.table(f"marts/{mart}").version.published_at or "") for mart in marts]
-    rows = literal_rows(lake.spark, ["mart", "refreshed_at"], times)
-    return rows.withColumn("refreshed_at", F.col("refreshed_at").try_cast("timestamp"))

@@ -55,7 +55,7 @@ def lead_funnel(
     lines = [(date.fromisoformat(day), number) for day in dates for number in range(max(STAGES.values()) + 1)]
     funnel = literal_rows(spark, ["as_of", "stage"], lines).join(counts, ["as_of", "stage"], "left")
     share = F.try_divide("n_leads", F.sum("n_leads").over(Window.partitionBy("as_of")))
-    return lake.table("marts/lead_funnel").publish(funnel.fillna({"n_leads": 0}).withColumn("share", share))
+    return lake.table("marts/lead_funnel").overwrite(funnel.fillna({"n_leads": 0}).withColumn("share", share)).read()
 
 
 def flatten_activities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,7 +78,7 @@ def flatten_activities(spark: SparkSession, data_dir: str, out_dir: str | None =
     flat = as_of_lookup(flat, programs, "program_id", "event_timestamp", "program").select(
         *flat.columns, "program.program_name"
     )
-    return lake.table("marts/flat_activities").publish(flat)
+    return lake.table("marts/flat_activities").overwrite(flat).read()
 
 
 def _apply_lead_changes(mart: Table, leads: KeyedTable, dictionary: DataFrame) -> None:
@@ -96,4 +96,4 @@ def _apply_lead_changes(mart: Table, leads: KeyedTable, dictionary: DataFrame) -
     if mart.exists:
         moves = moves.unionByName(counted(leads.read_keys(changed, version=seen), -1)).unionByName(mart.read())
     groups = moves.groupBy(*LEAD_FIELDS).agg(F.sum("n_leads").alias("n_leads"))
-    mart.publish(groups.where(F.col("n_leads") > 0), leads_version=leads.version.number)
+    mart.overwrite(groups.where(F.col("n_leads") > 0), leads_version=leads.version.number)

@@ -14,7 +14,7 @@ from eventlake.plans.gold.events import ENGAGEMENT_TYPES, EVENT_KEY, all_events,
 from eventlake.session import cached
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import EVENT_TABLES
-from eventlake.sources.tables import by_day
+from eventlake.sources.layout import by_day
 from eventlake.streaming.restating import Step
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied
 

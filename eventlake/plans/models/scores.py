@@ -86,7 +86,7 @@ def _train_and_score(lake: Lake, name: str, examples: Callable[[str], DataFrame]
     earlier = one_horizon_before(cutoff)
     model = training.train(lake, name, examples(earlier), label, earlier)
     scored = model.score(examples(cutoff), cutoff).select("lead_id", label, "score")
-    scores = lake.table(f"marts/{name}_scores").publish(scored)
+    scores = lake.table(f"marts/{name}_scores").overwrite(scored).read()
     training.record_evaluation(lake, name, model, scores, label)
     return scores
 

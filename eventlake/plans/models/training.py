@@ -50,7 +50,7 @@ def train(lake: Lake, name: str, examples: DataFrame, label: str, as_of: str) ->
     model.save(lake.path(folder))
     weights = [("intercept", model.intercept), *zip(inputs, model.coefficients.tolist(), strict=True)]
     described = literal_rows(lake.spark, ["input", "weight"], weights)
-    lake.table(f"models/{name}/current").publish(described, model=folder, as_of=as_of, n_examples=n_examples)
+    lake.table(f"models/{name}/current").overwrite(described, model=folder, as_of=as_of, n_examples=n_examples)
     return load(lake, name)
 
 

@@ -159,8 +159,7 @@ def _with_retries(step: Step, retries: Retries) -> int:
 def _publish_checked(
     lake: Lake, name: str, build: Callable[[], DataFrame], key: Sequence[str], nullable: Sequence[str] = ()
 ) -> int:
-    table = lake.table(name)
-    draft = table.write(build())
-    n_rows = require_key(draft.rows, key, nullable)
-    table.commit(draft)
+    draft = lake.table(name).draft(build())
+    n_rows = require_key(draft.read(), key, nullable)
+    draft.publish()
     return n_rows

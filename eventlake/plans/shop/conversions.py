@@ -13,7 +13,7 @@ from eventlake.functions.times import HOUR, micros
 from eventlake.plans.shop import metrics
 from eventlake.plans.shop.metrics import CONVERSION_SPAN, SHOPPER_AND_PRODUCT
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import by_hour
+from eventlake.sources.layout import by_hour
 from eventlake.streaming import clock
 from eventlake.streaming.restating import fold, restate
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied
@@ -28,7 +28,7 @@ def stream_cart_conversion(
     """
     lake = Lake(spark, data_dir, out_dir)
     journal = lake.table("state/cart_conversion", by_hour("event_time"))
-    pairs = lake.table("shop/cart_conversion", by_hour("ordered_at"))
+    pairs = lake.table("shop/cart_conversion")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not is_applied(journal, batch_id):

@@ -15,7 +15,8 @@ from eventlake.operators.timelines import Timelines
 from eventlake.plans.shop import metrics
 from eventlake.plans.shop.topics import ORDERS, decode_topic
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import KeyedTable, Table, by_hour
+from eventlake.sources.layout import by_hour
+from eventlake.sources.tables import KeyedTable, Table
 from eventlake.streaming import clock
 from eventlake.streaming.restating import fold, merged_by
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied, write_once
@@ -72,7 +73,7 @@ def stream_user_sessions(
             open_hours = _hours_from(sessions, oldest // micros(HOUR))
         if open_hours:
             found = merge_sessions(sessions.read(open_hours).unionByName(found), "user_id")
-        sessions.swap(open_hours, found, **bookmarks)
+        sessions.replace(open_hours, found, **bookmarks)
 
     views = lake.stream("pageviews", **pace.options).select("user_id", "event_time")
     for_each_batch(views, handle, lake.checkpoint("user_sessions"), pace)

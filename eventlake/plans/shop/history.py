@@ -11,7 +11,7 @@ from eventlake.operators.sessions import sessionize
 from eventlake.plans.shop import metrics
 from eventlake.plans.shop.metrics import SHOPPER_AND_PRODUCT
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import by_hour
+from eventlake.sources.layout import by_hour
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +114,7 @@ def backfill_shop_metrics(
         events = events.where(F.col("event_time") < floor_to(instant(last_hour), HOUR) + F.lit(HOUR))
 
     table = lake.table("shop/hourly_products", by_hour("window_start"))
-    table.overwrite_periods(hourly_products(events))
-    return table.read()
+    return table.overwrite_periods(hourly_products(events)).read()
 
 
 def hourly_products(events: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from eventlake.operators.snapshots import newest
 from eventlake.plans.shop import metrics
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import DOUBLE, LONG, TEXT, TIME, struct
-from eventlake.sources.tables import Table, by_hour
+from eventlake.sources.layout import by_hour
+from eventlake.sources.tables import Table
 from eventlake.streaming.destinations import Destination, as_json_messages
 from eventlake.streaming.restating import fold, merged_by
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied

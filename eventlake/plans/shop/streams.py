@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.money import sum_money
 from eventlake.plans.shop import metrics
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import by_hour
+from eventlake.sources.layout import by_hour
 from eventlake.streaming.restating import Step, fold, merged_by, read_for, restate, stale_periods
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch
 
@@ -130,12 +130,12 @@ def stream_top_products(
     def handle(batch: DataFrame, batch_id: int) -> None:
         fold(steps, metrics.orders_per_step(batch), _merge_order_counts, batch_id)
         hours = stale_periods(top, steps, SLIDING_REACH)
-        is_stale = by_hour("window_start").of().isin(sorted(hours))
+        is_stale = by_hour("window_start").holds(hours)
         rivals = metrics.sliding_order_counts(read_for(hours, steps, SLIDING_REACH)).where(is_stale)
         # Counts only grow, so no window of another hour can enter the top that is not in it now.
         if top.exists:
             rivals = rivals.unionByName(top.read().where(~is_stale))
-        top.publish(metrics.top_products(rivals), summaries=steps.version.number)
+        top.overwrite(metrics.top_products(rivals), summaries=steps.version.number)
 
     orders = _placed_orders(lake, pace, "product_name", "category")
     for_each_batch(orders, handle, lake.checkpoint("top_products"), pace)

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from eventlake.functions.evaluation import evaluated_once
-from eventlake.functions.json_fields import JsonField, parse_object
+from eventlake.functions.json_fields import JsonField, with_json_object
 from eventlake.functions.times import SHOP_TIME, parse_time
 from eventlake.plans.shop import metrics
 from eventlake.sources.lake import Lake
@@ -120,7 +119,7 @@ def refused_messages(messages: DataFrame) -> DataFrame:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_json", evaluated_once(parse_object(F.col("payload"))))
+    return with_json_object(messages, "payload", into="_json")
 
 
 def _value(field: StructField) -> Column:

@@ -12,7 +12,7 @@ from eventlake.operators.timelines import Timelines, highest
 from eventlake.plans.shop import metrics
 from eventlake.plans.shop.history import all_streams
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import by_day
+from eventlake.sources.layout import by_day
 from eventlake.streaming.clock import ALLOWED_LATENESS
 
 STREAM_NAMES = ("pageviews", "cart", "orders")
@@ -62,7 +62,7 @@ def approx_audience(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sketches = views.groupBy("category", floor_to("event_time", HOUR).alias("window_start")).agg(
         F.count("*").alias("view_count"), metrics.user_sketch().alias("viewers")
     )
-    return audiences(lake.table("shop/audience_sketches", by_day("window_start")).publish(sketches))
+    return audiences(lake.table("shop/audience_sketches", by_day("window_start")).overwrite(sketches).read())
 
 
 def audiences(sketches: DataFrame) -> DataFrame:

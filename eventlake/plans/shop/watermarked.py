@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import duration
+from eventlake.functions.times import MINUTE, duration, micros
 from eventlake.operators.intervals import interval_join
 from eventlake.plans.shop import metrics
 from eventlake.plans.shop.metrics import CONVERSION_SPAN, SESSION_GAP, SHOPPER_AND_PRODUCT
@@ -122,14 +122,32 @@ def closed_cart_conversion(
 def closed_views_without_order(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append an alert per product view once both streams are ten minutes past it without an order."""
+    """Append an alert per product view that no order follows, at most a minute after its span ends.
+
+    Streams have no anti join, but an outer join emits unmatched views when their state expires.
+    Orders are first reduced to the first and last of each minute, so that a view meets at most
+    eleven rows however busy its shopper is.
+    """
     lake = Lake(spark, data_dir, out_dir)
     views = metrics.product_views(_events(lake, "pageviews", pace))
     views = views.select(*SHOPPER_AND_PRODUCT, "category", "event_time")
-    orders = _events(lake, "shop_orders", pace).select(*SHOPPER_AND_PRODUCT, "event_time")
-    # Streams have no anti join. An outer join emits the unmatched views when their state expires.
-    joined = interval_join(views, orders, SHOPPER_AND_PRODUCT, "event_time", CONVERSION_SPAN, "left_outer")
-    alerts = joined.where(F.col("followed_at").isNull()).drop("followed_at")
+    at = F.unix_micros("event_time")
+    minutes = (
+        _events(lake, "shop_orders", pace)
+        .groupBy(F.window("event_time", duration(MINUTE)), *SHOPPER_AND_PRODUCT)
+        .agg(F.min(at).alias("first"), F.max(at).alias("last"))
+        .select(*SHOPPER_AND_PRODUCT, F.window_time("window").alias("event_time"), "first", "last")
+    )
+    joined = interval_join(
+        views,
+        minutes,
+        SHOPPER_AND_PRODUCT,
+        "event_time",
+        within=CONVERSION_SPAN + MINUTE,
+        how="left_outer",
+        condition=(F.col("last") >= at) & (F.col("first") <= at + micros(CONVERSION_SPAN)),
+    )
+    alerts = joined.where(F.col("followed_at").isNull()).select(views.columns)
     return _append(lake, "views_without_order", alerts, pace)
 
 

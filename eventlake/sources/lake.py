@@ -11,7 +11,8 @@ from eventlake.session import configure, new_folder
 from eventlake.sources.files import Files
 from eventlake.sources.logs import Log
 from eventlake.sources.schemas import LINEAGE, RECORD_KEY, SCHEMAS, TEXT, loaded_schema, struct
-from eventlake.sources.tables import KeyedTable, Periods, Table, by_day
+from eventlake.sources.layout import Periods, by_day
+from eventlake.sources.tables import KeyedTable, Table
 
 
 class Lake:
@@ -31,8 +32,7 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """An input table, with its declared schema."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._input(name))
-        return rows.select(SCHEMAS[name].names)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._input(name))
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """An input table as a stream that starts at its earliest file."""
@@ -40,15 +40,14 @@ class Lake:
         if Files(self.spark, path).is_file(path):
             # A file stream accepts a folder or a pattern, but not the path of one file.
             path = f"{self.data_dir}/{{{name}.parquet}}"
-        rows = self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
-        return rows.select(SCHEMAS[name].names)
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
     def bronze(self, name: str) -> DataFrame:
         """A Bronze table: the given rows, and those that the loaders have appended since."""
         given = self.read(name)
         if not (loads := self.bronze_loads(name)).exists:
             return given
-        return given.unionByName(loads.read().select(given.columns))
+        return given.select(SCHEMAS[name].names).union(loads.read().select(SCHEMAS[name].names))
 
     def bronze_loads(self, name: str, added_columns: Sequence[str] = ()) -> Log:
         """The part of a Bronze table that the loaders append to. The given part is not copied."""

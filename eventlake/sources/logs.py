@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from eventlake.operators.joins import unseen
 from eventlake.session import no_rows
 from eventlake.sources.files import Files
-from eventlake.sources.tables import Periods, write_partitioned
+from eventlake.sources.layout import Periods, by_day
 
 
 class Log:
@@ -19,7 +19,7 @@ class Log:
 
     Stored rows are never changed. A write adds only the keys that are missing, so repeating it
     after a failure at any point neither loses nor doubles a row. A key must always come with the
-    same time, because only the periods of the incoming rows are searched.
+    same time, because only the days of the incoming rows are searched.
     """
 
     def __init__(
@@ -39,40 +39,41 @@ class Log:
 
     @property
     def exists(self) -> bool:
-        return any(name.startswith("date=") for name in self._files.names(self.path))
+        return bool(self._day_folders())
 
     def read(self, *, with_folders: bool = False) -> DataFrame:
-        """All rows, ``with_folders`` also the ``date`` and ``hour`` that they are filed under."""
-        if self.exists:
-            rows = self.spark.read.schema(self.schema).parquet(self.path)
-        else:
-            rows = no_rows(self.spark, self.schema).withColumns(self.periods.folder_columns())
-        return rows if with_folders else rows.drop(*self.periods.folder_columns())
-
-    def read_days(self, days: Sequence[int]) -> DataFrame:
-        """The rows of some days, counted from the epoch. Other days' folders are pruned."""
-        rows = self.read(with_folders=True).where(F.unix_date("date").isin(list(days)))
-        return rows.drop(*self.periods.folder_columns())
-
-    def stream(self, **options: str) -> DataFrame:
+        """All rows; ``with_folders`` adds the ``date`` and ``hour`` that they are filed under."""
+        folders = self.periods.folder_columns()
+        rows = self.spark.read.schema(self.schema).parquet(self.path) if self.exists else None
+        if rows is None or "date" not in rows.columns:
+            rows = no_rows(self.spark, self.schema).withColumns(folders)
+        return rows if with_folders else rows.drop(*folders)
+
+    def read_days(self, days: Collection[int]) -> DataFrame:
+        """The rows of some days, counted from the epoch. Other days are not even listed."""
+        day_of = self.periods.of_folder
+        paths = [f"{self.path}/{name}" for name in self._day_folders() if day_of(name) in days]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def stream(self) -> DataFrame:
         """The rows as a stream, with the file that each comes from as ``_file_path``."""
         self._files.make_folder(self.path)
-        reader = self.spark.readStream.schema(self.schema).options(**options)
-        rows = reader.option("recursiveFileLookup", "true").parquet(self.path)
+        reader = self.spark.readStream.schema(self.schema)
+        rows = reader.parquet(self.path, recursiveFileLookup=True)
         return rows.withColumn("_file_path", F.col("_metadata.file_path"))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, which the caller knows to be new."""
-        layout = self.periods.folder_columns()
-        write_partitioned(rows.withColumns(layout), self.path, list(layout), mode="append")
+        self.periods.write(rows, self.path, mode="append")
 
     def append_new(self, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key is not stored yet."""
         if self.exists:
-            rows = unseen(rows, self.read_days(days_of(rows, self.periods.column)), self.key)
+            days = by_day(self.periods.column).touched_by(rows)
+            rows = unseen(rows, self.read_days(days), self.key)
         self.append(rows)
 
-
-def days_of(rows: DataFrame, time: str) -> list[int]:
-    """The days, counted from the epoch, on which ``rows`` fall."""
-    return sorted(day for (day,) in rows.select(F.unix_date(F.to_date(time))).distinct().collect())
+    def _day_folders(self) -> list[str]:
+        return [name for name in self._files.names(self.path) if name.startswith("date=")]

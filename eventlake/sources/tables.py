@@ -12,66 +12,33 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import datetime, timedelta, timezone
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime, timezone
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlake.functions.times import DAY, HOUR, slot_of
 from eventlake.operators.joins import null_safe_join
 from eventlake.session import no_rows
 from eventlake.sources.files import Files
+from eventlake.sources.layout import Periods
 
 # Once small writes have left this many folders in one place, the next write combines them.
 MAX_FOLDERS = 24
 
 
-@dataclass(frozen=True)
-class Periods:
-    """A table's layout by the day or hour of one column. Periods are counted from the epoch."""
-
-    column: str
-    length: timedelta
-
-    def of(self, time: Column | None = None) -> Column:
-        time = F.col(self.column) if time is None else time
-        return slot_of(time.cast("timestamp"), self.length)
-
-    def touched_by(self, rows: DataFrame) -> set[int]:
-        return {period for (period,) in rows.select(self.of()).distinct().collect()}
-
-    def folder_columns(self) -> dict[str, Column]:
-        date = {"date": F.to_date(self.column)}
-        return date | {"hour": F.hour(self.column)} if self.length == HOUR else date
-
-    def of_folder(self, folder: str) -> int:
-        """The period stored under ``date=.../hour=...``."""
-        date, *hour = [part.split("=")[1] for part in folder.split("/")]
-        day = int(np.datetime64(date, "D").astype(int))
-        return day * 24 + int(hour[0]) if hour else day
-
-
-def by_day(column: str) -> Periods:
-    return Periods(column, DAY)
-
-
-def by_hour(column: str) -> Periods:
-    return Periods(column, HOUR)
-
-
 @dataclass(frozen=True)
 class Folder:
     path: str
     version: int
-    period: int | None
+    period: int | None = None
+    is_combined: bool = False
 
 
 @dataclass(frozen=True)
 class Version:
-    """The content of one marker file. Version 0 stands for a table that was never written."""
+    """The content of one marker file. Number 0 stands for a table that was never written."""
 
     number: int = 0
     schema: dict | None = None
@@ -84,9 +51,17 @@ class Version:
 class Draft:
     """Rows that are written but not yet part of their table, so that they can be checked."""
 
-    rows: DataFrame
+    table: Table
+    schema: StructType
     folders: list[Folder]
 
+    def read(self) -> DataFrame:
+        return self.table.scan(self.folders, self.schema)
+
+    def publish(self, keep: Sequence[Folder] = (), **bookmarks) -> None:
+        """Make these rows, together with the folders to ``keep``, the table's next version."""
+        self.table.commit(self.schema, [*keep, *self.folders], bookmarks)
+
 
 class Table:
     """A Parquet table, optionally laid out by day or hour."""
@@ -96,8 +71,9 @@ class Table:
         self.path = path
         self.periods = periods
         self._files = Files(spark, path)
-        markers = [name for name in self._files.names(f"{path}/_versions") if name.endswith(".json")]
-        self.version = self.version_at(int(markers[-1].removesuffix(".json")) if markers else 0)
+        markers = self._files.names(f"{path}/_versions")
+        numbers = [int(name.removesuffix(".json")) for name in markers if name.endswith(".json")]
+        self.version = self.version_at(max(numbers, default=0))
 
     @property
     def exists(self) -> bool:
@@ -106,76 +82,53 @@ class Table:
     def bookmark(self, name: str, default=None):
         return self.version.bookmarks.get(name, default)
 
-    def version_at(self, number: int) -> Version:
-        if number == 0:
-            return Version()
-        marker = json.loads(self._files.read_text(self._marker(number)))
-        return Version(**marker | {"folders": [Folder(**folder) for folder in marker["folders"]]})
-
     def stored_periods(self, since_version: int = 0) -> set[int]:
         """The periods that hold rows, or only those written after a given version."""
         return {folder.period for folder in self.version.folders if folder.version > since_version}
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The current rows. Folders of other periods are not even listed."""
-        if not self.exists:
-            raise FileNotFoundError(f"Nothing has been published at {self.path}")
+        """The current rows, or those of some periods. Other folders are not even listed."""
         folders = [f for f in self.version.folders if periods is None or f.period in periods]
-        return self._scan(folders, StructType.fromJson(self.version.schema))
+        return self.scan(folders)
 
-    def write(self, rows: DataFrame) -> Draft:
+    def draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` to a new folder without showing them to readers."""
         number = self.version.number + 1
         name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         if self.periods is None:
             rows.write.parquet(f"{self.path}/{name}")
-            folders = [Folder(name, number, None)]
-        else:
-            layout = self.periods.folder_columns()
-            write_partitioned(rows.withColumns(layout), f"{self.path}/{name}", list(layout))
-            folders = [
-                Folder(f"{name}/{leaf}", number, self.periods.of_folder(leaf))
-                for leaf in self._leaves(f"{self.path}/{name}", list(layout))
-            ]
-        return Draft(self._scan(folders, rows.schema), folders)
-
-    def commit(self, draft: Draft, keep: Sequence[Folder] = (), **bookmarks) -> None:
-        """Make the draft, together with the folders to ``keep``, the table's next version."""
-        version = Version(
-            number=self.version.number + 1,
-            schema=draft.rows.schema.jsonValue(),
-            folders=[*keep, *draft.folders],
-            bookmarks=self.version.bookmarks | bookmarks,
-            published_at=datetime.now(timezone.utc).isoformat(),
-        )
-        self._files.create_text(self._marker(version.number), json.dumps(asdict(version)))
-        self.version = version
-
-    def publish(self, rows: DataFrame, **bookmarks) -> DataFrame:
-        """Replace the whole table, and return it as stored."""
-        self.commit(self.write(rows), **bookmarks)
-        return self.read()
-
-    def swap(self, periods: Collection[int], rows: DataFrame, **bookmarks) -> None:
-        """Take the stored rows of some periods out and add ``rows``. Other folders stay as they are."""
-        keep = [folder for folder in self.version.folders if folder.period not in periods]
-        self.commit(self.write(rows), keep, **bookmarks)
-
-    def replace(self, periods: Collection[int], rows: DataFrame, **bookmarks) -> None:
-        """Replace some periods with those of ``rows`` that fall in them."""
-        self.swap(periods, rows.where(self.periods.of().isin(sorted(periods))), **bookmarks)
-
-    def overwrite_periods(self, rows: DataFrame, **bookmarks) -> None:
+            return Draft(self, rows.schema, [Folder(name, number)])
+        self.periods.write(rows, f"{self.path}/{name}")
+        leaves = self._leaves(f"{self.path}/{name}", list(self.periods.folder_columns()))
+        folders = [Folder(f"{name}/{leaf}", number, self.periods.of_folder(leaf)) for leaf in leaves]
+        return Draft(self, rows.schema, folders)
+
+    def overwrite(self, rows: DataFrame, **bookmarks) -> Table:
+        """Replace the whole table."""
+        self.draft(rows).publish(**bookmarks)
+        return self
+
+    def overwrite_periods(self, rows: DataFrame, **bookmarks) -> Table:
         """Replace the periods that occur in ``rows``, like a dynamic partition overwrite."""
-        draft = self.write(rows)
-        written = {folder.period for folder in draft.folders}
-        self.commit(draft, [f for f in self.version.folders if f.period not in written], **bookmarks)
-
-    def append(self, rows: DataFrame, **bookmarks) -> None:
-        """Add ``rows`` to the table."""
-        sizes = Counter(folder.period for folder in self.version.folders)
-        crowded = {period for period, size in sizes.items() if size >= MAX_FOLDERS}
-        self.swap(crowded, rows.unionByName(self.read(crowded)) if crowded else rows, **bookmarks)
+        draft = self.draft(rows)
+        draft.publish(self._outside({folder.period for folder in draft.folders}), **bookmarks)
+        return self
+
+    def replace(self, periods: Collection[int], rows: DataFrame, **bookmarks) -> Table:
+        """Take the stored rows of ``periods`` out, and add ``rows``."""
+        self.draft(rows).publish(self._outside(periods), **bookmarks)
+        return self
+
+    def append(self, rows: DataFrame, **bookmarks) -> Table:
+        """Add ``rows``. Small folders are combined as they pile up, each of them only once."""
+        small = [folder for folder in self.version.folders if not folder.is_combined]
+        sizes = Counter(folder.period for folder in small)
+        crowded = [folder for folder in small if sizes[folder.period] >= MAX_FOLDERS]
+        draft = self.draft(rows.unionByName(self.scan(crowded)) if crowded else rows)
+        written = [replace(f, is_combined=sizes[f.period] >= MAX_FOLDERS) for f in draft.folders]
+        kept = [folder for folder in self.version.folders if folder not in crowded]
+        self.commit(draft.schema, kept + written, bookmarks)
+        return self
 
     def unused_folders(self, keep_versions: int = 10) -> list[str]:
         """Folders that none of the latest versions needs, for a retention policy to expire."""
@@ -183,11 +136,37 @@ class Table:
         recent = range(max(newest - keep_versions, 0) + 1, newest + 1)
         used = {f.path.split("/")[0] for n in recent for f in self.version_at(n).folders}
         written = [name for name in self._files.names(self.path) if name.startswith("v")]
-        return [
-            f"{self.path}/{name}"
-            for name in written
-            if name not in used and int(name[1:].split("-")[0]) <= newest
-        ]
+        finished = [name for name in written if int(name[1:].split("-")[0]) <= newest]
+        return [f"{self.path}/{name}" for name in finished if name not in used]
+
+    def version_at(self, number: int) -> Version:
+        if number == 0:
+            return Version()
+        marker = json.loads(self._files.read_text(self._marker(number)))
+        return Version(**marker | {"folders": [Folder(**folder) for folder in marker["folders"]]})
+
+    def scan(self, folders: Sequence[Folder], schema: StructType | None = None) -> DataFrame:
+        if schema is None and not self.exists:
+            raise FileNotFoundError(f"Nothing has been published at {self.path}")
+        schema = schema or StructType.fromJson(self.version.schema)
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f.path}" for f in folders])
+
+    def commit(self, schema: StructType, folders: list[Folder], bookmarks: dict) -> None:
+        """Write the next marker. It fails if another writer has done so in the meantime."""
+        version = Version(
+            number=self.version.number + 1,
+            schema=schema.jsonValue(),
+            folders=folders,
+            bookmarks=self.version.bookmarks | bookmarks,
+            published_at=datetime.now(timezone.utc).isoformat(),
+        )
+        self._files.create_text(self._marker(version.number), json.dumps(asdict(version)))
+        self.version = version
+
+    def _outside(self, periods: Collection[int]) -> list[Folder]:
+        return [folder for folder in self.version.folders if folder.period not in periods]
 
     def _marker(self, number: int) -> str:
         return f"{self.path}/_versions/{number:08d}.json"
@@ -198,11 +177,6 @@ class Table:
             return names
         return [f"{n}/{leaf}" for n in names for leaf in self._leaves(f"{root}/{n}", levels[1:])]
 
-    def _scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f.path}" for f in folders])
-
 
 class KeyedTable:
     """A table whose rows are replaced key by key, as ``MERGE`` would.
@@ -229,7 +203,7 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
         chosen = self.version if version is None else self.storage.version_at(version)
-        return self._latest(chosen).drop("_version")
+        return self._latest(chosen.folders).drop("_version")
 
     def read_keys(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows of the keys that occur in ``keys``."""
@@ -237,32 +211,21 @@ class KeyedTable:
 
     def changed_since(self, version: int) -> DataFrame:
         """The current rows of the keys that were written after ``version``."""
-        return self._latest(self.version).where(F.col("_version") > version).drop("_version")
+        later = [folder for folder in self.version.folders if folder.version > version]
+        return self._latest(later).where(F.col("_version") > version).drop("_version")
 
     def upsert(self, rows: DataFrame, **bookmarks) -> None:
         """Let ``rows`` replace all stored rows with the same keys."""
-        rows = rows.withColumn("_version", F.lit(self.version.number + 1).cast("bigint"))
-        keep = self.version.folders
-        if len(keep) >= MAX_FOLDERS:
-            others = null_safe_join(self._latest(self.version), rows, self.key, "left_anti")
-            rows, keep = rows.unionByName(others), []
-        self.storage.commit(self.storage.write(rows), keep, **bookmarks)
-
-    def _latest(self, version: Version) -> DataFrame:
-        if version.number == 0:
-            raise FileNotFoundError(f"Nothing has been published at {self.storage.path}")
-        schema = StructType.fromJson(version.schema)
-        rows = self.storage._scan(version.folders, schema)
-        if len(version.folders) == 1:
+        stamped = rows.withColumn("_version", F.lit(self.version.number + 1).cast("bigint"))
+        self.storage.draft(stamped).publish(self.version.folders, **bookmarks)
+        if len(self.version.folders) > MAX_FOLDERS:
+            self.storage.overwrite(self._latest(self.version.folders))
+
+    def _latest(self, folders: Sequence[Folder]) -> DataFrame:
+        rows = self.storage.scan(folders)
+        if len(folders) <= 1:
             return rows
-        later_writes = self.storage._scan(version.folders[1:], schema)
-        last = later_writes.groupBy(self.key).agg(F.max("_version").alias("_last"))
+        overriding = self.storage.scan(folders[1:])
+        last = overriding.groupBy(self.key).agg(F.max("_version").alias("_last"))
         joined = null_safe_join(rows, last, self.key, "left")
         return joined.where(F.col("_version") >= F.coalesce("_last", F.lit(0))).drop("_last")
-
-
-def write_partitioned(
-    rows: DataFrame, path: str, columns: Sequence[str], mode: str = "error"
-) -> None:
-    """Write one folder per value. Rebalancing splits a hot folder's rows over many tasks."""
-    rows.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(path)

@@ -31,7 +31,7 @@ def fold(table: Table, summaries: DataFrame, merge: Step, batch_id: int, **bookm
     if is_applied(table, batch_id):
         return
     if not table.exists:
-        table.publish(summaries, batch=batch_id, **bookmarks)
+        table.overwrite(summaries, batch=batch_id, **bookmarks)
         return
     with cached(summaries):
         periods = table.periods.touched_by(summaries)
@@ -65,4 +65,5 @@ def restate(
     periods = stale_periods(result, summaries, reach) | set(also)
     if periods or not result.exists:
         rows = report(read_for(periods, summaries, reach))
+        rows = rows.where(result.periods.holds(periods))
         result.replace(periods, rows, summaries=summaries.version.number, **bookmarks)
