@@ -40,11 +40,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["out_dir"] = args.out
 
     logging.basicConfig(level=logging.WARNING)
-    builder = SparkSession.builder.appName(f"eventlake {args.job}").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(f"eventlake {args.job}").config(
+        "spark.ui.enabled", "false"
+    )
     result = job(builder.getOrCreate(), args.data, **options)
     if args.save:
         lake = Lake(result.sparkSession, args.data, args.out)
-        result = lake.table(f"reports/{args.job}").overwrite(result).read()
+        result = lake.publish(f"reports/{args.job}", result)
     if args.show:
         result.show(args.show, truncate=False)
 
@@ -64,10 +66,17 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--files-per-batch", type=int, help="most input files in one micro-batch")
     parser.add_argument(
-        "--more-to-come", action="store_true", help="hold back alerts that later events could change"
+        "--more-to-come",
+        action="store_true",
+        help="hold back alerts that later events could change",
     )
     parser.add_argument(
-        "--set", action="append", default=[], type=_option, metavar="NAME=VALUE", help="a job's parameter"
+        "--set",
+        action="append",
+        default=[],
+        type=_option,
+        metavar="NAME=VALUE",
+        help="a job's parameter",
     )
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     return parser

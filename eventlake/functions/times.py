@@ -30,6 +30,11 @@ def instant(text: str) -> Column:
     return F.lit(text).cast("timestamp")
 
 
+def at_micros(number: int) -> Column:
+    """The timestamp literal that lies so many microseconds after the epoch."""
+    return F.timestamp_micros(F.lit(number))
+
+
 def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 

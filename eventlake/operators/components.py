@@ -9,6 +9,10 @@ number of passes that is logarithmic in its length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,35 +59,30 @@ def _are_stars(links: DataFrame) -> bool:
 def _contract(links: DataFrame, edges_in_memory: int) -> DataFrame:
     """Replace each task's edges with stars, a bounded number of edges at a time."""
 
-    # Both functions are local so that executors need no copy of this package.
-    def stars(pairs):
-        import numpy as np
-        import pyarrow as pa
-
-        ids, ends = np.unique(pairs, return_inverse=True)
-        ends = ends.reshape(pairs.shape)
+    # The functions are local so that executors need no copy of this package.
+    def stars(edges: np.ndarray) -> np.ndarray:
+        ids, ends = np.unique(edges, return_inverse=True)
+        ends = ends.reshape(edges.shape)
         root = np.arange(len(ids))
         while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
             np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
             while not np.array_equal(root, higher := root[root]):
                 root = higher
-        below = root != np.arange(len(ids))
-        return pa.record_batch({"node": ids[below], "root": ids[root[below]]})
+        return np.column_stack([ids, ids[root]])[root != np.arange(len(ids))]
 
-    def contract(batches):
-        import numpy as np
+    def as_batch(edges: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"node": edges[:, 0], "root": edges[:, 1]})
 
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty((0, 2), dtype=np.int64)]
         for batch in batches:
             held.append(np.column_stack([column.to_numpy() for column in batch.columns]))
             if sum(map(len, held)) >= edges_in_memory:
-                # The last node may go on in the next batch, and its edges have to meet.
-                pairs = np.concatenate(held)
-                goes_on = pairs[:, 0] == pairs[-1, 0]
-                yield stars(pairs[~goes_on])
-                rest = stars(pairs[goes_on])
-                rest = np.column_stack([column.to_numpy() for column in rest.columns])
-                held = [rest]
-        yield stars(np.concatenate(held))
+                # The last node may go on in the next batch, and all of its edges have to meet.
+                edges = np.concatenate(held)
+                is_last_node = edges[:, 0] == edges[-1, 0]
+                yield as_batch(stars(edges[~is_last_node]))
+                held = [stars(edges[is_last_node])]
+        yield as_batch(stars(np.concatenate(held)))
 
     return links.sortWithinPartitions("node").mapInArrow(contract, "node bigint, root bigint")

@@ -23,5 +23,8 @@ def first_crossings(
     moment = F.struct(*timelines.order, "level")
     return running.groupBy(*timelines.key).agg(
         F.sum(value).alias(value),
-        *[F.min(F.when(F.col("level") >= at, moment)).alias(name) for name, at in thresholds.items()],
+        *[
+            F.min(F.when(F.col("level") >= at, moment)).alias(name)
+            for name, at in thresholds.items()
+        ],
     )

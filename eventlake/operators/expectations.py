@@ -48,5 +48,7 @@ def require_key(rows: DataFrame, key: Sequence[str], nullable: Sequence[str] = (
         is_broken |= F.col(name).isNull()
     n_rows, n_broken = rows.groupBy(*key).count().agg(F.sum("count"), F.count_if(is_broken)).first()
     if n_broken:
-        raise ExpectationFailed(f"{n_broken} values of the key ({', '.join(key)}) are repeated or null")
+        raise ExpectationFailed(
+            f"{n_broken} values of the key ({', '.join(key)}) are repeated or null"
+        )
     return n_rows or 0

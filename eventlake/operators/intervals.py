@@ -74,7 +74,9 @@ def interval_join(
     return left.join(right, is_match, how).drop("_slot", *renamed.values())
 
 
-def _in_both_slots(followers: DataFrame, key: Sequence[str], time: str, within: timedelta) -> DataFrame:
+def _in_both_slots(
+    followers: DataFrame, key: Sequence[str], time: str, within: timedelta
+) -> DataFrame:
     """Every follower twice: for the events of its own slot and for those of the slot before."""
     for name in [*key, time]:
         followers = followers.where(F.col(name).isNotNull())

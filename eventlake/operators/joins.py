@@ -18,7 +18,9 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.hint("rebalance")
 
 
-def look_up(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join ``rows``, which may be skewed, to an aggregate that has one row per key."""
     return rows.join(splittable(side), on if isinstance(on, str) else list(on), how)
 

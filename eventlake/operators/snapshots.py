@@ -36,7 +36,9 @@ def type2_history(snapshots: DataFrame, timelines: Timelines, tracked: Sequence[
     distinct = snapshots.select(*timelines.key, time, *tracked).distinct()
     compared = timelines.running(distinct, _before=previous(values))
     starts = compared.where(~values.eqNullSafe(F.col("_before"))).drop("_before")
-    versions = timelines.running(starts, valid_to=following(F.col(time)), version_no=position())
+    versions = timelines.running(
+        timelines.settle(starts), valid_to=following(F.col(time)), version_no=position()
+    )
     return versions.select(
         *timelines.key,
         F.col(time).alias("valid_from"),

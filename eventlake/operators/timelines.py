@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from eventlake.session import cached
+from eventlake.session import cached, materialize
 
 ROWS_PER_DRAW = 500
 MAX_DRAWS = 200_000
@@ -132,6 +132,13 @@ class Timelines:
         joined = own.join(inherited, [*self.key, "_slice"], "left").withColumns(merged)
         return joined.select(*[name for name in rows.columns if name not in columns], *columns)
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Prepare the result of ``running`` for another pass along the same timelines.
+
+        A sliced pass reads its input twice, which would double the work with every further one.
+        """
+        return materialize(rows, "timelines") if self.cuts else rows
+
     def _is_hot(self) -> Column:
         hashes = ", ".join(f"{key_hash}L" for key_hash in {cut[0] for cut in self.cuts})
         key = ", ".join(f"`{name}`" for name in self.key)

@@ -10,31 +10,33 @@ from pyspark.sql import functions as F
 from eventlake.operators.joins import unseen
 from eventlake.operators.snapshots import earliest
 from eventlake.plans.gold.dictionary import canonicalize
-from eventlake.plans.gold.events import EVENT_KEY, all_events, bronze_events
+from eventlake.plans.gold.events import EVENT_KEY, all_events
 from eventlake.plans.ingest.webhooks import load_callbacks
 from eventlake.session import cached
-from eventlake.sources.increments import Increment, next_increment
+from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
-from eventlake.sources.schemas import EVENT_TABLES, RECORD_KEY
 from eventlake.sources.layout import by_day
+from eventlake.sources.schemas import EVENT_TABLES, RECORD_KEY
 from eventlake.sources.tables import Table
 from eventlake.streaming.runner import CATCH_UP, Pace
 
 
 def merge_gold_activities(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_until: str = "2025-04-29"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_load_until: str = "2025-04-29",
 ) -> DataFrame:
     """Add the events loaded since the last merge to Gold, however old they are.
 
-    A table that does not exist yet is first built from the rows loaded before ``first_load_until``.
+    A new table is first built from the rows loaded before ``first_load_until``.
     """
     lake = Lake(spark, data_dir, out_dir)
     table = lake.table("gold/merged_activities", by_day("event_timestamp"))
-    events = bronze_events(lake)
     if not table.exists:
-        merge_events(lake, table, next_increment(events, table, first_load_until), EVENT_KEY)
+        merge_events(lake, table, EVENT_KEY, until=first_load_until)
     last_merge = table.version.number
-    merge_events(lake, table, next_increment(events, table), EVENT_KEY)
+    merge_events(lake, table, EVENT_KEY)
     return table.read().select(
         *EVENT_KEY,
         F.to_date("event_timestamp").alias("event_date"),
@@ -50,41 +52,51 @@ def stream_webhooks_to_gold(
 ) -> DataFrame:
     """Stream callbacks into Bronze, and merge what each micro-batch added into Gold.
 
-    Gold starts from the given Bronze tables and has one row per id and time. It keeps its own
-    place in Bronze, so after a failed merge it stays as it was and catches up with the next one.
+    Gold is first built from what Bronze holds, with one row per id and time; ``is_new`` marks the
+    rows merged in since. It keeps its own place in Bronze, so after a failed merge it stays as it
+    was and catches up with the next one.
     """
     lake = Lake(spark, data_dir, out_dir)
     table = lake.table("gold/live_activities", by_day("event_timestamp"))
-    given = all_events(*[lake.read(name) for name in EVENT_TABLES])
-    given = given.withColumn("is_new", F.lit(False))
-    merge_events(lake, table, next_increment(given, table), RECORD_KEY)
+    merge_events(lake, table, RECORD_KEY)
+    load_callbacks(lake, pace, lambda: merge_events(lake, table, RECORD_KEY, appended_only=True))
+    is_new = F.col("merge_no") > 1
+    return table.read().select(*RECORD_KEY, "lead_id", "canonical_type", is_new.alias("is_new"))
 
-    def merge_new_loads() -> None:
-        loads = all_events(*[lake.bronze_loads(name).read() for name in EVENT_TABLES])
-        loads = loads.withColumn("is_new", F.lit(True))
-        increment = next_increment(loads, table, bookmark="appended_before")
-        merge_events(lake, table, increment, RECORD_KEY)
-
-    load_callbacks(lake, pace, after_each_batch=merge_new_loads)
-    return table.read().select(*RECORD_KEY, "lead_id", "canonical_type", "is_new")
 
+def canonical_activities(
+    events: DataFrame, dictionary: DataFrame, key: Sequence[str] = EVENT_KEY
+) -> DataFrame:
+    """One row per ``key``, with the dictionary's name for its type.
 
-def canonical_activities(events: DataFrame, dictionary: DataFrame, key: Sequence[str] = EVENT_KEY) -> DataFrame:
-    """One row per ``key``, with the dictionary's name for its type. An activity beats an email event."""
+    Under a key without ``origin``, an activity wins over an email event.
+    """
     rows = events.drop("_ingested_at")
     rows = rows.distinct() if "origin" in key else earliest(rows, key, ["origin"])
-    typed = canonicalize(rows.withColumn("source_type", F.col("activity_type")), dictionary, "activity_type")
-    return typed.withColumnRenamed("activity_type", "canonical_type").withColumnRenamed("source_type", "activity_type")
-
-
-def merge_events(lake: Lake, table: Table, increment: Increment | None, key: Sequence[str]) -> None:
-    """Append the increment's events that Gold lacks. Only their own days are searched for them."""
+    typed = canonicalize(
+        rows.withColumn("_type", F.col("activity_type")), dictionary, "activity_type"
+    )
+    return typed.withColumnsRenamed({"activity_type": "canonical_type", "_type": "activity_type"})
+
+
+def merge_events(
+    lake: Lake,
+    table: Table,
+    key: Sequence[str],
+    until: str | None = None,
+    appended_only: bool = False,
+) -> None:
+    """Append the next increment's events that Gold lacks. Only their own days are searched."""
+    sources = [lake.bronze_table(name) for name in EVENT_TABLES]
+    increment = next_increment(table, *sources, until=until, appended_only=appended_only)
     if increment is None:
         return
-    rows = canonical_activities(increment.rows, lake.read("data_dictionary"), key)
+    events = all_events(*[increment.rows[name] for name in EVENT_TABLES])
+    rows = canonical_activities(events, lake.read("data_dictionary"), key)
     rows = rows.withColumn("merge_no", F.lit(table.version.number + 1))
     if not table.exists:
         table.overwrite(rows, **increment.bookmarks)
         return
     with cached(rows):
-        table.append(unseen(rows, table.read(table.periods.touched_by(rows)), key), **increment.bookmarks)
+        stored = table.read(table.periods.touched_by(rows))
+        table.append(unseen(rows, stored, key), **increment.bookmarks)

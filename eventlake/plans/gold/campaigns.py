@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.expectations import require_key
-from eventlake.plans.gold.leads import current
+from eventlake.plans.gold.records import current
 from eventlake.sources.lake import Lake
 
 PATH_SEPARATOR = " > "
 
 
-def build_gold_campaigns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the current programs, and the campaigns with one row per variant under their program."""
+def build_gold_campaigns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the current programs, and every campaign's variants under their program."""
     lake = Lake(spark, data_dir, out_dir)
     programs = lake.table("gold/programs").draft(current_programs(lake))
-    campaigns = current_campaigns(lake, programs.read())
-    hierarchy = lake.table("gold/campaign_variants").draft(variants(campaigns))
+    hierarchy = lake.table("gold/campaign_variants").draft(variants(current_campaigns(lake)))
     require_key(hierarchy.read(), ["campaign_id", "variant"], nullable=["variant"])
     programs.publish()
     hierarchy.publish()
@@ -25,28 +26,29 @@ def build_gold_campaigns(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def current_programs(lake: Lake) -> DataFrame:
-    programs = current(lake.bronze("programs_raw"), "program_name", "channel")
-    return programs.withColumnRenamed("source_id", "program_id")
+    return current(lake.bronze("programs_raw"), "program_name", "channel", id_as="program_id")
 
 
-def current_campaigns(lake: Lake, programs: DataFrame) -> DataFrame:
-    """One row per campaign. It is an orphan if its program is null or unknown."""
-    campaigns = current(lake.bronze("campaigns_raw"), "program_id", "campaign_name", "variants", "control_variant")
-    parents = programs.select("program_id", "program_name", F.lit(False).alias("is_orphan"))
-    joined = campaigns.withColumnRenamed("source_id", "campaign_id").join(parents, "program_id", "left")
-    return joined.fillna({"is_orphan": True})
+def current_campaigns(lake: Lake) -> DataFrame:
+    """One row per campaign, with its program's name. An orphan's program is null or unknown."""
+    attributes = ["program_id", "campaign_name", "variants", "control_variant"]
+    campaigns = current(lake.bronze("campaigns_raw"), *attributes, id_as="campaign_id")
+    parents = current_programs(lake).drop("channel").withColumn("is_orphan", F.lit(False))
+    return campaigns.join(parents, "program_id", "left").fillna({"is_orphan": True})
 
 
 def variants(campaigns: DataFrame) -> DataFrame:
     """One row per campaign and variant label, or a single row for a campaign without labels."""
     labels = F.explode_outer(F.array_distinct(F.array_compact("variants")))
+    is_control = (F.col("variant") == F.col("control_variant")).eqNullSafe(True)
+    path = F.concat_ws(PATH_SEPARATOR, "program_name", "campaign_name", "variant")
     return campaigns.withColumn("variant", labels).select(
         "campaign_id",
         "variant",
         "program_id",
         "program_name",
         "campaign_name",
-        (F.col("variant") == F.col("control_variant")).eqNullSafe(True).alias("is_control"),
+        is_control.alias("is_control"),
         "is_orphan",
-        F.concat_ws(PATH_SEPARATOR, "program_name", "campaign_name", "variant").alias("hierarchy_path"),
+        path.alias("hierarchy_path"),
     )

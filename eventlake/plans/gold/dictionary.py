@@ -10,14 +10,16 @@ from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
 
 UNKNOWN = "unknown"
-LEAD_FIELDS = ("country", "industry", "lead_status")
+CODED_LEAD_FIELDS = ("country", "industry", "lead_status")
 
 
 def canonicalize_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every lead snapshot in dictionary values, with the number of its values that are unlisted."""
     lake = Lake(spark, data_dir, out_dir)
-    snapshots = lake.bronze("leads_raw").select(*RECORD_KEY, *LEAD_FIELDS).distinct()
-    return canonicalize(snapshots, lake.read("data_dictionary"), *LEAD_FIELDS, count_into="n_unlisted")
+    snapshots = lake.bronze("leads_raw").select(*RECORD_KEY, *CODED_LEAD_FIELDS).distinct()
+    return canonicalize(
+        snapshots, lake.read("data_dictionary"), *CODED_LEAD_FIELDS, count_into="n_unlisted"
+    )
 
 
 def canonicalize(
@@ -30,12 +32,15 @@ def canonicalize(
     joined = rows
     for field in fields:
         entries = dictionary.where(F.col("field_name") == field).select(
-            F.col("raw_value").alias(f"_raw_{field}"), F.col("canonical_value").alias(f"_canonical_{field}")
+            F.col("raw_value").alias(f"_raw_{field}"),
+            F.col("canonical_value").alias(f"_canonical_{field}"),
         )
         joined = joined.join(entries, folded(field) == F.col(f"_raw_{field}"), "left")
     kept = rows.columns
     if count_into:
-        unlisted = [F.col(field).isNotNull() & F.col(f"_canonical_{field}").isNull() for field in fields]
+        unlisted = [
+            F.col(field).isNotNull() & F.col(f"_canonical_{field}").isNull() for field in fields
+        ]
         joined = joined.withColumn(count_into, sum(flag.cast("int") for flag in unlisted))
         kept = [*kept, count_into]
     canonical = {field: F.coalesce(f"_canonical_{field}", F.lit(UNKNOWN)) for field in fields}

@@ -18,21 +18,29 @@ LOOKBACK = timedelta(hours=168)
 _SEND = ("send_id", "sent_at", "lead_id", "campaign_id", "variant")
 
 
-def attribute_email_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def attribute_email_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Every open and click, with the send that most recently reached its lead, if there is one."""
     return attribute(Lake(spark, data_dir, out_dir).bronze("email_events_raw"))
 
 
-def build_email_engagement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_email_engagement(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish every send with the number and the first times of its opens and clicks."""
     lake = Lake(spark, data_dir, out_dir)
-    return lake.table("gold/email_engagement").overwrite(email_engagement(lake.bronze("email_events_raw"))).read()
+    return lake.publish("gold/email_engagement", email_engagement(lake.bronze("email_events_raw")))
 
 
 def attribute(emails: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Add to each open and click its lead's latest send; of simultaneous ones, the greatest id."""
-    sends = emails.where(is_type("email_sent")).select(*RECORD_KEY, "lead_id", "campaign_id", "variant")
-    responses = emails.where(is_type("email_open", "email_click")).select(*RECORD_KEY, "lead_id", "activity_type")
+    sends = emails.where(is_type("email_sent")).select(
+        *RECORD_KEY, "lead_id", "campaign_id", "variant"
+    )
+    responses = emails.where(is_type("email_open", "email_click")).select(
+        *RECORD_KEY, "lead_id", "activity_type"
+    )
     matched = as_of_join(
         responses.distinct(),
         sends.distinct(),
@@ -42,7 +50,9 @@ def attribute(emails: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
         tie_break="source_id",
         like=emails.select(*RECORD_KEY, "lead_id"),
     )
-    send = F.when(F.col("send.event_timestamp") >= F.col("event_timestamp") - F.lit(lookback), F.col("send"))
+    send = F.when(
+        F.col("send.event_timestamp") >= F.col("event_timestamp") - F.lit(lookback), F.col("send")
+    )
     return matched.select(
         *responses.columns,
         send["source_id"].alias("send_id"),
@@ -53,10 +63,16 @@ def attribute(emails: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
 
 
 def email_engagement(emails: DataFrame) -> DataFrame:
-    """One row per send. Grouping sends together with their responses saves a join, and drops copies."""
+    """One row per send. Grouping sends with their responses saves a join, and drops copies."""
     sends = emails.where(is_type("email_sent"))
-    sends = sends.withColumnsRenamed({"source_id": "send_id", "event_timestamp": "sent_at"}).select(*_SEND)
-    responses = attribute(emails).dropna(subset="send_id").select(*_SEND, "activity_type", "event_timestamp")
+    sends = sends.withColumnsRenamed(
+        {"source_id": "send_id", "event_timestamp": "sent_at"}
+    ).select(*_SEND)
+    responses = (
+        attribute(emails)
+        .dropna(subset="send_id")
+        .select(*_SEND, "activity_type", "event_timestamp")
+    )
     is_open, is_click = is_type("email_open"), is_type("email_click")
     return sends.unionByName(responses, allowMissingColumns=True).groupBy(*_SEND).agg(
         F.count_if(is_open).alias("n_opens"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.times import instant
 from eventlake.sources.lake import Lake
 
 # What tells one event from another. Rows that agree in it are copies from a replayed load.
@@ -27,7 +28,14 @@ STAGES = {
 
 def all_events(activities: DataFrame, emails: DataFrame) -> DataFrame:
     """Both event tables as one, with ``origin``. Works on tables and on streams."""
-    shared = ["source_id", "event_timestamp", "lead_id", "activity_type", "campaign_id", "_ingested_at"]
+    shared = [
+        "source_id",
+        "event_timestamp",
+        "lead_id",
+        "activity_type",
+        "campaign_id",
+        "_ingested_at",
+    ]
     return activities.select(F.lit("activity").alias("origin"), *shared, "score_delta").unionByName(
         emails.select(F.lit("email").alias("origin"), *shared, "variant"), allowMissingColumns=True
     )
@@ -50,6 +58,15 @@ def is_type(*types: str) -> Column:
     return F.col("activity_type").isin(*types)
 
 
+def is_engagement() -> Column:
+    return is_type(*ENGAGEMENT_TYPES)
+
+
+def before(rows: DataFrame, time: str) -> DataFrame:
+    """The events or snapshots that happened before ``time``, whenever they were loaded."""
+    return rows.where(F.col("event_timestamp") < instant(time))
+
+
 def stage() -> Column:
     stages = F.create_map(*[F.lit(part) for item in STAGES.items() for part in item])
     return F.coalesce(stages[F.col("activity_type")], F.lit(0))

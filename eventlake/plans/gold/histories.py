@@ -12,8 +12,7 @@ from eventlake.operators.joins import look_up
 from eventlake.operators.snapshots import newest_value, type2_history
 from eventlake.operators.timelines import Timelines, last_known
 from eventlake.plans.ingest.exports import load_exports
-from eventlake.session import materialize
-from eventlake.sources.increments import Increment, next_increment
+from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
 from eventlake.sources.tables import KeyedTable
 
@@ -22,56 +21,67 @@ FIRMOGRAPHICS = ("industry", "employees")
 
 
 def merge_lead_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_until: str = "2025-04-01"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_load_until: str = "2025-04-01",
 ) -> DataFrame:
     """Apply newly loaded snapshots to the history of job title, company and status.
 
-    A history that does not exist yet is first built from the rows loaded before ``first_load_until``.
+    A new history is first built from the rows loaded before ``first_load_until``.
     """
     lake = Lake(spark, data_dir, out_dir)
     history = lake.keyed_table("gold/lead_history", "source_id")
-    leads = lake.bronze("leads_raw")
-    for until in [None] if history.exists else [first_load_until, None]:
-        if increment := next_increment(leads, history, until):
-            merge_history(history, increment, increment.so_far, TRACKED_ATTRIBUTES)
+    if not history.exists:
+        merge_history(lake, history, TRACKED_ATTRIBUTES, first_load_until)
+    merge_history(lake, history, TRACKED_ATTRIBUTES)
     return history.read()
 
 
-def load_exports_to_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_exports_to_gold(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load new lead exports into Bronze, and merge what they added into the status history."""
     lake = Lake(spark, data_dir, out_dir)
     history = lake.keyed_table("gold/lead_status_history", "source_id")
-    if increment := next_increment(lake.read("leads_raw"), history):
-        merge_history(history, increment, lake.bronze("leads_raw"), ["lead_status"])
+    if not history.exists:
+        merge_history(lake, history, ["lead_status"])
     load_exports(lake, ["leads"])
-    if increment := next_increment(lake.bronze_loads("leads_raw").read(), history, bookmark="appended_before"):
-        merge_history(history, increment, lake.bronze("leads_raw"), ["lead_status"])
+    merge_history(lake, history, ["lead_status"])
     return history.read().drop("version_no")
 
 
-def build_company_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_company_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish each company's industry and size over time, as last reported by any of its leads."""
     lake = Lake(spark, data_dir, out_dir)
-    reports = lake.bronze("leads_raw").withColumn("company_key", match_text("company")).dropna(subset="company_key")
-    timelines = Timelines(reports, ["company_key"], ["event_timestamp"])
+    leads = lake.bronze("leads_raw").withColumn("company_key", match_text("company"))
+    reports = leads.dropna(subset="company_key")
     instants = reports.groupBy("company_key", "event_timestamp").agg(
         *[newest_value(name, "source_id").alias(f"reported_{name}") for name in FIRMOGRAPHICS]
     )
-    known = timelines.running(instants, **{name: last_known(F.col(f"reported_{name}")) for name in FIRMOGRAPHICS})
-    if timelines.cuts:
-        # Every sliced step reads its input twice, which would double with each further step.
-        known = materialize(known, "firmographics")
+    timelines = Timelines(reports, ["company_key"], ["event_timestamp"])
+    carried_forward = {name: last_known(F.col(f"reported_{name}")) for name in FIRMOGRAPHICS}
+    known = timelines.settle(timelines.running(instants, **carried_forward))
     history = type2_history(known, timelines, FIRMOGRAPHICS)
-    return lake.table("gold/company_history").overwrite(history.drop("version_no")).read()
+    return lake.publish("gold/company_history", history.drop("version_no"))
 
 
-def merge_history(history: KeyedTable, increment: Increment, snapshots: DataFrame, tracked: Sequence[str]) -> None:
-    """Rebuild the versions of the leads in the increment from all of their ``snapshots``.
+def merge_history(
+    lake: Lake, history: KeyedTable, tracked: Sequence[str], until: str | None = None
+) -> None:
+    """Rebuild the versions of the leads in the next increment from all of their snapshots.
 
     The stored versions would not do: a late B between two A snapshots brings back the second A,
     which the history had dropped as no change. Other leads' rows are not touched.
     """
+    increment = next_increment(history, lake.bronze_table("leads_raw"), until=until)
+    if increment is None:
+        return
+    snapshots = increment.so_far["leads_raw"]
     if history.exists:
-        snapshots = look_up(snapshots, increment.rows.select("source_id").distinct(), "source_id", "left_semi")
+        changed = increment.rows["leads_raw"].select("source_id").distinct()
+        snapshots = look_up(snapshots, changed, "source_id", "left_semi")
     timelines = Timelines(snapshots, ["source_id"], ["event_timestamp"])
     history.upsert(type2_history(snapshots, timelines, tracked), **increment.bookmarks)

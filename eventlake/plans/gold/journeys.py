@@ -25,13 +25,13 @@ _ORDER = ("event_timestamp", "source_id", "is_email")
 def build_lead_journey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each lead's events in order, with the stage reached and a Type 2 validity span."""
     lake = Lake(spark, data_dir, out_dir)
-    return lake.table("gold/lead_journey").overwrite(lead_journey(bronze_events(lake))).read()
+    return lake.publish("gold/lead_journey", lead_journey(bronze_events(lake)))
 
 
 def person_journey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One timeline per person across all of their leads, marking where it moves to another lead."""
     lake = Lake(spark, data_dir, out_dir)
-    linked = links.linked_leads(links.contact_links(links.contact_keys(lake.bronze("leads_raw"))))
+    linked = links.linked_by_contact(lake.bronze("leads_raw"))
     events = links.with_person(_orderable(bronze_events(lake)), "lead_id", linked)
     timeline = Timelines(events, ["person_id"], _ORDER).running(
         once_each(events, "person_id", "lead_id", "activity_type", "is_email"),
@@ -39,19 +39,26 @@ def person_journey(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         lead_before=previous(F.col("lead_id")),
     )
     switched = (F.col("lead_id") != F.col("lead_before")).eqNullSafe(True)
-    return timeline.select("person_id", "seq", "lead_id", *RECORD_KEY, "activity_type", switched.alias("switched_lead"))
+    return timeline.select(
+        "person_id", "seq", "lead_id", *RECORD_KEY, "activity_type", switched.alias("switched_lead")
+    )
 
 
 def stage_durations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean and median hours from a lead's creation to each milestone, per month of creation."""
     events = of_leads(bronze_events(Lake(spark, data_dir, out_dir)))
-    created = events.where(is_type("lead_created")).groupBy("lead_id").agg(F.min("event_timestamp").alias("created_at"))
-    later = look_up(events.where(is_type(*MILESTONES)), created, "lead_id", "inner").where(
-        F.col("event_timestamp") >= F.col("created_at")
+    created = (
+        events.where(is_type("lead_created"))
+        .groupBy("lead_id")
+        .agg(F.min("event_timestamp").alias("created_at"))
     )
+    milestones = look_up(events.where(is_type(*MILESTONES)), created, "lead_id", "inner")
+    later = milestones.where(F.col("event_timestamp") >= F.col("created_at"))
     elapsed = F.unix_micros("event_timestamp") - F.unix_micros("created_at")
     durations = later.groupBy(
-        "lead_id", F.trunc("created_at", "month").alias("cohort_month"), F.col("activity_type").alias("milestone")
+        "lead_id",
+        F.trunc("created_at", "month").alias("cohort_month"),
+        F.col("activity_type").alias("milestone"),
     ).agg(F.min(elapsed).alias("elapsed"))
     return mean_and_median(durations, ["cohort_month", "milestone"], "elapsed").select(
         "cohort_month",
@@ -62,16 +69,25 @@ def stage_durations(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
-def lead_score_crossings(spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: int = QUALIFYING_SCORE) -> DataFrame:
-    """When each lead's running score first reached the threshold, and when the source said it did."""
+def lead_score_crossings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    threshold: int = QUALIFYING_SCORE,
+) -> DataFrame:
+    """When each lead's score first reached the threshold, and when the source said it did."""
     activities = of_leads(Lake(spark, data_dir, out_dir).bronze("activities_raw"))
-    changes = activities.where(is_type("score_change")).select(*RECORD_KEY, "lead_id", "score_delta").dropna()
+    changes = (
+        activities.where(is_type("score_change"))
+        .select(*RECORD_KEY, "lead_id", "score_delta")
+        .dropna()
+    )
     timelines = Timelines(changes, ["lead_id"], ["event_timestamp", "source_id"])
     scores = first_crossings(changes.distinct(), timelines, "score_delta", {"crossing": threshold})
-    reported = activities.where(is_type("mql_reached")).groupBy("lead_id").agg(
-        F.min("event_timestamp").alias("reported_at")
-    )
-    return scores.where(F.col("crossing").isNotNull()).join(reported, "lead_id", "left").select(
+    qualified = activities.where(is_type("mql_reached"))
+    reported = qualified.groupBy("lead_id").agg(F.min("event_timestamp").alias("reported_at"))
+    crossed = scores.where(F.col("crossing").isNotNull())
+    return crossed.join(reported, "lead_id", "left").select(
         "lead_id",
         F.col("crossing.event_timestamp").alias("crossed_at"),
         F.col("crossing.level").alias("score_at_crossing"),

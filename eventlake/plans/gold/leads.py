@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.expectations import require_key
-from eventlake.operators.snapshots import newest
 from eventlake.plans.gold.dictionary import canonicalize
+from eventlake.plans.gold.records import current
 from eventlake.plans.identity import links
-from eventlake.sources.increments import next_increment
+from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
 from eventlake.sources.tables import KeyedTable
@@ -43,11 +43,14 @@ def build_gold_leads(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def upsert_current_leads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_until: str = "2025-04-01"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_load_until: str = "2025-04-01",
 ) -> DataFrame:
-    """Merge newly loaded snapshots into the table of current leads, and show what each merge did.
+    """Merge newly loaded snapshots into the table of current leads, and show what the merge did.
 
-    A table that does not exist yet is first built from the rows loaded before ``first_load_until``.
+    A new table is first built from the rows loaded before ``first_load_until``.
     """
     lake = Lake(spark, data_dir, out_dir)
     table = current_leads_table(lake)
@@ -56,16 +59,15 @@ def upsert_current_leads(
     before = table.read().select("source_id", F.col("event_timestamp").alias("before"))
     merge_current_leads(lake, table)
 
-    action = F.when(F.col("before").isNull(), "inserted").when(F.col("before") < F.col("event_timestamp"), "updated")
-    return table.read().join(before, "source_id", "left").select(
-        *RECORD_KEY, "email", "company", "lead_status", action.otherwise("unchanged").alias("merge_action")
+    action = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(F.col("before") < F.col("event_timestamp"), "updated")
+        .otherwise("unchanged")
+    )
+    compared = table.read().join(before, "source_id", "left")
+    return compared.select(
+        *RECORD_KEY, "email", "company", "lead_status", action.alias("merge_action")
     )
-
-
-def current(snapshots: DataFrame, *columns: str) -> DataFrame:
-    """``source_id`` and ``columns`` of every record's newest snapshot."""
-    kept = dict.fromkeys([*RECORD_KEY, *columns])
-    return newest(snapshots.select(*kept), ["source_id"], ["event_timestamp"]).select("source_id", *columns)
 
 
 def current_leads_table(lake: Lake) -> KeyedTable:
@@ -74,10 +76,10 @@ def current_leads_table(lake: Lake) -> KeyedTable:
 
 def merge_current_leads(lake: Lake, table: KeyedTable, until: str | None = None) -> None:
     """Upsert the leads of the next increment, unless the stored snapshot is at least as new."""
-    increment = next_increment(lake.bronze("leads_raw"), table, until)
+    increment = next_increment(table, lake.bronze_table("leads_raw"), until=until)
     if increment is None:
         return
-    leads = current(increment.rows, "event_timestamp", *LEAD_FIELDS)
+    leads = current(increment.rows["leads_raw"], "event_timestamp", *LEAD_FIELDS)
     if table.exists:
         stored = table.read().select("source_id", F.col("event_timestamp").alias("_stored"))
         is_newer = F.col("_stored").isNull() | (F.col("event_timestamp") > F.col("_stored"))
@@ -86,9 +88,9 @@ def merge_current_leads(lake: Lake, table: KeyedTable, until: str | None = None)
 
 
 def publish_leads(lake: Lake) -> int:
-    """Publish the persons and the lead map once both are written and checked. Returns the persons."""
+    """Publish persons and lead map once both are written and checked. Returns the person count."""
     leads = lake.bronze("leads_raw")
-    lead_map = lake.table("gold/lead_persons").draft(links.persons(leads, with_typos=True))
+    lead_map = lake.table("gold/lead_persons").draft(links.persons(leads))
     merged = merge_persons(leads, lead_map.read(), lake.read("data_dictionary"))
     people = lake.table("gold/leads").draft(merged)
     n_persons = require_key(people.read(), ["person_id"])
@@ -99,12 +101,15 @@ def publish_leads(lake: Lake) -> int:
 
 def merge_persons(leads: DataFrame, lead_map: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per person, the non-null value of each field that is newest among all of its leads."""
-    dated = [
-        F.max(F.when(F.col(name).isNotNull(), F.struct("event_timestamp", "source_id", name))).alias(name)
-        for name in PERSON_FIELDS
-    ]
-    per_lead = leads.groupBy("source_id").agg(*dated).join(lead_map, "source_id")
-    people = per_lead.groupBy("person_id").agg(
+
+    def dated(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct("event_timestamp", "source_id", name))
+
+    per_lead = leads.groupBy("source_id").agg(
+        *[F.max(dated(name)).alias(name) for name in PERSON_FIELDS]
+    )
+    people = per_lead.join(lead_map, "source_id").groupBy("person_id")
+    merged = people.agg(
         F.count("*").alias("n_leads"), *[F.max(name)[name].alias(name) for name in PERSON_FIELDS]
     )
-    return canonicalize(people, dictionary, "country")
+    return canonicalize(merged, dictionary, "country")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +11,22 @@ from pyspark.sql import functions as F
 from eventlake.operators.expectations import Rule, evaluate
 from eventlake.operators.joins import look_up
 from eventlake.plans.gold.events import is_type
-from eventlake.plans.gold.leads import LEAD_FIELDS, current
+from eventlake.plans.gold.leads import LEAD_FIELDS
+from eventlake.plans.gold.records import current
 from eventlake.session import concurrently, literal_rows
 from eventlake.sources.lake import Lake
+from eventlake.sources.schemas import RECORD_KEY
 
 EMAIL_TYPES = ("email_sent", "email_open", "email_click", "email_bounce", "email_unsubscribe")
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """Rows that are meant for a Gold table, and the same rows with whatever their rules look up."""
+    """Rows that are meant for a Gold table. ``checked`` has one row for each, with its facts."""
 
     table: str
     rows: DataFrame
-    with_context: DataFrame
+    checked: DataFrame
     rules: list[Rule]
 
 
@@ -34,59 +36,64 @@ def check_expectations(spark: SparkSession, data_dir: str, out_dir: str | None =
     A table that fails keeps its last good version. The report is stored and returned either way.
     """
     lake = Lake(spark, data_dir, out_dir)
-    reports = concurrently(spark, [partial(publish_if_clean, lake, table) for table in candidates(lake)])
-    return lake.table("alerts/expectations").overwrite(reduce(lambda a, b: a.unionByName(b), reports).coalesce(1)).read()
+    candidates = [make(lake) for make in (_leads, _activities, _email_events, _campaigns)]
+    reports = concurrently(spark, [partial(publish_if_clean, lake, c) for c in candidates])
+    outcomes = [outcome for report in reports for outcome in report]
+    report = literal_rows(spark, ["rule_name", "n_rows", "n_failed", "passed"], outcomes)
+    counts = {name: F.col(name).cast("bigint") for name in ("n_rows", "n_failed")}
+    return lake.publish("alerts/expectations", report.withColumns(counts))
 
 
-def publish_if_clean(lake: Lake, candidate: Candidate) -> DataFrame:
-    """Evaluate the rules before anything is written, so that a failing table costs no write."""
-    report = evaluate(candidate.with_context, candidate.rules)
-    outcomes = report.collect()
+def publish_if_clean(lake: Lake, candidate: Candidate) -> list[tuple]:
+    """Return one outcome per rule. The rules come first, so a failing table costs no write."""
+    outcomes = evaluate(candidate.checked, candidate.rules).collect()
     if all(outcome.passed for outcome in outcomes):
         lake.table(f"gold/checked_{candidate.table}").overwrite(candidate.rows)
-    return literal_rows(lake.spark, report.columns, outcomes).to(report.schema)
+    return outcomes
 
 
-def candidates(lake: Lake) -> list[Candidate]:
-    leads = current(lake.bronze("leads_raw"), "event_timestamp", *LEAD_FIELDS)
-    campaigns = lake.bronze("campaigns_raw").distinct()
-    activities, emails = lake.bronze("activities_raw"), lake.bronze("email_events_raw")
-
-    def events(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.select("source_id", "event_timestamp", *columns).distinct()
-
-    def known(rows: DataFrame, column: str, table: str) -> DataFrame:
-        ids = lake.bronze(table).select(F.col("source_id").alias(column), F.lit(True).alias("is_known"))
-        return look_up(rows, ids.distinct(), column)
-
-    # An id is unique if all of its rows have one time, since rows of one id and time are copies.
-    spans = activities.groupBy("source_id").agg((F.min("event_timestamp") == F.max("event_timestamp")).alias("is_unique"))
-    return [
-        Candidate(
-            "leads",
-            leads,
-            current(lake.bronze("leads_raw"), "email", "employees"),
-            [Rule("email_has_at", F.col("email").contains("@")), Rule("employees_positive", F.col("employees") > 0)],
-        ),
-        Candidate(
-            "activities",
-            activities.distinct(),
-            known(look_up(events(activities, "lead_id"), spans, "source_id"), "lead_id", "leads_raw"),
-            [Rule("activity_id_unique", F.col("is_unique")), Rule("activity_lead_known", F.col("is_known"))],
-        ),
-        Candidate(
-            "email_events",
-            emails.distinct(),
-            known(events(emails, "activity_type", "campaign_id"), "campaign_id", "campaigns_raw"),
-            [
-                Rule("email_type_known", is_type(*EMAIL_TYPES)),
-                Rule("send_campaign_known", F.col("is_known"), applies=is_type("email_sent")),
-            ],
-        ),
-        Candidate(
-            "campaigns",
-            campaigns,
-            campaigns,
-            [Rule("campaign_not_future", F.col("event_timestamp") <= F.col("_ingested_at"))],
-        ),
+def _leads(lake: Lake) -> Candidate:
+    snapshots = lake.bronze("leads_raw")
+    rules = [
+        Rule("email_has_at", F.col("email").contains("@")),
+        Rule("employees_positive", F.col("employees") > 0),
+    ]
+    leads = current(snapshots, "event_timestamp", *LEAD_FIELDS)
+    return Candidate("leads", leads, current(snapshots, "email", "employees"), rules)
+
+
+def _activities(lake: Lake) -> Candidate:
+    activities = lake.bronze("activities_raw")
+    # Rows of one id and time are copies, so an id is unique if all of its rows have one time.
+    has_one_time = F.min("event_timestamp") == F.max("event_timestamp")
+    ids = activities.groupBy("source_id").agg(has_one_time.alias("is_unique"))
+    checked = look_up(activities.select(*RECORD_KEY, "lead_id").distinct(), ids, "source_id")
+    checked = _with_is_known(checked, "lead_id", lake.bronze("leads_raw"))
+    rules = [
+        Rule("activity_id_unique", F.col("is_unique")),
+        Rule("activity_lead_known", F.col("is_known")),
+    ]
+    return Candidate("activities", activities.distinct(), checked, rules)
+
+
+def _email_events(lake: Lake) -> Candidate:
+    emails = lake.bronze("email_events_raw")
+    checked = emails.select(*RECORD_KEY, "activity_type", "campaign_id").distinct()
+    checked = _with_is_known(checked, "campaign_id", lake.bronze("campaigns_raw"))
+    rules = [
+        Rule("email_type_known", is_type(*EMAIL_TYPES)),
+        Rule("send_campaign_known", F.col("is_known"), applies=is_type("email_sent")),
     ]
+    return Candidate("email_events", emails.distinct(), checked, rules)
+
+
+def _campaigns(lake: Lake) -> Candidate:
+    campaigns = lake.bronze("campaigns_raw").distinct()
+    rules = [Rule("campaign_not_future", F.col("event_timestamp") <= F.col("_ingested_at"))]
+    return Candidate("campaigns", campaigns, campaigns, rules)
+
+
+def _with_is_known(rows: DataFrame, column: str, records: DataFrame) -> DataFrame:
+    """Add ``is_known``, which is true where ``column`` is the id of one of ``records``."""
+    ids = records.select(F.col("source_id").alias(column), F.lit(True).alias("is_known"))
+    return look_up(rows, ids.distinct(), column)

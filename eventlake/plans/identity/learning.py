@@ -1,14 +1,12 @@
 """Learning, without labels, what agreement in each field says about two leads.
 
-The model is that of Fellegi and Sunter, "A Theory for Record Linkage" (1969), fitted by
-expectation maximisation. It needs to know how many of all pairs show each pattern of agreement.
-Those numbers follow exactly from group sizes, so the pairs themselves are never formed for it.
+The model needs to know how many of all pairs show each pattern of agreement. Those numbers follow
+exactly from group sizes, so no pair is formed for learning and none is sampled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import product
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,134 +14,69 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.joins import look_up, null_safe_join
 from eventlake.operators.near_match import one_edit_apart
-from eventlake.plans.identity import links
+from eventlake.plans.identity import match_model
+from eventlake.plans.identity.match_model import ALL_AGREE, FIELDS, PATTERNS, MatchModel
+from eventlake.plans.identity.matching import profiles
 from eventlake.session import literal_rows, materialize
 from eventlake.sources.lake import Lake
 
-FIELDS = ("full_name", "email", "phone", "company")
-
-# Row n says which fields agree in pattern number n, the first field being its highest bit.
-PATTERNS = np.array(list(product((False, True), repeat=len(FIELDS))))
-_INCLUDES = (PATTERNS[None, :, :] >= PATTERNS[:, None, :]).all(axis=2)
-
-# Prior knowledge that keeps the fit from mistaking a large company for a person: a lead has few
-# duplicates on average, and a contact that many names share is a switchboard or a shared inbox.
-MAX_MATCHES_PER_LEAD = 2
+# A contact that more names than this share is a switchboard or a shared inbox, and no evidence.
 MAX_NAMES_PER_CONTACT = 10
-MIN_CANDIDATE_PROBABILITY = 0.02
-_ITERATIONS = 500
-
-
-@dataclass(frozen=True)
-class MatchModel:
-    """The chance that a field agrees for the same person (``m``) and for strangers (``u``)."""
-
-    m: np.ndarray
-    u: np.ndarray
-    prior: float
-
-    def weights(self) -> np.ndarray:
-        """Per pattern, the log2 of how much likelier it is for the same person."""
-        return np.log2(_likelihoods(self.m) / _likelihoods(self.u))
-
-    def probabilities(self) -> np.ndarray:
-        """Per pattern, the chance that a pair is the same person."""
-        same = self.prior * _likelihoods(self.m)
-        return same / (same + (1 - self.prior) * _likelihoods(self.u))
 
 
-def learn_lead_matching(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_lead_matching(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Learn and store the weight of each field, and give candidate pairs a match probability.
 
     Names and emails agree up to a typo within a company. Candidates are all pairs that share a
-    combination of fields which, by the model, points to one person often enough. Leads that are
-    equal in every field are paired with the first of them, which stands for them in other pairs.
+    set of fields which, by the model, points to one person often enough. Leads that are equal in
+    every field are paired with the first of them, which stands for them in other pairs.
     """
     lake = Lake(spark, data_dir, out_dir)
-    leads = materialize(links.profiles(lake.bronze("leads_raw")), "profiles")
+    leads = materialize(profiles(lake.bronze("leads_raw")), "profiles")
     leads = materialize(_comparable(leads), "profiles")
-    firsts = leads.groupBy(*FIELDS).agg(F.min("source_id").alias("first_id"), F.count("*").alias("n_leads"))
-    firsts = materialize(firsts, "profiles")
+    distinct = leads.groupBy(*FIELDS).agg(
+        F.min("source_id").alias("first_id"), F.count("*").alias("n_leads")
+    )
+    distinct = materialize(distinct, "profiles")
 
-    distinct_pairs, copy_pairs, n_leads = count_patterns(firsts)
-    model = fit(distinct_pairs + copy_pairs, n_leads)
+    n_pairs, n_copies, n_leads = count_patterns(distinct)
+    model = match_model.fit(n_pairs + n_copies, n_leads)
     lake.table("models/lead_matching").overwrite(_describe(spark, model))
 
-    copies = null_safe_join(leads, firsts, FIELDS, "inner").where(F.col("first_id") < F.col("source_id"))
-    pairs = copies.select(
-        F.col("first_id").alias("left_id"),
-        F.col("source_id").alias("right_id"),
-        _pattern([F.col(name).isNotNull() for name in FIELDS]).alias("pattern"),
-    )
-    pairs = pairs.where(F.col("pattern") > 0).unionByName(_pairs(firsts, blocks(model, distinct_pairs)))
-    agreements = [
-        (F.bit_get("pattern", F.lit(len(FIELDS) - 1 - index)) == 1).alias(f"{name}_agrees")
-        for index, name in enumerate(FIELDS)
-    ]
+    pairs = _copies(leads, distinct).union(_blocked_pairs(distinct, model.blocks(n_pairs)))
+    pattern = F.col("pattern")
     scored = pairs.select(
         "left_id",
         "right_id",
-        *agreements,
-        F.lit(model.weights().tolist())[F.col("pattern")].alias("match_weight"),
-        F.lit(model.probabilities().tolist())[F.col("pattern")].alias("match_probability"),
+        *[_has(pattern, 1 << bit).alias(f"{name}_agrees") for bit, name in enumerate(FIELDS)],
+        F.lit(model.weights().tolist())[pattern].alias("match_weight"),
+        F.lit(model.probabilities().tolist())[pattern].alias("match_probability"),
     )
-    return lake.table("gold/lead_match_probabilities").overwrite(scored).read()
+    return lake.publish("gold/lead_match_probabilities", scored)
 
 
-def count_patterns(firsts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+def count_patterns(distinct: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     """Per pattern, the pairs of distinct profiles and the copies; and the number of leads."""
-    size = F.col("size").cast("decimal(19,0)")
-    is_filled = _pattern([F.col(name).isNotNull() for name in FIELDS])
-    grouped_by = (len(PATTERNS) - 1 - F.grouping_id()).cast("int")
-    groups = firsts.cube(*FIELDS).agg(
-        grouped_by.alias("pattern"), F.count("*").alias("size"), F.sum("n_leads").alias("n_leads")
+    groups = distinct.cube(*FIELDS).agg(
+        _pattern(lambda name: F.grouping(name) == 0).alias("grouped_by"),
+        F.count("*").cast("decimal(18,0)").alias("size"),
+        F.sum("n_leads").alias("n_leads"),
     )
-    sums = groups.groupBy("pattern", is_filled.alias("filled")).agg(
-        F.sum(size * (size - 1)).alias("ordered_pairs"),
+    sums = groups.groupBy("grouped_by", _filled().alias("filled")).agg(
+        F.sum(F.col("size") * (F.col("size") - 1)).alias("ordered_pairs"),
         F.sum("size").alias("n_profiles"),
         F.sum("n_leads").alias("n_leads"),
     )
-    at_least, copies, n_leads = [0] * len(PATTERNS), np.zeros(len(PATTERNS)), 0
+    at_least, n_copies, n_leads = [0] * len(PATTERNS), np.zeros(len(PATTERNS)), 0
     for row in sums.collect():
-        if row.pattern == row.filled:
-            at_least[row.pattern] = int(row.ordered_pairs) // 2
-        if row.pattern == len(PATTERNS) - 1:
-            copies[row.filled] = row.n_leads - row.n_profiles
+        if row.grouped_by == row.filled:
+            at_least[row.filled] = int(row.ordered_pairs) // 2
+        if row.grouped_by == ALL_AGREE:
+            n_copies[row.filled] = row.n_leads - row.n_profiles
             n_leads += row.n_leads
-
-    # From the pairs that agree in at least some fields to those that agree in exactly these.
-    exactly = list(at_least)
-    for bit in (1 << index for index in range(len(FIELDS))):
-        for pattern in range(len(PATTERNS)):
-            if not pattern & bit:
-                exactly[pattern] -= exactly[pattern | bit]
-    return np.array(exactly, dtype=float), copies, n_leads
-
-
-def fit(pairs: np.ndarray, n_leads: int) -> MatchModel:
-    """Fit the model to the number of pairs per pattern."""
-    n_pairs = max(pairs.sum(), 1.0)
-    max_prior = min(MAX_MATCHES_PER_LEAD * max(n_leads, 1) / n_pairs, 0.5)
-    model = MatchModel(np.full(len(FIELDS), 0.9), _agreement_rates(pairs), max_prior / 10)
-    for _ in range(_ITERATIONS):
-        same = pairs * model.probabilities()
-        prior = float(np.clip(same.sum() / n_pairs, 0.5 / n_pairs / 10, max_prior))
-        model = MatchModel(_agreement_rates(same), _agreement_rates(pairs - same), prior)
-    return model
-
-
-def blocks(model: MatchModel, pairs: np.ndarray) -> list[int]:
-    """The smallest combinations of fields whose pairs are one person often enough to list them.
-
-    This also bounds the candidates, by the expected matches over ``MIN_CANDIDATE_PROBABILITY``.
-    """
-    n_pairs = _INCLUDES @ pairs
-    expected = np.minimum(
-        _INCLUDES @ (pairs * model.probabilities()),
-        model.prior * pairs.sum() * (_INCLUDES @ _likelihoods(model.m)),
-    )
-    worthwhile = [n for n in range(1, len(PATTERNS)) if expected[n] >= MIN_CANDIDATE_PROBABILITY * n_pairs[n]]
-    return [n for n in worthwhile if not any(other != n and _INCLUDES[other, n] for other in worthwhile)]
+    return match_model.exact_counts(at_least), n_copies, n_leads
 
 
 def _comparable(leads: DataFrame) -> DataFrame:
@@ -162,44 +95,50 @@ def _comparable(leads: DataFrame) -> DataFrame:
     return cleaned
 
 
-def _pairs(firsts: DataFrame, chosen: list[int]) -> DataFrame:
-    """Every pair that shares one of the chosen combinations, once, with its pattern."""
-    keys = [
+def _copies(leads: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``(left_id, right_id, pattern)`` of each lead with the first one that has its profile."""
+    joined = null_safe_join(leads, distinct.where(F.col("n_leads") > 1), FIELDS, "inner")
+    copies = joined.where((F.col("first_id") < F.col("source_id")) & (_filled() > 0))
+    return copies.select("first_id", "source_id", _filled()).toDF("left_id", "right_id", "pattern")
+
+
+def _blocked_pairs(distinct: DataFrame, blocks: Sequence[int]) -> DataFrame:
+    """``(left_id, right_id, pattern)`` of the profiles that agree in all fields of some block."""
+    buckets = [
         F.struct(
-            F.lit(pattern).alias("block"),
-            F.xxhash64(*[name for name, used in zip(FIELDS, PATTERNS[pattern]) if used]).alias("bucket"),
+            F.lit(block).alias("block"), F.xxhash64(*match_model.fields_of(block)).alias("bucket")
         )
-        for pattern in chosen or [len(PATTERNS) - 1]
+        for block in blocks or [ALL_AGREE]
     ]
-    is_filled = _pattern([F.col(name).isNotNull() for name in FIELDS])
-    members = firsts.select("first_id", *FIELDS, F.inline(F.array(*keys)))
-    members = members.where(is_filled.bitwiseAND(F.col("block")) == F.col("block"))
+    members = distinct.select("first_id", *FIELDS, F.inline(F.array(*buckets)))
+    members = members.where(_has(_filled(), F.col("block")))
     others = members.withColumnsRenamed({name: f"other_{name}" for name in ("first_id", *FIELDS)})
-    met = members.join(others, ["block", "bucket"]).where(F.col("first_id") < F.col("other_first_id"))
-    pattern = _pattern([F.col(name) == F.col(f"other_{name}") for name in FIELDS])
-    pairs = met.where(pattern.bitwiseAND(F.col("block")) == F.col("block")).select(
-        F.col("first_id").alias("left_id"), F.col("other_first_id").alias("right_id"), pattern.alias("pattern")
-    )
-    return pairs.distinct()
+
+    pattern = _pattern(lambda name: F.col(name) == F.col(f"other_{name}"))
+    is_pair = (F.col("first_id") < F.col("other_first_id")) & _has(pattern, F.col("block"))
+    pairs = members.join(others, ["block", "bucket"]).where(is_pair)
+    return pairs.select("first_id", "other_first_id", pattern).distinct()
 
 
 def _describe(spark: SparkSession, model: MatchModel) -> DataFrame:
-    names = ["field_name", "m", "u", "agreement_weight", "disagreement_weight", "prior"]
-    rows = [
-        (name, m, u, float(np.log2(m / u)), float(np.log2((1 - m) / (1 - u))), model.prior)
-        for name, m, u in zip(FIELDS, model.m.tolist(), model.u.tolist(), strict=True)
-    ]
-    return literal_rows(spark, names, rows)
+    rates = list(zip(FIELDS, model.m.tolist(), model.u.tolist(), strict=True))
+    m, u = F.col("m"), F.col("u")
+    return literal_rows(spark, ["field_name", "m", "u"], rates).withColumns(
+        {
+            "agreement_weight": F.log2(m / u),
+            "disagreement_weight": F.log2((1 - m) / (1 - u)),
+            "prior": F.lit(model.prior),
+        }
+    )
 
 
-def _pattern(agrees: list[Column]) -> Column:
-    return sum(F.when(holds, 1 << bit).otherwise(0) for bit, holds in enumerate(reversed(agrees)))
+def _pattern(holds_for: Callable[[str], Column]) -> Column:
+    return sum(F.when(holds_for(name), 1 << bit).otherwise(0) for bit, name in enumerate(FIELDS))
 
 
-def _likelihoods(rates: np.ndarray) -> np.ndarray:
-    return np.where(PATTERNS, rates, 1 - rates).prod(axis=1)
+def _filled() -> Column:
+    return _pattern(lambda name: F.col(name).isNotNull())
 
 
-def _agreement_rates(pairs: np.ndarray) -> np.ndarray:
-    """Half a pair is added on either side, so that no rate is exactly 0 or 1."""
-    return (pairs @ PATTERNS + 0.5) / (pairs.sum() + 1)
+def _has(pattern: Column, fields: Column | int) -> Column:
+    return pattern.bitwiseAND(fields) == fields

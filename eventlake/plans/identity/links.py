@@ -1,4 +1,4 @@
-"""Links between lead records: shared contact details, and near matches within a company."""
+"""From links between lead records to persons."""
 
 from __future__ import annotations
 
@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 from eventlake.functions.text import match_digits, match_text
 from eventlake.operators.components import connected_components
 from eventlake.operators.joins import look_up
-from eventlake.operators.near_match import one_edit_apart
-from eventlake.operators.snapshots import newest
-from eventlake.session import materialize
-
-# What agreement in each field adds to a pair's score. Any two of them make a match.
-WEIGHTS = {"full_name": 4, "email": 4, "phone": 6}
+from eventlake.plans.identity.matching import typo_links
 
 
 def contact_keys(leads: DataFrame) -> DataFrame:
     """``(contact, source_id)`` for every email and phone that a lead has ever had."""
     contacts = F.array(
-        F.concat(F.lit("email:"), match_text("email")), F.concat(F.lit("phone:"), match_digits("phone"))
+        F.concat(F.lit("email:"), match_text("email")),
+        F.concat(F.lit("phone:"), match_digits("phone")),
     )
     keys = leads.select(F.explode(contacts).alias("contact"), "source_id")
     return keys.dropna(subset="contact").distinct()
@@ -27,68 +23,27 @@ def contact_keys(leads: DataFrame) -> DataFrame:
 
 def contact_links(keys: DataFrame) -> DataFrame:
     """Edges that connect all holders of a contact: one per holder, to the smallest of them."""
-    holders = keys.groupBy("contact").agg(F.min("source_id").alias("first"), F.count("*").alias("n"))
-    shared = holders.where(F.col("n") > 1)
-    return look_up(keys, shared, "contact", "inner").select("source_id", "first")
-
-
-def profiles(leads: DataFrame) -> DataFrame:
-    """Each lead's newest name, email, phone and company, in the form in which they are compared."""
-    fields = leads.select("source_id", "event_timestamp", "company", "full_name", "email", "phone")
-    return newest(fields, ["source_id"], ["event_timestamp"]).select(
-        "source_id",
-        *[match_text(name).alias(name) for name in ("company", "full_name", "email")],
-        match_digits("phone").alias("phone"),
+    holders = keys.groupBy("contact").agg(
+        F.min("source_id").alias("first"), F.count("*").alias("n_holders")
     )
+    shared = holders.where(F.col("n_holders") > 1)
+    return look_up(keys, shared, "contact", "inner").select("source_id", "first")
 
 
-def typo_links(leads: DataFrame) -> DataFrame:
-    """Edges between leads of one company whose names and emails are each at most one edit apart.
-
-    Leads that are equal in all three share a contact anyway, so one of them stands for the rest.
-    """
-    fields = ["company", "full_name", "email"]
-    distinct = profiles(leads).dropna(subset=fields).groupBy(fields).agg(F.min("source_id").alias("source_id"))
-    people = materialize(distinct, "profiles")
-    names = _spellings(people, "full_name")
-    suspects = materialize(_with_partner(people, names), "suspects")
-    return _matches(suspects, full_name=names, email=_spellings(suspects, "email"))
-
-
-def scored_matches(leads: DataFrame) -> DataFrame:
-    """``(left_id, right_id, score)`` for all leads of a company that agree in two fields or more."""
-    people = materialize(profiles(leads).dropna(subset="company"), "profiles")
-    names = _spellings(people, "full_name")
-    # Any match agrees in name or in phone, so other leads' emails need not be compared.
-    suspects = _with_partner(people, names).unionByName(_sharing(people, "phone")).distinct()
-    suspects = materialize(suspects, "suspects")
-    emails = _spellings(suspects, "email")
-
-    found = None
-    for fields in (
-        {"full_name": names, "email": emails},
-        {"full_name": names, "phone": None},
-        {"email": emails, "phone": None},
-    ):
-        agreeing = sum(1 << index for index, name in enumerate(WEIGHTS) if name in fields)
-        pairs = _matches(suspects, **fields).withColumn("agreeing", F.lit(agreeing))
-        found = pairs if found is None else found.unionByName(pairs)
-    agreed = found.groupBy("left_id", "right_id").agg(F.bit_or("agreeing").alias("agreeing"))
-    score = sum(F.bit_get("agreeing", F.lit(index)) * weight for index, weight in enumerate(WEIGHTS.values()))
-    return agreed.select("left_id", "right_id", score.cast("int").alias("score"))
+def linked_leads(edges: DataFrame) -> DataFrame:
+    """``(source_id, person_id)`` for the leads whose person is named by another, smaller lead."""
+    return connected_components(edges).toDF("source_id", "person_id")
 
 
-def persons(leads: DataFrame, *, with_typos: bool = False) -> DataFrame:
-    """``(source_id, person_id)`` for every lead. A person is named by its smallest lead."""
-    edges = contact_links(contact_keys(leads))
-    if with_typos:
-        edges = edges.union(typo_links(leads))
-    return with_person(leads.select("source_id").distinct(), "source_id", linked_leads(edges))
+def linked_by_contact(leads: DataFrame) -> DataFrame:
+    """``linked_leads`` over shared emails and phones."""
+    return linked_leads(contact_links(contact_keys(leads)))
 
 
-def linked_leads(edges: DataFrame) -> DataFrame:
-    """``(source_id, person_id)`` for the leads whose person is named by another lead."""
-    return connected_components(edges).toDF("source_id", "person_id")
+def persons(leads: DataFrame) -> DataFrame:
+    """``(source_id, person_id)`` for every lead, over shared contacts and typos in a company."""
+    linked = linked_leads(contact_links(contact_keys(leads)).union(typo_links(leads)))
+    return with_person(leads.select("source_id").distinct(), "source_id", linked)
 
 
 def with_person(rows: DataFrame, lead: str, people: DataFrame) -> DataFrame:
@@ -96,39 +51,3 @@ def with_person(rows: DataFrame, lead: str, people: DataFrame) -> DataFrame:
     listed = people.select(F.col("source_id").alias("_lead"), F.col("person_id").alias("_person"))
     joined = rows.join(listed, F.col(lead) == F.col("_lead"), "left")
     return joined.select(*rows.columns, F.coalesce("_person", lead).alias("person_id"))
-
-
-def _spellings(people: DataFrame, field: str) -> DataFrame:
-    return materialize(one_edit_apart(people, ["company"], field), "spellings")
-
-
-def _sharing(people: DataFrame, field: str) -> DataFrame:
-    """The people who share ``field`` with a colleague."""
-    shared = people.dropna(subset=field).groupBy("company", field).count().where(F.col("count") > 1)
-    return look_up(people, shared, ["company", field], "left_semi").select(people.columns)
-
-
-def _with_partner(people: DataFrame, names: DataFrame) -> DataFrame:
-    """The people who have a colleague of the same or almost the same name."""
-    key = ["company", "full_name"]
-    counted = people.select(key).unionByName(names.select(key)).dropna().groupBy(key).count()
-    return look_up(people, counted.where(F.col("count") > 1), key, "left_semi").select(people.columns)
-
-
-def _matches(people: DataFrame, **spellings: DataFrame | None) -> DataFrame:
-    """``(left_id, right_id)`` of the colleagues who agree in both of two fields.
-
-    One side takes on every near spelling of the first field and the other side of the second. They
-    then meet in an equi-join exactly if they match, so no pair is formed that is not a result.
-    """
-    key = ["company", *spellings]
-    complete = people.select("source_id", *key).dropna()
-    sides = []
-    for side, (field, near) in zip(("left_id", "right_id"), spellings.items(), strict=True):
-        rows = complete
-        if near is not None:
-            respelled = complete.join(near, ["company", field]).withColumn(field, F.col("neighbour"))
-            rows = complete.unionByName(respelled.drop("neighbour"))
-        sides.append(rows.withColumnRenamed("source_id", side))
-    pairs = sides[0].join(sides[1], key).where(F.col("left_id") < F.col("right_id"))
-    return pairs.select("left_id", "right_id")

@@ -7,34 +7,40 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.joins import look_up, unseen
 from eventlake.plans.identity import links
+from eventlake.plans.identity.matching import scored_matches
 from eventlake.session import materialize
-from eventlake.sources.increments import next_increment
+from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
 from eventlake.sources.tables import KeyedTable
 
 
-def resolve_identity_exact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def resolve_identity_exact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Group leads that ever shared an email or a phone into persons, over chains of any length."""
     leads = Lake(spark, data_dir, out_dir).bronze("leads_raw")
-    linked = links.linked_leads(links.contact_links(links.contact_keys(leads)))
+    linked = links.linked_by_contact(leads)
     people = links.with_person(leads.select("source_id").distinct(), "source_id", linked)
-    others = linked.groupBy("person_id").agg(F.count("*").alias("others"))
-    return look_up(people, others, "person_id").select(
-        "source_id", "person_id", (F.coalesce("others", F.lit(0)) + 1).alias("n_leads")
-    )
+    others = linked.groupBy("person_id").agg(F.count("*").alias("n_others"))
+    n_leads = F.coalesce("n_others", F.lit(0)) + 1
+    sized = look_up(people, others, "person_id")
+    return sized.select("source_id", "person_id", n_leads.alias("n_leads"))
 
 
 def match_leads_fuzzy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pairs of leads at one company that agree, up to a typo, in two of name, email and phone."""
-    return links.scored_matches(Lake(spark, data_dir, out_dir).bronze("leads_raw"))
+    return scored_matches(Lake(spark, data_dir, out_dir).bronze("leads_raw"))
 
 
 def update_identity_map(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_until: str = "2025-04-01"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_load_until: str = "2025-04-01",
 ) -> DataFrame:
     """Merge newly loaded leads into the stored lead-to-person map, and show who moved.
 
-    A map that does not exist yet is first built from the rows loaded before ``first_load_until``.
+    A new map is first built from the rows loaded before ``first_load_until``.
     """
     lake = Lake(spark, data_dir, out_dir)
     people = lake.keyed_table("gold/identity_map", "source_id")
@@ -44,38 +50,48 @@ def update_identity_map(
     merge_identities(lake, people)
 
     previous, current = F.col("previous_person_id"), F.col("person_id")
-    change = F.when(previous.isNull(), "new").when(previous != current, "moved").otherwise("unchanged")
+    change = F.when(previous.isNull(), "new").when(previous != current, "moved")
     compared = people.read().join(before, "source_id", "left")
-    return compared.select("source_id", previous, current, change.alias("map_change"))
+    return compared.select(
+        "source_id", previous, current, change.otherwise("unchanged").alias("map_change")
+    )
 
 
 def merge_identities(lake: Lake, people: KeyedTable, until: str | None = None) -> None:
     """Apply the leads loaded since the last merge.
 
-    An index remembers one holder of every contact, so Bronze is not read again. The graph that is
-    solved has only the persons that the increment touches as its nodes.
+    An index remembers one holder of every contact, so older Bronze rows are not read again.
     """
-    increment = next_increment(lake.bronze("leads_raw"), people, until)
+    increment = next_increment(people, lake.bronze_table("leads_raw"), until=until)
     if increment is None:
         return
     holders = lake.keyed_table("state/contact_holders", "contact")
-    keys = materialize(links.contact_keys(increment.rows), "contacts")
-    leads = increment.rows.select("source_id").distinct()
-    firsts = keys.groupBy("contact").agg(F.min("source_id").alias("source_id"))
-
-    if not people.exists:
-        changed = links.with_person(leads, "source_id", links.linked_leads(links.contact_links(keys)))
+    leads = increment.rows["leads_raw"].select("source_id").distinct()
+    keys = materialize(links.contact_keys(increment.rows["leads_raw"]), "contacts")
+    new_holders = keys.groupBy("contact").agg(F.min("source_id").alias("source_id"))
+
+    if people.exists:
+        known = holders.read().join(keys, "contact", "left_semi")
+        new_holders = new_holders.join(known, "contact", "left_anti")
+        changed = _relinked(people.read(), leads, keys.unionByName(known))
     else:
-        stored, known = people.read(), holders.read().join(keys, "contact", "left_semi")
-        held = links.with_person(keys.unionByName(known), "source_id", stored)
-        by_person = held.select("contact", F.col("person_id").alias("source_id")).distinct()
-        merged = links.linked_leads(links.contact_links(by_person))
-        moved = stored.join(merged.toDF("person_id", "merged_into"), "person_id")
-        changed = moved.select("source_id", F.col("merged_into").alias("person_id")).unionByName(
-            links.with_person(unseen(leads, stored, ["source_id"]), "source_id", merged)
-        )
-        firsts = firsts.join(known, "contact", "left_anti")
+        linked = links.linked_leads(links.contact_links(keys))
+        changed = links.with_person(leads, "source_id", linked)
 
     # The index goes first. Should the map then fail, its entries are still true on the next try.
-    holders.upsert(firsts)
+    holders.upsert(new_holders)
     people.upsert(changed, **increment.bookmarks)
+
+
+def _relinked(stored: DataFrame, leads: DataFrame, keys: DataFrame) -> DataFrame:
+    """The map's rows for new ``leads``, and for stored ones whose person the ``keys`` merge.
+
+    The graph that is solved has only the persons that the increment touches as its nodes.
+    """
+    held = links.with_person(keys, "source_id", stored)
+    persons_keys = held.select("contact", F.col("person_id").alias("source_id")).distinct()
+    merged = links.linked_leads(links.contact_links(persons_keys))
+
+    moved = stored.join(merged.toDF("person_id", "merged_into"), "person_id")
+    added = links.with_person(unseen(leads, stored, ["source_id"]), "source_id", merged)
+    return added.union(moved.select("source_id", "merged_into"))

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.snapshots import earliest
-from eventlake.plans.ingest import bronze
-from eventlake.plans.ingest.bronze import ENTITY_TABLES
+from eventlake.plans.ingest import loading
 from eventlake.plans.ingest.landing import land_exports, landing_zone
+from eventlake.plans.ingest.loading import ENTITY_TABLES, WHOLE_PAYLOAD
 from eventlake.plans.ingest.records import export_records, record_fault, value_of
 from eventlake.plans.ingest.signing import EXPORT
-from eventlake.session import cached, concurrently
+from eventlake.session import cached, concurrently, union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY, TEXT
 from eventlake.streaming.runner import CATCH_UP, for_each_batch
@@ -24,17 +24,18 @@ SCHEMA_ALERTS = "alerts/export_schema"
 MAX_ADDED_COLUMNS = 500
 
 
-def ingest_bulk_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the export files that arrived since the last run, and return the records they added."""
+def ingest_bulk_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the export files that arrived since the last run, and return the records in Bronze.
+
+    Files with a bad signature and records that break their schema are quarantined with a reason.
+    """
     lake = Lake(spark, data_dir, out_dir)
     load_exports(lake)
-    return bronze.loaded_rows(lake, list(ENTITY_TABLES)).where(F.col("_record_no") > 0).select(
-        "entity",
-        *RECORD_KEY,
-        "bronze_table",
-        F.col("_payload_id").alias("file_id"),
-        F.col("_record_no").alias("record_no"),
-    )
+    appended = loading.appended_rows(lake, list(ENTITY_TABLES))
+    records = appended.withColumnsRenamed({"_payload_id": "file_id", "_record_no": "record_no"})
+    return records.where(F.col("record_no") != WHOLE_PAYLOAD)
 
 
 def evolve_lead_schema(
@@ -50,87 +51,94 @@ def evolve_lead_schema(
     """
     lake = Lake(spark, data_dir, out_dir)
     load_exports(lake, ["leads"])
-    loads = lake.bronze_loads("leads_raw", added_columns(lake).get("leads", ()))
-    given = lake.read("leads_raw").withColumn("is_new", F.lit(False))
-    leads = given.unionByName(loads.read().withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-    values = [name if name in leads.columns else F.lit(None).cast(TEXT).alias(name) for name in shown]
-    return leads.select(*RECORD_KEY, "is_new", *values).distinct()
+    leads = lake.bronze_table("leads_raw")
+
+    def show(rows: DataFrame, is_new: bool) -> DataFrame:
+        absent = {name: F.lit(None).cast(TEXT) for name in shown if name not in rows.columns}
+        return rows.withColumns(absent).select(*RECORD_KEY, F.lit(is_new).alias("is_new"), *shown)
 
+    return show(leads.given, False).distinct().unionByName(show(leads.appended(), True))
 
-def load_exports(lake: Lake, entities: Sequence[str] | None = None) -> None:
-    """Land new files, then load the landed files that were not loaded before."""
+
+def load_exports(lake: Lake, entities: Sequence[str] = ()) -> None:
+    """Land new files, then load the landed files not loaded before: all, or some entities' only."""
     land_exports(lake, CATCH_UP, entities)
     files = landing_zone(lake, EXPORT).stream()
-    files = files.withColumn("_source_path", F.concat_ws("#", "_file_path", "file_name"))
     if entities:
         files = files.where(F.col("entity").isin(*entities))
     wanted = list(entities or ENTITY_TABLES)
-    reason = F.when(~F.col("entity").isin(*wanted), "unknown_entity").otherwise(record_fault())
-    records = export_records(files.select("entity", "payload_id", "received_at", "_source_path", "payload"))
-    judged = records.withColumn("reason", reason).withColumns(
-        {
-            "activity_type": value_of("activity_type"),
-            "payload": F.when(F.col("reason").isNotNull(), F.col("record")),
-            "signature": F.lit(None).cast(TEXT),
-        }
-    )
 
     def handle(batch: DataFrame, _: int) -> None:
+        valid = batch.where(F.col("reason").isNull()).drop("reason", "payload", "signature")
         with cached(batch):
-            valid = batch.where(F.col("reason").isNull()).drop("reason", "payload", "signature")
             concurrently(
                 lake.spark,
                 [
-                    lambda: _append_records(lake, valid, wanted),
-                    lambda: bronze.keep_dead_letters(lake, "export_records", batch),
+                    lambda: _append_valid(lake, valid, wanted),
+                    lambda: loading.keep_dead_letters(lake, "export_records", batch),
                 ],
             )
 
-    job = "-".join(["ingest_exports", *(entities or ())])
-    for_each_batch(judged.drop("record"), handle, lake.checkpoint(job), CATCH_UP)
+    checkpoint = lake.checkpoint("-".join(["ingest_exports", *entities]))
+    for_each_batch(_judged_records(files), handle, checkpoint, CATCH_UP)
 
 
-def added_columns(lake: Lake) -> dict[str, list[str]]:
-    """Per entity, the columns that its files have brought beyond the declared ones."""
-    alerts = lake.table(SCHEMA_ALERTS)
-    return _new_columns(alerts.read()) if alerts.exists else {}
+def _judged_records(files: DataFrame) -> DataFrame:
+    """The files' records with their ``reason`` for refusal. Only refused ones keep their text."""
+    source_path = F.concat_ws("#", "_file_path", "file_name").alias("_source_path")
+    records = export_records(
+        files.select("entity", "payload_id", "received_at", source_path, "payload")
+    )
+    is_known = F.col("entity").isin(*ENTITY_TABLES)
+    reason = F.when(is_known, record_fault()).otherwise("unknown_entity")
+    derived = {
+        "activity_type": value_of("activity_type"),
+        "payload": F.when(F.col("reason").isNotNull(), F.col("record")),
+        "signature": F.lit(None).cast(TEXT),
+    }
+    return records.withColumn("reason", reason).withColumns(derived).drop("record")
 
 
-def _append_records(lake: Lake, valid: DataFrame, entities: Sequence[str]) -> None:
-    # The alerts double as the list of added columns, so they are stored before any row uses one.
-    alerts = lake.table(SCHEMA_ALERTS)
-    changes = _header_changes(valid, entities)
-    if alerts.exists:
-        changes = changes.unionByName(alerts.read())
-    draft = alerts.draft(earliest(changes, ["entity", "field_name", "drift"], ["received_at", "file_id"]))
-    added = _new_columns(draft.read())
-    draft.publish()
+def _append_valid(lake: Lake, valid: DataFrame, entities: Sequence[str]) -> None:
+    added = _alert_on_changed_headers(lake, valid, entities)
 
     def values(entity: str) -> list[Column]:
-        columns = bronze.source_columns(entity) | dict.fromkeys(added.get(entity, ()), TEXT)
+        columns = loading.source_columns(entity) | {name: TEXT for e, name in added if e == entity}
         return [value_of(name, kind).alias(name) for name, kind in columns.items()]
 
-    bronze.append_records(lake, valid, entities, values)
-
-
-def _header_changes(records: DataFrame, entities: Sequence[str]) -> DataFrame:
-    """``(entity, field_name, drift, received_at, file_id)`` for every header that is not as declared."""
-    files = records.select("entity", "header", "received_at", F.col("payload_id").alias("file_id")).distinct()
-    declared = F.create_map(
-        *[F.lit(part) for entity in entities for part in (entity, list(bronze.source_columns(entity)))]
-    )[F.col("entity")]
-    changes = F.create_map(
-        F.lit("new"), F.array_except("header", declared), F.lit("removed"), F.array_except(declared, "header")
+    loading.append_records(lake, valid, entities, values)
+
+
+def _alert_on_changed_headers(
+    lake: Lake, records: DataFrame, entities: Sequence[str]
+) -> list[tuple[str, str]]:
+    """Keep the first file that added or lacked each column. Returns the added (entity, column)."""
+    declared = F.lit(None)
+    for entity in entities:
+        columns = F.lit(list(loading.source_columns(entity)))
+        declared = F.when(F.col("entity") == entity, columns).otherwise(declared)
+    differences = F.create_map(
+        F.lit("new"),
+        F.array_except("header", declared),
+        F.lit("removed"),
+        F.array_except(declared, "header"),
+    )
+    origin = ["received_at", "payload_id"]
+    changes = (
+        records.select("entity", "header", *origin)
+        .distinct()
+        .select("entity", F.explode(differences).alias("drift", "names"), *origin)
+        .select("entity", F.explode("names").alias("field_name"), "drift", *origin)
     )
-    by_kind = files.select("entity", "received_at", "file_id", F.explode(changes).alias("drift", "names"))
-    return by_kind.select("entity", F.explode("names").alias("field_name"), "drift", "received_at", "file_id")
-
 
-def _new_columns(alerts: DataFrame) -> dict[str, list[str]]:
-    new = alerts.where(F.col("drift") == "new").select("entity", "field_name").take(MAX_ADDED_COLUMNS + 1)
-    if len(new) > MAX_ADDED_COLUMNS:
+    alerts = lake.table(SCHEMA_ALERTS)
+    known = [alerts.read()] if alerts.exists else []
+    draft = alerts.draft(
+        earliest(union_all([changes, *known]), ["entity", "field_name", "drift"], origin)
+    )
+    new = draft.read().where(F.col("drift") == "new").select("entity", "field_name")
+    added = sorted(tuple(row) for row in new.take(MAX_ADDED_COLUMNS + 1))
+    if len(added) > MAX_ADDED_COLUMNS:
         raise ValueError(f"The export files bring more than {MAX_ADDED_COLUMNS} unknown columns")
-    columns: dict[str, list[str]] = {}
-    for entity, name in sorted(new):
-        columns.setdefault(entity, []).append(name)
-    return columns
+    draft.publish()
+    return added

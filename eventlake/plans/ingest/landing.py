@@ -1,4 +1,4 @@
-"""The landing zone: authentic payloads, unchanged, under ``source=/date=/hour=`` of their receipt."""
+"""The landing zone: authentic payloads, unchanged, filed by source, date and hour of receipt."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.plans.ingest.bronze import keep_dead_letters
+from eventlake.plans.ingest.loading import keep_dead_letters
 from eventlake.plans.ingest.signing import (
     EXPORT,
     WEBHOOK,
@@ -16,19 +16,15 @@ from eventlake.plans.ingest.signing import (
     export_payloads,
     refusal,
 )
-from eventlake.session import cached, concurrently
+from eventlake.session import cached, concurrently, union_all
 from eventlake.sources.lake import Lake
+from eventlake.sources.layout import by_hour
 from eventlake.sources.logs import Log
 from eventlake.sources.schemas import LONG, TEXT, TIME, struct
-from eventlake.sources.layout import by_hour
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch
 
-LANDED = {
-    WEBHOOK: struct(payload_id=LONG, received_at=TIME, payload=TEXT, signature=TEXT),
-    EXPORT: struct(
-        payload_id=LONG, received_at=TIME, entity=TEXT, file_name=TEXT, payload=TEXT, signature=TEXT
-    ),
-}
+_ENVELOPE = {"payload_id": LONG, "received_at": TIME, "payload": TEXT, "signature": TEXT}
+LANDED = {WEBHOOK: struct(**_ENVELOPE), EXPORT: struct(**_ENVELOPE, entity=TEXT, file_name=TEXT)}
 
 
 def land_raw_payloads(
@@ -39,40 +35,41 @@ def land_raw_payloads(
     Returns where each payload lies, with its size and SHA-256 as read back.
     """
     lake = Lake(spark, data_dir, out_dir)
-    callbacks = callback_payloads(lake.stream("webhook_deliveries", **pace.options))
-    concurrently(
-        spark,
-        [lambda: _land(lake, WEBHOOK, callbacks, "landing/webhook", pace), lambda: land_exports(lake, pace)],
+    concurrently(spark, [lambda: land_callbacks(lake, pace), lambda: land_exports(lake, pace)])
+    landed = union_all(
+        landing_zone(lake, source).read(with_folders=True).withColumn("source", F.lit(source))
+        for source in LANDED
     )
-    webhooks, exports = [
-        landing_zone(lake, source)
-        .read(with_folders=True)
-        .select(
-            F.lit(source).alias("source"),
-            "payload_id",
-            F.col("date").alias("landing_date"),
-            F.col("hour").alias("landing_hour"),
-            F.octet_length("payload").cast("bigint").alias("n_bytes"),
-            F.sha2("payload", 256).alias("digest"),
-        )
-        for source in (WEBHOOK, EXPORT)
-    ]
-    return webhooks.unionByName(exports)
-
-
-def land_exports(lake: Lake, pace: Pace, entities: Sequence[str] | None = None) -> None:
-    """Land the export files that arrived since the last run: all, or those of some entities."""
+    return landed.select(
+        "source",
+        "payload_id",
+        F.col("date").alias("landing_date"),
+        F.col("hour").alias("landing_hour"),
+        F.octet_length("payload").cast("bigint").alias("n_bytes"),
+        F.sha2("payload", 256).alias("digest"),
+    )
+
+
+def land_callbacks(lake: Lake, pace: Pace) -> None:
+    """Land the callbacks that arrived since the last run."""
+    callbacks = callback_payloads(lake.stream("webhook_deliveries", **pace.options))
+    _land(lake, WEBHOOK, callbacks, lake.checkpoint("land_callbacks"), pace)
+
+
+def land_exports(lake: Lake, pace: Pace, entities: Sequence[str] = ()) -> None:
+    """Land the export files that arrived since the last run: all, or some entities' only."""
     files = export_payloads(lake.stream("export_files", **pace.options))
     if entities:
         files = files.where(F.col("entity").isin(*entities))
-    _land(lake, EXPORT, files, "-".join(["landing/export", *(entities or ())]), pace)
+    _land(lake, EXPORT, files, lake.checkpoint("-".join(["land_exports", *entities])), pace)
 
 
 def landing_zone(lake: Lake, source: str) -> Log:
-    return lake.log(f"landing/source={source}", LANDED[source], ["payload_id"], by_hour("received_at"))
+    folder = f"landing/source={source}"
+    return lake.log(folder, LANDED[source], ["payload_id"], by_hour("received_at"))
 
 
-def _land(lake: Lake, source: str, payloads: DataFrame, job: str, pace: Pace) -> None:
+def _land(lake: Lake, source: str, payloads: DataFrame, checkpoint: str, pace: Pace) -> None:
     zone = landing_zone(lake, source)
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -80,8 +77,11 @@ def _land(lake: Lake, source: str, payloads: DataFrame, job: str, pace: Pace) ->
         with cached(batch):
             concurrently(
                 lake.spark,
-                [lambda: zone.append_new(accepted), lambda: keep_dead_letters(lake, f"{source}_unsigned", batch)],
+                [
+                    lambda: zone.append_new(accepted),
+                    lambda: keep_dead_letters(lake, f"{source}_refused", batch),
+                ],
             )
 
     judged = payloads.withColumn("reason", refusal(SigningKeys.of(lake.spark).current))
-    for_each_batch(judged, handle, lake.checkpoint(job), pace)
+    for_each_batch(judged, handle, checkpoint, pace)

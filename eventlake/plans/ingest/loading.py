@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from eventlake import __version__
 from eventlake.operators.joins import unseen
 from eventlake.operators.snapshots import earliest
-from eventlake.session import cached, concurrently
+from eventlake.session import cached, concurrently, union_all
 from eventlake.sources.lake import Lake
-from eventlake.sources.logs import Log
-from eventlake.sources.schemas import EVENT_TABLES, LONG, RECORD_KEY, TEXT, TIME, loaded_schema, struct
 from eventlake.sources.layout import by_day
+from eventlake.sources.logs import Log
+from eventlake.sources.schemas import (
+    EVENT_TABLES,
+    LONG,
+    RECORD_KEY,
+    TEXT,
+    TIME,
+    loaded_schema,
+    struct,
+)
 
 # The Bronze tables that hold each entity's records. An event is stored in only one of its two.
 ENTITY_TABLES = {
@@ -26,15 +34,15 @@ ENTITY_TABLES = {
     "programs": ("programs_raw",),
 }
 
-# ``record_no`` is 0 where the whole payload was refused.
+# The ``record_no`` of a callback, and of a file that is refused as a whole.
+WHOLE_PAYLOAD = 0
+
 DEAD_LETTER = struct(
     payload_id=LONG, record_no=LONG, received_at=TIME, reason=TEXT, payload=TEXT, signature=TEXT
 )
 
-_EVENT_DAYS = by_day("event_timestamp")
-
 
-def source_columns(entity: str) -> dict:
+def source_columns(entity: str) -> dict[str, DataType]:
     """Name and type of the columns that the source is expected to send for an entity."""
     schema = loaded_schema(ENTITY_TABLES[entity][0])
     return {field.name: field.dataType for field in schema if not field.name.startswith("_")}
@@ -50,61 +58,64 @@ def append_records(
 
     ``records`` have ``entity``, ``activity_type``, the record key, ``received_at``,
     ``payload_id``, ``record_no`` and ``_source_path``. ``values`` selects an entity's source
-    columns from them. An event that Bronze lacks is appended however late it is.
+    columns from them. An event that Bronze lacks is appended however late it is, and repeating
+    the call after a failure appends just what is still missing.
     """
-    days = _EVENT_DAYS.touched_by(records)
+    days = by_day("event_timestamp").touched_by(records)
     if not days:
         return
+    entity_of = {table: entity for entity in entities for table in ENTITY_TABLES[entity]}
+    tables = {name: lake.bronze_table(name) for name in entity_of}
+    stored = union_all(
+        table.keys_on(days).withColumn("entity", F.lit(entity_of[name]))
+        for name, table in tables.items()
+    )
     key = ["entity", *RECORD_KEY]
     firsts = earliest(records, key, ["received_at", "payload_id", "record_no"])
-    fresh = unseen(firsts, stored_keys(lake, entities, days), key).withColumn("_table", _bronze_table())
-    metadata = [
-        F.lit(datetime.now(timezone.utc)).alias("_ingested_at"),
-        F.col("_source_path"),
-        F.lit(__version__).alias("_pipeline_version"),
-        F.col("payload_id").alias("_payload_id"),
-        F.col("record_no").alias("_record_no"),
-    ]
-
-    def append(entity: str, table: str) -> None:
-        rows = fresh.where(F.col("_table") == table).select(*values(entity), *metadata)
-        lake.bronze_loads(table).append(rows)
+    fresh = unseen(firsts, stored, key).withColumn("_table", _bronze_table())
+    loaded_at = datetime.now(timezone.utc)
+
+    def append(name: str) -> None:
+        rows = fresh.where(F.col("_table") == name).select(
+            *values(entity_of[name]),
+            "_source_path",
+            F.col("payload_id").alias("_payload_id"),
+            F.col("record_no").alias("_record_no"),
+        )
+        tables[name].append(rows, loaded_at)
 
     with cached(firsts), cached(fresh):
-        targets = fresh.select("entity", "_table").distinct().collect()
-        concurrently(lake.spark, [partial(append, entity, table) for entity, table in targets])
-
-
-def stored_keys(lake: Lake, entities: Sequence[str], days: Collection[int]) -> DataFrame:
-    """``(entity, source_id, event_timestamp)`` of all Bronze rows on ``days``."""
-    on_days = _EVENT_DAYS.holds(days)
-    parts = [
-        rows.select(F.lit(entity).alias("entity"), *RECORD_KEY)
-        for entity in entities
-        for table in ENTITY_TABLES[entity]
-        for rows in (lake.read(table).where(on_days), lake.bronze_loads(table).read_days(days))
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def loaded_rows(lake: Lake, entities: Sequence[str]) -> DataFrame:
-    """Everything that the loaders have appended, with its ``entity`` and ``bronze_table``."""
-    parts = [
-        lake.bronze_loads(table).read().withColumns({"entity": F.lit(entity), "bronze_table": F.lit(table)})
+        targets = fresh.select("_table").distinct().collect()
+        concurrently(lake.spark, [partial(append, name) for (name,) in targets])
+
+
+def appended_rows(lake: Lake, entities: Sequence[str], *columns: str) -> DataFrame:
+    """Key, lineage and ``columns`` of all appended rows, with ``entity`` and ``bronze_table``."""
+    return union_all(
+        lake.bronze_table(name)
+        .appended()
+        .select(
+            F.lit(entity).alias("entity"),
+            *RECORD_KEY,
+            F.lit(name).alias("bronze_table"),
+            "_payload_id",
+            "_record_no",
+            *columns,
+        )
         for entity in entities
-        for table in ENTITY_TABLES[entity]
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        for name in ENTITY_TABLES[entity]
+    )
 
 
 def dead_letters(lake: Lake, queue: str) -> Log:
-    return lake.log(f"dead_letters/{queue}", DEAD_LETTER, ["payload_id", "record_no"], by_day("received_at"))
+    key = ["payload_id", "record_no"]
+    return lake.log(f"dead_letters/{queue}", DEAD_LETTER, key, by_day("received_at"))
 
 
 def keep_dead_letters(lake: Lake, queue: str, judged: DataFrame) -> None:
     """Store the rows of ``judged`` that have a ``reason``, with their payload as it came."""
     if "record_no" not in judged.columns:
-        judged = judged.withColumn("record_no", F.lit(0).cast("bigint"))
+        judged = judged.withColumn("record_no", F.lit(WHOLE_PAYLOAD).cast(LONG))
     dead_letters(lake, queue).append_new(judged.dropna(subset="reason").select(DEAD_LETTER.names))
 
 

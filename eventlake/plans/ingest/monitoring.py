@@ -23,7 +23,7 @@ from eventlake.plans.ingest.signing import (
     is_authentic,
     refusal,
 )
-from eventlake.session import literal_rows, materialize
+from eventlake.session import literal_rows, materialize, union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import EVENT_TABLES, LONG, RECORD_KEY
 
@@ -45,8 +45,8 @@ def dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     key = SigningKeys.of(spark).current
     callbacks = judge_callbacks(callback_payloads(lake.read("webhook_deliveries")), key)
     files = export_payloads(lake.read("export_files")).withColumn("reason", refusal(key))
-    columns = ["source", "reason", "received_at"]
-    depths = callbacks.select(columns).unionByName(files.select(columns)).groupBy("source", "reason").agg(
+    payloads = union_all([callbacks, files]).groupBy("source", "reason")
+    depths = payloads.agg(
         F.count("*").alias("depth"), F.min("received_at").alias("oldest_received_at")
     )
     lines = literal_rows(spark, ["source", "reason"], DEAD_LETTER_REASONS)
@@ -54,13 +54,17 @@ def dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumn("alarm", F.col("depth") > 0)
 
 
-def schema_drift_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Alert, day by day, on unexpected fields in callback bodies and on expected ones that are gone."""
+def schema_drift_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Alert, day by day, on unexpected fields in callback bodies and on missing expected ones."""
     lake = Lake(spark, data_dir, out_dir)
-    bodies = parse_callbacks(callback_payloads(lake.read("webhook_deliveries"))).dropna(subset="_json")
+    deliveries = callback_payloads(lake.read("webhook_deliveries"))
+    bodies = parse_callbacks(deliveries).where(F.col("_json").isNotNull())
     # Most bodies have the same few sets of fields, so those are counted first.
     shapes = bodies.groupBy(
-        F.to_date("received_at").alias("received_date"), F.json_object_keys("payload").alias("names")
+        F.to_date("received_at").alias("received_date"),
+        F.json_object_keys("payload").alias("names"),
     ).count()
     expected = F.lit(list(CALLBACK_FIELDS))
     listed = shapes.withColumn("field_name", F.explode(F.array_union("names", expected)))
@@ -74,9 +78,13 @@ def schema_drift_report(spark: SparkSession, data_dir: str, out_dir: str | None
     is_expected = F.col("field_name").isin(*CALLBACK_FIELDS)
     drift = F.when(~is_expected, "new").when(F.col("n_with_field") == 0, "removed")
     report = fields.select(
-        "received_date", "field_name", drift.alias("drift"), "n_with_field", n_bodies.alias("n_bodies")
+        "received_date",
+        "field_name",
+        drift.alias("drift"),
+        "n_with_field",
+        n_bodies.alias("n_bodies"),
     )
-    return lake.table("alerts/callback_schema").overwrite(report.dropna(subset="drift")).read()
+    return lake.publish("alerts/callback_schema", report.dropna(subset="drift"))
 
 
 def union_ingest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +92,9 @@ def union_ingest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     is_ours = is_authentic(SigningKeys.of(spark).current)
     callbacks = decode_callbacks(callback_payloads(lake.read("webhook_deliveries")).where(is_ours))
-    files = export_payloads(lake.read("export_files")).where((F.col("entity") == "activities") & is_ours)
+    files = export_payloads(lake.read("export_files")).where(
+        (F.col("entity") == "activities") & is_ours
+    )
     records = export_records(files).withColumns(
         {
             "lead_id": value_of("lead_id", LONG),
@@ -119,7 +129,7 @@ def reconcile_ingest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_backlog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_backlog: int = MAX_BACKLOG
 ) -> DataFrame:
-    """Per topic, the accepted events that Bronze does not hold yet, with an alert above the limit."""
+    """Per topic, the accepted events that Bronze still lacks, with an alert above the limit."""
     lake = Lake(spark, data_dir, out_dir)
     activities, emails = [lake.bronze(table).select(*RECORD_KEY) for table in EVENT_TABLES]
     payloads = callback_payloads(lake.read("webhook_deliveries"))

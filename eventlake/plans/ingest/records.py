@@ -36,7 +36,9 @@ def export_records(files: DataFrame) -> DataFrame:
     split = files.select(*envelope, evaluated_once(split_records(F.col("payload"))).alias("_lines"))
     headed = split.withColumn("header", F.transform(split_fields(F.get(lines, 0)), _column_name))
     records = headed.select(
-        *envelope, "header", F.posexplode(F.slice(lines, 2, F.size(lines))).alias("_index", "record")
+        *envelope,
+        "header",
+        F.posexplode(F.slice(lines, 2, F.size(lines))).alias("_index", "record"),
     )
     fielded = records.withColumn("fields", evaluated_once(split_fields(F.col("record"))))
     return fielded.withColumns(
@@ -66,7 +68,9 @@ def record_fault() -> Column:
         .when(F.col("event_timestamp").isNull(), "bad_event_timestamp")
     )
     for name, kind in INTEGER_COLUMNS.items():
-        fault = fault.when(value_of(name).isNotNull() & value_of(name, kind).isNull(), f"bad_{name}")
+        fault = fault.when(
+            value_of(name).isNotNull() & value_of(name, kind).isNull(), f"bad_{name}"
+        )
     return fault
 
 
@@ -77,7 +81,9 @@ def _is_complete() -> Column:
 def _column_name(title: Column) -> Column:
     """``Lead Id`` becomes ``lead_id``. No title can take the name of a key or metadata column."""
     name = F.regexp_replace(F.lower(title), r"[^\p{L}\p{N}]", "_")
-    is_reserved = name.rlike(r"\A(_|\z)") | name.isin("source_id", "event_timestamp", "date", "hour")
+    is_reserved = name.rlike(r"\A(_|\z)") | name.isin(
+        "source_id", "event_timestamp", "date", "hour"
+    )
     return (
         F.when(title == "Id", "source_id")
         .when(title == "Date", "event_timestamp")

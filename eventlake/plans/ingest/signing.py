@@ -75,4 +75,6 @@ def is_authentic(*keys: str) -> Column:
 
 def refusal(*keys: str) -> Column:
     """Why a payload is not let in; null if one of ``keys`` signed it."""
-    return F.when(F.col("payload").isNull(), "no_payload").when(~is_authentic(*keys), "bad_signature")
+    return F.when(F.col("payload").isNull(), "no_payload").when(
+        ~is_authentic(*keys), "bad_signature"
+    )

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.text import folder_name
 from eventlake.operators.joins import look_up
-from eventlake.plans.ingest import bronze
+from eventlake.plans.ingest import loading
 from eventlake.plans.ingest.callbacks import decode_callbacks, judge_callbacks, names_an_event
+from eventlake.plans.ingest.loading import WHOLE_PAYLOAD
 from eventlake.plans.ingest.signing import WEBHOOK, SigningKeys, callback_payloads, is_authentic
-from eventlake.session import cached, concurrently
+from eventlake.session import cached, concurrently, union_all
 from eventlake.sources.lake import Lake
-from eventlake.sources.schemas import EVENT_TABLES, RECORD_KEY
 from eventlake.sources.layout import by_day
+from eventlake.sources.schemas import EVENT_TABLES, RECORD_KEY
 from eventlake.streaming.restating import fold, merged_by
 from eventlake.streaming.runner import CATCH_UP, Pace, await_all, for_each_batch, to_folder
 
@@ -25,36 +26,36 @@ DEAD_LETTER_TOPIC = "dead_letter"
 def validate_webhooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split deliveries into accepted and rejected by their body, naming every field at fault."""
     lake = Lake(spark, data_dir, out_dir)
+    deliveries = callback_payloads(lake.read("webhook_deliveries")).drop("source")
     is_valid = F.size("errors") == 0
-    with cached(decode_callbacks(callback_payloads(lake.read("webhook_deliveries")))) as decoded:
-        good = decoded.where(is_valid).drop("source", "topic")
-        bad = decoded.where(~is_valid).select("payload_id", "received_at", "payload", "signature", "errors")
-        accepted, rejected = concurrently(
+    with cached(decode_callbacks(deliveries).drop("topic")) as decoded:
+        rejected = decoded.where(~is_valid).select(*deliveries.columns, "errors")
+        tables = concurrently(
             spark,
             [
-                lambda: lake.table("validated/webhooks").overwrite(good).read(),
-                lambda: lake.table("dead_letters/webhook_bodies").overwrite(bad).read(),
+                lambda: lake.publish("validated/webhooks", decoded.where(is_valid)),
+                lambda: lake.publish("dead_letters/webhook_bodies", rejected),
             ],
         )
-    columns = [F.col("payload_id").alias("delivery_id"), is_valid.alias("is_valid"), "errors"]
-    return accepted.select(columns).unionByName(rejected.select(columns))
+    return union_all(tables).select(
+        F.col("payload_id").alias("delivery_id"), is_valid.alias("is_valid"), "errors"
+    )
 
 
 def route_webhooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Write each authentic callback to the folder of its event type, and others to the dead letters."""
+    """Write each authentic callback to its event type's folder, and others to the dead letters."""
     lake = Lake(spark, data_dir, out_dir)
-    callbacks = decode_callbacks(callback_payloads(lake.stream("webhook_deliveries", **pace.options)))
     topic = F.when(is_authentic(SigningKeys.of(spark).current), F.col("topic"))
-    messages = callbacks.select(
+    messages = decode_callbacks(_deliveries(lake, pace)).select(
         F.col("payload_id").alias("delivery_id"),
         F.coalesce(topic, F.lit(DEAD_LETTER_TOPIC)).alias("topic"),
         F.col("payload").alias("message"),
     )
     addressed = messages.withColumn("destination", folder_name(F.col("topic")))
-    folder = lake.path("topics/marketing")
-    await_all([to_folder(addressed, folder, lake.checkpoint("route_webhooks"), pace, ["destination"])])
+    folder, checkpoint = lake.path("topics/marketing"), lake.checkpoint("route_webhooks")
+    await_all([to_folder(addressed, folder, checkpoint, pace, partition_by=["destination"])])
     return spark.read.schema(addressed.schema).parquet(folder).drop("destination")
 
 
@@ -64,24 +65,27 @@ def stream_dedup_deliveries(
     """Keep one row per event, with its first delivery and how often and how differently it came.
 
     Events are filed by their own date, so a retry finds its event however long after it comes.
+    Bodies differ if their least and greatest digests do, which unlike a set of them merges.
     """
     lake = Lake(spark, data_dir, out_dir)
     events = lake.table("validated/deduplicated_events", by_day("event_timestamp"))
-    merge = merged_by(RECORD_KEY, first=F.min, n_deliveries=F.sum, least_body=F.min, greatest_body=F.max)
+    merge = merged_by(
+        RECORD_KEY, first=F.min, n_deliveries=F.sum, least_body=F.min, greatest_body=F.max
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fold(events, merge(batch), merge, batch_id)
 
-    callbacks = decode_callbacks(callback_payloads(lake.stream("webhook_deliveries", **pace.options)))
     digest = F.unhex(F.sha2("payload", 256))
-    deliveries = callbacks.where(names_an_event()).select(
+    deliveries = decode_callbacks(_deliveries(lake, pace)).where(names_an_event())
+    summaries = deliveries.select(
         *RECORD_KEY,
         F.struct("received_at", "payload_id").alias("first"),
         F.lit(1).alias("n_deliveries"),
         digest.alias("least_body"),
         digest.alias("greatest_body"),
     )
-    for_each_batch(deliveries, handle, lake.checkpoint("dedup_deliveries"), pace)
+    for_each_batch(summaries, handle, lake.checkpoint("dedup_deliveries"), pace)
     return events.read().select(
         *RECORD_KEY,
         F.col("first.payload_id").alias("first_delivery_id"),
@@ -94,91 +98,93 @@ def stream_dedup_deliveries(
 def ingest_webhooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Stream callbacks into the Bronze event tables, and return the rows that they added."""
+    """Stream callbacks into the Bronze event tables, and return the rows that they added.
+
+    With the pace ``LIVE`` it keeps running and takes a batch every 30 seconds.
+    """
     lake = Lake(spark, data_dir, out_dir)
     load_callbacks(lake, pace)
-    return bronze.loaded_rows(lake, ["activities"]).where(F.col("_record_no") == 0).select(
-        *RECORD_KEY,
-        "bronze_table",
-        F.col("_payload_id").alias("delivery_id"),
-        "lead_id",
-        "activity_type",
-        "campaign_id",
-        "variant",
-        "score_delta",
+    shown = ["lead_id", "activity_type", "campaign_id", "variant", "score_delta"]
+    appended = loading.appended_rows(lake, ["activities"], *shown)
+    return appended.where(F.col("_record_no") == WHOLE_PAYLOAD).select(
+        *RECORD_KEY, "bronze_table", F.col("_payload_id").alias("delivery_id"), *shown
     )
 
 
-def replay_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def replay_dead_letters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load the dead letters that pass once the retired key and quoted integers are accepted.
 
     Returns the outcome for every dead letter. Those that still fail are kept in their own table.
     """
     lake = Lake(spark, data_dir, out_dir)
     keys = SigningKeys.of(spark)
-    deliveries = callback_payloads(lake.read("webhook_deliveries"))
-    with cached(judge_callbacks(deliveries, keys.current).select("reason", *deliveries.columns)) as judged:
-        bronze.keep_dead_letters(lake, WEBHOOK, judged)
+    judged = judge_callbacks(callback_payloads(lake.read("webhook_deliveries")), keys.current)
+    with cached(judged.dropna(subset="reason")) as failed:
+        loading.keep_dead_letters(lake, WEBHOOK, failed)
 
-    queue = bronze.dead_letters(lake, WEBHOOK)
+    queue = loading.dead_letters(lake, WEBHOOK)
     letters = queue.read().drop("reason").withColumn("_source_path", F.lit(queue.path))
-    is_recovered = F.col("reason").isNull()
     with cached(judge_callbacks(letters, keys.current, keys.retired, or_quoted=True)) as replayed:
-        still_dead = replayed.where(~is_recovered).select(bronze.DEAD_LETTER.names)
-        *_, outcomes = concurrently(
-            spark,
-            [
-                lambda: _append_events(lake, replayed.where(is_recovered)),
-                lambda: lake.table("dead_letters/webhook_unrecovered").overwrite(still_dead).read(),
-                lambda: lake.table("dead_letters/webhook_replay").overwrite(_replay_outcomes(lake, replayed)).read(),
-            ],
-        )
-    return outcomes
+        _append_valid(lake, replayed)
+        still_dead = replayed.dropna(subset="reason").select(loading.DEAD_LETTER.names)
+        lake.table("dead_letters/webhook_unrecovered").overwrite(still_dead)
+        return lake.publish("dead_letters/webhook_replay", _replay_outcomes(lake, replayed))
 
 
-def load_callbacks(lake: Lake, pace: Pace, after_each_batch: Callable[[], None] = lambda: None) -> None:
+def load_callbacks(
+    lake: Lake, pace: Pace, after_each_batch: Callable[[], None] = lambda: None
+) -> None:
     """Append the valid deliveries that Bronze lacks, and keep the invalid ones as dead letters."""
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            valid = batch.where(F.col("reason").isNull())
             concurrently(
                 lake.spark,
-                [lambda: _append_events(lake, valid), lambda: bronze.keep_dead_letters(lake, WEBHOOK, batch)],
+                [
+                    lambda: _append_valid(lake, batch),
+                    lambda: loading.keep_dead_letters(lake, WEBHOOK, batch),
+                ],
             )
         after_each_batch()
 
-    deliveries = lake.stream("webhook_deliveries", **pace.options)
-    payloads = callback_payloads(deliveries.withColumn("_source_path", F.col("_metadata.file_path")))
-    judged = judge_callbacks(payloads, SigningKeys.of(lake.spark).current)
+    judged = judge_callbacks(_deliveries(lake, pace), SigningKeys.of(lake.spark).current)
     # Only a dead letter needs its text after this point.
-    texts = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("payload", "signature")}
+    is_dead = F.col("reason").isNotNull()
+    texts = {name: F.when(is_dead, F.col(name)) for name in ("payload", "signature")}
     slim = judged.withColumns(texts).drop("source", "topic", "errors")
     for_each_batch(slim, handle, lake.checkpoint("ingest_webhooks"), pace)
 
 
-def _append_events(lake: Lake, valid: DataFrame) -> None:
-    columns = list(bronze.source_columns("activities"))
-    records = valid.select(
-        *columns,
+def _deliveries(lake: Lake, pace: Pace) -> DataFrame:
+    deliveries = lake.stream("webhook_deliveries", **pace.options)
+    return callback_payloads(deliveries.withColumn("_source_path", F.col("_metadata.file_path")))
+
+
+def _append_valid(lake: Lake, judged: DataFrame) -> None:
+    values = [F.col(name) for name in loading.source_columns("activities")]
+    records = judged.where(F.col("reason").isNull()).select(
+        *values,
         F.lit("activities").alias("entity"),
         "received_at",
         "payload_id",
-        F.lit(0).cast("bigint").alias("record_no"),
+        F.lit(WHOLE_PAYLOAD).cast("bigint").alias("record_no"),
         "_source_path",
     )
-    bronze.append_records(lake, records, ["activities"], lambda _: [F.col(name) for name in columns])
+    loading.append_records(lake, records, ["activities"], lambda _: values)
 
 
 def _replay_outcomes(lake: Lake, replayed: DataFrame) -> DataFrame:
-    recovered = F.col("reason").isNull()
+    """Per dead letter, whether it was recovered, and if the given tables had its event already."""
+    is_recovered = F.col("reason").isNull()
     events = replayed.select(
         F.col("payload_id").alias("delivery_id"),
-        recovered.alias("recovered"),
-        *[F.when(recovered, F.col(name)).alias(name) for name in (*RECORD_KEY, "lead_id")],
+        is_recovered.alias("recovered"),
+        *[F.when(is_recovered, F.col(name)).alias(name) for name in (*RECORD_KEY, "lead_id")],
     )
-    activities, emails = [lake.read(table).select(*RECORD_KEY) for table in EVENT_TABLES]
-    given = activities.unionByName(emails).join(events, list(RECORD_KEY), "left_semi").distinct()
-    marked = look_up(events, given.withColumn("_stored", F.lit(True)), RECORD_KEY)
+    given = union_all(lake.read(table).select(*RECORD_KEY) for table in EVENT_TABLES)
+    stored = given.join(events, list(RECORD_KEY), "left_semi").distinct()
+    marked = look_up(events, stored.withColumn("_stored", F.lit(True)), RECORD_KEY)
     already_stored = F.when(F.col("recovered"), F.col("_stored").isNotNull())
     return marked.select(*events.columns, already_stored.alias("already_stored"))

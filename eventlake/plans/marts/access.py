@@ -6,14 +6,14 @@ An extract holds only what its team may see. Who may read its folder is up to th
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import folded
-from eventlake.plans.gold.leads import current
-from eventlake.session import cached, concurrently
+from eventlake.plans.gold.records import current
+from eventlake.session import cached, concurrently, union_all
 from eventlake.sources.lake import Lake
 
 ColumnPolicy = Mapping[str, Callable[[str], Column]]
@@ -26,8 +26,8 @@ def pseudonym(name: str) -> Column:
 
 def domain_only(name: str) -> Column:
     """``***`` and the address from its last ``@`` on."""
-    domain = F.when(F.col(name).contains("@"), F.concat(F.lit("@"), F.substring_index(name, "@", -1)))
-    return F.when(F.col(name).isNotNull(), F.concat_ws("", F.lit("***"), domain))
+    domain = F.regexp_extract(name, r"@[^@]*\z", 0)
+    return F.concat(F.lit("***"), domain)
 
 
 TERRITORY_GRANTS = {"bi": ("amer", "emea", "apac"), "ml": ("amer", "apac"), "ai": ("emea",)}
@@ -50,7 +50,10 @@ def team_row_extract(
     """Write each team's leads: those whose current territory is exactly one that it was granted."""
     lake = Lake(spark, data_dir, out_dir)
     with cached(current(lake.bronze("leads_raw"), "territory", "company", "lead_status")) as leads:
-        extracts = {team: leads.where(F.col("territory").isin(list(granted))) for team, granted in grants.items()}
+        extracts = {
+            team: leads.where(F.col("territory").isin(list(granted)))
+            for team, granted in grants.items()
+        }
         return _publish(lake, "territory_leads", extracts).select("team", *leads.columns)
 
 
@@ -64,7 +67,9 @@ def team_column_extract(
     lake = Lake(spark, data_dir, out_dir)
     with cached(current(lake.bronze("leads_raw"), *_POLICED)) as leads:
         extracts = {
-            team: leads.select("source_id", *[show(name).alias(name) for name, show in policy.items()])
+            team: leads.select(
+                "source_id", *[show(name).alias(name) for name, show in policy.items()]
+            )
             for team, policy in policies.items()
         }
         shown = _publish(lake, "masked_leads", extracts)
@@ -72,8 +77,10 @@ def team_column_extract(
 
 
 def _publish(lake: Lake, name: str, extracts: Mapping[str, DataFrame]) -> DataFrame:
+    """Write each team's extract to a folder of its own, and return them all as read back."""
+
     def publish(team: str) -> DataFrame:
-        return lake.table(f"extracts/{team}/{name}").overwrite(extracts[team]).read().withColumn("team", F.lit(team))
+        stored = lake.publish(f"extracts/{team}/{name}", extracts[team])
+        return stored.withColumn("team", F.lit(team))
 
-    stored = concurrently(lake.spark, [partial(publish, team) for team in extracts])
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored)
+    return union_all(concurrently(lake.spark, [partial(publish, team) for team in extracts]))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import DAY
 from eventlake.plans.gold.engagement import LOOKBACK, email_engagement
-from eventlake.plans.gold.events import is_type
-from eventlake.plans.gold.leads import current
-from eventlake.sources.increments import next_increment
+from eventlake.plans.gold.records import current
+from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_day
 from eventlake.sources.tables import Table
@@ -17,7 +18,9 @@ from eventlake.sources.tables import Table
 LEVELS = ("program_id", "campaign_id", "variant")
 
 
-def campaign_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def campaign_performance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish sends, opens, clicks and their rates per variant, campaign, program and in total."""
     lake = Lake(spark, data_dir, out_dir)
     variants = _per_variant(lake, "program_id")
@@ -28,7 +31,8 @@ def campaign_performance(spark: SparkSession, data_dir: str, out_dir: str | None
         .otherwise("total")
     )
     totals = variants.rollup(*LEVELS).agg(
-        level.alias("hierarchy_level"), *[F.sum(name).alias(name) for name in ("sent", "opened", "clicked")]
+        level.alias("hierarchy_level"),
+        *[F.sum(name).alias(name) for name in ("sent", "opened", "clicked")],
     )
     report = totals.select(
         "hierarchy_level",
@@ -39,14 +43,16 @@ def campaign_performance(spark: SparkSession, data_dir: str, out_dir: str | None
         (F.col("opened") / F.col("sent")).alias("open_rate"),
         (F.col("clicked") / F.col("sent")).alias("click_rate"),
     )
-    return lake.table("marts/campaign_performance").overwrite(report).read()
+    return lake.publish("marts/campaign_performance", report)
 
 
 def ab_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each variant's click rate, with its lift and pooled z statistic against the campaign's control."""
-    variants = _per_variant(Lake(spark, data_dir, out_dir), "control_variant").dropna(subset=["campaign_id", "variant"])
+    """Each variant's click rate, with its lift and pooled z statistic against the control."""
+    variants = _per_variant(Lake(spark, data_dir, out_dir), "control_variant")
+    variants = variants.dropna(subset=["campaign_id", "variant"])
     is_control = F.col("variant").eqNullSafe(F.col("control_variant"))
-    control = F.max(F.when(is_control, F.struct("sent", "clicked"))).over(Window.partitionBy("campaign_id"))
+    campaign = Window.partitionBy("campaign_id")
+    control = F.max(F.when(is_control, F.struct("sent", "clicked"))).over(campaign)
     compared = variants.withColumn("control", F.when(~is_control, control))
 
     sent, clicked = F.col("sent"), F.col("clicked")
@@ -67,11 +73,15 @@ def ab_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
 
 
 def refresh_engagement_mart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_until: str = "2025-04-30"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_load_until: str = "2025-04-30",
 ) -> DataFrame:
     """Restate the days of the daily engagement mart that newly loaded email events can affect.
 
-    A mart that does not exist yet is first built from the rows loaded before ``first_load_until``.
+    A new mart is first built from the rows loaded before ``first_load_until``. The time of each
+    refresh is recorded as its version's ``published_at``.
     """
     lake = Lake(spark, data_dir, out_dir)
     mart = lake.table("marts/engagement_by_day", by_day("send_date"))
@@ -83,30 +93,33 @@ def refresh_engagement_mart(
 
 def daily_engagement(engagement: DataFrame) -> DataFrame:
     """Sends, and those opened or clicked, per day of sending and campaign."""
-    return engagement.groupBy(F.to_date("sent_at").alias("send_date"), "campaign_id").agg(*_responses())
+    days = engagement.groupBy(F.to_date("sent_at").alias("send_date"), "campaign_id")
+    return days.agg(*_responses())
 
 
 def _refresh_engagement(lake: Lake, mart: Table, until: str | None = None) -> None:
-    emails = lake.bronze("email_events_raw").where(is_type("email_sent", "email_open", "email_click"))
-    increment = next_increment(emails, mart, until)
+    increment = next_increment(mart, lake.bronze_table("email_events_raw"), until=until)
     if increment is None:
         return
+    delta, emails = increment.rows["email_events_raw"], increment.so_far["email_events_raw"]
     if not mart.exists:
-        mart.overwrite(daily_engagement(email_engagement(increment.so_far)), **increment.bookmarks)
+        mart.overwrite(daily_engagement(email_engagement(emails)), **increment.bookmarks)
         return
     # A new response can belong to a send of the week before, and a new send can take a response
     # from one. What happened to those days' sends is in turn decided within the week after them.
-    reach = range(-(-LOOKBACK // DAY) + 1)
+    reach = range(math.ceil(LOOKBACK / DAY) + 1)
     event_days = by_day("event_timestamp")
-    affected = {day - back for day in event_days.touched_by(increment.rows) for back in reach}
+    affected = {day - back for day in event_days.touched_by(delta) for back in reach}
     needed = event_days.holds({day + ahead for day in affected for ahead in reach})
-    restated = daily_engagement(email_engagement(increment.so_far.where(needed)))
+    restated = daily_engagement(email_engagement(emails.where(needed)))
     mart.replace(affected, restated.where(mart.periods.holds(affected)), **increment.bookmarks)
 
 
 def _per_variant(lake: Lake, campaign_attribute: str) -> DataFrame:
-    counts = email_engagement(lake.bronze("email_events_raw")).groupBy("campaign_id", "variant").agg(*_responses())
-    campaigns = current(lake.bronze("campaigns_raw"), campaign_attribute).withColumnRenamed("source_id", "campaign_id")
+    """Sends and responses per campaign and variant, with one attribute of the campaign."""
+    engagement = email_engagement(lake.bronze("email_events_raw"))
+    counts = engagement.groupBy("campaign_id", "variant").agg(*_responses())
+    campaigns = current(lake.bronze("campaigns_raw"), campaign_attribute, id_as="campaign_id")
     return counts.join(campaigns, "campaign_id", "left")
 
 

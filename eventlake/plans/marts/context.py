@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.ranking import top_as_list
-from eventlake.plans.gold.campaigns import current_campaigns, current_programs
-from eventlake.plans.gold.events import ENGAGEMENT_TYPES, bronze_events, is_type, of_leads, once_each
-from eventlake.plans.gold.leads import current
+from eventlake.plans.gold.campaigns import current_campaigns
+from eventlake.plans.gold.events import bronze_events, is_engagement, is_type, of_leads, once_each
+from eventlake.plans.gold.records import current
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
 
@@ -19,29 +19,33 @@ TOP_FORMS = 3
 def lead_context(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each lead's attributes, event count, last engagement and twenty latest events."""
     lake = Lake(spark, data_dir, out_dir)
-    leads = current(lake.bronze("leads_raw"), "full_name", "company", "lead_status")
+    attributes = ["full_name", "company", "lead_status"]
+    leads = current(lake.bronze("leads_raw"), *attributes, id_as="lead_id")
+
     events = once_each(of_leads(bronze_events(lake)), "lead_id", "activity_type")
     totals = events.groupBy("lead_id").agg(
         F.count("*").alias("n_events"),
-        F.max(F.when(is_type(*ENGAGEMENT_TYPES), F.col("event_timestamp"))).alias("last_engagement_at"),
+        F.max(F.when(is_engagement(), F.col("event_timestamp"))).alias("last_engagement_at"),
     )
     newest_first = [F.desc("event_timestamp"), F.desc("source_id"), F.desc("origin")]
     entry = F.struct("event_timestamp", "activity_type")
     recent = top_as_list(events, ["lead_id"], newest_first, RECENT_EVENTS, entry, "recent_events")
-    context = leads.withColumnRenamed("source_id", "lead_id").join(totals, "lead_id", "left").join(recent, "lead_id", "left")
-    return _publish(lake, "lead_context", context.fillna({"n_events": 0}), "lead_id", "recent_events")
+
+    context = leads.join(totals, "lead_id", "left").join(recent, "lead_id", "left")
+    context = context.fillna({"n_events": 0})
+    return lake.publish("marts/lead_context", _for_lookup(context, "lead_id", "recent_events"))
 
 
 def campaign_context(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each campaign's program, sends, recipients, form fills and three most used forms."""
     lake = Lake(spark, data_dir, out_dir)
-    campaigns = current_campaigns(lake, current_programs(lake)).select("campaign_id", "campaign_name", "program_name")
 
     def events(table: str, kind: str, column: str) -> DataFrame:
         of_campaigns = lake.bronze(table).where(is_type(kind) & F.col("campaign_id").isNotNull())
         return of_campaigns.select(*RECORD_KEY, "campaign_id", column).distinct()
 
-    sends = events("email_events_raw", "email_sent", "lead_id").groupBy("campaign_id").agg(
+    sends = events("email_events_raw", "email_sent", "lead_id")
+    reach = sends.groupBy("campaign_id").agg(
         F.count("*").alias("n_sends"),
         F.count_distinct("lead_id").alias("n_recipients"),
         F.min("event_timestamp").alias("first_sent_at"),
@@ -50,17 +54,18 @@ def campaign_context(spark: SparkSession, data_dir: str, out_dir: str | None = N
     forms = events("activities_raw", "form_fill", "detail").groupBy("campaign_id", "detail").count()
     fills = forms.groupBy("campaign_id").agg(F.sum("count").alias("n_form_fills"))
     most_used_first = [F.desc("count"), F.asc("detail")]
-    top = top_as_list(forms.dropna(), ["campaign_id"], most_used_first, TOP_FORMS, F.col("detail"), "top_forms")
+    top_forms = top_as_list(
+        forms.dropna(), ["campaign_id"], most_used_first, TOP_FORMS, F.col("detail"), "top_forms"
+    )
 
-    context = campaigns
-    for part in (sends, fills, top):
+    context = current_campaigns(lake).select("campaign_id", "campaign_name", "program_name")
+    for part in (reach, fills, top_forms):
         context = context.join(part, "campaign_id", "left")
     context = context.fillna(0, ["n_sends", "n_recipients", "n_form_fills"])
-    return _publish(lake, "campaign_context", context, "campaign_id", "top_forms")
+    return lake.publish("marts/campaign_context", _for_lookup(context, "campaign_id", "top_forms"))
 
 
-def _publish(lake: Lake, name: str, context: DataFrame, key: str, list_column: str) -> DataFrame:
-    """Sorted files let a lookup by key skip all but one row group of each."""
+def _for_lookup(context: DataFrame, key: str, list_column: str) -> DataFrame:
+    """An empty list in place of none, and sorted so that a lookup by key skips most row groups."""
     empty = F.array().cast(context.schema[list_column].dataType)
-    complete = context.withColumn(list_column, F.coalesce(list_column, empty))
-    return lake.table(f"marts/{name}").overwrite(complete.sortWithinPartitions(key)).read()
+    return context.withColumn(list_column, F.coalesce(list_column, empty)).sortWithinPartitions(key)

@@ -1,36 +1,24 @@
-"""Features of leads for scoring and for training, none of which looks past its moment."""
+"""Features of leads for scoring, none of which looks past its moment."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import DAY, instant
-from eventlake.operators.timelines import Timelines, total
+from eventlake.operators.trailing import trailing_counts
 from eventlake.plans.gold.events import (
-    ENGAGEMENT_TYPES,
-    EVENT_KEY,
+    before,
     bronze_events,
+    is_engagement,
     is_type,
     of_leads,
     once_each,
 )
-from eventlake.plans.gold.leads import current
+from eventlake.plans.gold.records import current
 from eventlake.sources.lake import Lake
-from eventlake.sources.layout import by_day
-
-RECENT_DAYS = 30
-LABEL_DAYS = 30
-ROLLING_DAYS = (1, 7, 30)
 
-_RECENT_COUNTS = {
-    "sends_30d": "email_sent",
-    "opens_30d": "email_open",
-    "clicks_30d": "email_click",
-    "form_fills_30d": "form_fill",
-}
+ROLLING_SPANS = {"n_events_1d": DAY, "n_events_7d": 7 * DAY, "n_events_30d": 30 * DAY}
 
 
 def build_feature_table(
@@ -38,130 +26,41 @@ def build_feature_table(
 ) -> DataFrame:
     """Publish one wide row per lead, from what happened before ``as_of``."""
     lake = Lake(spark, data_dir, out_dir)
-    snapshots = lake.bronze("leads_raw").where(F.col("event_timestamp") < instant(as_of))
-    leads = current(snapshots, "channel", "industry", "employees").withColumnRenamed("source_id", "lead_id")
-    return lake.table("marts/lead_features_as_of").overwrite(with_engagement(leads, bronze_events(lake), "lead_id", as_of)).read()
+    snapshots = before(lake.bronze("leads_raw"), as_of)
+    leads = current(snapshots, "channel", "industry", "employees", id_as="lead_id")
+    features = with_engagement(leads, of_leads(bronze_events(lake)), "lead_id", as_of)
+    return lake.publish("marts/lead_features_as_of", features)
+
+
+def rolling_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every event with its lead's number of events in the trailing 1, 7 and 30 days."""
+    events = of_leads(bronze_events(Lake(spark, data_dir, out_dir)))
+    distinct = once_each(events, "lead_id")
+    return trailing_counts(distinct, "lead_id", "event_timestamp", ROLLING_SPANS, like=events)
 
 
 def with_engagement(entities: DataFrame, events: DataFrame, key: str, as_of: str) -> DataFrame:
     """Add recency, recent counts and the score, over each entity's events before ``as_of``."""
     at, cutoff = F.col("event_timestamp"), instant(as_of)
 
-    def in_last(days: int) -> Column:
-        return at >= cutoff - F.lit(days * DAY)
+    def in_last(days: int, kind: Column) -> Column:
+        return kind & (at >= cutoff - F.lit(days * DAY))
 
-    is_engagement = is_type(*ENGAGEMENT_TYPES)
-    matters = is_engagement | is_type("score_change") | (is_type("email_sent") & in_last(RECENT_DAYS))
-    relevant = events.where(F.col(key).isNotNull() & (at < cutoff) & matters)
-    counts = {
-        "engagements_7d": F.count_if(is_engagement & in_last(7)),
-        **{name: F.count_if(is_type(kind) & in_last(RECENT_DAYS)) for name, kind in _RECENT_COUNTS.items()},
+    is_recent_send = in_last(30, is_type("email_sent"))
+    totals = {
+        "engagements_7d": F.count_if(in_last(7, is_engagement())),
+        "sends_30d": F.count_if(is_recent_send),
+        "opens_30d": F.count_if(in_last(30, is_type("email_open"))),
+        "clicks_30d": F.count_if(in_last(30, is_type("email_click"))),
+        "form_fills_30d": F.count_if(in_last(30, is_type("form_fill"))),
         "lead_score": F.sum(F.when(is_type("score_change"), F.col("score_delta"))),
     }
-    features = once_each(relevant, key, "activity_type", "score_delta").groupBy(key).agg(
-        F.datediff(cutoff, F.max(F.when(is_engagement, at))).alias("days_since_last_engagement"),
-        *[value.alias(name) for name, value in counts.items()],
-    )
-    return entities.join(features, key, "left").fillna(0, list(counts))
-
-
-def build_training_set(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    first_day: str = "2025-03-01",
-    last_day: str = "2025-03-31",
-) -> DataFrame:
-    """Write a snapshot of every lead at the start of each day, labelled with what came after.
-
-    Features use only rows that had both happened and been loaded by then, as a model in
-    production would have seen them. Running it again for some days replaces only those.
-    """
-    lake = Lake(spark, data_dir, out_dir)
-    table = lake.table("marts/training_set", by_day("snapshot_date"))
-    days = [date.fromisoformat(day) for day in (first_day, last_day)]
-    snapshots = daily_snapshots(lake.bronze("leads_raw"), bronze_events(lake), *days)
-    return table.overwrite_periods(snapshots).read()
-
-
-def daily_snapshots(leads: DataFrame, events: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """One row per day and lead known by then.
+    recency = F.datediff(cutoff, F.max(F.when(is_engagement(), at)))
 
-    Events are not copied to every day. Each becomes a change on the day it starts to count and
-    another on the day it stops. Summed per lead and day these leave at most one row per day, even
-    for the busiest lead, and only the finished rows are repeated for the days in between.
-    """
-    happened = F.to_date("event_timestamp")
-    known_from = F.to_date(F.greatest("event_timestamp", "_ingested_at")) + 1
-    events = of_leads(events)
-    engagements = once_each(events.where(is_type(*ENGAGEMENT_TYPES)), "lead_id", "_ingested_at")
-    handovers = events.where(is_type("crm_sync"))
-
-    def change(rows: DataFrame, day: Column, **values: Column) -> DataFrame:
-        named = [value.alias(name) for name, value in values.items()]
-        changes = rows.select("lead_id", F.greatest(day, F.lit(first_day)).alias("day"), *named)
-        return changes.where(F.col("day") <= F.lit(last_day))
-
-    def span(rows: DataFrame, start: Column, end: Column, name: str, **values: Column) -> DataFrame:
-        edges = F.array(
-            F.struct(start.alias("_day"), F.lit(1).alias("_step")),
-            F.struct(F.greatest(start, end).alias("_day"), F.lit(-1).alias("_step")),
-        )
-        return change(rows.select("*", F.inline(edges)), F.col("_day"), **{name: F.col("_step")}, **values)
-
-    changes = change(
-        leads.withColumnRenamed("source_id", "lead_id"), known_from, snapshot=F.struct("event_timestamp", "lead_status")
+    relevant = events.where(is_engagement() | is_recent_send | is_type("score_change"))
+    distinct = once_each(before(relevant, as_of), key, "activity_type", "score_delta")
+    features = distinct.groupBy(key).agg(
+        recency.alias("days_since_last_engagement"),
+        *[value.alias(name) for name, value in totals.items()],
     )
-    for more in (
-        span(engagements, known_from, happened + RECENT_DAYS + 1, "engagements", engaged_on=happened),
-        span(handovers, happened - LABEL_DAYS + 1, happened + 1, "handovers"),
-    ):
-        changes = changes.unionByName(more, allowMissingColumns=True)
-
-    merges = {"snapshot": F.max, "engagements": F.sum, "engaged_on": F.max, "handovers": F.sum}
-    daily = changes.groupBy("lead_id", "day").agg(*[merge(name).alias(name) for name, merge in merges.items()])
-    by_day_so_far = Window.partitionBy("lead_id").orderBy("day")
-    states = daily.select(
-        "lead_id",
-        "day",
-        F.coalesce(F.lead("day").over(by_day_so_far) - 1, F.lit(last_day)).alias("through"),
-        *[merge(name).over(by_day_so_far).alias(name) for name, merge in merges.items()],
-    )
-    snapshots = states.where(F.col("snapshot").isNotNull()).withColumn("snapshot_date", F.explode(F.sequence("day", "through")))
-    return snapshots.select(
-        "snapshot_date",
-        "lead_id",
-        "snapshot.lead_status",
-        F.coalesce("engagements", F.lit(0)).alias("engagements_30d"),
-        F.datediff("snapshot_date", "engaged_on").alias("days_since_last_engagement"),
-        (F.coalesce("handovers", F.lit(0)) > 0).alias("converted"),
-    )
-
-
-def rolling_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every event with its lead's number of events in the trailing 1, 7 and 30 days.
-
-    A range frame would count each event's whole span again, which is quadratic for a busy lead.
-    Here an event adds one when it happens and takes it back when it leaves a span, and the counts
-    are running sums.
-    """
-    events = of_leads(bronze_events(Lake(spark, data_dir, out_dir)))
-    spans = F.explode(F.lit([0, *ROLLING_DAYS]))
-    leaves_at = F.col("event_timestamp") + F.col("span") * F.lit(DAY) + F.lit(timedelta(microseconds=1))
-    is_event = F.col("span") == 0
-
-    def moves(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("span", spans).select(
-            F.when(is_event, F.col("origin")).alias("origin"),
-            F.when(is_event, F.col("source_id")).alias("source_id"),
-            F.when(is_event, F.col("event_timestamp")).otherwise(leaves_at).alias("event_timestamp"),
-            "lead_id",
-            "span",
-        )
-
-    counts = {
-        f"n_events_{days}d": total(F.when(is_event, 1).when(F.col("span") == days, -1)) for days in ROLLING_DAYS
-    }
-    timelines = Timelines(moves(events), ["lead_id"], ["event_timestamp"])
-    counted = timelines.running(moves(once_each(events, "lead_id")), **counts)
-    return counted.where(is_event).select(*EVENT_KEY, "lead_id", *counts)
+    return entities.join(features, key, "left").fillna(0, list(totals))

@@ -36,9 +36,8 @@ def report_freshness(lake: Lake, refreshes: DataFrame, marts: Sequence[str], now
 
     ``refreshes`` has ``mart`` and ``refreshed_at``. A mart that was never refreshed is stale.
     """
-    latest = refreshes.where(F.col("refreshed_at") <= instant(now)).groupBy("mart").agg(
-        F.max("refreshed_at").alias("last_refreshed")
-    )
+    so_far = refreshes.where(F.col("refreshed_at") <= instant(now))
+    latest = so_far.groupBy("mart").agg(F.max("refreshed_at").alias("last_refreshed"))
     age = F.unix_micros(instant(now)) - F.unix_micros("last_refreshed")
     expected = literal_rows(lake.spark, ["mart"], [(mart,) for mart in marts])
     report = expected.join(latest, "mart", "left").withColumns(
@@ -47,6 +46,7 @@ def report_freshness(lake: Lake, refreshes: DataFrame, marts: Sequence[str], now
             "is_stale": F.coalesce(age > micros(MAX_AGE), F.lit(True)),
         }
     )
-    report = lake.table("marts/freshness").overwrite(report).read()
-    lake.table("alerts/stale_marts").append(report.where("is_stale").withColumn("raised_at", instant(now)))
+    report = lake.publish("marts/freshness", report)
+    alerts = report.where("is_stale").withColumn("raised_at", instant(now))
+    lake.table("alerts/stale_marts").append(alerts)
     return report

@@ -5,95 +5,115 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import instant
 from eventlake.operators.as_of import as_of_join, as_of_lookup
-from eventlake.plans.gold.dictionary import LEAD_FIELDS, canonicalize
+from eventlake.plans.gold.dictionary import CODED_LEAD_FIELDS, canonicalize
 from eventlake.plans.gold.events import STAGES, bronze_events, of_leads, stage
 from eventlake.plans.gold.leads import current_leads_table, merge_current_leads
-from eventlake.session import literal_rows
+from eventlake.session import literal_rows, union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
-from eventlake.sources.tables import KeyedTable, Table
+from eventlake.sources.tables import Table
 
 REPORT_DATES = ("2025-02-01", "2025-03-01", "2025-04-01", "2025-05-01")
 
 
 def refresh_lead_mart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_until: str = "2025-04-30"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_load_until: str = "2025-04-30",
 ) -> DataFrame:
     """Move the leads that changed between the groups of the mart of country, industry and status.
 
-    A mart that does not exist yet is first built from the rows loaded before ``first_load_until``.
+    A new mart is first built from the rows loaded before ``first_load_until``. The time of each
+    refresh is recorded as its version's ``published_at``.
     """
     lake = Lake(spark, data_dir, out_dir)
-    leads, mart = current_leads_table(lake), lake.table("marts/lead_counts")
-    for until in [None] if mart.exists else [first_load_until, None]:
-        merge_current_leads(lake, leads, until)
-        _apply_lead_changes(mart, leads, lake.read("data_dictionary"))
+    mart = lake.table("marts/lead_counts")
+    if not mart.exists:
+        _refresh_lead_counts(lake, mart, first_load_until)
+    _refresh_lead_counts(lake, mart)
     return mart.read()
 
 
 def lead_funnel(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, dates: Sequence[str] = REPORT_DATES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    dates: Sequence[str] = REPORT_DATES,
 ) -> DataFrame:
     """Publish how many leads stand at each funnel stage at the start of each report date."""
     lake = Lake(spark, data_dir, out_dir)
-    standings = [
-        F.struct(
-            F.lit(date.fromisoformat(day)).alias("as_of"),
-            F.max(F.when(F.col("event_timestamp") < instant(day), F.col("own_stage"))).alias("stage"),
-        )
-        for day in dates
-    ]
-    events = of_leads(bronze_events(lake)).withColumn("own_stage", stage())
-    leads = events.groupBy("lead_id").agg(F.array(*standings).alias("standings"))
-    counts = leads.select(F.inline("standings")).groupBy("as_of", "stage").agg(F.count("*").alias("n_leads"))
-
-    lines = [(date.fromisoformat(day), number) for day in dates for number in range(max(STAGES.values()) + 1)]
-    funnel = literal_rows(spark, ["as_of", "stage"], lines).join(counts, ["as_of", "stage"], "left")
+
+    def standing(day: str) -> Column:
+        reached = F.max(F.when(F.col("event_timestamp") < instant(day), F.col("own_stage")))
+        return F.struct(F.lit(date.fromisoformat(day)).alias("as_of"), reached.alias("stage"))
+
+    key = ["as_of", "stage"]
+    counts = (
+        of_leads(bronze_events(lake))
+        .withColumn("own_stage", stage())
+        .groupBy("lead_id")
+        .agg(F.array(*map(standing, dates)).alias("standings"))
+        .select(F.inline("standings"))
+        .groupBy(key)
+        .agg(F.count("*").alias("n_leads"))
+    )
+    stages = range(max(STAGES.values()) + 1)
+    lines = literal_rows(spark, key, [(date.fromisoformat(d), n) for d in dates for n in stages])
+    funnel = lines.join(counts, key, "left").fillna({"n_leads": 0})
     share = F.try_divide("n_leads", F.sum("n_leads").over(Window.partitionBy("as_of")))
-    return lake.table("marts/lead_funnel").overwrite(funnel.fillna({"n_leads": 0}).withColumn("share", share)).read()
+    return lake.publish("marts/lead_funnel", funnel.withColumn("share", share))
 
 
 def flatten_activities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every activity with its lead, campaign and program as they were at that moment."""
     lake = Lake(spark, data_dir, out_dir)
+    time = "event_timestamp"
 
     def history(table: str, key: str, *columns: str) -> DataFrame:
-        return lake.bronze(table).select(F.col("source_id").alias(key), "event_timestamp", *columns)
+        return lake.bronze(table).select(F.col("source_id").alias(key), time, *columns)
 
-    activities = lake.bronze("activities_raw").select(*RECORD_KEY, "activity_type", "lead_id", "campaign_id")
+    own = [*RECORD_KEY, "activity_type", "lead_id", "campaign_id"]
+    activities = lake.bronze("activities_raw").select(own)
     leads = history("leads_raw", "lead_id", "company", "lead_status")
-    campaigns = history("campaigns_raw", "campaign_id", "campaign_name", "program_id").distinct()
-    programs = history("programs_raw", "program_id", "program_name").distinct()
-
-    spread = activities.unionByName(leads, allowMissingColumns=True).select("lead_id", *RECORD_KEY)
-    flat = as_of_join(activities.distinct(), leads.distinct(), "lead_id", "event_timestamp", "lead", like=spread)
-    flat = as_of_lookup(flat, campaigns, "campaign_id", "event_timestamp", "campaign").select(
-        *activities.columns, "lead.company", "lead.lead_status", "campaign.campaign_name", "campaign.program_id"
+    campaigns = history("campaigns_raw", "campaign_id", "campaign_name", "program_id")
+    programs = history("programs_raw", "program_id", "program_name")
+
+    spread = union_all([activities, leads]).select("lead_id", *RECORD_KEY)
+    flat = as_of_join(activities.distinct(), leads.distinct(), "lead_id", time, "lead", like=spread)
+    flat = flat.select(*own, "lead.company", "lead.lead_status")
+    flat = as_of_lookup(flat, campaigns.distinct(), "campaign_id", time, "campaign").select(
+        *flat.columns, "campaign.campaign_name", "campaign.program_id"
     )
-    flat = as_of_lookup(flat, programs, "program_id", "event_timestamp", "program").select(
+    flat = as_of_lookup(flat, programs.distinct(), "program_id", time, "program").select(
         *flat.columns, "program.program_name"
     )
-    return lake.table("marts/flat_activities").overwrite(flat).read()
+    return lake.publish("marts/flat_activities", flat)
 
 
-def _apply_lead_changes(mart: Table, leads: KeyedTable, dictionary: DataFrame) -> None:
-    """Count every changed lead out of its old group and into its new one."""
+def _refresh_lead_counts(lake: Lake, mart: Table, until: str | None = None) -> None:
+    """Update the current leads, then count each changed one out of its old group and into its new.
+
+    The mart remembers the version of the leads that it has seen, so a failure in between is safe.
+    """
+    leads = current_leads_table(lake)
+    merge_current_leads(lake, leads, until)
     seen = mart.bookmark("leads_version", 0)
     if seen == leads.version.number:
         return
 
     def counted(rows: DataFrame, sign: int) -> DataFrame:
-        spellings = rows.groupBy(*LEAD_FIELDS).agg((sign * F.count("*")).alias("n_leads"))
-        return canonicalize(spellings, dictionary, *LEAD_FIELDS)
+        spellings = rows.groupBy(*CODED_LEAD_FIELDS).agg((sign * F.count("*")).alias("n_leads"))
+        return canonicalize(spellings, lake.read("data_dictionary"), *CODED_LEAD_FIELDS)
 
     changed = leads.changed_since(seen)
-    moves = counted(changed, 1)
+    moves = [counted(changed, +1)]
     if mart.exists:
-        moves = moves.unionByName(counted(leads.read_keys(changed, version=seen), -1)).unionByName(mart.read())
-    groups = moves.groupBy(*LEAD_FIELDS).agg(F.sum("n_leads").alias("n_leads"))
+        moves += [counted(leads.read_keys(changed, version=seen), -1), mart.read()]
+    groups = union_all(moves).groupBy(*CODED_LEAD_FIELDS).agg(F.sum("n_leads").alias("n_leads"))
     mart.overwrite(groups.where(F.col("n_leads") > 0), leads_version=leads.version.number)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.times import instant
 from eventlake.operators.joins import unseen
-from eventlake.plans.gold.events import ENGAGEMENT_TYPES, EVENT_KEY, all_events, is_type, of_leads, once_each
+from eventlake.plans.gold.events import EVENT_KEY, all_events, is_engagement, is_type, of_leads
 from eventlake.session import cached
 from eventlake.sources.lake import Lake
-from eventlake.sources.schemas import EVENT_TABLES
 from eventlake.sources.layout import by_day
-from eventlake.streaming.restating import Step
+from eventlake.sources.schemas import EVENT_TABLES
+from eventlake.streaming.restating import Step, merged_by
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied
 
 
@@ -32,7 +32,8 @@ def count_of(condition: Column) -> Total:
 
 
 def score_of(condition: Column) -> Total:
-    return Total(F.sum, F.coalesce(F.when(is_type("score_change") & condition, F.col("score_delta")), F.lit(0)))
+    delta = F.when(is_type("score_change") & condition, F.col("score_delta"))
+    return Total(F.sum, F.coalesce(delta, F.lit(0)))
 
 
 def latest(condition: Column) -> Total:
@@ -46,31 +47,44 @@ def stream_scoring_features(
     pace: Pace = CATCH_UP,
     today: str = "2025-05-01",
 ) -> DataFrame:
-    """Keep one row per lead with its opens, clicks, form fills, score and last engagement."""
+    """Keep one row per lead with its opens, clicks, form fills, score and last engagement.
+
+    The days since that engagement change without any event, so they are counted on reading.
+    """
     lake = Lake(spark, data_dir, out_dir)
     totals = {
         "n_opens": count_of(is_type("email_open")),
         "n_clicks": count_of(is_type("email_click")),
         "n_form_fills": count_of(is_type("form_fill")),
-        "last_engagement_at": latest(is_type(*ENGAGEMENT_TYPES)),
+        "last_engagement_at": latest(is_engagement()),
         "lead_score": score_of(F.lit(True)),
     }
     features = keep_lead_totals(lake, "scoring_features", event_streams(lake, pace), totals, pace)
-    recency = F.datediff(instant(today), "last_engagement_at").alias("days_since_last_engagement")
-    return features.select(*features.columns[:-1], recency, "lead_score")
+    return features.select(
+        "lead_id",
+        "n_opens",
+        "n_clicks",
+        "n_form_fills",
+        "last_engagement_at",
+        F.datediff(instant(today), "last_engagement_at").alias("days_since_last_engagement"),
+        "lead_score",
+    )
 
 
 def event_streams(lake: Lake, pace: Pace) -> DataFrame:
-    return all_events(*[lake.stream(table, **pace.options) for table in EVENT_TABLES])
+    return all_events(*[lake.bronze_stream(table, **pace.options) for table in EVENT_TABLES])
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    return once_each(of_leads(events), "lead_id", "activity_type", "score_delta")
+def countable(events: DataFrame) -> DataFrame:
+    """The events of leads, in the columns that totals are made from."""
+    return of_leads(events).select(*EVENT_KEY, "lead_id", "activity_type", "score_delta")
 
 
 def lead_totals(events: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
     """The totals per lead over events that are distinct."""
-    return events.groupBy("lead_id").agg(*[total.merge(total.value).alias(name) for name, total in totals.items()])
+    return events.groupBy("lead_id").agg(
+        *[total.merge(total.value).alias(name) for name, total in totals.items()]
+    )
 
 
 def keep_lead_totals(
@@ -88,22 +102,24 @@ def keep_lead_totals(
     """
     leads = lake.keyed_table(f"marts/{name}", "lead_id")
     counted = lake.table(f"state/{name}", by_day("event_timestamp"))
+    merge = merged_by(["lead_id"], **{column: total.merge for column, total in totals.items()})
+
+    def add_to_totals(fresh: DataFrame, batch_id: int) -> None:
+        changed = lead_totals(fresh, totals)
+        if leads.exists:
+            changed = merge(changed.unionByName(leads.read_keys(changed).select(changed.columns)))
+        leads.upsert(finish(changed), batch=batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_applied(counted, batch_id):
             return
-        with cached(distinct_events(batch)) as fresh:
+        with cached(batch.distinct()) as fresh:
             if counted.exists:
                 fresh = unseen(fresh, counted.read(counted.periods.touched_by(fresh)), EVENT_KEY)
             # The totals go first. Should the keys then fail, the next try finds the same events.
             if not is_applied(leads, batch_id):
-                changed = lead_totals(fresh, totals)
-                if leads.exists:
-                    both = changed.unionByName(leads.read_keys(changed).select(changed.columns))
-                    changed = both.groupBy("lead_id").agg(*[t.merge(n).alias(n) for n, t in totals.items()])
-                leads.upsert(finish(changed), batch=batch_id)
+                add_to_totals(fresh, batch_id)
             counted.append(fresh.select(*EVENT_KEY), batch=batch_id)
 
-    needed = of_leads(events).select(*EVENT_KEY, "lead_id", "activity_type", "score_delta")
-    for_each_batch(needed, handle, lake.checkpoint(name), pace)
+    for_each_batch(countable(events), handle, lake.checkpoint(name), pace)
     return leads.read()

@@ -7,9 +7,16 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import DAY, instant, micros
-from eventlake.plans.gold.events import ENGAGEMENT_TYPES, is_type, of_leads
-from eventlake.plans.marts.live_features import Total, count_of, distinct_events, latest, lead_totals, score_of
+from eventlake.functions.times import instant, micros
+from eventlake.plans.gold.events import before, is_engagement, is_type, of_leads
+from eventlake.plans.marts.live_features import (
+    Total,
+    count_of,
+    countable,
+    latest,
+    lead_totals,
+    score_of,
+)
 
 HORIZON = timedelta(days=30)
 
@@ -18,36 +25,29 @@ def one_horizon_before(day: str) -> str:
     return (date.fromisoformat(day) - HORIZON).isoformat()
 
 
-def before(events: DataFrame, day: str) -> DataFrame:
-    return events.where(F.col("event_timestamp") < instant(day))
-
-
 def behaviour_totals(as_of: str) -> dict[str, Total]:
     """Totals over events before ``as_of``. They merge, so a stream can keep them too."""
-    in_month, in_week = [F.col("event_timestamp") >= instant(as_of) - F.lit(span) for span in (HORIZON, 7 * DAY)]
-    is_engagement = is_type(*ENGAGEMENT_TYPES)
-    monthly = {
-        "sends": "email_sent",
-        "opens": "email_open",
-        "clicks": "email_click",
-        "form_fills": "form_fill",
-        "visits": "page_visit",
-    }
+    in_month = F.col("event_timestamp") >= instant(as_of) - F.lit(HORIZON)
+    in_week = F.col("event_timestamp") >= instant(as_of) - F.lit(timedelta(days=7))
     return {
         "n_events": count_of(F.lit(True)),
-        **{name: count_of(is_type(kind) & in_month) for name, kind in monthly.items()},
-        "engagements_week": count_of(is_engagement & in_week),
+        "sends": count_of(is_type("email_sent") & in_month),
+        "opens": count_of(is_type("email_open") & in_month),
+        "clicks": count_of(is_type("email_click") & in_month),
+        "form_fills": count_of(is_type("form_fill") & in_month),
+        "visits": count_of(is_type("page_visit") & in_month),
+        "engagements_week": count_of(is_engagement() & in_week),
         "handovers": count_of(is_type("crm_sync")),
         "qualifications": count_of(is_type("mql_reached")),
         "opt_outs": count_of(is_type("email_unsubscribe", "email_bounce")),
         "score_month": score_of(in_month),
-        "last_engagement_at": latest(is_engagement),
+        "last_engagement_at": latest(is_engagement()),
     }
 
 
 def behaviour(events: DataFrame, as_of: str) -> DataFrame:
     """One row of totals per lead that has an event before ``as_of``."""
-    return lead_totals(distinct_events(before(events, as_of)), behaviour_totals(as_of))
+    return lead_totals(countable(before(events, as_of)).distinct(), behaviour_totals(as_of))
 
 
 def model_inputs(as_of: str) -> dict[str, Column]:
@@ -57,22 +57,30 @@ def model_inputs(as_of: str) -> dict[str, Column]:
     and one very busy lead cannot dominate the fit.
     """
 
-    def known(name: str) -> Column:
-        return F.coalesce(F.col(name), F.lit(0))
-
-    idle = (F.unix_micros(instant(as_of)) - F.unix_micros("last_engagement_at")) / micros(HORIZON)
-    counts = ("sends", "opens", "clicks", "form_fills", "visits", "engagements_week")
+    def damped(name: str) -> Column:
+        return F.coalesce(F.signum(name) * F.log1p(F.abs(name)), F.lit(0.0))
+
+    amounts = [
+        "sends",
+        "opens",
+        "clicks",
+        "form_fills",
+        "visits",
+        "engagements_week",
+        "score_month",
+    ]
+    flags = ["handovers", "qualifications", "opt_outs"]
+    idle = F.unix_micros(instant(as_of)) - F.unix_micros("last_engagement_at")
     return {
-        **{name: F.log1p(known(name)) for name in counts},
-        **{name: (known(name) > 0).cast("double") for name in ("handovers", "qualifications", "opt_outs")},
-        "score_month": F.signum(known("score_month")) * F.log1p(F.abs(known("score_month"))),
-        "idle": F.least(idle, F.lit(1.0)),
+        **{name: damped(name) for name in amounts},
+        **{name: F.when(F.col(name) > 0, 1.0).otherwise(0.0) for name in flags},
+        "idle": F.least(idle / micros(HORIZON), F.lit(1.0)),
     }
 
 
 def with_outcome(leads: DataFrame, events: DataFrame, start: str, name: str) -> DataFrame:
     """Add whether the lead has one of ``events`` within the horizon from ``start`` on."""
     at = F.col("event_timestamp")
-    in_horizon = of_leads(events).where((at >= instant(start)) & (at < instant(start) + F.lit(HORIZON)))
-    reached = in_horizon.select("lead_id", F.lit(True).alias(name)).distinct()
-    return leads.join(reached, "lead_id", "left").fillna({name: False})
+    in_horizon = (at >= instant(start)) & (at < instant(start) + F.lit(HORIZON))
+    reached = of_leads(events).where(in_horizon).select("lead_id", F.lit(True).alias(name))
+    return leads.join(reached.distinct(), "lead_id", "left").fillna({name: False})

@@ -8,17 +8,17 @@ are only joined on to judge the scores.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import instant
-from eventlake.plans.gold.events import ENGAGEMENT_TYPES, bronze_events, is_type
+from eventlake.plans.gold.events import before, bronze_events, is_engagement, is_type
 from eventlake.plans.marts.live_features import event_streams, keep_lead_totals
 from eventlake.plans.models import training
 from eventlake.plans.models.behaviour import (
     HORIZON,
-    before,
     behaviour,
     behaviour_totals,
     one_horizon_before,
@@ -30,27 +30,33 @@ from eventlake.streaming.runner import CATCH_UP, Pace
 CUTOFF = "2025-04-01"
 
 
-def lead_propensity(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = CUTOFF) -> DataFrame:
+def lead_propensity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
     """Score every lead's chance of being handed to sales within 30 days of the cutoff."""
     lake = Lake(spark, data_dir, out_dir)
     events = bronze_events(lake)
 
     def examples(as_of: str) -> DataFrame:
-        leads = before(lake.bronze("leads_raw"), as_of).select(F.col("source_id").alias("lead_id")).distinct()
+        snapshots = before(lake.bronze("leads_raw"), as_of)
+        leads = snapshots.select(F.col("source_id").alias("lead_id")).distinct()
         known = leads.join(behaviour(events, as_of), "lead_id", "left")
         return with_outcome(known, _handovers(lake), as_of, "converted")
 
     return _train_and_score(lake, "lead_propensity", examples, "converted", cutoff)
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = CUTOFF) -> DataFrame:
-    """Score the chance that a lead who engaged in the 30 days before the cutoff will not in the next."""
+def churn_prediction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
+    """Score the chance that a lead who engaged in the last 30 days will not in the next 30."""
     lake = Lake(spark, data_dir, out_dir)
     events = bronze_events(lake)
 
     def examples(as_of: str) -> DataFrame:
-        engaged = behaviour(events, as_of).where(F.col("last_engagement_at") >= instant(as_of) - F.lit(HORIZON))
-        stayed = with_outcome(engaged, events.where(is_type(*ENGAGEMENT_TYPES)), as_of, "stayed")
+        is_engaged = F.col("last_engagement_at") >= instant(as_of) - F.lit(HORIZON)
+        engaged = behaviour(events, as_of).where(is_engaged)
+        stayed = with_outcome(engaged, events.where(is_engagement()), as_of, "stayed")
         return stayed.withColumn("churned", ~F.col("stayed"))
 
     return _train_and_score(lake, "churn", examples, "churned", cutoff)
@@ -72,21 +78,24 @@ def stream_lead_scoring(
     model = training.load(lake, "live_propensity")
     if model is None:
         as_of = one_horizon_before(train_until)
-        examples = with_outcome(behaviour(bronze_events(lake), as_of), _handovers(lake), as_of, "converted")
+        totals = behaviour(bronze_events(lake), as_of)
+        examples = with_outcome(totals, _handovers(lake), as_of, "converted")
         model = training.train(lake, "live_propensity", examples, "converted", as_of)
 
     events = before(event_streams(lake, pace), cutoff)
-    scores = keep_lead_totals(
-        lake, "live_scores", events, behaviour_totals(cutoff), pace, lambda leads: model.score(leads, cutoff)
-    )
-    return with_outcome(scores, _handovers(lake), cutoff, "converted").select("lead_id", "n_events", "converted", "score")
+    rescore = partial(model.score, as_of=cutoff)
+    scores = keep_lead_totals(lake, "live_scores", events, behaviour_totals(cutoff), pace, rescore)
+    judged = with_outcome(scores, _handovers(lake), cutoff, "converted")
+    return judged.select("lead_id", "n_events", "converted", "score")
 
 
-def _train_and_score(lake: Lake, name: str, examples: Callable[[str], DataFrame], label: str, cutoff: str) -> DataFrame:
+def _train_and_score(
+    lake: Lake, name: str, examples: Callable[[str], DataFrame], label: str, cutoff: str
+) -> DataFrame:
     earlier = one_horizon_before(cutoff)
     model = training.train(lake, name, examples(earlier), label, earlier)
     scored = model.score(examples(cutoff), cutoff).select("lead_id", label, "score")
-    scores = lake.table(f"marts/{name}_scores").overwrite(scored).read()
+    scores = lake.publish(f"marts/{name}_scores", scored)
     training.record_evaluation(lake, name, model, scores, label)
     return scores
 

@@ -14,8 +14,8 @@ from eventlake.plans.models.behaviour import model_inputs
 from eventlake.session import cached, literal_rows
 from eventlake.sources.lake import Lake
 
-# The ridge penalty, as a number of examples that would argue for no effect.
-RIDGE_EXAMPLES = 2.0
+# The ridge penalty. It is divided by the number of examples, so it fades as they grow.
+RIDGE = 20.0
 SCORE_DECIMALS = 8
 AUC_BINS = 10_000
 
@@ -24,12 +24,13 @@ AUC_BINS = 10_000
 class SavedModel:
     """A model as loaded from its folder."""
 
-    path: str
+    folder: str
     model: GeneralizedLinearRegressionModel
 
     def score(self, totals: DataFrame, as_of: str) -> DataFrame:
-        """Add ``score`` to rows of behaviour totals. Rounding hides noise from the order of sums."""
-        scored = self.model.transform(totals.withColumn("features", _features(as_of)))
+        """Add ``score`` to rows of behaviour totals, cut to the digits that every run agrees on."""
+        features = array_to_vector(F.array(*model_inputs(as_of).values()))
+        scored = self.model.transform(totals.withColumn("features", features))
         return scored.select(*totals.columns, F.round("prediction", SCORE_DECIMALS).alias("score"))
 
 
@@ -38,40 +39,51 @@ def train(lake: Lake, name: str, examples: DataFrame, label: str, as_of: str) ->
 
     Iteratively reweighted least squares needs only a handful of passes over the examples.
     """
-    inputs = list(model_inputs(as_of))
-    labelled = examples.select(_features(as_of).alias("features"), F.col(label).cast("double").alias("label"))
-    # One neutral example of each outcome keeps the fit defined when the data shows only one.
-    neutral = literal_rows(lake.spark, ["features", "label"], [([0.0] * len(inputs), outcome) for outcome in (0.0, 1.0)])
-    with cached(labelled.unionByName(neutral.withColumn("features", array_to_vector("features")))) as rows:
+    inputs = model_inputs(as_of)
+    labelled = examples.select(F.array(*inputs.values()), F.col(label).cast("double"))
+    # A blank example of each outcome keeps the fit defined when the data shows only one of them.
+    blank = [0.0] * len(inputs)
+    prior = literal_rows(lake.spark, ["inputs", "label"], [(blank, 0.0), (blank, 1.0)])
+    rows = prior.union(labelled).select(array_to_vector("inputs").alias("features"), "label")
+    with cached(rows):
         n_examples = rows.count()
-        model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_EXAMPLES / n_examples * 10).fit(rows)
+        regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE / n_examples)
+        model = regression.fit(rows)
 
     folder = f"models/{name}/model-{uuid.uuid4().hex}"
     model.save(lake.path(folder))
-    weights = [("intercept", model.intercept), *zip(inputs, model.coefficients.tolist(), strict=True)]
-    described = literal_rows(lake.spark, ["input", "weight"], weights)
-    lake.table(f"models/{name}/current").overwrite(described, model=folder, as_of=as_of, n_examples=n_examples)
+    weights = [("intercept", model.intercept), *zip(inputs, model.coefficients.tolist())]
+    lake.table(f"models/{name}/current").overwrite(
+        literal_rows(lake.spark, ["input", "weight"], weights),
+        model=folder,
+        as_of=as_of,
+        n_examples=n_examples,
+    )
     return load(lake, name)
 
 
 def load(lake: Lake, name: str) -> SavedModel | None:
     """The current model of that name; None if none was trained."""
     folder = lake.table(f"models/{name}/current").bookmark("model")
-    return folder and SavedModel(folder, GeneralizedLinearRegressionModel.load(lake.path(folder)))
+    if folder is None:
+        return None
+    return SavedModel(folder, GeneralizedLinearRegressionModel.load(lake.path(folder)))
 
 
-def record_evaluation(lake: Lake, name: str, model: SavedModel, scored: DataFrame, label: str) -> None:
+def record_evaluation(
+    lake: Lake, name: str, model: SavedModel, scored: DataFrame, label: str
+) -> None:
     """Log how well the scores ranked the outcomes that followed."""
-    evaluation = area_under_roc(scored, label).withColumns(
-        {"model": F.lit(model.path), "evaluated_at": F.current_timestamp()}
-    )
+    context = {"model": F.lit(model.folder), "evaluated_at": F.current_timestamp()}
+    evaluation = area_under_roc(scored, label).withColumns(context)
     lake.table(f"models/{name}/evaluations").append(evaluation)
 
 
 def area_under_roc(scored: DataFrame, label: str) -> DataFrame:
     """``(n_leads, n_positive, area_under_roc)``, from a histogram of the scores in fixed bins."""
     bins = scored.groupBy(F.floor(F.col("score") * AUC_BINS).alias("bin")).agg(
-        F.count_if(label).cast("double").alias("positive"), F.count_if(~F.col(label)).cast("double").alias("negative")
+        F.count_if(label).cast("double").alias("positive"),
+        F.count_if(~F.col(label)).cast("double").alias("negative"),
     )
     beaten = F.sum("negative").over(Window.orderBy("bin")) - F.col("negative") / 2
     return bins.withColumn("wins", F.col("positive") * beaten).agg(
@@ -79,7 +91,3 @@ def area_under_roc(scored: DataFrame, label: str) -> DataFrame:
         F.sum("positive").cast("bigint").alias("n_positive"),
         F.try_divide(F.sum("wins"), F.sum("positive") * F.sum("negative")).alias("area_under_roc"),
     )
-
-
-def _features(as_of: str):
-    return array_to_vector(F.array(*model_inputs(as_of).values()))

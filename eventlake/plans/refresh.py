@@ -79,7 +79,7 @@ def gold_steps(lake: Lake) -> list[Step]:
     return [
         Step("leads", "gold", partial(publish_leads, lake)),
         step("programs", ["program_id"], lambda: current_programs(lake)),
-        step("campaigns", ["campaign_id"], lambda: current_campaigns(lake, current_programs(lake))),
+        step("campaigns", ["campaign_id"], lambda: current_campaigns(lake)),
         step("activities", EVENT_KEY, lambda: canonical_activities(events, dictionary)),
         step("lead_journey", ["lead_id", "seq"], lambda: lead_journey(events)),
         step("email_engagement", ["send_id", "sent_at"], lambda: email_engagement(emails)),
@@ -96,14 +96,23 @@ def mart_steps(lake: Lake, as_of: str) -> list[Step]:
     def features() -> DataFrame:
         persons = gold("lead_persons").withColumnRenamed("source_id", "lead_id")
         people = gold("leads").select("person_id", "n_leads", "company", "country")
-        return with_engagement(people, gold("activities").join(persons, "lead_id"), "person_id", as_of)
+        return with_engagement(
+            people, gold("activities").join(persons, "lead_id"), "person_id", as_of
+        )
 
     day_key = ["send_date", "campaign_id"]
     return [
         Step(
             "daily_engagement",
             "mart",
-            partial(_publish_checked, lake, "marts/daily_engagement", engagement, day_key, ["campaign_id"]),
+            partial(
+                _publish_checked,
+                lake,
+                "marts/daily_engagement",
+                engagement,
+                day_key,
+                ["campaign_id"],
+            ),
             reads=["email_engagement"],
         ),
         Step(
@@ -157,7 +166,11 @@ def _with_retries(step: Step, retries: Retries) -> int:
 
 
 def _publish_checked(
-    lake: Lake, name: str, build: Callable[[], DataFrame], key: Sequence[str], nullable: Sequence[str] = ()
+    lake: Lake,
+    name: str,
+    build: Callable[[], DataFrame],
+    key: Sequence[str],
+    nullable: Sequence[str] = (),
 ) -> int:
     draft = lake.table(name).draft(build())
     n_rows = require_key(draft.read(), key, nullable)

@@ -1,23 +1,32 @@
 """Conversions and abandonment across two streams, exact however late an event arrives.
 
-The events wait for their partners in a table laid out by hour. A micro-batch reads only the hours
-around its own events, so neither memory nor the work per batch grows with the history.
+The events wait for their partners in a journal laid out by hour. A micro-batch reads only the
+hours around its own events, so neither memory nor the work per batch grows with the history.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import HOUR, micros
 from eventlake.plans.shop import metrics
 from eventlake.plans.shop.metrics import CONVERSION_SPAN, SHOPPER_AND_PRODUCT
+from eventlake.session import union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_hour
+from eventlake.sources.tables import Table
 from eventlake.streaming import clock
 from eventlake.streaming.restating import fold, restate
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied
 
+# The roles of events in an alert: one waits for another to settle it. Others only move time on.
+WAITS, SETTLES = "waits", "settles"
+
+_MATCHED_ON = (*SHOPPER_AND_PRODUCT, "event_time")
+
 
 def stream_cart_conversion(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -32,25 +41,26 @@ def stream_cart_conversion(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not is_applied(journal, batch_id):
-            journal.append(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), batch=batch_id)
+            numbered = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
+            journal.append(numbered, batch=batch_id)
         if is_applied(pairs, batch_id):
             return
         hours = journal.stored_periods(since_version=pairs.bookmark("journal", 0))
         nearby = journal.read({hour + step for hour in hours for step in (-1, 0, 1)})
         adds, orders = nearby.where(~F.col("is_order")), nearby.where("is_order")
         is_new = F.col("batch") == batch_id
-        found = metrics.conversion_pairs(adds.where(is_new), orders)
+        found = [metrics.conversion_pairs(adds.where(is_new), orders)]
         if pairs.exists:
-            found = found.unionByName(metrics.conversion_pairs(adds.where(~is_new), orders.where(is_new)))
-        pairs.append(found, batch=batch_id, journal=journal.version.number)
-
-    matchable = [*SHOPPER_AND_PRODUCT, "event_time"]
-    adds = metrics.cart_adds(lake.stream("cart_events", **pace.options))
-    orders = lake.stream("shop_orders", **pace.options)
-    events = orders.select(*matchable, "amount", F.lit(True).alias("is_order")).unionByName(
-        adds.select(*matchable, F.lit(False).alias("is_order")), allowMissingColumns=True
+            found.append(metrics.conversion_pairs(adds.where(~is_new), orders.where(is_new)))
+        pairs.append(union_all(found), batch=batch_id, journal=journal.version.number)
+
+    adds = metrics.cart_adds(lake.stream("cart_events", **pace.options)).select(*_MATCHED_ON)
+    orders = lake.stream("shop_orders", **pace.options).select(*_MATCHED_ON, "amount")
+    events = union_all(
+        [adds.withColumn("is_order", F.lit(False)), orders.withColumn("is_order", F.lit(True))]
     )
-    for_each_batch(events.dropna(subset=matchable), handle, lake.checkpoint("cart_conversion"), pace)
+    matchable = events.dropna(subset=list(_MATCHED_ON))
+    for_each_batch(matchable, handle, lake.checkpoint("cart_conversion"), pace)
     return pairs.read().select(*SHOPPER_AND_PRODUCT, "amount")
 
 
@@ -62,10 +72,10 @@ def stream_views_without_order(
     The alert table holds every such view. Returns its distinct users, products and categories.
     """
     lake = Lake(spark, data_dir, out_dir)
-    is_product_view = F.col("page_type") == "product"
+    view_role = F.when(F.col("page_type") == "product", WAITS)
     inputs = {
-        "pageviews": (F.when(is_product_view, "waits"), "category"),
-        "shop_orders": (F.lit("settles"),),
+        "views": _with_role(lake.stream("pageviews", **pace.options), view_role, "category"),
+        "orders": _with_role(lake.stream("shop_orders", **pace.options), F.lit(SETTLES)),
     }
     alerts = _keep_alerts(lake, "views_without_order", inputs, pace)
     return alerts.select(*SHOPPER_AND_PRODUCT, "category").distinct()
@@ -76,10 +86,16 @@ def stream_abandoned_carts(
 ) -> DataFrame:
     """Alert on cart adds that neither a placed order nor a removal follows within ten minutes."""
     lake = Lake(spark, data_dir, out_dir)
-    is_named_add = (F.col("action") == "add") & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    action, has_ids = (
+        F.col("action"), F.col("user_id")
+        .isNotNull() & F.col("product_id")
+        .isNotNull()
+    )
+    cart_role = F.when((action == "add") & has_ids, WAITS).when(action == "remove", SETTLES)
+    order_role = F.when(F.col("status") == "placed", SETTLES)
     inputs = {
-        "cart_events": (F.when(is_named_add, "waits").when(F.col("action") == "remove", "settles"),),
-        "shop_orders": (F.when(F.col("status") == "placed", "settles"),),
+        "cart": _with_role(lake.stream("cart_events", **pace.options), cart_role),
+        "orders": _with_role(lake.stream("shop_orders", **pace.options), order_role),
     }
     return _keep_alerts(lake, "abandoned_carts", inputs, pace).select(
         *SHOPPER_AND_PRODUCT,
@@ -88,44 +104,44 @@ def stream_abandoned_carts(
     )
 
 
-def _keep_alerts(
-    lake: Lake, name: str, inputs: dict[str, tuple[Column, *tuple[str, ...]]], pace: Pace
-) -> DataFrame:
+def _with_role(events: DataFrame, role: Column, *kept: str) -> DataFrame:
+    return events.select(*_MATCHED_ON, *kept, role.alias("role"))
+
+
+def _keep_alerts(lake: Lake, name: str, inputs: Mapping[str, DataFrame], pace: Pace) -> DataFrame:
     """Keep a table of the events that waited out the conversion span without being settled.
 
-    ``inputs`` gives, per input table, each event's role (``waits``, ``settles`` or null) and the
-    other columns to keep. An alert is raised once all inputs have moved past the end of its span,
-    or have ended. It is withdrawn if a settling event still turns up later than that.
+    An alert is raised once all inputs have moved past the end of its span, or have ended. It is
+    withdrawn if a settling event still turns up later than that.
     """
     journal = lake.table(f"state/{name}", by_hour("event_time"))
     alerts = lake.table(f"shop/{name}", by_hour("event_time"))
 
-    def judge(until: int) -> None:
-        due_before = until - micros(CONVERSION_SPAN)
-        first, last = sorted([alerts.bookmark("due_before", clock.NOT_STARTED), due_before])
-        hours = journal.stored_periods() if first < last else ()
-        newly_due = [hour for hour in hours if first // micros(HOUR) <= hour <= last // micros(HOUR)]
-
-        def report(events: DataFrame) -> DataFrame:
-            is_due = (F.col("role") == "waits") & (F.unix_micros("event_time") < due_before)
-            settlers = events.where(F.col("role") == "settles")
-            return metrics.unsettled(events.where(is_due), settlers).drop("role")
-
-        restate(alerts, journal, report, reach=1, also=newly_due, due_before=due_before)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = clock.advance(journal.bookmark("newest", {}), batch, "event_time")
+        in_batch = batch.groupBy("input").agg(F.unix_micros(F.max("event_time"))).collect()
+        newest = clock.advance(journal.bookmark("newest", {}), dict(in_batch))
         relevant = batch.drop("input").dropna(subset=["role", "event_time"]).distinct()
         fold(journal, relevant, lambda events: events.distinct(), batch_id, newest=newest)
-        judge(clock.complete_until(newest, list(inputs)))
-
-    one, other = [
-        lake.stream(table, **pace.options).select(
-            *SHOPPER_AND_PRODUCT, "event_time", *kept, role.alias("role"), F.lit(table).alias("input")
-        )
-        for table, (role, *kept) in inputs.items()
-    ]
-    for_each_batch(one.unionByName(other, allowMissingColumns=True), handle, lake.checkpoint(name), pace)
+        _judge(alerts, journal, clock.complete_until(newest, list(inputs)))
+
+    events = union_all(rows.withColumn("input", F.lit(label)) for label, rows in inputs.items())
+    for_each_batch(events, handle, lake.checkpoint(name), pace)
     if pace.input_is_complete:
-        judge(clock.END_OF_TIME)
+        _judge(alerts, journal, clock.END_OF_TIME)
     return alerts.read()
+
+
+def _judge(alerts: Table, journal: Table, complete_until: int) -> None:
+    """Restate the hours that have new events, and those in which more events have fallen due."""
+    due_before = complete_until - micros(CONVERSION_SPAN)
+    was_due_before = alerts.bookmark("due_before", clock.NOT_STARTED)
+    moved_over = set()
+    if due_before != was_due_before:
+        first, last = sorted(time // micros(HOUR) for time in (was_due_before, due_before))
+        moved_over = {hour for hour in journal.periods_from(first) if hour <= last}
+
+    def report(events: DataFrame) -> DataFrame:
+        due = events.where((F.col("role") == WAITS) & (F.unix_micros("event_time") < due_before))
+        return metrics.unsettled(due, events.where(F.col("role") == SETTLES)).drop("role")
+
+    restate(alerts, journal, report, reach=1, also=moved_over, due_before=due_before)

@@ -2,34 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.money import from_cents, to_cents
 from eventlake.functions.times import HOUR, micros
-from eventlake.operators.crossings import first_crossings
 from eventlake.operators.sessions import merge_sessions, sessionize
-from eventlake.operators.timelines import Timelines
 from eventlake.plans.shop import metrics
 from eventlake.plans.shop.topics import ORDERS, decode_topic
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_hour
-from eventlake.sources.tables import KeyedTable, Table
+from eventlake.sources.tables import Table
 from eventlake.streaming import clock
-from eventlake.streaming.restating import fold, merged_by
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied, write_once
 
-SPEND_THRESHOLDS = (500, 1000, 5000)
-
 
 def stream_lifetime_spend(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep one row per user with the count and spend of all placed orders."""
     lake = Lake(spark, data_dir, out_dir)
-    return _keep_lifetime_spend(lake, "lifetime_spend", lake.stream("shop_orders", **pace.options), pace)
+    orders = lake.stream("shop_orders", **pace.options)
+    return _keep_lifetime_spend(lake, "lifetime_spend", orders, pace)
 
 
 def stream_topic_spend(
@@ -41,8 +34,9 @@ def stream_topic_spend(
 ) -> DataFrame:
     """Keep each user's lifetime totals straight from the raw order topic.
 
-    Position and totals are saved with every micro-batch. A restart reads only the messages that
-    were not committed, and a batch that is repeated changes no total.
+    Position and totals are saved with every micro-batch, so every 30 seconds at the pace ``LIVE``.
+    A restart reads only the messages that were not committed, and a repeated batch changes no
+    total. ``messages`` replaces the stored topics, for example with a Kafka stream.
     """
     lake = Lake(spark, data_dir, out_dir)
     if messages is None:
@@ -66,103 +60,27 @@ def stream_user_sessions(
             return
         at = F.unix_micros("event_time")
         oldest, newest = batch.agg(F.min(at), F.max(at)).first()
+        hours = set() if oldest is None else sessions.periods_from(oldest // micros(HOUR))
         found = sessionize(batch, "user_id", "event_time", metrics.SESSION_GAP, n_events=F.lit(1))
-        bookmarks, open_hours = {"batch": batch_id}, set()
-        if newest is not None:
-            bookmarks["newest"] = max(newest, sessions.bookmark("newest", newest))
-            open_hours = _hours_from(sessions, oldest // micros(HOUR))
-        if open_hours:
-            found = merge_sessions(sessions.read(open_hours).unionByName(found), "user_id")
-        sessions.replace(open_hours, found, **bookmarks)
+        if hours:
+            found = merge_sessions(sessions.read(hours).unionByName(found), "user_id")
+        seen = clock.advance(sessions.bookmark("newest", {}), {"pageviews": newest})
+        sessions.replace(hours, found, batch=batch_id, newest=seen)
 
     views = lake.stream("pageviews", **pace.options).select("user_id", "event_time")
     for_each_batch(views, handle, lake.checkpoint("user_sessions"), pace)
-    return sessions.read() if pace.input_is_complete else closed_sessions(sessions)
+    return sessions.read() if pace.input_is_complete else ended_sessions(sessions)
 
 
-def closed_sessions(sessions: Table) -> DataFrame:
+def ended_sessions(sessions: Table) -> DataFrame:
     """The stored sessions that no view which is on time can extend any more."""
-    until = sessions.bookmark("newest", clock.NOT_STARTED) - micros(clock.ALLOWED_LATENESS)
+    until = clock.complete_until(sessions.bookmark("newest", {}), ["pageviews"])
     return sessions.read().where(F.unix_micros("session_end") < until)
 
 
-def stream_spend_thresholds(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    thresholds: Sequence[int] = SPEND_THRESHOLDS,
-) -> DataFrame:
-    """Keep the moment at which each user's running spend first reached each threshold.
-
-    A late order can move a crossing, and a late refund can undo one. So every batch replays its
-    users' orders, but only from the hour of its oldest order on.
-    """
-    lake = Lake(spark, data_dir, out_dir)
-    journal = lake.table("state/spend_thresholds", by_hour("event_time"))
-    accounts = lake.keyed_table("shop/spend_thresholds", "user_id")
-    levels = {f"reached_{threshold}": 100 * threshold for threshold in thresholds}
-    merge = merged_by(["user_id", "event_time"], cents=F.sum)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fold(journal, merge(batch), merge, batch_id)
-        if is_applied(accounts, batch_id):
-            return
-        if not accounts.exists:
-            updated = _crossings(journal.read(), levels)
-        elif hours := journal.stored_periods(since_version=accounts.bookmark("journal")):
-            updated = _replay_accounts(accounts, journal, batch, min(hours), levels)
-        else:
-            return
-        accounts.upsert(updated, batch=batch_id, journal=journal.version.number)
-
-    orders = metrics.placed(lake.stream("shop_orders", **pace.options))
-    spend = orders.select("user_id", "event_time", to_cents("amount").alias("cents")).dropna()
-    for_each_batch(spend, handle, lake.checkpoint("spend_thresholds"), pace)
-
-    crossings = [
-        F.struct(
-            F.lit(threshold).alias("threshold"),
-            F.col(name)["event_time"].alias("crossed_at"),
-            from_cents(F.col(name)["level"]).alias("spend_at_crossing"),
-        )
-        for name, threshold in zip(levels, thresholds, strict=True)
-    ]
-    return accounts.read().select("user_id", F.inline(F.array(*crossings))).dropna(subset="crossed_at")
-
-
 def _keep_lifetime_spend(lake: Lake, name: str, orders: DataFrame, pace: Pace) -> DataFrame:
     """The totals live in the state store, and each batch writes only the users that changed."""
     totals = lake.keyed_table(f"shop/{name}", "user_id")
     handle = write_once(totals, totals.upsert)
     for_each_batch(metrics.lifetime_spend(orders), handle, lake.checkpoint(name), pace, "update")
     return totals.read()
-
-
-def _crossings(spend: DataFrame, levels: dict[str, int]) -> DataFrame:
-    return first_crossings(spend, Timelines(spend, ["user_id"], ["event_time"]), "cents", levels)
-
-
-def _replay_accounts(
-    accounts: KeyedTable, journal: Table, batch: DataFrame, first_hour: int, levels: dict[str, int]
-) -> DataFrame:
-    """The accounts of the batch's users. The journal holds the batch already, the accounts not."""
-    start = F.timestamp_micros(F.lit(first_hour * micros(HOUR)))
-    users = batch.select("user_id").distinct()
-    stored = accounts.read_keys(users)
-    recent = journal.read(_hours_from(journal, first_hour)).join(users, "user_id", "left_semi")
-
-    # The balance at the start is the balance now, less everything since.
-    movements = stored.select("user_id", "cents").unionByName(batch.select("user_id", "cents"))
-    movements = movements.unionByName(recent.select("user_id", (-F.col("cents")).alias("cents")))
-    opening = movements.groupBy("user_id").agg(F.sum("cents").alias("cents"))
-    opening = opening.withColumn("event_time", start - F.expr("INTERVAL 1 MICROSECOND"))
-    replayed = _crossings(recent.unionByName(opening), levels)
-
-    earlier = [F.when(F.col(name)["event_time"] < start, F.col(name)).alias(f"_{name}") for name in levels]
-    joined = replayed.join(stored.select("user_id", *earlier), "user_id", "left")
-    return joined.select("user_id", "cents", *[F.coalesce(f"_{n}", n).alias(n) for n in levels])
-
-
-def _hours_from(table: Table, first_hour: int) -> set[int]:
-    return {hour for hour in table.stored_periods() if hour >= first_hour}

@@ -64,14 +64,18 @@ def lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart add paired with every order for that user and product within ten minutes."""
     lake = Lake(spark, data_dir)
-    pairs = metrics.conversion_pairs(metrics.cart_adds(lake.read("cart_events")), lake.read("shop_orders"))
+    pairs = metrics.conversion_pairs(
+        metrics.cart_adds(lake.read("cart_events")), lake.read("shop_orders")
+    )
     return pairs.select(*SHOPPER_AND_PRODUCT, "amount")
 
 
 def views_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who viewed a product page and did not order that product within ten minutes."""
     lake = Lake(spark, data_dir)
-    views = metrics.unsettled(metrics.product_views(lake.read("pageviews")), lake.read("shop_orders"))
+    views = metrics.unsettled(
+        metrics.product_views(lake.read("pageviews")), lake.read("shop_orders")
+    )
     return views.select(*SHOPPER_AND_PRODUCT, "category").distinct()
 
 
@@ -111,7 +115,9 @@ def backfill_shop_metrics(
     if first_hour:
         events = events.where(F.col("event_time") >= floor_to(instant(first_hour), HOUR))
     if last_hour:
-        events = events.where(F.col("event_time") < floor_to(instant(last_hour), HOUR) + F.lit(HOUR))
+        events = events.where(
+            F.col("event_time") < floor_to(instant(last_hour), HOUR) + F.lit(HOUR)
+        )
 
     table = lake.table("shop/hourly_products", by_hour("window_start"))
     return table.overwrite_periods(hourly_products(events)).read()
@@ -135,5 +141,7 @@ def all_streams(views: DataFrame, cart: DataFrame, orders: DataFrame) -> DataFra
     """The three streams as one, told apart by ``stream_name``. Unused columns are never read."""
     events = views.withColumn("stream_name", F.lit("pageviews"))
     for name, rows in {"cart": cart, "orders": orders}.items():
-        events = events.unionByName(rows.withColumn("stream_name", F.lit(name)), allowMissingColumns=True)
+        events = events.unionByName(
+            rows.withColumn("stream_name", F.lit(name)), allowMissingColumns=True
+        )
     return events

@@ -119,7 +119,9 @@ def buyer_sketches(orders: DataFrame, step: timedelta = MINUTE) -> DataFrame:
     return _by_step(steps.agg(F.count("*").alias("num_orders"), user_sketch().alias("buyers")))
 
 
-def approx_buyers(sketches: DataFrame, size: timedelta = HOUR, slide: timedelta = MINUTE) -> DataFrame:
+def approx_buyers(
+    sketches: DataFrame, size: timedelta = HOUR, slide: timedelta = MINUTE
+) -> DataFrame:
     """Placed orders and estimated distinct buyers per sliding window."""
     totals = sketches.groupBy(_window("at", size, slide)).agg(
         F.sum("num_orders").alias("num_orders"),
@@ -167,7 +169,9 @@ def lifetime_spend(orders: DataFrame) -> DataFrame:
     return totals.agg(F.count("*").alias("lifetime_orders"), spend.alias("lifetime_spend"))
 
 
-def conversion_pairs(adds: DataFrame, orders: DataFrame, within: timedelta = CONVERSION_SPAN) -> DataFrame:
+def conversion_pairs(
+    adds: DataFrame, orders: DataFrame, within: timedelta = CONVERSION_SPAN
+) -> DataFrame:
     """Every cart add with every order, of any status, of its shopper and product in time."""
     pairs = interval_join(
         adds.select(*SHOPPER_AND_PRODUCT, "event_time"),
@@ -179,10 +183,14 @@ def conversion_pairs(adds: DataFrame, orders: DataFrame, within: timedelta = CON
     return pairs.withColumnsRenamed({"event_time": "added_at", "followed_at": "ordered_at"})
 
 
-def unsettled(events: DataFrame, settlers: DataFrame, within: timedelta = CONVERSION_SPAN) -> DataFrame:
-    """The timed ``events`` after which their shopper did nothing in ``settlers`` with the product."""
+def unsettled(
+    events: DataFrame, settlers: DataFrame, within: timedelta = CONVERSION_SPAN
+) -> DataFrame:
+    """The timed ``events`` that none of ``settlers`` with their user and product follows."""
     timed = events.where(F.col("event_time").isNotNull())
-    judged = followed_by(timed, settlers, SHOPPER_AND_PRODUCT, "event_time", within, settled=F.lit(True))
+    judged = followed_by(
+        timed, settlers, SHOPPER_AND_PRODUCT, "event_time", within, settled=F.lit(True)
+    )
     return judged.where(~F.col("settled")).drop("settled")
 
 

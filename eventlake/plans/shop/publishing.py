@@ -12,8 +12,8 @@ from eventlake.functions.times import MINUTE, floor_to
 from eventlake.operators.snapshots import newest
 from eventlake.plans.shop import metrics
 from eventlake.sources.lake import Lake
-from eventlake.sources.schemas import DOUBLE, LONG, TEXT, TIME, struct
 from eventlake.sources.layout import by_hour
+from eventlake.sources.schemas import DOUBLE, LONG, TEXT, TIME, struct
 from eventlake.sources.tables import Table
 from eventlake.streaming.destinations import Destination, as_json_messages
 from eventlake.streaming.restating import fold, merged_by
@@ -47,19 +47,28 @@ def publish_results(
     merge = merged_by(RESULT_KEY, n_events=F.sum, total_revenue=sum_money, revision=F.max)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fold(results, merge(batch.withColumn("revision", F.lit(batch_id).cast("bigint"))), merge, batch_id)
+        fold(
+            results,
+            merge(batch.withColumn("revision", F.lit(batch_id).cast("bigint"))),
+            merge,
+            batch_id,
+        )
         for name, topic in topics.items():
             if is_applied(topic, batch_id):
                 continue
             hours = results.stored_periods(since_version=topic.bookmark("results", 0))
-            changed = results.read(hours).where((F.col("topic") == name) & (F.col("revision") == batch_id))
+            changed = results.read(hours).where(
+                (F.col("topic") == name) & (F.col("revision") == batch_id)
+            )
             messages = as_json_messages(changed, RESULT_KEY, "topic")
             for destination in also_send_to:
                 destination.send(messages)
             topic.append(messages, batch=batch_id, results=results.version.number)
 
     orders = metrics.placed(lake.stream("shop_orders", **pace.options))
-    views = lake.stream("pageviews", **pace.options).withColumn("amount", F.lit(None).cast("double"))
+    views = lake.stream("pageviews", **pace.options).withColumn(
+        "amount", F.lit(None).cast("double")
+    )
     events = _as_results(orders, REVENUE_TOPIC).unionByName(_as_results(views, VIEWS_TOPIC))
     for_each_batch(events, handle, lake.checkpoint("publish_results"), pace)
     return consume(*topics.values())

@@ -17,7 +17,7 @@ from eventlake.sources.lake import Lake
 
 
 def cart_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of cart adds that a placed order follows within ten minutes, per user and product."""
+    """Per user and per product, the share of cart adds that are ordered within ten minutes."""
     lake = Lake(spark, data_dir)
     adds = converted_adds(lake.read("cart_events"), lake.read("shop_orders"))
     groups = adds.groupingSets([["user_id"], ["product_id"]], *SHOPPER_AND_PRODUCT).agg(
@@ -50,11 +50,15 @@ def traffic_vs_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     views = metrics.pageviews_by_category(lake.read("pageviews"))
     orders = metrics.revenue_by_category(lake.read("shop_orders")).drop("total_revenue")
-    both = null_safe_join(views, orders, ["window_start", "category"], "left").fillna({"num_orders": 0})
+    both = null_safe_join(views, orders, ["window_start", "category"], "left").fillna(
+        {"num_orders": 0}
+    )
     return both.withColumn("conversion_rate", F.col("num_orders") / F.col("view_count"))
 
 
-def revenue_spikes(spark: SparkSession, data_dir: str, trailing: int = 10, factor: int = 2) -> DataFrame:
+def revenue_spikes(
+    spark: SparkSession, data_dir: str, trailing: int = 10, factor: int = 2
+) -> DataFrame:
     """Minutes in which a category's revenue is over twice or under half its ten-minute mean.
 
     Minutes without orders count as zero. Each minute's revenue is passed forward to the minutes
@@ -63,7 +67,9 @@ def revenue_spikes(spark: SparkSession, data_dir: str, trailing: int = 10, facto
     orders = metrics.placed(Lake(spark, data_dir).read("shop_orders"))
     orders = orders.select("category", "amount", slot_of("event_time", MINUTE).alias("minute"))
     orders = orders.dropna(subset="minute")
-    span = orders.agg(F.struct(F.min("minute").alias("first"), F.max("minute").alias("last"))).scalar()
+    span = orders.agg(
+        F.struct(F.min("minute").alias("first"), F.max("minute").alias("last"))
+    ).scalar()
 
     minutes = orders.groupBy("category", "minute").agg(F.sum(to_cents("amount")).alias("cents"))
     passed_on = minutes.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(trailing))))
@@ -74,7 +80,9 @@ def revenue_spikes(spark: SparkSession, data_dir: str, trailing: int = 10, facto
     )
 
     own, before = F.col("own"), F.col("before")
-    direction = F.when(own * trailing > before * factor, "spike").when(own * trailing * factor < before, "drop")
+    direction = F.when(own * trailing > before * factor, "spike").when(
+        own * trailing * factor < before, "drop"
+    )
     in_span = F.col("minute").between(span["first"] + trailing, span["last"])
     return (
         judged.where(in_span & (before > 0))
@@ -101,23 +109,30 @@ def cart_remove_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     latest_first = F.struct(F.col("last_used").isNull(), -F.col("last_used"), "product_name")
     products = names.groupBy("product_id").agg(
-        F.min_by("product_name", F.when(F.col("product_name").isNotNull(), latest_first)).alias("product_name"),
+        F.min_by("product_name", F.when(F.col("product_name").isNotNull(), latest_first)).alias(
+            "product_name"
+        ),
         F.coalesce(F.sum("added"), F.lit(0)).alias("added"),
         F.coalesce(F.sum("removed"), F.lit(0)).alias("removed"),
     )
     return products.withColumn("remove_ratio", F.try_divide("removed", "added"))
 
 
-def result_changelog(spark: SparkSession, data_dir: str, since: str = "2025-03-14 20:00") -> DataFrame:
-    """How each category's five best sellers changed through the orders received from ``since`` on."""
+def result_changelog(
+    spark: SparkSession, data_dir: str, since: str = "2025-03-14 20:00"
+) -> DataFrame:
+    """How the orders received from ``since`` on changed each category's five best sellers."""
     orders = metrics.placed(Lake(spark, data_dir).read("shop_orders"))
     key = ["category", "product_id"]
     counts = orders.dropna(subset=key).groupBy(key).agg(
-        F.count_if(F.col("received_at") < instant(since)).alias("before"), F.count("*").alias("after")
+        F.count_if(F.col("received_at") < instant(since)).alias("before"),
+        F.count("*").alias("after"),
     )
 
     def best_sellers(state: str) -> DataFrame:
-        sold = counts.select(*key, F.col(state).alias("order_count")).where(F.col("order_count") > 0)
+        sold = counts.select(*key, F.col(state).alias("order_count")).where(
+            F.col("order_count") > 0
+        )
         order = [F.desc("order_count"), F.asc("product_id")]
         return top_per_group(sold, ["category"], order, metrics.TOP_K).drop("rank")
 
@@ -131,4 +146,6 @@ def converted_adds(cart: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _within_span(events: DataFrame, followers: DataFrame, **kinds: Column) -> DataFrame:
-    return followed_by(events, followers, SHOPPER_AND_PRODUCT, "event_time", CONVERSION_SPAN, **kinds)
+    return followed_by(
+        events, followers, SHOPPER_AND_PRODUCT, "event_time", CONVERSION_SPAN, **kinds
+    )

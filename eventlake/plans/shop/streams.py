@@ -39,7 +39,9 @@ def stream_pageviews_by_category(
     lake = Lake(spark, data_dir, out_dir)
     views = lake.stream("pageviews", **pace.options).select("event_time", "category")
     merge = merged_by(["window_start", "category"], view_count=F.sum)
-    return _keep_sums(lake, "pageviews_by_category", views, metrics.pageviews_by_category, merge, pace)
+    return _keep_sums(
+        lake, "pageviews_by_category", views, metrics.pageviews_by_category, merge, pace
+    )
 
 
 def stream_cart_add_remove(

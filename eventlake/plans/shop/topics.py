@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from eventlake.functions.json_fields import JsonField, with_json_object
 from eventlake.functions.times import SHOP_TIME, parse_time
 from eventlake.plans.shop import metrics
+from eventlake.session import union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import DOUBLE, INT, SCHEMAS, TIME
 from eventlake.streaming.runner import CATCH_UP, Pace, await_all, to_folder
@@ -57,7 +57,9 @@ def ingest_shop_topics(
     outputs["quarantine"] = refused_messages(messages)
     await_all(
         [
-            to_folder(rows, lake.path(f"shop/{name}.parquet"), lake.checkpoint(f"topics/{name}"), pace)
+            to_folder(
+                rows, lake.path(f"shop/{name}.parquet"), lake.checkpoint(f"topics/{name}"), pace
+            )
             for name, rows in outputs.items()
         ]
     )
@@ -70,7 +72,7 @@ def ingest_shop_topics(
         roles = {topic.id_field: "record_id", topic.kind_field: "kind"}
         labels = {"topic": F.lit(topic.name), "outcome": F.lit("ok")}
         parts.append(stored(topic.table).withColumnsRenamed(roles).withColumns(labels))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(
+    return union_all(parts).select(
         "message_id",
         "topic",
         "outcome",
@@ -115,7 +117,11 @@ def refused_messages(messages: DataFrame) -> DataFrame:
     reason = F.lit("unknown_topic")
     for topic in TOPICS:
         reason = F.when(F.col("topic") == topic.name, _fault(topic)).otherwise(reason)
-    return _parsed(messages).select(*messages.columns, reason.alias("reason")).dropna(subset="reason")
+    return (
+        _parsed(messages)
+        .select(*messages.columns, reason.alias("reason"))
+        .dropna(subset="reason")
+    )
 
 
 def _parsed(messages: DataFrame) -> DataFrame:

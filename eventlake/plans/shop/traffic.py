@@ -25,14 +25,18 @@ def event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.count_if(F.col("stream_name") == name).alias(name) for name in STREAM_NAMES]
     totals = _events(Lake(spark, data_dir)).agg(F.count("*").alias("n_all"), *counts)
     streams = totals.unpivot("n_all", list(STREAM_NAMES), "stream_name", "n_events")
-    return streams.select("stream_name", "n_events", F.try_divide("n_events", "n_all").alias("share"))
+    return streams.select(
+        "stream_name", "n_events", F.try_divide("n_events", "n_all").alias("share")
+    )
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream and hour of arrival, how far events lag behind the newest one received so far."""
     at = F.unix_micros("event_time")
     # Among simultaneous arrivals the newest event sorts first, so that the others lag behind it.
-    events = _timed_events(Lake(spark, data_dir)).select("stream_name", "received_at", (-at).alias("age"))
+    events = _timed_events(Lake(spark, data_dir)).select(
+        "stream_name", "received_at", (-at).alias("age")
+    )
     arrivals = Timelines(events, ["stream_name"], ["received_at", "age"])
     lag = F.col("newest") + F.col("age")
     return _per_hour(arrivals.running(events, newest=highest(-F.col("age")))).agg(
@@ -62,18 +66,23 @@ def approx_audience(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sketches = views.groupBy("category", floor_to("event_time", HOUR).alias("window_start")).agg(
         F.count("*").alias("view_count"), metrics.user_sketch().alias("viewers")
     )
-    return audiences(lake.table("shop/audience_sketches", by_day("window_start")).overwrite(sketches).read())
+    table = lake.table("shop/audience_sketches", by_day("window_start"))
+    return audiences(table.overwrite(sketches).read())
 
 
 def audiences(sketches: DataFrame) -> DataFrame:
     """Views and estimated distinct viewers at every level, from the stored sketches alone."""
-    level = F.when(F.grouping("category") == 1, "total").when(F.grouping("window_start") == 1, "category")
+    level = F.when(F.grouping("category") == 1, "total").when(
+        F.grouping("window_start") == 1, "category"
+    )
     levels = sketches.rollup("category", "window_start").agg(
         level.otherwise("category_hour").alias("audience_level"),
         F.sum("view_count").alias("view_count"),
         F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("approx_viewers"),
     )
-    return levels.select("audience_level", "category", "window_start", "view_count", "approx_viewers")
+    return levels.select(
+        "audience_level", "category", "window_start", "view_count", "approx_viewers"
+    )
 
 
 def _events(lake: Lake) -> DataFrame:

@@ -19,7 +19,14 @@ from eventlake.plans.shop import metrics
 from eventlake.plans.shop.metrics import CONVERSION_SPAN, SESSION_GAP, SHOPPER_AND_PRODUCT
 from eventlake.sources.lake import Lake
 from eventlake.streaming.clock import ALLOWED_LATENESS
-from eventlake.streaming.runner import CATCH_UP, Pace, await_all, for_each_batch, to_folder, write_once
+from eventlake.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    await_all,
+    for_each_batch,
+    to_folder,
+    write_once,
+)
 
 # The columns that the metrics filter on.
 _FILTERED = ("status", "action", "page_type", "user_id", "product_id")
@@ -82,14 +89,18 @@ def closed_trending_products(
 ) -> DataFrame:
     """Append the five most ordered products of each sliding five-minute window when it closes."""
     lake = Lake(spark, data_dir, out_dir)
-    counts = metrics.sliding_order_counts(metrics.orders_per_step(_events(lake, "shop_orders", pace)))
+    counts = metrics.sliding_order_counts(
+        metrics.orders_per_step(_events(lake, "shop_orders", pace))
+    )
     table = lake.table("closed/trending_products")
 
     # A stream cannot be ranked, but all rows of a window close in the same micro-batch.
     def append_top(closed: DataFrame, **bookmarks) -> None:
         table.append(metrics.trending_products(closed), **bookmarks)
 
-    for_each_batch(counts, write_once(table, append_top), lake.checkpoint("closed/trending_products"), pace)
+    for_each_batch(
+        counts, write_once(table, append_top), lake.checkpoint("closed/trending_products"), pace
+    )
     return table.read()
 
 
@@ -99,7 +110,9 @@ def closed_user_sessions(
     """Append each browsing session once five idle minutes have passed."""
     lake = Lake(spark, data_dir, out_dir)
     views = _events(lake, "pageviews", pace).where(F.col("user_id").isNotNull())
-    sessions = views.groupBy("user_id", F.session_window("event_time", duration(SESSION_GAP))).count()
+    sessions = views.groupBy(
+        "user_id", F.session_window("event_time", duration(SESSION_GAP))
+    ).count()
     sessions = sessions.select(
         "user_id",
         F.col("session_window.start").alias("session_start"),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -105,6 +106,11 @@ def literal_rows(spark: SparkSession, names: Sequence[str], rows: Sequence[tuple
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name. A column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def concurrently(spark: SparkSession, calls: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, and raise the first failure once all ended."""
     with ThreadPoolExecutor(max_workers=max(len(calls), 1)) as pool:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 _OFFSET_BITS = 48
 
 
-def read_topics(spark: SparkSession, servers: str, topics: Sequence[str], **options: str) -> DataFrame:
+def read_topics(
+    spark: SparkSession, servers: str, topics: Sequence[str], **options: str
+) -> DataFrame:
     """The topics as a stream: from the earliest message at first, then from the checkpoint."""
     reader = spark.readStream.format("kafka").options(
         **{"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics)},
@@ -23,7 +25,7 @@ def read_topics(spark: SparkSession, servers: str, topics: Sequence[str], **opti
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Rename Kafka's columns. The message id packs partition and offset, so it is unique per topic."""
+    """Rename Kafka's columns. The id packs partition and offset, so it is unique per topic."""
     partition = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS)
     return records.select(
         (partition + F.col("offset")).alias("message_id"),

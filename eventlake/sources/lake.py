@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventlake.session import configure, new_folder
+from eventlake.sources.bronze import Bronze
 from eventlake.sources.files import Files
-from eventlake.sources.logs import Log
-from eventlake.sources.schemas import LINEAGE, RECORD_KEY, SCHEMAS, TEXT, loaded_schema, struct
 from eventlake.sources.layout import Periods, by_day
+from eventlake.sources.logs import Log
+from eventlake.sources.schemas import SCHEMAS
 from eventlake.sources.tables import KeyedTable, Table
 
 
@@ -27,9 +28,6 @@ class Lake:
         self.data_dir = str(data_dir).rstrip("/")
         self.out_dir = str(out_dir).rstrip("/") if out_dir else new_folder(spark, "run")
 
-    def path(self, name: str) -> str:
-        return f"{self.out_dir}/{name}"
-
     def read(self, name: str) -> DataFrame:
         """An input table, with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._input(name))
@@ -42,18 +40,22 @@ class Lake:
             path = f"{self.data_dir}/{{{name}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
+    def bronze_table(self, name: str) -> Bronze:
+        return Bronze(
+            name, self.read(name), self.table(f"bronze/{name}", by_day("event_timestamp"))
+        )
+
     def bronze(self, name: str) -> DataFrame:
-        """A Bronze table: the given rows, and those that the loaders have appended since."""
-        given = self.read(name)
-        if not (loads := self.bronze_loads(name)).exists:
-            return given
-        return given.select(SCHEMAS[name].names).union(loads.read().select(SCHEMAS[name].names))
-
-    def bronze_loads(self, name: str, added_columns: Sequence[str] = ()) -> Log:
-        """The part of a Bronze table that the loaders append to. The given part is not copied."""
-        added = struct(**dict.fromkeys(added_columns, TEXT))
-        schema = StructType([*loaded_schema(name), *added, *LINEAGE])
-        return self.log(f"bronze/{name}", schema, RECORD_KEY, by_day("event_timestamp"))
+        """A Bronze table's rows: the given ones, and those that the loaders have appended."""
+        return self.bronze_table(name).read()
+
+    def bronze_stream(self, name: str, **options: str) -> DataFrame:
+        """A Bronze table's rows as a stream. A row comes again when its folder is combined."""
+        folder, schema = self.path(f"bronze/{name}"), SCHEMAS[name]
+        Files(self.spark, folder).make_folder(folder)
+        reader = self.spark.readStream.schema(schema).options(**options)
+        appended = reader.parquet(folder, recursiveFileLookup=True)
+        return self.stream(name, **options).select(schema.names).union(appended)
 
     def table(self, name: str, periods: Periods | None = None) -> Table:
         return Table(self.spark, self.path(name), periods)
@@ -64,8 +66,15 @@ class Lake:
     def log(self, name: str, schema: StructType, key: Sequence[str], periods: Periods) -> Log:
         return Log(self.spark, self.path(name), schema, key, periods)
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table with ``rows`` once all of them are written, and return it as stored."""
+        return self.table(name).overwrite(rows).read()
+
     def checkpoint(self, job: str) -> str:
         return self.path(f"checkpoints/{job}")
 
+    def path(self, name: str) -> str:
+        return f"{self.out_dir}/{name}"
+
     def _input(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

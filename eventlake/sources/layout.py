@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import DAY, HOUR, micros, slot_of
+from eventlake.functions.times import DAY, HOUR, at_micros, micros, slot_of
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Periods:
         if not periods:
             return F.lit(False)
         bounds = min(periods), max(periods) + 1
-        start, end = [F.timestamp_micros(F.lit(n * micros(self.length))) for n in bounds]
+        start, end = [at_micros(n * micros(self.length)) for n in bounds]
         time = F.col(self.column)
         return (time >= start) & (time < end) & self._number().isin(sorted(periods))
 

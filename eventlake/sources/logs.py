@@ -1,4 +1,4 @@
-"""Append-only Parquet folders: the landing zone, Bronze and dead letters."""
+"""Append-only Parquet folders: the landing zone and the dead letters."""
 
 from __future__ import annotations
 
@@ -37,26 +37,15 @@ class Log:
         self.periods = periods
         self._files = Files(spark, path)
 
-    @property
-    def exists(self) -> bool:
-        return bool(self._day_folders())
-
     def read(self, *, with_folders: bool = False) -> DataFrame:
         """All rows; ``with_folders`` adds the ``date`` and ``hour`` that they are filed under."""
         folders = self.periods.folder_columns()
-        rows = self.spark.read.schema(self.schema).parquet(self.path) if self.exists else None
-        if rows is None or "date" not in rows.columns:
+        if self._day_folders():
+            rows = self.spark.read.schema(self.schema).parquet(self.path)
+        else:
             rows = no_rows(self.spark, self.schema).withColumns(folders)
         return rows if with_folders else rows.drop(*folders)
 
-    def read_days(self, days: Collection[int]) -> DataFrame:
-        """The rows of some days, counted from the epoch. Other days are not even listed."""
-        day_of = self.periods.of_folder
-        paths = [f"{self.path}/{name}" for name in self._day_folders() if day_of(name) in days]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-
     def stream(self) -> DataFrame:
         """The rows as a stream, with the file that each comes from as ``_file_path``."""
         self._files.make_folder(self.path)
@@ -64,16 +53,19 @@ class Log:
         rows = reader.parquet(self.path, recursiveFileLookup=True)
         return rows.withColumn("_file_path", F.col("_metadata.file_path"))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, which the caller knows to be new."""
-        self.periods.write(rows, self.path, mode="append")
-
     def append_new(self, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key is not stored yet."""
-        if self.exists:
+        if self._day_folders():
             days = by_day(self.periods.column).touched_by(rows)
-            rows = unseen(rows, self.read_days(days), self.key)
-        self.append(rows)
+            rows = unseen(rows, self._read_days(days), self.key)
+        self.periods.write(rows, self.path, mode="append")
+
+    def _read_days(self, days: Collection[int]) -> DataFrame:
+        names = [name for name in self._day_folders() if self.periods.of_folder(name) in days]
+        if not names:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*[f"{self.path}/{name}" for name in names], recursiveFileLookup=True)
 
     def _day_folders(self) -> list[str]:
         return [name for name in self._files.names(self.path) if name.startswith("date=")]

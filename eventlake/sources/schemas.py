@@ -92,8 +92,8 @@ SCHEMAS = {
 
 EVENT_TABLES = ("activities_raw", "email_events_raw")
 
-# Where a row that a loader appended to Bronze came from: its delivery or file, and its position.
-LINEAGE = struct(_payload_id=LONG, _record_no=LONG)
+# Where an appended row came from: its delivery or file, its position there, and its load.
+LINEAGE = struct(_payload_id=LONG, _record_no=LONG, _load_no=LONG)
 
 
 def loaded_schema(table: str) -> StructType:

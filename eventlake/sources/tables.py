@@ -86,11 +86,18 @@ class Table:
         """The periods that hold rows, or only those written after a given version."""
         return {folder.period for folder in self.version.folders if folder.version > since_version}
 
+    def periods_from(self, first: int) -> set[int]:
+        return {period for period in self.stored_periods() if period >= first}
+
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some periods. Other folders are not even listed."""
         folders = [f for f in self.version.folders if periods is None or f.period in periods]
         return self.scan(folders)
 
+    def written_since(self, version: int) -> DataFrame:
+        """The rows of the folders written after ``version``, which may combine older ones."""
+        return self.scan([folder for folder in self.version.folders if folder.version > version])
+
     def draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` to a new folder without showing them to readers."""
         number = self.version.number + 1
@@ -100,7 +107,9 @@ class Table:
             return Draft(self, rows.schema, [Folder(name, number)])
         self.periods.write(rows, f"{self.path}/{name}")
         leaves = self._leaves(f"{self.path}/{name}", list(self.periods.folder_columns()))
-        folders = [Folder(f"{name}/{leaf}", number, self.periods.of_folder(leaf)) for leaf in leaves]
+        folders = [
+            Folder(f"{name}/{leaf}", number, self.periods.of_folder(leaf)) for leaf in leaves
+        ]
         return Draft(self, rows.schema, folders)
 
     def overwrite(self, rows: DataFrame, **bookmarks) -> Table:
@@ -120,11 +129,16 @@ class Table:
         return self
 
     def append(self, rows: DataFrame, **bookmarks) -> Table:
-        """Add ``rows``. Small folders are combined as they pile up, each of them only once."""
+        """Add ``rows``. A new column widens the table, and is null in the rows stored before.
+
+        Small folders are combined as they pile up, each of them only once.
+        """
         small = [folder for folder in self.version.folders if not folder.is_combined]
         sizes = Counter(folder.period for folder in small)
         crowded = [folder for folder in small if sizes[folder.period] >= MAX_FOLDERS]
-        draft = self.draft(rows.unionByName(self.scan(crowded)) if crowded else rows)
+        if self.exists:
+            rows = self.scan(crowded).unionByName(rows, allowMissingColumns=True)
+        draft = self.draft(rows)
         written = [replace(f, is_combined=sizes[f.period] >= MAX_FOLDERS) for f in draft.folders]
         kept = [folder for folder in self.version.folders if folder not in crowded]
         self.commit(draft.schema, kept + written, bookmarks)

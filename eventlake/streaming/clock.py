@@ -1,27 +1,24 @@
-"""How far event time has advanced on all the inputs of a job."""
+"""How far event time has advanced on all the inputs of a job, in microseconds since the epoch."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from eventlake.functions.times import micros
 
 # An event that arrives at most this far behind the newest one is on time.
 ALLOWED_LATENESS = timedelta(seconds=5)
 
-# Earlier and later than any event, in microseconds since the epoch.
+# Earlier and later than any event.
 NOT_STARTED = -(2**62)
 END_OF_TIME = 2**62
 
 
-def advance(newest: Mapping[str, int], batch: DataFrame, time: str) -> dict[str, int]:
-    """The newest event time per value of the ``input`` column, once ``batch`` is counted in."""
-    seen = batch.groupBy("input").agg(F.unix_micros(F.max(time))).dropna().collect()
-    return dict(newest) | {name: max(at, newest.get(name, at)) for name, at in seen}
+def advance(newest: Mapping[str, int], in_batch: Mapping[str, int | None]) -> dict[str, int]:
+    """The newest event time of each input, once a batch's newest times are counted in."""
+    seen = {name: time for name, time in in_batch.items() if time is not None}
+    return dict(newest) | {name: max(time, newest.get(name, time)) for name, time in seen.items()}
 
 
 def complete_until(newest: Mapping[str, int], inputs: Sequence[str]) -> int:

@@ -24,7 +24,7 @@ class Destination:
 
 
 def as_json_messages(rows: DataFrame, key: Sequence[str], *carried: str) -> DataFrame:
-    """``key`` and ``value`` as JSON text, the form that a keyed topic takes, and ``carried`` columns."""
+    """The ``carried`` columns, and ``key`` and ``value`` as the JSON text of a keyed topic."""
     options = {"ignoreNullFields": "false"}
     return rows.select(
         *carried,

@@ -77,7 +77,10 @@ class Tables:
             loaded_at = row["event_timestamp"]
             return {"_ingested_at": loaded_at, "_source_path": "test", "_pipeline_version": "0"}
         ids = dict.fromkeys(["message_id", "delivery_id", "file_id"], next(self._numbers))
-        return ids | {"received_at": row.get("event_time") or at("2025-05-01"), "file_name": "f.csv"}
+        return ids | {
+            "received_at": row.get("event_time") or at("2025-05-01"),
+            "file_name": "f.csv",
+        }
 
 
 def order(time, user="u", product="p", amount=1.0, status="placed", **more) -> dict:
@@ -137,7 +140,9 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name, schema in SCHEMAS.items():
         path = Path(data_dir, f"{name}.parquet")
         is_empty = path.is_dir() and not any(path.iterdir())
-        connection.register(name, to_arrow_schema(schema).empty_table() if is_empty else pq.read_table(path))
+        connection.register(
+            name, to_arrow_schema(schema).empty_table() if is_empty else pq.read_table(path)
+        )
     return connection
 
 

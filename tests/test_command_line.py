@@ -13,7 +13,18 @@ def test_without_arguments_every_job_is_listed(capsys):
 
 def test_a_report_takes_parameters_and_is_stored(spark, tables, out):
     tables.add("activities_raw", event(1, day(0), "score_change", score_delta=10))
-    main(["lead_score_crossings", "--data", tables.path, "--out", out, "--save", "--set", "threshold=10"])
+    main(
+        [
+            "lead_score_crossings",
+            "--data",
+            tables.path,
+            "--out",
+            out,
+            "--save",
+            "--set",
+            "threshold=10",
+        ]
+    )
     stored = Lake(spark, tables.path, out).table("reports/lead_score_crossings").read()
     assert rows_of(stored, "lead_id", "final_score") == [(1, 10)]
 
@@ -21,12 +32,24 @@ def test_a_report_takes_parameters_and_is_stored(spark, tables, out):
 def test_a_stream_is_paced_and_printed(spark, tables, out, capsys):
     for _ in range(2):
         tables.add("shop_orders", order("10:00", amount=1.25))
-    main(["stream_revenue_by_category", "--data", tables.path, "--out", out, "--files-per-batch", "1"])
+    main(
+        [
+            "stream_revenue_by_category",
+            "--data",
+            tables.path,
+            "--out",
+            out,
+            "--files-per-batch",
+            "1",
+        ]
+    )
     assert "2.5" in capsys.readouterr().out
     assert Lake(spark, tables.path, out).table("shop/revenue_by_category").bookmark("batch") == 1
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job"], ["event_mix"], ["event_mix", "--data", "x", "--live"]])
+@pytest.mark.parametrize(
+    "arguments", [["no_such_job"], ["event_mix"], ["event_mix", "--data", "x", "--live"]]
+)
 def test_mistakes_are_reported_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         main(arguments)

@@ -35,10 +35,14 @@ def test_csv_round_trip(spark):
     pieces = ["a", "é", " ", ",", '"', "\n", "\r\n", "\\", ""]
     files, contents = [], []
     for _ in range(200):
-        records = [["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(3)] for _ in range(4)]
+        records = [
+            ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(3)] for _ in range(4)
+        ]
         text = io.StringIO()
         quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        csv.writer(text, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"])).writerows(records)
+        csv.writer(
+            text, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"])
+        ).writerows(records)
         files.append(records)
         contents.append(rng.choice([text.getvalue(), text.getvalue().rstrip("\r\n")]))
     assert apply(spark, parse_csv, contents) == files
@@ -68,7 +72,9 @@ def test_integers_are_digits_that_fit(spark):
 
 def test_division_rounds_down(spark):
     numbers = [-1001, -1000, -1, 0, 999, 2**60 + 1]
-    assert apply(spark, lambda x: floor_div(x, 1000), numbers, "bigint") == [n // 1000 for n in numbers]
+    assert apply(spark, lambda x: floor_div(x, 1000), numbers, "bigint") == [
+        n // 1000 for n in numbers
+    ]
 
 
 def test_folder_names_are_safe_and_distinct(spark):

@@ -42,7 +42,9 @@ def test_a_late_older_snapshot_never_overwrites_a_newer_one(spark, tables):
         lead(2, day(2), **late),
         lead(3, day(1), **late),
     )
-    assert rows_of(leads.upsert_current_leads(spark, tables.path), "source_id", "company", "merge_action") == [
+    assert rows_of(
+        leads.upsert_current_leads(spark, tables.path), "source_id", "company", "merge_action"
+    ) == [
         (1, "new", "unchanged"),
         (2, None, "updated"),
         (3, None, "inserted"),
@@ -50,7 +52,12 @@ def test_a_late_older_snapshot_never_overwrites_a_newer_one(spark, tables):
 
 
 def test_a_late_change_splits_a_version_and_a_failed_merge_does_not(spark, tables, out, crash):
-    tables.add("leads_raw", lead(1, day(1), lead_status="A"), lead(1, day(3), lead_status="A"), lead(2, day(1)))
+    tables.add(
+        "leads_raw",
+        lead(1, day(1), lead_status="A"),
+        lead(1, day(3), lead_status="A"),
+        lead(2, day(1)),
+    )
     before = rows_of(histories.merge_lead_history(spark, tables.path, out))
     tables.add("leads_raw", lead(1, day(2), lead_status="B", _ingested_at=day(100)))
     crash()
@@ -108,7 +115,13 @@ def test_attribution_takes_the_latest_send_of_the_week_before(spark, tables):
 def test_a_journey_breaks_ties_by_id_then_origin_and_never_falls(spark, tables):
     tables.add("activities_raw", *[event(2, day(0), "mql_reached")] * 2, event(3, day(0), None))
     tables.add("email_events_raw", event(2, day(0), "email_open"), event(1, day(0), "email_sent"))
-    assert rows_of(journeys.build_lead_journey(spark, tables.path), "seq", "activity_type", "stage", "is_current") == [
+    assert rows_of(
+        journeys.build_lead_journey(spark, tables.path),
+        "seq",
+        "activity_type",
+        "stage",
+        "is_current",
+    ) == [
         (1, "email_sent", 2, False),
         (2, "mql_reached", 5, False),
         (3, "email_open", 5, False),
@@ -125,14 +138,20 @@ def test_a_failing_table_keeps_its_last_good_version_while_others_are_published(
     report = quality.check_expectations(spark, tables.path, out)
     assert rows_of(report.where("not passed")) == [("email_has_at", 2, 1, False)]
     lake = Lake(spark, tables.path, out)
-    assert [lake.table(f"gold/checked_{name}").read().count() for name in ("leads", "activities")] == [1, 1]
+    assert [
+        lake.table(f"gold/checked_{name}").read().count() for name in ("leads", "activities")
+    ] == [1, 1]
 
 
 def test_the_scheduled_run_publishes_gold_before_the_marts(spark, sample, out):
     run_log = refresh.run_scheduled_refresh(spark, sample, out, strict=True)
     assert_matches(run_log.drop("finished_at"), "refreshed_row_counts", sample)
-    assert [layer for _, layer in rows_of(run_log, "finished_at", "layer")] == ["gold"] * 6 + ["mart"] * 2
-    assert_matches(Lake(spark, sample, out).table("marts/daily_engagement").read(), "daily_engagement", sample)
+    assert [
+        layer for _, layer in rows_of(run_log, "finished_at", "layer")
+    ] == ["gold"] * 6 + ["mart"] * 2
+    assert_matches(
+        Lake(spark, sample, out).table("marts/daily_engagement").read(), "daily_engagement", sample
+    )
 
 
 def test_a_step_is_retried_and_a_lasting_failure_holds_back_only_its_readers(spark, tables, out):
@@ -148,12 +167,24 @@ def test_a_step_is_retried_and_a_lasting_failure_holds_back_only_its_readers(spa
         return publish
 
     phases = [
-        [refresh.Step("recovers", "gold", flaky("recovers", 2)), refresh.Step("broken", "gold", flaky("broken", 9))],
-        [refresh.Step(f"of_{name}", "mart", flaky(name.upper(), 0), reads=[name]) for name in ("recovers", "broken")],
+        [
+            refresh.Step("recovers", "gold", flaky("recovers", 2)),
+            refresh.Step("broken", "gold", flaky("broken", 9)),
+        ],
+        [
+            refresh.Step(f"of_{name}", "mart", flaky(name.upper(), 0), reads=[name])
+            for name in ("recovers", "broken")
+        ],
     ]
     retries = refresh.Retries(attempts=3, first_pause_seconds=0)
-    assert rows_of(refresh.run_steps(lake, phases, retries), "table_name") == [("of_recovers",), ("recovers",)]
+    assert rows_of(refresh.run_steps(lake, phases, retries), "table_name") == [
+        ("of_recovers",),
+        ("recovers",),
+    ]
     assert (tries.count("broken"), tries.count("BROKEN")) == (3, 0)
-    assert rows_of(lake.table("alerts/failed_steps").read(), "table_name") == [("broken",), ("of_broken",)]
+    assert rows_of(lake.table("alerts/failed_steps").read(), "table_name") == [
+        ("broken",),
+        ("of_broken",),
+    ]
     with pytest.raises(refresh.RefreshFailed):
         refresh.run_steps(lake, phases, retries, strict=True)

@@ -32,7 +32,13 @@ def test_matching_equals_comparing_all_pairs_where_near_matches_are_dense(spark,
         return rng.choice([None, " ", *["".join(rng.choices("aBé", k=rng.randrange(2, 6)))] * 8])
 
     leads = [
-        lead(n % 150, day(n), full_name=text(), email=text(), company=rng.choice(["X", "x ", "y", None]))
+        lead(
+            n % 150,
+            day(n),
+            full_name=text(),
+            email=text(),
+            company=rng.choice(["X", "x ", "y", None]),
+        )
         | {"phone": rng.choice([None, "1", "2-", str(n)])}
         for n in range(180)
     ]
@@ -42,11 +48,18 @@ def test_matching_equals_comparing_all_pairs_where_near_matches_are_dense(spark,
 
 
 def test_the_updated_map_equals_a_rebuild(spark, larger_sample):
-    assert_matches(resolution.update_identity_map(spark, larger_sample), "identity_changes", larger_sample)
+    assert_matches(
+        resolution.update_identity_map(spark, larger_sample), "identity_changes", larger_sample
+    )
 
 
 def test_a_new_lead_merges_stored_persons_even_after_a_crash(spark, tables, out, crash):
-    stored = [lead(2, day(0), email="a"), lead(3, day(0), phone="1"), lead(4, day(0), phone="1"), lead(5, day(0))]
+    stored = [
+        lead(2, day(0), email="a"),
+        lead(3, day(0), phone="1"),
+        lead(4, day(0), phone="1"),
+        lead(5, day(0)),
+    ]
     tables.add("leads_raw", *stored)
     resolution.update_identity_map(spark, tables.path, out)
     tables.add("leads_raw", lead(9, day(100), email="a", phone="7"), lead(4, day(100), phone="7"))
@@ -83,7 +96,13 @@ def test_learned_matching_finds_planted_duplicates_despite_a_switchboard(spark,
     ]
     copies = {}
     for n in rng.sample(range(1500), 200):
-        changes = [{}, {"phone": None}, {"email": word()}, {"full_name": people[n]["full_name"] + "z"}, {"company": None}]
+        changes = [
+            {},
+            {"phone": None},
+            {"email": word()},
+            {"full_name": people[n]["full_name"] + "z"},
+            {"company": None},
+        ]
         copies[n] = people[n] | rng.choice(changes)
     tables.add("leads_raw", *[lead(n, day(0), **person) for n, person in enumerate(people)])
     tables.add("leads_raw", *[lead(10_000 + n, day(0), **person) for n, person in copies.items()])
@@ -94,19 +113,31 @@ def test_learned_matching_finds_planted_duplicates_despite_a_switchboard(spark,
     assert len(found & planted) >= 0.9 * len(planted)
     assert len(found & planted) >= 0.6 * len(found)
     assert result.count() < 5 * len(people)
-    weights = dict(rows_of(Lake(spark, tables.path, out).table("models/lead_matching").read(), "field_name", "agreement_weight"))
+    weights = dict(
+        rows_of(
+            Lake(spark, tables.path, out).table("models/lead_matching").read(),
+            "field_name",
+            "agreement_weight",
+        )
+    )
     assert weights["email"] > weights["full_name"] > weights["company"] > 0
 
 
 def test_pattern_counts_equal_those_of_all_pairs(spark):
     rng = random.Random(2)
-    profiles = sorted({tuple(rng.choice(["a", "b", "c", None]) for _ in range(4)) for _ in range(80)}, key=str)
+    profiles = sorted(
+        {tuple(rng.choice(["a", "b", "c", None]) for _ in range(4)) for _ in range(80)}, key=str
+    )
     schema = "full_name string, email string, phone string, company string, n_leads bigint"
-    counts, copies, n_leads = learning.count_patterns(spark.createDataFrame([(*p, 2) for p in profiles], schema))
+    counts, copies, n_leads = learning.count_patterns(
+        spark.createDataFrame([(*p, 2) for p in profiles], schema)
+    )
 
     wanted = np.zeros(16)
     for index, one in enumerate(profiles):
         for other in profiles[:index]:
-            wanted[int("".join("01"[a is not None and a == b] for a, b in zip(one, other)), 2)] += 1
+            wanted[
+                int("".join("01"[a is not None and a == b] for a, b in zip(one, other))[::-1], 2)
+            ] += 1
     assert counts.tolist() == wanted.tolist()
     assert (copies.sum(), n_leads) == (len(profiles), 2 * len(profiles))

@@ -3,12 +3,10 @@
 import pytest
 
 from eventlake.jobs import all_jobs
-from eventlake.plans.ingest import bronze, exports, monitoring, signing, webhooks
+from eventlake.plans.ingest import exports, loading, monitoring, signing, webhooks
 from eventlake.plans.ingest.signing import RETIRED_DEMO_KEY
 from eventlake.sources.lake import Lake
-from eventlake.sources.logs import Log
 from tests.support import (
-    Crash,
     assert_matches,
     at,
     callback,
@@ -45,13 +43,23 @@ def test_signature_verdicts(spark, tables):
     rows = [{"body": "x", "signature": signature} for signature in signatures]
     tables.add("webhook_deliveries", *rows, delivery(""), delivery(None))
     verdicts = [row[-1] for row in rows_of(signing.verify_signatures(spark, tables.path))]
-    assert verdicts == ["valid", "retired_key", "invalid", "unsigned", "unsigned", "valid", "no_payload"]
+    assert verdicts == [
+        "valid",
+        "retired_key",
+        "invalid",
+        "unsigned",
+        "unsigned",
+        "valid",
+        "no_payload",
+    ]
 
 
 def test_a_configured_key_replaces_the_demo_keys_and_stays_out_of_plans(spark, tables, capsys):
     # A secret made up for the test.
     secret = "not-a-real-secret"
-    tables.add("webhook_deliveries", delivery("x", secret), delivery("x"), delivery("x", RETIRED_DEMO_KEY))
+    tables.add(
+        "webhook_deliveries", delivery("x", secret), delivery("x"), delivery("x", RETIRED_DEMO_KEY)
+    )
     spark.conf.set(signing.CURRENT_KEY_SETTING, secret)
     try:
         result = signing.verify_signatures(spark, tables.path)
@@ -59,7 +67,9 @@ def test_a_configured_key_replaces_the_demo_keys_and_stays_out_of_plans(spark, t
         spark.conf.unset(signing.CURRENT_KEY_SETTING)
     assert [row[-1] for row in rows_of(result)] == ["valid", "invalid", "invalid"]
     result.explain("formatted")
-    assert bytes(byte ^ 0x36 for byte in secret.encode()).hex().upper() not in capsys.readouterr().out
+    assert bytes(
+        byte ^ 0x36 for byte in secret.encode()
+    ).hex().upper() not in capsys.readouterr().out
 
 
 def test_every_field_at_fault_is_named_in_order(spark, tables):
@@ -67,8 +77,14 @@ def test_every_field_at_fault_is_named_in_order(spark, tables):
         (callback(leadId=None, extra={"id": "x"}), []),
         (callback(2**63 - 1, scoreDelta=-(2**31), eventType=""), []),
         (delivery("{}"), ["id", "occurredAt", "eventType"]),
-        (callback("1", leadId=1.0, campaignId=[], scoreDelta=2**31), ["id", "leadId", "campaignId", "scoreDelta"]),
-        (callback(2**63, occurredAt="2025-02-29T00:00:00Z", eventType=5), ["id", "occurredAt", "eventType"]),
+        (
+            callback("1", leadId=1.0, campaignId=[], scoreDelta=2**31),
+            ["id", "leadId", "campaignId", "scoreDelta"],
+        ),
+        (
+            callback(2**63, occurredAt="2025-02-29T00:00:00Z", eventType=5),
+            ["id", "occurredAt", "eventType"],
+        ),
         (callback(occurredAt="2025-05-01T09:30:00"), ["occurredAt"]),
         (delivery(callback()["body"] * 2), ["malformed"]),
         (delivery("null"), ["malformed"]),
@@ -90,7 +106,14 @@ def test_an_event_is_stored_once_across_paths_retries_and_tables(spark, tables,
     tables.add("email_events_raw", event(1, at(DATE), "email_open"))
     tables.add("export_files", export("activities", ["Id", "Date"], [2, DATE]))
     late = callback(4, occurredAt="2020-01-01T00:00:00Z", eventType="email_sent")
-    tables.add("webhook_deliveries", callback(1), callback(2), callback(3, leadId=7), callback(3, leadId=8), late)
+    tables.add(
+        "webhook_deliveries",
+        callback(1),
+        callback(2),
+        callback(3, leadId=7),
+        callback(3, leadId=8),
+        late,
+    )
     exports.ingest_bulk_exports(spark, tables.path, out)
     webhooks.ingest_webhooks(spark, tables.path, out)
     tables.add("webhook_deliveries", callback(3, leadId=9), late)
@@ -101,29 +124,32 @@ def test_an_event_is_stored_once_across_paths_retries_and_tables(spark, tables,
         (4, "email_events_raw", None),
     ]
     stored = Lake(spark, tables.path, out).bronze("activities_raw")
-    assert [row.source_id for row in stored.dropna(subset=stored.columns[-3:]).orderBy("source_id").collect()] == [2, 3]
-
-
-def test_a_crash_between_two_bronze_tables_doubles_nothing(spark, tables, out, monkeypatch):
-    tables.add("webhook_deliveries", callback(1), callback(2, eventType="email_open"), delivery("{"))
-    append = Log.append
+    assert [
+        row.source_id
+        for row in stored.dropna(subset=stored.columns[-3:]).orderBy("source_id").collect()
+    ] == [2, 3]
 
-    def fail_on_emails(log, rows):
-        if "email_events_raw" in log.path:
-            raise Crash("simulated crash")
-        append(log, rows)
 
-    with monkeypatch.context() as patch, crashes():
-        patch.setattr(Log, "append", fail_on_emails)
+def test_a_crash_between_two_bronze_tables_doubles_nothing(spark, tables, out, crash):
+    tables.add(
+        "webhook_deliveries", callback(1), callback(2, eventType="email_open"), delivery("{")
+    )
+    crash("email_events_raw")
+    with crashes():
         webhooks.ingest_webhooks(spark, tables.path, out)
     assert rows_of(webhooks.ingest_webhooks(spark, tables.path, out), "source_id") == [(1,), (2,)]
-    letters = bronze.dead_letters(Lake(spark, tables.path, out), "webhook").read()
+    letters = loading.dead_letters(Lake(spark, tables.path, out), "webhook").read()
     assert rows_of(letters, "payload", "reason") == [("{", "malformed")]
 
 
 def test_a_replay_recovers_old_keys_and_quoted_numbers_once(spark, tables, out):
     tables.add("activities_raw", event(2, at(DATE), "form_fill"))
-    letters = [callback("-1", leadId="5"), callback(-1, RETIRED_DEMO_KEY), callback("2"), callback("+3")]
+    letters = [
+        callback("-1", leadId="5"),
+        callback(-1, RETIRED_DEMO_KEY),
+        callback("2"),
+        callback("+3"),
+    ]
     tables.add("webhook_deliveries", *letters, callback(4, "a made-up wrong key"), callback(5))
     for _ in range(2):
         result = webhooks.replay_dead_letters(spark, tables.path, out)
@@ -136,7 +162,9 @@ def test_a_replay_recovers_old_keys_and_quoted_numbers_once(spark, tables, out):
         (False, None, None, None),
     ]
     lake = Lake(spark, tables.path, out)
-    assert rows_of(lake.bronze_loads("activities_raw").read(), "source_id", "lead_id") == [(-1, 5)]
+    assert rows_of(
+        lake.bronze_table("activities_raw").appended(), "source_id", "lead_id"
+    ) == [(-1, 5)]
     still_dead = lake.table("dead_letters/webhook_unrecovered").read()
     assert rows_of(still_dead, "reason") == [("bad_fields",), ("bad_signature",)]
 
@@ -163,22 +191,31 @@ def test_export_records_are_loaded_whole_or_quarantined_with_a_reason(spark, tab
 
     lake = Lake(spark, tables.path, out)
     stored = lake.bronze("campaigns_raw")
-    assert rows_of(stored, "campaign_name", "variants", "program_id") == [('Say "hi",\nplease', ["A", "B"], None)]
+    assert rows_of(stored, "campaign_name", "variants", "program_id") == [
+        ('Say "hi",\nplease', ["A", "B"], None)
+    ]
     assert "/source=export/date=2025-05-01/hour=0/" in stored.first()["_source_path"]
-    assert rows_of(bronze.dead_letters(lake, "export_records").read(), "record_no", "reason") == [
+    assert rows_of(loading.dead_letters(lake, "export_records").read(), "record_no", "reason") == [
         (1, "unknown_entity"),
         (3, "wrong_field_count"),
         (4, "bad_source_id"),
         (5, "bad_event_timestamp"),
         (6, "bad_program_id"),
     ]
-    assert rows_of(bronze.dead_letters(lake, "export_unsigned").read(), "reason") == [("bad_signature",)]
+    assert rows_of(loading.dead_letters(lake, "export_refused").read(), "reason") == [
+        ("bad_signature",)
+    ]
 
 
 def test_new_columns_widen_bronze_raise_alerts_and_stay_out_of_gold(spark, tables, out):
     tables.add("leads_raw", lead(1, at(DATE), notes="kept"))
-    tables.add("export_files", export("leads", ["Id", "Date", "Notes"], [1, DATE, "ignored"], [2, DATE, "new"]))
-    assert rows_of(exports.evolve_lead_schema(spark, tables.path, out), "industry_code") == [(None,)] * 2
+    tables.add(
+        "export_files",
+        export("leads", ["Id", "Date", "Notes"], [1, DATE, "ignored"], [2, DATE, "new"]),
+    )
+    assert rows_of(
+        exports.evolve_lead_schema(spark, tables.path, out), "industry_code"
+    ) == [(None,)] * 2
 
     header = ["Id", "Date", "Shoe Size", "_ingested_at", "Is New"]
     tables.add("export_files", export("leads", header, [3, DATE, 44, "x", "y"]))

@@ -2,37 +2,54 @@
 
 from datetime import date, datetime, timedelta, timezone
 
-from eventlake.plans.marts import access, campaigns, features, freshness, leads
+from eventlake.plans.marts import access, campaigns, features, freshness, leads, training_set
 from eventlake.sources.lake import Lake
 from tests.support import assert_matches, at, crashes, day, event, lead, rows_of
 
 
-def test_a_late_send_takes_an_open_from_another_day_and_other_days_are_not_rewritten(spark, tables, out):
+def test_a_late_send_takes_an_open_from_another_day_and_other_days_are_not_rewritten(
+    spark, tables, out
+):
     sends = [event(1, day(0), "email_sent"), event(2, day(20), "email_sent")]
     tables.add("email_events_raw", *sends, event(3, day(26), "email_open"))
     before = set(campaigns.refresh_engagement_mart(spark, tables.path, out).inputFiles())
     tables.add("email_events_raw", event(4, day(25), "email_sent", _ingested_at=day(200)))
 
     mart = campaigns.refresh_engagement_mart(spark, tables.path, out)
-    assert rows_of(mart, "send_date", "opened") == [(day(n).date(), int(n == 25)) for n in (0, 20, 25)]
+    assert rows_of(mart, "send_date", "opened") == [
+        (day(n).date(), int(n == 25)) for n in (0, 20, 25)
+    ]
     (kept,) = before & set(mart.inputFiles())
     assert "date=2025-01-01" in kept
 
 
-def test_a_changed_lead_leaves_its_group_even_if_the_refresh_crashed_halfway(spark, tables, out, crash):
-    tables.add("data_dictionary", {"field_name": "country", "raw_value": "österreich", "canonical_value": "AT"})
-    tables.add("leads_raw", lead(1, day(0), country="Atlantis"), lead(2, day(0), country=" ÖSTERREICH"))
+def test_a_changed_lead_leaves_its_group_even_if_the_refresh_crashed_halfway(
+    spark, tables, out, crash
+):
+    tables.add(
+        "data_dictionary",
+        {"field_name": "country", "raw_value": "österreich", "canonical_value": "AT"},
+    )
+    tables.add(
+        "leads_raw", lead(1, day(0), country="Atlantis"), lead(2, day(0), country=" ÖSTERREICH")
+    )
     leads.refresh_lead_mart(spark, tables.path, out)
     tables.add("leads_raw", lead(1, day(200), country="Österreich"))
     crash("marts/")
     with crashes():
         leads.refresh_lead_mart(spark, tables.path, out)
-    assert rows_of(leads.refresh_lead_mart(spark, tables.path, out), "country", "n_leads") == [("AT", 2)]
+    assert rows_of(
+        leads.refresh_lead_mart(spark, tables.path, out), "country", "n_leads"
+    ) == [("AT", 2)]
 
 
 def test_training_snapshots_know_only_what_was_loaded(spark, tables, out):
     tick, march = timedelta(microseconds=1), at("2025-03-10")
-    tables.add("leads_raw", lead(1, day(0), lead_status="old"), lead(1, day(1), lead_status="new", _ingested_at=march))
+    tables.add(
+        "leads_raw",
+        lead(1, day(0), lead_status="old"),
+        lead(1, day(1), lead_status="new", _ingested_at=march),
+    )
     tables.add(
         "activities_raw",
         event(1, at("2025-02-01"), "form_fill"),
@@ -43,10 +60,14 @@ def test_training_snapshots_know_only_what_was_loaded(spark, tables, out):
         event(6, at("2025-04-09"), "crm_sync"),
         event(7, at("2025-03-02"), "crm_sync"),
     )
-    assert_matches(features.build_training_set(spark, tables.path, out), "training_set", tables.path)
+    assert_matches(
+        training_set.build_training_set(spark, tables.path, out), "training_set", tables.path
+    )
 
     tables.add("leads_raw", lead(2, day(0)))
-    rerun = features.build_training_set(spark, tables.path, out, first_day="2025-03-05", last_day="2025-03-05")
+    rerun = training_set.build_training_set(
+        spark, tables.path, out, first_day="2025-03-05", last_day="2025-03-05"
+    )
     assert rows_of(rerun.where("lead_id = 2"), "snapshot_date") == [(date(2025, 3, 5),)]
     assert rerun.count() == 32
 
@@ -72,9 +93,14 @@ def test_extracts_hold_no_withheld_column_or_row(spark, tables, out):
         lead(2, day(0), territory="emea", email="no address"),
         lead(3, day(0)),
     )
-    assert rows_of(access.team_row_extract(spark, tables.path, out), "team", "source_id") == [("ai", 2), ("bi", 2)]
+    assert rows_of(access.team_row_extract(spark, tables.path, out), "team", "source_id") == [
+        ("ai", 2),
+        ("bi", 2),
+    ]
     access.team_column_extract(spark, tables.path, out)
-    stored = spark.read.parquet(*Lake(spark, tables.path, out).table("extracts/bi/masked_leads").read().inputFiles())
+    stored = spark.read.parquet(
+        *Lake(spark, tables.path, out).table("extracts/bi/masked_leads").read().inputFiles()
+    )
     assert rows_of(stored) == [(1, None, "***@X.example"), (2, None, "***"), (3, None, None)]
 
 
@@ -82,7 +108,9 @@ def test_a_mart_is_stale_after_thirty_minutes_or_without_a_refresh(spark, tables
     lake = Lake(spark, tables.path, out)
     log = [("fresh", at("11:30:00")), ("stale", at("11:29:59.999")), ("future", at("12:00:01"))]
     refreshes = spark.createDataFrame(log, "mart string, refreshed_at timestamp")
-    report = freshness.report_freshness(lake, refreshes, ["fresh", "stale", "future"], "2025-03-14 12:00")
+    report = freshness.report_freshness(
+        lake, refreshes, ["fresh", "stale", "future"], "2025-03-14 12:00"
+    )
     assert rows_of(report, "mart", "age_seconds", "is_stale") == [
         ("fresh", 1800, False),
         ("future", None, True),
@@ -97,4 +125,6 @@ def test_freshness_follows_the_time_at_which_a_mart_was_published(spark, tables,
     now = freshness.mart_freshness(spark, tables.path, out, marts)
     assert rows_of(now, "mart", "is_stale") == [("lead_counts", True), ("lead_funnel", False)]
     later = (datetime.now(timezone.utc) + timedelta(hours=1)).isoformat()
-    assert rows_of(freshness.mart_freshness(spark, tables.path, out, marts, later), "is_stale") == [(True,)] * 2
+    assert rows_of(
+        freshness.mart_freshness(spark, tables.path, out, marts, later), "is_stale"
+    ) == [(True,)] * 2

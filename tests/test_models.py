@@ -17,7 +17,9 @@ EVENT_TABLES = ["activities_raw", "email_events_raw"]
 def area_under_roc(result, label: str) -> float:
     rows = rows_of(result, label, "score")
     assert all(0 <= score <= 1 for _, score in rows)
-    positives, negatives = [[score for outcome, score in rows if outcome is side] for side in (True, False)]
+    positives, negatives = [
+        [score for outcome, score in rows if outcome is side] for side in (True, False)
+    ]
     wins = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)
     return wins / (len(positives) * len(negatives))
 
@@ -42,8 +44,13 @@ def test_scores_rank_later_outcomes_without_having_seen_them(
     # Without the rows from the cutoff on, and with every other row twice.
     for name in ["leads_raw", *EVENT_TABLES] * 2:
         rows = pq.read_table(f"{larger_sample}/{name}.parquet")
-        tables.add_arrow(name, rows.filter(pc.less(pc.strftime(rows["event_timestamp"], "%Y-%m-%d"), scores.CUTOFF)))
-    assert rows_of(job(spark, tables.path), "lead_id", "score") == rows_of(result, "lead_id", "score")
+        tables.add_arrow(
+            name,
+            rows.filter(pc.less(pc.strftime(rows["event_timestamp"], "%Y-%m-%d"), scores.CUTOFF)),
+        )
+    assert rows_of(job(spark, tables.path), "lead_id", "score") == rows_of(
+        result, "lead_id", "score"
+    )
 
 
 def test_streamed_scores_equal_those_of_the_saved_model_in_batch(spark, larger_sample, tables, out):
@@ -54,8 +61,12 @@ def test_streamed_scores_equal_those_of_the_saved_model_in_batch(spark, larger_s
     assert area_under_roc(result, "converted") >= 0.70
 
     lake = Lake(spark, tables.path, out)
-    in_batch = training.load(lake, "live_propensity").score(behaviour(bronze_events(lake), scores.CUTOFF), scores.CUTOFF)
-    assert dict(rows_of(result, "lead_id", "score")) == pytest.approx(dict(rows_of(in_batch, "lead_id", "score")), abs=1e-6)
+    in_batch = training.load(lake, "live_propensity").score(
+        behaviour(bronze_events(lake), scores.CUTOFF), scores.CUTOFF
+    )
+    assert dict(rows_of(result, "lead_id", "score")) == pytest.approx(
+        dict(rows_of(in_batch, "lead_id", "score")), abs=1e-6
+    )
 
 
 def test_a_lead_is_scored_even_when_there_was_nothing_to_learn_from(spark, tables):

@@ -36,7 +36,10 @@ def skewed_key(rng):
 def test_running_values(spark, rng, request, is_sliced):
     if is_sliced:
         request.getfixturevalue("sliced")
-    rows = [(skewed_key(rng) or 0, n, rng.choice([None, None, rng.randrange(-9, 9)])) for n in range(400)]
+    rows = [
+        (skewed_key(rng) or 0, n, rng.choice([None, None, rng.randrange(-9, 9)]))
+        for n in range(400)
+    ]
     frame = spark.createDataFrame(rows, "key int, n int, value int")
     lines = Timelines(frame, ["key"], ["n"])
     value, n = F.col("value"), F.col("n")
@@ -64,7 +67,9 @@ def test_running_values(spark, rng, request, is_sliced):
 
 def test_a_hot_key_is_cut_into_even_slices_even_at_one_instant(spark):
     rows = spark.range(600_000).select(
-        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"), F.lit(0).alias("time"), "id"
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"),
+        F.lit(0).alias("time"),
+        "id",
     )
     lines = Timelines(rows, ["key"], ["time", "id"])
     sizes = lines.with_slice(rows).groupBy("key", "_slice").count()
@@ -82,7 +87,9 @@ def test_as_of_joins(spark, rng, request, monkeypatch, plan):
     join = as_of.as_of_lookup if "broadcast" in plan else as_of.as_of_join
     result = join(
         spark.createDataFrame(rows, "n int, key int, time timestamp"),
-        spark.createDataFrame([(*k, v) for k, v in versions.items()], "key int, time timestamp, value int"),
+        spark.createDataFrame(
+            [(*k, v) for k, v in versions.items()], "key int, time timestamp, value int"
+        ),
         "key",
         "time",
         "version",
@@ -109,9 +116,12 @@ def test_interval_joins(spark, rng):
     ]
 
     assert rows_of(interval_join(left, right, ["key"], "time", within), "n", "m") == pairs
-    flagged = followed_by(left, right, ["key"], "time", within, any=F.lit(True), even=F.col("m") % 2 == 0)
+    flagged = followed_by(
+        left, right, ["key"], "time", within, any=F.lit(True), even=F.col("m") % 2 == 0
+    )
     assert rows_of(flagged, "n", "any", "even") == [
-        (n, any(a == n for a, _ in pairs), any(a == n and m % 2 == 0 for a, m in pairs)) for n, *_ in events
+        (n, any(a == n for a, _ in pairs), any(a == n and m % 2 == 0 for a, m in pairs))
+        for n, *_ in events
     ]
 
 
@@ -139,7 +149,9 @@ def test_components_of_long_chains_stars_and_random_edges(spark, rng, many_small
     while any(root[a] != root[b] for a, b in edges):
         for a, b in edges:
             root[a] = root[b] = min(root[a], root[b])
-    result = connected_components(spark.createDataFrame(edges * 2, "a bigint, b bigint"), edges_in_memory=40)
+    result = connected_components(
+        spark.createDataFrame(edges * 2, "a bigint, b bigint"), edges_in_memory=40
+    )
     assert rows_of(result) == sorted((node, least) for node, least in root.items() if node != least)
 
 
@@ -157,23 +169,36 @@ def levenshtein(a: str, b: str) -> int:
 
 
 def test_texts_one_edit_apart(spark, rng):
-    rows = [(rng.choice("xy"), "".join(rng.choices("abé😀", k=rng.randrange(5)))) for _ in range(200)]
+    rows = [
+        (rng.choice("xy"), "".join(rng.choices("abé😀", k=rng.randrange(5)))) for _ in range(200)
+    ]
     frame = spark.createDataFrame([*rows, ("x", None), (None, "a")], "block string, text string")
-    wanted = {(g, a, b) for (g, a), (h, b) in itertools.product(rows, rows) if g == h and levenshtein(a, b) == 1}
+    wanted = {
+        (g, a, b)
+        for (g, a), (h, b) in itertools.product(rows, rows)
+        if g == h and levenshtein(a, b) == 1
+    }
     assert rows_of(one_edit_apart(frame, ["block"], "text")) == sorted(wanted)
 
 
 def test_exact_medians(spark, rng, sliced):
     groups = {size: [rng.randrange(30) for _ in range(size)] for size in (1, 2, 3, 4, 50, 201)}
-    frame = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g int, value bigint")
+    frame = spark.createDataFrame(
+        [(g, v) for g, vs in groups.items() for v in vs], "g int, value bigint"
+    )
     assert rows_of(mean_and_median(frame, ["g"], "value")) == [
-        (g, len(vs), pytest.approx(statistics.mean(vs)), statistics.median(vs)) for g, vs in groups.items()
+        (g, len(vs), pytest.approx(statistics.mean(vs)), statistics.median(vs))
+        for g, vs in groups.items()
     ]
 
 
 def test_a_changelog_turns_the_old_state_into_the_new(spark):
-    before = spark.createDataFrame([("a", 1), ("b", 2), (None, None), ("same", None)], "k string, v int")
-    after = spark.createDataFrame([("a", 3), ("c", 4), (None, 5), ("same", None)], "k string, v int")
+    before = spark.createDataFrame(
+        [("a", 1), ("b", 2), (None, None), ("same", None)], "k string, v int"
+    )
+    after = spark.createDataFrame(
+        [("a", 3), ("c", 4), (None, 5), ("same", None)], "k string, v int"
+    )
     assert rows_of(changelog(before, after, ["k"])) == [
         (None, "+U", 5),
         (None, "-U", None),

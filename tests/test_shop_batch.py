@@ -29,7 +29,9 @@ def test_revenue_windows_exclude_their_end_and_cancelled_orders(spark, tables):
 
 def test_revenue_is_exact_to_the_cent(spark, tables):
     amounts = [3899.97] * 3 + [79.99] * 3 + [259.98, 259.98, 129.99]
-    tables.add("shop_orders", *[order("22:12:30", amount=a, category="Electronics") for a in amounts])
+    tables.add(
+        "shop_orders", *[order("22:12:30", amount=a, category="Electronics") for a in amounts]
+    )
     assert rows_of(history.revenue_by_category(spark, tables.path)) == [
         (at("22:12"), "Electronics", 9, 12589.83)
     ]
@@ -38,7 +40,9 @@ def test_revenue_is_exact_to_the_cent(spark, tables):
 def test_one_product_can_fill_the_overall_top_but_not_a_window(spark, tables):
     tables.add("shop_orders", *[order("00:04:30", product_name=name) for name in "XXY"])
     assert rows_of(history.top_products(spark, tables.path)) == [("X", None, 2)] * 5
-    assert rows_of(history.trending_products(spark, tables.path), "window_start", "product_name") == [
+    assert rows_of(
+        history.trending_products(spark, tables.path), "window_start", "product_name"
+    ) == [
         (at(f"00:0{minute}"), name) for minute in range(5) for name in "XY"
     ]
 
@@ -58,7 +62,14 @@ def test_cumulative_revenue_fills_idle_steps_and_resets(spark, tables):
     tables.add("shop_orders", *[order(time, amount=amount) for time, amount in amounts.items()])
     steps = metrics.revenue_per_step(Lake(spark, tables.path).read("shop_orders"))
     totals = metrics.cumulative_revenue(steps, period=timedelta(minutes=3))
-    assert [total for _, total in rows_of(totals, "window_end", "cumulative_revenue")] == [3, 3, 3, 8, 8, 8]
+    assert [total for _, total in rows_of(totals, "window_end", "cumulative_revenue")] == [
+        3,
+        3,
+        3,
+        8,
+        8,
+        8,
+    ]
     with pytest.raises(ValueError, match="whole number of steps"):
         metrics.cumulative_revenue(steps, period=timedelta(seconds=90))
 
@@ -77,21 +88,39 @@ def test_a_cancelled_order_pairs_with_every_add_but_converts_none(spark, tables)
     tables.add("cart_events", cart("00:00"), cart("00:05"), cart("00:05", user=None))
     tables.add("shop_orders", order("00:10", status="cancelled"), order("00:10", user=None))
     assert rows_of(history.cart_conversion(spark, tables.path)) == [("u", "p", 1.0)] * 2
-    assert rows_of(reports.cart_conversion_rate(spark, tables.path), "n_adds", "n_converted") == [(2, 0)] * 2
+    assert rows_of(
+        reports.cart_conversion_rate(spark, tables.path), "n_adds", "n_converted"
+    ) == [(2, 0)] * 2
 
 
 def test_the_conversion_span_includes_both_ends(spark, tables):
     tables.add("pageviews", *[view("00:03:00", user) for user in ("a", "b", "c", "d", None)])
-    times = {"a": "00:13:00", "b": "00:13:00.001", "c": "00:03:00", "d": "00:02:59.999", None: "00:04:00"}
+    times = {
+        "a": "00:13:00",
+        "b": "00:13:00.001",
+        "c": "00:03:00",
+        "d": "00:02:59.999",
+        None: "00:04:00",
+    }
     tables.add("shop_orders", *[order(time, user) for user, time in times.items()])
-    assert rows_of(history.views_without_order(spark, tables.path), "user_id") == [(None,), ("b",), ("d",)]
+    assert rows_of(history.views_without_order(spark, tables.path), "user_id") == [
+        (None,),
+        ("b",),
+        ("d",),
+    ]
 
 
 def test_exactly_twice_or_half_the_baseline_is_no_spike(spark, tables):
     last_minute = {"twice": 2.0, "over": 2.01, "half": 0.5, "under": 0.49}
     steady = [order(f"00:0{minute}", category=name) for minute in range(10) for name in last_minute]
-    tables.add("shop_orders", *steady, *[order("00:10", category=c, amount=a) for c, a in last_minute.items()])
-    assert rows_of(reports.revenue_spikes(spark, tables.path), "category", "baseline", "direction") == [
+    tables.add(
+        "shop_orders",
+        *steady,
+        *[order("00:10", category=c, amount=a) for c, a in last_minute.items()],
+    )
+    assert rows_of(
+        reports.revenue_spikes(spark, tables.path), "category", "baseline", "direction"
+    ) == [
         ("over", 1.0, "spike"),
         ("under", 1.0, "drop"),
     ]
@@ -99,8 +128,12 @@ def test_exactly_twice_or_half_the_baseline_is_no_spike(spark, tables):
 
 def test_lag_looks_at_simultaneous_arrivals_too(spark, tables):
     arrival = {"received_at": at("01:00")}
-    tables.add("pageviews", *[view(time, **arrival) for time in ("00:00:10", "00:00:05", "00:00:04.999")])
-    assert rows_of(traffic.late_event_audit(spark, tables.path)) == [("pageviews", at("01:00"), 3, 2, 1, 5001)]
+    tables.add(
+        "pageviews", *[view(time, **arrival) for time in ("00:00:10", "00:00:05", "00:00:04.999")]
+    )
+    assert rows_of(traffic.late_event_audit(spark, tables.path)) == [
+        ("pageviews", at("01:00"), 3, 2, 1, 5001)
+    ]
 
 
 def test_empty_streams_have_no_share(spark, tables):
@@ -145,11 +178,16 @@ def test_buyer_estimates_merge_across_batches(spark, larger_sample, tables):
 
 def test_latency_percentiles_are_within_half_a_percent_in_rank(spark, larger_sample):
     result = traffic.approx_delivery_latency(spark, larger_sample).toArrow().to_pylist()
-    exact = {(r["stream_name"], r["received_hour"]): r["delays_ms"] for r in expected("delivery_delays", larger_sample)}
+    exact = {
+        (r["stream_name"], r["received_hour"]): r["delays_ms"]
+        for r in expected("delivery_delays", larger_sample)
+    }
     assert len(result) == len(exact)
     for row in result:
         delays = exact[row["stream_name"], row["received_hour"]]
-        assert (row["n_events"], row["n_over_target"]) == (len(delays), sum(d >= 10_000 for d in delays))
+        assert (row["n_events"], row["n_over_target"]) == (
+            len(delays), sum(d >= 10_000 for d in delays)
+        )
         for name, quantile in traffic.QUANTILES.items():
             lowest = max(math.floor((quantile - 0.005) * len(delays)), 1)
             highest = min(math.ceil((quantile + 0.005) * len(delays)), len(delays))

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from eventlake.jobs import all_jobs
-from eventlake.plans.shop import conversions, customers, publishing, topics, watermarked
+from eventlake.plans.shop import conversions, customers, publishing, thresholds, topics, watermarked
 from eventlake.plans.shop.history import revenue_by_category
 from eventlake.sources.kafka import as_messages
 from eventlake.sources.lake import Lake
@@ -46,7 +46,9 @@ def test_every_message_gets_the_first_outcome_that_applies(spark, tables):
         (message({"quantity": None, "amount": 3, "Amount": "x", "user_id": 7}), "ok"),
     ]
     tables.add("shop_messages", *[row for row, _ in cases])
-    result = rows_of(topics.ingest_shop_topics(spark, tables.path), "message_id", "outcome", "user_id", "amount")
+    result = rows_of(
+        topics.ingest_shop_topics(spark, tables.path), "message_id", "outcome", "user_id", "amount"
+    )
     assert [row[1] for row in result] == [outcome for _, outcome in cases]
     assert result[-1][2:] == ("7", 3.0)
 
@@ -62,16 +64,22 @@ def test_typed_tables_feed_the_other_jobs_and_quarantine_keeps_payloads(spark, t
 def test_kafka_records_decode_like_stored_messages(spark):
     payload = message({"order_id": "o1"})["payload"].encode()
     schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
-    records = spark.createDataFrame([("shop.orders", part, 5, at("19:06"), payload) for part in (0, 1)], schema)
+    records = spark.createDataFrame(
+        [("shop.orders", part, 5, at("19:06"), payload) for part in (0, 1)], schema
+    )
     orders = topics.decode_topic(as_messages(records), topics.ORDERS)
     assert rows_of(orders, "order_id", "message_id") == [("o1", 5), ("o1", 2**48 + 5)]
 
 
 def test_an_alert_waits_for_both_streams_and_yields_to_a_late_order(spark, tables, out):
     def alerts():
-        return rows_of(conversions.stream_abandoned_carts(spark, tables.path, out, ONGOING), "user_id")
+        return rows_of(
+            conversions.stream_abandoned_carts(spark, tables.path, out, ONGOING), "user_id"
+        )
 
-    tables.add("cart_events", cart("10:55", "a"), cart("10:55", "b"), cart("12:00", "c", action="other"))
+    tables.add(
+        "cart_events", cart("10:55", "a"), cart("10:55", "b"), cart("12:00", "c", action="other")
+    )
     tables.add("shop_orders", order("11:05:05", "x"))
     assert alerts() == []
     tables.add("shop_orders", order("12:00", "x", status="cancelled"))
@@ -93,7 +101,7 @@ def test_a_session_is_emitted_when_idle_and_a_late_view_bridges_two(spark, table
 
 def test_late_orders_move_and_undo_crossings(spark, tables, out):
     def crossings():
-        return rows_of(customers.stream_spend_thresholds(spark, tables.path, out))
+        return rows_of(thresholds.stream_spend_thresholds(spark, tables.path, out))
 
     tables.add("shop_orders", order("09:00", amount=500.0), order("11:00", amount=600.0))
     assert crossings() == [("u", 500, at("09:00"), 500.0), ("u", 1000, at("11:00"), 1100.0)]
@@ -113,7 +121,9 @@ def test_only_changed_results_are_sent_and_the_keyed_table_agrees(spark, tables,
     result = publishing.publish_results(spark, tables.path, out, Pace(files_per_batch=1), [copy])
 
     assert rows_of(result, "category", "n_events") == [(None, 1), (odd, 2)]
-    assert rows_of(Lake(spark, tables.path, out).table("shop/minute_results").read().drop("revision")) == rows_of(result)
+    assert rows_of(
+        Lake(spark, tables.path, out).table("shop/minute_results").read().drop("revision")
+    ) == rows_of(result)
     assert spark.read.json(str(tmp_path / "sent")).count() == 3
 
 
@@ -149,7 +159,9 @@ def test_a_watermarked_join_finds_partners_from_an_earlier_run(spark, tables, ou
     tables.add("shop_orders", order("10:06", "x"))
     assert rows_of(watermarked.closed_cart_conversion(spark, tables.path, out)) == []
     tables.add("shop_orders", order("10:15", amount=9.0))
-    assert rows_of(watermarked.closed_cart_conversion(spark, tables.path, out)) == [("u", "p", 9.0)] * 2
+    assert rows_of(watermarked.closed_cart_conversion(spark, tables.path, out)) == [
+        ("u", "p", 9.0)
+    ] * 2
 
 
 def test_a_window_closes_five_seconds_past_its_end_and_is_never_revised(spark, tables, out):
@@ -160,7 +172,9 @@ def test_a_window_closes_five_seconds_past_its_end_and_is_never_revised(spark, t
     tables.add("shop_orders", order("00:00:10", amount=1.0), order("00:01:04.999", amount=2.0))
     assert closed() == []
     # A cancelled order moves time on like any other.
-    tables.add("shop_orders", order("00:00:59.999", amount=4.0), order("00:01:05", status="cancelled"))
+    tables.add(
+        "shop_orders", order("00:00:59.999", amount=4.0), order("00:01:05", status="cancelled")
+    )
     assert closed() == [(at("00:00"), 5.0)]
     tables.add("shop_orders", order("00:00:12", amount=8.0), order("00:05:00"))
     assert closed() == [(at("00:00"), 5.0), (at("00:01"), 2.0)]

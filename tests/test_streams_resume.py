@@ -37,7 +37,9 @@ FILE_STREAMS = [
 ]
 
 
-@pytest.mark.parametrize(("job", "name", "inputs"), TABLE_STREAMS, ids=[s[0] for s in TABLE_STREAMS])
+@pytest.mark.parametrize(
+    ("job", "name", "inputs"), TABLE_STREAMS, ids=[s[0] for s in TABLE_STREAMS]
+)
 def test_late_rows_count_once_after_a_crash(spark, sample, tables, out, crash, job, name, inputs):
     tables.add_share(sample, inputs, 0, of=2)
     JOBS[job](spark, tables.path, out, Pace(more_to_come=True))

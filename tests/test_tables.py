@@ -20,7 +20,9 @@ def frame(spark, *rows):
 def test_a_failed_write_leaves_the_last_good_version_and_bookmarks(spark, out):
     Table(spark, out).overwrite(frame(spark, ("a", 1)), place=1)
     with pytest.raises(Exception, match="boom"):
-        Table(spark, out).overwrite(frame(spark, ("b", 2)).where(F.raise_error("boom").isNull()), place=2)
+        Table(spark, out).overwrite(
+            frame(spark, ("b", 2)).where(F.raise_error("boom").isNull()), place=2
+        )
     reopened = Table(spark, out)
     assert (rows_of(reopened.read()), reopened.bookmark("place")) == ([("a", 1)], 1)
 
