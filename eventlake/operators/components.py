@@ -85,4 +85,6 @@ def _contract(links: DataFrame, edges_in_memory: int) -> DataFrame:
                 held = [stars(edges[is_last_node])]
         yield as_batch(stars(np.concatenate(held)))
 
-    return links.sortWithinPartitions("node").mapInArrow(contract, "node bigint, root bigint")
+    # In a fixed order, a task that is run again after a lost executor yields the same edges.
+    in_order = links.sortWithinPartitions("node", "root")
+    return in_order.mapInArrow(contract, "node bigint, root bigint")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import slot_of
-from eventlake.operators.joins import look_up
+from eventlake.operators.joins import look_up, never_broadcast
 
 
 def followed_by(
@@ -71,7 +71,7 @@ def interval_join(
     if condition is not None:
         is_match.append(condition)
     left = events.withColumn("_slot", slot_of(time, within))
-    return left.join(right, is_match, how).drop("_slot", *renamed.values())
+    return left.join(never_broadcast(right), is_match, how).drop("_slot", *renamed.values())
 
 
 def _in_both_slots(

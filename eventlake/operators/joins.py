@@ -18,6 +18,11 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.hint("rebalance")
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Mark a join side that was exploded, whose size Spark estimates as if it were not."""
+    return side if side.isStreaming else side.hint("merge")
+
+
 def look_up(
     rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.operators.joins import never_broadcast
+
 
 def one_edit_apart(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """``(*block, text, neighbour)`` for all texts of a block at Levenshtein distance 1, both ways.
@@ -24,7 +26,7 @@ def one_edit_apart(rows: DataFrame, block: Sequence[str], text: str) -> DataFram
     forms = positions.select(*block, text, F.xxhash64(*block, shortened).alias("_form"))
 
     renamed = {name: f"_other_{name}" for name in block} | {text: "neighbour"}
-    met = forms.join(forms.withColumnsRenamed(renamed), "_form")
+    met = forms.join(never_broadcast(forms.withColumnsRenamed(renamed)), "_form")
     same_block = F.struct(*block) == F.struct(*[F.col(renamed[name]).alias(name) for name in block])
     is_near = (value != F.col("neighbour")) & (F.levenshtein(value, F.col("neighbour"), 1) == 1)
     return met.where(same_block & is_near).select(*block, text, "neighbour").distinct()

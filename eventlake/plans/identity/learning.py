@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators.joins import look_up, null_safe_join
+from eventlake.operators.joins import look_up, never_broadcast, null_safe_join
 from eventlake.operators.near_match import one_edit_apart
 from eventlake.plans.identity import match_model
 from eventlake.plans.identity.match_model import ALL_AGREE, FIELDS, PATTERNS, MatchModel
@@ -116,7 +116,7 @@ def _blocked_pairs(distinct: DataFrame, blocks: Sequence[int]) -> DataFrame:
 
     pattern = _pattern(lambda name: F.col(name) == F.col(f"other_{name}"))
     is_pair = (F.col("first_id") < F.col("other_first_id")) & _has(pattern, F.col("block"))
-    pairs = members.join(others, ["block", "bucket"]).where(is_pair)
+    pairs = members.join(never_broadcast(others), ["block", "bucket"]).where(is_pair)
     return pairs.select("first_id", "other_first_id", pattern).distinct()
 
 

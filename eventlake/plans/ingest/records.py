@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -22,6 +24,7 @@ INTEGER_COLUMNS = {
 }
 
 LIST_SEPARATOR = r"\|"
+CHUNK_RECORDS = 1000
 
 
 def export_records(files: DataFrame) -> DataFrame:
@@ -32,22 +35,19 @@ def export_records(files: DataFrame) -> DataFrame:
     the record has as many fields as the header.
     """
     envelope = [name for name in files.columns if name != "payload"]
-    lines = F.col("_lines")
-    split = files.select(*envelope, evaluated_once(split_records(F.col("payload"))).alias("_lines"))
-    headed = split.withColumn("header", F.transform(split_fields(F.get(lines, 0)), _column_name))
-    records = headed.select(
+    records = _in_chunks(files, envelope).select(
+        *envelope, "header", "_skipped", F.posexplode("_chunk").alias("_index", "record")
+    )
+    fielded = records.withColumn("fields", evaluated_once(split_fields(F.col("record"))))
+    return fielded.select(
         *envelope,
         "header",
-        F.posexplode(F.slice(lines, 2, F.size(lines))).alias("_index", "record"),
+        "record",
+        "fields",
+        (F.col("_skipped") + F.col("_index") + 1).cast(LONG).alias("record_no"),
+        F.when(_is_complete(), value_of("source_id", LONG)).alias("source_id"),
+        F.when(_is_complete(), value_of("event_timestamp", TIME)).alias("event_timestamp"),
     )
-    fielded = records.withColumn("fields", evaluated_once(split_fields(F.col("record"))))
-    return fielded.withColumns(
-        {
-            "record_no": F.col("_index").cast("bigint") + 1,
-            "source_id": F.when(_is_complete(), value_of("source_id", LONG)),
-            "event_timestamp": F.when(_is_complete(), value_of("event_timestamp", TIME)),
-        }
-    ).drop("_index")
 
 
 def value_of(name: str, kind: DataType = TEXT) -> Column:
@@ -74,6 +74,21 @@ def record_fault() -> Column:
     return fault
 
 
+def _in_chunks(files: DataFrame, envelope: Sequence[str]) -> DataFrame:
+    """The files' header and records, in chunks that spread one very large file over many tasks."""
+    lines = F.col("_lines")
+    split = files.select(*envelope, evaluated_once(split_records(F.col("payload"))).alias("_lines"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(lines) - 2, F.lit(0)), F.lit(CHUNK_RECORDS))
+    chunks = F.transform(starts, lambda skipped: F.slice(lines, skipped + 2, CHUNK_RECORDS))
+    header = F.transform(split_fields(F.get(lines, 0)), _column_name)
+    return (
+        split.select(*envelope, header.alias("header"), lines)
+        .select(*envelope, "header", F.posexplode(chunks).alias("_number", "_chunk"))
+        .withColumn("_skipped", F.col("_number") * CHUNK_RECORDS)
+        .hint("rebalance", "payload_id", "_skipped")
+    )
+
+
 def _is_complete() -> Column:
     return (F.array_size("fields") == F.array_size("header")).eqNullSafe(True)
 

@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.operators.expectations import require_key
 from eventlake.plans.gold.activities import canonical_activities
@@ -128,7 +129,7 @@ def run_steps(
     lake: Lake, phases: Sequence[Sequence[Step]], retries: Retries = Retries(), strict: bool = False
 ) -> DataFrame:
     """Run the phases in turn, and the steps of each side by side. Log what came of every step."""
-    published, failed = [], []
+    started_at, published, failed = datetime.now(timezone.utc), [], []
 
     def run(step: Step) -> None:
         missing = sorted(set(step.reads) & {table for table, *_ in failed})
@@ -147,12 +148,12 @@ def run_steps(
     run_log = no_rows(lake.spark, RUN_LOG)
     if published:
         run_log = run_log.union(literal_rows(lake.spark, RUN_LOG.names, published))
-    lake.table("logs/refreshes").append(run_log)
+    stored = lake.table("logs/refreshes").append(run_log).read()
     if failed:
         lake.table("alerts/failed_steps").append(literal_rows(lake.spark, FAILURES.names, failed))
         if strict:
             raise RefreshFailed(f"Not refreshed: {', '.join(table for table, *_ in failed)}")
-    return run_log
+    return stored.where(F.col("finished_at") >= F.lit(started_at))
 
 
 def _with_retries(step: Step, retries: Retries) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import HOUR, micros
+from eventlake.operators.changelog import changelog
 from eventlake.operators.sessions import merge_sessions, sessionize
 from eventlake.plans.shop import metrics
 from eventlake.plans.shop.topics import ORDERS, decode_topic
@@ -44,6 +45,32 @@ def stream_topic_spend(
     return _keep_lifetime_spend(lake, "topic_spend", decode_topic(messages, ORDERS), pace)
 
 
+def stream_spend_changelog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Append how every micro-batch changed the users' lifetime totals, as retractions and updates.
+
+    A new user gives ``+I``; a known one gives ``-U`` with the old totals and ``+U`` with the new.
+    A consumer that aggregates further, such as users per spend band, can then undo the old row.
+    """
+    lake = Lake(spark, data_dir, out_dir)
+    totals = lake.keyed_table("state/spend_changelog", "user_id")
+    changes = lake.table("shop/spend_changelog")
+
+    def log_and_upsert(after: DataFrame, batch: int) -> None:
+        # The log goes first, while the totals still show the state before this batch.
+        if not is_applied(changes, batch):
+            before = totals.read_keys(after) if totals.exists else after.limit(0)
+            logged = changelog(before, after, ["user_id"])
+            changes.append(logged.withColumn("batch", F.lit(batch).cast("bigint")), batch=batch)
+        totals.upsert(after, batch=batch)
+
+    updates = metrics.lifetime_spend(lake.stream("shop_orders", **pace.options))
+    handle = write_once(totals, log_and_upsert)
+    for_each_batch(updates, handle, lake.checkpoint("spend_changelog"), pace, "update")
+    return changes.read()
+
+
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -164,6 +164,12 @@ def closed_views_without_order(
     return _append(lake, "views_without_order", alerts, pace)
 
 
+def create_stream_views(lake: Lake, pace: Pace = CATCH_UP) -> None:
+    """Make the three watermarked streams available to ``spark.sql`` under their table names."""
+    for table in ("shop_orders", "cart_events", "pageviews"):
+        _events(lake, table, pace).createOrReplaceTempView(table)
+
+
 def with_watermark(events: DataFrame, filtered: Sequence[str] = _FILTERED) -> DataFrame:
     """``events`` with a watermark that every one of them advances.
 

@@ -19,13 +19,18 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SETTINGS = {
+# Results depend on these.
+REQUIRED_SETTINGS = {
     # Windows, dates and folder names are all defined in UTC.
     "spark.sql.session.timeZone": "UTC",
-    # The default, INT96, has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a name is still an object; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Only speed depends on these, so a session's own choices are left alone.
+PREFERRED_SETTINGS = {
+    # The default, INT96, has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hot join keys and hot output partitions are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -45,8 +50,11 @@ SETTINGS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on."""
-    for name, value in SETTINGS.items():
+    for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -12,7 +12,7 @@ from eventlake.sources.bronze import Bronze
 from eventlake.sources.files import Files
 from eventlake.sources.layout import Periods, by_day
 from eventlake.sources.logs import Log
-from eventlake.sources.schemas import SCHEMAS
+from eventlake.sources.schemas import PAYLOAD_TABLES, SCHEMAS
 from eventlake.sources.tables import KeyedTable, Table
 
 
@@ -30,15 +30,20 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """An input table, with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._input(name))
+        return self._spread(name, self.spark.read.schema(SCHEMAS[name]).parquet(self._input(name)))
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """An input table as a stream that starts at its earliest file."""
-        path = self._input(name)
-        if Files(self.spark, path).is_file(path):
-            # A file stream accepts a folder or a pattern, but not the path of one file.
-            path = f"{self.data_dir}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+        # A file stream accepts a folder or a pattern, but not the path of one file.
+        is_file = self._is_one_file(name)
+        path = f"{self.data_dir}/{{{name}.parquet}}" if is_file else self._input(name)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
+        return self._spread(name, reader.parquet(path))
+
+    def create_views(self, *names: str) -> None:
+        """Make input tables, or all of them, available to ``spark.sql`` under their names."""
+        for name in names or SCHEMAS:
+            self.read(name).createOrReplaceTempView(name)
 
     def bronze_table(self, name: str) -> Bronze:
         return Bronze(
@@ -78,3 +83,12 @@ class Lake:
 
     def _input(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
+
+    def _is_one_file(self, name: str) -> bool:
+        return Files(self.spark, self.data_dir).is_file(self._input(name))
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Payloads cost far more to decode than to move, and one file may be a single task."""
+        if name in PAYLOAD_TABLES and self._is_one_file(name):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
+        return rows

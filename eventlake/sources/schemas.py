@@ -92,6 +92,9 @@ SCHEMAS = {
 
 EVENT_TABLES = ("activities_raw", "email_events_raw")
 
+# Tables of undecoded text. Each starts with a unique id.
+PAYLOAD_TABLES = ("shop_messages", "webhook_deliveries", "export_files")
+
 # Where an appended row came from: its delivery or file, its position there, and its load.
 LINEAGE = struct(_payload_id=LONG, _record_no=LONG, _load_no=LONG)
 

@@ -59,9 +59,12 @@ class Tables:
     def add_arrow(self, name: str, rows: pa.Table) -> None:
         number = next(self._numbers)
         file = Path(self.path, f"{name}.parquet", f"{number:04d}.parquet")
-        pq.write_table(rows, file)
+        # A running stream must not see the file before it is whole.
+        draft = file.with_name(f".{file.name}")
+        pq.write_table(rows, draft)
         # A file stream takes files in order of their modification time.
-        os.utime(file, (1_750_000_000 + number, 1_750_000_000 + number))
+        os.utime(draft, (1_750_000_000 + number, 1_750_000_000 + number))
+        draft.rename(file)
 
     def add_share(self, source: str, names, share: int, of: int) -> None:
         """Add every ``of``-th row of some tables. Later shares are therefore full of late rows."""

@@ -3,7 +3,7 @@
 import pytest
 
 from eventlake.jobs import all_jobs
-from eventlake.plans.ingest import exports, loading, monitoring, signing, webhooks
+from eventlake.plans.ingest import exports, loading, monitoring, records, signing, webhooks
 from eventlake.plans.ingest.signing import RETIRED_DEMO_KEY
 from eventlake.sources.lake import Lake
 from tests.support import (
@@ -207,6 +207,20 @@ def test_export_records_are_loaded_whole_or_quarantined_with_a_reason(spark, tab
     ]
 
 
+def test_records_keep_their_numbers_across_chunks(spark, tables, monkeypatch):
+    monkeypatch.setattr(records, "CHUNK_RECORDS", 3)
+    sizes = (0, 1, 2, 3, 4, 7)
+    files = [
+        export("leads", ["Id", "Date"], *[[n + 1, DATE] for n in range(size)]) for size in sizes
+    ]
+    tables.add("export_files", *files, export("leads"))
+    split = records.export_records(
+        signing.export_payloads(Lake(spark, tables.path).read("export_files"))
+    )
+    numbers = [row[1:] for row in rows_of(split, "payload_id", "record_no", "source_id")]
+    assert numbers == [(n + 1, n + 1) for size in sizes for n in range(size)]
+
+
 def test_new_columns_widen_bronze_raise_alerts_and_stay_out_of_gold(spark, tables, out):
     tables.add("leads_raw", lead(1, at(DATE), notes="kept"))
     tables.add(

@@ -1,17 +1,27 @@
 """When the shop's streams emit, withdraw and drop results."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from eventlake.jobs import all_jobs
-from eventlake.plans.shop import conversions, customers, publishing, thresholds, topics, watermarked
-from eventlake.plans.shop.history import revenue_by_category
+from eventlake.plans.shop import (
+    conversions,
+    customers,
+    publishing,
+    streams,
+    thresholds,
+    topics,
+    watermarked,
+)
+from eventlake.plans.shop.history import lifetime_spend, revenue_by_category
 from eventlake.sources.kafka import as_messages
 from eventlake.sources.lake import Lake
 from eventlake.streaming.destinations import Destination
-from eventlake.streaming.runner import Pace
-from tests.support import assert_matches, at, cart, order, rows_of, view
+from eventlake.streaming.runner import Pace, await_all, to_folder
+from tests.support import assert_matches, at, cart, crashes, order, rows_of, view
 
 ONGOING = Pace(more_to_come=True)
 
@@ -113,6 +123,60 @@ def test_late_orders_move_and_undo_crossings(spark, tables, out):
     assert crossings() == [("u", 500, at("08:00"), 700.0), ("u", 1000, at("09:00"), 1200.0)]
 
 
+def test_applying_the_changelog_gives_the_current_totals(spark, sample, tables, out, crash):
+    for share in range(3):
+        tables.add_share(sample, ["shop_orders"], share, of=3)
+    crash(after=True)
+    with crashes():
+        customers.stream_spend_changelog(spark, tables.path, out, Pace(files_per_batch=1))
+    log = customers.stream_spend_changelog(spark, tables.path, out, Pace(files_per_batch=1))
+
+    state, ops = {}, set()
+    for row in sorted(log.collect(), key=lambda row: (row.batch, row.op != "-U")):
+        totals = (row.lifetime_orders, row.lifetime_spend)
+        ops.add(row.op)
+        if row.op == "-U":
+            assert state.pop(row.user_id) == totals
+        else:
+            assert state.setdefault(row.user_id, totals) is totals
+    assert ops == {"+I", "-U", "+U"}
+    assert state == {user: tuple(rest) for user, *rest in lifetime_spend(spark, sample).collect()}
+
+
+def test_a_live_job_picks_up_new_files_until_it_is_stopped(spark, tables, out):
+    def revenue_becomes(wanted: float) -> bool:
+        for _ in range(120):
+            table = Lake(spark, tables.path, out).table("shop/revenue_by_category")
+            if table.exists and rows_of(table.read(), "total_revenue") == [(wanted,)]:
+                return True
+            time.sleep(0.5)
+        return False
+
+    with ThreadPoolExecutor(1) as pool:
+        live = Pace(interval="1 second")
+        running = pool.submit(streams.stream_revenue_by_category, spark, tables.path, out, live)
+        try:
+            for total in (1.0, 2.0):
+                tables.add("shop_orders", order("10:00", amount=1.0))
+                assert revenue_becomes(total)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "num_orders") == [(2,)]
+
+
+def test_tables_and_streams_can_be_queried_in_sql(spark, tables, out):
+    tables.add("pageviews", view("10:00"), view("10:00:30"), view("10:05"))
+    lake = Lake(spark, tables.path, out)
+    text = "SELECT window.start, count(*) n FROM pageviews GROUP BY window(event_time, '1 minute')"
+    lake.create_views()
+    assert rows_of(spark.sql(text)) == [(at("10:00"), 2), (at("10:05"), 1)]
+
+    watermarked.create_stream_views(lake)
+    await_all([to_folder(spark.sql(text), lake.path("own"), lake.checkpoint("own"), Pace())])
+    assert rows_of(spark.read.parquet(lake.path("own"))) == [(at("10:00"), 2)]
+
+
 def test_only_changed_results_are_sent_and_the_keyed_table_agrees(spark, tables, out, tmp_path):
     odd = ' "Café" '
     tables.add("pageviews", view("10:00", category=odd), view("10:00", category=None))
