@@ -4,29 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.operators.joins import never_broadcast
-
 
 def one_edit_apart(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """``(*block, text, neighbour)`` for all texts of a block at Levenshtein distance 1, both ways.
 
-    Two such texts become equal when at most one character is deleted from each, so they meet in
-    an equi-join on those shortened forms (Bocek et al., "Fast Similarity Search in Large
-    Dictionaries", 2007). Only distinct texts take part. A form is therefore shared by at most
-    length times alphabet texts, however large the block is and however often a text occurs.
+    Two such texts become equal when at most one character is deleted from each, so they meet under
+    one of those shortened forms (Bocek et al., "Fast Similarity Search in Large Dictionaries",
+    2007). Only distinct texts take part. A form is therefore shared by at most length times
+    alphabet texts, however large the block is and however often a text occurs.
     """
     value, skipped = F.col(text), F.col("_skipped")
     texts = rows.select(*block, text).dropna().distinct()
     # Skipping the position after the end yields the text itself.
     positions = texts.withColumn("_skipped", F.explode(F.sequence(F.lit(1), F.length(value) + 1)))
     shortened = F.concat(F.left(value, skipped - 1), F.substr(value, skipped + 1))
-    forms = positions.select(*block, text, F.xxhash64(*block, shortened).alias("_form"))
-
-    renamed = {name: f"_other_{name}" for name in block} | {text: "neighbour"}
-    met = forms.join(never_broadcast(forms.withColumnsRenamed(renamed)), "_form")
-    same_block = F.struct(*block) == F.struct(*[F.col(renamed[name]).alias(name) for name in block])
-    is_near = (value != F.col("neighbour")) & (F.levenshtein(value, F.col("neighbour"), 1) == 1)
-    return met.where(same_block & is_near).select(*block, text, "neighbour").distinct()
+    forms = positions.select(*block, text, F.xxhash64(shortened).alias("_form"))
+
+    # Nearly all forms belong to a single text. They are dropped before any list is built.
+    group = ["_form", *block]
+    shared = forms.withColumn("_n", F.count("*").over(Window.partitionBy(group))).where("_n > 1")
+    met = shared.groupBy(group).agg(F.collect_set(text).alias("_texts"))
+    pairs = met.withColumn(text, F.explode("_texts")).withColumn("neighbour", F.explode("_texts"))
+    is_near = F.levenshtein(value, F.col("neighbour"), 1) == 1
+    return pairs.where(is_near).select(*block, text, "neighbour").distinct()

@@ -14,7 +14,7 @@ from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_hour
 from eventlake.sources.tables import Table
 from eventlake.streaming import clock
-from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied, write_once
+from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied, write_each_result
 
 
 def stream_lifetime_spend(
@@ -66,8 +66,8 @@ def stream_spend_changelog(
         totals.upsert(after, batch=batch)
 
     updates = metrics.lifetime_spend(lake.stream("shop_orders", **pace.options))
-    handle = write_once(totals, log_and_upsert)
-    for_each_batch(updates, handle, lake.checkpoint("spend_changelog"), pace, "update")
+    checkpoint = lake.checkpoint("spend_changelog")
+    write_each_result(updates, "update", totals, log_and_upsert, checkpoint, pace)
     return changes.read()
 
 
@@ -108,6 +108,6 @@ def ended_sessions(sessions: Table) -> DataFrame:
 def _keep_lifetime_spend(lake: Lake, name: str, orders: DataFrame, pace: Pace) -> DataFrame:
     """The totals live in the state store, and each batch writes only the users that changed."""
     totals = lake.keyed_table(f"shop/{name}", "user_id")
-    handle = write_once(totals, totals.upsert)
-    for_each_batch(metrics.lifetime_spend(orders), handle, lake.checkpoint(name), pace, "update")
+    updates = metrics.lifetime_spend(orders)
+    write_each_result(updates, "update", totals, totals.upsert, lake.checkpoint(name), pace)
     return totals.read()

@@ -23,9 +23,9 @@ from eventlake.streaming.runner import (
     CATCH_UP,
     Pace,
     await_all,
-    for_each_batch,
+    state_partitions,
     to_folder,
-    write_once,
+    write_each_result,
 )
 
 # The columns that the metrics filter on.
@@ -89,18 +89,15 @@ def closed_trending_products(
 ) -> DataFrame:
     """Append the five most ordered products of each sliding five-minute window when it closes."""
     lake = Lake(spark, data_dir, out_dir)
-    counts = metrics.sliding_order_counts(
-        metrics.orders_per_step(_events(lake, "shop_orders", pace))
-    )
+    steps = metrics.orders_per_step(_events(lake, "shop_orders", pace))
     table = lake.table("closed/trending_products")
 
     # A stream cannot be ranked, but all rows of a window close in the same micro-batch.
     def append_top(closed: DataFrame, **bookmarks) -> None:
         table.append(metrics.trending_products(closed), **bookmarks)
 
-    for_each_batch(
-        counts, write_once(table, append_top), lake.checkpoint("closed/trending_products"), pace
-    )
+    counts, checkpoint = metrics.sliding_order_counts(steps), lake.checkpoint("closed/trending")
+    write_each_result(counts, "append", table, append_top, checkpoint, pace)
     return table.read()
 
 
@@ -187,5 +184,7 @@ def _events(lake: Lake, table: str, pace: Pace) -> DataFrame:
 
 def _append(lake: Lake, name: str, result: DataFrame, pace: Pace) -> DataFrame:
     folder = lake.path(f"closed/{name}")
-    await_all([to_folder(result, folder, lake.checkpoint(f"closed/{name}"), pace)])
+    with state_partitions(lake.spark):
+        query = to_folder(result, folder, lake.checkpoint(f"closed/{name}"), pace)
+    await_all([query])
     return lake.spark.read.schema(result.schema).parquet(folder)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlake.session import cached, no_rows
+from eventlake.session import cached, is_single_machine, no_rows
 from eventlake.sources.files import Files
 from eventlake.sources.tables import KeyedTable, Table
 
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -44,33 +47,42 @@ CATCH_UP = Pace()
 LIVE = Pace(interval="30 seconds")
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries to end. If one fails, stop the others and raise."""
-    try:
-        waiting = list(queries)
-        while waiting:
-            waiting = [query for query in waiting if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
+def to_folder(
+    stream: DataFrame, path: str, checkpoint: str, pace: Pace, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
+    """Append a stream to Parquet through Spark's file sink, which writes every row exactly once."""
+    writer = stream.writeStream.format("parquet").option("path", path)
+    return pace.start(writer.partitionBy(*partition_by) if partition_by else writer, checkpoint)
+
+
+def for_each_batch(stream: DataFrame, handle: Handler, checkpoint: str, pace: Pace) -> None:
+    """Run ``handle`` on every micro-batch. After a failure it gets the last one again."""
+    await_all([pace.start(stream.writeStream.foreachBatch(handle), checkpoint)])
+    _create_tables_if_idle(stream, handle, checkpoint)
 
 
-def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+def write_each_result(
+    results: DataFrame,
+    output_mode: str,
+    table: Table | KeyedTable,
+    write: Callable[..., object],
     checkpoint: str,
     pace: Pace,
-    output_mode: str = "append",
 ) -> None:
-    """Run ``handle`` on every micro-batch. After a failure it gets the last one again.
+    """Fill ``table`` by one ``write(rows, batch=...)`` per micro-batch of a stateful query."""
 
-    A stream without any input yet hands over one empty batch, so that its tables exist.
-    """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    await_all([pace.start(writer, checkpoint)])
-    spark = stream.sparkSession
-    if not Files(spark, checkpoint).names(f"{checkpoint}/offsets"):
-        handle(no_rows(spark, stream.schema), -1)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # Spark saves a batch's state while computing it, so a repeated one is computed too.
+            batch.count()
+            if not is_applied(table, batch_id):
+                write(batch, batch=batch_id)
+
+    with state_partitions(results.sparkSession):
+        writer = results.writeStream.outputMode(output_mode).foreachBatch(handle)
+        query = pace.start(writer, checkpoint)
+    await_all([query])
+    _create_tables_if_idle(results, handle, checkpoint)
 
 
 def is_applied(table: Table | KeyedTable, batch_id: int) -> bool:
@@ -84,26 +96,36 @@ def is_applied(table: Table | KeyedTable, batch_id: int) -> bool:
     return batch_id == last
 
 
-def write_once(
-    table: Table | KeyedTable, write: Callable[..., None]
-) -> Callable[[DataFrame, int], None]:
-    """A handler that passes each batch of a stateful query to ``write`` exactly once.
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the queries to end. If one fails, stop the others and raise."""
+    try:
+        waiting = list(queries)
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
 
-    Spark saves a batch's state while computing it, so even a repeated batch is computed in full.
-    """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            batch.count()
-            if not is_applied(table, batch_id):
-                write(batch, batch=batch_id)
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a stateful query in this block. On one machine it gets at most a partition per core.
 
-    return handle
+    Each partition has a state store to open and commit in every batch, and adaptive execution
+    cannot merge them. On a cluster, ``spark.sql.shuffle.partitions`` applies as it is.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    if is_single_machine(spark):
+        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
 
 
-def to_folder(
-    stream: DataFrame, path: str, checkpoint: str, pace: Pace, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
-    """Append a stream to Parquet through Spark's file sink, which writes every row exactly once."""
-    writer = stream.writeStream.format("parquet").option("path", path)
-    return pace.start(writer.partitionBy(*partition_by) if partition_by else writer, checkpoint)
+def _create_tables_if_idle(stream: DataFrame, handle: Handler, checkpoint: str) -> None:
+    """A stream that has had no input yet hands over one empty batch, so that its tables exist."""
+    spark = stream.sparkSession
+    if not Files(spark, checkpoint).names(f"{checkpoint}/offsets"):
+        handle(no_rows(spark, stream.schema), -1)
