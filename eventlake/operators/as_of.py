@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.timelines import Timelines, last_known
+from eventlake.session import union_all
 
 # A history is broadcast only up to this size, and only if no key has more versions than each row
 # can afford to be compared with.
@@ -22,33 +23,23 @@ def as_of_join(
     time: str,
     into: str,
     *,
-    tie_break: str | None = None,
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the matching version to ``rows``, as a struct column ``into``; null without one.
 
-    Both sides have the columns ``key`` and ``time``. Among simultaneous versions the greatest
-    ``tie_break`` wins; without one they must be copies. A null key matches nothing. Both sides
-    are sorted into one timeline per key, so the cost never multiplies rows by versions. ``like``
-    may give cheaper rows with the same spread of keys and times as both sides together.
+    Both sides have the columns ``key`` and ``time``, which tell versions apart. A null key matches
+    nothing. Both sides are sorted into one timeline per key, so the cost never multiplies rows by
+    versions. ``like`` may give cheaper rows with the same spread of keys and times as both sides.
     """
     fields = [name for name in versions.columns if name != key]
     version_side = versions.where(F.col(key).isNotNull()).select(
-        key,
-        time,
-        F.lit(0).alias("_is_row"),
-        (F.col(tie_break) if tie_break else F.lit(0)).cast("bigint").alias("_tie"),
-        F.struct(*fields).alias(into),
+        key, time, F.struct(*fields).alias(into), F.lit(0).cast("bigint").alias("_turn")
     )
-    # Simultaneous rows get arbitrary distinct places, so that they can be cut into slices too.
-    row_side = rows.withColumns({"_is_row": F.lit(1), "_tie": F.xxhash64(*rows.columns)})
-    both = version_side.unionByName(row_side, allowMissingColumns=True)
-    spread = both
-    if like is not None:
-        spread = like.withColumns({"_is_row": F.lit(1), "_tie": F.xxhash64(*like.columns)})
-    timelines = Timelines(spread, [key], [time, "_is_row", "_tie"])
+    both = union_all([version_side, _after_versions(rows)])
+    spread = both if like is None else _after_versions(like)
+    timelines = Timelines(spread, [key], [time, "_turn"])
     matched = timelines.running(both, _version=last_known(F.col(into)))
-    return matched.where(F.col("_is_row") == 1).select(*rows.columns, F.col("_version").alias(into))
+    return matched.where(F.col("_turn") > 0).select(*rows.columns, F.col("_version").alias(into))
 
 
 def as_of_lookup(rows: DataFrame, versions: DataFrame, key: str, time: str, into: str) -> DataFrame:
@@ -72,6 +63,11 @@ def as_of_lookup(rows: DataFrame, versions: DataFrame, key: str, time: str, into
     return joined.drop("_key", "_from", "_to")
 
 
+def _after_versions(rows: DataFrame) -> DataFrame:
+    """Give the rows of one instant scattered places after its version, so that they can be cut."""
+    return rows.withColumn("_turn", F.pmod(F.xxhash64(*rows.columns), F.lit(2**62)) + 1)
+
+
 def _fits_broadcast(versions: DataFrame, key: str, fields: Sequence[str]) -> bool:
     per_key = versions.groupBy(key).agg(
         F.count("*").alias("versions"),

@@ -8,16 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def splittable(side: DataFrame) -> DataFrame:
-    """Prepare the result of an aggregation for a join with skewed rows.
-
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
-    aggregate by the join key is already in place and needs none, which would leave the hot key
-    in a single task. Rebalancing this smaller side gives the join its own shuffle again.
-    """
-    return side.hint("rebalance")
-
-
 def never_broadcast(side: DataFrame) -> DataFrame:
     """Mark a join side that was exploded, whose size Spark estimates as if it were not."""
     return side if side.isStreaming else side.hint("merge")
@@ -26,8 +16,16 @@ def never_broadcast(side: DataFrame) -> DataFrame:
 def look_up(
     rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows``, which may be skewed, to an aggregate that has one row per key."""
-    return rows.join(splittable(side), on if isinstance(on, str) else list(on), how)
+    """Join ``rows``, which may be skewed, to an aggregate by the same key. Null matches nothing.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. In a
+    plain join the aggregate is already in place and gets none, which leaves the hot key in one
+    task. A null-safe join hashes its keys differently, so it shuffles the aggregate once more.
+    """
+    key = [on] if isinstance(on, str) else list(on)
+    for name in key:
+        side = side.where(F.col(name).isNotNull())
+    return null_safe_join(rows, side, key, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -9,6 +9,7 @@ what comes out. Without hot keys the plan is a plain window.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,8 +21,10 @@ from pyspark.sql.types import TimestampType
 
 from eventlake.session import cached, materialize
 
+# One row in so many is drawn, and the draws that are collected are thinned to a fixed number.
 ROWS_PER_DRAW = 500
 MAX_DRAWS = 200_000
+# A slice is about a quarter of an average shuffle partition, and at least some 8,000 rows.
 MIN_DRAWS_PER_SLICE = 16
 SLICES_PER_PARTITION = 4
 
@@ -104,8 +107,7 @@ class Timelines:
             else F.col(field.name).cast("bigint")
             for field in rows.select(self.order).schema
         ]
-        self._key_hash = F.xxhash64(*self.key)
-        self._place = F.array(self._key_hash, *numbers)
+        self._place = F.array(F.xxhash64(*self.key), *numbers)
         self.cuts = _choose_cuts(_draw(rows.select(self._place)), _partitions(rows))
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
@@ -139,30 +141,32 @@ class Timelines:
         """
         return materialize(rows, "timelines") if self.cuts else rows
 
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: for a hot key the number of cuts up to the row, and else 0."""
+        # As JSON, thousands of cuts are one constant to the optimizer and not a tree of them.
+        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
+        strides = F.lit([2**bit for bit in reversed(range(len(self.cuts).bit_length()))])
+
+        def binary_search(passed: Column, stride: Column) -> Column:
+            is_past = F.try_element_at(cuts, passed + stride) <= self._place
+            return F.when(is_past, passed + stride).otherwise(passed)
+
+        found = F.when(self._is_hot(), F.aggregate(strides, F.lit(0), binary_search))
+        return rows.withColumn("_slice", F.coalesce(found, F.lit(0)))
+
     def _is_hot(self) -> Column:
-        hashes = ", ".join(f"{key_hash}L" for key_hash in {cut[0] for cut in self.cuts})
+        hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self.cuts}))
         key = ", ".join(f"`{name}`" for name in self.key)
         return F.expr(f"xxhash64({key}) IN ({hashes})")
 
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row by the cuts at or before it, found by binary search."""
-        listed = ", ".join(f"array({', '.join(f'{n}L' for n in cut)})" for cut in self.cuts)
-        cuts = F.expr(f"array({listed})")
-        rows = rows.withColumns({"_place": F.when(self._is_hot(), self._place), "_slice": F.lit(0)})
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            further = F.col("_slice") + 2**bit
-            is_past = F.try_element_at(cuts, further) <= F.col("_place")
-            rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
-        return rows.drop("_place")
-
 
 def _draw(places: DataFrame) -> list[tuple[int, ...]]:
     """A uniform sample of at most ``MAX_DRAWS`` places, from a single pass over the rows."""
-    with cached(places.sample(1 / ROWS_PER_DRAW, seed=0)) as sample:
+    with cached(places.sample(fraction=1 / ROWS_PER_DRAW, seed=0)) as sample:
         size = sample.count()
         if size < 2 * MIN_DRAWS_PER_SLICE:
             return []
-        thinned = sample.sample(min(MAX_DRAWS / size, 1.0), seed=1)
+        thinned = sample.sample(fraction=min(MAX_DRAWS / size, 1.0), seed=1)
         return [tuple(place) for (place,) in thinned.collect()]
 
 

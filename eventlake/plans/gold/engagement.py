@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators.as_of import as_of_join
+from eventlake.operators.timelines import Timelines, last_known
 from eventlake.plans.gold.events import is_type
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
@@ -15,8 +15,6 @@ from eventlake.sources.schemas import RECORD_KEY
 # An open or click belongs to a send that came at most this long before it.
 LOOKBACK = timedelta(hours=168)
 
-_SEND = ("send_id", "sent_at", "lead_id", "campaign_id", "variant")
-
 
 def attribute_email_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -34,49 +32,48 @@ def build_email_engagement(
 
 
 def attribute(emails: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Add to each open and click its lead's latest send; of simultaneous ones, the greatest id."""
-    sends = emails.where(is_type("email_sent")).select(
-        *RECORD_KEY, "lead_id", "campaign_id", "variant"
-    )
-    responses = emails.where(is_type("email_open", "email_click")).select(
-        *RECORD_KEY, "lead_id", "activity_type"
-    )
-    matched = as_of_join(
-        responses.distinct(),
-        sends.distinct(),
-        "lead_id",
-        "event_timestamp",
-        into="send",
-        tie_break="source_id",
-        like=emails.select(*RECORD_KEY, "lead_id"),
-    )
-    send = F.when(
-        F.col("send.event_timestamp") >= F.col("event_timestamp") - F.lit(lookback), F.col("send")
-    )
-    return matched.select(
-        *responses.columns,
-        send["source_id"].alias("send_id"),
-        send["event_timestamp"].alias("sent_at"),
-        send["campaign_id"].alias("campaign_id"),
-        send["variant"].alias("variant"),
-    )
+    """Every open and click, with the send that it belongs to or nulls."""
+    responses = _with_send(emails, lookback).where(~is_type("email_sent"))
+    return responses.select(*RECORD_KEY, "lead_id", "activity_type", "send.*")
 
 
-def email_engagement(emails: DataFrame) -> DataFrame:
-    """One row per send. Grouping sends with their responses saves a join, and drops copies."""
-    sends = emails.where(is_type("email_sent"))
-    sends = sends.withColumnsRenamed(
-        {"source_id": "send_id", "event_timestamp": "sent_at"}
-    ).select(*_SEND)
-    responses = (
-        attribute(emails)
-        .dropna(subset="send_id")
-        .select(*_SEND, "activity_type", "event_timestamp")
+def email_engagement(emails: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """One row per send. A send is grouped with its responses where they were sorted together."""
+    credited = _with_send(emails, lookback).where(F.col("send").isNotNull())
+    sends = credited.groupBy(
+        "send.send_id", "send.sent_at", "lead_id", "send.campaign_id", "send.variant"
     )
     is_open, is_click = is_type("email_open"), is_type("email_click")
-    return sends.unionByName(responses, allowMissingColumns=True).groupBy(*_SEND).agg(
+    return sends.agg(
         F.count_if(is_open).alias("n_opens"),
         F.count_if(is_click).alias("n_clicks"),
         F.min(F.when(is_open, F.col("event_timestamp"))).alias("first_open_at"),
         F.min(F.when(is_click, F.col("event_timestamp"))).alias("first_click_at"),
     )
+
+
+def _with_send(emails: DataFrame, lookback: timedelta) -> DataFrame:
+    """Sends, opens and clicks, once each, with the struct ``send``. A send belongs to itself.
+
+    At one instant the sends come first, by id, so a response sees the greatest of them.
+    """
+    is_send = is_type("email_sent")
+    events = emails.where(is_type("email_sent", "email_open", "email_click")).select(
+        *RECORD_KEY,
+        "lead_id",
+        "activity_type",
+        "campaign_id",
+        "variant",
+        (~is_send).cast("tinyint").alias("is_response"),
+    )
+    own = F.struct(
+        F.col("source_id").alias("send_id"),
+        F.col("event_timestamp").alias("sent_at"),
+        "campaign_id",
+        "variant",
+    )
+    timelines = Timelines(events, ["lead_id"], ["event_timestamp", "is_response", "source_id"])
+    matched = timelines.running(events.distinct(), latest=last_known(F.when(is_send, own)))
+    is_recent = F.col("latest.sent_at") >= F.col("event_timestamp") - F.lit(lookback)
+    belongs = is_send | (F.col("lead_id").isNotNull() & is_recent)
+    return matched.withColumn("send", F.when(belongs, F.col("latest")))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.plans.models.behaviour import model_inputs
@@ -17,7 +19,6 @@ from eventlake.sources.lake import Lake
 # The ridge penalty. It is divided by the number of examples, so it fades as they grow.
 RIDGE = 20.0
 SCORE_DECIMALS = 8
-AUC_BINS = 10_000
 
 
 @dataclass(frozen=True)
@@ -73,21 +74,15 @@ def load(lake: Lake, name: str) -> SavedModel | None:
 def record_evaluation(
     lake: Lake, name: str, model: SavedModel, scored: DataFrame, label: str
 ) -> None:
-    """Log how well the scores ranked the outcomes that followed."""
-    context = {"model": F.lit(model.folder), "evaluated_at": F.current_timestamp()}
-    evaluation = area_under_roc(scored, label).withColumns(context)
-    lake.table(f"models/{name}/evaluations").append(evaluation)
-
-
-def area_under_roc(scored: DataFrame, label: str) -> DataFrame:
-    """``(n_leads, n_positive, area_under_roc)``, from a histogram of the scores in fixed bins."""
-    bins = scored.groupBy(F.floor(F.col("score") * AUC_BINS).alias("bin")).agg(
-        F.count_if(label).cast("double").alias("positive"),
-        F.count_if(~F.col(label)).cast("double").alias("negative"),
-    )
-    beaten = F.sum("negative").over(Window.orderBy("bin")) - F.col("negative") / 2
-    return bins.withColumn("wins", F.col("positive") * beaten).agg(
-        F.sum(F.col("positive") + F.col("negative")).cast("bigint").alias("n_leads"),
-        F.sum("positive").cast("bigint").alias("n_positive"),
-        F.try_divide(F.sum("wins"), F.sum("positive") * F.sum("negative")).alias("area_under_roc"),
+    """Log how well the scores ranked the outcomes that followed, if there were both kinds."""
+    n_leads, n_positive = scored.agg(F.count("*"), F.count_if(label)).first()
+    area = float("nan")
+    if 0 < n_positive < n_leads:
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol=label)
+        area = evaluator.evaluate(scored.withColumn(label, F.col(label).cast("double")))
+    evaluation = literal_rows(
+        lake.spark,
+        ["model", "evaluated_at", "n_leads", "n_positive", "area_under_roc"],
+        [(model.folder, datetime.now(timezone.utc), n_leads, n_positive, area)],
     )
+    lake.table(f"models/{name}/evaluations").append(evaluation)

@@ -29,6 +29,11 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching all the others."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

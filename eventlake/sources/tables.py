@@ -71,9 +71,8 @@ class Table:
         self.path = path
         self.periods = periods
         self._files = Files(spark, path)
-        markers = self._files.names(f"{path}/_versions")
-        numbers = [int(name.removesuffix(".json")) for name in markers if name.endswith(".json")]
-        self.version = self.version_at(max(numbers, default=0))
+        newest = self._files.last_name(f"{path}/_versions/*.json")
+        self.version = self.version_at(int(newest.removesuffix(".json")) if newest else 0)
 
     @property
     def exists(self) -> bool:
@@ -144,14 +143,18 @@ class Table:
         self.commit(draft.schema, kept + written, bookmarks)
         return self
 
-    def unused_folders(self, keep_versions: int = 10) -> list[str]:
-        """Folders that none of the latest versions needs, for a retention policy to expire."""
+    def unused_paths(self, keep_versions: int = 10) -> list[str]:
+        """Folders and markers that the latest versions do not need, for a retention policy."""
         newest = self.version.number
         recent = range(max(newest - keep_versions, 0) + 1, newest + 1)
         used = {f.path.split("/")[0] for n in recent for f in self.version_at(n).folders}
         written = [name for name in self._files.names(self.path) if name.startswith("v")]
         finished = [name for name in written if int(name[1:].split("-")[0]) <= newest]
-        return [f"{self.path}/{name}" for name in finished if name not in used]
+        markers = [n for n in self._files.names(f"{self.path}/_versions") if n.endswith(".json")]
+        return [
+            *[f"{self.path}/{name}" for name in finished if name not in used],
+            *[f"{self.path}/_versions/{name}" for name in markers[:-keep_versions]],
+        ]
 
     def version_at(self, number: int) -> Version:
         if number == 0:

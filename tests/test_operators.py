@@ -76,6 +76,16 @@ def test_a_hot_key_is_cut_into_even_slices_even_at_one_instant(spark):
     assert sizes.agg(F.max("count")).first()[0] < 200_000 / 4
 
 
+def test_thousands_of_slices_as_on_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "ROWS_PER_DRAW", 1)
+    monkeypatch.setattr(timelines, "SLICES_PER_PARTITION", 10_000)
+    rows = spark.range(80_000).withColumn("key", F.col("id") % 2)
+    lines = Timelines(rows, ["key"], ["id"])
+    numbered = lines.running(rows, position=timelines.position())
+    assert len(lines.cuts) > 4000
+    assert numbered.where("position != id div 2 + 1").count() == 0
+
+
 @pytest.mark.parametrize("plan", ["sorted", "sliced", "broadcast", "too large to broadcast"])
 def test_as_of_joins(spark, rng, request, monkeypatch, plan):
     if plan == "sliced":

@@ -57,7 +57,10 @@ def test_appends_are_combined_without_losing_rows(spark, out, monkeypatch):
         table.append(frame(spark, ("a", value)))
     assert rows_of(table.read()) == [("a", value) for value in range(7)]
     assert [folder.is_combined for folder in table.version.folders] == [True, True, False]
-    assert len(table.unused_folders(keep_versions=1)) == 4
+    unused = table.unused_paths(keep_versions=1)
+    assert [path.endswith(".json") for path in unused] == [False] * 4 + [True] * 6
+    assert not any(path in file for path in unused for file in table.read().inputFiles())
+    assert Table(spark, out).version == table.version
 
 
 def test_upserts_replace_all_rows_of_a_key_also_across_compaction(spark, out, monkeypatch):
