@@ -56,9 +56,8 @@ def as_of_lookup(rows: DataFrame, versions: DataFrame, key: str, time: str, into
         F.lead(time).over(Window.partitionBy(key).orderBy(time)).alias("_to"),
         F.struct(*fields).alias(into),
     )
-    is_valid = (F.col(time) >= F.col("_from")) & (
-        F.col("_to").isNull() | (F.col(time) < F.col("_to"))
-    )
+    at, valid_to = F.col(time), F.col("_to")
+    is_valid = (at >= F.col("_from")) & (valid_to.isNull() | (at < valid_to))
     joined = rows.join(F.broadcast(spans), (F.col(key) == F.col("_key")) & is_valid, "left")
     return joined.drop("_key", "_from", "_to")
 

@@ -50,9 +50,8 @@ def _are_stars(links: DataFrame) -> bool:
         F.struct(F.col("node").alias("id"), F.lit(True).alias("has_root")),
         F.struct(F.col("root").alias("id"), F.lit(False).alias("has_root")),
     )
-    roles = links.select(F.inline(ends)).groupBy("id").agg(
-        F.count_if("has_root").alias("roots"), F.count("*").alias("edges")
-    )
+    nodes = links.select(F.inline(ends)).groupBy("id")
+    roles = nodes.agg(F.count_if("has_root").alias("roots"), F.count("*").alias("edges"))
     return roles.where((F.col("roots") > 0) & (F.col("edges") > 1)).count() == 0
 
 

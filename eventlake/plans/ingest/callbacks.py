@@ -59,18 +59,15 @@ def decode_callbacks(payloads: DataFrame, *, or_quoted: bool = False) -> DataFra
         "scoreDelta": F.col("score_delta").isNull() & _field("scoreDelta").has_value(),
     }
     names = F.array(*[F.when(broken, name).otherwise("") for name, broken in is_broken.items()])
-    errors = F.when(F.col("_json").isNull(), F.array(F.lit("malformed"))).otherwise(
-        F.array_remove(names, "")
-    )
+    malformed = F.when(F.col("_json").isNull(), F.array(F.lit("malformed")))
+    errors = F.coalesce(malformed, F.array_remove(names, ""))
     return decoded.withColumn("errors", errors).drop("_json")
 
 
 def judge_callbacks(payloads: DataFrame, *keys: str, or_quoted: bool = False) -> DataFrame:
     """``decode_callbacks``, with the ``reason`` that makes a delivery a dead letter, or null."""
-    first_error = F.get("errors", 0)
-    fault = F.when(first_error == "malformed", "malformed").when(
-        first_error.isNotNull(), "bad_fields"
-    )
+    error = F.get("errors", 0)
+    fault = F.when(error == "malformed", "malformed").when(error.isNotNull(), "bad_fields")
     decoded = decode_callbacks(payloads, or_quoted=or_quoted)
     return decoded.withColumn("reason", F.coalesce(refusal(*keys), fault))
 

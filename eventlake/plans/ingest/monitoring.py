@@ -92,9 +92,8 @@ def union_ingest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     is_ours = is_authentic(SigningKeys.of(spark).current)
     callbacks = decode_callbacks(callback_payloads(lake.read("webhook_deliveries")).where(is_ours))
-    files = export_payloads(lake.read("export_files")).where(
-        (F.col("entity") == "activities") & is_ours
-    )
+    files = export_payloads(lake.read("export_files"))
+    files = files.where((F.col("entity") == "activities") & is_ours)
     records = export_records(files).withColumns(
         {
             "lead_id": value_of("lead_id", LONG),
@@ -131,14 +130,14 @@ def ingest_backlog(
 ) -> DataFrame:
     """Per topic, the accepted events that Bronze still lacks, with an alert above the limit."""
     lake = Lake(spark, data_dir, out_dir)
-    activities, emails = [lake.bronze(table).select(*RECORD_KEY) for table in EVENT_TABLES]
+    stored = union_all(lake.bronze(table).select(*RECORD_KEY) for table in EVENT_TABLES)
     payloads = callback_payloads(lake.read("webhook_deliveries"))
     decoded = decode_callbacks(payloads.where(is_authentic(SigningKeys.of(spark).current)))
     accepted = decoded.where(names_an_event() & F.col("topic").isNotNull())
     events = accepted.groupBy("topic", *RECORD_KEY).agg(F.min("received_at").alias("received_at"))
     events = materialize(events, "accepted")
 
-    pending = unseen(events, activities.unionByName(emails), RECORD_KEY).groupBy("topic").agg(
+    pending = unseen(events, stored, RECORD_KEY).groupBy("topic").agg(
         F.count("*").alias("n_pending"), F.min("received_at").alias("oldest_pending_at")
     )
     topics = events.groupBy("topic").agg(F.count("*").alias("n_accepted"))

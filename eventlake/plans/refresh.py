@@ -27,6 +27,8 @@ from eventlake.sources.schemas import LONG, TEXT, TIME, struct
 
 log = logging.getLogger(__name__)
 
+NAMESPACES = {"gold": "gold", "mart": "marts"}
+
 RUN_LOG = struct(table_name=TEXT, layer=TEXT, n_rows=LONG, finished_at=TIME)
 FAILURES = struct(table_name=TEXT, layer=TEXT, error=TEXT, failed_at=TIME)
 
@@ -72,18 +74,16 @@ def run_scheduled_refresh(
 
 
 def gold_steps(lake: Lake) -> list[Step]:
-    def step(table: str, key: Sequence[str], build: Callable[[], DataFrame]) -> Step:
-        return Step(table, "gold", partial(_publish_checked, lake, f"gold/{table}", build, key))
-
+    step = partial(_checked_step, lake, "gold")
     dictionary = lake.read("data_dictionary")
     events, emails = bronze_events(lake), lake.bronze("email_events_raw")
     return [
         Step("leads", "gold", partial(publish_leads, lake)),
-        step("programs", ["program_id"], lambda: current_programs(lake)),
-        step("campaigns", ["campaign_id"], lambda: current_campaigns(lake)),
-        step("activities", EVENT_KEY, lambda: canonical_activities(events, dictionary)),
-        step("lead_journey", ["lead_id", "seq"], lambda: lead_journey(events)),
-        step("email_engagement", ["send_id", "sent_at"], lambda: email_engagement(emails)),
+        step("programs", lambda: current_programs(lake), key=["program_id"]),
+        step("campaigns", lambda: current_campaigns(lake), key=["campaign_id"]),
+        step("activities", lambda: canonical_activities(events, dictionary), key=EVENT_KEY),
+        step("lead_journey", lambda: lead_journey(events), key=["lead_id", "seq"]),
+        step("email_engagement", lambda: email_engagement(emails), key=["send_id", "sent_at"]),
     ]
 
 
@@ -91,37 +91,22 @@ def mart_steps(lake: Lake, as_of: str) -> list[Step]:
     def gold(table: str) -> DataFrame:
         return lake.table(f"gold/{table}").read()
 
-    def engagement() -> DataFrame:
-        return daily_engagement(gold("email_engagement"))
-
-    def features() -> DataFrame:
-        persons = gold("lead_persons").withColumnRenamed("source_id", "lead_id")
+    def person_features() -> DataFrame:
+        lead_map = gold("lead_persons").withColumnRenamed("source_id", "lead_id")
+        events = gold("activities").join(lead_map, "lead_id")
         people = gold("leads").select("person_id", "n_leads", "company", "country")
-        return with_engagement(
-            people, gold("activities").join(persons, "lead_id"), "person_id", as_of
-        )
+        return with_engagement(people, events, "person_id", as_of)
 
-    day_key = ["send_date", "campaign_id"]
+    step = partial(_checked_step, lake, "mart")
     return [
-        Step(
+        step(
             "daily_engagement",
-            "mart",
-            partial(
-                _publish_checked,
-                lake,
-                "marts/daily_engagement",
-                engagement,
-                day_key,
-                ["campaign_id"],
-            ),
+            lambda: daily_engagement(gold("email_engagement")),
+            key=["send_date", "campaign_id"],
+            nullable=["campaign_id"],
             reads=["email_engagement"],
         ),
-        Step(
-            "lead_features",
-            "mart",
-            partial(_publish_checked, lake, "marts/lead_features", features, ["person_id"]),
-            reads=["leads", "activities"],
-        ),
+        step("lead_features", person_features, key=["person_id"], reads=["leads", "activities"]),
     ]
 
 
@@ -166,14 +151,21 @@ def _with_retries(step: Step, retries: Retries) -> int:
     return step.publish()
 
 
-def _publish_checked(
+def _checked_step(
     lake: Lake,
-    name: str,
+    layer: str,
+    table: str,
     build: Callable[[], DataFrame],
     key: Sequence[str],
     nullable: Sequence[str] = (),
-) -> int:
-    draft = lake.table(name).draft(build())
-    n_rows = require_key(draft.read(), key, nullable)
-    draft.publish()
-    return n_rows
+    reads: Sequence[str] = (),
+) -> Step:
+    """A step that writes what ``build`` returns, checks its key, and only then publishes it."""
+
+    def publish() -> int:
+        draft = lake.table(f"{NAMESPACES[layer]}/{table}").draft(build())
+        n_rows = require_key(draft.read(), key, nullable)
+        draft.publish()
+        return n_rows
+
+    return Step(table, layer, publish, reads)

@@ -10,6 +10,7 @@ from eventlake.functions.times import HOUR, floor_to, instant
 from eventlake.operators.sessions import sessionize
 from eventlake.plans.shop import metrics
 from eventlake.plans.shop.metrics import SHOPPER_AND_PRODUCT
+from eventlake.session import union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_hour
 
@@ -64,19 +65,17 @@ def lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart add paired with every order for that user and product within ten minutes."""
     lake = Lake(spark, data_dir)
-    pairs = metrics.conversion_pairs(
-        metrics.cart_adds(lake.read("cart_events")), lake.read("shop_orders")
-    )
+    adds = metrics.cart_adds(lake.read("cart_events"))
+    pairs = metrics.conversion_pairs(adds, lake.read("shop_orders"))
     return pairs.select(*SHOPPER_AND_PRODUCT, "amount")
 
 
 def views_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who viewed a product page and did not order that product within ten minutes."""
     lake = Lake(spark, data_dir)
-    views = metrics.unsettled(
-        metrics.product_views(lake.read("pageviews")), lake.read("shop_orders")
-    )
-    return views.select(*SHOPPER_AND_PRODUCT, "category").distinct()
+    views = metrics.product_views(lake.read("pageviews"))
+    unconverted = metrics.unsettled(views, lake.read("shop_orders"))
+    return unconverted.select(*SHOPPER_AND_PRODUCT, "category").distinct()
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,16 +114,15 @@ def backfill_shop_metrics(
     if first_hour:
         events = events.where(F.col("event_time") >= floor_to(instant(first_hour), HOUR))
     if last_hour:
-        events = events.where(
-            F.col("event_time") < floor_to(instant(last_hour), HOUR) + F.lit(HOUR)
-        )
+        end = floor_to(instant(last_hour), HOUR) + F.lit(HOUR)
+        events = events.where(F.col("event_time") < end)
 
     table = lake.table("shop/hourly_products", by_hour("window_start"))
     return table.overwrite_periods(hourly_products(events)).read()
 
 
 def hourly_products(events: DataFrame) -> DataFrame:
-    """One aggregate over the union of the streams, in place of three and two outer joins."""
+    """A single aggregate over the union of the streams, so that they need no joining."""
     timed = events.where(F.col("event_time").isNotNull())
     hours = timed.groupBy(floor_to("event_time", HOUR).alias("window_start"), "product_id")
     totals = hours.agg(
@@ -139,9 +137,5 @@ def hourly_products(events: DataFrame) -> DataFrame:
 
 def all_streams(views: DataFrame, cart: DataFrame, orders: DataFrame) -> DataFrame:
     """The three streams as one, told apart by ``stream_name``. Unused columns are never read."""
-    events = views.withColumn("stream_name", F.lit("pageviews"))
-    for name, rows in {"cart": cart, "orders": orders}.items():
-        events = events.unionByName(
-            rows.withColumn("stream_name", F.lit(name)), allowMissingColumns=True
-        )
-    return events
+    streams = {"pageviews": views, "cart": cart, "orders": orders}
+    return union_all(rows.withColumn("stream_name", F.lit(name)) for name, rows in streams.items())

@@ -11,6 +11,7 @@ from eventlake.functions.money import sum_money
 from eventlake.functions.times import MINUTE, floor_to
 from eventlake.operators.snapshots import newest
 from eventlake.plans.shop import metrics
+from eventlake.session import union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_hour
 from eventlake.sources.schemas import DOUBLE, LONG, TEXT, TIME, struct
@@ -46,39 +47,30 @@ def publish_results(
     topics = {name: lake.table(f"topics/{name}") for name in (REVENUE_TOPIC, VIEWS_TOPIC)}
     merge = merged_by(RESULT_KEY, n_events=F.sum, total_revenue=sum_money, revision=F.max)
 
+    def send_changes(name: str, topic: Table, batch_id: int) -> None:
+        hours = results.stored_periods(since_version=topic.bookmark("results", 0))
+        is_changed = (F.col("topic") == name) & (F.col("revision") == batch_id)
+        messages = as_json_messages(results.read(hours).where(is_changed), RESULT_KEY, "topic")
+        for destination in also_send_to:
+            destination.send(messages)
+        topic.append(messages, batch=batch_id, results=results.version.number)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fold(
-            results,
-            merge(batch.withColumn("revision", F.lit(batch_id).cast("bigint"))),
-            merge,
-            batch_id,
-        )
+        revised = batch.withColumn("revision", F.lit(batch_id).cast(LONG))
+        fold(results, merge(revised), merge, batch_id)
         for name, topic in topics.items():
-            if is_applied(topic, batch_id):
-                continue
-            hours = results.stored_periods(since_version=topic.bookmark("results", 0))
-            changed = results.read(hours).where(
-                (F.col("topic") == name) & (F.col("revision") == batch_id)
-            )
-            messages = as_json_messages(changed, RESULT_KEY, "topic")
-            for destination in also_send_to:
-                destination.send(messages)
-            topic.append(messages, batch=batch_id, results=results.version.number)
+            if not is_applied(topic, batch_id):
+                send_changes(name, topic, batch_id)
 
     orders = metrics.placed(lake.stream("shop_orders", **pace.options))
-    views = lake.stream("pageviews", **pace.options).withColumn(
-        "amount", F.lit(None).cast("double")
-    )
+    views = lake.stream("pageviews", **pace.options).withColumn("amount", F.lit(None).cast(DOUBLE))
     events = _as_results(orders, REVENUE_TOPIC).unionByName(_as_results(views, VIEWS_TOPIC))
     for_each_batch(events, handle, lake.checkpoint("publish_results"), pace)
-    return consume(*topics.values())
+    return last_messages(union_all(topic.read() for topic in topics.values()))
 
 
-def consume(*topics: Table) -> DataFrame:
-    """The last message of every key, decoded."""
-    messages = topics[0].read()
-    for topic in topics[1:]:
-        messages = messages.unionByName(topic.read())
+def last_messages(messages: DataFrame) -> DataFrame:
+    """What a consumer keeps: the last message of every key, decoded."""
     decoded = messages.select(F.from_json("value", MESSAGE).alias("result")).select("result.*")
     return newest(decoded, RESULT_KEY, ["revision"]).drop("revision")
 

@@ -50,10 +50,9 @@ def traffic_vs_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     views = metrics.pageviews_by_category(lake.read("pageviews"))
     orders = metrics.revenue_by_category(lake.read("shop_orders")).drop("total_revenue")
-    both = null_safe_join(views, orders, ["window_start", "category"], "left").fillna(
-        {"num_orders": 0}
-    )
-    return both.withColumn("conversion_rate", F.col("num_orders") / F.col("view_count"))
+    both = null_safe_join(views, orders, ["window_start", "category"], "left")
+    rate = F.col("num_orders") / F.col("view_count")
+    return both.fillna({"num_orders": 0}).withColumn("conversion_rate", rate)
 
 
 def revenue_spikes(
@@ -67,9 +66,8 @@ def revenue_spikes(
     orders = metrics.placed(Lake(spark, data_dir).read("shop_orders"))
     orders = orders.select("category", "amount", slot_of("event_time", MINUTE).alias("minute"))
     orders = orders.dropna(subset="minute")
-    span = orders.agg(
-        F.struct(F.min("minute").alias("first"), F.max("minute").alias("last"))
-    ).scalar()
+    ends = F.struct(F.min("minute").alias("first"), F.max("minute").alias("last"))
+    span = orders.agg(ends).scalar()
 
     minutes = orders.groupBy("category", "minute").agg(F.sum(to_cents("amount")).alias("cents"))
     passed_on = minutes.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(trailing))))
@@ -80,20 +78,14 @@ def revenue_spikes(
     )
 
     own, before = F.col("own"), F.col("before")
-    direction = F.when(own * trailing > before * factor, "spike").when(
-        own * trailing * factor < before, "drop"
-    )
+    is_spike, is_drop = own * trailing > before * factor, own * trailing * factor < before
     in_span = F.col("minute").between(span["first"] + trailing, span["last"])
-    return (
-        judged.where(in_span & (before > 0))
-        .select(
-            F.timestamp_micros(F.col("minute") * micros(MINUTE)).alias("window_start"),
-            "category",
-            from_cents(own).alias("revenue"),
-            (before / (100.0 * trailing)).alias("baseline"),
-            direction.alias("direction"),
-        )
-        .dropna(subset="direction")
+    return judged.where(in_span & (before > 0) & (is_spike | is_drop)).select(
+        F.timestamp_micros(F.col("minute") * micros(MINUTE)).alias("window_start"),
+        "category",
+        from_cents(own).alias("revenue"),
+        (before / (100.0 * trailing)).alias("baseline"),
+        F.when(is_spike, "spike").otherwise("drop").alias("direction"),
     )
 
 
@@ -108,10 +100,9 @@ def cart_remove_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.unix_micros("event_time")).alias("last_used"),
     )
     latest_first = F.struct(F.col("last_used").isNull(), -F.col("last_used"), "product_name")
+    latest_name = F.min_by("product_name", F.when(F.col("product_name").isNotNull(), latest_first))
     products = names.groupBy("product_id").agg(
-        F.min_by("product_name", F.when(F.col("product_name").isNotNull(), latest_first)).alias(
-            "product_name"
-        ),
+        latest_name.alias("product_name"),
         F.coalesce(F.sum("added"), F.lit(0)).alias("added"),
         F.coalesce(F.sum("removed"), F.lit(0)).alias("removed"),
     )
@@ -130,9 +121,7 @@ def result_changelog(
     )
 
     def best_sellers(state: str) -> DataFrame:
-        sold = counts.select(*key, F.col(state).alias("order_count")).where(
-            F.col("order_count") > 0
-        )
+        sold = counts.where(F.col(state) > 0).select(*key, F.col(state).alias("order_count"))
         order = [F.desc("order_count"), F.asc("product_id")]
         return top_per_group(sold, ["category"], order, metrics.TOP_K).drop("rank")
 

@@ -55,17 +55,15 @@ def ingest_shop_topics(
         messages = lake.stream("shop_messages", **pace.options)
     outputs = {topic.table: decode_topic(messages, topic) for topic in TOPICS}
     outputs["quarantine"] = refused_messages(messages)
-    await_all(
-        [
-            to_folder(
-                rows, lake.path(f"shop/{name}.parquet"), lake.checkpoint(f"topics/{name}"), pace
-            )
-            for name, rows in outputs.items()
-        ]
-    )
+    folders = {name: lake.path(f"shop/{name}.parquet") for name in outputs}
+    queries = [
+        to_folder(rows, folders[name], lake.checkpoint(f"topics/{name}"), pace)
+        for name, rows in outputs.items()
+    ]
+    await_all(queries)
 
     def stored(name: str) -> DataFrame:
-        return spark.read.schema(outputs[name].schema).parquet(lake.path(f"shop/{name}.parquet"))
+        return spark.read.schema(outputs[name].schema).parquet(folders[name])
 
     parts = [stored("quarantine").select("message_id", "topic", F.col("reason").alias("outcome"))]
     for topic in TOPICS:

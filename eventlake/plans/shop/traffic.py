@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import HOUR, floor_div, floor_to, micros
@@ -32,17 +32,24 @@ def event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stream and hour of arrival, how far events lag behind the newest one received so far."""
-    at = F.unix_micros("event_time")
     # Among simultaneous arrivals the newest event sorts first, so that the others lag behind it.
-    events = _timed_events(Lake(spark, data_dir)).select(
-        "stream_name", "received_at", (-at).alias("age")
-    )
-    arrivals = Timelines(events, ["stream_name"], ["received_at", "age"])
-    lag = F.col("newest") + F.col("age")
-    return _per_hour(arrivals.running(events, newest=highest(-F.col("age")))).agg(
-        F.count("*").alias("n_events"),
-        F.count_if(lag > 0).alias("n_out_of_order"),
-        F.count_if(lag > micros(ALLOWED_LATENESS)).alias("n_late"),
+    place = ["received_at", "newest_first"]
+    events = _timed_events(Lake(spark, data_dir))
+    events = events.withColumn("newest_first", -F.unix_micros("event_time"))
+    arrivals = Timelines(events, ["stream_name"], place)
+    # Copies share a place, which no slice could split, so they are counted beforehand.
+    copies = events.groupBy("stream_name", *place).count()
+
+    at = -F.col("newest_first")
+    lag = F.col("newest") - at
+
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return _per_hour(arrivals.running(copies, newest=highest(at))).agg(
+        F.sum("count").alias("n_events"),
+        count_where(lag > 0).alias("n_out_of_order"),
+        count_where(lag > micros(ALLOWED_LATENESS)).alias("n_late"),
         floor_div(F.max(lag), 1000).alias("max_lag_ms"),
     )
 
@@ -72,11 +79,13 @@ def approx_audience(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def audiences(sketches: DataFrame) -> DataFrame:
     """Views and estimated distinct viewers at every level, from the stored sketches alone."""
-    level = F.when(F.grouping("category") == 1, "total").when(
-        F.grouping("window_start") == 1, "category"
+    level = (
+        F.when(F.grouping("category") == 1, "total")
+        .when(F.grouping("window_start") == 1, "category")
+        .otherwise("category_hour")
     )
     levels = sketches.rollup("category", "window_start").agg(
-        level.otherwise("category_hour").alias("audience_level"),
+        level.alias("audience_level"),
         F.sum("view_count").alias("view_count"),
         F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("approx_viewers"),
     )
@@ -93,5 +102,5 @@ def _timed_events(lake: Lake) -> DataFrame:
     return _events(lake).where(F.col("event_time").isNotNull())
 
 
-def _per_hour(events: DataFrame):
+def _per_hour(events: DataFrame) -> GroupedData:
     return events.groupBy("stream_name", floor_to("received_at", HOUR).alias("received_hour"))

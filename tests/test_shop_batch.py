@@ -128,11 +128,10 @@ def test_exactly_twice_or_half_the_baseline_is_no_spike(spark, tables):
 
 def test_lag_looks_at_simultaneous_arrivals_too(spark, tables):
     arrival = {"received_at": at("01:00")}
-    tables.add(
-        "pageviews", *[view(time, **arrival) for time in ("00:00:10", "00:00:05", "00:00:04.999")]
-    )
+    times = ("00:00:10", "00:00:05", "00:00:04.999", "00:00:04.999")
+    tables.add("pageviews", *[view(time, **arrival) for time in times])
     assert rows_of(traffic.late_event_audit(spark, tables.path)) == [
-        ("pageviews", at("01:00"), 3, 2, 1, 5001)
+        ("pageviews", at("01:00"), 4, 3, 2, 5001)
     ]
 
 
