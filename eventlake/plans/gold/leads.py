@@ -39,7 +39,7 @@ def build_gold_leads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     lake = Lake(spark, data_dir, out_dir)
     publish_leads(lake)
-    return lake.table("gold/leads").read()
+    return lake.output("gold/leads")
 
 
 def upsert_current_leads(

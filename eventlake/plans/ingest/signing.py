@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from eventlake.functions.signatures import PADDED_KEY_PATTERN, is_signed
 from eventlake.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 CURRENT_KEY_SETTING = "spark.eventlake.signing.secret"
 RETIRED_KEY_SETTING = "spark.eventlake.signing.retiredSecret"
 
@@ -35,6 +38,7 @@ class SigningKeys:
             spark.conf.set("spark.sql.redaction.string.regex", pattern)
         current = spark.conf.get(CURRENT_KEY_SETTING, None)
         if current is None:
+            log.warning("%s is not set, so the public demo keys are trusted", CURRENT_KEY_SETTING)
             return cls(DEMO_KEY, RETIRED_DEMO_KEY)
         return cls(current, spark.conf.get(RETIRED_KEY_SETTING, None) or current)
 

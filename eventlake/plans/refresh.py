@@ -89,7 +89,7 @@ def gold_steps(lake: Lake) -> list[Step]:
 
 def mart_steps(lake: Lake, as_of: str) -> list[Step]:
     def gold(table: str) -> DataFrame:
-        return lake.table(f"gold/{table}").read()
+        return lake.output(f"gold/{table}")
 
     def person_features() -> DataFrame:
         lead_map = gold("lead_persons").withColumnRenamed("source_id", "lead_id")

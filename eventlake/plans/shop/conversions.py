@@ -19,7 +19,7 @@ from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_hour
 from eventlake.sources.tables import Table
 from eventlake.streaming import clock
-from eventlake.streaming.restating import fold, restate
+from eventlake.streaming.restating import restate
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied
 
 # The roles of events in an alert: one waits for another to settle it. Others only move time on.
@@ -118,11 +118,12 @@ def _keep_alerts(lake: Lake, name: str, inputs: Mapping[str, DataFrame], pace: P
     alerts = lake.table(f"shop/{name}", by_hour("event_time"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        in_batch = batch.groupBy("input").agg(F.unix_micros(F.max("event_time"))).collect()
-        newest = clock.advance(journal.bookmark("newest", {}), dict(in_batch))
-        relevant = batch.drop("input").dropna(subset=["role", "event_time"]).distinct()
-        fold(journal, relevant, lambda events: events.distinct(), batch_id, newest=newest)
-        _judge(alerts, journal, clock.complete_until(newest, list(inputs)))
+        if not is_applied(journal, batch_id):
+            in_batch = batch.groupBy("input").agg(F.unix_micros(F.max("event_time"))).collect()
+            newest = clock.advance(journal.bookmark("newest", {}), dict(in_batch))
+            relevant = batch.drop("input").dropna(subset=["role", "event_time"])
+            journal.append(relevant, batch=batch_id, newest=newest)
+        _judge(alerts, journal, clock.complete_until(journal.bookmark("newest"), list(inputs)))
 
     events = union_all(rows.withColumn("input", F.lit(label)) for label, rows in inputs.items())
     for_each_batch(events, handle, lake.checkpoint(name), pace)
@@ -142,6 +143,7 @@ def _judge(alerts: Table, journal: Table, complete_until: int) -> None:
 
     def report(events: DataFrame) -> DataFrame:
         due = events.where((F.col("role") == WAITS) & (F.unix_micros("event_time") < due_before))
-        return metrics.unsettled(due, events.where(F.col("role") == SETTLES)).drop("role")
+        settlers = events.where(F.col("role") == SETTLES)
+        return metrics.unsettled(due, settlers).drop("role").distinct()
 
     restate(alerts, journal, report, reach=1, also=moved_over, due_before=due_before)

@@ -75,6 +75,12 @@ class Lake:
         """Replace a table with ``rows`` once all of them are written, and return it as stored."""
         return self.table(name).overwrite(rows).read()
 
+    def output(self, name: str) -> DataFrame:
+        """The current rows of any table that a job has published, such as ``gold/leads``."""
+        table = self.table(name)
+        key = table.bookmark("key")
+        return (self.keyed_table(name, *key) if key else table).read()
+
     def checkpoint(self, job: str) -> str:
         return self.path(f"checkpoints/{job}")
 

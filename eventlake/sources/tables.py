@@ -234,7 +234,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, **bookmarks) -> None:
         """Let ``rows`` replace all stored rows with the same keys."""
         stamped = rows.withColumn("_version", F.lit(self.version.number + 1).cast("bigint"))
-        self.storage.draft(stamped).publish(self.version.folders, **bookmarks)
+        self.storage.draft(stamped).publish(self.version.folders, key=self.key, **bookmarks)
         if len(self.version.folders) > MAX_FOLDERS:
             self.storage.overwrite(self._latest(self.version.folders))
 

@@ -63,8 +63,7 @@ def test_a_late_change_splits_a_version_and_a_failed_merge_does_not(spark, table
     crash()
     with crashes():
         histories.merge_lead_history(spark, tables.path, out)
-    history = Lake(spark, tables.path, out).keyed_table("gold/lead_history", "source_id")
-    assert rows_of(history.read()) == before
+    assert rows_of(Lake(spark, tables.path, out).output("gold/lead_history")) == before
 
     result = histories.merge_lead_history(spark, tables.path, out)
     assert rows_of(result, "source_id", "valid_from", "valid_to", "lead_status") == [
@@ -73,6 +72,7 @@ def test_a_late_change_splits_a_version_and_a_failed_merge_does_not(spark, table
         (1, day(3), None, "A"),
         (2, day(1), None, None),
     ]
+    assert rows_of(Lake(spark, tables.path, out).output("gold/lead_history")) == rows_of(result)
 
 
 def test_gold_catches_up_with_bronze_after_a_failed_merge(spark, tables, out, crash):
