@@ -144,6 +144,6 @@ def _judge(alerts: Table, journal: Table, complete_until: int) -> None:
     def report(events: DataFrame) -> DataFrame:
         due = events.where((F.col("role") == WAITS) & (F.unix_micros("event_time") < due_before))
         settlers = events.where(F.col("role") == SETTLES)
-        return metrics.unsettled(due, settlers).drop("role").distinct()
+        return metrics.unsettled(due.drop("role").distinct(), settlers)
 
     restate(alerts, journal, report, reach=1, also=moved_over, due_before=due_before)

@@ -107,10 +107,9 @@ def closed_user_sessions(
     """Append each browsing session once five idle minutes have passed."""
     lake = Lake(spark, data_dir, out_dir)
     views = _events(lake, "pageviews", pace).where(F.col("user_id").isNotNull())
-    sessions = views.groupBy(
-        "user_id", F.session_window("event_time", duration(SESSION_GAP))
-    ).count()
-    sessions = sessions.select(
+    session = F.session_window("event_time", duration(SESSION_GAP))
+    counts = views.groupBy("user_id", session).count()
+    sessions = counts.select(
         "user_id",
         F.col("session_window.start").alias("session_start"),
         F.col("session_window.end").alias("session_end"),
@@ -136,11 +135,11 @@ def closed_views_without_order(
 
     Streams have no anti join, but an outer join emits unmatched views when their state expires.
     Orders are first reduced to the first and last of each minute, so that a view meets at most
-    eleven rows however busy its shopper is.
+    eleven rows however busy its shopper is. Copies of a view give one alert.
     """
     lake = Lake(spark, data_dir, out_dir)
     views = metrics.product_views(_events(lake, "pageviews", pace))
-    views = views.select(*SHOPPER_AND_PRODUCT, "category", "event_time")
+    views = views.select(*SHOPPER_AND_PRODUCT, "category", "event_time").dropDuplicates()
     at = F.unix_micros("event_time")
     minutes = (
         _events(lake, "shop_orders", pace)

@@ -228,6 +228,19 @@ def test_a_watermarked_join_finds_partners_from_an_earlier_run(spark, tables, ou
     ] * 2
 
 
+def test_a_watermarked_alert_waits_for_orders_of_later_runs(spark, tables, out):
+    def alerts():
+        return rows_of(watermarked.closed_views_without_order(spark, tables.path, out), "user_id")
+
+    tables.add("pageviews", *[view("10:00:30", user) for user in "abb"], view("10:05", "c"))
+    tables.add("shop_orders", order("10:05", "x"))
+    assert alerts() == []
+    tables.add("pageviews", view("10:30", page_type="home"))
+    late_enough = [order("10:10:30", "a"), order("10:10:31", "b"), order("10:30", "x")]
+    tables.add("shop_orders", *late_enough)
+    assert alerts() == [("b",), ("c",)]
+
+
 def test_a_window_closes_five_seconds_past_its_end_and_is_never_revised(spark, tables, out):
     def closed():
         result = watermarked.closed_revenue_by_category(spark, tables.path, out)
