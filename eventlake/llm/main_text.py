@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from eventlake.llm.markup import PARAGRAPHS, Block, Text
 from eventlake.llm.wrappers import Node, label_of, tag_of
@@ -31,7 +32,8 @@ FEWEST_REPEATS = 3
 MAIN_SHARE = 0.6
 LINK_SHARE = 0.5
 
-# Containers that repeat, as comments and teasers do, count this much in finding the article.
+# Containers of several fields that repeat, as comments and teasers do, count less.
+RECORD_TAGS = frozenset({"article", "div", "li"})
 RECORD_WEIGHT = 0.1
 
 
@@ -42,8 +44,9 @@ class Part:
     tag: str
     mass: float
     text: str = ""
-    is_record: bool = False
     children: tuple[Part, ...] = ()
+    repeats: bool = False
+    is_record: bool = False
 
     def texts(self) -> Iterator[str]:
         if self.text:
@@ -51,26 +54,25 @@ class Part:
         for child in self.children:
             yield from child.texts()
 
-    def has(self, tags: frozenset[str] | set[str]) -> bool:
-        return self.tag in tags or any(child.has(tags) for child in self.children)
+    def has(self, *tags: str) -> bool:
+        return self.tag in tags or any(child.has(*tags) for child in self.children)
 
 
 def main_text(page: Block, wrapper: Node) -> str:
     """The blocks of the article in page order, joined by spaces."""
-    matched = _match(page, wrapper, drop_constants=True, in_article=False)
+    matched = _match(page, wrapper, has_template=True, in_article=False)
     if not matched.mass:
         # The site's pages are copies of one another, so what is constant is all there is.
-        matched = _match(page, wrapper, drop_constants=False, in_article=False)
+        matched = _match(page, wrapper, has_template=False, in_article=False)
     return " ".join(text for part in _article(matched) for text in part.texts())
 
 
-def _match(block: Block, node: Node, drop_constants: bool, in_article: bool) -> Part:
+def _match(block: Block, node: Node, has_template: bool, in_article: bool) -> Part:
     """``block`` without its furniture, weighed by the places that its children take in ``node``."""
     places = defaultdict(list)
     for place in node.places():
         places[place[0].label].append(place)
     in_article |= block.tag in ARTICLE_TAGS
-    drop_constants &= block.tag != "h1"
     taken, parts = Counter(), []
     for child in block.children:
         label = label_of(child)
@@ -78,23 +80,26 @@ def _match(block: Block, node: Node, drop_constants: bool, in_article: bool) ->
         place, repeats = own[min(taken[label], len(own) - 1)]
         taken[label] += 1
         if isinstance(child, Text):
-            chars, linked = (place.chars, place.linked) if place.chars else (len(child.text), 0)
-            is_fixed = drop_constants and place.constant is not None and place.seen >= FEWEST_REPEATS
-            is_link = block.tag != "h1" and min(linked / chars, child.linked / len(child.text)) > LINK_SHARE
-            if not is_fixed and not is_link:
-                parts.append(Part("", (chars - linked) / place.seen, child.text))
+            mass = _mass(child, place, has_template)
+            if mass or block.tag == "h1":
+                parts.append(Part("", mass, child.text))
         elif not _is_furniture(child, in_article):
-            part = _match(child, place, drop_constants, in_article)
-            part.is_record = repeats and _is_record(child)
+            part = _match(child, place, has_template, in_article)
+            part.repeats = repeats
+            part.is_record = repeats and child.tag in RECORD_TAGS and len(child.children) > 1
             if part.children:
                 parts.append(part)
     mass = sum(part.mass * (RECORD_WEIGHT if part.is_record else 1) for part in parts)
     return Part(block.tag, mass, children=tuple(parts))
 
 
-def _is_record(block: Block) -> bool:
-    """Whether ``block`` is made of several fields, like a comment with its author."""
-    return block.tag in {"article", "div", "li"} and len(block.children) > 1
+def _mass(text: Text, place: Node, has_template: bool) -> float:
+    """The usual length of the text in this place outside links; 0 for a notice or a link."""
+    if has_template and place.constant is not None and place.seen >= FEWEST_REPEATS:
+        return 0
+    chars, linked = (place.chars, place.linked) if place.chars else (len(text.text), text.linked)
+    is_link = min(linked / chars, text.linked / len(text.text)) > LINK_SHARE
+    return 0 if is_link else (chars - linked) / place.seen
 
 
 def _is_furniture(block: Block, in_article: bool) -> bool:
@@ -102,9 +107,11 @@ def _is_furniture(block: Block, in_article: bool) -> bool:
     is_header = not in_article and (block.tag == "header" or "header" in words)
     if not (is_header or block.tag in FURNITURE_TAGS or words & FURNITURE_NAMES):
         return False
-    # A layout may be named after its sidebar, and a form may enclose the whole page.
+    # A layout may be named after its sidebar, and a form may enclose the whole page. A site's
+    # header, though, often has a title and one line under it.
     tags = Counter(_tags(block))
-    return not (tags["main"] or tags["h1"] and (tags["article"] or tags["p"] > is_header))
+    has_body = tags["article"] or tags["p"] > (1 if is_header else 0)
+    return not (tags["main"] or tags["h1"] and has_body)
 
 
 def _tags(block: Block) -> Iterator[str]:
@@ -115,34 +122,44 @@ def _tags(block: Block) -> Iterator[str]:
 
 
 def _article(part: Part) -> list[Part]:
-    """Descend into a container as long as one holds the article. A title beside it comes along."""
-    containers = [child for child in part.children if child.children and child.tag not in PROSE_TAGS]
-    layouts = [child for child in part.children if child.tag == "table" and child.has({"p", "h1"})]
-    rivals = containers + layouts
-    marked = [child for child in rivals if child.has(ARTICLE_TAGS)]
-    if part.tag != "article" and rivals:
-        best = max(marked or rivals, key=lambda child: (not child.is_record, child.mass))
-        has_prose = any(child.tag == "p" for child in part.children) and part.has({"h1"})
-        holds_most = best.mass >= MAIN_SHARE * part.mass and not best.is_record
-        is_titled = best.has({"h1"}) and best.has({"p"})
-        if marked and (is_titled or best.mass >= (1 - MAIN_SHARE) * part.mass) or is_titled or (
-            holds_most and not has_prose
-        ):
-            titles = [] if best.has({"h1"}) else _titles_before(best, part)
-            return titles + _article(best)
-    return _without_trailing_records(part)
-
-
-def _titles_before(body: Part, parent: Part) -> list[Part]:
-    before = parent.children[: [child is body for child in parent.children].index(True)]
-    return [child for child in before if child.tag == "h1"]
+    """Descend into a container as long as one holds the article. A title before it comes along."""
+    body = None if part.tag == "article" else _holder(part)
+    if body is None:
+        return _without_trailing_records(part)
+    before = takewhile(lambda child: child is not body, part.children)
+    titles = [] if body.has("h1") else [child for child in before if child.tag == "h1"]
+    return titles + _article(body)
+
+
+def _holder(part: Part) -> Part | None:
+    """The one container in ``part`` that holds the whole article, if there is one."""
+    rivals = [child for child in part.children if _is_container(child)]
+    marked = [child for child in rivals if child.has(*ARTICLE_TAGS)]
+    if not rivals:
+        return None
+    best = max(marked or rivals, key=lambda child: (not child.is_record, child.mass))
+
+    title = "h1" if part.has("h1") else "h2"
+    titled = [child for child in rivals if child.has(title) and child.has("p")]
+    if any(child is best for child in titled) and (title == "h1" or len(titled) == 1):
+        return best
+    if marked and best.mass >= (1 - MAIN_SHARE) * part.mass:
+        return best
+    has_own_prose = title == "h1" and any(child.tag == "p" for child in part.children)
+    holds_most = best.mass >= MAIN_SHARE * part.mass and not best.repeats
+    return best if holds_most and not has_own_prose else None
+
+
+def _is_container(part: Part) -> bool:
+    is_layout_table = part.tag == "table" and part.has("p", "h1")
+    return bool(part.children) and (part.tag not in PROSE_TAGS or is_layout_table)
 
 
 def _without_trailing_records(part: Part) -> list[Part]:
     """The children of ``part``, but for a list of records that follows its paragraphs."""
 
     def is_list(child: Part) -> bool:
-        return child.is_record or child.tag not in PROSE_TAGS and any(c.is_record for c in child.children)
+        return _is_container(child) and any(own.is_record for own in (child, *child.children))
 
     children = list(part.children)
     if any(child.tag == "p" for child in children):
