@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.arrays import KarpRabin, flat_bytes, ranges, run_offsets, whole_groups
@@ -46,6 +46,8 @@ def remove_repeats(docs: DataFrame, window: int = 200, max_pieces: int = 2000) -
     own included. No occurrence is spared, so repeated rows remove each other. Matches never cross
     rows, and a null text is empty. Spans are maximal, and may begin or end inside a character.
     ``max_pieces`` bounds what one minimizer brings to a task and changes no result.
+
+    Texts of any length are searched whole, no rows give none, and other columns are carried along.
     """
     rows = keyed(docs).withColumn("data", F.col("text").cast("binary"))
     strings = rows.select(*ROW_KEY, F.lit(0).cast("long").alias("origin"), "data")
@@ -78,40 +80,53 @@ def _repeated_runs(
     strings: DataFrame, window: int, lengths: Sequence[int], max_pieces: int
 ) -> DataFrame:
     """``ROW_KEY``, ``start`` and ``end`` of byte ranges that consist of repeated windows."""
-    every = _pieces(strings, window, lengths[0])
     minimizers = _minimizers(strings, window, lengths[0]).groupBy("minimizer").count()
-    shared = materialize(minimizers.where("count > 1").drop("count"), "minimizers")
-    pieces = look_up(sieve(every, shared, ["minimizer"]), shared, "minimizer", "left_semi")
+    # Pieces that the sieve lets through by chance are alone in their groups below.
+    pieces = sieve(
+        _pieces(strings, window, lengths[0]), minimizers.where("count > 1"), ["minimizer"]
+    )
     pieces = materialize(pieces, "pieces")
 
     same_piece = ["minimizer", "digest"]
     place = F.struct(*STRING_KEY, "start", "end")
-    variants = pieces.groupBy(same_piece).agg(F.count("*").alias("copies"), F.min(place).alias("at"))
+    variants = pieces.groupBy(same_piece).agg(
+        F.count("*").alias("copies"), F.min(place).alias("at")
+    )
     variants = materialize(variants.select(*same_piece, "copies", "at.*"), "variants")
-    copied = look_up(pieces, variants.where("copies > 1").select(same_piece), same_piece, "left_semi")
+    copied = look_up(
+        pieces, variants.where("copies > 1").select(same_piece), same_piece, "left_semi"
+    )
 
     sizes = variants.groupBy("minimizer").count().where("count > 1")
-    rivals = materialize(look_up(variants, sizes, "minimizer", "inner"), "rivals")
-    rivals = _with_bytes(rivals, strings)
     is_crowded = (F.col("count") > max_pieces) & F.lit(len(lengths) > 1)
+    rivals = look_up(
+        variants, sizes.select("minimizer", is_crowded.alias("crowded")), "minimizer", "inner"
+    )
+    rivals = materialize(_with_bytes(materialize(rivals, "rivals"), strings), "rival-bytes")
     runs = copied.select(*ROW_KEY, "start", "end")
-    runs = runs.unionByName(_sorted_runs(rivals.where(~is_crowded), window))
-    if sizes.where(is_crowded).isEmpty():
+    runs = runs.unionByName(_sorted_runs(rivals.where("NOT crowded").drop("crowded"), window))
+    crowded = rivals.where("crowded").select(*STRING_KEY, "data")
+    if crowded.isEmpty():
         return runs
-    crowded = materialize(rivals.where(is_crowded).select(*STRING_KEY, "data"), "crowded")
+    crowded = materialize(crowded.hint("rebalance"), "crowded")
     return runs.unionByName(_repeated_runs(crowded, window, lengths[1:], max_pieces))
 
 
 def _with_bytes(pieces: DataFrame, strings: DataFrame) -> DataFrame:
-    """The ``pieces`` as strings of their own, with their ``minimizer`` and its ``count``."""
-    listed = F.collect_list(F.struct("minimizer", "count", "start", "end")).alias("pieces")
-    wanted = pieces.groupBy(STRING_KEY).agg(listed)
-    # Spark drops repeated rows before the shuffle; one of them is enough to read from.
-    sources = sieve(strings, pieces, STRING_KEY).distinct()
-    rows = null_safe_join(sources, wanted, STRING_KEY, "inner").select("*", F.inline("pieces"))
+    """The ``pieces`` as strings of their own. The strings that they lie in are shuffled once."""
+    # Unlike the nullable key itself, its hash lets one shuffle serve the window and the join.
+    key = {"string": F.xxhash64(*STRING_KEY)}
+    listed = F.collect_list(F.struct("minimizer", "crowded", "start", "end")).alias("pieces")
+    wanted = pieces.withColumns(key).groupBy("string", "text_hash").agg(listed)
+    same_string = Window.partitionBy("string", "text_hash").orderBy("origin")
+    sources = sieve(strings, pieces, STRING_KEY).withColumns(key)
+    sources = sources.withColumn("copy", F.row_number().over(same_string)).where("copy = 1")
+    rows = sources.join(wanted.hint("merge"), ["string", "text_hash"]).select(
+        "*", F.inline("pieces")
+    )
     first, size = F.col("start") - F.col("origin") + 1, F.col("end") - F.col("start")
     data = F.substring("data", first.cast("int"), size.cast("int")).alias("data")
-    return rows.select("minimizer", "count", *ROW_KEY, F.col("start").alias("origin"), data)
+    return rows.select("minimizer", "crowded", *ROW_KEY, F.col("start").alias("origin"), data)
 
 
 def _cut_pieces(
@@ -180,7 +195,7 @@ def _sorted_runs(pieces: DataFrame, window: int) -> DataFrame:
                 starts, ends = repeated[runs[:-1]], repeated[runs[1:] - 1] + window
                 yield _placed(batch, offsets, owners[runs[:-1]], starts, ends)
 
-    grouped = pieces.drop("count").repartition("minimizer").sortWithinPartitions("minimizer")
+    grouped = pieces.repartition("minimizer").sortWithinPartitions("minimizer")
     return grouped.mapInArrow(find, f"{STRING}, start bigint, end bigint").drop("origin")
 
 
@@ -201,7 +216,7 @@ def _placed(
     starts: np.ndarray,
     ends: np.ndarray,
 ) -> pa.RecordBatch:
-    """Ranges of a batch's bytes as their string's key, and ``start`` and ``end`` in the document."""
+    """Ranges of a batch's bytes as their string's key and their place in the document."""
     rows = batch.select(STRING_KEY).take(owners)
     shift = rows["origin"].to_numpy() - offsets[owners]
     rows = rows.append_column("start", pa.array(starts + shift))
