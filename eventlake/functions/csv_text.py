@@ -30,7 +30,7 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def field_named(fields: Column, header: Column, name: str) -> Column:
+def field_named(fields: Column, header: Column, name: Column | str) -> Column:
     """The field under the header ``name``; null if there is no such header or it is empty."""
     return F.nullif(F.get(fields, F.array_position(header, name).cast("int") - 1), F.lit(""))
 

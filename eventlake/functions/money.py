@@ -1,20 +1,27 @@
-"""Money is summed in whole cents, so totals do not depend on the order of addition."""
+"""Money is summed in cents, and only a finished sum is rounded, half away from zero.
+
+Cents are doubles. Whole ones add up exactly and in any order below 2**53, fractions of a cent are
+kept, and an absurdly large amount neither overflows nor vanishes.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Less than a cent's fourth decimal is an artefact of binary fractions, as in 0.07 * 100.
+CENT_DECIMALS = 4
+
 
 def to_cents(amount: Column | str) -> Column:
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.rint(amount * 100).cast("bigint")
+    cents = (F.col(amount) if isinstance(amount, str) else amount) * 100
+    return F.when(F.abs(cents - F.rint(cents)) < 10**-CENT_DECIMALS, F.rint(cents)).otherwise(cents)
 
 
 def from_cents(cents: Column) -> Column:
-    return cents / 100.0
+    return F.round(F.round(cents, CENT_DECIMALS)) / 100.0
 
 
 def sum_money(amount: Column | str) -> Column:
-    """The exact sum of amounts given in whole cents; null if all of them are null."""
+    """The sum of the amounts, rounded to cents; null if all of them are null."""
     return from_cents(F.sum(to_cents(amount)))

@@ -34,3 +34,8 @@ def folder_name(text: Column) -> Column:
 
 def _unless_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
+
+
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, whatever dots or other marks it holds."""
+    return "`" + name.replace("`", "``") + "`"

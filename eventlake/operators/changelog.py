@@ -1,11 +1,13 @@
-"""The difference between two states of a keyed result, as a stream of changes."""
+"""How a keyed result changes, between two states of it or from batch to batch of a stream."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def changelog(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -32,3 +34,36 @@ def changelog(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFr
         .when(old != new, F.array(change("-U", old), change("+U", new)))
     )
     return paired.select(*key, F.inline(changes)).select(*key, "op", "row.*")
+
+
+def total_changes(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``(key, op, n_rows, total)`` rows that tell how each micro-batch changes a running total.
+
+    ``key`` is text and ``value`` a double; the total is null until a value is not. The totals live
+    in the state store, and rows are summed before the shuffle, so a busy key costs no more.
+    """
+    totals = "n_rows bigint, n_values bigint, total double"
+    columns = ["n_rows", "n_values", "total"]
+
+    # The functions are local so that executors need no copy of this package.
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values = batch.groupby(key, dropna=False, sort=False)[value]
+            yield values.agg(n_rows="size", n_values="count", total="sum").reset_index()
+
+    def update(owner: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
+        before = state.get if state.exists else None
+        added = sum(batch[columns].to_numpy().sum(axis=0) for batch in batches)
+        n_rows, n_values, total = added + before if before else added
+        after = (int(n_rows), int(n_values), float(total))
+        state.update(after)
+        changes = [("-U", *before), ("+U", *after)] if before else [("+I", *after)]
+        yield pd.DataFrame([(*owner, *change) for change in changes], columns=[key, "op", *columns])
+
+    sums = rows.select(key, value).mapInPandas(summed, f"{key} string, {totals}").groupBy(key)
+    schema = f"{key} string, op string, {totals}"
+    changes = sums.applyInPandasWithState(
+        update, schema, totals, "update", GroupStateTimeout.NoTimeout
+    )
+    total = F.when(F.col("n_values") > 0, F.col("total")).alias("total")
+    return changes.select(key, "op", "n_rows", total)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,22 +58,30 @@ def interval_join(
     within: timedelta,
     how: str = "inner",
     condition: Column | None = None,
+    spread: int = 1,
 ) -> DataFrame:
     """Pair each event with every follower of its key that comes at most ``within`` later.
 
     The follower's time is returned as ``followed_at``. On watermarked streams the time bound also
-    tells Spark when to forget a row. ``condition`` is a further demand on a pair.
+    tells Spark when to forget a row. ``condition`` is a further demand on a pair. The events of one
+    key and slot are dealt to ``spread`` tasks by their time, and each of those gets the followers.
+    Events with a null key, which match nothing, are dealt to all tasks.
     """
-    renamed = {name: f"_follower_{name}" for name in [*key, "_slot"]}
+    renamed = {name: f"_follower_{name}" for name in [*key, "_slot", "_lane"]}
     right = _in_both_slots(followers, key, time, within).drop("_ahead")
+    right = right.withColumn("_lane", F.explode(F.lit(list(range(spread))).cast("array<bigint>")))
     right = right.withColumnsRenamed(renamed | {time: "followed_at"})
     is_match = [F.col(name) == F.col(other) for name, other in renamed.items()]
     is_match.append(F.col("followed_at") >= F.col(time))
     is_match.append(F.col("followed_at") <= F.col(time) + F.lit(within))
     if condition is not None:
         is_match.append(condition)
-    left = events.withColumn("_slot", slot_of(time, within))
-    return left.join(never_broadcast(right), is_match, how).drop("_slot", *renamed.values())
+    has_key = reduce(and_, [F.col(name).isNotNull() for name in key])
+    lane = F.when(has_key, F.pmod(F.xxhash64(time), spread)).otherwise(F.xxhash64(time))
+    left = events.withColumns({"_slot": slot_of(time, within), "_lane": lane})
+    return left.join(never_broadcast(right), is_match, how).drop(
+        *renamed.values(), "_slot", "_lane"
+    )
 
 
 def _in_both_slots(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventlake.functions.times import slot_of
+from eventlake.functions.times import micros, slot_of
 
 
 def sessionize(events: DataFrame, key: str, time: str, gap: timedelta, **sums: Column) -> DataFrame:
@@ -38,3 +42,49 @@ def merge_sessions(sessions: DataFrame, key: str) -> DataFrame:
         *[F.sum(name).alias(name) for name in sums],
     )
     return merged.drop("_session")
+
+
+def session_updates(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
+    """The sessions that each micro-batch of a stream changes, however late its events are.
+
+    A session is known by its text ``key`` and its start. One that now starts earlier, or has joined
+    the one before it, comes once more with ``n_events`` 0. Events are summed per slot before the
+    shuffle, and a key's state grows with its sessions, so neither depends on how busy it is.
+    """
+    length = micros(gap)
+    columns = [key, "start", "end", "n_events"]
+    schema = f"{key} string, start bigint, end bigint, n_events bigint"
+
+    # The functions are local so that executors need no copy of this package.
+    def summed_per_slot(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            slots = batch.groupby([key, batch["at"] // length], sort=False)["at"]
+            pieces = slots.agg(start="min", end="max", n_events="size").reset_index(key)
+            yield pieces.assign(end=pieces["end"] + length)
+
+    def update(owner: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
+        stored = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 3)
+        pieces = np.vstack([stored, *[batch[columns[1:]].to_numpy(np.int64) for batch in batches]])
+        starts, ends, counts = pieces[np.argsort(pieces[:, 0])].T
+        firsts = np.flatnonzero(np.append(True, starts[1:] > np.maximum.accumulate(ends)[:-1]))
+        merged = [
+            starts[firsts], np.maximum.reduceat(ends, firsts), np.add.reduceat(counts, firsts)
+        ]
+        sessions = np.column_stack(merged)
+        state.update((sessions.tobytes(),))
+
+        before, after = ({row[0]: row for row in rows.tolist()} for rows in (stored, sessions))
+        changed = [row for start, row in after.items() if row != before.get(start)]
+        gone = [[start, end, 0] for start, end, _ in before.values() if start not in after]
+        yield pd.DataFrame([(*owner, *row) for row in changed + gone], columns=columns)
+
+    timed = events.select(key, F.unix_micros(time).alias("at")).dropna()
+    updates = (
+        timed.mapInPandas(summed_per_slot, schema)
+        .groupBy(key)
+        .applyInPandasWithState(
+            update, schema, "sessions binary", "update", GroupStateTimeout.NoTimeout
+        )
+    )
+    bounds = [F.timestamp_micros(bound).alias(f"session_{bound}") for bound in ("start", "end")]
+    return updates.select(key, *bounds, "n_events")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.text import quoted
 from eventlake.operators.timelines import Timelines, following, position, previous
 
 
@@ -50,6 +51,6 @@ def type2_history(snapshots: DataFrame, timelines: Timelines, tracked: Sequence[
 
 
 def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
+    others = [quoted(name) for name in rows.columns if name not in key]
     picked = rows.groupBy(*key).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*key, "_row.*").select(rows.columns)
+    return picked.select(*key, "_row.*").select(*map(quoted, rows.columns))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import micros
+from eventlake.operators.joins import look_up
 from eventlake.operators.timelines import Timelines, total
 
 
@@ -23,8 +24,8 @@ def trailing_counts(
 
     Both ends count, and so do simultaneous events. A range frame would count each event's whole
     span again, which is quadratic for a busy key. Here an event adds one when it happens and takes
-    it back when it leaves a span, so the counts are running sums. ``like`` may give cheaper rows
-    with the same spread of keys and times.
+    it back when it leaves a span, so the counts are running sums. Simultaneous events make these
+    moves together. ``like`` may give cheaper rows with the same spread of keys and times.
     """
     # How long after an event it has left each span. At 0 it enters all of them.
     leaves_after = {name: micros(span) + 1 for name, span in spans.items()}
@@ -32,18 +33,14 @@ def trailing_counts(
     is_event = F.col("_delay") == 0
 
     def moves(rows: DataFrame, *carried: str) -> DataFrame:
-        return rows.withColumn("_delay", F.explode(delays)).select(
-            key,
-            F.timestamp_micros(F.unix_micros(time) + F.col("_delay")).alias(time),
-            "_delay",
-            *[F.when(is_event, F.col(name)).alias(name) for name in carried],
-        )
+        moved = F.timestamp_micros(F.unix_micros(time) + F.col("_delay")).alias(time)
+        return rows.withColumn("_delay", F.explode(delays)).select(key, moved, "_delay", *carried)
 
+    size = F.col("count")
     counts = {
-        name: total(F.when(is_event, 1).when(F.col("_delay") == delay, -1))
+        name: total(F.when(is_event, size).when(F.col("_delay") == delay, -size))
         for name, delay in leaves_after.items()
     }
     timelines = Timelines(moves(events if like is None else like), [key], [time])
-    others = [name for name in events.columns if name not in (key, time)]
-    counted = timelines.running(moves(events, *others), **counts)
-    return counted.where(is_event).select(*events.columns, *counts)
+    counted = timelines.running(moves(events.groupBy(key, time).count(), "count"), **counts)
+    return look_up(events, counted.where(is_event).select(key, time, *counts), [key, time])

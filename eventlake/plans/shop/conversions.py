@@ -1,7 +1,8 @@
 """Conversions and abandonment across two streams, exact however late an event arrives.
 
-The events wait for their partners in a journal laid out by hour. A micro-batch reads only the
-hours around its own events, so neither memory nor the work per batch grows with the history.
+The events wait for their partners in Spark's state store, keyed by shopper, product and a slot of
+ten minutes. A micro-batch touches only the keys of its own events. No watermark evicts them, since
+late events must count; ``watermarked`` has the forms whose state is bounded.
 """
 
 from __future__ import annotations
@@ -11,21 +12,25 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import HOUR, micros
+from eventlake.functions.times import slot_of
 from eventlake.plans.shop import metrics
-from eventlake.plans.shop.metrics import CONVERSION_SPAN, SHOPPER_AND_PRODUCT
+from eventlake.plans.shop.metrics import CONVERSION_SPAN, SHOPPER_AND_PRODUCT, STREAM_SPREAD
 from eventlake.session import union_all
 from eventlake.sources.lake import Lake
-from eventlake.sources.layout import by_hour
-from eventlake.sources.tables import Table
-from eventlake.streaming import clock
-from eventlake.streaming.restating import restate
-from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied
+from eventlake.streaming.runner import (
+    ALLOWED_LATENESS,
+    CATCH_UP,
+    Pace,
+    await_all,
+    keep_updates,
+    state_partitions,
+    to_folder,
+)
 
 # The roles of events in an alert: one waits for another to settle it. Others only move time on.
 WAITS, SETTLES = "waits", "settles"
 
-_MATCHED_ON = (*SHOPPER_AND_PRODUCT, "event_time")
+_CELL = (*SHOPPER_AND_PRODUCT, "slot")
 
 
 def stream_cart_conversion(
@@ -35,33 +40,9 @@ def stream_cart_conversion(
 
     A pair is written by the batch that brings its second half, whichever half that is.
     """
-    lake = Lake(spark, data_dir, out_dir)
-    journal = lake.table("state/cart_conversion", by_hour("event_time"))
-    pairs = lake.table("shop/cart_conversion")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not is_applied(journal, batch_id):
-            numbered = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-            journal.append(numbered, batch=batch_id)
-        if is_applied(pairs, batch_id):
-            return
-        hours = journal.stored_periods(since_version=pairs.bookmark("journal", 0))
-        nearby = journal.read({hour + step for hour in hours for step in (-1, 0, 1)})
-        adds, orders = nearby.where(~F.col("is_order")), nearby.where("is_order")
-        is_new = F.col("batch") == batch_id
-        found = [metrics.conversion_pairs(adds.where(is_new), orders)]
-        if pairs.exists:
-            found.append(metrics.conversion_pairs(adds.where(~is_new), orders.where(is_new)))
-        pairs.append(union_all(found), batch=batch_id, journal=journal.version.number)
-
-    adds = metrics.cart_adds(lake.stream("cart_events", **pace.options)).select(*_MATCHED_ON)
-    orders = lake.stream("shop_orders", **pace.options).select(*_MATCHED_ON, "amount")
-    events = union_all(
-        [adds.withColumn("is_order", F.lit(False)), orders.withColumn("is_order", F.lit(True))]
+    return keep_conversions(Lake(spark, data_dir, out_dir), pace).select(
+        *SHOPPER_AND_PRODUCT, "amount"
     )
-    matchable = events.dropna(subset=list(_MATCHED_ON))
-    for_each_batch(matchable, handle, lake.checkpoint("cart_conversion"), pace)
-    return pairs.read().select(*SHOPPER_AND_PRODUCT, "amount")
 
 
 def stream_views_without_order(
@@ -71,13 +52,7 @@ def stream_views_without_order(
 
     The alert table holds every such view. Returns its distinct users, products and categories.
     """
-    lake = Lake(spark, data_dir, out_dir)
-    view_role = F.when(F.col("page_type") == "product", WAITS)
-    inputs = {
-        "views": _with_role(lake.stream("pageviews", **pace.options), view_role, "category"),
-        "orders": _with_role(lake.stream("shop_orders", **pace.options), F.lit(SETTLES)),
-    }
-    alerts = _keep_alerts(lake, "views_without_order", inputs, pace)
+    alerts = keep_unconverted_views(Lake(spark, data_dir, out_dir), pace)
     return alerts.select(*SHOPPER_AND_PRODUCT, "category").distinct()
 
 
@@ -86,12 +61,8 @@ def stream_abandoned_carts(
 ) -> DataFrame:
     """Alert on cart adds that neither a placed order nor a removal follows within ten minutes."""
     lake = Lake(spark, data_dir, out_dir)
-    action, has_ids = (
-        F.col("action"), F.col("user_id")
-        .isNotNull() & F.col("product_id")
-        .isNotNull()
-    )
-    cart_role = F.when((action == "add") & has_ids, WAITS).when(action == "remove", SETTLES)
+    action = F.col("action")
+    cart_role = F.when((action == "add") & _has_ids(), WAITS).when(action == "remove", SETTLES)
     order_role = F.when(F.col("status") == "placed", SETTLES)
     inputs = {
         "cart": _with_role(lake.stream("cart_events", **pace.options), cart_role),
@@ -104,46 +75,88 @@ def stream_abandoned_carts(
     )
 
 
-def _with_role(events: DataFrame, role: Column, *kept: str) -> DataFrame:
-    return events.select(*_MATCHED_ON, *kept, role.alias("role"))
+def keep_conversions(lake: Lake, pace: Pace) -> DataFrame:
+    """The pairs of adds and orders, with ``added_at`` and ``ordered_at``."""
+    adds = metrics.cart_adds(lake.stream("cart_events", **pace.options))
+    orders = lake.stream("shop_orders", **pace.options)
+    pairs = metrics.conversion_pairs(adds, orders, spread=STREAM_SPREAD)
+    folder = lake.path("shop/cart_conversion")
+    with state_partitions(lake.spark):
+        query = to_folder(pairs, folder, lake.checkpoint("cart_conversion"), pace)
+    await_all([query])
+    return lake.spark.read.schema(pairs.schema).parquet(folder)
+
+
+def keep_unconverted_views(lake: Lake, pace: Pace) -> DataFrame:
+    """The distinct product views that waited out their span without an order."""
+    view_role = F.when(F.col("page_type") == "product", WAITS)
+    inputs = {
+        "views": _with_role(lake.stream("pageviews", **pace.options), view_role, "category"),
+        "orders": _with_role(lake.stream("shop_orders", **pace.options), F.lit(SETTLES)),
+    }
+    return _keep_alerts(lake, "views_without_order", inputs, pace, "category")
 
 
-def _keep_alerts(lake: Lake, name: str, inputs: Mapping[str, DataFrame], pace: Pace) -> DataFrame:
-    """Keep a table of the events that waited out the conversion span without being settled.
+def alerts_in(cells: DataFrame, input_is_complete: bool = False) -> DataFrame:
+    """The alerts in an alert table, as ``Lake.output`` returns it.
 
     An alert is raised once all inputs have moved past the end of its span, or have ended. It is
     withdrawn if a settling event still turns up later than that.
     """
-    journal = lake.table(f"state/{name}", by_hour("event_time"))
-    alerts = lake.table(f"shop/{name}", by_hour("event_time"))
+    alerts = cells.select(*SHOPPER_AND_PRODUCT, F.inline("unsettled"))
+    if not input_is_complete:
+        span_end = F.col("event_time") + F.lit(CONVERSION_SPAN)
+        for name in cells.schema["newest"].dataType.names:
+            newest = cells.agg(F.max(F.col("newest")[name])).scalar()
+            alerts = alerts.where(span_end < newest - F.lit(ALLOWED_LATENESS))
+    return alerts
+
+
+def _has_ids() -> Column:
+    return F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+
+
+def _with_role(events: DataFrame, role: Column, *kept: str) -> DataFrame:
+    return events.select(*SHOPPER_AND_PRODUCT, "event_time", *kept, role.alias("role"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not is_applied(journal, batch_id):
-            in_batch = batch.groupBy("input").agg(F.unix_micros(F.max("event_time"))).collect()
-            newest = clock.advance(journal.bookmark("newest", {}), dict(in_batch))
-            relevant = batch.drop("input").dropna(subset=["role", "event_time"])
-            journal.append(relevant, batch=batch_id, newest=newest)
-        _judge(alerts, journal, clock.complete_until(journal.bookmark("newest"), list(inputs)))
 
+def _keep_alerts(
+    lake: Lake, name: str, inputs: Mapping[str, DataFrame], pace: Pace, *kept: str
+) -> DataFrame:
+    """Keep, per shopper, product and slot, the waiting events that nothing has settled.
+
+    An event is settled by the last settler in its own slot or the first in the next, so a cell
+    holds those two times and its distinct waiting events, and no pairs are formed.
+    """
     events = union_all(rows.withColumn("input", F.lit(label)) for label, rows in inputs.items())
-    for_each_batch(events, handle, lake.checkpoint(name), pace)
-    if pace.input_is_complete:
-        _judge(alerts, journal, clock.END_OF_TIME)
-    return alerts.read()
-
-
-def _judge(alerts: Table, journal: Table, complete_until: int) -> None:
-    """Restate the hours that have new events, and those in which more events have fallen due."""
-    due_before = complete_until - micros(CONVERSION_SPAN)
-    was_due_before = alerts.bookmark("due_before", clock.NOT_STARTED)
-    moved_over = set()
-    if due_before != was_due_before:
-        first, last = sorted(time // micros(HOUR) for time in (was_due_before, due_before))
-        moved_over = {hour for hour in journal.periods_from(first) if hour <= last}
-
-    def report(events: DataFrame) -> DataFrame:
-        due = events.where((F.col("role") == WAITS) & (F.unix_micros("event_time") < due_before))
-        settlers = events.where(F.col("role") == SETTLES)
-        return metrics.unsettled(due.drop("role").distinct(), settlers)
-
-    restate(alerts, journal, report, reach=1, also=moved_over, due_before=due_before)
+    at, waits = F.col("event_time"), F.col("role") == WAITS
+    settles = (F.col("role") == SETTLES) & _has_ids()
+    slots_ahead = F.explode(F.when(settles, F.lit([0, 1])).otherwise(F.lit([0])))
+    events = events.dropna(subset="event_time").withColumn("ahead", slots_ahead)
+
+    # Events without ids never meet, so they need not share a cell. Those without a role all do.
+    slot = F.when(
+        _has_ids(), slot_of(at, CONVERSION_SPAN) - F.col("ahead")
+    ).otherwise(F.unix_micros(at))
+    cell = zip(_CELL, [*map(F.col, SHOPPER_AND_PRODUCT), slot], strict=True)
+    key = [F.when(waits | settles, part).alias(label) for label, part in cell]
+    cells = events.groupBy(key).agg(
+        F.collect_set(F.when(waits, F.struct("event_time", *kept))).alias("waiting"),
+        F.max(F.when(settles & (F.col("ahead") == 0), at)).alias("last_own"),
+        F.min(F.when(settles & (F.col("ahead") == 1), at)).alias("first_next"),
+        F.struct(
+            *[F.max(F.when(F.col("input") == i, at)).alias(i) for i in inputs]
+        ).alias("newest"),
+    )
+
+    def is_unsettled(event: Column) -> Column:
+        time = event["event_time"]
+        is_followed = (
+            (F.col("last_own") >= time) | (F.col("first_next") <= time + F.lit(CONVERSION_SPAN))
+        )
+        return ~is_followed.eqNullSafe(True)
+
+    judged = cells.select(*_CELL, F.filter("waiting", is_unsettled).alias("unsettled"), "newest")
+    return alerts_in(
+        keep_updates(lake, f"shop/{name}", judged, _CELL, pace), pace.input_is_complete
+    )

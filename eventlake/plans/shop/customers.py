@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import HOUR, micros
-from eventlake.operators.changelog import changelog
-from eventlake.operators.sessions import merge_sessions, sessionize
+from eventlake.functions.money import from_cents, to_cents
+from eventlake.operators.changelog import total_changes
+from eventlake.operators.sessions import session_updates
 from eventlake.plans.shop import metrics
+from eventlake.plans.shop.metrics import SESSION_GAP
 from eventlake.plans.shop.topics import ORDERS, decode_topic
-from eventlake.sources.lake import Lake
-from eventlake.sources.layout import by_hour
-from eventlake.sources.tables import Table
-from eventlake.streaming import clock
-from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied, write_each_result
+from eventlake.sources.lake import WITHDRAWN, Lake
+from eventlake.streaming.runner import (
+    ALLOWED_LATENESS,
+    CATCH_UP,
+    Pace,
+    keep_updates,
+    write_each_result,
+)
 
 
 def stream_lifetime_spend(
@@ -54,21 +58,21 @@ def stream_spend_changelog(
     A consumer that aggregates further, such as users per spend band, can then undo the old row.
     """
     lake = Lake(spark, data_dir, out_dir)
-    totals = lake.keyed_table("state/spend_changelog", "user_id")
-    changes = lake.table("shop/spend_changelog")
+    orders = metrics.placed(lake.stream("shop_orders", **pace.options))
+    spend = orders.withColumn("cents", to_cents("amount"))
+    changes = total_changes(spend, "user_id", "cents").select(
+        "user_id",
+        "op",
+        F.col("n_rows").alias("lifetime_orders"),
+        from_cents(F.col("total")).alias("lifetime_spend"),
+    )
+    log = lake.table("shop/spend_changelog")
 
-    def log_and_upsert(after: DataFrame, batch: int) -> None:
-        # The log goes first, while the totals still show the state before this batch.
-        if not is_applied(changes, batch):
-            before = totals.read_keys(after) if totals.exists else after.limit(0)
-            logged = changelog(before, after, ["user_id"])
-            changes.append(logged.withColumn("batch", F.lit(batch).cast("bigint")), batch=batch)
-        totals.upsert(after, batch=batch)
+    def append(rows: DataFrame, batch: int) -> None:
+        log.append(rows.withColumn("batch", F.lit(batch).cast("bigint")), batch=batch)
 
-    updates = metrics.lifetime_spend(lake.stream("shop_orders", **pace.options))
-    checkpoint = lake.checkpoint("spend_changelog")
-    write_each_result(updates, "update", totals, log_and_upsert, checkpoint, pace)
-    return changes.read()
+    write_each_result(changes, "update", log, append, lake.checkpoint("spend_changelog"), pace)
+    return log.read()
 
 
 def stream_user_sessions(
@@ -76,38 +80,22 @@ def stream_user_sessions(
 ) -> DataFrame:
     """Keep each user's browsing sessions, and return those after which five minutes were idle.
 
-    A late view extends its session or bridges two. Sessions are filed under the hour of their end,
-    so a batch rewrites only the hours from that of its oldest view on.
+    A late view extends its session or bridges two. Each user's sessions live in the state store,
+    and a batch writes only those that it changes.
     """
     lake = Lake(spark, data_dir, out_dir)
-    sessions = lake.table("shop/user_sessions", by_hour("session_end"))
+    views = lake.stream("pageviews", **pace.options)
+    updates = session_updates(views, "user_id", "event_time", SESSION_GAP)
+    updates = updates.withColumn(WITHDRAWN, F.col("n_events") == 0)
+    sessions = keep_updates(lake, "shop/user_sessions", updates, ["user_id", "session_start"], pace)
+    return sessions if pace.input_is_complete else ended_sessions(sessions)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if is_applied(sessions, batch_id):
-            return
-        at = F.unix_micros("event_time")
-        oldest, newest = batch.agg(F.min(at), F.max(at)).first()
-        hours = set() if oldest is None else sessions.periods_from(oldest // micros(HOUR))
-        found = sessionize(batch, "user_id", "event_time", metrics.SESSION_GAP, n_events=F.lit(1))
-        if hours:
-            found = merge_sessions(sessions.read(hours).unionByName(found), "user_id")
-        seen = clock.advance(sessions.bookmark("newest", {}), {"pageviews": newest})
-        sessions.replace(hours, found, batch=batch_id, newest=seen)
 
-    views = lake.stream("pageviews", **pace.options).select("user_id", "event_time")
-    for_each_batch(views, handle, lake.checkpoint("user_sessions"), pace)
-    return sessions.read() if pace.input_is_complete else ended_sessions(sessions)
-
-
-def ended_sessions(sessions: Table) -> DataFrame:
-    """The stored sessions that no view which is on time can extend any more."""
-    until = clock.complete_until(sessions.bookmark("newest", {}), ["pageviews"])
-    return sessions.read().where(F.unix_micros("session_end") < until)
+def ended_sessions(sessions: DataFrame) -> DataFrame:
+    """The sessions that no view which is on time can extend any more."""
+    newest_view = sessions.agg(F.max("session_end") - F.lit(SESSION_GAP)).scalar()
+    return sessions.where(F.col("session_end") < newest_view - F.lit(ALLOWED_LATENESS))
 
 
 def _keep_lifetime_spend(lake: Lake, name: str, orders: DataFrame, pace: Pace) -> DataFrame:
-    """The totals live in the state store, and each batch writes only the users that changed."""
-    totals = lake.keyed_table(f"shop/{name}", "user_id")
-    updates = metrics.lifetime_spend(orders)
-    write_each_result(updates, "update", totals, totals.upsert, lake.checkpoint(name), pace)
-    return totals.read()
+    return keep_updates(lake, f"shop/{name}", metrics.lifetime_spend(orders), ["user_id"], pace)

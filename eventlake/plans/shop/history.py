@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ def backfill_shop_metrics(
     """Write views, cart quantities, orders and revenue per hour and product, by date and hour.
 
     With ``first_hour`` or ``last_hour``, such as ``2025-03-14 19:00``, only the events of that
-    span are read and only its hours are replaced.
+    span are read and only its hours are replaced, also those that have no events any more.
     """
     lake = Lake(spark, data_dir, out_dir)
     cart = lake.read("cart_events").where(F.col("action").isin("add", "remove"))
@@ -118,7 +120,10 @@ def backfill_shop_metrics(
         events = events.where(F.col("event_time") < end)
 
     table = lake.table("shop/hourly_products", by_hour("window_start"))
-    return table.overwrite_periods(hourly_products(events)).read()
+    first = table.layout.containing(first_hour) if first_hour else -math.inf
+    last = table.layout.containing(last_hour) if last_hour else math.inf
+    stored = table.partitions() if table.exists else ()
+    return table.replace({h for h in stored if first <= h <= last}, hourly_products(events)).read()
 
 
 def hourly_products(events: DataFrame) -> DataFrame:

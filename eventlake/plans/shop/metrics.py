@@ -27,6 +27,9 @@ TOP_K = 5
 
 SHOPPER_AND_PRODUCT = ("user_id", "product_id")
 
+# Adaptive execution cannot split the state of a stream, so its joins deal each key out this widely.
+STREAM_SPREAD = 4
+
 # 2**14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
 SKETCH_BITS = 14
 
@@ -50,10 +53,18 @@ def order_feed(orders: DataFrame) -> DataFrame:
 
 def revenue_by_category(orders: DataFrame, size: timedelta = MINUTE) -> DataFrame:
     """Count and revenue of placed orders per window and category."""
+    return with_revenue(cents_by_category(orders, size)).drop("cents")
+
+
+def cents_by_category(orders: DataFrame, size: timedelta = MINUTE) -> DataFrame:
+    """``revenue_by_category`` before rounding, so that the results of batches can be added."""
     totals = placed(orders).groupBy(_window("event_time", size), "category")
-    return _by_start(
-        totals.agg(F.count("*").alias("num_orders"), sum_money("amount").alias("total_revenue"))
-    )
+    cents = F.sum(to_cents("amount")).alias("cents")
+    return _by_start(totals.agg(F.count("*").alias("num_orders"), cents))
+
+
+def with_revenue(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("total_revenue", from_cents(F.col("cents")))
 
 
 def pageviews_by_category(views: DataFrame, size: timedelta = MINUTE) -> DataFrame:
@@ -113,6 +124,17 @@ def unique_buyers(buyers: DataFrame, size: timedelta = HOUR) -> DataFrame:
     return _by_start(totals)
 
 
+def running_buyers(orders: DataFrame, size: timedelta = HOUR) -> DataFrame:
+    """``unique_buyers`` for a stream without a watermark: only a buyer's first order counts one."""
+    timed = placed(orders).dropna(subset="event_time")
+    timed = timed.withColumn("window_start", floor_to("event_time", size))
+    buyers = timed.select("window_start", "user_id").dropna().distinct()
+    rows = buyers.unionByName(timed.select("window_start", "amount"), allowMissingColumns=True)
+    return rows.groupBy("window_start").agg(
+        F.count("user_id").alias("unique_buyers"), sum_money("amount").alias("total_revenue")
+    )
+
+
 def buyer_sketches(orders: DataFrame, step: timedelta = MINUTE) -> DataFrame:
     """First stage of ``approx_buyers``: one HyperLogLog sketch per step."""
     steps = placed(orders).groupBy(_window("event_time", step))
@@ -163,14 +185,12 @@ def cumulative_revenue(
 
 def lifetime_spend(orders: DataFrame) -> DataFrame:
     """Count and spend of each user's placed orders, with or without a time."""
-    # Amounts straight from a topic may have fractions of a cent, so only the sum is rounded.
-    spend = F.round(F.sum(F.col("amount").try_cast("decimal(28,8)")), 2).cast("double")
-    totals = placed(orders).groupBy("user_id")
-    return totals.agg(F.count("*").alias("lifetime_orders"), spend.alias("lifetime_spend"))
+    spend = sum_money("amount").alias("lifetime_spend")
+    return placed(orders).groupBy("user_id").agg(F.count("*").alias("lifetime_orders"), spend)
 
 
 def conversion_pairs(
-    adds: DataFrame, orders: DataFrame, within: timedelta = CONVERSION_SPAN
+    adds: DataFrame, orders: DataFrame, within: timedelta = CONVERSION_SPAN, spread: int = 1
 ) -> DataFrame:
     """Every cart add with every order, of any status, of its shopper and product in time."""
     pairs = interval_join(
@@ -179,6 +199,7 @@ def conversion_pairs(
         SHOPPER_AND_PRODUCT,
         "event_time",
         within,
+        spread=spread,
     )
     return pairs.withColumnsRenamed({"event_time": "added_at", "followed_at": "ordered_at"})
 

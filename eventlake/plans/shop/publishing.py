@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.money import sum_money
+from eventlake.functions.money import to_cents
 from eventlake.functions.times import MINUTE, floor_to
 from eventlake.operators.snapshots import newest
 from eventlake.plans.shop import metrics
@@ -45,12 +45,16 @@ def publish_results(
     lake = Lake(spark, data_dir, out_dir)
     results = lake.table("shop/minute_results", by_hour("window_start"))
     topics = {name: lake.table(f"topics/{name}") for name in (REVENUE_TOPIC, VIEWS_TOPIC)}
-    merge = merged_by(RESULT_KEY, n_events=F.sum, total_revenue=sum_money, revision=F.max)
+    add = merged_by(RESULT_KEY, n_events=F.sum, cents=F.sum, revision=F.max)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return metrics.with_revenue(add(rows))
 
     def send_changes(name: str, topic: Table, batch_id: int) -> None:
-        hours = results.stored_periods(since_version=topic.bookmark("results", 0))
+        hours = results.changed_since(topic.bookmark("results", 0))
         is_changed = (F.col("topic") == name) & (F.col("revision") == batch_id)
-        messages = as_json_messages(results.read(hours).where(is_changed), RESULT_KEY, "topic")
+        changed = results.read(hours).where(is_changed).select(MESSAGE.names)
+        messages = as_json_messages(changed, RESULT_KEY, "topic")
         for destination in also_send_to:
             destination.send(messages)
         topic.append(messages, batch=batch_id, results=results.version.number)
@@ -81,5 +85,5 @@ def _as_results(events: DataFrame, topic: str) -> DataFrame:
         floor_to("event_time", MINUTE).alias("window_start"),
         "category",
         F.lit(1).alias("n_events"),
-        F.col("amount").alias("total_revenue"),
+        to_cents("amount").alias("cents"),
     )

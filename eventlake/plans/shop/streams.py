@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.money import sum_money
 from eventlake.plans.shop import metrics
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_hour
 from eventlake.streaming.restating import Step, fold, merged_by, read_for, restate, stale_periods
-from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch
+from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, keep_updates
 
 # A sliding window that starts in one hour may reach into the next.
 SLIDING_REACH = 1
@@ -28,8 +27,15 @@ def stream_revenue_by_category(
     """Keep count and revenue of placed orders per minute and category up to date."""
     lake = Lake(spark, data_dir, out_dir)
     orders = _placed_orders(lake, pace, "category", "amount")
-    merge = merged_by(["window_start", "category"], num_orders=F.sum, total_revenue=sum_money)
-    return _keep_sums(lake, "revenue_by_category", orders, metrics.revenue_by_category, merge, pace)
+    add = merged_by(["window_start", "category"], num_orders=F.sum, cents=F.sum)
+    return _keep_sums(
+        lake,
+        "revenue_by_category",
+        orders,
+        metric=lambda batch: metrics.with_revenue(metrics.cents_by_category(batch)),
+        merge=lambda rows: metrics.with_revenue(add(rows)),
+        pace=pace,
+    ).drop("cents")
 
 
 def stream_pageviews_by_category(
@@ -77,15 +83,8 @@ def stream_unique_buyers(
 ) -> DataFrame:
     """Keep the exact number of buyers, and the revenue, of every hour."""
     lake = Lake(spark, data_dir, out_dir)
-    return _keep_report(
-        lake,
-        "unique_buyers",
-        _placed_orders(lake, pace, "user_id", "amount"),
-        summarize=metrics.spend_per_buyer,
-        merge=merged_by(["at", "user_id"], cents=F.sum),
-        report=metrics.unique_buyers,
-        pace=pace,
-    )
+    hours = metrics.running_buyers(_placed_orders(lake, pace, "user_id", "amount"))
+    return keep_updates(lake, "shop/unique_buyers", hours, ["window_start"], pace)
 
 
 def stream_approx_buyers(

@@ -21,7 +21,6 @@ from eventlake.session import union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_hour
 from eventlake.sources.tables import KeyedTable, Table
-from eventlake.streaming.restating import fold, merged_by
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied
 
 SPEND_THRESHOLDS = (500, 1000, 5000)
@@ -42,15 +41,15 @@ def stream_spend_thresholds(
     journal = lake.table("state/spend_thresholds", by_hour("event_time"))
     accounts = lake.keyed_table("shop/spend_thresholds", "user_id")
     levels = {f"reached_{threshold}": 100 * threshold for threshold in thresholds}
-    merge = merged_by(["user_id", "event_time"], cents=F.sum)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fold(journal, merge(batch), merge, batch_id)
+        if not is_applied(journal, batch_id):
+            journal.append(_per_instant(batch), batch=batch_id)
         if is_applied(accounts, batch_id):
             return
         if not accounts.exists:
             updated = _accounts(journal.read(), levels)
-        elif hours := journal.stored_periods(since_version=accounts.bookmark("journal")):
+        elif hours := journal.changed_since(accounts.bookmark("journal")):
             updated = _replayed_accounts(accounts, journal, batch, min(hours), levels)
         else:
             return
@@ -73,7 +72,12 @@ def stream_spend_thresholds(
 
 
 def _accounts(spend: DataFrame, levels: Mapping[str, int]) -> DataFrame:
-    return first_crossings(spend, Timelines(spend, ["user_id"], ["event_time"]), "cents", levels)
+    timelines = Timelines(spend, ["user_id"], ["event_time"])
+    return first_crossings(_per_instant(spend), timelines, "cents", levels)
+
+
+def _per_instant(spend: DataFrame) -> DataFrame:
+    return spend.groupBy("user_id", "event_time").agg(F.sum("cents").alias("cents"))
 
 
 def _replayed_accounts(
@@ -87,7 +91,8 @@ def _replayed_accounts(
     start = first_hour * micros(HOUR)
     users = batch.select("user_id").distinct()
     stored = accounts.read_keys(users)
-    recent = look_up(journal.read(journal.periods_from(first_hour)), users, "user_id", "left_semi")
+    hours = {hour for hour in journal.partitions() if hour >= first_hour}
+    recent = look_up(journal.read(hours), users, "user_id", "left_semi")
 
     # The balance just before the start is the balance now, less everything since.
     movements = [stored, batch, recent.withColumn("cents", -F.col("cents"))]

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from eventlake.functions.json_fields import JsonField, with_json_object
 from eventlake.functions.times import SHOP_TIME, parse_time
 from eventlake.plans.shop import metrics
 from eventlake.session import union_all
+from eventlake.sources.files import Files
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import DOUBLE, INT, SCHEMAS, TIME
 from eventlake.streaming.runner import CATCH_UP, Pace, await_all, to_folder
@@ -53,17 +55,11 @@ def ingest_shop_topics(
     lake = Lake(spark, data_dir, out_dir)
     if messages is None:
         messages = lake.stream("shop_messages", **pace.options)
-    outputs = {topic.table: decode_topic(messages, topic) for topic in TOPICS}
-    outputs["quarantine"] = refused_messages(messages)
-    folders = {name: lake.path(f"shop/{name}.parquet") for name in outputs}
-    queries = [
-        to_folder(rows, folders[name], lake.checkpoint(f"topics/{name}"), pace)
-        for name, rows in outputs.items()
-    ]
-    await_all(queries)
+    await_all(start_decoding(lake, pace, messages))
+    outputs = _outputs(messages)
 
     def stored(name: str) -> DataFrame:
-        return spark.read.schema(outputs[name].schema).parquet(folders[name])
+        return spark.read.schema(outputs[name].schema).parquet(_folder(lake, name))
 
     parts = [stored("quarantine").select("message_id", "topic", F.col("reason").alias("outcome"))]
     for topic in TOPICS:
@@ -103,6 +99,20 @@ def stream_live_orders(
     return spark.read.schema(feed.schema).parquet(folder)
 
 
+def start_decoding(
+    lake: Lake, pace: Pace, messages: DataFrame | None = None
+) -> list[StreamingQuery]:
+    """Start one query for each topic's table, and one for the quarantine."""
+    if messages is None:
+        messages = lake.stream("shop_messages", **pace.options)
+    queries = []
+    for name, rows in _outputs(messages).items():
+        folder = _folder(lake, name)
+        Files(lake.spark, folder).make_folder(folder)
+        queries.append(to_folder(rows, folder, lake.checkpoint(f"topics/{name}"), pace))
+    return queries
+
+
 def decode_topic(messages: DataFrame, topic: Topic) -> DataFrame:
     """The good messages of one topic, typed by its schema. Works on tables and on streams."""
     parsed = _parsed(messages.where(F.col("topic") == topic.name))
@@ -122,6 +132,15 @@ def refused_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _outputs(messages: DataFrame) -> dict[str, DataFrame]:
+    decoded = {topic.table: decode_topic(messages, topic) for topic in TOPICS}
+    return decoded | {"quarantine": refused_messages(messages)}
+
+
+def _folder(lake: Lake, name: str) -> str:
+    return lake.path(f"shop/{name}.parquet")
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
     return with_json_object(messages, "payload", into="_json")
 

@@ -13,7 +13,7 @@ from eventlake.plans.shop import metrics
 from eventlake.plans.shop.history import all_streams
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_day
-from eventlake.streaming.clock import ALLOWED_LATENESS
+from eventlake.streaming.runner import ALLOWED_LATENESS
 
 STREAM_NAMES = ("pageviews", "cart", "orders")
 LATENCY_TARGET = timedelta(seconds=10)

@@ -9,6 +9,7 @@ checkpoint until more events arrive.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,18 @@ from pyspark.sql import functions as F
 from eventlake.functions.times import MINUTE, duration, micros
 from eventlake.operators.intervals import interval_join
 from eventlake.plans.shop import metrics
-from eventlake.plans.shop.metrics import CONVERSION_SPAN, SESSION_GAP, SHOPPER_AND_PRODUCT
+from eventlake.plans.shop.metrics import (
+    CONVERSION_SPAN,
+    SESSION_GAP,
+    SHOPPER_AND_PRODUCT,
+    STREAM_SPREAD,
+)
+from eventlake.session import no_rows
+from eventlake.sources.files import Files
 from eventlake.sources.lake import Lake
-from eventlake.streaming.clock import ALLOWED_LATENESS
+from eventlake.sources.schemas import TIME
 from eventlake.streaming.runner import (
+    ALLOWED_LATENESS,
     CATCH_UP,
     Pace,
     await_all,
@@ -28,6 +37,10 @@ from eventlake.streaming.runner import (
     write_each_result,
 )
 
+# Spark's first watermark is the epoch, which would make every earlier event late. So the jobs move
+# all times ahead by whole days, enough for the year 1, and move their results back.
+_SHIFT = timedelta(days=720_000)
+
 # The columns that the metrics filter on.
 _FILTERED = ("status", "action", "page_type", "user_id", "product_id")
 
@@ -47,14 +60,26 @@ def closed_pageviews_by_category(
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
     views: DataFrame | None = None,
+    finish: bool = False,
 ) -> DataFrame:
     """Append each minute's page views per category when the minute closes.
 
-    ``views`` replaces the stored page views with another stream of them.
+    ``views`` replaces the stored page views with another stream of them. ``finish`` says that no
+    view will follow: the minutes that are still open are then closed too, and the job cannot
+    resume.
     """
-    lake = Lake(spark, data_dir, out_dir)
-    views = _events(lake, "pageviews", pace) if views is None else with_watermark(views)
-    return _append(lake, "pageviews_by_category", metrics.pageviews_by_category(views), pace)
+    lake, name = Lake(spark, data_dir, out_dir), "pageviews_by_category"
+    last_minutes = lake.table(f"closed/last_{name}")
+    if last_minutes.exists and not finish:
+        raise ValueError("This stream was finished; start it again in another output folder")
+    views = _events(lake, "pageviews", pace) if views is None else with_watermark(_ahead(views))
+    counts = metrics.pageviews_by_category(views)
+    if not last_minutes.exists:
+        _append(lake, name, counts, pace)
+        if finish:
+            last_minutes.overwrite(_still_open(lake, name, counts))
+    closed = _appended(lake, name, counts)
+    return closed.union(last_minutes.read()) if finish else closed
 
 
 def closed_cart_add_remove(
@@ -94,7 +119,7 @@ def closed_trending_products(
 
     # A stream cannot be ranked, but all rows of a window close in the same micro-batch.
     def append_top(closed: DataFrame, **bookmarks) -> None:
-        table.append(metrics.trending_products(closed), **bookmarks)
+        table.append(_moved_back(metrics.trending_products(closed)), **bookmarks)
 
     counts, checkpoint = metrics.sliding_order_counts(steps), lake.checkpoint("closed/trending")
     write_each_result(counts, "append", table, append_top, checkpoint, pace)
@@ -124,7 +149,7 @@ def closed_cart_conversion(
     """Append each cart add and order within ten minutes as soon as both have arrived."""
     lake = Lake(spark, data_dir, out_dir)
     adds = metrics.cart_adds(_events(lake, "cart_events", pace))
-    pairs = metrics.conversion_pairs(adds, _events(lake, "shop_orders", pace))
+    pairs = metrics.conversion_pairs(adds, _events(lake, "shop_orders", pace), spread=STREAM_SPREAD)
     return _append(lake, "cart_conversion", pairs.select(*SHOPPER_AND_PRODUCT, "amount"), pace)
 
 
@@ -155,6 +180,7 @@ def closed_views_without_order(
         within=CONVERSION_SPAN + MINUTE,
         how="left_outer",
         condition=(F.col("last") >= at) & (F.col("first") <= at + micros(CONVERSION_SPAN)),
+        spread=STREAM_SPREAD,
     )
     alerts = joined.where(F.col("followed_at").isNull()).select(views.columns)
     return _append(lake, "views_without_order", alerts, pace)
@@ -163,7 +189,7 @@ def closed_views_without_order(
 def create_stream_views(lake: Lake, pace: Pace = CATCH_UP) -> None:
     """Make the three watermarked streams available to ``spark.sql`` under their table names."""
     for table in ("shop_orders", "cart_events", "pageviews"):
-        _events(lake, table, pace).createOrReplaceTempView(table)
+        with_watermark(lake.stream(table, **pace.options)).createOrReplaceTempView(table)
 
 
 def with_watermark(events: DataFrame, filtered: Sequence[str] = _FILTERED) -> DataFrame:
@@ -178,12 +204,36 @@ def with_watermark(events: DataFrame, filtered: Sequence[str] = _FILTERED) -> Da
 
 
 def _events(lake: Lake, table: str, pace: Pace) -> DataFrame:
-    return with_watermark(lake.stream(table, **pace.options))
+    return with_watermark(_ahead(lake.stream(table, **pace.options)))
+
+
+def _ahead(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_time", F.col("event_time") + F.lit(_SHIFT))
+
+
+def _moved_back(result: DataFrame) -> DataFrame:
+    times = [field.name for field in result.schema if field.dataType == TIME]
+    return result.withColumns({name: F.col(name) - F.lit(_SHIFT) for name in times})
 
 
 def _append(lake: Lake, name: str, result: DataFrame, pace: Pace) -> DataFrame:
-    folder = lake.path(f"closed/{name}")
+    folder, checkpoint = lake.path(f"closed/{name}"), lake.checkpoint(f"closed/{name}")
     with state_partitions(lake.spark):
-        query = to_folder(result, folder, lake.checkpoint(f"closed/{name}"), pace)
+        query = to_folder(_moved_back(result), folder, checkpoint, pace)
     await_all([query])
-    return lake.spark.read.schema(result.schema).parquet(folder)
+    return _appended(lake, name, result)
+
+
+def _appended(lake: Lake, name: str, result: DataFrame) -> DataFrame:
+    return lake.spark.read.schema(result.schema).parquet(lake.path(f"closed/{name}"))
+
+
+def _still_open(lake: Lake, name: str, counts: DataFrame) -> DataFrame:
+    """The counts per window and category that a stopped query holds in its state."""
+    checkpoint = lake.checkpoint(f"closed/{name}")
+    if not Files(lake.spark, checkpoint).names(f"{checkpoint}/commits"):
+        return no_rows(lake.spark, counts.schema)
+    state = lake.spark.read.format("statestore").load(checkpoint)
+    return _moved_back(
+        state.select("key.window.start", "key.category", "value.count").toDF(*counts.columns)
+    )

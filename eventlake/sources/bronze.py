@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,51 +13,60 @@ from pyspark.sql.types import StructType
 from eventlake import __version__
 from eventlake.functions.times import at_micros, instant
 from eventlake.session import no_rows
-from eventlake.sources.schemas import LINEAGE, RECORD_KEY, SCHEMAS, loaded_schema
-from eventlake.sources.tables import KeyedTable, Table
+from eventlake.sources.schemas import (
+    ADDED_FIELDS,
+    LINEAGE,
+    RECORD_KEY,
+    SCHEMAS,
+    TEXT,
+    loaded_schema,
+)
+from eventlake.sources.tables import Table
 
 
 class Bronze:
     """An append-only table: the rows given in the input folder, and the loads appended since.
 
     This is a working copy that costs nothing to make, because the given rows stay where they are.
-    Loads are filed by event day and may bring more columns than are declared.
+    Loads are filed by event day and may bring more columns than are declared. Of those, readers see
+    the ``approved`` ones, as text that is null in the rows that came without them.
     """
 
-    def __init__(self, name: str, given: DataFrame, loads: Table) -> None:
+    def __init__(
+        self, name: str, given: DataFrame, loads: Table, approved: Sequence[str] = ()
+    ) -> None:
         self.name = name
-        self.given = given
         self.loads = loads
+        self.added = [column for column in approved if column not in SCHEMAS[name].names]
+        self.given = given.withColumns({column: F.lit(None).cast(TEXT) for column in self.added})
 
     def read(self) -> DataFrame:
-        """All rows, in the declared columns."""
+        """All rows, in the declared and the approved columns."""
         return self.with_loads(self.given)
 
     def with_loads(self, given: DataFrame, after_load: int = 0) -> DataFrame:
-        """Some given rows and the later loads. Columns that nobody has declared go no further."""
+        """Some given rows and the later loads. Columns that nobody approved go no further."""
         if self.loads.version.number <= after_load:
             return given
-        columns = SCHEMAS[self.name].names
-        return given.select(columns).union(self.appended(after_load).select(columns))
+        added = [F.col(ADDED_FIELDS)[column].alias(column) for column in self.added]
+        return given.unionByName(
+            self.appended(after_load).select(*SCHEMAS[self.name].names, *added)
+        )
 
     def appended(self, after_load: int = 0) -> DataFrame:
-        """The rows of all loads, or of those after a given one, in every column they have."""
+        """The rows of all loads, or of those after a given one, with their lineage."""
         if not self.loads.exists:
             return no_rows(self.loads.spark, StructType([*loaded_schema(self.name), *LINEAGE]))
-        return self.loads.written_since(after_load).where(F.col("_load_no") > after_load)
+        return self.loads.appended_since(after_load)
 
     def keys_on(self, days: Collection[int]) -> DataFrame:
         """The record keys of the rows whose event time is on one of ``days``."""
-        keys = self.given.where(self.loads.periods.holds(days)).select(*RECORD_KEY)
+        keys = self.given.where(self.loads.layout.holds(days)).select(*RECORD_KEY)
         return keys.union(self.loads.read(days).select(*RECORD_KEY)) if self.loads.exists else keys
 
     def append(self, rows: DataFrame, loaded_at: datetime) -> None:
         """Add one load, whole or not at all, stamped with its time and the loader's version."""
-        stamps = {
-            "_ingested_at": F.lit(loaded_at),
-            "_pipeline_version": F.lit(__version__),
-            "_load_no": F.lit(self.loads.version.number + 1).cast("bigint"),
-        }
+        stamps = {"_ingested_at": F.lit(loaded_at), "_pipeline_version": F.lit(__version__)}
         self.loads.append(rows.withColumns(stamps))
 
 
@@ -75,7 +84,7 @@ class Increment:
 
 
 def next_increment(
-    target: Table | KeyedTable,
+    target: Table,
     *sources: Bronze,
     until: str | None = None,
     appended_only: bool = False,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,8 @@ class Files:
         jvm = spark._jvm
         self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
         self._io = getattr(jvm, "org.apache.commons.io.IOUtils")
+        self._utilities = getattr(jvm, "org.apache.hadoop.fs.FileUtil")
+        self._arrays = getattr(jvm, "org.apache.commons.lang3.ArrayUtils")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -29,10 +32,22 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, without fetching all the others."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def matches(self, folder: str, pattern: str) -> list[str]:
+        """The ``name=value`` folders under ``folder`` that match a glob pattern, relative to it."""
+        if not pattern:
+            return [""]
+        found = self._system.globStatus(self._path(f"{folder}/{pattern}"))
+        # One call fetches all paths as {a,b}; asking entry by entry would take a round trip each.
+        listed = self._arrays.toString(self._utilities.stat2Paths(found))
+        tail = "/".join([r"\w+=[\w-]+"] * len(pattern.split("/")))
+        return re.findall(rf"/({tail})[,}}]", listed)
+
+    def move(self, source: str, target: str) -> None:
+        """Move a folder, unless it is there already."""
+        if not self.exists(target):
+            self._system.mkdirs(self._path(target).getParent())
+            if not self._system.rename(self._path(source), self._path(target)):
+                raise OSError(f"Could not move {source} to {target}")
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

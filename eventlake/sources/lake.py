@@ -7,14 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eventlake.operators.snapshots import newest
 from eventlake.session import configure, new_folder
 from eventlake.sources.bronze import Bronze
 from eventlake.sources.files import Files
-from eventlake.sources.layout import Periods, by_day
+from eventlake.sources.layout import Buckets, Layout, Periods, by_day
 from eventlake.sources.logs import Log
 from eventlake.sources.schemas import PAYLOAD_TABLES, SCHEMAS
 from eventlake.sources.tables import KeyedTable, Table
 
+BUCKETS_SETTING = "spark.eventlake.buckets"
+DEFAULT_BUCKETS = 8
+
+# Tables that are only right together switch with one pointer, that of the table named second.
+PUBLISHED_WITH = {
+    "gold/lead_persons": "gold/leads",
+    "state/lead_records": "gold/leads",
+    "gold/campaigns": "gold/programs",
+    "gold/campaign_variants": "gold/programs",
+    "state/contact_holders": "gold/identity_map",
+    "state/person_members": "gold/identity_map",
+    "state/lead_history": "gold/lead_history",
+    "state/lead_status_history": "gold/lead_status_history",
+}
+
+# In a table of updates: the micro-batch that wrote a row, and whether it withdraws its key.
+BATCH, WITHDRAWN = "_batch", "_withdrawn"
+
 
 class Lake:
     """Reads ``<data_dir>/<table>.parquet``, a file or a folder, and writes under ``out_dir``.
@@ -45,28 +64,29 @@ class Lake:
         for name in names or SCHEMAS:
             self.read(name).createOrReplaceTempView(name)
 
-    def bronze_table(self, name: str) -> Bronze:
-        return Bronze(
-            name, self.read(name), self.table(f"bronze/{name}", by_day("event_timestamp"))
-        )
+    def bronze_table(self, name: str, approved: Sequence[str] = ()) -> Bronze:
+        """A Bronze table in its declared columns and the ``approved`` ones that loads added."""
+        loads = self.table(f"bronze/{name}", by_day("event_timestamp"))
+        return Bronze(name, self.read(name), loads, approved)
 
     def bronze(self, name: str) -> DataFrame:
         """A Bronze table's rows: the given ones, and those that the loaders have appended."""
         return self.bronze_table(name).read()
 
     def bronze_stream(self, name: str, **options: str) -> DataFrame:
-        """A Bronze table's rows as a stream. A row comes again when its folder is combined."""
+        """A Bronze table's rows as a stream. The rows of a load come once it is published."""
         folder, schema = self.path(f"bronze/{name}"), SCHEMAS[name]
         Files(self.spark, folder).make_folder(folder)
         reader = self.spark.readStream.schema(schema).options(**options)
         appended = reader.parquet(folder, recursiveFileLookup=True)
         return self.stream(name, **options).select(schema.names).union(appended)
 
-    def table(self, name: str, periods: Periods | None = None) -> Table:
-        return Table(self.spark, self.path(name), periods)
+    def table(self, name: str, layout: Layout | None = None) -> Table:
+        return Table(self.spark, self.path(name), layout, self._pointer(name))
 
     def keyed_table(self, name: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key)
+        buckets = Buckets(key, int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
+        return KeyedTable(self.spark, self.path(name), buckets, self._pointer(name))
 
     def log(self, name: str, schema: StructType, key: Sequence[str], periods: Periods) -> Log:
         return Log(self.spark, self.path(name), schema, key, periods)
@@ -76,10 +96,19 @@ class Lake:
         return self.table(name).overwrite(rows).read()
 
     def output(self, name: str) -> DataFrame:
-        """The current rows of any table that a job has published, such as ``gold/leads``."""
+        """The current rows of any table that a job has published, such as ``gold/leads``.
+
+        Of a table to which a stream appends its updates, these are the last row of every key.
+        """
         table = self.table(name)
-        key = table.bookmark("key")
-        return (self.keyed_table(name, *key) if key else table).read()
+        rows, key = table.read(), table.bookmark("updates_of")
+        if key is None:
+            return rows
+        if table.version.number > 1:
+            rows = newest(rows, key, [BATCH])
+        if WITHDRAWN in rows.columns:
+            rows = rows.where(f"NOT {WITHDRAWN}")
+        return rows.drop(BATCH, WITHDRAWN)
 
     def checkpoint(self, job: str) -> str:
         return self.path(f"checkpoints/{job}")
@@ -87,6 +116,9 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
+    def _pointer(self, name: str) -> str:
+        return self.path(PUBLISHED_WITH.get(name, name))
+
     def _input(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

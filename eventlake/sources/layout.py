@@ -1,4 +1,4 @@
-"""How tables are laid out in folders by day or hour."""
+"""How a table's rows are laid out in folders: whole, by day or hour, or in buckets by key."""
 
 from __future__ import annotations
 
@@ -13,16 +13,46 @@ from pyspark.sql import functions as F
 from eventlake.functions.times import DAY, HOUR, at_micros, micros, slot_of
 
 
+class Layout:
+    """Each partition has a number, and a folder that is named by some columns."""
+
+    def number(self) -> Column:
+        raise NotImplementedError
+
+    def folder_columns(self) -> dict[str, Column]:
+        raise NotImplementedError
+
+    def folder_of(self, partition: int) -> str:
+        raise NotImplementedError
+
+    def of_folder(self, folder: str) -> int:
+        raise NotImplementedError
+
+    def touched_by(self, rows: DataFrame) -> set[int]:
+        return {partition for (partition,) in rows.select(self.number()).distinct().collect()}
+
+    def write(self, rows: DataFrame, path: str, mode: str = "error") -> None:
+        """Write one folder per partition. Rebalancing splits a large one over many tasks."""
+        columns = self.folder_columns()
+        balanced = rows.withColumns(columns).hint("rebalance", *columns)
+        balanced.write.mode(mode).partitionBy(*columns).parquet(path)
+
+
+class Whole(Layout):
+    def folder_columns(self) -> dict[str, Column]:
+        return {}
+
+    def write(self, rows: DataFrame, path: str, mode: str = "error") -> None:
+        rows.write.mode(mode).parquet(path)
+
+
 @dataclass(frozen=True)
-class Periods:
+class Periods(Layout):
     """The days or hours of one column. A period is named by its number since the epoch."""
 
     column: str
     length: timedelta
 
-    def touched_by(self, rows: DataFrame) -> set[int]:
-        return {period for (period,) in rows.select(self._number()).distinct().collect()}
-
     def holds(self, periods: Collection[int]) -> Column:
         """Whether a row falls in one of ``periods``. The outer bounds reach the Parquet scan."""
         if not periods:
@@ -30,26 +60,46 @@ class Periods:
         bounds = min(periods), max(periods) + 1
         start, end = [at_micros(n * micros(self.length)) for n in bounds]
         time = F.col(self.column)
-        return (time >= start) & (time < end) & self._number().isin(sorted(periods))
+        return (time >= start) & (time < end) & self.number().isin(sorted(periods))
+
+    def containing(self, time: str) -> int:
+        """The period of a UTC time such as ``2025-03-14 19:30``."""
+        return int(np.datetime64(time, "us").astype(int)) // micros(self.length)
+
+    def number(self) -> Column:
+        return slot_of(F.col(self.column).cast("timestamp"), self.length)
 
     def folder_columns(self) -> dict[str, Column]:
         date = {"date": F.to_date(self.column)}
         return date | {"hour": F.hour(self.column)} if self.length == HOUR else date
 
+    def folder_of(self, partition: int) -> str:
+        day, hour = divmod(partition, 24) if self.length == HOUR else (partition, None)
+        folder = f"date={np.datetime64(day, 'D')}"
+        return folder if hour is None else f"{folder}/hour={hour}"
+
     def of_folder(self, folder: str) -> int:
-        """The period that is stored under ``date=...`` or ``date=.../hour=...``."""
         date, *hour = [part.split("=")[1] for part in folder.split("/")]
         day = int(np.datetime64(date, "D").astype(int))
         return day * 24 + int(hour[0]) if hour else day
 
-    def write(self, rows: DataFrame, path: str, mode: str = "error") -> None:
-        """Write one folder per period. Rebalancing splits a busy period over many tasks."""
-        columns = self.folder_columns()
-        balanced = rows.withColumns(columns).hint("rebalance", *columns)
-        balanced.write.mode(mode).partitionBy(*columns).parquet(path)
 
-    def _number(self) -> Column:
-        return slot_of(F.col(self.column).cast("timestamp"), self.length)
+@dataclass(frozen=True)
+class Buckets(Layout):
+    key: tuple[str, ...]
+    count: int
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), self.count)
+
+    def folder_columns(self) -> dict[str, Column]:
+        return {"bucket": self.number()}
+
+    def folder_of(self, partition: int) -> str:
+        return f"bucket={partition}"
+
+    def of_folder(self, folder: str) -> int:
+        return int(folder.removeprefix("bucket="))
 
 
 def by_day(column: str) -> Periods:

@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -88,6 +89,7 @@ SCHEMAS = {
     "export_files": struct(
         file_id=LONG, entity=TEXT, file_name=TEXT, received_at=TIME, content=TEXT, signature=TEXT
     ),
+    "mart_refreshes": struct(refresh_id=LONG, mart=TEXT, refreshed_at=TIME, status=TEXT),
 }
 
 EVENT_TABLES = ("activities_raw", "email_events_raw")
@@ -95,8 +97,11 @@ EVENT_TABLES = ("activities_raw", "email_events_raw")
 # Tables of undecoded text. Each starts with a unique id.
 PAYLOAD_TABLES = ("shop_messages", "webhook_deliveries", "export_files")
 
-# Where an appended row came from: its delivery or file, its position there, and its load.
-LINEAGE = struct(_payload_id=LONG, _record_no=LONG, _load_no=LONG)
+# Columns that a source sends undeclared, by name. However many there are, they cost one column.
+ADDED_FIELDS = "_added_fields"
+
+# What an appended row has besides: its delivery or file, its position there, and those columns.
+LINEAGE = struct(_payload_id=LONG, _record_no=LONG, **{ADDED_FIELDS: MapType(TEXT, TEXT)})
 
 
 def loaded_schema(table: str) -> StructType:

@@ -1,48 +1,46 @@
-"""Output tables that change all at once or not at all.
+"""Partitioned Parquet tables that change all at once or not at all.
 
-Plain Parquet has no transaction, so every write goes to a new folder, and a small marker file
-then names the folders that make up the table. A run that fails before its marker leaves the last
-good version in place. The marker also carries the job's bookmarks (last micro-batch, how far the
-source was read), so rows and bookmarks can never disagree. A table has one writer.
+A write goes to a hidden draft folder, and creating the next pointer file publishes it. A run that
+fails before that leaves the last good table. The pointer also carries the job's bookmarks (last
+micro-batch, how far the source was read), so rows and bookmarks never disagree. The draft's
+partitions are then moved to ``<partition>/write=<number>``, by the next reader if the writer died.
+
+A table is either appended to, and all its writes count, or has its partitions replaced, and each
+shows its last write. Nothing is deleted, and a table has one writer.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
-from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlake.operators.joins import null_safe_join
-from eventlake.session import no_rows
+from eventlake.session import cached, no_rows
 from eventlake.sources.files import Files
-from eventlake.sources.layout import Periods
-
-# Once small writes have left this many folders in one place, the next write combines them.
-MAX_FOLDERS = 24
-
-
-@dataclass(frozen=True)
-class Folder:
-    path: str
-    version: int
-    period: int | None = None
-    is_combined: bool = False
+from eventlake.sources.layout import Buckets, Layout, Whole
 
 
 @dataclass(frozen=True)
 class Version:
-    """The content of one marker file. Number 0 stands for a table that was never written."""
+    """What a pointer says of a table. Number 0 stands for a table that was never written.
+
+    Writes before ``first`` were overwritten. ``touched`` names the partitions of this write alone.
+    """
 
     number: int = 0
+    first: int = 0
+    appends: bool = False
+    levels: int = 0
+    draft: str = ""
+    touched: list[str] = field(default_factory=list)
     schema: dict | None = None
-    folders: list[Folder] = field(default_factory=list)
     bookmarks: dict = field(default_factory=dict)
     published_at: str | None = None
 
@@ -52,27 +50,43 @@ class Draft:
     """Rows that are written but not yet part of their table, so that they can be checked."""
 
     table: Table
+    name: str
     schema: StructType
-    folders: list[Folder]
+    touched: list[str]
+    bookmarks: dict
+    overwrites: bool = False
+    appends: bool = False
 
     def read(self) -> DataFrame:
-        return self.table.scan(self.folders, self.schema)
+        folder = self.table.draft_folder(self.name)
+        return self.table.scan([f"{folder}/{name}" for name in self.touched], self.schema)
 
-    def publish(self, keep: Sequence[Folder] = (), **bookmarks) -> None:
-        """Make these rows, together with the folders to ``keep``, the table's next version."""
-        self.table.commit(self.schema, [*keep, *self.folders], bookmarks)
 
+def publish(drafts: Sequence[Draft]) -> None:
+    """Publish drafts, if there are any, in one step. Their tables must share a pointer."""
+    if drafts:
+        drafts[0].table.commit(drafts)
 
-class Table:
-    """A Parquet table, optionally laid out by day or hour."""
 
-    def __init__(self, spark: SparkSession, path: str, periods: Periods | None = None) -> None:
+class Table:
+    """A table at ``path``. Tables that are only right together name the same ``pointer`` folder."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout | None = None,
+        pointer: str | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
-        self.periods = periods
+        self.layout = layout or Whole()
+        self._name = posixpath.relpath(path, pointer or path)
+        self._pointers = f"{pointer or path}/_published"
         self._files = Files(spark, path)
-        newest = self._files.last_name(f"{path}/_versions/*.json")
-        self.version = self.version_at(int(newest.removesuffix(".json")) if newest else 0)
+        self._last_pointer = self._find_last_pointer()
+        self.version = self._version_in(self._last_pointer)
+        self._move_into_place()
 
     @property
     def exists(self) -> bool:
@@ -81,168 +95,173 @@ class Table:
     def bookmark(self, name: str, default=None):
         return self.version.bookmarks.get(name, default)
 
-    def stored_periods(self, since_version: int = 0) -> set[int]:
-        """The periods that hold rows, or only those written after a given version."""
-        return {folder.period for folder in self.version.folders if folder.version > since_version}
-
-    def periods_from(self, first: int) -> set[int]:
-        return {period for period in self.stored_periods() if period >= first}
-
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or those of some periods. Other folders are not even listed."""
-        folders = [f for f in self.version.folders if periods is None or f.period in periods]
-        return self.scan(folders)
-
-    def written_since(self, version: int) -> DataFrame:
-        """The rows of the folders written after ``version``, which may combine older ones."""
-        return self.scan([folder for folder in self.version.folders if folder.version > version])
-
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write ``rows`` to a new folder without showing them to readers."""
-        number = self.version.number + 1
-        name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
-        if self.periods is None:
-            rows.write.parquet(f"{self.path}/{name}")
-            return Draft(self, rows.schema, [Folder(name, number)])
-        self.periods.write(rows, f"{self.path}/{name}")
-        leaves = self._leaves(f"{self.path}/{name}", list(self.periods.folder_columns()))
-        folders = [
-            Folder(f"{name}/{leaf}", number, self.periods.of_folder(leaf)) for leaf in leaves
-        ]
-        return Draft(self, rows.schema, folders)
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. Other partitions are not even listed."""
+        writes = self._writes(partitions)
+        current = writes if self.version.appends else dict(writes).items()
+        return self.scan([self._folder(*write) for write in current])
+
+    def appended_since(self, number: int) -> DataFrame:
+        """The rows that were appended after version ``number``."""
+        return self.scan([self._folder(*write) for write in self._writes_since(number)])
+
+    def partitions(self) -> set[int]:
+        return {self.layout.of_folder(name) for name, _ in self._writes()}
+
+    def changed_since(self, number: int) -> set[int]:
+        """The partitions that were written or emptied after version ``number``."""
+        return {self.layout.of_folder(name) for name, _ in self._writes_since(number)}
 
     def overwrite(self, rows: DataFrame, **bookmarks) -> Table:
         """Replace the whole table."""
-        self.draft(rows).publish(**bookmarks)
-        return self
-
-    def overwrite_periods(self, rows: DataFrame, **bookmarks) -> Table:
-        """Replace the periods that occur in ``rows``, like a dynamic partition overwrite."""
-        draft = self.draft(rows)
-        draft.publish(self._outside({folder.period for folder in draft.folders}), **bookmarks)
+        publish([self.draft(rows, **bookmarks)])
         return self
 
-    def replace(self, periods: Collection[int], rows: DataFrame, **bookmarks) -> Table:
-        """Take the stored rows of ``periods`` out, and add ``rows``."""
-        self.draft(rows).publish(self._outside(periods), **bookmarks)
+    def replace(self, partitions: Collection[int], rows: DataFrame, **bookmarks) -> Table:
+        """Replace ``partitions``, and any others that occur in ``rows``, with ``rows``."""
+        publish([self.draft_replacement(partitions, rows, **bookmarks)])
         return self
 
     def append(self, rows: DataFrame, **bookmarks) -> Table:
-        """Add ``rows``. A new column widens the table, and is null in the rows stored before.
-
-        Small folders are combined as they pile up, each of them only once.
-        """
-        small = [folder for folder in self.version.folders if not folder.is_combined]
-        sizes = Counter(folder.period for folder in small)
-        crowded = [folder for folder in small if sizes[folder.period] >= MAX_FOLDERS]
-        if self.exists:
-            rows = self.scan(crowded).unionByName(rows, allowMissingColumns=True)
-        draft = self.draft(rows)
-        written = [replace(f, is_combined=sizes[f.period] >= MAX_FOLDERS) for f in draft.folders]
-        kept = [folder for folder in self.version.folders if folder not in crowded]
-        self.commit(draft.schema, kept + written, bookmarks)
+        publish([self.draft_addition(rows, **bookmarks)])
         return self
 
-    def unused_paths(self, keep_versions: int = 10) -> list[str]:
-        """Folders and markers that the latest versions do not need, for a retention policy."""
-        newest = self.version.number
-        recent = range(max(newest - keep_versions, 0) + 1, newest + 1)
-        used = {f.path.split("/")[0] for n in recent for f in self.version_at(n).folders}
-        written = [name for name in self._files.names(self.path) if name.startswith("v")]
-        finished = [name for name in written if int(name[1:].split("-")[0]) <= newest]
-        markers = [n for n in self._files.names(f"{self.path}/_versions") if n.endswith(".json")]
-        return [
-            *[f"{self.path}/{name}" for name in finished if name not in used],
-            *[f"{self.path}/_versions/{name}" for name in markers[:-keep_versions]],
-        ]
+    def draft(self, rows: DataFrame, **bookmarks) -> Draft:
+        return self._write(rows, (), bookmarks, overwrites=True)
+
+    def draft_replacement(self, partitions: Collection[int], rows: DataFrame, **bookmarks) -> Draft:
+        return self._write(rows, partitions, bookmarks)
 
-    def version_at(self, number: int) -> Version:
-        if number == 0:
-            return Version()
-        marker = json.loads(self._files.read_text(self._marker(number)))
-        return Version(**marker | {"folders": [Folder(**folder) for folder in marker["folders"]]})
+    def draft_addition(self, rows: DataFrame, **bookmarks) -> Draft:
+        return self._write(rows, (), bookmarks, appends=True)
 
-    def scan(self, folders: Sequence[Folder], schema: StructType | None = None) -> DataFrame:
+    def draft_folder(self, name: str) -> str:
+        return f"{self.path}/_drafts/{name}/rows"
+
+    def scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         if schema is None and not self.exists:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
         schema = schema or StructType.fromJson(self.version.schema)
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f.path}" for f in folders])
-
-    def commit(self, schema: StructType, folders: list[Folder], bookmarks: dict) -> None:
-        """Write the next marker. It fails if another writer has done so in the meantime."""
-        version = Version(
-            number=self.version.number + 1,
-            schema=schema.jsonValue(),
-            folders=folders,
-            bookmarks=self.version.bookmarks | bookmarks,
-            published_at=datetime.now(timezone.utc).isoformat(),
-        )
-        self._files.create_text(self._marker(version.number), json.dumps(asdict(version)))
-        self.version = version
-
-    def _outside(self, periods: Collection[int]) -> list[Folder]:
-        return [folder for folder in self.version.folders if folder.period not in periods]
-
-    def _marker(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:08d}.json"
-
-    def _leaves(self, root: str, levels: Sequence[str]) -> list[str]:
-        names = [name for name in self._files.names(root) if name.startswith(f"{levels[0]}=")]
-        if len(levels) == 1:
-            return names
-        return [f"{n}/{leaf}" for n in names for leaf in self._leaves(f"{root}/{n}", levels[1:])]
-
-
-class KeyedTable:
-    """A table whose rows are replaced key by key, as ``MERGE`` would.
-
-    An upsert writes only the keys that changed, so its cost follows the change and not the table.
-    Readers take each key from the last write that holds it. A key may own several rows.
-    """
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def commit(self, drafts: Sequence[Draft]) -> None:
+        """Create the next pointer. It fails if another writer has done so in the meantime."""
+        number, now = self._last_pointer + 1, datetime.now(timezone.utc).isoformat()
+        versions = {
+            draft.table: Version(
+                number=number,
+                first=number if draft.overwrites else draft.table.version.first,
+                appends=draft.appends,
+                levels=len(draft.table.layout.folder_columns()),
+                draft=draft.name,
+                touched=draft.touched,
+                schema=draft.schema.jsonValue(),
+                bookmarks=draft.table.version.bookmarks | draft.bookmarks,
+                published_at=now,
+            )
+            for draft in drafts
+        }
+        entries = {table._name: asdict(version) for table, version in versions.items()}
+        content = json.dumps(self._entries(self._last_pointer) | entries)
+        self._files.create_text(self._pointer(number), content)
+        for table, version in versions.items():
+            table._last_pointer, table.version = number, version
+            table._move_into_place()
+
+    def _write(self, rows: DataFrame, emptied: Collection[int], bookmarks: dict, **mode) -> Draft:
+        name = uuid.uuid4().hex
+        folder = self.draft_folder(name)
+        self.layout.write(rows, folder)
+        levels = list(self.layout.folder_columns())
+        written = self._files.matches(folder, "/".join(f"{level}=*" for level in levels))
+        empty = {self.layout.folder_of(partition) for partition in emptied} - set(written)
+        for partition in empty:
+            self._files.make_folder(f"{folder}/{partition}")
+        return Draft(self, name, rows.schema, sorted({*written, *empty}), bookmarks, **mode)
+
+    def _move_into_place(self) -> None:
+        draft = self.draft_folder(self.version.draft)
+        if self.exists and not self._files.exists(f"{draft}-moved"):
+            for name in self.version.touched:
+                self._files.move(f"{draft}/{name}", self._folder(name, self.version.number))
+            self._files.make_folder(f"{draft}-moved")
+
+    def _folder(self, partition: str, number: int) -> str:
+        return "/".join(filter(None, [self.path, partition, f"write={number:08d}"]))
+
+    def _writes(self, partitions: Collection[int] | None = None) -> list[tuple[str, int]]:
+        """The partition and number of each write that is not overwritten, oldest first."""
+        version = self.version
+        if not version.levels and not version.appends:
+            return [("", version.number)]
+        if partitions is None:
+            patterns = ["*=*/" * version.levels]
+        else:
+            patterns = [f"{self.layout.folder_of(partition)}/" for partition in partitions]
+        found = [
+            name for some in patterns for name in self._files.matches(self.path, f"{some}write=*")
+        ]
+        writes = [(name.rpartition("/")[0], int(name.rpartition("=")[2])) for name in found]
+        return sorted(write for write in writes if version.first <= write[1] <= version.number)
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
-        self.key = list(key)
-        self.storage = Table(spark, path)
+    def _writes_since(self, number: int) -> list[tuple[str, int]]:
+        later = map(self._version_in, range(number + 1, self.version.number + 1))
+        return sorted({(name, v.number) for v in later if v.number > number for name in v.touched})
 
-    @property
-    def exists(self) -> bool:
-        return self.storage.exists
+    def _version_in(self, pointer: int) -> Version:
+        return Version(**self._entries(pointer).get(self._name, {}))
 
-    @property
-    def version(self) -> Version:
-        return self.storage.version
+    def _entries(self, pointer: int) -> dict[str, dict]:
+        return json.loads(self._files.read_text(self._pointer(pointer))) if pointer else {}
 
-    def bookmark(self, name: str, default=None):
-        return self.storage.bookmark(name, default)
+    def _pointer(self, number: int) -> str:
+        return f"{self._pointers}/{number:08d}.json"
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version."""
-        chosen = self.version if version is None else self.storage.version_at(version)
-        return self._latest(chosen.folders).drop("_version")
+    def _find_last_pointer(self) -> int:
+        """Pointers are numbered without gaps, so the last is found without listing them."""
+        last, step = 0, 1
+        while self._files.exists(self._pointer(last + step)):
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            last += step * self._files.exists(self._pointer(last + step))
+        return last
 
-    def read_keys(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of the keys that occur in ``keys``."""
-        return null_safe_join(self.read(version), keys.select(self.key), self.key, "left_semi")
 
-    def changed_since(self, version: int) -> DataFrame:
-        """The current rows of the keys that were written after ``version``."""
-        later = [folder for folder in self.version.folders if folder.version > version]
-        return self._latest(later).where(F.col("_version") > version).drop("_version")
+class KeyedTable(Table):
+    """A table in buckets by key. A merge reads and replaces only the buckets of its own keys.
+
+    A key may own several rows. The number of buckets is fixed by the table's first write.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: Buckets, pointer: str | None = None
+    ) -> None:
+        super().__init__(spark, path, buckets, pointer)
+        self.key = list(buckets.key)
+        self.layout = Buckets(buckets.key, self.bookmark("buckets", buckets.count))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of the keys that occur in ``keys``."""
+        keys = keys.select(self.key)
+        return null_safe_join(self.read(self.layout.touched_by(keys)), keys, self.key, "left_semi")
 
     def upsert(self, rows: DataFrame, **bookmarks) -> None:
         """Let ``rows`` replace all stored rows with the same keys."""
-        stamped = rows.withColumn("_version", F.lit(self.version.number + 1).cast("bigint"))
-        self.storage.draft(stamped).publish(self.version.folders, key=self.key, **bookmarks)
-        if len(self.version.folders) > MAX_FOLDERS:
-            self.storage.overwrite(self._latest(self.version.folders))
-
-    def _latest(self, folders: Sequence[Folder]) -> DataFrame:
-        rows = self.storage.scan(folders)
-        if len(folders) <= 1:
-            return rows
-        overriding = self.storage.scan(folders[1:])
-        last = overriding.groupBy(self.key).agg(F.max("_version").alias("_last"))
-        joined = null_safe_join(rows, last, self.key, "left")
-        return joined.where(F.col("_version") >= F.coalesce("_last", F.lit(0))).drop("_last")
+        publish([self.draft_upsert(rows, **bookmarks)])
+
+    def draft(self, rows: DataFrame, **bookmarks) -> Draft:
+        return super().draft(rows, buckets=self.layout.count, **bookmarks)
+
+    def draft_upsert(self, rows: DataFrame, keys: DataFrame | None = None, **bookmarks) -> Draft:
+        """``keys``, if given, are all keys that change: those of ``rows``, and those that go."""
+        if not self.exists:
+            return self.draft(rows, **bookmarks)
+        if keys is None:
+            with cached(rows):
+                return self.draft_upsert(rows, rows, **bookmarks)
+        keys = keys.select(self.key)
+        buckets = self.layout.touched_by(keys)
+        kept = null_safe_join(self.read(buckets), keys, self.key, "left_anti")
+        return self.draft_replacement(buckets, kept.unionByName(rows), **bookmarks)

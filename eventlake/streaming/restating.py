@@ -34,7 +34,7 @@ def fold(table: Table, summaries: DataFrame, merge: Step, batch_id: int, **bookm
         table.overwrite(summaries, batch=batch_id, **bookmarks)
         return
     with cached(summaries):
-        periods = table.periods.touched_by(summaries)
+        periods = table.layout.touched_by(summaries)
         merged = merge(table.read(periods).unionByName(summaries))
         table.replace(periods, merged, batch=batch_id, **bookmarks)
 
@@ -44,7 +44,7 @@ def stale_periods(result: Table, summaries: Table, reach: int = 0) -> set[int]:
 
     A result period rests on the summaries of its own period and of the next ``reach`` ones.
     """
-    changed = summaries.stored_periods(since_version=result.bookmark("summaries", 0))
+    changed = summaries.changed_since(result.bookmark("summaries", 0))
     return {period - back for period in changed for back in range(reach + 1)}
 
 
@@ -53,17 +53,9 @@ def read_for(periods: Collection[int], summaries: Table, reach: int = 0) -> Data
     return summaries.read({period + ahead for period in periods for ahead in range(reach + 1)})
 
 
-def restate(
-    result: Table,
-    summaries: Table,
-    report: Step,
-    reach: int = 0,
-    also: Collection[int] = (),
-    **bookmarks,
-) -> None:
-    """Recompute the stale periods of ``result``, and ``also`` some others, from the summaries."""
-    periods = stale_periods(result, summaries, reach) | set(also)
+def restate(result: Table, summaries: Table, report: Step, reach: int = 0) -> None:
+    """Recompute the stale periods of ``result`` from the summaries."""
+    periods = stale_periods(result, summaries, reach)
     if periods or not result.exists:
-        rows = report(read_for(periods, summaries, reach))
-        rows = rows.where(result.periods.holds(periods))
-        result.replace(periods, rows, summaries=summaries.version.number, **bookmarks)
+        rows = report(read_for(periods, summaries, reach)).where(result.layout.holds(periods))
+        result.replace(periods, rows, summaries=summaries.version.number)

@@ -5,16 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlake.session import cached, is_single_machine, no_rows
+from eventlake.session import is_single_machine, no_rows
 from eventlake.sources.files import Files
-from eventlake.sources.tables import KeyedTable, Table
+from eventlake.sources.lake import BATCH, Lake
+from eventlake.sources.tables import Table
 
 Handler = Callable[[DataFrame, int], None]
 
+# An event that arrives at most this far behind the newest one is on time.
+ALLOWED_LATENESS = timedelta(seconds=5)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -55,16 +61,43 @@ def to_folder(
     return pace.start(writer.partitionBy(*partition_by) if partition_by else writer, checkpoint)
 
 
-def for_each_batch(stream: DataFrame, handle: Handler, checkpoint: str, pace: Pace) -> None:
-    """Run ``handle`` on every micro-batch. After a failure it gets the last one again."""
-    await_all([pace.start(stream.writeStream.foreachBatch(handle), checkpoint)])
+def for_each_batch(
+    stream: DataFrame,
+    handle: Handler,
+    checkpoint: str,
+    pace: Pace,
+    fed_by: Sequence[StreamingQuery] = (),
+) -> None:
+    """Run ``handle`` on every micro-batch. After a failure it gets the last one again.
+
+    The running queries that the stream is ``fed_by`` stop with it, and it stops if one fails.
+    """
+    await_all([*fed_by, pace.start(stream.writeStream.foreachBatch(handle), checkpoint)])
     _create_tables_if_idle(stream, handle, checkpoint)
 
 
+def keep_updates(
+    lake: Lake, name: str, results: DataFrame, key: Sequence[str], pace: Pace
+) -> DataFrame:
+    """Run a stateful query, append the rows that each batch changes, and return the current ones.
+
+    The running values live in Spark's state store, so a batch reads no stored result and writes
+    only its own keys. Without a watermark no event is too late, and no key is ever forgotten.
+    """
+    table = lake.table(name)
+
+    def append(rows: DataFrame, batch: int) -> None:
+        stamped = rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
+        table.append(stamped, batch=batch, updates_of=list(key))
+
+    write_each_result(results, "update", table, append, lake.checkpoint(name), pace)
+    return lake.output(name)
+
+
 def write_each_result(
     results: DataFrame,
     output_mode: str,
-    table: Table | KeyedTable,
+    table: Table,
     write: Callable[..., object],
     checkpoint: str,
     pace: Pace,
@@ -72,11 +105,11 @@ def write_each_result(
     """Fill ``table`` by one ``write(rows, batch=...)`` per micro-batch of a stateful query."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        if is_applied(table, batch_id):
             # Spark saves a batch's state while computing it, so a repeated one is computed too.
-            batch.count()
-            if not is_applied(table, batch_id):
-                write(batch, batch=batch_id)
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, batch=batch_id)
 
     with state_partitions(results.sparkSession):
         writer = results.writeStream.outputMode(output_mode).foreachBatch(handle)
@@ -85,7 +118,7 @@ def write_each_result(
     _create_tables_if_idle(results, handle, checkpoint)
 
 
-def is_applied(table: Table | KeyedTable, batch_id: int) -> bool:
+def is_applied(table: Table, batch_id: int) -> bool:
     """Whether ``table`` already holds this micro-batch. Writers set its ``batch`` bookmark."""
     last = table.bookmark("batch")
     if last is not None and batch_id < last:

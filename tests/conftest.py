@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from eventlake.operators import timelines
+from eventlake.plans.ingest.signing import CURRENT_KEY_SETTING, RETIRED_KEY_SETTING
 from eventlake.session import configure
 from eventlake.sources.tables import Table
-from tests.support import Crash, Tables
+from tests.support import DEMO_KEY, RETIRED_DEMO_KEY, Crash, Tables
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config(CURRENT_KEY_SETTING, DEMO_KEY)
+        .config(RETIRED_KEY_SETTING, RETIRED_DEMO_KEY)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

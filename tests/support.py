@@ -19,10 +19,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from eventlake.plans.ingest.signing import DEMO_KEY
 from eventlake.plans.statements import statement
 from eventlake.sources.schemas import SCHEMAS
 
+# The made-up keys that the sample data is signed with.
+DEMO_KEY = "demo-key-2"
+RETIRED_DEMO_KEY = "demo-key-1"
+
 
 class Crash(RuntimeError):
     pass
@@ -79,7 +82,9 @@ class Tables:
         if name.endswith("_raw"):
             loaded_at = row["event_timestamp"]
             return {"_ingested_at": loaded_at, "_source_path": "test", "_pipeline_version": "0"}
-        ids = dict.fromkeys(["message_id", "delivery_id", "file_id"], next(self._numbers))
+        ids = dict.fromkeys(
+            ["message_id", "delivery_id", "file_id", "refresh_id"], next(self._numbers)
+        )
         return ids | {
             "received_at": row.get("event_time") or at("2025-05-01"),
             "file_name": "f.csv",

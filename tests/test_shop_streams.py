@@ -185,9 +185,8 @@ def test_only_changed_results_are_sent_and_the_keyed_table_agrees(spark, tables,
     result = publishing.publish_results(spark, tables.path, out, Pace(files_per_batch=1), [copy])
 
     assert rows_of(result, "category", "n_events") == [(None, 1), (odd, 2)]
-    assert rows_of(
-        Lake(spark, tables.path, out).table("shop/minute_results").read().drop("revision")
-    ) == rows_of(result)
+    stored = Lake(spark, tables.path, out).table("shop/minute_results").read()
+    assert rows_of(stored.drop("revision", "cents")) == rows_of(result)
     assert spark.read.json(str(tmp_path / "sent")).count() == 3
 
 

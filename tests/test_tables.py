@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake import session
-from eventlake.sources import tables as table_module
-from eventlake.sources.layout import by_day
+from eventlake.sources.files import Files
+from eventlake.sources.layout import Buckets, by_day
 from eventlake.sources.logs import Log
-from eventlake.sources.tables import KeyedTable, Table
-from tests.support import day, rows_of
+from eventlake.sources.tables import KeyedTable, Table, publish
+from tests.support import Crash, crashes, day, rows_of
 
 
 def frame(spark, *rows):
@@ -31,8 +31,9 @@ def test_a_draft_is_invisible_until_published(spark, out):
     draft = Table(spark, out).draft(frame(spark, ("a", 1)))
     with pytest.raises(FileNotFoundError):
         Table(spark, out).read()
-    draft.publish()
-    assert rows_of(Table(spark, out).read()) == rows_of(draft.read())
+    assert rows_of(draft.read()) == [("a", 1)]
+    publish([draft])
+    assert rows_of(Table(spark, out).read()) == [("a", 1)]
 
 
 def test_a_second_writer_cannot_overwrite_a_version(spark, out):
@@ -45,36 +46,53 @@ def test_a_second_writer_cannot_overwrite_a_version(spark, out):
 def test_replacing_can_empty_a_period(spark, out):
     rows = spark.createDataFrame([(day(0),), (day(1),), (day(-30_000),)], "time timestamp")
     table = Table(spark, out, by_day("time")).overwrite(rows)
-    assert table.stored_periods() == table.periods.touched_by(rows)
-    table.replace({max(table.stored_periods())}, rows.limit(0))
+    assert table.partitions() == table.layout.touched_by(rows)
+    table.replace({max(table.partitions())}, rows.limit(0))
     assert rows_of(table.read()) == [(day(-30_000),), (day(0),)]
 
 
-def test_appends_are_combined_without_losing_rows(spark, out, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
-    table = Table(spark, out)
-    for value in range(7):
-        table.append(frame(spark, ("a", value)))
-    assert rows_of(table.read()) == [("a", value) for value in range(7)]
-    assert [folder.is_combined for folder in table.version.folders] == [True, True, False]
-    unused = table.unused_paths(keep_versions=1)
-    assert [path.endswith(".json") for path in unused] == [False] * 4 + [True] * 6
-    assert not any(path in file for path in unused for file in table.read().inputFiles())
-    assert Table(spark, out).version == table.version
+def test_appends_never_rewrite_stored_rows(spark, out):
+    files = set()
+    for value in range(30):
+        table = Table(spark, out).append(spark.range(value, value + 1, numPartitions=1))
+        assert files < (files := set(table.read().inputFiles()))
+    assert rows_of(table.read()) == [(value,) for value in range(30)]
+    assert rows_of(table.appended_since(28)) == [(28,), (29,)]
 
 
-def test_upserts_replace_all_rows_of_a_key_also_across_compaction(spark, out, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
-    table = KeyedTable(spark, out, ["key"])
+def test_upserts_replace_all_rows_of_a_key(spark, out):
+    table = KeyedTable(spark, out, Buckets(("key",), 3))
     table.upsert(frame(spark, ("a", 1), ("a", 2), ("b", 1), (None, 1)))
     table.upsert(frame(spark, ("a", 3), (None, 2)))
     assert rows_of(table.read()) == [(None, 2), ("a", 3), ("b", 1)]
-    table.upsert(frame(spark, ("c", 1), (None, 3)))
 
-    assert len(table.version.folders) == 1
-    assert rows_of(table.read()) == [(None, 3), ("a", 3), ("b", 1), ("c", 1)]
-    assert rows_of(table.changed_since(2)) == [(None, 3), ("c", 1)]
-    assert rows_of(table.read_keys(table.changed_since(2), version=1)) == [(None, 1)]
+    reopened = KeyedTable(spark, out, Buckets(("key",), 50))
+    publish([reopened.draft_upsert(frame(spark, ("c", 1)), frame(spark, ("b", 0), ("c", 0)))])
+    assert rows_of(Table(spark, out).read()) == [(None, 2), ("a", 3), ("c", 1)]
+    assert rows_of(reopened.read_keys(frame(spark, (None, 0), ("b", 0)))) == [(None, 2)]
+
+
+def test_one_key_touches_one_bucket(spark, out):
+    table = KeyedTable(spark, out, Buckets(("key",), 8))
+    table.upsert(frame(spark, *[(str(n), n) for n in range(200)]))
+    before, one = set(table.read().inputFiles()), frame(spark, ("7", -1))
+    assert len(table.read_keys(one).inputFiles()) == 1
+    table.upsert(one)
+    assert len(table.changed_since(1)) == len(set(table.read().inputFiles()) - before) == 1
+    assert table.read().count() == 200
+
+
+def test_a_reader_finishes_a_write_that_died_after_its_pointer(spark, out, monkeypatch):
+    def dying(*_):
+        raise Crash("simulated crash")
+
+    one, other = (Table(spark, f"{out}/{name}", pointer=f"{out}/one") for name in ("one", "other"))
+    drafts = [table.draft(frame(spark, ("a", 1))) for table in (one, other)]
+    with monkeypatch.context() as patched, crashes():
+        patched.setattr(Files, "move", dying)
+        publish(drafts)
+    for name in ("other", "one"):
+        assert rows_of(Table(spark, f"{out}/{name}", pointer=f"{out}/one").read()) == [("a", 1)]
 
 
 def test_a_log_takes_each_key_once(spark, out):
