@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from eventlake.functions.text import quoted
 from eventlake.operators.snapshots import earliest
 from eventlake.plans.ingest import loading
 from eventlake.plans.ingest.landing import land_exports, landing_zone
 from eventlake.plans.ingest.loading import ENTITY_TABLES, WHOLE_PAYLOAD
-from eventlake.plans.ingest.records import export_records, record_fault, value_of
+from eventlake.plans.ingest.records import (
+    INTEGER_COLUMNS,
+    export_records,
+    record_fault,
+    undeclared_fields,
+    value_of,
+)
 from eventlake.plans.ingest.signing import EXPORT
 from eventlake.session import cached, concurrently, union_all
 from eventlake.sources.lake import Lake
-from eventlake.sources.schemas import RECORD_KEY, TEXT
+from eventlake.sources.schemas import ADDED_FIELDS, RECORD_KEY, TEXT
 from eventlake.streaming.runner import CATCH_UP, for_each_batch
 
 SCHEMA_ALERTS = "alerts/export_schema"
 
-# More new columns than this are broken headers, not a schema change. The load stops.
-MAX_ADDED_COLUMNS = 500
+# A lead file may use the names of other entities' integers for text of its own.
+LEAD_INTEGERS = {"employees": INTEGER_COLUMNS["employees"]}
 
 
 def ingest_bulk_exports(
@@ -47,20 +55,26 @@ def evolve_lead_schema(
     """Load lead exports, widening Bronze by every new column, and return the ``shown`` columns.
 
     New and removed columns raise an alert. Gold reads only the declared columns, so a new one
-    reaches it once someone has added it to the schema.
+    reaches it once it is approved; see ``promote_reviewed_columns``.
     """
     lake = Lake(spark, data_dir, out_dir)
-    load_exports(lake, ["leads"])
-    leads = lake.bronze_table("leads_raw")
+    load_lead_exports(lake)
+    leads = lake.bronze_table("leads_raw", approved=shown)
 
     def show(rows: DataFrame, is_new: bool) -> DataFrame:
-        absent = {name: F.lit(None).cast(TEXT) for name in shown if name not in rows.columns}
-        return rows.withColumns(absent).select(*RECORD_KEY, F.lit(is_new).alias("is_new"), *shown)
+        return rows.select(*RECORD_KEY, F.lit(is_new).alias("is_new"), *map(quoted, shown))
 
-    return show(leads.given, False).distinct().unionByName(show(leads.appended(), True))
+    loaded = leads.with_loads(leads.given.limit(0))
+    return show(leads.given, False).distinct().unionByName(show(loaded, True))
 
 
-def load_exports(lake: Lake, entities: Sequence[str] = ()) -> None:
+def load_lead_exports(lake: Lake) -> None:
+    load_exports(lake, ["leads"], LEAD_INTEGERS)
+
+
+def load_exports(
+    lake: Lake, entities: Sequence[str] = (), integers: Mapping[str, DataType] = INTEGER_COLUMNS
+) -> None:
     """Land new files, then load the landed files not loaded before: all, or some entities' only."""
     land_exports(lake, CATCH_UP, entities)
     files = landing_zone(lake, EXPORT).stream()
@@ -80,17 +94,17 @@ def load_exports(lake: Lake, entities: Sequence[str] = ()) -> None:
             )
 
     checkpoint = lake.checkpoint("-".join(["ingest_exports", *entities]))
-    for_each_batch(_judged_records(files), handle, checkpoint, CATCH_UP)
+    for_each_batch(_judged_records(files, integers), handle, checkpoint, CATCH_UP)
 
 
-def _judged_records(files: DataFrame) -> DataFrame:
+def _judged_records(files: DataFrame, integers: Mapping[str, DataType]) -> DataFrame:
     """The files' records with their ``reason`` for refusal. Only refused ones keep their text."""
     source_path = F.concat_ws("#", "_file_path", "file_name").alias("_source_path")
     records = export_records(
         files.select("entity", "payload_id", "received_at", source_path, "payload")
     )
     is_known = F.col("entity").isin(*ENTITY_TABLES)
-    reason = F.when(is_known, record_fault()).otherwise("unknown_entity")
+    reason = F.when(is_known, record_fault(integers)).otherwise("unknown_entity")
     derived = {
         "activity_type": value_of("activity_type"),
         "payload": F.when(F.col("reason").isNotNull(), F.col("record")),
@@ -100,19 +114,17 @@ def _judged_records(files: DataFrame) -> DataFrame:
 
 
 def _append_valid(lake: Lake, valid: DataFrame, entities: Sequence[str]) -> None:
-    added = _alert_on_changed_headers(lake, valid, entities)
-
     def values(entity: str) -> list[Column]:
-        columns = loading.source_columns(entity) | {name: TEXT for e, name in added if e == entity}
-        return [value_of(name, kind).alias(name) for name, kind in columns.items()]
+        declared = loading.source_columns(entity)
+        typed = [value_of(name, kind).alias(name) for name, kind in declared.items()]
+        return [*typed, undeclared_fields(declared).alias(ADDED_FIELDS)]
 
+    _alert_on_changed_headers(lake, valid, entities)
     loading.append_records(lake, valid, entities, values)
 
 
-def _alert_on_changed_headers(
-    lake: Lake, records: DataFrame, entities: Sequence[str]
-) -> list[tuple[str, str]]:
-    """Keep the first file that added or lacked each column. Returns the added (entity, column)."""
+def _alert_on_changed_headers(lake: Lake, records: DataFrame, entities: Sequence[str]) -> None:
+    """Keep the first file that added or lacked each column. New columns wait here for review."""
     declared = F.lit(None)
     for entity in entities:
         columns = F.lit(list(loading.source_columns(entity)))
@@ -133,12 +145,6 @@ def _alert_on_changed_headers(
 
     alerts = lake.table(SCHEMA_ALERTS)
     known = [alerts.read()] if alerts.exists else []
-    draft = alerts.draft(
+    alerts.overwrite(
         earliest(union_all([changes, *known]), ["entity", "field_name", "drift"], origin)
     )
-    new = draft.read().where(F.col("drift") == "new").select("entity", "field_name")
-    added = sorted(tuple(row) for row in new.take(MAX_ADDED_COLUMNS + 1))
-    if len(added) > MAX_ADDED_COLUMNS:
-        raise ValueError(f"The export files bring more than {MAX_ADDED_COLUMNS} unknown columns")
-    draft.publish()
-    return added

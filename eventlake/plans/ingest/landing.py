@@ -79,7 +79,7 @@ def _land(lake: Lake, source: str, payloads: DataFrame, checkpoint: str, pace: P
                 lake.spark,
                 [
                     lambda: zone.append_new(accepted),
-                    lambda: keep_dead_letters(lake, f"{source}_refused", batch),
+                    lambda: keep_dead_letters(lake, source, batch),
                 ],
             )
 

@@ -6,13 +6,12 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from eventlake.operators.joins import unseen
 from eventlake.operators.snapshots import earliest
-from eventlake.session import cached, concurrently, union_all
+from eventlake.session import concurrently, materialize, union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_day
 from eventlake.sources.logs import Log
@@ -37,8 +36,16 @@ ENTITY_TABLES = {
 # The ``record_no`` of a callback, and of a file that is refused as a whole.
 WHOLE_PAYLOAD = 0
 
+# An export file that is refused as a whole also keeps its entity and name, for a replay.
 DEAD_LETTER = struct(
-    payload_id=LONG, record_no=LONG, received_at=TIME, reason=TEXT, payload=TEXT, signature=TEXT
+    payload_id=LONG,
+    record_no=LONG,
+    received_at=TIME,
+    reason=TEXT,
+    payload=TEXT,
+    signature=TEXT,
+    entity=TEXT,
+    file_name=TEXT,
 )
 
 
@@ -71,8 +78,13 @@ def append_records(
         for name, table in tables.items()
     )
     key = ["entity", *RECORD_KEY]
-    firsts = earliest(records, key, ["received_at", "payload_id", "record_no"])
-    fresh = unseen(firsts, stored, key).withColumn("_table", _bronze_table())
+    # Stored keys take part as records that come first, so one aggregate decides everything.
+    candidates = union_all([records, stored]).withColumn("_is_new", F.col("payload_id").isNotNull())
+    firsts = earliest(candidates, key, ["_is_new", "received_at", "payload_id", "record_no"])
+    counts = Observation()
+    fresh = firsts.where("_is_new").withColumn("_table", _bronze_table())
+    per_table = [F.count_if(F.col("_table") == name).alias(name) for name in tables]
+    fresh = materialize(fresh.observe(counts, *per_table), "fresh-records")
     loaded_at = datetime.now(timezone.utc)
 
     def append(name: str) -> None:
@@ -84,9 +96,7 @@ def append_records(
         )
         tables[name].append(rows, loaded_at)
 
-    with cached(firsts), cached(fresh):
-        targets = fresh.select("_table").distinct().collect()
-        concurrently(lake.spark, [partial(append, name) for (name,) in targets])
+    concurrently(lake.spark, [partial(append, name) for name, n in counts.get.items() if n])
 
 
 def appended_rows(lake: Lake, entities: Sequence[str], *columns: str) -> DataFrame:
@@ -114,9 +124,14 @@ def dead_letters(lake: Lake, queue: str) -> Log:
 
 def keep_dead_letters(lake: Lake, queue: str, judged: DataFrame) -> None:
     """Store the rows of ``judged`` that have a ``reason``, with their payload as it came."""
-    if "record_no" not in judged.columns:
-        judged = judged.withColumn("record_no", F.lit(WHOLE_PAYLOAD).cast(LONG))
-    dead_letters(lake, queue).append_new(judged.dropna(subset="reason").select(DEAD_LETTER.names))
+    defaults = {"record_no": F.lit(WHOLE_PAYLOAD), "entity": F.lit(None), "file_name": F.lit(None)}
+    absent = {
+        name: value.cast(DEAD_LETTER[name].dataType)
+        for name, value in defaults.items()
+        if name not in judged.columns
+    }
+    letters = judged.dropna(subset="reason").withColumns(absent).select(DEAD_LETTER.names)
+    dead_letters(lake, queue).append_new(letters)
 
 
 def _bronze_table() -> Column:

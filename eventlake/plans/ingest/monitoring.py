@@ -45,11 +45,16 @@ def dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     key = SigningKeys.of(spark).current
     callbacks = judge_callbacks(callback_payloads(lake.read("webhook_deliveries")), key)
     files = export_payloads(lake.read("export_files")).withColumn("reason", refusal(key))
-    payloads = union_all([callbacks, files]).groupBy("source", "reason")
+    return dead_letter_depths(union_all([callbacks, files]))
+
+
+def dead_letter_depths(letters: DataFrame) -> DataFrame:
+    """One line for every possible ``source`` and ``reason``, also if no letter has it."""
+    payloads = letters.groupBy("source", "reason")
     depths = payloads.agg(
         F.count("*").alias("depth"), F.min("received_at").alias("oldest_received_at")
     )
-    lines = literal_rows(spark, ["source", "reason"], DEAD_LETTER_REASONS)
+    lines = literal_rows(letters.sparkSession, ["source", "reason"], DEAD_LETTER_REASONS)
     report = lines.join(depths, ["source", "reason"], "left").fillna({"depth": 0})
     return report.withColumn("alarm", F.col("depth") > 0)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from eventlake.functions.text import parse_integer
 from eventlake.functions.times import EXPORT_TIME, parse_time
 from eventlake.sources.schemas import INT, LONG, TEXT, TIME
 
-# Columns that must hold an integer or nothing, in a file of any entity.
+# Columns that hold an integer or nothing in one entity or another.
 INTEGER_COLUMNS = {
     "lead_id": LONG,
     "campaign_id": LONG,
@@ -60,14 +60,21 @@ def value_of(name: str, kind: DataType = TEXT) -> Column:
     return F.split(text, LIST_SEPARATOR) if isinstance(kind, ArrayType) else text
 
 
-def record_fault() -> Column:
-    """Why a record breaks the Bronze schema; null if it does not."""
+def undeclared_fields(declared: Sequence[str]) -> Column:
+    """A record's fields under all other headers, as a map from column name to text."""
+    names = F.array_except("header", F.lit(list(declared)))
+    values = F.transform(names, lambda name: field_named(F.col("fields"), F.col("header"), name))
+    return F.map_from_arrays(names, values)
+
+
+def record_fault(integers: Mapping[str, DataType]) -> Column:
+    """Why a record breaks the Bronze schema with its ``integers``; null if it does not."""
     fault = (
         F.when(~_is_complete(), "wrong_field_count")
         .when(F.col("source_id").isNull(), "bad_source_id")
         .when(F.col("event_timestamp").isNull(), "bad_event_timestamp")
     )
-    for name, kind in INTEGER_COLUMNS.items():
+    for name, kind in integers.items():
         fault = fault.when(
             value_of(name).isNotNull() & value_of(name, kind).isNull(), f"bad_{name}"
         )
@@ -94,11 +101,9 @@ def _is_complete() -> Column:
 
 
 def _column_name(title: Column) -> Column:
-    """``Lead Id`` becomes ``lead_id``. No title can take the name of a key or metadata column."""
-    name = F.regexp_replace(F.lower(title), r"[^\p{L}\p{N}]", "_")
-    is_reserved = name.rlike(r"\A(_|\z)") | name.isin(
-        "source_id", "event_timestamp", "date", "hour"
-    )
+    """``Lead Id`` becomes ``lead_id``. No other title can take the name of a key column."""
+    name = F.translate(F.lower(title), " ", "_")
+    is_reserved = name.isin("source_id", "event_timestamp", "")
     return (
         F.when(title == "Id", "source_id")
         .when(title == "Date", "event_timestamp")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from eventlake.functions.signatures import PADDED_KEY_PATTERN, is_signed
 from eventlake.sources.lake import Lake
 
-log = logging.getLogger(__name__)
-
 CURRENT_KEY_SETTING = "spark.eventlake.signing.secret"
 RETIRED_KEY_SETTING = "spark.eventlake.signing.retiredSecret"
 
-# The publicly known keys that the sample data is signed with.
-DEMO_KEY = "demo-key-2"
-RETIRED_DEMO_KEY = "demo-key-1"
+# Where a session without those settings finds the keys.
+CURRENT_KEY_VARIABLE = "EVENTLAKE_SIGNING_SECRET"
+RETIRED_KEY_VARIABLE = "EVENTLAKE_SIGNING_RETIRED_SECRET"
 
 WEBHOOK = "webhook"
 EXPORT = "export"
@@ -31,16 +29,20 @@ class SigningKeys:
 
     @classmethod
     def of(cls, spark: SparkSession) -> SigningKeys:
-        """The session's keys, or the demo keys if it has none. Hides them from printed plans."""
+        """The keys that the session or the environment names. Hides them from printed plans."""
         redacted = spark.conf.get("spark.sql.redaction.string.regex", None)
         if PADDED_KEY_PATTERN not in (redacted or ""):
             pattern = f"{redacted}|{PADDED_KEY_PATTERN}" if redacted else PADDED_KEY_PATTERN
             spark.conf.set("spark.sql.redaction.string.regex", pattern)
         current = spark.conf.get(CURRENT_KEY_SETTING, None)
-        if current is None:
-            log.warning("%s is not set, so the public demo keys are trusted", CURRENT_KEY_SETTING)
-            return cls(DEMO_KEY, RETIRED_DEMO_KEY)
-        return cls(current, spark.conf.get(RETIRED_KEY_SETTING, None) or current)
+        retired = spark.conf.get(RETIRED_KEY_SETTING, None)
+        if not current:
+            current, retired = os.getenv(CURRENT_KEY_VARIABLE), os.getenv(RETIRED_KEY_VARIABLE)
+        if not current:
+            raise ValueError(
+                f"Set {CURRENT_KEY_SETTING} or {CURRENT_KEY_VARIABLE} to the signing key"
+            )
+        return cls(current, retired or current)
 
 
 def verify_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

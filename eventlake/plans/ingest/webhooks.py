@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventlake.functions.text import folder_name
 from eventlake.operators.joins import look_up
 from eventlake.plans.ingest import loading
 from eventlake.plans.ingest.callbacks import decode_callbacks, judge_callbacks, names_an_event
 from eventlake.plans.ingest.loading import WHOLE_PAYLOAD
-from eventlake.plans.ingest.signing import WEBHOOK, SigningKeys, callback_payloads, is_authentic
+from eventlake.plans.ingest.signing import WEBHOOK, SigningKeys, callback_payloads
 from eventlake.session import cached, concurrently, union_all
+from eventlake.sources.files import Files
 from eventlake.sources.lake import Lake
-from eventlake.sources.layout import by_day
-from eventlake.sources.schemas import EVENT_TABLES, RECORD_KEY
-from eventlake.streaming.restating import fold, merged_by
-from eventlake.streaming.runner import CATCH_UP, Pace, await_all, for_each_batch, to_folder
-
+from eventlake.sources.schemas import ADDED_FIELDS, EVENT_TABLES, LINEAGE, RECORD_KEY
+from eventlake.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    await_all,
+    for_each_batch,
+    keep_updates,
+    to_folder,
+)
+
+TOPICS_FOLDER = "topics/marketing"
 DEAD_LETTER_TOPIC = "dead_letter"
 
 
@@ -47,16 +57,10 @@ def route_webhooks(
 ) -> DataFrame:
     """Write each authentic callback to its event type's folder, and others to the dead letters."""
     lake = Lake(spark, data_dir, out_dir)
-    topic = F.when(is_authentic(SigningKeys.of(spark).current), F.col("topic"))
-    messages = decode_callbacks(_deliveries(lake, pace)).select(
-        F.col("payload_id").alias("delivery_id"),
-        F.coalesce(topic, F.lit(DEAD_LETTER_TOPIC)).alias("topic"),
-        F.col("payload").alias("message"),
-    )
-    addressed = messages.withColumn("destination", folder_name(F.col("topic")))
-    folder, checkpoint = lake.path("topics/marketing"), lake.checkpoint("route_webhooks")
-    await_all([to_folder(addressed, folder, checkpoint, pace, partition_by=["destination"])])
-    return spark.read.schema(addressed.schema).parquet(folder).drop("destination")
+    routing, schema = _start_routing(lake, pace)
+    await_all([routing])
+    routed = spark.read.schema(schema).parquet(lake.path(TOPICS_FOLDER))
+    return routed.select("payload_id", "topic", "payload").toDF("delivery_id", "topic", "message")
 
 
 def stream_dedup_deliveries(
@@ -64,35 +68,25 @@ def stream_dedup_deliveries(
 ) -> DataFrame:
     """Keep one row per event, with its first delivery and how often and how differently it came.
 
-    Events are filed by their own date, so a retry finds its event however long after it comes.
-    Bodies differ if their least and greatest digests do, which unlike a set of them merges.
+    The state store forgets no event, so a retry finds its event however long after it comes.
+    Bodies differ if their least and greatest digests do, which unlike a set of them stays small.
     """
     lake = Lake(spark, data_dir, out_dir)
-    events = lake.table("validated/deduplicated_events", by_day("event_timestamp"))
-    merge = merged_by(
-        RECORD_KEY, first=F.min, n_deliveries=F.sum, least_body=F.min, greatest_body=F.max
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fold(events, merge(batch), merge, batch_id)
-
     digest = F.unhex(F.sha2("payload", 256))
     deliveries = decode_callbacks(_deliveries(lake, pace)).where(names_an_event())
-    summaries = deliveries.select(
-        *RECORD_KEY,
-        F.struct("received_at", "payload_id").alias("first"),
-        F.lit(1).alias("n_deliveries"),
-        digest.alias("least_body"),
-        digest.alias("greatest_body"),
+    totals = deliveries.withColumn("digest", digest).groupBy(*RECORD_KEY).agg(
+        F.min(F.struct("received_at", "payload_id")).alias("first"),
+        F.count("*").alias("n_deliveries"),
+        (F.min("digest") != F.max("digest")).alias("has_conflict"),
     )
-    for_each_batch(summaries, handle, lake.checkpoint("dedup_deliveries"), pace)
-    return events.read().select(
+    events = totals.select(
         *RECORD_KEY,
         F.col("first.payload_id").alias("first_delivery_id"),
         F.col("first.received_at").alias("first_received_at"),
         "n_deliveries",
-        (F.col("least_body") != F.col("greatest_body")).alias("has_conflict"),
+        "has_conflict",
     )
+    return keep_updates(lake, "validated/deduplicated_events", events, RECORD_KEY, pace)
 
 
 def ingest_webhooks(
@@ -127,34 +121,57 @@ def replay_dead_letters(
     queue = loading.dead_letters(lake, WEBHOOK)
     letters = queue.read().drop("reason").withColumn("_source_path", F.lit(queue.path))
     with cached(judge_callbacks(letters, keys.current, keys.retired, or_quoted=True)) as replayed:
-        _append_valid(lake, replayed)
+        append_callbacks(lake, replayed)
         still_dead = replayed.dropna(subset="reason").select(loading.DEAD_LETTER.names)
         lake.table("dead_letters/webhook_unrecovered").overwrite(still_dead)
         return lake.publish("dead_letters/webhook_replay", _replay_outcomes(lake, replayed))
 
 
 def load_callbacks(
-    lake: Lake, pace: Pace, after_each_batch: Callable[[], None] = lambda: None
+    lake: Lake,
+    pace: Pace,
+    after_each_load: Callable[[], None] = lambda: None,
+    needs_topic: bool = False,
 ) -> None:
-    """Append the valid deliveries that Bronze lacks, and keep the invalid ones as dead letters."""
-
-    def handle(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            concurrently(
-                lake.spark,
-                [
-                    lambda: _append_valid(lake, batch),
-                    lambda: loading.keep_dead_letters(lake, WEBHOOK, batch),
-                ],
-            )
-        after_each_batch()
+    """Route deliveries to their topics, and from those append to Bronze what it lacks.
+
+    A load takes all that the topics hold by then. So in a run that catches up, the winner among
+    retries does not depend on the pace. Invalid deliveries are kept as dead letters, and with
+    ``needs_topic`` so are those whose empty type names no topic.
+    """
+
+    def load(batch: DataFrame, _: int) -> None:
+        concurrently(
+            lake.spark,
+            [
+                lambda: append_callbacks(lake, batch),
+                lambda: loading.keep_dead_letters(lake, WEBHOOK, batch),
+            ],
+        )
+        after_each_load()
+
+    routing, schema = _start_routing(lake, pace)
+    if pace.interval is None:
+        await_all([routing])
+    routed = lake.spark.readStream.schema(schema).parquet(lake.path(TOPICS_FOLDER))
+    if needs_topic:
+        unrouted = F.when(F.col("topic") == DEAD_LETTER_TOPIC, "bad_fields")
+        routed = routed.withColumn("reason", F.coalesce("reason", unrouted))
+    checkpoint, at_once = lake.checkpoint("ingest_webhooks"), replace(pace, files_per_batch=None)
+    for_each_batch(routed, load, checkpoint, at_once, fed_by=[routing])
 
+
+def _start_routing(lake: Lake, pace: Pace) -> tuple[StreamingQuery, StructType]:
+    """Messages keep their body, and carry what was decoded from it so that nobody does so again."""
     judged = judge_callbacks(_deliveries(lake, pace), SigningKeys.of(lake.spark).current)
-    # Only a dead letter needs its text after this point.
-    is_dead = F.col("reason").isNotNull()
-    texts = {name: F.when(is_dead, F.col(name)) for name in ("payload", "signature")}
-    slim = judged.withColumns(texts).drop("source", "topic", "errors")
-    for_each_batch(slim, handle, lake.checkpoint("ingest_webhooks"), pace)
+    topic = F.when(~F.col("reason").eqNullSafe("bad_signature"), F.col("topic"))
+    messages = judged.withColumn("topic", F.coalesce(topic, F.lit(DEAD_LETTER_TOPIC)))
+    messages = messages.drop("source", "errors").withColumn(
+        "destination", folder_name(F.col("topic"))
+    )
+    folder, checkpoint = lake.path(TOPICS_FOLDER), lake.checkpoint("route_webhooks")
+    Files(lake.spark, folder).make_folder(folder)
+    return to_folder(messages, folder, checkpoint, pace, ["destination"]), messages.schema
 
 
 def _deliveries(lake: Lake, pace: Pace) -> DataFrame:
@@ -162,7 +179,8 @@ def _deliveries(lake: Lake, pace: Pace) -> DataFrame:
     return callback_payloads(deliveries.withColumn("_source_path", F.col("_metadata.file_path")))
 
 
-def _append_valid(lake: Lake, judged: DataFrame) -> None:
+def append_callbacks(lake: Lake, judged: DataFrame) -> None:
+    """Append the events of the valid ones among ``judged`` callbacks that Bronze lacks."""
     values = [F.col(name) for name in loading.source_columns("activities")]
     records = judged.where(F.col("reason").isNull()).select(
         *values,
@@ -172,7 +190,8 @@ def _append_valid(lake: Lake, judged: DataFrame) -> None:
         F.lit(WHOLE_PAYLOAD).cast("bigint").alias("record_no"),
         "_source_path",
     )
-    loading.append_records(lake, records, ["activities"], lambda _: values)
+    no_others = F.lit(None).cast(LINEAGE[ADDED_FIELDS].dataType).alias(ADDED_FIELDS)
+    loading.append_records(lake, records, ["activities"], lambda _: [*values, no_others])
 
 
 def _replay_outcomes(lake: Lake, replayed: DataFrame) -> DataFrame:

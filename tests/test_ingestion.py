@@ -3,10 +3,13 @@
 import pytest
 
 from eventlake.jobs import all_jobs
-from eventlake.plans.ingest import exports, loading, monitoring, records, signing, webhooks
-from eventlake.plans.ingest.signing import RETIRED_DEMO_KEY
+from eventlake.plans.gold import activities, histories
+from eventlake.plans.ingest import exports, loading, monitoring, queue, records, signing, webhooks
+from eventlake.plans.marts import leads as lead_marts
 from eventlake.sources.lake import Lake
+from eventlake.streaming.runner import Pace
 from tests.support import (
+    RETIRED_DEMO_KEY,
     assert_matches,
     at,
     callback,
@@ -28,6 +31,8 @@ DATE = "2025-05-01 09:30:00"
         ("ingest_webhooks", "appended_callbacks"),
         ("replay_dead_letters", "replayed_dead_letters"),
         ("ingest_bulk_exports", "appended_exports"),
+        ("promote_reviewed_columns", "leads_with_industry_code"),
+        ("stream_topics_to_marts", "campaign_days"),
         ("evolve_lead_schema", "widened_leads"),
         ("stream_webhooks_to_gold", "activities_with_callbacks"),
         ("load_exports_to_gold", "status_history_with_exports"),
@@ -54,17 +59,24 @@ def test_signature_verdicts(spark, tables):
     ]
 
 
-def test_a_configured_key_replaces_the_demo_keys_and_stays_out_of_plans(spark, tables, capsys):
+def test_without_a_key_nothing_is_trusted(spark, tables, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(signing.CURRENT_KEY_SETTING, "")
+    monkeypatch.delenv(signing.CURRENT_KEY_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match=signing.CURRENT_KEY_SETTING):
+        webhooks.ingest_webhooks(session, tables.path)
+
+
+def test_only_the_configured_key_counts_and_it_stays_out_of_plans(spark, tables, capsys):
     # A secret made up for the test.
     secret = "not-a-real-secret"
     tables.add(
         "webhook_deliveries", delivery("x", secret), delivery("x"), delivery("x", RETIRED_DEMO_KEY)
     )
-    spark.conf.set(signing.CURRENT_KEY_SETTING, secret)
-    try:
-        result = signing.verify_signatures(spark, tables.path)
-    finally:
-        spark.conf.unset(signing.CURRENT_KEY_SETTING)
+    session = spark.newSession()
+    session.conf.set(signing.CURRENT_KEY_SETTING, secret)
+    session.conf.set(signing.RETIRED_KEY_SETTING, "")
+    result = signing.verify_signatures(session, tables.path)
     assert [row[-1] for row in rows_of(result)] == ["valid", "invalid", "invalid"]
     result.explain("formatted")
     assert bytes(
@@ -202,7 +214,7 @@ def test_export_records_are_loaded_whole_or_quarantined_with_a_reason(spark, tab
         (5, "bad_event_timestamp"),
         (6, "bad_program_id"),
     ]
-    assert rows_of(loading.dead_letters(lake, "export_refused").read(), "reason") == [
+    assert rows_of(loading.dead_letters(lake, "export").read(), "reason") == [
         ("bad_signature",)
     ]
 
@@ -241,10 +253,96 @@ def test_new_columns_widen_bronze_raise_alerts_and_stay_out_of_gold(spark, table
     ]
     lake = Lake(spark, tables.path, out)
     alerts = set(rows_of(lake.table(exports.SCHEMA_ALERTS).read(), "field_name", "drift"))
-    assert {("shoe_size", "new"), ("field__ingested_at", "new"), ("notes", "removed")} <= alerts
+    assert {("shoe_size", "new"), ("_ingested_at", "new"), ("notes", "removed")} <= alerts
     assert "shoe_size" not in lake.bronze("leads_raw").columns
 
 
+def test_a_very_wide_file_loads_beside_good_ones_again_and_again(spark, tables, out):
+    for load in (1, 2):
+        wide = [f"Extra {load} {number}" for number in range(501)]
+        tables.add(
+            "export_files",
+            export("leads", ["Id", "Date", *wide], [load, DATE, *range(501)]),
+            export("leads", ["Id", "Date"], [10 + load, DATE]),
+        )
+        result = exports.evolve_lead_schema(spark, tables.path, out, shown=["extra_2_500"])
+    assert (
+        rows_of(result, "source_id", "extra_2_500")
+        == [(1, None), (2, "500"), (11, None), (12, None)]
+    )
+
+
+def test_lead_files_may_use_any_name_for_text_and_only_spaces_change(spark, tables, out):
+    header = ["Id", "Date", "Campaign Id", "Industry-Code", "A.b `c`", "Lead Status"]
+    tables.add("export_files", export("leads", header, [1, DATE, "spring-25", "x", "y", "new"]))
+    shown = ["campaign_id", "industry_code", "industry-code", "a.b_`c`"]
+    (row,) = exports.evolve_lead_schema(spark, tables.path, out, shown).collect()
+    assert row[3:] == ("spring-25", None, "x", "y")
+    history = histories.load_exports_to_gold(spark, tables.path)
+    assert rows_of(history, "source_id", "lead_status") == [(1, "new")]
+    assert exports.ingest_bulk_exports(spark, tables.path).count() == 0
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_the_earliest_retry_wins_at_any_pace(spark, tables, files_per_batch):
+    tables.add("webhook_deliveries", callback(leadId=222) | {"received_at": at("2025-05-02")})
+    tables.add("webhook_deliveries", callback(leadId=111) | {"received_at": at("2025-05-01")})
+    gold = activities.stream_webhooks_to_gold(
+        spark, tables.path, pace=Pace(files_per_batch=files_per_batch)
+    )
+    assert rows_of(gold, "lead_id", "is_new") == [(111, True)]
+
+
+def test_approval_fills_stored_leads_and_later_ones_and_happens_once(spark, tables, out):
+    tables.add("leads_raw", lead(1, at(DATE)))
+    header = ["Id", "Date", "Industry Code", "Shoe Size"]
+    older = "2025-01-01 00:00:00"
+    tables.add("export_files", export("leads", header, [1, older, "old", 40], [2, DATE, "A", 41]))
+    lake = Lake(spark, tables.path, out)
+
+    def promoted():
+        result = lead_marts.promote_reviewed_columns(spark, tables.path, out)
+        return rows_of(result, "source_id", "industry_code", "mart_leads")
+
+    assert promoted() == [(1, None, 1), (2, "A", 1)]
+    version = lake.table("gold/current_leads").version
+    assert promoted() == [(1, None, 1), (2, "A", 1)]
+    assert lake.table("gold/current_leads").version == version
+    tables.add("export_files", export("leads", header, [3, DATE, "A", 42]))
+    assert promoted() == [(1, None, 1), (2, "A", 2), (3, "A", 2)]
+    assert (
+        "shoe_size" not in lake.output("gold/current_leads").columns
+        + lake.output("marts/lead_counts").columns
+    )
+
+
+def test_a_replay_clears_its_alarms_and_survives_a_stop(spark, tables, out, crash):
+    old_key = {"key": RETIRED_DEMO_KEY}
+    tables.add(
+        "webhook_deliveries", callback(1, **old_key), callback("2"), delivery("{", **old_key)
+    )
+    tables.add("export_files", export("leads", ["Id", "Date"], [7, DATE], **old_key))
+    crash(queue.VERDICTS)
+    with crashes():
+        queue.drain_dead_letter_queue(spark, tables.path, out)
+
+    def depths():
+        report = queue.drain_dead_letter_queue(spark, tables.path, out)
+        return rows_of(report.where("alarm"), "phase", "source", "reason", "depth")
+
+    assert depths() == [
+        ("after", "webhook", "malformed", 1),
+        ("before", "export", "bad_signature", 1),
+        ("before", "webhook", "bad_fields", 1),
+        ("before", "webhook", "bad_signature", 2),
+    ]
+    assert depths() == [(phase, "webhook", "malformed", 1) for phase in ("after", "before")]
+    lake = Lake(spark, tables.path, out)
+    assert rows_of(lake.output(queue.ALARMS).groupBy("alarm").count()) == [(False, 3), (True, 4)]
+    assert rows_of(lake.bronze("activities_raw"), "source_id") == [(1,), (2,)]
+    assert rows_of(exports.ingest_bulk_exports(spark, tables.path, out), "source_id") == [(7,)]
+
+
 def test_the_backlog_alerts_only_above_its_limit_and_drains(spark, tables, out):
     tables.add("webhook_deliveries", callback(1), callback(1), callback(2))
 
