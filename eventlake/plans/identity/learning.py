@@ -6,13 +6,16 @@ exactly from group sizes, so no pair is formed for learning and none is sampled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators.joins import look_up, never_broadcast, null_safe_join
+from eventlake.operators.joins import look_up, never_broadcast
 from eventlake.operators.near_match import one_edit_apart
 from eventlake.plans.identity import match_model
 from eventlake.plans.identity.match_model import ALL_AGREE, FIELDS, PATTERNS, MatchModel
@@ -20,39 +23,45 @@ from eventlake.plans.identity.matching import profiles
 from eventlake.session import literal_rows, materialize
 from eventlake.sources.lake import Lake
 
-# A contact that more names than this share is a switchboard or a shared inbox, and no evidence.
-MAX_NAMES_PER_CONTACT = 10
+# A pair is a candidate if it agrees in all fields of one of these, at any size of the table.
+CANDIDATE_RULES = (("email",), ("phone", "full_name"), ("full_name", "company"))
 
 
 def learn_lead_matching(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Sequence[Sequence[str]] = CANDIDATE_RULES,
 ) -> DataFrame:
-    """Learn and store the weight of each field, and give candidate pairs a match probability.
+    """Learn and store the weight of each field, and give all candidate pairs a match probability.
 
-    Names and emails agree up to a typo within a company. Candidates are all pairs that share a
-    set of fields which, by the model, points to one person often enough. Leads that are equal in
-    every field are paired with the first of them, which stands for them in other pairs.
+    Names and emails agree up to a typo within a company. Agreement is worth more the rarer the
+    shared value is (Winkler, 1989), so a switchboard or a common name counts, but for little.
     """
     lake = Lake(spark, data_dir, out_dir)
     leads = materialize(profiles(lake.bronze("leads_raw")), "profiles")
-    leads = materialize(_comparable(leads), "profiles")
-    distinct = leads.groupBy(*FIELDS).agg(
-        F.min("source_id").alias("first_id"), F.count("*").alias("n_leads")
-    )
-    distinct = materialize(distinct, "profiles")
+    leads = materialize(_with_holders(_comparable(leads)), "profiles")
+    distinct = leads.groupBy(*FIELDS).agg(F.count("*").alias("n_leads"))
 
     n_pairs, n_copies, n_leads = count_patterns(distinct)
-    model = match_model.fit(n_pairs + n_copies, n_leads)
+    model = match_model.fit(n_pairs + n_copies)
     lake.table("models/lead_matching").overwrite(_describe(spark, model))
 
-    pairs = _copies(leads, distinct).union(_blocked_pairs(distinct, model.blocks(n_pairs)))
-    pattern = F.col("pattern")
-    scored = pairs.select(
+    def weight(name: str, m: float, u: float) -> Column:
+        # The chance that a stranger has this very value, smoothed for the two leads of the pair.
+        by_chance = (F.col(f"{name}_holders") - 1.5) / max(n_leads, 1)
+        return F.when(F.col(f"{name}_agrees"), F.log2(m / by_chance)).otherwise(
+            math.log2((1 - m) / (1 - u))
+        )
+
+    total = sum(map(weight, FIELDS, model.m.tolist(), model.u.tolist()))
+    odds_against = (1 - model.prior) / model.prior * F.pow(2.0, -total)
+    scored = _candidates(leads, rules).select(
         "left_id",
         "right_id",
-        *[_has(pattern, 1 << bit).alias(f"{name}_agrees") for bit, name in enumerate(FIELDS)],
-        F.lit(model.weights().tolist())[pattern].alias("match_weight"),
-        F.lit(model.probabilities().tolist())[pattern].alias("match_probability"),
+        *[f"{name}_agrees" for name in FIELDS],
+        total.alias("match_weight"),
+        (1 / (1 + odds_against)).alias("match_probability"),
     )
     return lake.publish("gold/lead_match_probabilities", scored)
 
@@ -80,13 +89,8 @@ def count_patterns(distinct: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def _comparable(leads: DataFrame) -> DataFrame:
-    """The leads without contacts that identify nobody, and with typos folded into one spelling."""
+    """The leads with typos folded into one spelling."""
     cleaned = leads
-    for field in ("email", "phone"):
-        names = leads.groupBy(field).agg(F.count_distinct("full_name").alias("_names"))
-        cleaned = look_up(cleaned, names.where(F.col("_names") > MAX_NAMES_PER_CONTACT), field)
-        personal = F.when(F.col("_names").isNull(), F.col(field))
-        cleaned = cleaned.withColumn(field, personal).drop("_names")
     for field in ("full_name", "email"):
         near = one_edit_apart(leads, ["company"], field).where(F.col("neighbour") < F.col(field))
         smallest = near.groupBy("company", field).agg(F.min("neighbour").alias("_spelling"))
@@ -95,29 +99,41 @@ def _comparable(leads: DataFrame) -> DataFrame:
     return cleaned
 
 
-def _copies(leads: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``(left_id, right_id, pattern)`` of each lead with the first one that has its profile."""
-    joined = null_safe_join(leads, distinct.where(F.col("n_leads") > 1), FIELDS, "inner")
-    copies = joined.where((F.col("first_id") < F.col("source_id")) & (_filled() > 0))
-    return copies.select("first_id", "source_id", _filled()).toDF("left_id", "right_id", "pattern")
+def _with_holders(leads: DataFrame) -> DataFrame:
+    """Add, for each field, how many leads have the lead's value."""
+    counted = leads
+    for field in FIELDS:
+        counted = look_up(
+            counted, leads.groupBy(field).agg(F.count("*").alias(f"{field}_holders")), field
+        )
+    return counted
+
 
+def _candidates(leads: DataFrame, rules: Sequence[Sequence[str]]) -> DataFrame:
+    """Each pair under the first rule that it meets, with the fields in which it agrees."""
 
-def _blocked_pairs(distinct: DataFrame, blocks: Sequence[int]) -> DataFrame:
-    """``(left_id, right_id, pattern)`` of the profiles that agree in all fields of some block."""
-    buckets = [
-        F.struct(
-            F.lit(block).alias("block"), F.xxhash64(*match_model.fields_of(block)).alias("bucket")
+    def bucket(number: int, fields: Sequence[str]) -> Column:
+        is_shared = reduce(and_, [F.col(f"{name}_holders") > 1 for name in fields])
+        return F.when(
+            is_shared, F.struct(F.lit(number).alias("rule"), F.xxhash64(*fields).alias("bucket"))
         )
-        for block in blocks or [ALL_AGREE]
-    ]
-    members = distinct.select("first_id", *FIELDS, F.inline(F.array(*buckets)))
-    members = members.where(_has(_filled(), F.col("block")))
-    others = members.withColumnsRenamed({name: f"other_{name}" for name in ("first_id", *FIELDS)})
 
-    pattern = _pattern(lambda name: F.col(name) == F.col(f"other_{name}"))
-    is_pair = (F.col("first_id") < F.col("other_first_id")) & _has(pattern, F.col("block"))
-    pairs = members.join(never_broadcast(others), ["block", "bucket"]).where(is_pair)
-    return pairs.select("first_id", "other_first_id", pattern).distinct()
+    buckets = F.array_compact(F.array(*[bucket(*rule) for rule in enumerate(rules)]))
+    members = leads.select("*", F.inline(buckets))
+    others = [F.col(name).alias(f"other_{name}") for name in FIELDS]
+    right = members.select("rule", "bucket", F.col("source_id").alias("right_id"), *others)
+    pairs = members.withColumnRenamed("source_id", "left_id").join(
+        never_broadcast(right), ["rule", "bucket"]
+    )
+
+    agrees = {name: (F.col(name) == F.col(f"other_{name}")).eqNullSafe(True) for name in FIELDS}
+    met = [
+        F.when(reduce(and_, map(agrees.get, fields)), number) for number, fields in enumerate(rules)
+    ]
+    is_listed = (F.col("left_id") < F.col("right_id")) & (F.col("rule") == F.coalesce(*met))
+    return pairs.where(is_listed).withColumns(
+        {f"{name}_agrees": flag for name, flag in agrees.items()}
+    )
 
 
 def _describe(spark: SparkSession, model: MatchModel) -> DataFrame:
@@ -138,7 +154,3 @@ def _pattern(holds_for: Callable[[str], Column]) -> Column:
 
 def _filled() -> Column:
     return _pattern(lambda name: F.col(name).isNotNull())
-
-
-def _has(pattern: Column, fields: Column | int) -> Column:
-    return pattern.bitwiseAND(fields) == fields

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import match_digits, match_text
 from eventlake.operators.components import connected_components
 from eventlake.operators.joins import look_up
-from eventlake.plans.identity.matching import typo_links
+
+
+def contacts() -> Column:
+    """A snapshot's email and phone, as far as it has them, in the form in which they link leads."""
+    email, phone = match_text("email"), match_digits("phone")
+    return F.array_compact(
+        F.array(F.concat(F.lit("email:"), email), F.concat(F.lit("phone:"), phone))
+    )
 
 
 def contact_keys(leads: DataFrame) -> DataFrame:
     """``(contact, source_id)`` for every email and phone that a lead has ever had."""
-    contacts = F.array(
-        F.concat(F.lit("email:"), match_text("email")),
-        F.concat(F.lit("phone:"), match_digits("phone")),
-    )
-    keys = leads.select(F.explode(contacts).alias("contact"), "source_id")
-    return keys.dropna(subset="contact").distinct()
+    return leads.select(F.explode(contacts()).alias("contact"), "source_id").distinct()
 
 
 def contact_links(keys: DataFrame) -> DataFrame:
@@ -40,12 +42,6 @@ def linked_by_contact(leads: DataFrame) -> DataFrame:
     return linked_leads(contact_links(contact_keys(leads)))
 
 
-def persons(leads: DataFrame) -> DataFrame:
-    """``(source_id, person_id)`` for every lead, over shared contacts and typos in a company."""
-    linked = linked_leads(contact_links(contact_keys(leads)).union(typo_links(leads)))
-    return with_person(leads.select("source_id").distinct(), "source_id", linked)
-
-
 def with_person(rows: DataFrame, lead: str, people: DataFrame) -> DataFrame:
     """Add ``person_id``. A lead that ``people`` does not list is a person of its own."""
     listed = people.select(F.col("source_id").alias("_lead"), F.col("person_id").alias("_person"))

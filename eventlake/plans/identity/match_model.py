@@ -1,7 +1,8 @@
 """The record linkage model of Fellegi and Sunter, "A Theory for Record Linkage" (1969).
 
-A pair of leads shows one of 16 patterns of agreement in four fields. The model is fitted by
-expectation maximisation to how many pairs show each, so its size does not depend on the data.
+A pair of leads shows one of 16 patterns of agreement in four fields. The model is estimated from
+how many pairs show each, so its size does not depend on the data. Pairs that agree in two personal
+fields are taken for one person, and show how often the other fields agree for the same person.
 """
 
 from __future__ import annotations
@@ -16,11 +17,9 @@ FIELDS = ("full_name", "email", "phone", "company")
 PATTERNS = range(2 ** len(FIELDS))
 ALL_AGREE = PATTERNS[-1]
 
-# Prior knowledge that keeps the fit from taking a large company for a person.
-MAX_MATCHES_PER_LEAD = 2
-MIN_CANDIDATE_PROBABILITY = 0.02
+# Colleagues agree in company, so only these fields tell that two leads are one person.
+PERSONAL_FIELDS = ("full_name", "email", "phone")
 
-_ITERATIONS = 500
 _AGREES = np.array(
     [[bool(pattern >> bit & 1) for bit in range(len(FIELDS))] for pattern in PATTERNS]
 )
@@ -39,32 +38,6 @@ class MatchModel:
     u: np.ndarray
     prior: float
 
-    def weights(self) -> np.ndarray:
-        """Per pattern, the log2 of how much likelier it is for the same person."""
-        return np.log2(_likelihoods(self.m) / _likelihoods(self.u))
-
-    def probabilities(self) -> np.ndarray:
-        """Per pattern, the chance that a pair is the same person."""
-        same = self.prior * _likelihoods(self.m)
-        return same / (same + (1 - self.prior) * _likelihoods(self.u))
-
-    def blocks(self, pairs: np.ndarray) -> list[int]:
-        """The smallest sets of fields whose agreeing pairs are one person often enough to list.
-
-        That also bounds the candidates, by the expected matches over ``MIN_CANDIDATE_PROBABILITY``.
-        """
-        n_matches = np.minimum(
-            _IMPLIED_BY @ (pairs * self.probabilities()),
-            _IMPLIED_BY @ (pairs.sum() * self.prior * _likelihoods(self.m)),
-        )
-        is_worthwhile = n_matches >= MIN_CANDIDATE_PROBABILITY * (_IMPLIED_BY @ pairs)
-        chosen = [pattern for pattern in PATTERNS[1:] if is_worthwhile[pattern]]
-        return [b for b in chosen if not any(a != b and _IMPLIED_BY[a, b] for a in chosen)]
-
-
-def fields_of(pattern: int) -> list[str]:
-    return [name for name, agrees in zip(FIELDS, _AGREES[pattern], strict=True) if agrees]
-
 
 def exact_counts(at_least: list[int]) -> np.ndarray:
     """From the pairs that agree in at least a pattern's fields to those that do in just these."""
@@ -75,16 +48,23 @@ def exact_counts(at_least: list[int]) -> np.ndarray:
     return np.array(exactly, dtype=float)
 
 
-def fit(pairs: np.ndarray, n_leads: int) -> MatchModel:
-    """Fit the model to the number of pairs per pattern."""
-    n_pairs = max(pairs.sum(), 1.0)
-    max_prior = min(MAX_MATCHES_PER_LEAD * max(n_leads, 1) / n_pairs, 0.5)
-    model = MatchModel(np.full(len(FIELDS), 0.9), _agreement_rates(pairs), max_prior / 10)
-    for _ in range(_ITERATIONS):
-        same = pairs * model.probabilities()
-        prior = min(float(same.sum() / n_pairs), max_prior)
-        model = MatchModel(_agreement_rates(same), _agreement_rates(pairs - same), prior)
-    return model
+def fit(pairs: np.ndarray) -> MatchModel:
+    """Estimate the model from the number of pairs per pattern."""
+    is_personal = np.isin(FIELDS, PERSONAL_FIELDS)
+    n_personal = _AGREES @ is_personal.astype(int)
+    # A field is judged only on the pairs that the other fields vouch for.
+    m = np.array(
+        [
+            _agreement_rates(
+                pairs * (n_personal - (_AGREES[:, field] & is_personal[field]) >= 2)
+            )[field]
+            for field in range(len(FIELDS))
+        ]
+    )
+    is_certain = n_personal >= 2
+    n_matches = (pairs @ is_certain + 0.5) / (_likelihoods(m) @ is_certain)
+    prior = n_matches / (n_matches + pairs @ ~is_certain + 0.5)
+    return MatchModel(m, _agreement_rates(pairs * ~is_certain), float(prior))
 
 
 def _likelihoods(rates: np.ndarray) -> np.ndarray:

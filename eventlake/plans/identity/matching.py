@@ -32,15 +32,13 @@ def profiles(leads: DataFrame) -> DataFrame:
     )
 
 
-def typo_links(leads: DataFrame) -> DataFrame:
-    """Edges between leads of one company whose names and emails are each at most one edit apart.
+def typo_links(people: DataFrame) -> DataFrame:
+    """Edges between ``profiles`` of one company whose names and emails are at most one edit apart.
 
     Leads that are equal in all three share a contact anyway, so one of them stands for the rest.
     """
     fields = ["company", "full_name", "email"]
-    complete = profiles(leads).dropna(subset=fields)
-    distinct = complete.groupBy(fields).agg(F.min("source_id").alias("source_id"))
-    people = materialize(distinct, "profiles")
+    people = people.dropna(subset=fields).groupBy(fields).agg(F.min("source_id").alias("source_id"))
     names = _near_spellings(people, "full_name")
     suspects = materialize(_having_a_partner(people, "full_name", names), "suspects")
     spellings = {"full_name": names, "email": _near_spellings(suspects, "email")}

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.joins import look_up, unseen
 from eventlake.plans.identity import links
 from eventlake.plans.identity.matching import scored_matches
-from eventlake.session import materialize
+from eventlake.session import concurrently, materialize
 from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import KeyedTable
+from eventlake.sources.tables import KeyedTable, publish
 
 
 def resolve_identity_exact(
@@ -60,38 +62,50 @@ def update_identity_map(
 def merge_identities(lake: Lake, people: KeyedTable, until: str | None = None) -> None:
     """Apply the leads loaded since the last merge.
 
-    An index remembers one holder of every contact, so older Bronze rows are not read again.
+    One index remembers a holder of every contact, and another the leads of every person. So only
+    the buckets of the increment's contacts, leads and persons are read, and no older Bronze rows.
     """
     increment = next_increment(people, lake.bronze_table("leads_raw"), until=until)
     if increment is None:
         return
     holders = lake.keyed_table("state/contact_holders", "contact")
+    members = lake.keyed_table("state/person_members", "person_id")
     leads = increment.rows["leads_raw"].select("source_id").distinct()
     keys = materialize(links.contact_keys(increment.rows["leads_raw"]), "contacts")
     new_holders = keys.groupBy("contact").agg(F.min("source_id").alias("source_id"))
 
     if people.exists:
-        known = holders.read().join(keys, "contact", "left_semi")
+        known = holders.read_keys(keys)
         new_holders = new_holders.join(known, "contact", "left_anti")
-        changed = _relinked(people.read(), leads, keys.unionByName(known))
+        changed = _relinked(people, members, leads, keys.unionByName(known))
     else:
         linked = links.linked_leads(links.contact_links(keys))
         changed = links.with_person(leads, "source_id", linked)
 
-    # The index goes first. Should the map then fail, its entries are still true on the next try.
-    holders.upsert(new_holders)
-    people.upsert(changed, **increment.bookmarks)
+    # A person who was merged into another is named by one of the changed leads.
+    changed = materialize(changed, "identities")
+    persons = changed.select(F.explode(F.array("source_id", "person_id")).alias("person_id"))
+    writes = [
+        partial(people.draft_upsert, changed, keys=changed, **increment.bookmarks),
+        partial(members.draft_upsert, changed, keys=persons),
+        partial(holders.draft_upsert, new_holders),
+    ]
+    publish(concurrently(lake.spark, writes))
 
 
-def _relinked(stored: DataFrame, leads: DataFrame, keys: DataFrame) -> DataFrame:
-    """The map's rows for new ``leads``, and for stored ones whose person the ``keys`` merge.
+def _relinked(
+    people: KeyedTable, members: KeyedTable, leads: DataFrame, keys: DataFrame
+) -> DataFrame:
+    """The map's new rows for ``leads``, the holders of ``keys``, and all others of their persons.
 
     The graph that is solved has only the persons that the increment touches as its nodes.
     """
+    touched = people.read_keys(leads.union(keys.select("source_id")))
+    stored = materialize(members.read_keys(touched), "touched-persons")
     held = links.with_person(keys, "source_id", stored)
     persons_keys = held.select("contact", F.col("person_id").alias("source_id")).distinct()
     merged = links.linked_leads(links.contact_links(persons_keys))
 
-    moved = stored.join(merged.toDF("person_id", "merged_into"), "person_id")
-    added = links.with_person(unseen(leads, stored, ["source_id"]), "source_id", merged)
-    return added.union(moved.select("source_id", "merged_into"))
+    alone = unseen(leads, stored, ["source_id"]).withColumn("person_id", F.col("source_id"))
+    before = stored.unionByName(alone).withColumnRenamed("person_id", "previous")
+    return links.with_person(before, "previous", merged).drop("previous")

@@ -1,6 +1,7 @@
 """Linking leads into persons. All names, addresses and numbers are made up."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 
@@ -123,6 +124,22 @@ def test_learned_matching_finds_planted_duplicates_despite_a_switchboard(spark,
     assert weights["email"] > weights["full_name"] > weights["company"] > 0
 
 
+def test_a_common_contact_is_weak_evidence_and_copies_meet_every_partner(spark, tables):
+    strangers = [lead(n, day(0), full_name=f"name {n}", email=f"{n}@x.example") for n in range(200)]
+    inbox = [
+        lead(n, day(0), full_name=f"other {n}", email="info@x.example") for n in range(300, 312)
+    ]
+    copies = [lead(n, day(0), full_name="name 0", email="0@x.example") for n in (400, 401)]
+    tables.add("leads_raw", *strangers, *inbox, *copies, lead(402, day(0), email="0@x.example"))
+    result = learning.learn_lead_matching(spark, tables.path)
+    pairs = {(row.left_id, row.right_id): row for row in result.collect()}
+    assert set(pairs) == {*combinations(range(300, 312), 2), *combinations([0, 400, 401, 402], 2)}
+    assert all(row.email_agrees for row in pairs.values())
+    assert (
+        pairs[300, 301].match_weight < pairs[401, 402].match_weight < pairs[400, 401].match_weight
+    )
+
+
 def test_pattern_counts_equal_those_of_all_pairs(spark):
     rng = random.Random(2)
     profiles = sorted(
