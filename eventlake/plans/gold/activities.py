@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.joins import unseen
 from eventlake.operators.snapshots import earliest
 from eventlake.plans.gold.dictionary import canonicalize
-from eventlake.plans.gold.events import EVENT_KEY, all_events
+from eventlake.plans.gold.events import EVENT_KEY, all_events, event_increment
 from eventlake.plans.ingest.webhooks import load_callbacks
 from eventlake.session import cached
-from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_day
-from eventlake.sources.schemas import EVENT_TABLES, RECORD_KEY
-from eventlake.sources.tables import Table
+from eventlake.sources.schemas import RECORD_KEY
+from eventlake.sources.tables import Draft, Table, publish
 from eventlake.streaming.runner import CATCH_UP, Pace
 
 
@@ -32,12 +29,11 @@ def merge_gold_activities(
     A new table is first built from the rows loaded before ``first_load_until``.
     """
     lake = Lake(spark, data_dir, out_dir)
-    table = lake.table("gold/merged_activities", by_day("event_timestamp"))
-    if not table.exists:
-        merge_events(lake, table, EVENT_KEY, until=first_load_until)
-    last_merge = table.version.number
-    merge_events(lake, table, EVENT_KEY)
-    return table.read().select(
+    if not activities_table(lake).exists:
+        publish(draft_activities(lake, first_load_until))
+    last_merge = activities_table(lake).version.number
+    publish(draft_activities(lake))
+    return activities_table(lake).read().select(
         *EVENT_KEY,
         F.to_date("event_timestamp").alias("event_date"),
         "lead_id",
@@ -52,51 +48,41 @@ def stream_webhooks_to_gold(
 ) -> DataFrame:
     """Stream callbacks into Bronze, and merge what each micro-batch added into Gold.
 
-    Gold is first built from what Bronze holds, with one row per id and time; ``is_new`` marks the
-    rows merged in since. It keeps its own place in Bronze, so after a failed merge it stays as it
-    was and catches up with the next one.
+    Gold is first built from what Bronze holds; ``is_new`` marks the rows merged in since. It keeps
+    its own place in Bronze, so after a failed merge it stays as it was and catches up with the next
+    one. Returns one row per id and time, for which an activity wins over an email event.
     """
     lake = Lake(spark, data_dir, out_dir)
-    table = lake.table("gold/live_activities", by_day("event_timestamp"))
-    merge_events(lake, table, RECORD_KEY)
-    load_callbacks(lake, pace, lambda: merge_events(lake, table, RECORD_KEY, appended_only=True))
-    is_new = F.col("merge_no") > 1
-    return table.read().select(*RECORD_KEY, "lead_id", "canonical_type", is_new.alias("is_new"))
+    publish(draft_activities(lake))
+    load_callbacks(lake, pace, lambda: publish(draft_activities(lake, appended_only=True)))
+    shown = ["lead_id", "canonical_type", (F.col("merge_no") > 1).alias("is_new")]
+    events = activities_table(lake).read().select(*EVENT_KEY, *shown)
+    return earliest(events, RECORD_KEY, ["origin"]).drop("origin")
 
 
-def canonical_activities(
-    events: DataFrame, dictionary: DataFrame, key: Sequence[str] = EVENT_KEY
-) -> DataFrame:
-    """One row per ``key``, with the dictionary's name for its type.
+def activities_table(lake: Lake) -> Table:
+    return lake.table("gold/activities", by_day("event_timestamp"))
 
-    Under a key without ``origin``, an activity wins over an email event.
-    """
-    rows = events.drop("_ingested_at")
-    rows = rows.distinct() if "origin" in key else earliest(rows, key, ["origin"])
-    typed = canonicalize(
-        rows.withColumn("_type", F.col("activity_type")), dictionary, "activity_type"
-    )
+
+def canonical_activities(events: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row per event, with the dictionary's name for its type."""
+    rows = events.drop("_ingested_at").distinct().withColumn("_type", F.col("activity_type"))
+    typed = canonicalize(rows, dictionary, "activity_type")
     return typed.withColumnsRenamed({"activity_type": "canonical_type", "_type": "activity_type"})
 
 
-def merge_events(
-    lake: Lake,
-    table: Table,
-    key: Sequence[str],
-    until: str | None = None,
-    appended_only: bool = False,
-) -> None:
-    """Append the next increment's events that Gold lacks. Only their own days are searched."""
-    sources = [lake.bronze_table(name) for name in EVENT_TABLES]
-    increment = next_increment(table, *sources, until=until, appended_only=appended_only)
+def draft_activities(
+    lake: Lake, until: str | None = None, appended_only: bool = False
+) -> list[Draft]:
+    """The next increment's events that Gold lacks. Only their own days are searched."""
+    table = activities_table(lake)
+    increment = event_increment(lake, table, until, appended_only)
     if increment is None:
-        return
-    events = all_events(*[increment.rows[name] for name in EVENT_TABLES])
-    rows = canonical_activities(events, lake.read("data_dictionary"), key)
+        return []
+    rows = canonical_activities(all_events(*increment.rows.values()), lake.read("data_dictionary"))
     rows = rows.withColumn("merge_no", F.lit(table.version.number + 1))
     if not table.exists:
-        table.overwrite(rows, **increment.bookmarks)
-        return
+        return [table.draft_addition(rows, **increment.bookmarks)]
     with cached(rows):
-        stored = table.read(table.periods.touched_by(rows))
-        table.append(unseen(rows, stored, key), **increment.bookmarks)
+        stored = table.read(table.layout.touched_by(rows))
+        return [table.draft_addition(unseen(rows, stored, EVENT_KEY), **increment.bookmarks)]

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.expectations import require_key
 from eventlake.plans.gold.records import current
+from eventlake.session import concurrently
+from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
+from eventlake.sources.tables import Draft, publish
 
 PATH_SEPARATOR = " > "
 
@@ -17,24 +22,48 @@ def build_gold_campaigns(
 ) -> DataFrame:
     """Publish the current programs, and every campaign's variants under their program."""
     lake = Lake(spark, data_dir, out_dir)
-    programs = lake.table("gold/programs").draft(current_programs(lake))
-    hierarchy = lake.table("gold/campaign_variants").draft(variants(current_campaigns(lake)))
-    require_key(hierarchy.read(), ["campaign_id", "variant"], nullable=["variant"])
-    programs.publish()
-    hierarchy.publish()
-    return hierarchy.read()
+    drafts = draft_campaigns(lake)
+    if drafts:
+        require_key(drafts[-1].read(), ["campaign_id", "variant"], nullable=["variant"])
+    publish(drafts)
+    return lake.output("gold/campaign_variants")
+
+
+def draft_campaigns(lake: Lake, until: str | None = None) -> list[Draft]:
+    """Programs, campaigns and variants, if a source has news. They are few, so all are redone."""
+    sources = [lake.bronze_table(name) for name in ("campaigns_raw", "programs_raw")]
+    increment = next_increment(lake.table("gold/campaign_variants"), *sources, until=until)
+    if increment is None:
+        return []
+    campaigns = current_campaigns(*increment.so_far.values())
+    contents = {
+        "gold/programs": current_programs(increment.so_far["programs_raw"]),
+        "gold/campaigns": campaigns,
+        "gold/campaign_variants": variants(campaigns),
+    }
+    writes = [
+        partial(lake.table(name).draft, rows, **increment.bookmarks)
+        for name, rows in contents.items()
+    ]
+    return concurrently(lake.spark, writes)
 
 
-def current_programs(lake: Lake) -> DataFrame:
-    return current(lake.bronze("programs_raw"), "program_name", "channel", id_as="program_id")
+def current_programs(programs: DataFrame) -> DataFrame:
+    return current(programs, "program_name", "channel", id_as="program_id")
 
 
-def current_campaigns(lake: Lake) -> DataFrame:
+def current_campaigns(campaigns: DataFrame, programs: DataFrame) -> DataFrame:
     """One row per campaign, with its program's name. An orphan's program is null or unknown."""
     attributes = ["program_id", "campaign_name", "variants", "control_variant"]
-    campaigns = current(lake.bronze("campaigns_raw"), *attributes, id_as="campaign_id")
-    parents = current_programs(lake).drop("channel").withColumn("is_orphan", F.lit(False))
-    return campaigns.join(parents, "program_id", "left").fillna({"is_orphan": True})
+    parents = current_programs(programs).drop("channel").withColumn("is_orphan", F.lit(False))
+    placed = current(campaigns, *attributes, id_as="campaign_id").join(
+        parents, "program_id", "left"
+    )
+    return placed.fillna({"is_orphan": True})
+
+
+def bronze_campaigns(lake: Lake) -> DataFrame:
+    return current_campaigns(lake.bronze("campaigns_raw"), lake.bronze("programs_raw"))
 
 
 def variants(campaigns: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.text import folded
+from eventlake.functions.text import folded, quoted
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
 
@@ -44,4 +44,4 @@ def canonicalize(
         joined = joined.withColumn(count_into, sum(flag.cast("int") for flag in unlisted))
         kept = [*kept, count_into]
     canonical = {field: F.coalesce(f"_canonical_{field}", F.lit(UNKNOWN)) for field in fields}
-    return joined.withColumns(canonical).select(kept)
+    return joined.withColumns(canonical).select(*map(quoted, kept))

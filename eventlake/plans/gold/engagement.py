@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions.times import DAY
 from eventlake.operators.timelines import Timelines, last_known
 from eventlake.plans.gold.events import is_type
+from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
+from eventlake.sources.layout import by_day
 from eventlake.sources.schemas import RECORD_KEY
+from eventlake.sources.tables import Draft, Table, publish
 
 # An open or click belongs to a send that came at most this long before it.
 LOOKBACK = timedelta(hours=168)
@@ -28,7 +33,34 @@ def build_email_engagement(
 ) -> DataFrame:
     """Publish every send with the number and the first times of its opens and clicks."""
     lake = Lake(spark, data_dir, out_dir)
-    return lake.publish("gold/email_engagement", email_engagement(lake.bronze("email_events_raw")))
+    publish(draft_engagement(lake))
+    return engagement_table(lake).read()
+
+
+def engagement_table(lake: Lake) -> Table:
+    return lake.table("gold/email_engagement", by_day("sent_at"))
+
+
+def draft_engagement(
+    lake: Lake, until: str | None = None, appended_only: bool = False
+) -> list[Draft]:
+    """The sends of the days that the next increment of email events can affect."""
+    table, emails = engagement_table(lake), lake.bronze_table("email_events_raw")
+    increment = next_increment(table, emails, until=until, appended_only=appended_only)
+    if increment is None:
+        return []
+    delta, so_far = increment.rows[emails.name], increment.so_far[emails.name]
+    if not table.exists:
+        return [table.draft(email_engagement(so_far), **increment.bookmarks)]
+
+    # A new response can belong to a send of the week before, and a new send can take a response
+    # from one. What happened to those days' sends is in turn decided within the week after them.
+    reach = range(math.ceil(LOOKBACK / DAY) + 1)
+    event_days = by_day("event_timestamp")
+    affected = {day - back for day in event_days.touched_by(delta) for back in reach}
+    needed = event_days.holds({day + ahead for day in affected for ahead in reach})
+    restated = email_engagement(so_far.where(needed)).where(table.layout.holds(affected))
+    return [table.draft_replacement(affected, restated, **increment.bookmarks)]
 
 
 def attribute(emails: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:

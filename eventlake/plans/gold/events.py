@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import instant
+from eventlake.sources.bronze import Increment, next_increment
 from eventlake.sources.lake import Lake
+from eventlake.sources.schemas import EVENT_TABLES
+from eventlake.sources.tables import Table
 
 # What tells one event from another. Rows that agree in it are copies from a replayed load.
 EVENT_KEY = ("origin", "source_id", "event_timestamp")
@@ -34,6 +37,7 @@ def all_events(activities: DataFrame, emails: DataFrame) -> DataFrame:
         "lead_id",
         "activity_type",
         "campaign_id",
+        "detail",
         "_ingested_at",
     ]
     return activities.select(F.lit("activity").alias("origin"), *shared, "score_delta").unionByName(
@@ -45,6 +49,14 @@ def bronze_events(lake: Lake) -> DataFrame:
     return all_events(lake.bronze("activities_raw"), lake.bronze("email_events_raw"))
 
 
+def event_increment(
+    lake: Lake, target: Table, until: str | None = None, appended_only: bool = False
+) -> Increment | None:
+    """What ``target`` lacks of the activities and of the email events, in that order."""
+    sources = [lake.bronze_table(name) for name in EVENT_TABLES]
+    return next_increment(target, *sources, until=until, appended_only=appended_only)
+
+
 def of_leads(events: DataFrame) -> DataFrame:
     return events.where(F.col("lead_id").isNotNull())
 

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import match_text
-from eventlake.operators.joins import look_up
 from eventlake.operators.snapshots import newest_value, type2_history
 from eventlake.operators.timelines import Timelines, last_known
-from eventlake.plans.ingest.exports import load_exports
+from eventlake.plans.ingest.exports import load_lead_exports
+from eventlake.session import concurrently
 from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import KeyedTable
+from eventlake.sources.tables import publish
 
 TRACKED_ATTRIBUTES = ("job_title", "company", "lead_status")
 FIRMOGRAPHICS = ("industry", "employees")
@@ -31,11 +32,10 @@ def merge_lead_history(
     A new history is first built from the rows loaded before ``first_load_until``.
     """
     lake = Lake(spark, data_dir, out_dir)
-    history = lake.keyed_table("gold/lead_history", "source_id")
-    if not history.exists:
-        merge_history(lake, history, TRACKED_ATTRIBUTES, first_load_until)
-    merge_history(lake, history, TRACKED_ATTRIBUTES)
-    return history.read()
+    if not lake.table("gold/lead_history").exists:
+        merge_history(lake, "lead_history", TRACKED_ATTRIBUTES, first_load_until)
+    merge_history(lake, "lead_history", TRACKED_ATTRIBUTES)
+    return lake.output("gold/lead_history")
 
 
 def load_exports_to_gold(
@@ -43,12 +43,11 @@ def load_exports_to_gold(
 ) -> DataFrame:
     """Load new lead exports into Bronze, and merge what they added into the status history."""
     lake = Lake(spark, data_dir, out_dir)
-    history = lake.keyed_table("gold/lead_status_history", "source_id")
-    if not history.exists:
-        merge_history(lake, history, ["lead_status"])
-    load_exports(lake, ["leads"])
-    merge_history(lake, history, ["lead_status"])
-    return history.read().drop("version_no")
+    if not lake.table("gold/lead_status_history").exists:
+        merge_history(lake, "lead_status_history", ["lead_status"])
+    load_lead_exports(lake)
+    merge_history(lake, "lead_status_history", ["lead_status"])
+    return lake.output("gold/lead_status_history").drop("version_no")
 
 
 def build_company_history(
@@ -68,20 +67,27 @@ def build_company_history(
     return lake.publish("gold/company_history", history.drop("version_no"))
 
 
-def merge_history(
-    lake: Lake, history: KeyedTable, tracked: Sequence[str], until: str | None = None
-) -> None:
+def merge_history(lake: Lake, name: str, tracked: Sequence[str], until: str | None = None) -> None:
     """Rebuild the versions of the leads in the next increment from all of their snapshots.
 
     The stored versions would not do: a late B between two A snapshots brings back the second A,
-    which the history had dropped as no change. Other leads' rows are not touched.
+    which the history had dropped as no change. So the snapshots are kept too, in the same buckets,
+    and older Bronze rows are not read again.
     """
+    history, seen = (
+        lake.keyed_table(f"{layer}/{name}", "source_id") for layer in ("gold", "state")
+    )
     increment = next_increment(history, lake.bronze_table("leads_raw"), until=until)
     if increment is None:
         return
-    snapshots = increment.so_far["leads_raw"]
-    if history.exists:
-        changed = increment.rows["leads_raw"].select("source_id").distinct()
-        snapshots = look_up(snapshots, changed, "source_id", "left_semi")
-    timelines = Timelines(snapshots, ["source_id"], ["event_timestamp"])
-    history.upsert(type2_history(snapshots, timelines, tracked), **increment.bookmarks)
+    snapshots = new = increment.rows["leads_raw"].select("source_id", "event_timestamp", *tracked)
+    if seen.exists:
+        snapshots = new.unionByName(seen.read_keys(new))
+    versions = type2_history(
+        snapshots, Timelines(snapshots, ["source_id"], ["event_timestamp"]), tracked
+    )
+    writes = [
+        partial(history.draft_upsert, versions, keys=new, **increment.bookmarks),
+        partial(seen.draft_upsert, snapshots.distinct(), keys=new),
+    ]
+    publish(concurrently(lake.spark, writes))

@@ -10,10 +10,19 @@ from eventlake.operators.crossings import first_crossings
 from eventlake.operators.joins import look_up
 from eventlake.operators.ranking import mean_and_median
 from eventlake.operators.timelines import Timelines, following, highest, position, previous
-from eventlake.plans.gold.events import bronze_events, is_type, of_leads, once_each, stage
+from eventlake.plans.gold.events import (
+    all_events,
+    bronze_events,
+    event_increment,
+    is_type,
+    of_leads,
+    once_each,
+    stage,
+)
 from eventlake.plans.identity import links
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
+from eventlake.sources.tables import Draft, publish
 
 MILESTONES = ("email_sent", "email_open", "email_click", "score_change", "mql_reached", "crm_sync")
 QUALIFYING_SCORE = 50
@@ -25,7 +34,8 @@ _ORDER = ("event_timestamp", "source_id", "is_email")
 def build_lead_journey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each lead's events in order, with the stage reached and a Type 2 validity span."""
     lake = Lake(spark, data_dir, out_dir)
-    return lake.publish("gold/lead_journey", lead_journey(bronze_events(lake)))
+    publish(draft_journeys(lake))
+    return lake.output("gold/lead_journey").drop("origin")
 
 
 def person_journey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,6 +106,19 @@ def lead_score_crossings(
     )
 
 
+def draft_journeys(lake: Lake, until: str | None = None) -> list[Draft]:
+    """The journeys of the leads in the next increment, from their stored and their new steps."""
+    table = lake.keyed_table("gold/lead_journey", "lead_id")
+    increment = event_increment(lake, table, until)
+    if increment is None:
+        return []
+    events = new = of_leads(all_events(*increment.rows.values()))
+    if table.exists:
+        stored = table.read_keys(new).withColumnRenamed("valid_from", "event_timestamp")
+        events = new.unionByName(stored, allowMissingColumns=True)
+    return [table.draft_upsert(lead_journey(events), keys=new, **increment.bookmarks)]
+
+
 def lead_journey(events: DataFrame) -> DataFrame:
     """One row per event of a lead. ``stage`` is the highest so far, so it never falls."""
     events = _orderable(events)
@@ -114,6 +137,7 @@ def lead_journey(events: DataFrame) -> DataFrame:
         F.col("event_timestamp").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
+        "origin",
     )
 
 

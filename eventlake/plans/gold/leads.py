@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions.text import quoted
 from eventlake.operators.expectations import require_key
-from eventlake.plans.gold.dictionary import canonicalize
+from eventlake.plans.gold.persons import draft_persons
 from eventlake.plans.gold.records import current
-from eventlake.plans.identity import links
 from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
-from eventlake.sources.tables import KeyedTable
-
-PERSON_FIELDS = ("full_name", "email", "phone", "company", "country")
+from eventlake.sources.tables import KeyedTable, publish
 
-# The columns that are approved for Gold. One that a source adds later stays out until it is listed.
+# The columns that Gold starts with. One that a source adds later stays out until it is approved.
 LEAD_FIELDS = (
     "channel",
     "full_name",
@@ -38,7 +38,10 @@ def build_gold_leads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Leads are one person if they share a contact or differ by typos within a company.
     """
     lake = Lake(spark, data_dir, out_dir)
-    publish_leads(lake)
+    drafts = draft_persons(lake)
+    if drafts:
+        require_key(drafts[0].read(), ["person_id"])
+    publish(drafts)
     return lake.output("gold/leads")
 
 
@@ -76,40 +79,28 @@ def current_leads_table(lake: Lake) -> KeyedTable:
 
 def merge_current_leads(lake: Lake, table: KeyedTable, until: str | None = None) -> None:
     """Upsert the leads of the next increment, unless the stored snapshot is at least as new."""
-    increment = next_increment(table, lake.bronze_table("leads_raw"), until=until)
+    approved = table.bookmark("approved", [])
+    increment = next_increment(table, lake.bronze_table("leads_raw", approved), until=until)
     if increment is None:
         return
-    leads = current(increment.rows["leads_raw"], "event_timestamp", *LEAD_FIELDS)
+    leads = current(increment.rows["leads_raw"], "event_timestamp", *LEAD_FIELDS, *approved)
     if table.exists:
-        stored = table.read().select("source_id", F.col("event_timestamp").alias("_stored"))
+        stored = table.read_keys(increment.rows["leads_raw"])
+        stored = stored.select("source_id", F.col("event_timestamp").alias("_stored"))
         is_newer = F.col("_stored").isNull() | (F.col("event_timestamp") > F.col("_stored"))
         leads = leads.join(stored, "source_id", "left").where(is_newer).drop("_stored")
     table.upsert(leads, **increment.bookmarks)
 
 
-def publish_leads(lake: Lake) -> int:
-    """Publish persons and lead map once both are written and checked. Returns the person count."""
-    leads = lake.bronze("leads_raw")
-    lead_map = lake.table("gold/lead_persons").draft(links.persons(leads))
-    merged = merge_persons(leads, lead_map.read(), lake.read("data_dictionary"))
-    people = lake.table("gold/leads").draft(merged)
-    n_persons = require_key(people.read(), ["person_id"])
-    lead_map.publish()
-    people.publish()
-    return n_persons
-
-
-def merge_persons(leads: DataFrame, lead_map: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Per person, the non-null value of each field that is newest among all of its leads."""
-
-    def dated(name: str) -> Column:
-        return F.when(F.col(name).isNotNull(), F.struct("event_timestamp", "source_id", name))
-
-    per_lead = leads.groupBy("source_id").agg(
-        *[F.max(dated(name)).alias(name) for name in PERSON_FIELDS]
-    )
-    people = per_lead.join(lead_map, "source_id").groupBy("person_id")
-    merged = people.agg(
-        F.count("*").alias("n_leads"), *[F.max(name)[name].alias(name) for name in PERSON_FIELDS]
-    )
-    return canonicalize(merged, dictionary, "country")
+def approve_columns(lake: Lake, table: KeyedTable, names: Sequence[str]) -> None:
+    """Add Bronze columns to the stored leads, filled from the very snapshots that these show."""
+    approved = table.bookmark("approved", [])
+    added = [
+        name for name in dict.fromkeys(names) if name not in (*RECORD_KEY, *LEAD_FIELDS, *approved)
+    ]
+    if added:
+        snapshots = lake.bronze_table("leads_raw", added).read()
+        values = snapshots.select(*RECORD_KEY, *map(quoted, added)).distinct()
+        table.overwrite(
+            table.read().join(values, list(RECORD_KEY), "left"), approved=approved + added
+        )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from eventlake.functions.text import quoted
 from eventlake.operators.snapshots import newest
 from eventlake.sources.schemas import RECORD_KEY
 
 
 def current(snapshots: DataFrame, *columns: str, id_as: str = "source_id") -> DataFrame:
     """The id and ``columns`` of every record's newest snapshot, its nulls included."""
-    needed = snapshots.select(*dict.fromkeys([*RECORD_KEY, *columns]))
+    needed = snapshots.select(*map(quoted, dict.fromkeys([*RECORD_KEY, *columns])))
     records = newest(needed, ["source_id"], ["event_timestamp"])
-    return records.select("source_id", *columns).withColumnRenamed("source_id", id_as)
+    return records.select("source_id", *map(quoted, columns)).withColumnRenamed("source_id", id_as)

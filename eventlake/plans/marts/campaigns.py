@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import DAY
-from eventlake.plans.gold.engagement import LOOKBACK, email_engagement
+from eventlake.plans.gold.engagement import draft_engagement, email_engagement, engagement_table
 from eventlake.plans.gold.records import current
-from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_day
-from eventlake.sources.tables import Table
+from eventlake.sources.tables import Table, publish
+from eventlake.streaming.restating import restate
 
 LEVELS = ("program_id", "campaign_id", "variant")
 
@@ -23,7 +22,11 @@ def campaign_performance(
 ) -> DataFrame:
     """Publish sends, opens, clicks and their rates per variant, campaign, program and in total."""
     lake = Lake(spark, data_dir, out_dir)
-    variants = _per_variant(lake, "program_id")
+    return lake.publish("marts/campaign_performance", performance(*_from_bronze(lake)))
+
+
+def performance(engagement: DataFrame, campaigns: DataFrame) -> DataFrame:
+    variants = _per_variant(engagement, campaigns.select("campaign_id", "program_id"))
     level = (
         F.when(F.grouping("variant") == 0, "variant")
         .when(F.grouping("campaign_id") == 0, "campaign")
@@ -34,7 +37,7 @@ def campaign_performance(
         level.alias("hierarchy_level"),
         *[F.sum(name).alias(name) for name in ("sent", "opened", "clicked")],
     )
-    report = totals.select(
+    return totals.select(
         "hierarchy_level",
         *LEVELS,
         "sent",
@@ -43,12 +46,15 @@ def campaign_performance(
         (F.col("opened") / F.col("sent")).alias("open_rate"),
         (F.col("clicked") / F.col("sent")).alias("click_rate"),
     )
-    return lake.publish("marts/campaign_performance", report)
 
 
 def ab_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each variant's click rate, with its lift and pooled z statistic against the control."""
-    variants = _per_variant(Lake(spark, data_dir, out_dir), "control_variant")
+    return variant_tests(*_from_bronze(Lake(spark, data_dir, out_dir)))
+
+
+def variant_tests(engagement: DataFrame, campaigns: DataFrame) -> DataFrame:
+    variants = _per_variant(engagement, campaigns.select("campaign_id", "control_variant"))
     variants = variants.dropna(subset=["campaign_id", "variant"])
     is_control = F.col("variant").eqNullSafe(F.col("control_variant"))
     campaign = Window.partitionBy("campaign_id")
@@ -98,28 +104,21 @@ def daily_engagement(engagement: DataFrame) -> DataFrame:
 
 
 def _refresh_engagement(lake: Lake, mart: Table, until: str | None = None) -> None:
-    increment = next_increment(mart, lake.bronze_table("email_events_raw"), until=until)
-    if increment is None:
-        return
-    delta, emails = increment.rows["email_events_raw"], increment.so_far["email_events_raw"]
-    if not mart.exists:
-        mart.overwrite(daily_engagement(email_engagement(emails)), **increment.bookmarks)
-        return
-    # A new response can belong to a send of the week before, and a new send can take a response
-    # from one. What happened to those days' sends is in turn decided within the week after them.
-    reach = range(math.ceil(LOOKBACK / DAY) + 1)
-    event_days = by_day("event_timestamp")
-    affected = {day - back for day in event_days.touched_by(delta) for back in reach}
-    needed = event_days.holds({day + ahead for day in affected for ahead in reach})
-    restated = daily_engagement(email_engagement(emails.where(needed)))
-    mart.replace(affected, restated.where(mart.periods.holds(affected)), **increment.bookmarks)
-
-
-def _per_variant(lake: Lake, campaign_attribute: str) -> DataFrame:
-    """Sends and responses per campaign and variant, with one attribute of the campaign."""
-    engagement = email_engagement(lake.bronze("email_events_raw"))
+    publish(draft_engagement(lake, until))
+    restate(mart, engagement_table(lake), daily_engagement)
+
+
+def _from_bronze(lake: Lake) -> Sequence[DataFrame]:
+    """Engagement and campaigns as Gold would have them, for a report that is run by itself."""
+    campaigns = current(
+        lake.bronze("campaigns_raw"), "program_id", "control_variant", id_as="campaign_id"
+    )
+    return email_engagement(lake.bronze("email_events_raw")), campaigns
+
+
+def _per_variant(engagement: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Sends and responses per campaign and variant, with the columns of ``campaigns``."""
     counts = engagement.groupBy("campaign_id", "variant").agg(*_responses())
-    campaigns = current(lake.bronze("campaigns_raw"), campaign_attribute, id_as="campaign_id")
     return counts.join(campaigns, "campaign_id", "left")
 
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.ranking import top_as_list
-from eventlake.plans.gold.campaigns import current_campaigns
+from eventlake.plans.gold.campaigns import bronze_campaigns
 from eventlake.plans.gold.events import bronze_events, is_engagement, is_type, of_leads, once_each
 from eventlake.plans.gold.records import current
 from eventlake.sources.lake import Lake
-from eventlake.sources.schemas import RECORD_KEY
 
 RECENT_EVENTS = 20
 TOP_FORMS = 3
@@ -22,50 +21,87 @@ def lead_context(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     attributes = ["full_name", "company", "lead_status"]
     leads = current(lake.bronze("leads_raw"), *attributes, id_as="lead_id")
 
-    events = once_each(of_leads(bronze_events(lake)), "lead_id", "activity_type")
-    totals = events.groupBy("lead_id").agg(
-        F.count("*").alias("n_events"),
-        F.max(F.when(is_engagement(), F.col("event_timestamp"))).alias("last_engagement_at"),
-    )
-    newest_first = [F.desc("event_timestamp"), F.desc("source_id"), F.desc("origin")]
-    entry = F.struct("event_timestamp", "activity_type")
-    recent = top_as_list(events, ["lead_id"], newest_first, RECENT_EVENTS, entry, "recent_events")
-
-    context = leads.join(totals, "lead_id", "left").join(recent, "lead_id", "left")
-    context = context.fillna({"n_events": 0})
+    context = _with_history(leads, of_leads(bronze_events(lake)), "lead_id")
     return lake.publish("marts/lead_context", _for_lookup(context, "lead_id", "recent_events"))
 
 
 def campaign_context(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each campaign's program, sends, recipients, form fills and three most used forms."""
     lake = Lake(spark, data_dir, out_dir)
+    records = campaign_records(bronze_campaigns(lake), bronze_events(lake))
+    return lake.publish("marts/campaign_context", records)
+
 
-    def events(table: str, kind: str, column: str) -> DataFrame:
-        of_campaigns = lake.bronze(table).where(is_type(kind) & F.col("campaign_id").isNotNull())
-        return of_campaigns.select(*RECORD_KEY, "campaign_id", column).distinct()
+def person_records(
+    people: DataFrame,
+    lead_map: DataFrame,
+    events: DataFrame,
+    engagement: DataFrame,
+    campaigns: DataFrame,
+) -> DataFrame:
+    """Each person's attributes, leads, recent events, and the sends and programs clicked."""
+    owners = lead_map.withColumnRenamed("source_id", "lead_id")
+    leads = owners.groupBy("person_id").agg(
+        F.sort_array(F.collect_list("lead_id")).alias("lead_ids")
+    )
+    programs = campaigns.select("campaign_id", "program_id")
+    sends = engagement.join(owners, "lead_id").join(programs, "campaign_id", "left")
+    is_clicked = F.col("n_clicks") > 0
+    responses = sends.groupBy("person_id").agg(
+        F.count("*").alias("n_sends"),
+        F.count_if(is_clicked).alias("n_clicked"),
+        F.sort_array(
+            F.collect_set(F.when(is_clicked, F.col("program_id")))
+        ).alias("clicked_programs"),
+    )
+    context = people.join(leads, "person_id").join(responses, "person_id", "left")
+    context = _with_history(context, events.join(owners, "lead_id"), "person_id")
+    context = context.fillna(0, ["n_sends", "n_clicked"])
+    return _for_lookup(context, "person_id", "recent_events", "clicked_programs")
 
-    sends = events("email_events_raw", "email_sent", "lead_id")
+
+def campaign_records(campaigns: DataFrame, all_events: DataFrame) -> DataFrame:
+    def events(origin: str, kind: str, column: str) -> DataFrame:
+        is_wanted = (F.col("origin") == origin) & is_type(kind) & F.col("campaign_id").isNotNull()
+        return once_each(all_events.where(is_wanted), "campaign_id", column)
+
+    sends = events("email", "email_sent", "lead_id")
     reach = sends.groupBy("campaign_id").agg(
         F.count("*").alias("n_sends"),
         F.count_distinct("lead_id").alias("n_recipients"),
         F.min("event_timestamp").alias("first_sent_at"),
         F.max("event_timestamp").alias("last_sent_at"),
     )
-    forms = events("activities_raw", "form_fill", "detail").groupBy("campaign_id", "detail").count()
+    forms = events("activity", "form_fill", "detail").groupBy("campaign_id", "detail").count()
     fills = forms.groupBy("campaign_id").agg(F.sum("count").alias("n_form_fills"))
     most_used_first = [F.desc("count"), F.asc("detail")]
     top_forms = top_as_list(
         forms.dropna(), ["campaign_id"], most_used_first, TOP_FORMS, F.col("detail"), "top_forms"
     )
 
-    context = current_campaigns(lake).select("campaign_id", "campaign_name", "program_name")
+    context = campaigns.select("campaign_id", "campaign_name", "program_name")
     for part in (reach, fills, top_forms):
         context = context.join(part, "campaign_id", "left")
     context = context.fillna(0, ["n_sends", "n_recipients", "n_form_fills"])
-    return lake.publish("marts/campaign_context", _for_lookup(context, "campaign_id", "top_forms"))
+    return _for_lookup(context, "campaign_id", "top_forms")
+
+
+def _with_history(entities: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """Add each entity's number of events, its last engagement and its latest events."""
+    events = once_each(events, key, "activity_type")
+    totals = events.groupBy(key).agg(
+        F.count("*").alias("n_events"),
+        F.max(F.when(is_engagement(), F.col("event_timestamp"))).alias("last_engagement_at"),
+    )
+    newest_first = [F.desc("event_timestamp"), F.desc("source_id"), F.desc("origin")]
+    entry = F.struct("event_timestamp", "activity_type")
+    recent = top_as_list(events, [key], newest_first, RECENT_EVENTS, entry, "recent_events")
+    return entities.join(totals, key, "left").join(recent, key, "left").fillna({"n_events": 0})
 
 
-def _for_lookup(context: DataFrame, key: str, list_column: str) -> DataFrame:
-    """An empty list in place of none, and sorted so that a lookup by key skips most row groups."""
-    empty = F.array().cast(context.schema[list_column].dataType)
-    return context.withColumn(list_column, F.coalesce(list_column, empty)).sortWithinPartitions(key)
+def _for_lookup(context: DataFrame, key: str, *lists: str) -> DataFrame:
+    """Empty lists in place of none, and sorted so that a lookup by key skips most row groups."""
+    filled = {
+        name: F.coalesce(name, F.array().cast(context.schema[name].dataType)) for name in lists
+    }
+    return context.withColumns(filled).sortWithinPartitions(key)

@@ -5,48 +5,90 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import floor_div, instant, micros
+from eventlake.operators.joins import look_up
 from eventlake.session import literal_rows
 from eventlake.sources.lake import Lake
 
 MAX_AGE = timedelta(minutes=30)
-SCHEDULED_MARTS = ("daily_engagement", "lead_features")
+
+# The log that this library's own refreshes write, in the columns of ``mart_refreshes``.
+REFRESH_LOG = "logs/mart_refreshes"
+SUCCEEDED, FAILED = "succeeded", "failed"
 
 
 def mart_freshness(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    marts: Sequence[str] = SCHEDULED_MARTS,
-    now: str | None = None,
+    now: str = "2025-04-30 12:00:00",
+    own_log: bool = False,
 ) -> DataFrame:
-    """Show when the marts under the output folder were last published, and alert on stale ones."""
+    """Show from the refresh log when each mart was really last refreshed, and alert on stale ones.
+
+    With ``own_log`` the log is that of the jobs which share the output folder.
+    """
     lake = Lake(spark, data_dir, out_dir)
-    published = [(mart, lake.table(f"marts/{mart}").version.published_at or "") for mart in marts]
-    refreshes = literal_rows(spark, ["mart", "published_at"], published)
-    refreshes = refreshes.withColumn("refreshed_at", F.col("published_at").try_cast("timestamp"))
-    return report_freshness(lake, refreshes, marts, now or datetime.now(timezone.utc).isoformat())
+    return report_log(
+        lake, lake.output(REFRESH_LOG) if own_log else lake.read("mart_refreshes"), now
+    )
+
+
+def log_refreshes(lake: Lake, outcomes: Sequence[tuple[str, datetime, str]]) -> None:
+    """Append the mart, end time and status of some attempts to the refresh log."""
+    if outcomes:
+        lake.table(REFRESH_LOG).append(
+            literal_rows(lake.spark, ["mart", "refreshed_at", "status"], outcomes)
+        )
+
+
+def report_log(lake: Lake, log: DataFrame, now: str | None = None) -> DataFrame:
+    """Publish the freshness of every mart in ``log``, and the failures since its last success.
+
+    Entries without a time or after ``now`` only show that their mart exists.
+    """
+    now = now or datetime.now(timezone.utc).isoformat()
+
+    def time_if(status: str) -> Column:
+        counts = (F.col("status") == status) & (F.col("refreshed_at") <= instant(now))
+        return F.when(counts, F.col("refreshed_at"))
+
+    latest = log.groupBy("mart").agg(F.max(time_if(SUCCEEDED)).alias("last_refreshed"))
+    failures = log.select("mart", time_if(FAILED).alias("failed_at")).dropna().distinct()
+    since = look_up(failures, latest, "mart").where(
+        ~(F.col("failed_at") <= F.col("last_refreshed")).eqNullSafe(True)
+    )
+    counts = since.groupBy("mart").agg(F.count("*").alias("n_failed_since"))
+    report = _with_age(latest, now).join(counts, "mart", "left").fillna({"n_failed_since": 0})
+    return _publish_with_alerts(lake, report, now)
 
 
 def report_freshness(lake: Lake, refreshes: DataFrame, marts: Sequence[str], now: str) -> DataFrame:
-    """Publish each mart's last refresh as of ``now``, and an alert for every stale one.
+    """Publish the last of ``refreshes`` as of ``now`` for each of some expected ``marts``.
 
     ``refreshes`` has ``mart`` and ``refreshed_at``. A mart that was never refreshed is stale.
     """
     so_far = refreshes.where(F.col("refreshed_at") <= instant(now))
     latest = so_far.groupBy("mart").agg(F.max("refreshed_at").alias("last_refreshed"))
-    age = F.unix_micros(instant(now)) - F.unix_micros("last_refreshed")
     expected = literal_rows(lake.spark, ["mart"], [(mart,) for mart in marts])
-    report = expected.join(latest, "mart", "left").withColumns(
+    return _publish_with_alerts(lake, _with_age(expected.join(latest, "mart", "left"), now), now)
+
+
+def _with_age(marts: DataFrame, now: str) -> DataFrame:
+    age = F.unix_micros(instant(now)) - F.unix_micros("last_refreshed")
+    return marts.withColumns(
         {
             "age_seconds": floor_div(age, micros(timedelta(seconds=1))),
             "is_stale": F.coalesce(age > micros(MAX_AGE), F.lit(True)),
         }
     )
+
+
+def _publish_with_alerts(lake: Lake, report: DataFrame, now: str) -> DataFrame:
     report = lake.publish("marts/freshness", report)
-    alerts = report.where("is_stale").withColumn("raised_at", instant(now))
-    lake.table("alerts/stale_marts").append(alerts)
+    alerts = report.where("is_stale").select("mart", "last_refreshed", "age_seconds")
+    lake.table("alerts/stale_marts").append(alerts.withColumn("raised_at", instant(now)))
     return report

@@ -8,15 +8,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlake.functions.text import quoted
 from eventlake.functions.times import instant
 from eventlake.operators.as_of import as_of_join, as_of_lookup
+from eventlake.operators.joins import null_safe_join
 from eventlake.plans.gold.dictionary import CODED_LEAD_FIELDS, canonicalize
 from eventlake.plans.gold.events import STAGES, bronze_events, of_leads, stage
-from eventlake.plans.gold.leads import current_leads_table, merge_current_leads
+from eventlake.plans.gold.leads import approve_columns, current_leads_table, merge_current_leads
+from eventlake.plans.ingest.exports import load_lead_exports
 from eventlake.session import literal_rows, union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
-from eventlake.sources.tables import Table
 
 REPORT_DATES = ("2025-02-01", "2025-03-01", "2025-04-01", "2025-05-01")
 
@@ -27,17 +29,43 @@ def refresh_lead_mart(
     out_dir: str | None = None,
     first_load_until: str = "2025-04-30",
 ) -> DataFrame:
-    """Move the leads that changed between the groups of the mart of country, industry and status.
+    """Bring the mart of leads per country, industry and status up to date with the changed leads.
 
     A new mart is first built from the rows loaded before ``first_load_until``. The time of each
     refresh is recorded as its version's ``published_at``.
     """
     lake = Lake(spark, data_dir, out_dir)
-    mart = lake.table("marts/lead_counts")
-    if not mart.exists:
-        _refresh_lead_counts(lake, mart, first_load_until)
-    _refresh_lead_counts(lake, mart)
-    return mart.read()
+    if not lake.table("marts/lead_counts").exists:
+        merge_current_leads(lake, current_leads_table(lake), first_load_until)
+        _refresh_lead_counts(lake)
+    merge_current_leads(lake, current_leads_table(lake))
+    return _refresh_lead_counts(lake)
+
+
+def promote_reviewed_columns(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    approved: Sequence[str] = ("industry_code",),
+) -> DataFrame:
+    """Load lead exports, then carry the ``approved`` new columns into Gold and the lead mart.
+
+    The columns that wait for review are listed in ``alerts/export_schema``. An approval is kept, so
+    later merges fill the column too. Returns each lead with its approved columns, and the number of
+    leads that the mart counts under those values.
+    """
+    lake = Lake(spark, data_dir, out_dir)
+    load_lead_exports(lake)
+    leads = current_leads_table(lake)
+    merge_current_leads(lake, leads)
+    _refresh_lead_counts(lake)
+    approve_columns(lake, leads, approved)
+    mart = _refresh_lead_counts(lake)
+
+    values = F.struct(*map(quoted, approved)).alias("_values")
+    sizes = mart.groupBy(values).agg(F.sum("n_leads").alias("mart_leads"))
+    counted = null_safe_join(leads.read().select(*RECORD_KEY, values), sizes, ["_values"], "left")
+    return counted.select(*RECORD_KEY, "_values.*", "mart_leads")
 
 
 def lead_funnel(
@@ -48,14 +76,17 @@ def lead_funnel(
 ) -> DataFrame:
     """Publish how many leads stand at each funnel stage at the start of each report date."""
     lake = Lake(spark, data_dir, out_dir)
+    return lake.publish("marts/lead_funnel", funnel_on(bronze_events(lake), dates))
+
 
+def funnel_on(events: DataFrame, dates: Sequence[str] = REPORT_DATES) -> DataFrame:
     def standing(day: str) -> Column:
         reached = F.max(F.when(F.col("event_timestamp") < instant(day), F.col("own_stage")))
         return F.struct(F.lit(date.fromisoformat(day)).alias("as_of"), reached.alias("stage"))
 
     key = ["as_of", "stage"]
     counts = (
-        of_leads(bronze_events(lake))
+        of_leads(events)
         .withColumn("own_stage", stage())
         .groupBy("lead_id")
         .agg(F.array(*map(standing, dates)).alias("standings"))
@@ -64,10 +95,11 @@ def lead_funnel(
         .agg(F.count("*").alias("n_leads"))
     )
     stages = range(max(STAGES.values()) + 1)
-    lines = literal_rows(spark, key, [(date.fromisoformat(d), n) for d in dates for n in stages])
+    lines = [(date.fromisoformat(day), number) for day in dates for number in stages]
+    lines = literal_rows(events.sparkSession, key, lines)
     funnel = lines.join(counts, key, "left").fillna({"n_leads": 0})
     share = F.try_divide("n_leads", F.sum("n_leads").over(Window.partitionBy("as_of")))
-    return lake.publish("marts/lead_funnel", funnel.withColumn("share", share))
+    return funnel.withColumn("share", share)
 
 
 def flatten_activities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,24 +128,29 @@ def flatten_activities(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lake.publish("marts/flat_activities", flat)
 
 
-def _refresh_lead_counts(lake: Lake, mart: Table, until: str | None = None) -> None:
-    """Update the current leads, then count each changed one out of its old group and into its new.
+def _refresh_lead_counts(lake: Lake) -> DataFrame:
+    """Count the buckets of the current leads that changed, and add up the counts of all buckets.
 
-    The mart remembers the version of the leads that it has seen, so a failure in between is safe.
+    Each table remembers the version that it was made from, so a failure in between is safe.
     """
     leads = current_leads_table(lake)
-    merge_current_leads(lake, leads, until)
-    seen = mart.bookmark("leads_version", 0)
-    if seen == leads.version.number:
-        return
-
-    def counted(rows: DataFrame, sign: int) -> DataFrame:
-        spellings = rows.groupBy(*CODED_LEAD_FIELDS).agg((sign * F.count("*")).alias("n_leads"))
-        return canonicalize(spellings, lake.read("data_dictionary"), *CODED_LEAD_FIELDS)
-
-    changed = leads.changed_since(seen)
-    moves = [counted(changed, +1)]
-    if mart.exists:
-        moves += [counted(leads.read_keys(changed, version=seen), -1), mart.read()]
-    groups = union_all(moves).groupBy(*CODED_LEAD_FIELDS).agg(F.sum("n_leads").alias("n_leads"))
-    mart.overwrite(groups.where(F.col("n_leads") > 0), leads_version=leads.version.number)
+    partial_counts, mart = lake.table("state/lead_counts"), lake.table("marts/lead_counts")
+    groups = [*CODED_LEAD_FIELDS, *map(quoted, leads.bookmark("approved", []))]
+
+    seen = partial_counts.bookmark("leads", 0)
+    if seen != leads.version.number:
+        buckets = leads.changed_since(seen)
+        spellings = leads.read(buckets).groupBy(
+            leads.layout.number().alias("_bucket"), *groups
+        ).count()
+        if partial_counts.exists:
+            others = partial_counts.read().where(~F.col("_bucket").isin(buckets))
+            spellings = union_all([spellings, others])
+        partial_counts.overwrite(spellings, leads=leads.version.number)
+    if mart.bookmark("leads") != leads.version.number:
+        counts = canonicalize(
+            partial_counts.read(), lake.read("data_dictionary"), *CODED_LEAD_FIELDS
+        )
+        totals = counts.groupBy(groups).agg(F.sum("count").alias("n_leads"))
+        mart.overwrite(totals, leads=leads.version.number)
+    return mart.read()

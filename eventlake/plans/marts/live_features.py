@@ -9,14 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import instant
-from eventlake.operators.joins import unseen
 from eventlake.plans.gold.events import EVENT_KEY, all_events, is_engagement, is_type, of_leads
-from eventlake.session import cached
 from eventlake.sources.lake import Lake
-from eventlake.sources.layout import by_day
 from eventlake.sources.schemas import EVENT_TABLES
-from eventlake.streaming.restating import Step, merged_by
-from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied
+from eventlake.streaming.restating import Step
+from eventlake.streaming.runner import CATCH_UP, Pace, keep_updates
 
 
 @dataclass(frozen=True)
@@ -97,29 +94,8 @@ def keep_lead_totals(
 ) -> DataFrame:
     """Add each new event to its lead's totals, and store what ``finish`` makes of the changed rows.
 
-    A copy of an event may come at any later time, which no watermark could bound. So the keys of
-    counted events are kept in a table by day, and a batch searches only the days it touches.
+    A copy of an event may come at any later time, which no watermark could bound. So the state
+    store keeps the keys of all counted events, beside the totals.
     """
-    leads = lake.keyed_table(f"marts/{name}", "lead_id")
-    counted = lake.table(f"state/{name}", by_day("event_timestamp"))
-    merge = merged_by(["lead_id"], **{column: total.merge for column, total in totals.items()})
-
-    def add_to_totals(fresh: DataFrame, batch_id: int) -> None:
-        changed = lead_totals(fresh, totals)
-        if leads.exists:
-            changed = merge(changed.unionByName(leads.read_keys(changed).select(changed.columns)))
-        leads.upsert(finish(changed), batch=batch_id)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if is_applied(counted, batch_id):
-            return
-        with cached(batch.distinct()) as fresh:
-            if counted.exists:
-                fresh = unseen(fresh, counted.read(counted.periods.touched_by(fresh)), EVENT_KEY)
-            # The totals go first. Should the keys then fail, the next try finds the same events.
-            if not is_applied(leads, batch_id):
-                add_to_totals(fresh, batch_id)
-            counted.append(fresh.select(*EVENT_KEY), batch=batch_id)
-
-    for_each_batch(countable(events), handle, lake.checkpoint(name), pace)
-    return leads.read()
+    changed = lead_totals(countable(events).dropDuplicates(list(EVENT_KEY)), totals)
+    return keep_updates(lake, f"marts/{name}", finish(changed), ["lead_id"], pace)

@@ -40,7 +40,8 @@ def build_training_set(
     changes = _changes(lake.bronze("leads_raw"), of_leads(bronze_events(lake)))
     snapshots = _snapshots(changes, date.fromisoformat(first_day), date.fromisoformat(last_day))
     table = lake.table("marts/training_set", by_day("snapshot_date"))
-    return table.overwrite_periods(snapshots).read()
+    days = range(table.layout.containing(first_day), table.layout.containing(last_day) + 1)
+    return table.replace(days, snapshots).read()
 
 
 def _changes(leads: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
-"""The scheduled run: Gold from Bronze, then the marts from Gold."""
+"""Whole runs: Bronze increments into the one Gold layer, and from Gold alone into the marts."""
 
 from __future__ import annotations
 
-import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -12,47 +10,40 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators.expectations import require_key
-from eventlake.plans.gold.activities import canonical_activities
-from eventlake.plans.gold.campaigns import current_campaigns, current_programs
-from eventlake.plans.gold.engagement import email_engagement
-from eventlake.plans.gold.events import EVENT_KEY, bronze_events
-from eventlake.plans.gold.journeys import lead_journey
-from eventlake.plans.gold.leads import publish_leads
-from eventlake.plans.marts.campaigns import daily_engagement
+from eventlake.plans.gold.activities import activities_table, draft_activities
+from eventlake.plans.gold.campaigns import draft_campaigns
+from eventlake.plans.gold.engagement import draft_engagement, engagement_table
+from eventlake.plans.gold.events import EVENT_KEY, is_type
+from eventlake.plans.gold.journeys import draft_journeys
+from eventlake.plans.gold.persons import draft_persons
+from eventlake.plans.ingest.webhooks import load_callbacks
+from eventlake.plans.marts import campaigns, context, leads
 from eventlake.plans.marts.features import with_engagement
-from eventlake.session import concurrently, literal_rows, no_rows
+from eventlake.plans.marts.freshness import REFRESH_LOG, report_log
+from eventlake.plans.steps import GOLD, MART, Retries, Step, checked_step, run_steps
+from eventlake.session import union_all
 from eventlake.sources.lake import Lake
-from eventlake.sources.schemas import LONG, TEXT, TIME, struct
+from eventlake.sources.layout import by_day
+from eventlake.sources.tables import Draft
+from eventlake.streaming.runner import CATCH_UP, Pace
 
-log = logging.getLogger(__name__)
-
-NAMESPACES = {"gold": "gold", "mart": "marts"}
-
-RUN_LOG = struct(table_name=TEXT, layer=TEXT, n_rows=LONG, finished_at=TIME)
-FAILURES = struct(table_name=TEXT, layer=TEXT, error=TEXT, failed_at=TIME)
-
-
-class RefreshFailed(RuntimeError):
-    """Some tables keep their last good version because their step failed."""
+SERVED_MARTS = (
+    "campaign_performance",
+    "lead_funnel",
+    "ab_test",
+    "lead_features",
+    "person_context",
+    "campaign_context",
+)
 
 
 @dataclass(frozen=True)
-class Step:
-    """``publish`` writes one table and returns its row count. It needs the tables in ``reads``."""
+class Mart:
+    """``build`` takes the Gold tables that the mart ``reads``. Its rows are unique in ``key``."""
 
-    table: str
-    layer: str
-    publish: Callable[[], int]
-    reads: Sequence[str] = ()
-
-
-@dataclass(frozen=True)
-class Retries:
-    """How often a step is tried. The pause between tries doubles each time."""
-
-    attempts: int = 3
-    first_pause_seconds: float = 5.0
+    build: Callable[..., DataFrame]
+    reads: Sequence[str]
+    key: Sequence[str]
 
 
 def run_scheduled_refresh(
@@ -62,110 +53,192 @@ def run_scheduled_refresh(
     as_of: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Rebuild the Gold tables, then the marts, and return the log of the tables published.
+    """Bring the Gold tables up to date, then the marts, and return the log of the tables.
 
     A table is published only once its key is checked. A step that still fails after its retries
     leaves an alert and holds back the marts that read it; ``strict`` then also raises an error.
     Features are taken ``as_of`` the given time, or now.
     """
     lake = Lake(spark, data_dir, out_dir)
-    as_of = as_of or datetime.now(timezone.utc).isoformat()
-    return run_steps(lake, [gold_steps(lake), mart_steps(lake, as_of)], strict=strict)
+    marts = mart_steps(lake, ["daily_engagement", "lead_features"], as_of)
+    return run_steps(lake, [*gold_phases(lake), marts], strict=strict)
 
 
-def gold_steps(lake: Lake) -> list[Step]:
-    step = partial(_checked_step, lake, "gold")
-    dictionary = lake.read("data_dictionary")
-    events, emails = bronze_events(lake), lake.bronze("email_events_raw")
-    return [
-        Step("leads", "gold", partial(publish_leads, lake)),
-        step("programs", lambda: current_programs(lake), key=["program_id"]),
-        step("campaigns", lambda: current_campaigns(lake), key=["campaign_id"]),
-        step("activities", lambda: canonical_activities(events, dictionary), key=EVENT_KEY),
-        step("lead_journey", lambda: lead_journey(events), key=["lead_id", "seq"]),
-        step("email_engagement", lambda: email_engagement(emails), key=["send_id", "sent_at"]),
+def run_incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    earlier_runs: Sequence[str] = ("2025-04-01", "2025-04-30"),
+    retries: Retries = Retries(),
+) -> DataFrame:
+    """Merge Bronze into Gold run by run, and return the funnel of persons as each run left it.
+
+    Each of the ``earlier_runs`` sees the rows loaded before its time, and the last run sees all.
+    """
+    lake = Lake(spark, data_dir, out_dir)
+    funnels = []
+    for number, until in enumerate([*earlier_runs, None], start=1):
+        phases = [*gold_phases(lake, until), mart_steps(lake, ["person_funnel"])]
+        run_steps(lake, phases, retries, strict=True)
+        funnels.append(
+            lake.output("marts/person_funnel").select(F.lit(number).alias("run_no"), "*")
+        )
+    return union_all(funnels)
+
+
+def serve_from_gold(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str | None = None
+) -> DataFrame:
+    """Bring Gold up to date, and from it alone write the reports, the features and agent context.
+
+    Returns the core of the person context.
+    """
+    lake = Lake(spark, data_dir, out_dir)
+    run_steps(lake, [*gold_phases(lake), mart_steps(lake, SERVED_MARTS, as_of)], strict=True)
+    return lake.output("marts/person_context").select(
+        "person_id",
+        "lead_ids",
+        "n_events",
+        "last_engagement_at",
+        "n_sends",
+        "n_clicked",
+        "clicked_programs",
+    )
+
+
+def stream_topics_to_marts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    retries: Retries = Retries(),
+) -> DataFrame:
+    """Stream callbacks through their topics, Bronze and Gold into the daily campaign mart.
+
+    Each layer takes only what changed in the one before, and keeps its own place there, so it
+    catches up after a failure. Every refresh is logged, and freshness is reported from that log.
+    """
+    lake = Lake(spark, data_dir, out_dir)
+    mart = checked_step(
+        lake,
+        MART,
+        "campaign_days",
+        partial(_draft_campaign_days, lake),
+        key=["event_date", "campaign_id"],
+        nullable=["campaign_id"],
+        reads=["activities", "email_engagement"],
+    )
+
+    def refresh(appended_only: bool) -> None:
+        gold = _event_steps(lake, appended_only=appended_only)
+        run_steps(lake, [gold, [mart]], retries, strict=True)
+        report_log(lake, lake.output(REFRESH_LOG))
+
+    refresh(appended_only=False)
+    load_callbacks(lake, pace, partial(refresh, appended_only=True), needs_topic=True)
+    return lake.output("marts/campaign_days")
+
+
+def gold_phases(lake: Lake, until: str | None = None) -> list[list[Step]]:
+    """The merges of the rows loaded since the last run, as far as they came before ``until``."""
+
+    def step(table: str, draft: Callable[..., Sequence[Draft]], *key: str) -> Step:
+        return checked_step(lake, GOLD, table, partial(draft, lake, until), key)
+
+    merges = [
+        step("leads", draft_persons, "person_id"),
+        step("campaigns", draft_campaigns, "campaign_id"),
+        step("lead_journey", draft_journeys, "lead_id", "seq"),
+        *_event_steps(lake, until=until),
     ]
+    # Programs are published with their campaigns.
+    programs = Step("programs", GOLD, lambda: lake.output("gold/programs").count(), ["campaigns"])
+    return [merges, [programs]]
+
+
+def mart_steps(lake: Lake, names: Sequence[str], as_of: str | None = None) -> list[Step]:
+    """The steps that rebuild the named marts from Gold. Features are taken ``as_of`` or now."""
+    features = partial(_person_features, as_of=as_of or datetime.now(timezone.utc).isoformat())
+    persons, sends = ["leads", "lead_persons"], ["email_engagement", "campaigns"]
+    marts = {
+        "daily_engagement": Mart(
+            campaigns.daily_engagement, ["email_engagement"], ["send_date", "campaign_id"]
+        ),
+        "campaign_performance": Mart(
+            campaigns.performance, sends, ["hierarchy_level", *campaigns.LEVELS]
+        ),
+        "ab_test": Mart(campaigns.variant_tests, sends, ["campaign_id", "variant"]),
+        "lead_funnel": Mart(leads.funnel_on, ["activities"], ["as_of", "stage"]),
+        "person_funnel": Mart(_person_funnel, [*persons, "lead_journey"], ["stage"]),
+        "lead_features": Mart(features, [*persons, "activities"], ["person_id"]),
+        "person_context": Mart(
+            context.person_records, [*persons, "activities", *sends], ["person_id"]
+        ),
+        "campaign_context": Mart(
+            context.campaign_records, ["campaigns", "activities"], ["campaign_id"]
+        ),
+    }
 
+    def step(name: str, mart: Mart) -> Step:
+        def draft() -> list[Draft]:
+            rows = mart.build(*[lake.output(f"gold/{table}") for table in mart.reads])
+            return [lake.table(f"marts/{name}").draft(rows)]
 
-def mart_steps(lake: Lake, as_of: str) -> list[Step]:
-    def gold(table: str) -> DataFrame:
-        return lake.output(f"gold/{table}")
+        # Sends without a program, campaign or variant form groups of their own.
+        return checked_step(lake, MART, name, draft, mart.key, campaigns.LEVELS, mart.reads)
 
-    def person_features() -> DataFrame:
-        lead_map = gold("lead_persons").withColumnRenamed("source_id", "lead_id")
-        events = gold("activities").join(lead_map, "lead_id")
-        people = gold("leads").select("person_id", "n_leads", "company", "country")
-        return with_engagement(people, events, "person_id", as_of)
+    return [step(name, marts[name]) for name in names]
 
-    step = partial(_checked_step, lake, "mart")
+
+def _event_steps(lake: Lake, **increment) -> list[Step]:
+    activities = partial(draft_activities, lake, **increment)
+    sends = partial(draft_engagement, lake, **increment)
     return [
-        step(
-            "daily_engagement",
-            lambda: daily_engagement(gold("email_engagement")),
-            key=["send_date", "campaign_id"],
-            nullable=["campaign_id"],
-            reads=["email_engagement"],
-        ),
-        step("lead_features", person_features, key=["person_id"], reads=["leads", "activities"]),
+        checked_step(lake, GOLD, "activities", activities, EVENT_KEY),
+        checked_step(lake, GOLD, "email_engagement", sends, ["send_id", "sent_at"]),
     ]
 
 
-def run_steps(
-    lake: Lake, phases: Sequence[Sequence[Step]], retries: Retries = Retries(), strict: bool = False
+def _person_features(
+    people: DataFrame, lead_map: DataFrame, events: DataFrame, as_of: str
 ) -> DataFrame:
-    """Run the phases in turn, and the steps of each side by side. Log what came of every step."""
-    started_at, published, failed = datetime.now(timezone.utc), [], []
-
-    def run(step: Step) -> None:
-        missing = sorted(set(step.reads) & {table for table, *_ in failed})
-        try:
-            if missing:
-                raise RefreshFailed(f"Not built, because {', '.join(missing)} failed")
-            n_rows = _with_retries(step, retries)
-            published.append((step.table, step.layer, n_rows, datetime.now(timezone.utc)))
-        except Exception as error:
-            log.exception("%s keeps its last good version", step.table)
-            failed.append((step.table, step.layer, str(error), datetime.now(timezone.utc)))
-
-    for steps in phases:
-        concurrently(lake.spark, [partial(run, step) for step in steps])
-
-    run_log = no_rows(lake.spark, RUN_LOG)
-    if published:
-        run_log = run_log.union(literal_rows(lake.spark, RUN_LOG.names, published))
-    stored = lake.table("logs/refreshes").append(run_log).read()
-    if failed:
-        lake.table("alerts/failed_steps").append(literal_rows(lake.spark, FAILURES.names, failed))
-        if strict:
-            raise RefreshFailed(f"Not refreshed: {', '.join(table for table, *_ in failed)}")
-    return stored.where(F.col("finished_at") >= F.lit(started_at))
-
-
-def _with_retries(step: Step, retries: Retries) -> int:
-    for attempt in range(retries.attempts - 1):
-        try:
-            return step.publish()
-        except Exception:
-            log.warning("%s failed and will be tried again", step.table, exc_info=True)
-            time.sleep(retries.first_pause_seconds * 2**attempt)
-    return step.publish()
-
-
-def _checked_step(
-    lake: Lake,
-    layer: str,
-    table: str,
-    build: Callable[[], DataFrame],
-    key: Sequence[str],
-    nullable: Sequence[str] = (),
-    reads: Sequence[str] = (),
-) -> Step:
-    """A step that writes what ``build`` returns, checks its key, and only then publishes it."""
-
-    def publish() -> int:
-        draft = lake.table(f"{NAMESPACES[layer]}/{table}").draft(build())
-        n_rows = require_key(draft.read(), key, nullable)
-        draft.publish()
-        return n_rows
-
-    return Step(table, layer, publish, reads)
+    own = events.join(lead_map.withColumnRenamed("source_id", "lead_id"), "lead_id")
+    attributes = people.select("person_id", "n_leads", "company", "country")
+    return with_engagement(attributes, own, "person_id", as_of)
+
+
+def _person_funnel(people: DataFrame, lead_map: DataFrame, journeys: DataFrame) -> DataFrame:
+    """Persons, their leads and their events by the highest stage that any of the leads reached."""
+    last_steps = journeys.where("is_current").select(
+        F.col("lead_id").alias("source_id"), "seq", "stage"
+    )
+    reached = lead_map.join(last_steps, "source_id").groupBy("person_id")
+    reached = reached.agg(F.max("stage").alias("stage"), F.sum("seq").alias("n_events"))
+    persons = people.join(reached, "person_id", "left").fillna(0, ["stage", "n_events"])
+    return persons.groupBy("stage").agg(
+        F.count("*").alias("n_persons"),
+        *[F.sum(name).alias(name) for name in ("n_leads", "n_events")],
+    )
+
+
+def _draft_campaign_days(lake: Lake) -> list[Draft]:
+    """Sends, responses and form fills per campaign, for the days that changed in Gold."""
+    mart = lake.table("marts/campaign_days", by_day("event_date"))
+    sources = {"activities": activities_table(lake), "engagement": engagement_table(lake)}
+    days = set().union(
+        *[gold.changed_since(mart.bookmark(name, 0)) for name, gold in sources.items()]
+    )
+    if mart.exists and not days:
+        return []
+    sends = campaigns.daily_engagement(sources["engagement"].read(days))
+    fills = sources["activities"].read(days).where(
+        (F.col("origin") == "activity") & is_type("form_fill")
+    )
+    fills = fills.select(
+        F.to_date("event_timestamp").alias("send_date"), "campaign_id", F.lit(1).alias("form_fills")
+    )
+    totals = ["sent", "opened", "clicked", "form_fills"]
+    rows = union_all([sends, fills]).groupBy(F.col("send_date").alias("event_date"), "campaign_id")
+    rows = rows.agg(*[F.sum(name).alias(name) for name in totals]).fillna(0, totals)
+    seen = {name: gold.version.number for name, gold in sources.items()}
+    return [mart.draft_replacement(days, rows, **seen)]

@@ -5,14 +5,16 @@ from datetime import timedelta
 import pytest
 
 from eventlake.jobs import all_jobs
-from eventlake.plans import refresh
+from eventlake.plans import refresh, steps
 from eventlake.plans.gold import activities, engagement, histories, journeys, leads, quality
+from eventlake.plans.identity import resolution
+from eventlake.plans.marts import freshness, live_features
 from eventlake.sources.lake import Lake
 from tests.support import Crash, assert_matches, callback, crashes, day, event, lead, rows_of
 
 INCREMENTAL = {
     "upsert_current_leads": ("upserted_leads", "gold/current_leads", "merge_action"),
-    "merge_gold_activities": ("merged_activities", "gold/merged_activities", "in_increment"),
+    "merge_gold_activities": ("merged_activities", "gold/activities", "in_increment"),
     "merge_lead_history": ("lead_history", "gold/lead_history", None),
     "refresh_engagement_mart": ("daily_engagement", "marts/engagement_by_day", None),
     "refresh_lead_mart": ("lead_counts", "marts/lead_counts", None),
@@ -83,7 +85,7 @@ def test_gold_catches_up_with_bronze_after_a_failed_merge(spark, tables, out, cr
     crash("gold/")
     with crashes():
         activities.stream_webhooks_to_gold(spark, tables.path, out)
-    assert Lake(spark, tables.path, out).table("gold/live_activities").read().count() == 1
+    assert Lake(spark, tables.path, out).table("gold/activities").read().count() == 1
 
     result = activities.stream_webhooks_to_gold(spark, tables.path, out)
     assert rows_of(result, "source_id", "lead_id", "is_new") == [(1, 1, False), (2, None, True)]
@@ -154,6 +156,102 @@ def test_the_scheduled_run_publishes_gold_before_the_marts(spark, sample, out):
     )
 
 
+def test_successive_runs_equal_rebuilds_and_a_further_one_merges_nothing(spark, sample, out):
+    assert_matches(
+        refresh.run_incremental_refresh(spark, sample, out), "person_funnel_by_run", sample
+    )
+    lake = Lake(spark, sample, out)
+    assert_matches(lake.output("gold/leads"), "merged_persons", sample)
+    assert_matches(lake.output("gold/lead_journey").drop("origin"), "lead_journey", sample)
+    assert_matches(lake.output("gold/email_engagement"), "email_engagement", sample)
+    names = ["leads", "activities", "campaigns", "programs", "email_engagement", "lead_journey"]
+    versions = [lake.table(f"gold/{name}").version for name in names]
+
+    assert_matches(refresh.serve_from_gold(spark, sample, out), "person_context", sample)
+    assert [lake.table(f"gold/{name}").version for name in names] == versions
+    for mart in ("campaign_performance", "lead_funnel", "campaign_context"):
+        assert_matches(lake.output(f"marts/{mart}"), mart, sample)
+    assert_matches(lake.output("marts/ab_test"), "variant_tests", sample)
+    report = freshness.mart_freshness(spark, sample, out, now=None, own_log=True)
+    assert rows_of(report, "mart", "is_stale") == [
+        (mart, False) for mart in sorted([*refresh.SERVED_MARTS, "person_funnel"])
+    ]
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_persons_merge_and_split_together_with_their_map(spark, tables, out, crash, after):
+    def state():
+        lake = Lake(spark, tables.path, out)
+        people = rows_of(lake.output("gold/leads"), "person_id", "n_leads")
+        return people, [person for _, person in rows_of(lake.output("gold/lead_persons"))]
+
+    tables.add(
+        "leads_raw",
+        lead(2, day(0), company="c", full_name="ann", email="ann@x.example", phone="1"),
+        lead(3, day(0), company="c", full_name="anne", email="anne@x.example"),
+        lead(4, day(0), email="anne@x.example"),
+        lead(5, day(0)),
+    )
+    leads.build_gold_leads(spark, tables.path, out)
+    before = state()
+    assert before == ([(2, 3), (5, 1)], [2, 2, 2, 5])
+
+    tables.add("leads_raw", lead(1, day(9), phone="1"), lead(2, day(9), company="moved"))
+    crash(after=after)
+    with crashes():
+        leads.build_gold_leads(spark, tables.path, out)
+    changed = ([(1, 2), (3, 2), (5, 1)], [1, 1, 3, 3, 5])
+    assert state() == (changed if after else before)
+    leads.build_gold_leads(spark, tables.path, out)
+    assert state() == changed
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (leads.upsert_current_leads, "gold/current_leads"),
+        (histories.merge_lead_history, "gold/lead_history"),
+        (resolution.update_identity_map, "gold/identity_map"),
+    ],
+)
+def test_an_increment_of_one_lead_rewrites_one_bucket(spark, tables, out, job, table):
+    tables.add("leads_raw", *[lead(n, day(0), email=f"{n}@x.example") for n in range(100)])
+    job(spark, tables.path, out)
+    tables.add("leads_raw", lead(7, day(200), company="new", email="7@x.example"))
+    job(spark, tables.path, out)
+    assert len(Lake(spark, tables.path, out).table(table).version.touched) == 1
+
+
+def test_a_stream_never_sees_a_load_that_was_not_published(spark, tables, out, crash):
+    tables.add("webhook_deliveries", callback(leadId=1))
+    crash("bronze/")
+    with crashes():
+        all_jobs()["ingest_webhooks"](spark, tables.path, out)
+    assert live_features.stream_scoring_features(spark, tables.path, out).count() == 0
+    all_jobs()["ingest_webhooks"](spark, tables.path, out)
+    features = live_features.stream_scoring_features(spark, tables.path, out)
+    assert rows_of(features, "lead_id", "n_form_fills") == [(1, 1)]
+
+
+def test_a_late_callback_restates_only_its_days_of_the_mart_even_after_a_failure(
+    spark, tables, out, crash
+):
+    tables.add("email_events_raw", event(1, day(0), "email_sent"), event(2, day(50), "email_sent"))
+    before = set(refresh.stream_topics_to_marts(spark, tables.path, out).inputFiles())
+    click = callback(3, eventType="email_click", leadId=1, occurredAt="2025-02-22T00:00:00Z")
+    tables.add("webhook_deliveries", click, callback(4, eventType=""))
+    crash("marts/campaign_days")
+    with pytest.raises(Exception, match="Not refreshed: campaign_days"):
+        refresh.stream_topics_to_marts(spark, tables.path, out, retries=steps.Retries(attempts=1))
+
+    mart = refresh.stream_topics_to_marts(spark, tables.path, out)
+    assert rows_of(mart, "event_date", "clicked") == [(day(0).date(), 0), (day(50).date(), 1)]
+    assert len(before & set(mart.inputFiles())) == 1
+    lake = Lake(spark, tables.path, out)
+    assert lake.output(freshness.REFRESH_LOG).where("status = 'failed'").count() == 1
+    assert lake.output("gold/activities").count() == 3
+
+
 def test_a_step_is_retried_and_a_lasting_failure_holds_back_only_its_readers(spark, tables, out):
     lake, tries = Lake(spark, tables.path, out), []
 
@@ -168,16 +266,16 @@ def test_a_step_is_retried_and_a_lasting_failure_holds_back_only_its_readers(spa
 
     phases = [
         [
-            refresh.Step("recovers", "gold", flaky("recovers", 2)),
-            refresh.Step("broken", "gold", flaky("broken", 9)),
+            steps.Step("recovers", "gold", flaky("recovers", 2)),
+            steps.Step("broken", "gold", flaky("broken", 9)),
         ],
         [
-            refresh.Step(f"of_{name}", "mart", flaky(name.upper(), 0), reads=[name])
+            steps.Step(f"of_{name}", "mart", flaky(name.upper(), 0), reads=[name])
             for name in ("recovers", "broken")
         ],
     ]
-    retries = refresh.Retries(attempts=3, first_pause_seconds=0)
-    assert rows_of(refresh.run_steps(lake, phases, retries), "table_name") == [
+    retries = steps.Retries(attempts=3, first_pause_seconds=0)
+    assert rows_of(steps.run_steps(lake, phases, retries), "table_name") == [
         ("of_recovers",),
         ("recovers",),
     ]
@@ -186,5 +284,5 @@ def test_a_step_is_retried_and_a_lasting_failure_holds_back_only_its_readers(spa
         ("broken",),
         ("of_broken",),
     ]
-    with pytest.raises(refresh.RefreshFailed):
-        refresh.run_steps(lake, phases, retries, strict=True)
+    with pytest.raises(steps.RefreshFailed):
+        steps.run_steps(lake, phases, retries, strict=True)

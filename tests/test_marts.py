@@ -1,10 +1,10 @@
 """Marts, features and extracts at their boundaries. All personal data here is made up."""
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, timedelta
 
 from eventlake.plans.marts import access, campaigns, features, freshness, leads, training_set
 from eventlake.sources.lake import Lake
-from tests.support import assert_matches, at, crashes, day, event, lead, rows_of
+from tests.support import Tables, assert_matches, at, crashes, day, event, lead, rows_of
 
 
 def test_a_late_send_takes_an_open_from_another_day_and_other_days_are_not_rewritten(
@@ -119,12 +119,44 @@ def test_a_mart_is_stale_after_thirty_minutes_or_without_a_refresh(spark, tables
     assert rows_of(lake.table("alerts/stale_marts").read(), "mart") == [("future",), ("stale",)]
 
 
-def test_freshness_follows_the_time_at_which_a_mart_was_published(spark, tables, out):
-    leads.lead_funnel(spark, tables.path, out)
-    marts = ["lead_funnel", "lead_counts"]
-    now = freshness.mart_freshness(spark, tables.path, out, marts)
-    assert rows_of(now, "mart", "is_stale") == [("lead_counts", True), ("lead_funnel", False)]
-    later = (datetime.now(timezone.utc) + timedelta(hours=1)).isoformat()
-    assert rows_of(
-        freshness.mart_freshness(spark, tables.path, out, marts, later), "is_stale"
-    ) == [(True,)] * 2
+def test_only_successes_up_to_the_clock_refresh_a_mart(spark, tables, out):
+    entries = [
+        ("edge", "11:30:00", "succeeded"),
+        ("edge", "11:30:00", "failed"),
+        *[("edge", "11:40:00", "failed")] * 2,
+        ("edge", "11:50:00", "Succeeded"),
+        ("edge", "12:00:01", "failed"),
+        ("old", "11:29:59.999", "succeeded"),
+        ("old", "12:00:01", "succeeded"),
+        ("Old", "10:00:00", "failed"),
+        ("untimed", None, "succeeded"),
+    ]
+    log = [{"mart": m, "refreshed_at": time and at(time), "status": s} for m, time, s in entries]
+    tables.add("mart_refreshes", *log)
+    report = freshness.mart_freshness(spark, tables.path, out, now="2025-03-14 12:00")
+    assert rows_of(report.drop("last_refreshed")) == [
+        ("Old", None, True, 1),
+        ("edge", 1800, False, 1),
+        ("old", 1800, True, 0),
+        ("untimed", None, True, 0),
+    ]
+    assert Lake(spark, tables.path, out).output("alerts/stale_marts").count() == 3
+
+
+def test_the_refresh_log_of_the_sample(spark, sample):
+    assert_matches(freshness.mart_freshness(spark, sample), "mart_freshness", sample)
+
+
+def test_a_rebuilt_day_without_leads_is_emptied(spark, tables, out, tmp_path):
+    tables.add("leads_raw", lead(1, day(0)))
+    training_set.build_training_set(spark, tables.path, out, "2025-03-01", "2025-03-03")
+    nothing = Tables(tmp_path / "nothing").path
+    rebuilt = training_set.build_training_set(spark, nothing, out, "2025-03-02", "2025-03-02")
+    assert [date.day for (date,) in rows_of(rebuilt, "snapshot_date")] == [1, 3]
+
+
+def test_simultaneous_events_of_a_busy_lead_share_their_counts(spark, tables, sliced):
+    burst = [event(number, day(2), "page_visit") for number in range(3000)]
+    tables.add("activities_raw", event(1, day(1), "page_visit"), event(1, day(-9), None), *burst)
+    counts = features.rolling_features(spark, tables.path).groupBy(*features.ROLLING_SPANS).count()
+    assert rows_of(counts) == [(1, 1, 1, 1), (1, 1, 2, 1), (3001, 3001, 3002, 3000)]
