@@ -13,11 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.arrays import slices
-from eventlake.llm.corpus import keyed, restored
+from eventlake.llm.corpus import keyed, restored, shuffle_partitions
+from eventlake.operators.ranking import top_as_list, top_per_group
 
 UNDETERMINED = "und"
 GAP = ord(" ")
@@ -47,11 +48,12 @@ def learn_profiles(docs: DataFrame, size: int = 2000) -> Profiles:
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     counts = labelled.mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    ranked = totals.withColumn("rank", F.row_number().over(by_frequency))
-    top = ranked.where(F.col("rank") <= size).groupBy("lang")
-    in_order = F.array_sort(F.collect_list(F.struct("rank", "gram")))["gram"]
-    found = dict(top.agg(in_order).limit(MAX_LANGUAGES + 1).collect())
+    # Shares of a language's n-grams are ranked first, so that only their leaders meet in one task.
+    by_frequency = [F.desc("n"), F.asc("gram")]
+    shares = totals.withColumn("share", F.pmod(F.xxhash64("gram"), shuffle_partitions(docs)))
+    leaders = top_per_group(shares, ["lang", "share"], by_frequency, size)
+    profiles = top_as_list(leaders, ["lang"], by_frequency, size, F.col("gram"), "grams")
+    found = dict(profiles.limit(MAX_LANGUAGES + 1).collect())
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it the right column?")
 
@@ -71,6 +73,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles, document_size: int =
     score is 1 less the distance as a share of the largest possible one. A text that is null or has
     no letter, and any text if no language was learned, gets ``und`` and 0. Of equally near
     languages the first by name wins. Every row is judged by its text alone.
+
+    No rows give none, and other columns are carried along.
     """
 
     @F.pandas_udf("lang string, score double")
@@ -100,7 +104,9 @@ def _count_grams(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray
     points = points.astype(np.uint64)
     pairs = points[:-1] << CODE_POINT_BITS | points[1:]
     triples = pairs[:-1] << CODE_POINT_BITS | points[2:]
-    within_words = [points[is_letter], pairs[is_letter[:-1] | is_letter[1:]], triples[is_letter[1:-1]]]
+    within_words = [
+        points[is_letter], pairs[is_letter[:-1] | is_letter[1:]], triples[is_letter[1:-1]]
+    ]
     return np.unique(np.concatenate(within_words), return_counts=True)
 
 
