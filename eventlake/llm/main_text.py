@@ -14,15 +14,15 @@ from dataclasses import dataclass
 from itertools import takewhile
 
 from eventlake.llm.markup import PARAGRAPHS, Block, Text
-from eventlake.llm.wrappers import Node, label_of, tag_of
+from eventlake.llm.wrappers import Node, checksum, label_of, places, tag_of
 
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("nav aside footer form menu dialog button select fieldset".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer hidden masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
 ARTICLE_TAGS = frozenset({"article", "main"})
 PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
@@ -32,6 +32,9 @@ FEWEST_REPEATS = 3
 MAIN_SHARE = 0.6
 LINK_SHARE = 0.5
 
+# A part with a title and paragraphs is the article unless another is this much heavier.
+TITLE_ADVANTAGE = 4
+
 # Containers of several fields that repeat, as comments and teasers do, count less.
 RECORD_TAGS = frozenset({"article", "div", "li"})
 RECORD_WEIGHT = 0.1
@@ -54,6 +57,11 @@ class Part:
         for child in self.children:
             yield from child.texts()
 
+    def titles(self) -> list[Part]:
+        return (
+            [self] if self.tag == "h1" else [h for child in self.children for h in child.titles()]
+        )
+
     def has(self, *tags: str) -> bool:
         return self.tag in tags or any(child.has(*tags) for child in self.children)
 
@@ -69,19 +77,19 @@ def main_text(page: Block, wrapper: Node) -> str:
 
 def _match(block: Block, node: Node, has_template: bool, in_article: bool) -> Part:
     """``block`` without its furniture, weighed by the places that its children take in ``node``."""
-    places = defaultdict(list)
-    for place in node.places():
-        places[place[0].label].append(place)
+    labelled = defaultdict(list)
+    for place in places(node.children):
+        labelled[place[0].label].append(place)
     in_article |= block.tag in ARTICLE_TAGS
     taken, parts = Counter(), []
     for child in block.children:
         label = label_of(child)
-        own = places.get(label) or places.get(tag_of(label)) or [(Node(label), False)]
-        place, repeats = own[min(taken[label], len(own) - 1)]
+        own = labelled.get(label) or labelled.get(tag_of(label)) or [(Node(label), False)]
+        place, repeats = _place_among(own, child, taken[label])
         taken[label] += 1
         if isinstance(child, Text):
-            mass = _mass(child, place, has_template)
-            if mass or block.tag == "h1":
+            mass = _mass(child, place, has_template, may_link=block.tag == "h1")
+            if mass or block.tag == "h1" and in_article:
                 parts.append(Part("", mass, child.text))
         elif not _is_furniture(child, in_article):
             part = _match(child, place, has_template, in_article)
@@ -93,13 +101,23 @@ def _match(block: Block, node: Node, has_template: bool, in_article: bool) -> Pa
     return Part(block.tag, mass, children=tuple(parts))
 
 
-def _mass(text: Text, place: Node, has_template: bool) -> float:
-    """The usual length of the text in this place outside links; 0 for a notice or a link."""
+def _place_among(own: list[tuple[Node, bool]], child: Block | Text, turn: int) -> tuple[Node, bool]:
+    """The place of the ``turn``-th child of a label. Beside a group, fixed texts go by content."""
+    group = next((place for place in own if place[1]), None)
+    if group is None or len(own) == 1:
+        return own[min(turn, len(own) - 1)]
+    inside = child.children if isinstance(child, Block) else []
+    text = checksum(inside[0]) if len(inside) == 1 and isinstance(inside[0], Text) else None
+    return next((place for place in own if text and place[0].fixed_text() == text), group)
+
+
+def _mass(text: Text, place: Node, has_template: bool, may_link: bool) -> float:
+    """The usual length of the text in this place; 0 for a notice, or for a link among links."""
     if has_template and place.constant is not None and place.seen >= FEWEST_REPEATS:
         return 0
     chars, linked = (place.chars, place.linked) if place.chars else (len(text.text), text.linked)
     is_link = min(linked / chars, text.linked / len(text.text)) > LINK_SHARE
-    return 0 if is_link else (chars - linked) / place.seen
+    return 0 if is_link and not may_link else chars / place.seen
 
 
 def _is_furniture(block: Block, in_article: bool) -> bool:
@@ -127,7 +145,7 @@ def _article(part: Part) -> list[Part]:
     if body is None:
         return _without_trailing_records(part)
     before = takewhile(lambda child: child is not body, part.children)
-    titles = [] if body.has("h1") else [child for child in before if child.tag == "h1"]
+    titles = [] if body.has("h1") else [title for child in before for title in child.titles()]
     return titles + _article(body)
 
 
@@ -140,9 +158,9 @@ def _holder(part: Part) -> Part | None:
     best = max(marked or rivals, key=lambda child: (not child.is_record, child.mass))
 
     title = "h1" if part.has("h1") else "h2"
-    titled = [child for child in rivals if child.has(title) and child.has("p")]
-    if any(child is best for child in titled) and (title == "h1" or len(titled) == 1):
-        return best
+    titled = [child for child in marked or rivals if child.has(title) and child.has("p")]
+    if len(titled) == 1 and TITLE_ADVANTAGE * titled[0].mass >= best.mass:
+        return titled[0]
     if marked and best.mass >= (1 - MAIN_SHARE) * part.mass:
         return best
     has_own_prose = title == "h1" and any(child.tag == "p" for child in part.children)

@@ -1,9 +1,9 @@
-"""Union-free regular expressions for the pages of one site (after RoadRunner, Crescenzi et al., 2001).
+"""Union-free regular expressions for the pages of one site (RoadRunner; Crescenzi et al., 2001).
 
 A page is a wrapper that matches only itself. Aligning two wrappers gives one that matches the pages
 of both, by resolving each mismatch: different texts become a slot, an element that occurs a
-different number of times becomes a repeated group, and any other unmatched element becomes optional.
-Tags nest, so the token streams are aligned one list of siblings at a time.
+different number of times becomes a repeated group, and any other unmatched element becomes
+optional. Tags nest, so the token streams are aligned one list of siblings at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
-from itertools import groupby
+from itertools import groupby, takewhile
 
 from eventlake.llm.markup import PARAGRAPHS, Block, Text
 
@@ -43,13 +43,22 @@ class Node:
     linked: int = 0
     constant: int | None = None
 
-    def places(self) -> list[tuple[Node, bool]]:
-        """The children with the groups opened, and whether each one repeats."""
-        return [
-            (member, child.label == GROUP)
-            for child in self.children
-            for member in (child.children if child.label == GROUP else [child])
-        ]
+    def fixed_text(self) -> int | None:
+        """The checksum of an element that has only ever held one and the same text."""
+        return self.children[0].constant if len(self.children) == 1 else None
+
+
+def places(siblings: list[Node]) -> list[tuple[Node, bool]]:
+    """The ``siblings`` with their groups opened, and whether each one repeats."""
+    return [
+        (member, node.label == GROUP)
+        for node in siblings
+        for member in (node.children if node.label == GROUP else [node])
+    ]
+
+
+def checksum(text: Text) -> int:
+    return zlib.crc32(text.text.encode(errors="replace"))
 
 
 def label_of(part: Block | Text) -> str:
@@ -69,8 +78,7 @@ def tag_of(label: str) -> str:
 def wrapper_of(part: Block | Text) -> Node:
     """The wrapper of a single page, or of a part of it."""
     if isinstance(part, Text):
-        checksum = zlib.crc32(part.text.encode(errors="replace"))
-        return Node(TEXT, chars=len(part.text), linked=part.linked, constant=checksum)
+        return Node(TEXT, chars=len(part.text), linked=part.linked, constant=checksum(part))
     return Node(label_of(part), _bounded([wrapper_of(child) for child in part.children]))
 
 
@@ -85,7 +93,7 @@ def align(wrapper: Node, other: Node) -> Node:
     if wrapper.label == GROUP:
         wrapper.children = _members([wrapper, other])
     elif wrapper.children or other.children:
-        wrapper.children = _align_siblings(wrapper, other)
+        wrapper.children = _align_siblings(wrapper.children, other.children)
     return wrapper
 
 
@@ -113,10 +121,32 @@ def loads(written: str) -> Node:
     return rebuilt(json.loads(written))
 
 
-def _align_siblings(wrapper: Node, other: Node) -> list[Node]:
-    ours, theirs = wrapper.children, other.children
+def _align_siblings(ours: list[Node], theirs: list[Node]) -> list[Node]:
+    """Fixed texts at either end are matched first, which keeps them out of a repeated group."""
+    n_before = _n_fixed(ours, theirs)
+    n_after = _n_fixed(ours[n_before:][::-1], theirs[n_before:][::-1])
+    (before, middle, after), (their_before, their_middle, their_after) = (
+        (side[:n_before], side[n_before : len(side) - n_after], side[len(side) - n_after :])
+        for side in (ours, theirs)
+    )
+    return [
+        *map(align, before, their_before),
+        *_align_varying(middle, their_middle),
+        *map(align, after, their_after),
+    ]
+
+
+def _n_fixed(ours: list[Node], theirs: list[Node]) -> int:
+    def is_fixed(pair: tuple[Node, Node]) -> bool:
+        one, two = ((node.label, node.fixed_text()) for node in pair)
+        return one == two and one[1] is not None
+
+    return len(list(takewhile(is_fixed, zip(ours, theirs))))
+
+
+def _align_varying(ours: list[Node], theirs: list[Node]) -> list[Node]:
     if _labels(ours) != _labels(theirs):
-        repeating = _repeating(wrapper.places(), other.places())
+        repeating = _repeating(places(ours), places(theirs))
         ours, theirs = _folded(ours, repeating), _folded(theirs, repeating)
     if _labels(ours) == _labels(theirs):
         return [align(one, two) for one, two in zip(ours, theirs)]
@@ -146,7 +176,9 @@ def _repeating(ours: list[tuple[Node, bool]], theirs: list[tuple[Node, bool]]) -
 def _folded(siblings: list[Node], repeating: set[str]) -> list[Node]:
     """Each run of groups and ``repeating`` siblings as one group."""
     folded = []
-    for repeats, run in groupby(siblings, lambda node: node.label == GROUP or node.label in repeating):
+    for repeats, run in groupby(
+        siblings, lambda node: node.label == GROUP or node.label in repeating
+    ):
         run = list(run)
         if repeats:
             folded.append(Node(GROUP, _members(run), all(node.optional for node in run)))

@@ -22,27 +22,41 @@ MENU = '<a href="/">Home</a> <a href="/a">News</a> <a href="/b">About us</a>'
 # Each layout has a title, paragraphs, a changing advert and teaser, and comments.
 LAYOUTS = {
     "semantic": (
-        f"<header><h1>The Site</h1>{MENU}</header><main><article><header><h1>{{title}}</h1></header>"
-        "{paragraphs}<div class='share-bar'>Share this</div></article><section id=comments>{comments}"
-        "</section></main><aside>{teaser}</aside><div class=ad>{advert}</div><footer>Ours</footer>"
+        f"<header><h1>The Site</h1>{MENU}</header><main><article>"
+        "<header><h1>{title}</h1></header>{paragraphs}<div class='share-bar'>Share this</div>"
+        "</article><section id=comments>{comments}</section></main>"
+        "<aside>{teaser}</aside><div class=ad>{advert}</div><footer>Ours</footer>"
     ),
     "named": (
-        f"<div class='layout with-sidebar'><div id=topNav>{MENU}</div><div class=post><h1>{{title}}</h1>"
-        "<div class=body>{paragraphs}</div></div><div class='comment-list'>{comments}</div>"
+        f"<div class='layout with-sidebar'><div id=topNav>{MENU}</div>"
+        "<div class=post><h1>{title}</h1><div class=body>{paragraphs}</div></div>"
+        "<div class='comment-list'>{comments}</div>"
         "<div class=sidebar>{teaser}</div></div><div class=cookie-notice>{advert}</div>"
     ),
     "meaningless names": (
         f"<div class=ka>{MENU}</div><div class=kb>We use biscuits on this site.</div><div class=kc>"
         "<div class=kd><h1>{title}</h1>{paragraphs}<p class=ke>Tell your friends.</p></div>"
-        "<div class=kf>{comments}</div></div><div class=kg>{teaser}</div><div class=kh>{advert}</div>"
+        "<div class=kf>{comments}</div></div>"
+        "<div class=kg>{teaser}</div><div class=kh>{advert}</div>"
     ),
     "nameless": (
         f"<div>{MENU}</div><div>{{advert}}</div><div><h2>{{title}}</h2>{{paragraphs}}</div>"
         "<div>{comments}</div><div>All rights with us.</div>"
     ),
     "comments inside": (
-        f"<div>{MENU}</div><div><h1>{{title}}</h1>{{paragraphs}}<div><h3>Your views</h3>{{comments}}"
-        "</div></div><div>{teaser}</div>"
+        f"<div>{MENU}</div><div><h1>{{title}}</h1>{{paragraphs}}"
+        "<div><h3>Your views</h3>{comments}</div></div><div>{teaser}</div>"
+    ),
+    "notice among the paragraphs": (
+        "<h1>The Site</h1><div><h2>{title}</h2>{paragraphs}<p>Tell your friends.</p></div>"
+        "<div>{teaser}</div>"
+    ),
+    "title apart": (
+        "<div class=ka><h1><a href=#>{title}</a></h1><div>{advert}</div></div>"
+        "<div class=kb>{paragraphs}</div>"
+    ),
+    "long plain comments": (
+        "<div><h1>{title}</h1>{paragraphs}</div><div>" + "<p>{teaser} {advert}</p>" * 3 + "</div>"
     ),
     "table in a form": (
         f"<form><table><tr><td>{MENU}<td><h1>{{title}}</h1>{{paragraphs}}<td>{{teaser}}"
@@ -56,7 +70,10 @@ def site(layout: str, count: int = 8) -> list[tuple[str, str]]:
     pages = []
     for page in range(count):
         title, lines = prose(5, page), [prose(30, 100 * page + i) for i in range(1 + page % 4)]
-        comments = [f"<div><div>{prose(2, i)}</div><p>{prose(40, page + i)}</p></div>" for i in range(page % 5)]
+        comments = [
+            f"<div><div>{prose(2, i)}</div><p>{prose(40, page + i)}</p></div>"
+            for i in range(page % 5)
+        ]
         body = layout.format(
             title=title,
             paragraphs="".join(f"<p>{line}</p>" for line in lines),
@@ -64,7 +81,9 @@ def site(layout: str, count: int = 8) -> list[tuple[str, str]]:
             teaser=prose(20, page + 50),
             advert=prose(12, page + 70),
         )
-        pages.append((f"<html><head><title>x</title></head><body>{body}", " ".join([title, *lines])))
+        pages.append(
+            (f"<html><head><title>x</title></head><body>{body}", " ".join([title, *lines]))
+        )
     return pages
 
 
@@ -84,7 +103,9 @@ def test_the_sample_gives_the_text_of_its_article_elements(spark, sample):
     expected = {}
     for page in pq.read_table(f"{sample}/pages.parquet").to_pylist():
         article = re.search(r"<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        expected[page["page_id"]] = " ".join(html.unescape(re.sub(r"<[^>]*>", " ", article)).split())
+        expected[page["page_id"]] = " ".join(
+            html.unescape(re.sub(r"<[^>]*>", " ", article)).split()
+        )
     assert dict(page_texts(spark, sample).select("page_id", "text").collect()) == expected
 
 
@@ -94,12 +115,16 @@ def test_mismatches_become_slots_options_and_repeated_groups():
         "<h1>Books</h1><h2>Bob</h2><p>New!</p><ul><li>Three<li>Four<li>Five</ul>",
     )
     assert expression(wrapper) == (
-        "<page><h1>#CONSTANT</h1><h2>#PCDATA</h2>(<p>#CONSTANT</p>)?<ul>(<li>#PCDATA</li>)+</ul></page>"
+        "<page><h1>#CONSTANT</h1><h2>#PCDATA</h2>(<p>#CONSTANT</p>)?"
+        "<ul>(<li>#PCDATA</li>)+</ul></page>"
     )
 
 
 def test_a_wrapper_stops_growing():
-    pages = ["".join(f"<{tag}>x</{tag}>" for tag in ("p", "h2", "pre", "p")[i % 3 :] * i) for i in range(60)]
+    pages = [
+        "".join(f"<{tag}>x</{tag}>" for tag in ("p", "h2", "pre", "p")[i % 3 :] * i)
+        for i in range(60)
+    ]
     assert len(expression(inferred(*pages))) < 200
 
 
@@ -116,7 +141,10 @@ def test_articles_are_found_in_any_layout(layout):
         ("<p>a&amp;b &#233;&#x1F600; &lt;p&gt; &amp;lt;", "a&b é😀 <p> &lt;"),
         ("<p> in<b>li</b>ne\n\t<i>tags</i><br>end </p><p>next", "inline tags end next"),
         ("<script>x='</p>'</script><style>p{}</style><!-- <p>no --><P title='a>b'>yes</P>", "yes"),
-        ("<p>1 < 2 and <a href=x>a link</a> stays in its sentence</div></span>", "1 < 2 and a link stays in its sentence"),
+        (
+            "<p>1 < 2 and <a href=x>a link</a> stays in its sentence</div></span>",
+            "1 < 2 and a link stays in its sentence",
+        ),
         ("<p>cut short <scr", "cut short"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
         ("no markup", "no markup"),
@@ -137,10 +165,17 @@ def test_copies_of_one_page_keep_their_article():
 def test_hosts_are_learned_apart(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(extraction, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(extraction, "HOSTS_IN_MEMORY", 2)
-    made = [(f"https://S{i}.example:1/x", *page) for i, own in enumerate(LAYOUTS.values()) for page in site(own)]
+    made = [
+        (f"https://S{i}.example:1/x", *page)
+        for i, own in enumerate(LAYOUTS.values())
+        for page in site(own)
+    ]
     pages = pages_table(spark, [(i, url, page) for i, (url, page, _) in enumerate(made)])
     wrappers = infer_wrappers(pages)
-    assert sorted(row.host for row in wrappers.collect()) == [f"s{i}.example" for i in range(len(LAYOUTS))]
+    assert (
+        sorted(row.host for row in wrappers.collect())
+        == [f"s{i}.example" for i in range(len(LAYOUTS))]
+    )
     texts = dict(extract_main_text(pages, wrappers).select("page_id", "text").collect())
     assert texts == {i: text for i, (_, _, text) in enumerate(made)}
 
@@ -148,7 +183,9 @@ def test_hosts_are_learned_apart(spark, monkeypatch, broadcast_bytes):
 def test_nulls_repeats_long_pages_clashing_names_and_no_rows(spark):
     lines = [prose(10, seed) for seed in range(20_000)]
     rows = [(1, "//a", None), (2, "//a", ""), (3, None, "<p>x"), *[(None, "nowhere", "<p>y")] * 2]
-    pages = with_clashing_columns(pages_table(spark, [*rows, (4, "//a", "<p>" + "<p>".join(lines))]))
+    pages = with_clashing_columns(
+        pages_table(spark, [*rows, (4, "//a", "<p>" + "<p>".join(lines))])
+    )
     result = extract_main_text(pages, infer_wrappers(pages))
     found = sorted((row.page_id or 0, row.text) for row in result.collect())
     assert found == [(0, "y"), (0, "y"), (1, ""), (2, ""), (3, "x"), (4, " ".join(lines))]
