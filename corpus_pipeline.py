@@ -3,8 +3,8 @@
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 
 The input folder holds ``documents.parquet`` and ``benchmark.parquet``. All stages but the last
-return the columns of the documents and no others. Each takes null texts, ids, languages and sources,
-repeated rows and empty tables as its operator does.
+return the columns of the documents and no others. Each takes null texts, ids, languages and
+sources, repeated rows and empty tables as its operator does.
 """
 
 from __future__ import annotations
@@ -49,19 +49,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near duplicates, at 80 percent of five-word shingles."""
+    """Keep the smallest id of each class of near duplicates: 80 percent of five-word shingles."""
     configure(spark)
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold half of a benchmark item or more."""
-    flagged = flag_contaminated(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    flagged = flag_contaminated(
+        docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark")
+    )
     return flagged.where("NOT contaminated").select(DOCUMENT_COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: a row per document and ``epoch``, with its words ``taken`` and ``shard``."""
+    """The training mix: a row per document and ``epoch``, with ``taken`` words and a ``shard``."""
     configure(spark)
     texts = mix_sources(docs.select(DOCUMENT_COLUMNS), weights_in_turn(docs)).texts()
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -2,6 +2,7 @@
 
 Documents have a ``doc_id`` and a ``text``. An operator that returns the documents carries their
 other columns along, whatever these are called; a column named like one of its results is replaced.
+Every operator reads texts of any length whole, and gives no rows for a table without any.
 """
 
 import sys

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlake.functions.text import quoted
 from eventlake.session import configure, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -33,7 +34,7 @@ def is_held_out(folds: int) -> Column:
 
 def carried(rows: DataFrame, **own: Column) -> DataFrame:
     """The columns ``own``, and those of ``rows`` under names that nothing else uses."""
-    others = [F.col(_quoted(name)).alias(f"carried_{i}") for i, name in enumerate(rows.columns)]
+    others = [F.col(quoted(name)).alias(f"carried_{i}") for i, name in enumerate(rows.columns)]
     return rows.select(*[column.alias(name) for name, column in own.items()], *others)
 
 
@@ -56,10 +57,6 @@ def restored(rows: DataFrame, original: DataFrame, **results: Column | str) -> D
     return rows.select(*columns, *[column.alias(name) for name, column in pending.items()])
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def sieve_words(hashes: DataFrame) -> DataFrame:
     """A bitmap of the one bigint column of ``hashes``, as ``(word, bits)`` rows."""
     word, bit = _sieve_place(F.col(hashes.columns[0]))
@@ -95,7 +92,9 @@ def numbered(rows: DataFrame, *order: Column) -> DataFrame:
     sizes = placed.groupBy("_range").count()
     starts = sizes.select("_range", (F.sum("count").over(earlier) - F.col("count")).alias("_start"))
     position = F.col("_start") + F.col("_place").bitwiseAND((1 << ROW_BITS) - 1)
-    return placed.join(F.broadcast(starts), "_range").select(*rows.columns, position.alias("position"))
+    return placed.join(F.broadcast(starts), "_range").select(
+        *rows.columns, position.alias("position")
+    )
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -54,6 +54,9 @@ def extract_main_text(pages: DataFrame, site_wrappers: DataFrame) -> DataFrame:
     A page that is null, empty or all furniture has an empty text. A page whose host has no wrapper
     is its own template, and parts that a wrapper has not seen count as changing text. Repeated rows
     get the same result.
+
+    Pages of any length are read whole, of two equally heavy parts the first is the article, no rows
+    give none, and other columns are carried along.
     """
 
     @F.pandas_udf("string")
@@ -80,7 +83,9 @@ def _folding(read: Callable[[str], Node]) -> Callable:
 
     def as_batch(sites: dict[str, Node]) -> pa.RecordBatch:
         columns = {"host": list(sites), "wrapper": [dumps(site) for site in sites.values()]}
-        return pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
+        return pa.record_batch(
+            {name: pa.array(values, pa.string()) for name, values in columns.items()}
+        )
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sites: dict[str, Node] = {}

@@ -22,7 +22,11 @@ HEX_DIGITS = 4
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with the ``fingerprint`` of each whole text. Every row is hashed by itself."""
+    """``docs`` with the ``fingerprint`` of each whole text, however long.
+
+    Every row is hashed by itself, so repeated rows agree, and null and empty texts have all lanes
+    zero. No rows give none, and other columns are carried along.
+    """
     return restored(keyed(docs), docs, fingerprint=fingerprint(F.col("text")))
 
 
@@ -72,7 +76,9 @@ def likeness(one: Column, other: Column) -> Column:
 
     def compared(left: Column, right: Column) -> Column:
         cosine = F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
-        return F.when(left == right, 1.0).otherwise(F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0)))
+        return F.when(left == right, 1.0).otherwise(
+            F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))
+        )
 
     return bind(one, lambda left: bind(other, lambda right: compared(left, right)))
 

@@ -26,10 +26,14 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     stays: the earliest one in the document with the smallest id, null ids last. A text that loses
     all of its chunks becomes empty, and a null text stays null. Rows that agree in id and text are
     one document, so they get the same result and are no repeats of each other.
+
+    Texts of any length are cut whole, no rows give none, and other columns are carried along.
     """
     rows = keyed(docs, has_text=F.col("text").isNotNull())
     later = _later_copies(rows).groupBy(ROW_KEY).agg(F.collect_set("index").alias("removed"))
-    marked = null_safe_join(rows, later, ROW_KEY, "left").withColumn("chunks", chunks(F.col("text")))
+    marked = null_safe_join(rows, later, ROW_KEY, "left").withColumn(
+        "chunks", chunks(F.col("text"))
+    )
 
     def kept(every: Column) -> Column:
         staying = F.array_except(indexes(F.size(every)), "removed")
@@ -56,7 +60,9 @@ def chunks(text: Column) -> Column:
 
         return F.transform(ends, chunk)
 
-    return bind(F.split(text, "\n"), lambda lines: bind(_ends(lines), lambda ends: cut(lines, ends)))
+    return bind(
+        F.split(text, "\n"), lambda lines: bind(_ends(lines), lambda ends: cut(lines, ends))
+    )
 
 
 def _ends(lines: Column) -> Column:
@@ -66,7 +72,9 @@ def _ends(lines: Column) -> Column:
         # A cyclic polynomial over two lines: the older hash is rotated by one bit.
         def roll(newer: Column, i: Column) -> Column:
             older = F.coalesce(F.get(hashes, i - 1), F.lit(0).cast("long"))
-            return F.shiftleft(older, 1).bitwiseOR(F.shiftrightunsigned(older, 63)).bitwiseXOR(newer)
+            return F.shiftleft(older, 1).bitwiseOR(
+                F.shiftrightunsigned(older, 63)
+            ).bitwiseXOR(newer)
 
         return F.transform(hashes, roll)
 
@@ -90,7 +98,9 @@ def _later_copies(rows: DataFrame) -> DataFrame:
     # Only fingerprints are shuffled for the whole corpus, and bytes only where these repeat.
     repeated = hashed.groupBy("fingerprint").count().where("count > 1").drop("count")
     repeated = materialize(repeated, "chunk-fingerprints")
-    suspects = look_up(sieve(hashed, repeated, ["fingerprint"]), repeated, "fingerprint", "left_semi")
+    suspects = look_up(
+        sieve(hashed, repeated, ["fingerprint"]), repeated, "fingerprint", "left_semi"
+    )
     suspects = materialize(suspects, "chunks")
 
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), *ROW_KEY, "index")

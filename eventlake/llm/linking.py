@@ -2,8 +2,9 @@
 
 A group is cut into blocks, and each block is searched together with the group's smallest member.
 That connects a crowd of near copies in linear time. Only strays, the members outside their group's
-largest component, then meet every block. A pair is tested only while its ends are not yet connected,
-and a task returns a spanning forest, so neither work nor output is wasted on redundant links.
+largest component, then meet every block. A pair is tested only while its ends are not yet
+connected, and a task returns a spanning forest, so neither work nor output is wasted on redundant
+links.
 """
 
 from __future__ import annotations
@@ -108,7 +109,9 @@ def _link_tiles(batch: pa.RecordBatch, test: PairTest) -> Iterator[tuple[np.ndar
     asks, answers = (batch[name].to_numpy(zero_copy_only=False) for name in ("asks", "answers"))
     tiles = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     _, roots = np.unique(batch["root"].to_numpy(), return_inverse=True)
-    _, firsts, labels = np.unique(tiles * len(tiles) + roots, return_index=True, return_inverse=True)
+    _, firsts, labels = np.unique(
+        tiles * len(tiles) + roots, return_index=True, return_inverse=True
+    )
     labels = firsts[labels]
 
     # All tiles advance together, one asking row at a time, until they are connected or exhausted.

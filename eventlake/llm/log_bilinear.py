@@ -22,7 +22,9 @@ SCORING_BATCH = 512
 def histories(classes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
     """The ``width`` classes before each one within its own text, nearest first."""
     places = np.arange(len(classes)) - np.repeat(offsets[:-1], np.diff(offsets))
-    before = [np.where(places >= back, np.roll(classes, back), START) for back in range(1, width + 1)]
+    before = [
+        np.where(places >= back, np.roll(classes, back), START) for back in range(1, width + 1)
+    ]
     return np.column_stack(before)
 
 
@@ -60,7 +62,9 @@ class LogBilinear:
             return
         size = -(-len(targets) // ROWS_PER_NOISE) * ROWS_PER_NOISE
         order = np.resize(random.permutation(len(targets)), size)
-        noise = random.choice(len(self.prior), (size // ROWS_PER_NOISE, NOISE_SAMPLES), p=self.prior)
+        noise = random.choice(
+            len(self.prior), (size // ROWS_PER_NOISE, NOISE_SAMPLES), p=self.prior
+        )
         weights, squares = np.split(self.state, 2)
         for start in range(0, size, MINIBATCH):
             rows = order[start : start + MINIBATCH]

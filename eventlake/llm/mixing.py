@@ -84,6 +84,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     the others share the excess by weight. Null is a source like any other; a source without a
     positive weight gives nothing. Repeated rows are documents of their own. Equal quotients go to
     the source that sorts first. The same input and seed give the same mix on any cluster.
+
+    A very long text is cut into blocks like any other, no rows give an empty mix, and other columns
+    are carried along.
     """
     source = F.col("source").cast("string")
     rows = keyed(docs, source=source, source_key=_never_null(source))
@@ -150,12 +153,14 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[Data
         higher = (corpus * recipe.budget - in_full) / open_weight if open_weight else level
         if higher <= level:
             target = F.least(cap.cast("double"), weight * level)
-            return sources.withColumn("target", target).drop("weight"), in_full + open_weight * level
+            return sources.withColumn("target", target).drop(
+                "weight"
+            ), in_full + open_weight * level
         level = higher
 
 
 def _apportion(targets: DataFrame, n_seats: int, recipe: Recipe) -> DataFrame:
-    """The ``block`` of its source and the ``shard`` of each of the ``n_seats`` highest quotients."""
+    """The source, ``block`` and ``shard`` of each of the ``n_seats`` highest quotients."""
     # No source bids for a block that would start beyond its target.
     last = F.ceil(F.col("target") / recipe.block_words) - 1
     firsts = F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(SEATS_PER_ROW).cast("long")))

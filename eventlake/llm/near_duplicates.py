@@ -73,7 +73,9 @@ class Similarity:
         rate = self.percent / 100 + (1 - self.percent / 100) * CHANCE
         trials, posterior = compared + 1, 0.0
         for matches in range(compared):
-            posterior += math.comb(trials, matches) * rate**matches * (1 - rate) ** (trials - matches)
+            posterior += math.comb(trials, matches) * rate**matches * (1 - rate) ** (
+                trials - matches
+            )
             if posterior >= self.miss_probability:
                 return matches
         return compared
@@ -86,6 +88,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     shingle, and a text that is null or has no words is linked with nothing. The component is the
     smallest id that links lead to, and that document is kept. Rows that share an id are one
     document, with the links of all of them. A row without id is linked with nothing, and kept.
+
+    Texts of any length are compared whole, a pair exactly at the threshold is linked, no rows give
+    none, and other columns are ignored.
     """
     texts = keyed(docs).select("doc_id", "text")
     sketches = materialize(_sketches(texts, similarity), "sketches")
@@ -152,7 +157,9 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, signature binary")
+    return texts.mapInArrow(
+        sketch, "doc_id bigint, n_shingles bigint, digest binary, signature binary"
+    )
 
 
 def _families(signatures: DataFrame, similarity: Similarity) -> DataFrame:
@@ -160,7 +167,9 @@ def _families(signatures: DataFrame, similarity: Similarity) -> DataFrame:
     size = similarity.band_size
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * size + 1, size))
-    members = signatures.select("*", band).select(bucket.alias("group"), "node", F.lit(1).alias("weight"))
+    members = signatures.select("*", band).select(
+        bucket.alias("group"), "node", F.lit(1).alias("weight")
+    )
     return connect_groups(
         members, signatures, lambda batch: _bayesian_test(batch, similarity), similarity.block_size
     )
@@ -186,7 +195,9 @@ def _verified(
 
 def _bayesian_test(batch: pa.RecordBatch, similarity: Similarity) -> PairTest:
     signatures = flat_bytes(batch["signature"])[0].reshape(batch.num_rows, -1)
-    steps = np.split(signatures, range(similarity.batch_size, similarity.n_hashes, similarity.batch_size), 1)
+    steps = np.split(
+        signatures, range(similarity.batch_size, similarity.n_hashes, similarity.batch_size), 1
+    )
     compared = np.cumsum([step.shape[1] for step in steps])
     needed = [similarity.fewest_matches(int(count)) for count in compared]
 

@@ -20,7 +20,8 @@ from eventlake.llm.tiling import flag_contaminated
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and place the personal data in each document, and the terms that give it away.
 
-    ``spans`` lists all of them as kind:start:end, and ``base_sha256`` digests those of the entities.
+    ``spans`` lists all of them as kind:start:end, and ``base_sha256`` digests those of the
+    entities.
     """
 
     def listed(spans: Column) -> Column:
@@ -28,7 +29,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(
+            f"n_{kind}"
+        )
 
     entities = F.filter("spans", lambda span: span["kind"] != TERM)
     return sanitise(_texts(spark, data_dir)).select(
@@ -54,9 +57,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds half of a benchmark item or more, in any order."""
-    return flag_contaminated(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).drop(
-        "text"
-    )
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_contaminated(_texts(spark, data_dir), benchmark).drop("text")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

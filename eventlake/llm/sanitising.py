@@ -77,19 +77,25 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, min_contexts: int = 2) ->
     kinds may overlap, and the first one's replacement then stands for all it covers. A null text
     has no spans and stays null. Repeated rows get the same result; see ``disclosing_terms`` for
     the parameters.
+
+    Texts of any length are searched whole, no rows give none, and other columns are carried along.
     """
     rows = keyed(docs, has_text=F.col("text").isNotNull())
     risky = materialize(disclosing_terms(docs, disclosure, min_contexts), "disclosing-terms")
     uses = sieve(_terms(rows), risky, [TERM])
     before = F.array_join(F.slice("words", 1, F.col("index")), "")
     start = F.col("offset") + F.col("index") + F.length(before)
-    uses = uses.select(*ROW_KEY, TERM, start.alias("start"), (start + F.length("word")).alias("end"))
+    uses = uses.select(
+        *ROW_KEY, TERM, start.alias("start"), (start + F.length("word")).alias("end")
+    )
     span = _span(F.col("start"), len(KINDS), F.col("end"), TERM, F.col("replacement"))
     found = uses.join(risky, TERM).groupBy(ROW_KEY).agg(F.collect_set(span).alias("term_spans"))
 
     def masked(mention: Column) -> Column:
         replacement = F.concat(F.lit("["), F.upper(mention["kind"]), F.lit("]"))
-        return _span(mention["start"], mention["rank"], mention["end"], mention["kind"], replacement)
+        return _span(
+            mention["start"], mention["rank"], mention["end"], mention["kind"], replacement
+        )
 
     rows = rows.withColumn("entity_spans", F.transform(_mentions(F.col("text")), masked))
     rows = null_safe_join(rows, found, ROW_KEY, "left")

@@ -82,10 +82,13 @@ def score_texts(
     """Learn from all ``docs`` that are not ``held_out``, and score every one of them.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end, which is
-    all that a null or empty text has. Each row, repeated or without id, gives one row of ``doc_id``,
-    ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
+    all that a null or empty text has. Each row, repeated or without id, gives one row of
+    ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` and ``score``. The scores are log10 probabilities of the text under the smoothed
     token counts alone and under the model. Without training rows all tokens are unknown.
+
+    Texts of any length are scored whole, no rows give none, and other columns are ignored. Equally
+    frequent tokens get their classes in code point order.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"),
@@ -105,7 +108,9 @@ def score_texts(
     model = LogBilinear(lexicon.masses() / lexicon.masses().sum(), context, dimensions, seed)
     _train(model, encoded.where("NOT held_out"), seed)
 
-    rare = encoded.select("row", F.explode("rare").alias("token")).join(counts.hint("merge"), "token")
+    rare = encoded.select("row", F.explode("rare").alias("token")).join(
+        counts.hint("merge"), "token"
+    )
     rare = rare.groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("rare_logs")
     )
@@ -178,7 +183,9 @@ def _encode(texts: DataFrame, lexicon: Lexicon, frequent: pa.Table) -> DataFrame
                 "frequent_logs": sums(logs[places], offsets),
                 "rare": pa.ListArray.from_arrays(rare_offsets, tokens.dictionary.take(codes[rare])),
             }
-            yield pa.record_batch({"doc_id": batch["doc_id"], "held_out": batch["held_out"]} | columns)
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "held_out": batch["held_out"]} | columns
+            )
 
     return texts.mapInArrow(encode, f"doc_id bigint, held_out boolean, {ENCODED}")
 
@@ -213,7 +220,9 @@ def _score_classes(encoded: DataFrame, model: LogBilinear, lexicon: Lexicon) ->
             classes, offsets = flat_bytes(batch["classes"])
             logs = model.log_probabilities(histories(classes, offsets, model.width), classes)
             class_logs = sums(logs - log_masses[classes], offsets) / np.log(10)
-            rest = batch.drop_columns("classes").append_column("n_tokens", pa.array(np.diff(offsets)))
+            rest = batch.drop_columns("classes").append_column(
+                "n_tokens", pa.array(np.diff(offsets))
+            )
             yield rest.append_column("class_logs", pa.array(class_logs))
 
     schema = f"{encoded.drop('classes').schema.toDDL()}, n_tokens bigint, class_logs double"

@@ -14,8 +14,9 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """The starts of all suffixes of ``data``, sorted by at least their first ``depth`` bytes.
 
     Only suffixes that are smaller than their successors are compared. They go to the end of their
-    first byte's bucket. Scanning the buckets upwards then meets each other suffix's successor before
-    the suffix itself, and in the right order, so it takes the next free place of its own bucket.
+    first byte's bucket. Scanning the buckets upwards then meets each other suffix's successor
+    before the suffix itself, and in the right order, so it takes the next free place of its own
+    bucket.
     """
     if not len(data):
         return np.empty(0, np.int64)

@@ -44,6 +44,9 @@ def flag_contaminated(
 
     A clean document has no item and coverage 0. Of equally covered items the smallest id is
     named. Repeated rows get the same result. See ``find_overlaps`` for what counts.
+
+    Texts of any length are searched whole, an empty benchmark flags nothing, no rows give none, and
+    other columns are carried along.
     """
     overlaps = find_overlaps(docs, benchmark, min_coverage, shortest_tile)
     best = F.min(F.struct((-F.col("coverage")).alias("gap"), "item_id"))
@@ -90,13 +93,14 @@ def find_overlaps(
 
 
 def greedy_tiles(item: np.ndarray, text: np.ndarray, shortest: int) -> list[Tile]:
-    """The tiles of two word sequences, longest first; among equals the earliest in item, then text."""
+    """The tiles of two word sequences, longest first, then earliest in the item and the text."""
     hashed = KarpRabin(item), KarpRabin(text)
     item_free, text_free = np.ones(len(item), bool), np.ones(len(text), bool)
     tiles, search = [], max(shortest, FIRST_SEARCH)
     while True:
         (item_places, item_hashes), (places, hashes) = (
-            _free_windows(sequence, free, search) for sequence, free in zip(hashed, (item_free, text_free))
+            _free_windows(sequence, free, search)
+            for sequence, free in zip(hashed, (item_free, text_free))
         )
         is_hit = np.isin(hashes, item_hashes)
         places, hashes = places[is_hit], hashes[is_hit]
@@ -154,7 +158,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _seeds(texts: DataFrame, width: int, bitmap: np.ndarray | None = None) -> DataFrame:
-    """Each text's distinct seeds with their ``uses``; only those in the sieve ``bitmap``, if given."""
+    """Each text's distinct seeds with their ``uses``; given a sieve ``bitmap``, those in it."""
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,8 +190,12 @@ def _tiled(pairs: DataFrame, shortest: int) -> DataFrame:
                 for words, offsets in (_words(batch["item_text"]), _words(batch["text"]))
             )
             tiles = [greedy_tiles(item, text, shortest) for item, text in zip(items, texts)]
-            covered = [sum(tile.length for tile in own) / len(item) for own, item in zip(tiles, items)]
-            rows = batch.drop_columns(["text", "item_text"]).append_column("coverage", pa.array(covered))
+            covered = [
+                sum(tile.length for tile in own) / len(item) for own, item in zip(tiles, items)
+            ]
+            rows = batch.drop_columns(["text", "item_text"]).append_column(
+                "coverage", pa.array(covered)
+            )
             yield rows.append_column("tiles", pa.array(tiles, tile_list))
 
     return pairs.mapInArrow(tile, f"{pairs.drop('text', 'item_text').schema.toDDL()}, {OVERLAP}")

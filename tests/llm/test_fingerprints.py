@@ -26,7 +26,9 @@ def lanes_of(spark, texts) -> list[list[int]]:
 
 
 def test_a_fingerprint_is_the_sum_of_its_paragraphs_in_any_order(spark):
-    a, b, mixed, shuffled, once, joined = lanes_of(spark, ["a", "b", "a\nb\na", "b\n\na\na\n", "a\nb", "ab"])
+    a, b, mixed, shuffled, once, joined = lanes_of(
+        spark, ["a", "b", "a\nb\na", "b\n\na\na\n", "a\nb", "ab"]
+    )
     assert len(a) == 256 and set(a) == {-1, 1}
     assert mixed == shuffled == [2 * x + y for x, y in zip(a, b)]
     assert mixed != once != joined
@@ -50,16 +52,23 @@ def test_insertion_and_deletion_equal_hashing_anew_also_when_lanes_wrap(spark):
 def test_likeness_follows_the_share_of_common_paragraphs(spark, shared):
     lines = made_up_words(200, 1)
     one, other = (fingerprint(F.lit("\n".join(lines[at : at + 100]))) for at in (0, 100 - shared))
-    assert spark.range(1).select(likeness(one, other)).first()[0] == pytest.approx(shared / 100, abs=0.15)
+    assert (
+        spark.range(1).select(likeness(one, other)).first()[0]
+        == pytest.approx(shared / 100, abs=0.15)
+    )
 
 
 def test_nulls_repeats_clashing_names_and_no_rows(spark):
     assert lanes_of(spark, [None, "", "\n"]) == [[0] * 256] * 3
     empty, filled = fingerprint(F.lit("")), fingerprint(F.lit("a"))
-    row = spark.range(1).select(likeness(empty, empty), likeness(empty, filled), as_hex(filled)).first()
+    row = spark.range(1).select(
+        likeness(empty, empty), likeness(empty, filled), as_hex(filled)
+    ).first()
     assert row[:2] == (1, 0)
     assert {row[2][i : i + 4] for i in range(0, 1024, 4)} == {"0001", "ffff"}
-    result = fingerprint_documents(with_clashing_columns(documents(spark, [(None, "a"), (None, "a")])))
+    result = fingerprint_documents(
+        with_clashing_columns(documents(spark, [(None, "a"), (None, "a")]))
+    )
     assert (result.count(), result.distinct().count()) == (2, 1)
     assert_carries_clashing_columns(result)
     assert fingerprint_documents(documents(spark, [])).collect() == []

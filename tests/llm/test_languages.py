@@ -31,7 +31,9 @@ def plain_profile(text: str, size: int) -> list[str]:
 
 def test_held_out_documents_of_the_sample_are_recognised(spark, sample, sample_docs):
     held_out = by_id(predicted_languages(spark, sample).where("held_out"), "lang_pred")
-    right = [held_out[doc["doc_id"]] == doc["lang"] for doc in sample_docs if doc["doc_id"] in held_out]
+    right = [
+        held_out[doc["doc_id"]] == doc["lang"] for doc in sample_docs if doc["doc_id"] in held_out
+    ]
     assert len(right) > 20
     assert sum(right) >= 0.97 * len(right)
 
@@ -56,11 +58,15 @@ def test_distances_equal_the_plain_out_of_place_measure(spark):
 def test_a_very_long_text_is_judged_whole(spark):
     text = prose(2000, 1, ALPHABETS["front"]) + " " + prose(90_000, 2, ALPHABETS["greek"])
     profiles = learn_profiles(documents(spark, labelled()))
-    assert by_id(identify_languages(documents(spark, [text]), profiles), "lang_pred") == {0: "greek"}
+    assert (
+        by_id(identify_languages(documents(spark, [text]), profiles), "lang_pred") == {0: "greek"}
+    )
 
 
 def test_nulls_ties_repeats_clashing_names_and_no_rows(spark):
-    training = [(1, "same", "b"), (2, "same", "a"), (3, None, "c"), (4, "other", None), (5, "7", "d")]
+    training = [
+        (1, "same", "b"), (2, "same", "a"), (3, None, "c"), (4, "other", None), (5, "7", "d")
+    ]
     profiles = learn_profiles(documents(spark, training))
     assert profiles.languages == ["a", "b"]
     rows = [(1, None), (2, ""), (3, "12 + 3 😀"), (None, "Same"), (None, "Same"), (4, "字")]

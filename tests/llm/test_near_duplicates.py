@@ -68,7 +68,9 @@ def test_crowds_and_chains_around_the_threshold_equal_all_pairs(spark, block_siz
 def test_the_threshold_is_inclusive_and_odd_texts_are_defined(spark):
     one, two, long = made_up_words(13, 1), made_up_words(12, 2), made_up_words(60_000, 3)
     texts = [" ".join(own) for own in (one, one[:11], two, two[:10], long, edited(long, 99, 1))]
-    texts += [None, None, "", " \n", "Hi there", "hi\tTHERE", "there hi", "É", "é", "a " * 9, "a " * 5]
+    texts += [
+        None, None, "", " \n", "Hi there", "hi\tTHERE", "there hi", "É", "é", "a " * 9, "a " * 5
+    ]
     result = find_near_duplicates(documents(spark, texts), Similarity(words=4)).cache()
     assert_equals_all_pairs(result, dict(enumerate(texts)), 4)
     assert [by_id(result, "kept")[i] for i in (1, 3, 5)] == [False, True, False]
@@ -88,7 +90,9 @@ def test_a_rare_link_in_a_large_group_is_found(spark):
 
     def make_test(batch):
         nodes = batch["node"].to_numpy()
-        return lambda one, other: (nodes[one] + nodes[other] == 88) | (nodes[one] * nodes[other] == 63)
+        return (
+            lambda one, other: (nodes[one] + nodes[other] == 88) | (nodes[one] * nodes[other] == 63)
+        )
 
     roots = dict(connect_groups(members, members.select("node"), make_test, 5).collect())
     expected = plain_components(range(90), lambda a, b: a + b == 88 or a * b == 63)

@@ -40,8 +40,12 @@ def test_each_stage_removes_its_own_kind_and_keeps_clean_documents(spark, folder
         40: prose(150, 0, LETTERS) + " again",
         50: f"{prose(90, 50, LETTERS)} {prose(20, 500, LETTERS)}",
     }
-    rows = [(i, text, None if i in (1, 23) else "xx", [None, "a"][i % 2]) for i, text in texts.items()]
-    kept = stages(spark, documents(spark, [*rows, rows[2], (None, prose(150, 60, LETTERS))]), folder)
+    rows = [
+        (i, text, None if i in (1, 23) else "xx", [None, "a"][i % 2]) for i, text in texts.items()
+    ]
+    kept = stages(
+        spark, documents(spark, [*rows, rows[2], (None, prose(150, 60, LETTERS))]), folder
+    )
 
     left = {*texts, None}
     for name, gone in [

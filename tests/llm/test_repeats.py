@@ -14,7 +14,12 @@ from hypothesis import strategies as st
 from eventlake.llm.queries import repeated_substrings
 from eventlake.llm.repeats import remove_repeats
 from eventlake.llm.suffix_array import common_prefixes, suffix_array
-from tests.llm.support import assert_carries_clashing_columns, documents, prose, with_clashing_columns
+from tests.llm.support import (
+    assert_carries_clashing_columns,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 
 
 def plain_removal(texts: list[str | None], window: int) -> list[tuple[bytes, list]]:
@@ -52,7 +57,9 @@ def test_suffixes_are_in_order_and_their_common_prefixes_exact(data, depth):
 
 def test_the_sample_equals_counting_every_window(spark, sample, sample_docs):
     report = {row.doc_id: tuple(row)[1:] for row in repeated_substrings(spark, sample).collect()}
-    for doc, (kept, spans) in zip(sample_docs, plain_removal([d["text"] for d in sample_docs], 200)):
+    for doc, (kept, spans) in zip(
+        sample_docs, plain_removal([d["text"] for d in sample_docs], 200)
+    ):
         size = len(doc["text"].encode())
         digest = hashlib.sha256(kept).hexdigest()
         assert report[doc["doc_id"]] == (size, size - len(kept), len(spans), digest)
@@ -61,7 +68,10 @@ def test_the_sample_equals_counting_every_window(spark, sample, sample_docs):
 @pytest.mark.parametrize("max_pieces", [1, 2000])
 def test_tangled_repeats_equal_counting_every_window(spark, max_pieces):
     draw = random.Random(1)
-    parts = [prose(draw.randint(1, 6), seed, "abé😀") for seed in range(12)] + ["\0", "a" * 31, "ab" * 17]
+    parts = (
+        [prose(draw.randint(1, 6), seed, "abé😀") for seed in range(12)]
+        + ["\0", "a" * 31, "ab" * 17]
+    )
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(150)]
     found = removal(documents(spark, texts), window=30, max_pieces=max_pieces)
     assert found == plain_removal(texts, 30)
@@ -69,7 +79,9 @@ def test_tangled_repeats_equal_counting_every_window(spark, max_pieces):
 
 def test_the_length_is_exact_and_matches_do_not_cross_documents(spark):
     one, two, three = (prose(60, seed)[:200] for seed in range(3))
-    texts = [f"<{one}>", f"[{one}]", f"<{two[:199]}>", f"[{two[:199]}]", three, three[:99], three[99:]]
+    texts = [
+        f"<{one}>", f"[{one}]", f"<{two[:199]}>", f"[{two[:199]}]", three, three[:99], three[99:]
+    ]
     texts += ["x" * 200, "y" * 201]
     found = removal(documents(spark, texts, partitions=1))
     assert found == plain_removal(texts, 200)

@@ -72,7 +72,9 @@ def test_tangled_matches_agree_with_plain_patterns(spark):
 
 
 def test_entities_are_masked_and_overlapping_ones_only_once(spark):
-    texts = ["😀 to ann@example.com, or 10.0.0.1!", "pay 4111 1111 1111 1111.", "1.2.3.4@example.org"]
+    texts = [
+        "😀 to ann@example.com, or 10.0.0.1!", "pay 4111 1111 1111 1111.", "1.2.3.4@example.org"
+    ]
     assert by_id(sanitise(documents(spark, texts)), "text") == {
         0: "😀 to [EMAIL], or [IP]!",
         1: "pay [CARD].",

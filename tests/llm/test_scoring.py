@@ -25,7 +25,9 @@ def assert_base_scores(rows, texts: dict, is_held_out) -> None:
         assert row.held_out == is_held_out(row.doc_id)
         assert (row.n_tokens, row.train_tokens) == (len(own), counts.total())
         assert row.n_known == sum(token in counts for token in own)
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.1) / total) for t in own))
+        assert (
+            row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.1) / total) for t in own))
+        )
         assert math.isfinite(row.score) and row.score < 0
 
 
@@ -70,7 +72,9 @@ def test_the_gradient_is_that_of_the_noise_contrastive_objective():
     draw = np.random.default_rng(0)
     model = LogBilinear(np.full(6, 1 / 6), width=2, dimensions=3, seed=0)
     model.state = draw.normal(0, 0.5, len(model.state))
-    contexts, targets = draw.integers(0, 6, (ROWS_PER_NOISE, 2)), draw.integers(0, 6, ROWS_PER_NOISE)
+    contexts, targets = draw.integers(0, 6, (ROWS_PER_NOISE, 2)), draw.integers(
+        0, 6, ROWS_PER_NOISE
+    )
     noise = draw.integers(0, 6, (1, NOISE_SAMPLES))
 
     def objective() -> float:

@@ -56,7 +56,9 @@ def test_the_sample_is_flagged_where_it_holds_an_item(spark, sample, sample_docs
         return " ".join(re.findall(r"\w+", text.lower()))
 
     items = [plain(text.as_py()) for text in pq.read_table(f"{sample}/benchmark.parquet")["text"]]
-    holds = {doc["doc_id"]: any(item in plain(doc["text"]) for item in items) for doc in sample_docs}
+    holds = {
+        doc["doc_id"]: any(item in plain(doc["text"]) for item in items) for doc in sample_docs
+    }
     assert any(holds.values())
     assert by_id(benchmark_contamination(spark, sample), "contaminated") == holds
 
@@ -78,7 +80,9 @@ def test_reordered_passages_count_and_repeated_scraps_do_not(spark):
 
 def test_nulls_ties_repeats_long_texts_clashing_names_and_no_rows(spark):
     one, two, drone = prose(12, 1), prose(12, 2), "la " * 40
-    rows = [(1, None), (2, ""), (None, one), *[(3, f"{two} {one}")] * 2, (3, "clean"), (4, drone * 3000)]
+    rows = [
+        (1, None), (2, ""), (None, one), *[(3, f"{two} {one}")] * 2, (3, "clean"), (4, drone * 3000)
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     items = benchmark(spark, (9, one), (8, two), (10, one), (1, None), (2, "clean"), (None, drone))
     flagged = flag_contaminated(docs, items)
