@@ -50,9 +50,8 @@ def learn_lead_matching(
     def weight(name: str, m: float, u: float) -> Column:
         # The chance that a stranger has this very value, smoothed for the two leads of the pair.
         by_chance = (F.col(f"{name}_holders") - 1.5) / max(n_leads, 1)
-        return F.when(F.col(f"{name}_agrees"), F.log2(m / by_chance)).otherwise(
-            math.log2((1 - m) / (1 - u))
-        )
+        disagreement = math.log2((1 - m) / (1 - u))
+        return F.when(F.col(f"{name}_agrees"), F.log2(m / by_chance)).otherwise(disagreement)
 
     total = sum(map(weight, FIELDS, model.m.tolist(), model.u.tolist()))
     odds_against = (1 - model.prior) / model.prior * F.pow(2.0, -total)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -79,12 +79,10 @@ def append_records(
     )
     key = ["entity", *RECORD_KEY]
     # Stored keys take part as records that come first, so one aggregate decides everything.
-    candidates = union_all([records, stored]).withColumn("_is_new", F.col("payload_id").isNotNull())
+    held = stored.join(records.select(key), key, "left_semi")
+    candidates = union_all([records, held]).withColumn("_is_new", F.col("payload_id").isNotNull())
     firsts = earliest(candidates, key, ["_is_new", "received_at", "payload_id", "record_no"])
-    counts = Observation()
-    fresh = firsts.where("_is_new").withColumn("_table", _bronze_table())
-    per_table = [F.count_if(F.col("_table") == name).alias(name) for name in tables]
-    fresh = materialize(fresh.observe(counts, *per_table), "fresh-records")
+    fresh = materialize(firsts.where("_is_new").withColumn("_table", _bronze_table()), "records")
     loaded_at = datetime.now(timezone.utc)
 
     def append(name: str) -> None:
@@ -96,7 +94,8 @@ def append_records(
         )
         tables[name].append(rows, loaded_at)
 
-    concurrently(lake.spark, [partial(append, name) for name, n in counts.get.items() if n])
+    targets = fresh.select("_table").distinct().collect()
+    concurrently(lake.spark, [partial(append, name) for (name,) in targets])
 
 
 def appended_rows(lake: Lake, entities: Sequence[str], *columns: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,8 +156,9 @@ def load_callbacks(
     if needs_topic:
         unrouted = F.when(F.col("topic") == DEAD_LETTER_TOPIC, "bad_fields")
         routed = routed.withColumn("reason", F.coalesce("reason", unrouted))
-    checkpoint, at_once = lake.checkpoint("ingest_webhooks"), replace(pace, files_per_batch=None)
-    for_each_batch(routed, load, checkpoint, at_once, fed_by=[routing])
+    # Live, a load follows each routed batch at once instead of waiting out an interval of its own.
+    following = Pace(interval=pace.interval and "1 second")
+    for_each_batch(routed, load, lake.checkpoint("ingest_webhooks"), following, fed_by=[routing])
 
 
 def _start_routing(lake: Lake, pace: Pace) -> tuple[StreamingQuery, StructType]:

@@ -12,9 +12,9 @@ from eventlake.operators.joins import null_safe_join
 from eventlake.plans.shop import conversions, customers, metrics, streams
 from eventlake.plans.shop.metrics import SHOPPER_AND_PRODUCT
 from eventlake.plans.shop.topics import TOPICS, start_decoding
-from eventlake.session import concurrently, union_all
+from eventlake.session import union_all
 from eventlake.sources.lake import Lake
-from eventlake.streaming.runner import CATCH_UP, Pace, await_all, state_partitions
+from eventlake.streaming.runner import CATCH_UP, Pace, await_all, run_together
 
 _RESULTS = {
     "revenue": streams.stream_revenue_by_category,
@@ -63,8 +63,7 @@ def run_shop_analytics(
     decoding = start_decoding(raw, pace, messages)
     if pace.interval is None:
         await_all(decoding)
-    with state_partitions(spark):
-        results = concurrently(spark, [*jobs.values(), partial(await_all, decoding)])
+    results = run_together(spark, list(jobs.values()), fed_by=decoding)
     return _scoreboard(decoded, dict(zip(jobs, results)))
 
 

@@ -6,16 +6,19 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlake.session import is_single_machine, no_rows
+from eventlake.session import concurrently, is_single_machine, no_rows
 from eventlake.sources.files import Files
 from eventlake.sources.lake import BATCH, Lake
 from eventlake.sources.tables import Table
 
+T = TypeVar("T")
 Handler = Callable[[DataFrame, int], None]
 
 # An event that arrives at most this far behind the newest one is on time.
@@ -140,6 +143,26 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def run_together(
+    spark: SparkSession, jobs: Sequence[Callable[[], T]], fed_by: Sequence[StreamingQuery] = ()
+) -> list[T]:
+    """Run streaming jobs side by side. If one fails, or a query they are ``fed_by``, all stop."""
+    others = {query.runId for query in spark.streams.active} - {query.runId for query in fed_by}
+
+    def guarded(job: Callable[[], T]) -> T:
+        try:
+            return job()
+        except Exception:
+            for query in spark.streams.active:
+                if query.runId not in others:
+                    query.stop()
+            raise
+
+    with state_partitions(spark):
+        calls = [*jobs, partial(await_all, fed_by)]
+        return concurrently(spark, [partial(guarded, call) for call in calls])[:-1]
+
+
 @contextmanager
 def state_partitions(spark: SparkSession) -> Iterator[None]:
     """Start a stateful query in this block. On one machine it gets at most a partition per core.

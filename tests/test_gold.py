@@ -85,7 +85,8 @@ def test_gold_catches_up_with_bronze_after_a_failed_merge(spark, tables, out, cr
     crash("gold/")
     with crashes():
         activities.stream_webhooks_to_gold(spark, tables.path, out)
-    assert Lake(spark, tables.path, out).table("gold/activities").read().count() == 1
+    stored = Lake(spark, tables.path, out).output("gold/activities")
+    assert rows_of(stored, "source_id", "origin") == [(1, "activity"), (1, "email")]
 
     result = activities.stream_webhooks_to_gold(spark, tables.path, out)
     assert rows_of(result, "source_id", "lead_id", "is_new") == [(1, 1, False), (2, None, True)]

@@ -1,7 +1,9 @@
 """Later batches write in proportion to their own rows, and odd values survive the streams."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
+from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,8 @@ import pytest
 from eventlake.jobs import all_jobs
 from eventlake.operators.intervals import interval_join
 from eventlake.plans.shop import history, metrics, watermarked
+from eventlake.sources.lake import Lake
+from eventlake.streaming.runner import Pace
 from tests.support import Tables, assert_matches, at, callback, cart, event, order, rows_of, view
 
 JOBS = all_jobs()
@@ -64,6 +68,37 @@ def test_the_whole_shop_job_resumes_to_the_same_scoreboard(spark, sample, tables
     assert_matches(scoreboard, "hourly_scoreboard", sample)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "result"),
+    [
+        ("ingest_webhooks", "webhook_deliveries", "bronze/activities_raw"),
+        ("run_shop_analytics", "shop_messages", "shop/lifetime_spend"),
+    ],
+)
+def test_live_jobs_pass_new_input_through_their_layers(
+    spark, sample, tables, out, job, table, result
+):
+    def has_rows() -> bool:
+        stored = Lake(spark, tables.path, out).table(result)
+        return stored.exists and not stored.read().isEmpty()
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS[job], spark, tables.path, out, Pace(interval="1 second"))
+        try:
+            while len(spark.streams.active) < 2 and not running.done():
+                sleep(0.2)
+            tables.add_share(sample, [table], 0, of=10)
+            deadline = monotonic() + 120
+            while not has_rows() and not running.done() and monotonic() < deadline:
+                sleep(0.5)
+            assert not running.done() and has_rows()
+        finally:
+            while not running.done():
+                for query in spark.streams.active:
+                    query.stop()
+                sleep(0.2)
+
+
 def test_every_job_sums_fractions_of_a_cent_and_huge_amounts_alike(spark, tables, out):
     small = order("18:00:00", user="small", amount=0.004, category="small")
     huge = [
