@@ -9,17 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Less than a cent's fourth decimal is an artefact of binary fractions, as in 0.07 * 100.
-CENT_DECIMALS = 4
+# So small a part of a cent is an artefact of binary fractions, as in 0.07 * 100.
+NOISE = 1e-5
 
 
 def to_cents(amount: Column | str) -> Column:
     cents = (F.col(amount) if isinstance(amount, str) else amount) * 100
-    return F.when(F.abs(cents - F.rint(cents)) < 10**-CENT_DECIMALS, F.rint(cents)).otherwise(cents)
+    return F.when(F.abs(cents - F.rint(cents)) < NOISE, F.rint(cents)).otherwise(cents)
 
 
 def from_cents(cents: Column) -> Column:
-    return F.round(F.round(cents, CENT_DECIMALS)) / 100.0
+    # The nudge sends halves away from zero, and adding zero turns -0.0 into 0.0.
+    return F.rint(cents + F.signum(cents) * NOISE) / 100.0 + 0.0
 
 
 def sum_money(amount: Column | str) -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -43,11 +45,15 @@ class Files:
         return re.findall(rf"/({tail})[,}}]", listed)
 
     def move(self, source: str, target: str) -> None:
-        """Move a folder, unless it is there already."""
+        """Move a folder, unless it is there already or someone else moves it meanwhile."""
+        if self.exists(target):
+            return
+        self._system.mkdirs(self._path(target).getParent())
+        # Some file systems answer a missing source with an error, and others with false.
+        with suppress(Py4JJavaError):
+            self._system.rename(self._path(source), self._path(target))
         if not self.exists(target):
-            self._system.mkdirs(self._path(target).getParent())
-            if not self._system.rename(self._path(source), self._path(target)):
-                raise OSError(f"Could not move {source} to {target}")
+            raise OSError(f"Could not move {source} to {target}")
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

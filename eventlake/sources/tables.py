@@ -15,6 +15,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 
@@ -26,6 +27,8 @@ from eventlake.session import cached, no_rows
 from eventlake.sources.files import Files
 from eventlake.sources.layout import Buckets, Layout, Whole
 
+PARALLEL_MOVES = 8
+
 
 @dataclass(frozen=True)
 class Version:
@@ -184,8 +187,10 @@ class Table:
     def _move_into_place(self) -> None:
         draft = self.draft_folder(self.version.draft)
         if self.exists and not self._files.exists(f"{draft}-moved"):
-            for name in self.version.touched:
-                self._files.move(f"{draft}/{name}", self._folder(name, self.version.number))
+            sources = [f"{draft}/{name}" for name in self.version.touched]
+            targets = [self._folder(name, self.version.number) for name in self.version.touched]
+            with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+                list(pool.map(self._files.move, sources, targets))
             self._files.make_folder(f"{draft}-moved")
 
     def _folder(self, partition: str, number: int) -> str:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.functions.csv_text import split_fields, split_records
+from eventlake.functions.money import sum_money
 from eventlake.functions.signatures import hmac_sha256
 from eventlake.functions.text import folder_name, parse_integer
 from eventlake.functions.times import floor_div
@@ -83,3 +84,11 @@ def test_folder_names_are_safe_and_distinct(spark):
     assert names[0] == topics[0]
     assert len({name.lower() for name in names}) == len(topics)
     assert all(name.isascii() and len(name) < 200 and not {"/", " "} & set(name) for name in names)
+
+
+def test_a_sum_is_rounded_once_and_halves_go_away_from_zero(spark):
+    amounts = {1: [1.005], 2: [-0.125], 3: [0.07, 0.0025, 0.0025], 4: [-0.001], 5: [None]}
+    rows = [(key, amount) for key, own in amounts.items() for amount in own]
+    sums = spark.createDataFrame(rows, "key int, amount double").groupBy("key")
+    totals = sums.agg(sum_money("amount")).orderBy("key").collect()
+    assert [str(total) for _, total in totals] == ["1.01", "-0.13", "0.08", "0.0", "None"]

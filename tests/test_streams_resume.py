@@ -1,5 +1,7 @@
 """Streaming jobs give the batch answer whatever the arrival order, across stops and crashes."""
 
+from pathlib import Path
+
 import pytest
 
 from eventlake.jobs import all_jobs
@@ -17,7 +19,6 @@ TABLE_STREAMS = [
     ("stream_trending_products", "trending_products", [ORDERS]),
     ("stream_unique_buyers", "unique_buyers", [ORDERS]),
     ("stream_cumulative_revenue", "cumulative_revenue", [ORDERS]),
-    ("stream_cart_conversion", "cart_conversion", [CART, ORDERS]),
     ("stream_views_without_order", "views_without_order", [VIEWS, ORDERS]),
     ("stream_abandoned_carts", "abandoned_carts", [CART, ORDERS]),
     ("stream_lifetime_spend", "lifetime_spend", [ORDERS]),
@@ -53,6 +54,20 @@ def test_late_rows_count_once_after_a_crash(spark, sample, tables, out, crash, j
     assert_matches(JOBS[job](spark, tables.path, out), name, sample)
 
 
+def test_late_rows_pair_once_when_a_written_batch_is_repeated(spark, sample, tables, out):
+    for share in range(2):
+        tables.add_share(sample, [CART, ORDERS], share, of=2)
+        JOBS["stream_cart_conversion"](spark, tables.path, out)
+
+    # Without its commit record, the last batch looks as if it had died after writing its pairs.
+    commits = Path(out, "checkpoints", "cart_conversion", "commits")
+    for name in ("1", ".1.crc"):
+        (commits / name).unlink()
+    result = JOBS["stream_cart_conversion"](spark, tables.path, out)
+    assert (commits / "1").exists()
+    assert_matches(result, "cart_conversion", sample)
+
+
 @pytest.mark.parametrize(("job", "name", "inputs"), FILE_STREAMS, ids=[s[0] for s in FILE_STREAMS])
 def test_a_restart_appends_only_what_is_new(spark, sample, tables, out, job, name, inputs):
     for share in range(2):
