@@ -92,9 +92,8 @@ def numbered(rows: DataFrame, *order: Column) -> DataFrame:
     sizes = placed.groupBy("_range").count()
     starts = sizes.select("_range", (F.sum("count").over(earlier) - F.col("count")).alias("_start"))
     position = F.col("_start") + F.col("_place").bitwiseAND((1 << ROW_BITS) - 1)
-    return placed.join(F.broadcast(starts), "_range").select(
-        *rows.columns, position.alias("position")
-    )
+    placed = placed.join(F.broadcast(starts), "_range")
+    return placed.select(*rows.columns, position.alias("position"))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

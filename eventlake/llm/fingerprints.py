@@ -76,9 +76,8 @@ def likeness(one: Column, other: Column) -> Column:
 
     def compared(left: Column, right: Column) -> Column:
         cosine = F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
-        return F.when(left == right, 1.0).otherwise(
-            F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))
-        )
+        clipped = F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))
+        return F.when(left == right, 1.0).otherwise(clipped)
 
     return bind(one, lambda left: bind(other, lambda right: compared(left, right)))
 

@@ -31,9 +31,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     rows = keyed(docs, has_text=F.col("text").isNotNull())
     later = _later_copies(rows).groupBy(ROW_KEY).agg(F.collect_set("index").alias("removed"))
-    marked = null_safe_join(rows, later, ROW_KEY, "left").withColumn(
-        "chunks", chunks(F.col("text"))
-    )
+    marked = null_safe_join(rows, later, ROW_KEY, "left")
+    marked = marked.withColumn("chunks", chunks(F.col("text")))
 
     def kept(every: Column) -> Column:
         staying = F.array_except(indexes(F.size(every)), "removed")
@@ -72,9 +71,8 @@ def _ends(lines: Column) -> Column:
         # A cyclic polynomial over two lines: the older hash is rotated by one bit.
         def roll(newer: Column, i: Column) -> Column:
             older = F.coalesce(F.get(hashes, i - 1), F.lit(0).cast("long"))
-            return F.shiftleft(older, 1).bitwiseOR(
-                F.shiftrightunsigned(older, 63)
-            ).bitwiseXOR(newer)
+            rotated = F.shiftleft(older, 1).bitwiseOR(F.shiftrightunsigned(older, 63))
+            return rotated.bitwiseXOR(newer)
 
         return F.transform(hashes, roll)
 
@@ -98,10 +96,8 @@ def _later_copies(rows: DataFrame) -> DataFrame:
     # Only fingerprints are shuffled for the whole corpus, and bytes only where these repeat.
     repeated = hashed.groupBy("fingerprint").count().where("count > 1").drop("count")
     repeated = materialize(repeated, "chunk-fingerprints")
-    suspects = look_up(
-        sieve(hashed, repeated, ["fingerprint"]), repeated, "fingerprint", "left_semi"
-    )
-    suspects = materialize(suspects, "chunks")
+    likely = sieve(hashed, repeated, ["fingerprint"])
+    suspects = materialize(look_up(likely, repeated, "fingerprint", "left_semi"), "chunks")
 
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), *ROW_KEY, "index")
     firsts = suspects.groupBy("fingerprint", "chunk").agg(F.min(place).alias("first"))

@@ -153,9 +153,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[Data
         higher = (corpus * recipe.budget - in_full) / open_weight if open_weight else level
         if higher <= level:
             target = F.least(cap.cast("double"), weight * level)
-            return sources.withColumn("target", target).drop(
-                "weight"
-            ), in_full + open_weight * level
+            targets = sources.withColumn("target", target).drop("weight")
+            return targets, in_full + open_weight * level
         level = higher
 
 

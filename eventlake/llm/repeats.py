@@ -82,26 +82,21 @@ def _repeated_runs(
     """``ROW_KEY``, ``start`` and ``end`` of byte ranges that consist of repeated windows."""
     minimizers = _minimizers(strings, window, lengths[0]).groupBy("minimizer").count()
     # Pieces that the sieve lets through by chance are alone in their groups below.
-    pieces = sieve(
-        _pieces(strings, window, lengths[0]), minimizers.where("count > 1"), ["minimizer"]
-    )
-    pieces = materialize(pieces, "pieces")
+    every = _pieces(strings, window, lengths[0])
+    pieces = materialize(sieve(every, minimizers.where("count > 1"), ["minimizer"]), "pieces")
 
     same_piece = ["minimizer", "digest"]
-    place = F.struct(*STRING_KEY, "start", "end")
-    variants = pieces.groupBy(same_piece).agg(
-        F.count("*").alias("copies"), F.min(place).alias("at")
-    )
+    first_place = F.min(F.struct(*STRING_KEY, "start", "end")).alias("at")
+    variants = pieces.groupBy(same_piece).agg(F.count("*").alias("copies"), first_place)
     variants = materialize(variants.select(*same_piece, "copies", "at.*"), "variants")
-    copied = look_up(
-        pieces, variants.where("copies > 1").select(same_piece), same_piece, "left_semi"
-    )
+    with_copies = variants.where("copies > 1").select(same_piece)
+    copied = look_up(pieces, with_copies, same_piece, "left_semi")
 
+    # Rivals are different pieces with one minimizer. Only they need their bytes, and sorting.
     sizes = variants.groupBy("minimizer").count().where("count > 1")
     is_crowded = (F.col("count") > max_pieces) & F.lit(len(lengths) > 1)
-    rivals = look_up(
-        variants, sizes.select("minimizer", is_crowded.alias("crowded")), "minimizer", "inner"
-    )
+    contested = sizes.select("minimizer", is_crowded.alias("crowded"))
+    rivals = look_up(variants, contested, "minimizer", "inner")
     rivals = materialize(_with_bytes(materialize(rivals, "rivals"), strings), "rival-bytes")
     runs = copied.select(*ROW_KEY, "start", "end")
     runs = runs.unionByName(_sorted_runs(rivals.where("NOT crowded").drop("crowded"), window))
@@ -121,9 +116,8 @@ def _with_bytes(pieces: DataFrame, strings: DataFrame) -> DataFrame:
     same_string = Window.partitionBy("string", "text_hash").orderBy("origin")
     sources = sieve(strings, pieces, STRING_KEY).withColumns(key)
     sources = sources.withColumn("copy", F.row_number().over(same_string)).where("copy = 1")
-    rows = sources.join(wanted.hint("merge"), ["string", "text_hash"]).select(
-        "*", F.inline("pieces")
-    )
+    rows = sources.join(wanted.hint("merge"), ["string", "text_hash"])
+    rows = rows.select("*", F.inline("pieces"))
     first, size = F.col("start") - F.col("origin") + 1, F.col("end") - F.col("start")
     data = F.substring("data", first.cast("int"), size.cast("int")).alias("data")
     return rows.select("minimizer", "crowded", *ROW_KEY, F.col("start").alias("origin"), data)

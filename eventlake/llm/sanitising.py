@@ -85,9 +85,8 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, min_contexts: int = 2) ->
     uses = sieve(_terms(rows), risky, [TERM])
     before = F.array_join(F.slice("words", 1, F.col("index")), "")
     start = F.col("offset") + F.col("index") + F.length(before)
-    uses = uses.select(
-        *ROW_KEY, TERM, start.alias("start"), (start + F.length("word")).alias("end")
-    )
+    uses = uses.withColumns({"start": start, "end": start + F.length("word")})
+    uses = uses.select(*ROW_KEY, TERM, "start", "end")
     span = _span(F.col("start"), len(KINDS), F.col("end"), TERM, F.col("replacement"))
     found = uses.join(risky, TERM).groupBy(ROW_KEY).agg(F.collect_set(span).alias("term_spans"))
 

@@ -108,9 +108,8 @@ def score_texts(
     model = LogBilinear(lexicon.masses() / lexicon.masses().sum(), context, dimensions, seed)
     _train(model, encoded.where("NOT held_out"), seed)
 
-    rare = encoded.select("row", F.explode("rare").alias("token")).join(
-        counts.hint("merge"), "token"
-    )
+    rare = encoded.select("row", F.explode("rare").alias("token"))
+    rare = rare.join(counts.hint("merge"), "token")
     rare = rare.groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("rare_logs")
     )
@@ -178,14 +177,14 @@ def _encode(texts: DataFrame, lexicon: Lexicon, frequent: pa.Table) -> DataFrame
             rare = np.flatnonzero(places == len(known))
             rare_offsets = np.searchsorted(rare, offsets).astype(np.int32)
             columns = {
+                "doc_id": batch["doc_id"],
+                "held_out": batch["held_out"],
                 "classes": binary_array(lexicon.classes(tokens.dictionary)[codes], offsets),
                 "n_frequent": np.diff(offsets - rare_offsets),
                 "frequent_logs": sums(logs[places], offsets),
                 "rare": pa.ListArray.from_arrays(rare_offsets, tokens.dictionary.take(codes[rare])),
             }
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "held_out": batch["held_out"]} | columns
-            )
+            yield pa.record_batch(columns)
 
     return texts.mapInArrow(encode, f"doc_id bigint, held_out boolean, {ENCODED}")
 
@@ -220,9 +219,8 @@ def _score_classes(encoded: DataFrame, model: LogBilinear, lexicon: Lexicon) ->
             classes, offsets = flat_bytes(batch["classes"])
             logs = model.log_probabilities(histories(classes, offsets, model.width), classes)
             class_logs = sums(logs - log_masses[classes], offsets) / np.log(10)
-            rest = batch.drop_columns("classes").append_column(
-                "n_tokens", pa.array(np.diff(offsets))
-            )
+            rest = batch.drop_columns("classes")
+            rest = rest.append_column("n_tokens", pa.array(np.diff(offsets)))
             yield rest.append_column("class_logs", pa.array(class_logs))
 
     schema = f"{encoded.drop('classes').schema.toDDL()}, n_tokens bigint, class_logs double"
