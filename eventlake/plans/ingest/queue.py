@@ -107,11 +107,10 @@ def _report(lake: Lake) -> DataFrame:
     last = lake.table("alerts/dead_letter_depths")
     draft = last.draft(dead_letter_depths(queued(lake)))
     line = ["source", "reason", "alarm"]
-    changes = (
-        draft.read().join(last.read(), line, "left_anti")
-        if last.exists
-        else draft.read().where("alarm")
-    )
+    if last.exists:
+        changes = draft.read().join(last.read(), line, "left_anti")
+    else:
+        changes = draft.read().where("alarm")
     recorded = changes.select(*line, "depth", F.lit(datetime.now(timezone.utc)).alias("changed_at"))
     lake.table(ALARMS).append(recorded)
     publish([draft])

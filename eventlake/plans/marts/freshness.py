@@ -58,9 +58,8 @@ def report_log(lake: Lake, log: DataFrame, now: str | None = None) -> DataFrame:
 
     latest = log.groupBy("mart").agg(F.max(time_if(SUCCEEDED)).alias("last_refreshed"))
     failures = log.select("mart", time_if(FAILED).alias("failed_at")).dropna().distinct()
-    since = look_up(failures, latest, "mart").where(
-        ~(F.col("failed_at") <= F.col("last_refreshed")).eqNullSafe(True)
-    )
+    is_recent = F.coalesce(F.col("failed_at") > F.col("last_refreshed"), F.lit(True))
+    since = look_up(failures, latest, "mart").where(is_recent)
     counts = since.groupBy("mart").agg(F.count("*").alias("n_failed_since"))
     report = _with_age(latest, now).join(counts, "mart", "left").fillna({"n_failed_since": 0})
     return _publish_with_alerts(lake, report, now)

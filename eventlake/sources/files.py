@@ -41,7 +41,7 @@ class Files:
         found = self._system.globStatus(self._path(f"{folder}/{pattern}"))
         # One call fetches all paths as {a,b}; asking entry by entry would take a round trip each.
         listed = self._arrays.toString(self._utilities.stat2Paths(found))
-        tail = "/".join([r"\w+=[\w-]+"] * len(pattern.split("/")))
+        tail = "/".join([r"\w+=[^/,}]+"] * len(pattern.split("/")))
         return re.findall(rf"/({tail})[,}}]", listed)
 
     def move(self, source: str, target: str) -> None:

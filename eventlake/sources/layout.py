@@ -93,13 +93,13 @@ class Buckets(Layout):
         return F.pmod(F.xxhash64(*self.key), self.count)
 
     def folder_columns(self) -> dict[str, Column]:
-        return {"bucket": self.number()}
+        return {"_bucket": self.number()}
 
     def folder_of(self, partition: int) -> str:
-        return f"bucket={partition}"
+        return f"_bucket={partition}"
 
     def of_folder(self, folder: str) -> int:
-        return int(folder.removeprefix("bucket="))
+        return int(folder.removeprefix("_bucket="))
 
 
 def by_day(column: str) -> Periods:

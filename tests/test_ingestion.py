@@ -316,6 +316,14 @@ def test_approval_fills_stored_leads_and_later_ones_and_happens_once(spark, tabl
     )
 
 
+def test_a_column_of_any_name_can_be_approved(spark, tables):
+    tables.add(
+        "export_files", export("leads", ["Id", "Date", "Bucket", "A.b"], [1, DATE, "x", "y"])
+    )
+    result = lead_marts.promote_reviewed_columns(spark, tables.path, approved=["bucket", "a.b"])
+    assert [tuple(row) for row in result.collect()] == [(1, at(DATE), "x", "y", 1)]
+
+
 def test_a_replay_clears_its_alarms_and_survives_a_stop(spark, tables, out, crash):
     old_key = {"key": RETIRED_DEMO_KEY}
     tables.add(
