@@ -1,29 +1,33 @@
 """The moments at which customers' running spend first reaches each threshold.
 
 A late order can move a crossing, and a late refund can undo one. So the orders are kept in a
-journal by hour, and every micro-batch replays those of its users from its oldest hour on.
+journal by hour, and each account keeps its sums per hour. Those show in which hours a crossing can
+lie, usually one, and a micro-batch reads only these from the journal, however old its orders are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.money import from_cents, to_cents
-from eventlake.functions.times import HOUR, at_micros, micros
+from eventlake.functions.times import HOUR, micros, slot_of
 from eventlake.operators.crossings import first_crossings
 from eventlake.operators.joins import look_up
 from eventlake.operators.timelines import Timelines
 from eventlake.plans.shop import metrics
-from eventlake.session import union_all
+from eventlake.session import cached
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_hour
-from eventlake.sources.tables import KeyedTable, Table
+from eventlake.sources.tables import Table
 from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied
 
 SPEND_THRESHOLDS = (500, 1000, 5000)
+CROSSING = "struct<event_time: timestamp, level: double>"
 
 
 def stream_spend_thresholds(
@@ -35,8 +39,10 @@ def stream_spend_thresholds(
 ) -> DataFrame:
     """Keep the moment at which each user's running spend first reached each threshold.
 
-    The result table has one account per user, with the balance and a column per threshold.
+    The result table has one account per user, with its hours and a column per threshold.
     """
+    if min(thresholds) <= 0:
+        raise ValueError("Thresholds must be positive")
     lake = Lake(spark, data_dir, out_dir)
     journal = lake.table("state/spend_thresholds", by_hour("event_time"))
     accounts = lake.keyed_table("shop/spend_thresholds", "user_id")
@@ -47,13 +53,9 @@ def stream_spend_thresholds(
             journal.append(_per_instant(batch), batch=batch_id)
         if is_applied(accounts, batch_id):
             return
-        if not accounts.exists:
-            updated = _accounts(journal.read(), levels)
-        elif hours := journal.changed_since(accounts.bookmark("journal")):
-            updated = _replayed_accounts(accounts, journal, batch, min(hours), levels)
-        else:
-            return
-        accounts.upsert(updated, batch=batch_id, journal=journal.version.number)
+        stored = accounts.read_keys(batch) if accounts.exists else None
+        with cached(_hours(batch, stored, levels)) as hours:
+            accounts.upsert(_accounts(hours, journal, levels), batch=batch_id)
 
     orders = metrics.placed(lake.stream("shop_orders", **pace.options))
     spend = orders.select("user_id", "event_time", to_cents("amount").alias("cents")).dropna()
@@ -71,42 +73,63 @@ def stream_spend_thresholds(
     return listed.dropna(subset="crossed_at")
 
 
-def _accounts(spend: DataFrame, levels: Mapping[str, int]) -> DataFrame:
-    timelines = Timelines(spend, ["user_id"], ["event_time"])
-    return first_crossings(_per_instant(spend), timelines, "cents", levels)
-
-
 def _per_instant(spend: DataFrame) -> DataFrame:
     return spend.groupBy("user_id", "event_time").agg(F.sum("cents").alias("cents"))
 
 
-def _replayed_accounts(
-    accounts: KeyedTable,
-    journal: Table,
-    batch: DataFrame,
-    first_hour: int,
-    levels: Mapping[str, int],
-) -> DataFrame:
-    """The accounts of the batch's users. The journal holds the batch already, the accounts not."""
-    start = first_hour * micros(HOUR)
-    users = batch.select("user_id").distinct()
-    stored = accounts.read_keys(users)
-    hours = {hour for hour in journal.partitions() if hour >= first_hour}
-    recent = look_up(journal.read(hours), users, "user_id", "left_semi")
-
-    # The balance just before the start is the balance now, less everything since.
-    movements = [stored, batch, recent.withColumn("cents", -F.col("cents"))]
-    opening = (
-        union_all(rows.select("user_id", "cents") for rows in movements)
-        .groupBy("user_id")
-        .agg(F.sum("cents").alias("cents"))
-        .withColumn("event_time", at_micros(start - 1))
+def _hours(batch: DataFrame, stored: DataFrame | None, levels: Mapping[str, int]) -> DataFrame:
+    """Every hour of the batch's users, with its ``opening`` balance and whether it ``may_cross``.
+
+    A column per threshold holds the stored crossing if that lies before the user's new orders.
+    """
+    hour, gains = slot_of("event_time", HOUR).alias("hour"), F.greatest("cents", F.lit(0.0))
+    rows = batch.select("user_id", hour, "cents", gains.alias("gains"), F.lit(True).alias("is_new"))
+    if stored is None:
+        rows = rows.withColumns({name: F.lit(None).cast(CROSSING) for name in levels})
+    else:
+        known = stored.select("user_id", F.inline("hours"), *levels)
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    hours = rows.groupBy("user_id", "hour").agg(
+        *[F.sum(name).alias(name) for name in ("cents", "gains")],
+        *[F.max(name).alias(name) for name in ("is_new", *levels)],
     )
-    replayed = _accounts(recent.unionByName(opening), levels)
 
-    def if_earlier(crossing: Column) -> Column:
-        return F.when(crossing["event_time"] < at_micros(start), crossing)
+    user = Window.partitionBy("user_id")
+    so_far = user.orderBy("hour")
+    first_new = F.min(F.when(F.col("is_new"), F.col("hour"))).over(user)
 
-    earlier = stored.select("user_id", *[if_earlier(F.col(n)).alias(f"_{n}") for n in levels])
-    crossings = [F.coalesce(f"_{name}", name).alias(name) for name in levels]
-    return replayed.join(earlier, "user_id", "left").select("user_id", "cents", *crossings)
+    def unaffected(name: str) -> Column:
+        crossing = F.max(name).over(user)
+        return F.when(slot_of(crossing["event_time"], HOUR) < first_new, crossing)
+
+    hours = hours.withColumns({name: unaffected(name) for name in levels})
+    hours = hours.withColumn("opening", F.sum("cents").over(so_far) - F.col("cents"))
+    ceiling, reached_before = F.col("opening") + F.col("gains"), F.max("opening").over(so_far)
+    is_open = [
+        F.col(name).isNull() & (ceiling >= level) & (reached_before < level)
+        for name, level in levels.items()
+    ]
+    return hours.withColumn("may_cross", (F.col("hour") >= first_new) & reduce(or_, is_open))
+
+
+def _accounts(hours: DataFrame, journal: Table, levels: Mapping[str, int]) -> DataFrame:
+    """The users' accounts, for which the hours that may hold a crossing are replayed."""
+    cell = ["user_id", "hour"]
+    replayed = hours.where("may_cross").select(*cell, "opening")
+    starts = F.timestamp_micros(F.col("hour") * micros(HOUR))
+    openings = replayed.select(*cell, starts.alias("event_time"), F.col("opening").alias("cents"))
+    orders = journal.read(journal.layout.touched_by(openings))
+    orders = look_up(
+        orders.withColumn("hour", slot_of("event_time", HOUR)), replayed, cell, "left_semi"
+    )
+
+    spend = orders.unionByName(openings)
+    instants = spend.groupBy(*cell, "event_time").agg(F.sum("cents").alias("cents"))
+    found = first_crossings(instants, Timelines(spend, cell, ["event_time"]), "cents", levels)
+    found = found.groupBy("user_id").agg(*[F.min(name).alias(f"_{name}") for name in levels])
+    accounts = hours.groupBy("user_id").agg(
+        F.collect_list(F.struct("hour", "cents", "gains")).alias("hours"),
+        *[F.max(name).alias(name) for name in levels],
+    )
+    crossings = [F.coalesce(name, f"_{name}").alias(name) for name in levels]
+    return accounts.join(found, "user_id", "left").select("user_id", "hours", *crossings)

@@ -1,5 +1,6 @@
 """Later batches write in proportion to their own rows, and odd values survive the streams."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from eventlake.jobs import all_jobs
 from eventlake.operators.intervals import interval_join
 from eventlake.plans.shop import history, metrics, watermarked
 from eventlake.sources.lake import Lake
+from eventlake.sources.tables import Table
 from eventlake.streaming.runner import Pace
 from tests.support import Tables, assert_matches, at, callback, cart, event, order, rows_of, view
 
@@ -61,6 +63,39 @@ def test_one_punctual_and_one_very_old_row_each_write_a_row_or_two(
         assert sum(rows_in(out).values()) - sum(stored.values()) <= 2
 
 
+def test_a_very_old_order_replays_only_the_hours_of_the_crossings(spark, tables, out, monkeypatch):
+    times = [(START + timedelta(minutes=30 * n)).isoformat(" ") for n in range(60)]
+    tables.add("shop_orders", *[order(time, amount=100.0) for time in times])
+    JOBS["stream_spend_thresholds"](spark, tables.path, out)
+    read, hours_read = Table.read, []
+
+    def recording(table: Table, partitions=None):
+        if "state/" in table.path:
+            hours_read.append(len(partitions))
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", recording)
+    tables.add("shop_orders", order("01:00:00", amount=-150.0))
+    result = JOBS["stream_spend_thresholds"](spark, tables.path, out)
+    assert hours_read == [3]
+    assert_matches(result, "spend_thresholds", tables.path)
+
+
+def test_large_refunds_in_any_order_give_the_crossings_of_the_whole_history(spark, tables):
+    draw = random.Random(1)
+
+    def any_order() -> dict:
+        time = START + timedelta(minutes=20 * draw.randrange(18))
+        return order(
+            time.isoformat(" "), f"u{draw.randrange(60)}", amount=250.0 * draw.randint(-5, 8)
+        )
+
+    for _ in range(4):
+        tables.add("shop_orders", *[any_order() for _ in range(200)])
+    result = JOBS["stream_spend_thresholds"](spark, tables.path, pace=Pace(files_per_batch=1))
+    assert_matches(result, "spend_thresholds", tables.path)
+
+
 def test_the_whole_shop_job_resumes_to_the_same_scoreboard(spark, sample, tables, out):
     for share in range(2):
         tables.add_share(sample, ["shop_messages"], share, of=2)
