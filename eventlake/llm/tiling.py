@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.arrays import KarpRabin, mix, offsets_of, ranges, slices, word_hashes
@@ -23,9 +23,14 @@ from eventlake.session import materialize
 
 # Words are letters and digits; all bytes of characters beyond ASCII count as letters.
 IS_TOKEN_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+NO_WORD = 0
 FIRST_SEARCH = 16
+ITEMS_PER_BUNDLE = 256
 SLICE_BYTES = 1 << 20
 
+# A seed that more items share is part of a template. This changes the work, not the result.
+TEMPLATE_ITEMS = 8
+
 OVERLAP = "coverage double, tiles array<struct<item_start: bigint, start: bigint, length: bigint>>"
 
 
@@ -72,24 +77,25 @@ def find_overlaps(
     items = benchmark.where(F.col("text").isNotNull()).groupBy("text")
     items = items.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("text"))
     items = materialize(items, "benchmark-items")
-    item_seeds = materialize(_seeds(items.select("item", "text"), shortest_tile), "item-seeds")
-
     texts = keyed(docs).select(*ROW_KEY, "text")
-    bitmap = np.zeros(SIEVE_WORDS, np.int64)
-    words = sieve_words(item_seeds.select("seed")).toArrow()
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    text_seeds = _seeds(texts, shortest_tile, bitmap).select(*ROW_KEY, "seed")
-
-    # A covered word lies in a shared seed, so this bound on the coverage loses no pair.
-    shared = text_seeds.join(item_seeds, "seed").groupBy(*ROW_KEY, "item", "n_words")
-    bound = F.sum("uses") * shortest_tile / F.col("n_words")
-    pairs = shared.agg(bound.alias("bound")).where(F.col("bound") >= min_coverage)
-    pairs = materialize(pairs.select(*ROW_KEY, "item"), "seeded-pairs")
+    pairs = materialize(seeded_pairs(texts, items, min_coverage, shortest_tile), "seeded-pairs")
 
     suspects = sieve(texts, pairs, ROW_KEY).distinct()
     pairs = look_up(pairs, items.withColumnRenamed("text", "item_text"), "item", "inner")
-    pairs = null_safe_join(pairs, suspects, ROW_KEY, "inner").drop("item")
-    return _tiled(pairs, shortest_tile).where(F.col("coverage") >= min_coverage)
+    bundles = null_safe_join(_in_bundles(pairs), suspects, ROW_KEY, "inner")
+    return _tiled(bundles, shortest_tile).where(F.col("coverage") >= min_coverage)
+
+
+def seeded_pairs(texts: DataFrame, items: DataFrame, min_coverage: float, width: int) -> DataFrame:
+    """The key of a text and an ``item`` wherever their shared seeds could reach the coverage."""
+    item_seeds = _telling_seeds(_item_seeds(items, width), width, min_coverage)
+    item_seeds = materialize(item_seeds, "item-seeds")
+    shared = _text_seeds(texts, width, item_seeds).join(item_seeds, "seed")
+
+    # A covered word is granted or lies in a shared seed, so this bound loses no pair.
+    bound = (F.col("granted") + F.sum("gain")) / F.col("n_words")
+    pairs = shared.groupBy(*ROW_KEY, "item", "n_words", "granted").agg(bound.alias("bound"))
+    return pairs.where(F.col("bound") >= min_coverage).select(*ROW_KEY, "item")
 
 
 def greedy_tiles(item: np.ndarray, text: np.ndarray, shortest: int) -> list[Tile]:
@@ -157,45 +163,123 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.utf8_lower(texts), IS_TOKEN_BYTE)
 
 
-def _seeds(texts: DataFrame, width: int, bitmap: np.ndarray | None = None) -> DataFrame:
-    """Each text's distinct seeds with their ``uses``; given a sieve ``bitmap``, those in it."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+def _seeds(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seeds of all ``texts``, the words that they start at, and the texts' offsets in words."""
+    words, offsets = _words(texts)
+    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
+    return mix(KarpRabin(words).windows(width)[starts]).view(np.int64), starts, offsets
+
+
+def _item_seeds(items: DataFrame, width: int) -> DataFrame:
+    """Every ``seed`` of every ``item`` of ``n_words``, with its ``start``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            words, offsets = _words(batch["text"])
-            n_words = np.diff(offsets)
-            starts = ranges(offsets[:-1], np.maximum(n_words - width + 1, 0))
-            seeds = mix(KarpRabin(words).windows(width)[starts]).view(np.int64)
-            if shared.value is not None:
-                passes = shared.value[seeds >> 6 & SIEVE_WORDS - 1] >> (seeds & 63) & 1 == 1
-                starts, seeds = starts[passes], seeds[passes]
+            seeds, starts, offsets = _seeds(batch["text"], width)
             owners = np.searchsorted(offsets, starts, "right") - 1
-            found, uses = np.unique(np.column_stack([owners, seeds]), axis=0, return_counts=True)
+            columns = {
+                "item": batch["item"].take(owners),
+                "n_words": np.diff(offsets)[owners],
+                "seed": seeds,
+                "start": starts - offsets[owners],
+            }
+            yield pa.record_batch(columns)
+
+    schema = "item bigint, n_words bigint, seed bigint, start bigint"
+    return items.select("item", "text").mapInArrow(find, schema)
+
+
+def _telling_seeds(seeds: DataFrame, width: int, min_coverage: float) -> DataFrame:
+    """The seeds on which an item is joined, and the words that each can ``gain`` it.
+
+    A template that many items share would pair all of them with every text that has it. Its words
+    are ``granted`` instead, the commonest first, as long as they stay under ``min_coverage``. A
+    text that reaches the coverage then has a word beyond them, and so a seed that gains something.
+    """
+    sharing = seeds.groupBy("seed").agg(F.count_distinct("item").alias("items"))
+    words = look_up(seeds, sharing.where(F.col("items") > TEMPLATE_ITEMS), "seed")
+    words = words.withColumn("word", F.explode(F.sequence("start", F.col("start") + width - 1)))
+
+    in_item = Window.partitionBy("item")
+    words = words.repartition("item")
+    words = words.withColumn("items", F.max("items").over(Window.partitionBy("item", "word")))
+    words = words.withColumn("turn", F.dense_rank().over(in_item.orderBy(F.desc("items"), "word")))
+    is_granted = F.col("items").isNotNull() & (F.col("turn") / F.col("n_words") < min_coverage)
+    words = words.withColumn("granted", F.max(F.when(is_granted, F.col("turn"))).over(in_item))
+
+    gaining = words.where(~is_granted).fillna(0, "granted")
+    return gaining.groupBy("item", "n_words", "granted", "seed").agg(
+        F.count_distinct("word").alias("gain")
+    )
+
+
+def _text_seeds(texts: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
+    """Each text's distinct seeds that pass a sieve of the ``wanted`` ones."""
+    bitmap = np.zeros(SIEVE_WORDS, np.int64)
+    words = sieve_words(wanted.select("seed")).toArrow()
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE_BYTES):
+            seeds, starts, offsets = _seeds(batch["text"], width)
+            passes = shared.value[seeds >> 6 & SIEVE_WORDS - 1] >> (seeds & 63) & 1 == 1
+            owners = np.searchsorted(offsets, starts[passes], "right") - 1
+            found = np.unique(np.column_stack([owners, seeds[passes]]), axis=0)
             rows = batch.drop_columns("text").take(found[:, 0])
-            added = {"seed": found[:, 1], "uses": uses, "n_words": n_words[found[:, 0]]}
-            yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
+            yield rows.append_column("seed", pa.array(found[:, 1]))
+
+    return texts.mapInArrow(find, f"{texts.drop('text').schema.toDDL()}, seed bigint")
+
+
+def _in_bundles(pairs: DataFrame) -> DataFrame:
+    """The ``items`` of each text in lists of bounded length, each of which reads the text once."""
+    n_bundles = F.ceil(F.count("*") / ITEMS_PER_BUNDLE).alias("n_bundles")
+    pairs = null_safe_join(pairs, pairs.groupBy(ROW_KEY).agg(n_bundles), ROW_KEY, "inner")
+    bundles = pairs.groupBy(*ROW_KEY, F.pmod("item", "n_bundles"))
+    listed = F.collect_list(F.struct("item_id", F.col("item_text").alias("text")))
+    return bundles.agg(listed.alias("items")).select(*ROW_KEY, "items")
 
-    schema = f"{texts.drop('text').schema.toDDL()}, seed bigint, uses bigint, n_words bigint"
-    return texts.mapInArrow(find, schema)
 
+def _tiles_of_items(items: list[np.ndarray], text: np.ndarray, shortest: int) -> list[list[Tile]]:
+    """The tiles of each item, searched in just the words of ``text`` that share a seed with it."""
+    seeds = KarpRabin(text).windows(shortest)
+    starts = np.argsort(seeds)
+    seeds = seeds[starts]
 
-def _tiled(pairs: DataFrame, shortest: int) -> DataFrame:
+    def tiles_of(item: np.ndarray) -> list[Tile]:
+        wanted = np.unique(KarpRabin(item).windows(shortest))
+        first, last = (np.searchsorted(seeds, wanted, side) for side in ("left", "right"))
+        places = np.unique(starts[ranges(first, last - first)][:, None] + np.arange(shortest))
+        # A word that no item has stands for each stretch that was left out.
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        tiles = greedy_tiles(item, np.insert(text[places], gaps, NO_WORD), shortest)
+        places = np.insert(places, gaps, 0)
+        return [tile._replace(start=int(places[tile.start])) for tile in tiles]
+
+    return [tiles_of(item) for item in items]
+
+
+def _tiled(bundles: DataFrame, shortest: int) -> DataFrame:
     tile_list = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
 
+    def split(texts: pa.Array) -> list[np.ndarray]:
+        words, offsets = _words(texts)
+        return np.split(words, offsets[1:-1])
+
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            items, texts = (
-                np.split(words, offsets[1:-1])
-                for words, offsets in (_words(batch["item_text"]), _words(batch["text"]))
-            )
-            tiles = [greedy_tiles(item, text, shortest) for item, text in zip(items, texts)]
+            listed, counts = batch["items"].flatten(), batch["items"].value_lengths().to_numpy()
+            items, bounds, tiles = split(listed.field("text")), offsets_of(counts), []
+            for text, first, last in zip(split(batch["text"]), bounds, bounds[1:]):
+                tiles += _tiles_of_items(items[first:last], text, shortest)
             covered = [
                 sum(tile.length for tile in own) / len(item) for own, item in zip(tiles, items)
             ]
-            rows = batch.drop_columns(["text", "item_text"]).append_column(
-                "coverage", pa.array(covered)
-            )
+            rows = batch.select(ROW_KEY).take(np.repeat(np.arange(len(counts)), counts))
+            rows = rows.append_column("item_id", listed.field("item_id"))
+            rows = rows.append_column("coverage", pa.array(covered))
             yield rows.append_column("tiles", pa.array(tiles, tile_list))
 
-    return pairs.mapInArrow(tile, f"{pairs.drop('text', 'item_text').schema.toDDL()}, {OVERLAP}")
+    ids = bundles.select(*ROW_KEY, F.col("items")[0]["item_id"].alias("item_id"))
+    return bundles.mapInArrow(tile, f"{ids.schema.toDDL()}, {OVERLAP}")

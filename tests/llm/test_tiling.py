@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -8,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eventlake.llm.arrays import mix
+from eventlake.llm.corpus import ROW_KEY, keyed
 from eventlake.llm.queries import benchmark_contamination
-from eventlake.llm.tiling import find_overlaps, flag_contaminated, greedy_tiles
+from eventlake.llm.tiling import find_overlaps, flag_contaminated, greedy_tiles, seeded_pairs
 from tests.llm.support import (
     assert_carries_clashing_columns,
     by_id,
@@ -78,6 +80,44 @@ def test_reordered_passages_count_and_repeated_scraps_do_not(spark):
     assert by_id(find_overlaps(docs, items), "tiles")[1] == [(0, 0, 5), (10, 6, 5)]
 
 
+def test_a_template_does_not_pair_every_item_with_every_text(spark):
+    template = "which of the following statements about the passage is true"
+    items = [(i, f"{template} {prose(20, i)}") for i in range(50)]
+    texts = [f"{prose(30, 100 + i)} {template}" for i in range(50)] + [items[7][1]]
+    pairs = seeded_pairs(
+        keyed(documents(spark, texts)).select(*ROW_KEY, "text"),
+        benchmark(spark, *items).withColumnRenamed("item_id", "item"),
+        min_coverage=0.5,
+        width=4,
+    )
+    assert [(row.doc_id, row.item) for row in pairs.collect()] == [(50, 7)]
+
+
+def test_templates_lose_no_overlap(spark):
+    draw, templates = random.Random(0), [made_up_words(count, count) for count in (4, 7, 16)]
+    items = [templates[i % 3] + made_up_words(draw.randint(2, 14), 100 + i) for i in range(36)]
+    texts = [item[: draw.randint(4, len(item))] for item in items] + [item[3:] for item in items]
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if set(item) & set(text)
+        and 2 * sum(length for *_, length in plain_tiles(item, text, 4)) >= len(item)
+    }
+    found = find_overlaps(
+        documents(spark, map(" ".join, texts)), benchmark(spark, *enumerate(map(" ".join, items)))
+    )
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == expected
+
+
+def test_a_very_long_text_that_holds_a_whole_benchmark_is_tiled_in_place(spark):
+    words = made_up_words(300_000, 1)
+    items = [(start, " ".join(words[start : start + 20])) for start in range(0, len(words), 500)]
+    found = find_overlaps(documents(spark, [" ".join(words)]), benchmark(spark, *items))
+    tiles = dict(found.select("item_id", "tiles").collect())
+    assert tiles == {start: [(0, start, 20)] for start, _ in items}
+
+
 def test_nulls_ties_repeats_long_texts_clashing_names_and_no_rows(spark):
     one, two, drone = prose(12, 1), prose(12, 2), "la " * 40
     rows = [
