@@ -24,7 +24,10 @@ FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# A class such as "with-sidebar" or "tag-social" describes its element; it does not name it.
+DESCRIPTION = re.compile(r"(?:has|with|no|tag|category)[_-].*|.*[_-](?:enabled|disabled|allowed)")
 ARTICLE_TAGS = frozenset({"article", "main"})
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
 
 # A text is part of the template once it was the same this often.
@@ -48,6 +51,7 @@ class Part:
     mass: float
     text: str = ""
     children: tuple[Part, ...] = ()
+    names: str = ""
     repeats: bool = False
     is_record: bool = False
 
@@ -81,12 +85,13 @@ def _match(block: Block, node: Node, has_template: bool, in_article: bool) -> Pa
     for place in places(node.children):
         labelled[place[0].label].append(place)
     in_article |= block.tag in ARTICLE_TAGS
-    taken, parts = Counter(), []
+    taken, parts, fixed_heading = Counter(), [], []
     for child in block.children:
         label = label_of(child)
         own = labelled.get(label) or labelled.get(tag_of(label)) or [(Node(label), False)]
         place, repeats = _place_among(own, child, taken[label])
         taken[label] += 1
+        heading, fixed_heading = fixed_heading, []
         if isinstance(child, Text):
             mass = _mass(child, place, has_template, may_link=block.tag == "h1")
             if mass or block.tag == "h1" and in_article:
@@ -94,11 +99,29 @@ def _match(block: Block, node: Node, has_template: bool, in_article: bool) -> Pa
         elif not _is_furniture(child, in_article):
             part = _match(child, place, has_template, in_article)
             part.repeats = repeats
-            part.is_record = repeats and child.tag in RECORD_TAGS and len(child.children) > 1
+            part.is_record = repeats and _has_fields(child)
             if part.children:
-                parts.append(part)
+                # A heading that every page has belongs to the prose right under it.
+                parts += [*heading, part] if part.tag in PROSE_TAGS else [part]
+            elif child.tag in SUBHEADINGS:
+                fixed_heading = _unlinked(child)
     mass = sum(part.mass * (RECORD_WEIGHT if part.is_record else 1) for part in parts)
-    return Part(block.tag, mass, children=tuple(parts))
+    return Part(block.tag, mass, children=tuple(parts), names=block.names)
+
+
+def _has_fields(block: Block) -> bool:
+    """Whether ``block`` looks like a comment or teaser. One under a subtitle is a section."""
+    if block.tag not in RECORD_TAGS or len(block.children) < 2:
+        return False
+    first = block.children[0]
+    return not (isinstance(first, Block) and first.tag == "h2" and _unlinked(first))
+
+
+def _unlinked(heading: Block) -> list[Part]:
+    """The ``heading`` without any weight, unless it is a link or has no text."""
+    texts = [child for child in heading.children if isinstance(child, Text) and not child.linked]
+    inside = tuple(Part("", 0, text.text) for text in texts)
+    return [Part(heading.tag, 0, children=inside)] if inside else []
 
 
 def _place_among(own: list[tuple[Node, bool]], child: Block | Text, turn: int) -> tuple[Node, bool]:
@@ -121,7 +144,8 @@ def _mass(text: Text, place: Node, has_template: bool, may_link: bool) -> float:
 
 
 def _is_furniture(block: Block, in_article: bool) -> bool:
-    words = set(re.split(r"[\s_-]+", block.names))
+    names = [name for name in block.names.split() if not DESCRIPTION.fullmatch(name)]
+    words = {word for name in names for word in re.split(r"[_-]+", name)}
     is_header = not in_article and (block.tag == "header" or "header" in words)
     if not (is_header or block.tag in FURNITURE_TAGS or words & FURNITURE_NAMES):
         return False
@@ -144,8 +168,10 @@ def _article(part: Part) -> list[Part]:
     body = None if part.tag == "article" else _holder(part)
     if body is None:
         return _without_trailing_records(part)
-    before = takewhile(lambda child: child is not body, part.children)
+    before = list(takewhile(lambda child: child is not body, part.children))
     titles = [] if body.has("h1") else [title for child in before for title in child.titles()]
+    if not titles and not body.has("h1") and body.children[0].tag in PROSE_TAGS - SUBHEADINGS:
+        titles = [child for child in before[-1:] if child.tag == "h2"]
     return titles + _article(body)
 
 
@@ -159,13 +185,20 @@ def _holder(part: Part) -> Part | None:
 
     title = "h1" if part.has("h1") else "h2"
     titled = [child for child in marked or rivals if child.has(title) and child.has("p")]
-    if len(titled) == 1 and TITLE_ADVANTAGE * titled[0].mass >= best.mass:
+    is_declared = bool(marked) and title == "h1"
+    if len(titled) == 1 and (is_declared or TITLE_ADVANTAGE * titled[0].mass >= best.mass):
         return titled[0]
     if marked and best.mass >= (1 - MAIN_SHARE) * part.mass:
         return best
     has_own_prose = title == "h1" and any(child.tag == "p" for child in part.children)
     holds_most = best.mass >= MAIN_SHARE * part.mass and not best.repeats
-    return best if holds_most and not has_own_prose else None
+    return best if holds_most and not has_own_prose and not _is_continued(best, rivals) else None
+
+
+def _is_continued(body: Part, rivals: list[Part]) -> bool:
+    """Whether the paragraphs of ``body`` go on in a container of its name, as after an advert."""
+    alike = [rival for rival in rivals if body.names and rival.names == body.names]
+    return len(alike) > 1 and all(own.tag in PROSE_TAGS for one in alike for own in one.children)
 
 
 def _is_container(part: Part) -> bool:

@@ -6,7 +6,7 @@ import html
 import re
 from dataclasses import dataclass, field
 
-# Deeper blocks are read as part of the one around them.
+# Deeper blocks are read as part of the one around them; nameless divisions from half this depth.
 MAX_DEPTH = 100
 
 TOKEN = re.compile(
@@ -17,8 +17,8 @@ TOKEN = re.compile(
       | <[!?/][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-NAMING = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 # HTML elements by their part in the layout. All others run inline.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre dt dd li caption figcaption summary".split())
@@ -62,7 +62,8 @@ def parse(page: str) -> Block:
     """The blocks of ``page``. Missing end tags are implied, and stray ones are ignored."""
     stack = [Block("page")]
     pieces: list[str] = []
-    linked, in_link, position = 0, False, 0
+    # A link that is never closed ends with the block that it began in, at ``link_depth``.
+    linked, link_depth, position = 0, 0, 0
 
     def end_text() -> None:
         nonlocal linked
@@ -74,11 +75,11 @@ def parse(page: str) -> Block:
     for token in TOKEN.finditer(page):
         if token.start() > position:
             pieces.append(html.unescape(page[position : token.start()]))
-            linked += len(pieces[-1]) * in_link
+            linked += len(pieces[-1]) if link_depth else 0
         position = token.end()
         tag, is_end = (token[3] or "").lower(), bool(token[2])
         if tag == "a":
-            in_link = not is_end and "href" in token[4].lower()
+            link_depth = len(stack) if not is_end and "href" in token[4].lower() else 0
         elif tag in BREAKS:
             pieces.append(" ")
         elif tag in PARAGRAPHS or tag in CONTAINERS:
@@ -86,6 +87,9 @@ def parse(page: str) -> Block:
             if is_end:
                 _close(stack, tag)
             else:
+                _close_implied(stack, tag)
+            link_depth = link_depth if link_depth <= len(stack) else 0
+            if not is_end:
                 _open(stack, Block(tag, _names(token[4])))
     pieces.append(html.unescape(page[position:]))
     end_text()
@@ -93,14 +97,18 @@ def parse(page: str) -> Block:
 
 
 def _open(stack: list[Block], block: Block) -> None:
-    ended = IMPLIED_ENDS.get(block.tag, {"p"})
-    while stack[-1].tag in ended:
-        stack.pop()
-    if len(stack) < MAX_DEPTH:
+    is_nameless = block.tag == "div" and not block.names
+    if len(stack) < (MAX_DEPTH // 2 if is_nameless else MAX_DEPTH):
         stack[-1].children.append(block)
         stack.append(block)
 
 
+def _close_implied(stack: list[Block], start_tag: str) -> None:
+    ended = IMPLIED_ENDS.get(start_tag, {"p"})
+    while stack[-1].tag in ended:
+        stack.pop()
+
+
 def _close(stack: list[Block], tag: str) -> None:
     for depth in range(len(stack) - 1, 0, -1):
         if stack[depth].tag == tag:
@@ -111,8 +119,9 @@ def _close(stack: list[Block], tag: str) -> None:
 def _names(attributes: str) -> str:
     if not attributes:
         return ""
-    values = ["".join(found[1:]) for found in NAMING.findall(attributes)]
-    if HIDDEN.search(attributes):
+    given = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    values = [given.get(name, "") for name in ("class", "id", "role")]
+    if "hidden" in given or NOT_DISPLAYED.search(given.get("style", "")):
         values.append("hidden")
     spaced = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", " ".join(values)).lower()
     return " ".join(sorted(set(re.sub(r"\d+", "", spaced).split())))

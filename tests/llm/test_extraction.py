@@ -58,6 +58,19 @@ LAYOUTS = {
     "long plain comments": (
         "<div><h1>{title}</h1>{paragraphs}</div><div>" + "<p>{teaser} {advert}</p>" * 3 + "</div>"
     ),
+    "classes that only describe": (
+        "<div class=with-sidebar><div class='post tag-social'><h2>{title}</h2>"
+        "<div class='entry share-enabled'>{paragraphs}</div></div>"
+        "<div class=sidebar>{teaser}</div></div>"
+    ),
+    "comments as articles": (
+        "<main><article><h1>{title}</h1>{paragraphs}</article>"
+        "<section><article><p>" + "{teaser} {advert} " * 20 + "</p></article></section></main>"
+    ),
+    "very deep": (
+        "<div>" * 150 + "<nav>{teaser}</nav><article><h1>{title}</h1>{paragraphs}</article>"
+    ),
+    "link left open": "<nav><a href=/>Home</nav><article><h1>{title}</h1>{paragraphs}</article>",
     "table in a form": (
         f"<form><table><tr><td>{MENU}<td><h1>{{title}}</h1>{{paragraphs}}<td>{{teaser}}"
         "<tr><td>All rights with us.</table></form>"
@@ -147,6 +160,8 @@ def test_articles_are_found_in_any_layout(layout):
         ),
         ("<p>cut short <scr", "cut short"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
+        ("<p title='a hidden gem' data-id=share>shown", "shown"),
+        ("<p>shown<p hidden>not<p STYLE='display: none'>nor this", "shown"),
         ("no markup", "no markup"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
@@ -156,6 +171,29 @@ def test_markup_is_read_forgivingly(page, text):
     assert alone(page) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>{0}</h1><h2>Summary</h2><p>{1}</p><h3>See also</h3><p><a href=/>More</a>",
+        "<div><h1>{0}</h1><div class=b><p>Summary {1}</div><div class=ad>Buy</div><div class=b>{2}",
+        "<article><h1>{0}</h1><p>Summary {1}</p>{3}</article>",
+    ],
+    ids=["fixed heading", "split by an advert", "sections at the end"],
+)
+def test_no_part_of_an_article_is_lost(layout):
+    pages, texts = [], []
+    for page in range(6):
+        title, lead = prose(5, page), prose(90, page + 10)
+        more = [(prose(3, page + i), prose(9, 10 * page + i)) for i in range(2 + page % 2)]
+        plain = "".join(f"<p>{heading} {line}</p>" for heading, line in more)
+        sections = "".join(f"<div><h2>{heading}</h2><p>{line}</p></div>" for heading, line in more)
+        pages.append(layout.format(title, lead, plain, sections))
+        rest = [] if "See also" in layout else [text for pair in more for text in pair]
+        texts.append(" ".join([title, "Summary", lead, *rest]))
+    wrapper = inferred(*pages)
+    assert [main_text(parse(page), wrapper) for page in pages] == texts
+
+
 def test_copies_of_one_page_keep_their_article():
     page, text = site(LAYOUTS["semantic"])[3]
     assert main_text(parse(page), inferred(*[page] * 5)) == text
@@ -172,10 +210,8 @@ def test_hosts_are_learned_apart(spark, monkeypatch, broadcast_bytes):
     ]
     pages = pages_table(spark, [(i, url, page) for i, (url, page, _) in enumerate(made)])
     wrappers = infer_wrappers(pages)
-    assert (
-        sorted(row.host for row in wrappers.collect())
-        == [f"s{i}.example" for i in range(len(LAYOUTS))]
-    )
+    hosts = [f"s{i}.example" for i in range(len(LAYOUTS))]
+    assert sorted(row.host for row in wrappers.collect()) == sorted(hosts)
     texts = dict(extract_main_text(pages, wrappers).select("page_id", "text").collect())
     assert texts == {i: text for i, (_, _, text) in enumerate(made)}
 
