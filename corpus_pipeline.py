@@ -41,9 +41,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines, and drop the documents that consisted of nothing else."""
+    """Cut repeated runs of lines, and drop the documents that this leaves empty or blank."""
     configure(spark)
-    cleaned = remove_repeated_chunks(docs.select(DOCUMENT_COLUMNS)).where("n_removed < n_chunks")
+    cleaned = remove_repeated_chunks(docs.select(DOCUMENT_COLUMNS))
+    cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 

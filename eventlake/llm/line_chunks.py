@@ -4,6 +4,9 @@ A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever
 than on both neighbouring lines. A boundary thus depends on four lines only: the same passage is
 cut the same way wherever it stands, and an inserted line disturbs just the chunks next to it.
 Chunks have about three lines, and at least two unless the whole text is one line.
+
+A short passage fixes no boundaries of its own, and the ends of a long one share their chunks with
+other lines. So the window of two filled lines is compared at every line too, which finds them all.
 """
 
 from __future__ import annotations
@@ -20,48 +23,76 @@ TWO_FILLED_LINES = r"\S[^\S\n]*+\n\s*+\S"
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with each repeated chunk cut from ``text``, and ``n_chunks`` and ``n_removed``.
+    """``docs`` with each repeated run of lines cut from ``text``, ``n_chunks`` and ``n_removed``.
 
-    Of the chunks that have the same bytes and at least two lines that are not blank, only the first
-    stays: the earliest one in the document with the smallest id, null ids last. A text that loses
-    all of its chunks becomes empty, and a null text stays null. Rows that agree in id and text are
-    one document, so they get the same result and are no repeats of each other.
+    A run has at least two lines that are not blank. Of those with the same bytes only the first
+    stays: the earliest one in the document with the smallest id, null ids last. No line loses its
+    first occurrence. Chunks are counted after splitting them where a cut starts or ends. A text
+    that loses all of its chunks becomes empty, and a null text stays null. Rows that agree in id
+    and text are one document, so they get the same result and are no repeats of each other.
 
     Texts of any length are cut whole, no rows give none, and other columns are carried along.
     """
     rows = keyed(docs, has_text=F.col("text").isNotNull())
-    later = _later_copies(rows).groupBy(ROW_KEY).agg(F.collect_set("index").alias("removed"))
+    later = _later_copies(rows).groupBy(ROW_KEY).agg(F.collect_set("line").alias("removed"))
     marked = null_safe_join(rows, later, ROW_KEY, "left")
-    marked = marked.withColumn("chunks", chunks(F.col("text")))
+    marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
+    lines = F.split("text", "\n")
+
+    passed = F.transform("removed", lambda line: line + 1)
+    edges = F.concat(F.array_except("removed", passed), F.array_except(passed, "removed"))
+    marked = marked.withColumn("ends", F.array_union(bind(lines, _ends), F.array_remove(edges, 0)))
 
     def kept(every: Column) -> Column:
         staying = F.array_except(indexes(F.size(every)), "removed")
         return F.array_join(F.transform(staying, lambda index: every[index]), "\n")
 
-    is_untouched = F.col("removed").isNull()
-    text = F.when(is_untouched, F.col("text")).otherwise(bind(F.col("chunks"), kept))
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(bind(lines, kept))
     return restored(
         marked,
         docs,
         text=F.when(F.col("has_text"), text),
-        n_chunks=F.size("chunks").cast("long"),
-        n_removed=F.when(is_untouched, 0).otherwise(F.size("removed")).cast("long"),
+        n_chunks=F.size("ends").cast("long"),
+        n_removed=F.size(F.array_intersect("ends", passed)).cast("long"),
     )
 
 
 def chunks(text: Column) -> Column:
     """The chunks of ``text``. Joined by line feeds, they are the text again."""
+    return bind(F.split(text, "\n"), _chunk_runs)["run"]
 
-    def cut(lines: Column, ends: Column) -> Column:
-        def chunk(end: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-            return F.array_join(F.slice(lines, start + 1, end - start), "\n")
 
-        return F.transform(ends, chunk)
+def _run(lines: Column, start: Column, end: Column) -> Column:
+    joined = F.array_join(F.slice(lines, start + 1, end - start), "\n")
+    return F.struct(start.alias("start"), end.alias("end"), joined.alias("run"))
 
-    return bind(
-        F.split(text, "\n"), lambda lines: bind(_ends(lines), lambda ends: cut(lines, ends))
-    )
+
+def _chunk_runs(lines: Column) -> Column:
+    def cut(ends: Column) -> Column:
+        return F.transform(
+            ends, lambda end, i: _run(lines, F.coalesce(F.get(ends, i - 1), F.lit(0)), end)
+        )
+
+    return bind(_ends(lines), cut)
+
+
+def _window_runs(lines: Column) -> Column:
+    """Each filled line with the next one, and the blank lines between them."""
+
+    def paired(filled: Column) -> Column:
+        lasts = F.slice(filled, 2, F.size(filled))
+        return F.transform(lasts, lambda last, i: _run(lines, filled[i], last + 1))
+
+    return bind(F.filter(indexes(F.size(lines)), lambda i: lines[i].rlike(r"\S")), paired)
+
+
+def _runs(lines: Column) -> Column:
+    """The windows, and the chunks that hold more than a window does."""
+
+    def is_longer(chunk: Column) -> Column:
+        return (chunk["end"] - chunk["start"] > 2) & chunk["run"].rlike(TWO_FILLED_LINES)
+
+    return F.concat(F.filter(_chunk_runs(lines), is_longer), _window_runs(lines))
 
 
 def _ends(lines: Column) -> Column:
@@ -88,10 +119,9 @@ def _ends(lines: Column) -> Column:
 
 
 def _later_copies(rows: DataFrame) -> DataFrame:
-    """The key and ``index`` of each chunk whose bytes have come before."""
-    every = rows.select(*ROW_KEY, F.posexplode(chunks(F.col("text"))).alias("index", "chunk"))
-    long_enough = every.where(F.col("chunk").rlike(TWO_FILLED_LINES))
-    hashed = long_enough.withColumn("fingerprint", F.xxhash64("chunk"))
+    """The key and number of each ``line`` in a chunk or window whose bytes have come before."""
+    every = rows.select(*ROW_KEY, F.inline(bind(F.split("text", "\n"), _runs)))
+    hashed = every.withColumn("fingerprint", F.xxhash64("run"))
 
     # Only fingerprints are shuffled for the whole corpus, and bytes only where these repeat.
     repeated = hashed.groupBy("fingerprint").count().where("count > 1").drop("count")
@@ -99,7 +129,12 @@ def _later_copies(rows: DataFrame) -> DataFrame:
     likely = sieve(hashed, repeated, ["fingerprint"])
     suspects = materialize(look_up(likely, repeated, "fingerprint", "left_semi"), "chunks")
 
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), *ROW_KEY, "index")
-    firsts = suspects.groupBy("fingerprint", "chunk").agg(F.min(place).alias("first"))
-    compared = look_up(suspects, firsts, ["fingerprint", "chunk"], "inner")
-    return compared.where(place != F.col("first")).select(*ROW_KEY, "index")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), *ROW_KEY, "start", "end")
+    firsts = suspects.groupBy("fingerprint", "run").agg(F.min(place).alias("first"))
+    later = look_up(suspects, firsts, ["fingerprint", "run"], "inner")
+    later = later.where(place != F.col("first"))
+
+    # A copy may overlap the first one, as in three equal lines, and leaves that one whole.
+    is_beside = F.struct(*ROW_KEY) == F.struct(*[F.col("first")[k].alias(k) for k in ROW_KEY])
+    start = F.greatest("start", F.when(is_beside, F.col("first.end")))
+    return later.select(*ROW_KEY, F.explode(F.sequence(start, F.col("end") - 1)).alias("line"))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from itertools import accumulate, pairwise, product
+
 from pyspark.sql import functions as F
 
 from eventlake.llm.line_chunks import chunks, remove_repeated_chunks
@@ -17,19 +19,44 @@ def chunks_of(docs) -> dict:
     return by_id(docs.withColumn("chunks", chunks(F.col("text"))), "chunks")
 
 
-def test_the_sample_loses_exactly_the_later_copies_of_its_chunks(spark, sample):
-    seen, expected = set(), {}
+def test_the_sample_loses_exactly_the_later_copies_of_its_chunks_and_windows(spark, sample):
+    firsts, expected = {}, {}
     for doc_id, own in sorted(chunks_of(spark.read.parquet(f"{sample}/documents.parquet")).items()):
-        kept = []
-        for chunk in own:
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk.split("\n")) < 2:
-                kept.append(chunk)
-            seen.add(chunk)
-        expected[doc_id] = "\n".join(kept)
+        lines = "\n".join(own).split("\n")
+        filled = [i for i, line in enumerate(lines) if line.strip()]
+        runs = [*pairwise(accumulate((chunk.count("\n") + 1 for chunk in own), initial=0))]
+        runs += [(first, last + 1) for first, last in pairwise(filled)]
+        removed = set()
+        for start, end in sorted(runs):
+            if sum(bool(line.strip()) for line in lines[start:end]) >= 2:
+                first_id, first_end = firsts.setdefault(tuple(lines[start:end]), (doc_id, end))
+                removed.update(range(max(start, first_end) if first_id == doc_id else start, end))
+        expected[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in removed)
     assert by_id(deduplicated_lines(spark, sample), "text") == expected
     assert "" in expected.values()
 
 
+def test_short_blocks_go_whole_in_any_surroundings(spark):
+    texts, expected = [], []
+    for size, gap in product(range(2, 7), ["\n", "\n\n"]):
+        block = gap.join(made_up_words(size, 1000 + len(texts)))
+        for copy in range(12):
+            around = made_up_words(2 + copy % 5, len(texts))
+            before, after = around[: copy % 4], around[copy % 4 :]
+            texts.append("\n".join([*before, block, *after]))
+            expected.append("\n".join(around) if copy else texts[-1])
+    result = remove_repeated_chunks(documents(spark, texts)).collect()
+    assert {row.doc_id: row.text for row in result} == dict(enumerate(expected))
+    assert all((row.n_removed > 0) == (row.doc_id % 12 > 0) for row in result)
+    assert all(row.n_removed < row.n_chunks for row in result)
+
+
+def test_a_copy_that_overlaps_the_first_leaves_it_whole(spark):
+    texts = ["a\na\na", "b\nc\nb\nc\nb\nc\nd"]
+    cleaned = by_id(remove_repeated_chunks(documents(spark, texts)), "text")
+    assert cleaned == {0: "a\na", 1: "b\nc\nd"}
+
+
 def test_chunks_join_to_their_text_and_have_two_lines_at_least(spark):
     texts = ["\n".join(made_up_words(count, count)) for count in range(2, 60)] + ["\n\na\r\n\n"]
     for doc_id, own in chunks_of(documents(spark, texts)).items():
@@ -46,7 +73,7 @@ def test_a_passage_is_found_however_far_it_is_shifted(spark):
     for doc_id, (before, after) in list(enumerate(around))[1:]:
         lines = cleaned[doc_id].split("\n")
         assert [line for line in lines if line not in passage] == before + after
-        assert not set(lines) & set(passage[8:-8])
+        assert not set(lines) & set(passage)
 
 
 def test_single_and_blank_lines_stay(spark):
