@@ -24,8 +24,9 @@ from eventlake.session import configure, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# Prose in a learned language scores far above this, and random letters or another script below.
-MIN_LANGUAGE_SCORE = 0.3
+# Prose in a learned language scores about 0.9, even a few words of it. Random letters and other
+# languages in the same script score about 0.4, as they share its letters and many pairs of them.
+MIN_LANGUAGE_SCORE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -63,6 +63,25 @@ def test_each_stage_removes_its_own_kind_and_keeps_clean_documents(spark, folder
     assert all(row.n_chars == len(row.text) for rows in kept.values() for row in rows)
 
 
+def test_junk_and_unlearned_languages_go_and_very_short_texts_stay(spark, sample, sample_docs):
+    # The Finnish passage and the random letters are made up for the test.
+    finnish = (
+        "Hyvää huomenta, tänään on kaunis päivä ja aurinko paistaa järven yllä. Lapset leikkivät "
+        "pihalla, kun äiti keittää kahvia ja isä lukee sanomalehteä keittiön pöydän ääressä."
+    )
+    foreign = [finnish, *[prose(count, count) for count in (5, 20, 100, 500)]]
+    clean = [doc["text"].split() for doc in sample_docs if doc["text"][:40].count(" ") > 5]
+    clean = [own for own in clean if all(word.strip(".,").isalpha() for word in own[:5])]
+    short = [" ".join(own[:count]) for own in clean[:30] for count in (1, 2, 3, 5)]
+    labelled = [(i, doc["text"], doc["lang"]) for i, doc in enumerate(sample_docs)]
+    unlabelled = [(-1 - i, text) for i, text in enumerate(foreign + short)]
+    docs = documents(spark, labelled + unlabelled)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample).collect()
+    assert len(short) == 120
+    assert sorted(row.text for row in kept if row.doc_id < 0) == sorted(short)
+    assert sum(row.doc_id >= 0 for row in kept) == len(labelled)
+
+
 def test_no_documents_give_an_empty_mix(spark, folder):
     assert not any(stages(spark, documents(spark, []), folder).values())
 
