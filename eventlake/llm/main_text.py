@@ -30,8 +30,14 @@ ARTICLE_TAGS = frozenset({"article", "main"})
 SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
 
-# A text is part of the template once it was the same this often.
+# A text is template once it was the same in this many different articles, and this share of all.
 FEWEST_REPEATS = 3
+TEMPLATE_SHARE = 0.5
+
+# An article with this share of fixed text is a near copy; the second if its title is its own.
+COPY_SHARE = 0.5
+RETITLED_COPY_SHARE = 0.8
+
 MAIN_SHARE = 0.6
 LINK_SHARE = 0.5
 
@@ -45,7 +51,10 @@ RECORD_WEIGHT = 0.1
 
 @dataclass(slots=True)
 class Part:
-    """A block or text of a page. ``mass`` is the changing text that its place usually holds."""
+    """A block or text of a page. ``mass`` is the changing text that its place usually holds.
+
+    ``fixed`` is the length of the texts in it that several articles share, left out or not.
+    """
 
     tag: str
     mass: float
@@ -54,6 +63,7 @@ class Part:
     names: str = ""
     repeats: bool = False
     is_record: bool = False
+    fixed: float = 0
 
     def texts(self) -> Iterator[str]:
         if self.text:
@@ -72,20 +82,36 @@ class Part:
 
 def main_text(page: Block, wrapper: Node) -> str:
     """The blocks of the article in page order, joined by spaces."""
-    matched = _match(page, wrapper, has_template=True, in_article=False)
-    if not matched.mass:
-        # The site's pages are copies of one another, so what is constant is all there is.
-        matched = _match(page, wrapper, has_template=False, in_article=False)
-    return " ".join(text for part in _article(matched) for text in part.texts())
-
-
-def _match(block: Block, node: Node, has_template: bool, in_article: bool) -> Part:
-    """``block`` without its furniture, weighed by the places that its children take in ``node``."""
+    matched = _match(page, wrapper, frozenset(wrapper.articles), in_article=False)
+    article = _article(matched)
+    if matched.fixed >= sum(part.mass for part in article):
+        # Where a site's pages are copies or near copies, what is constant is the article.
+        whole = _article(_match(page, wrapper, None, in_article=False))
+        if not matched.mass or _is_near_copy(whole, article):
+            article = whole
+    return " ".join(text for part in article for text in part.texts())
+
+
+def _is_near_copy(whole: list[Part], changing: list[Part]) -> bool:
+    """Whether the article read with its constants, ``whole``, consists mostly of those."""
+    titles = [title for part in changing for title in part.titles() if title.mass]
+    titles = titles or [part for part in changing[:1] if part.tag == "h2" and part.mass]
+    texts = {text for part in whole for text in part.texts()}
+    share = RETITLED_COPY_SHARE if titles else COPY_SHARE
+    is_fixed = sum(part.fixed for part in whole) >= share * sum(part.mass for part in whole)
+    return is_fixed and all(text in texts for title in titles for text in title.texts())
+
+
+def _match(block: Block, node: Node, site: frozenset[int] | None, in_article: bool) -> Part:
+    """``block`` without its furniture, weighed by the places that its children take in ``node``.
+
+    ``site`` marks the articles of the whole site. Without it, no text is taken for template.
+    """
     labelled = defaultdict(list)
     for place in places(node.children):
         labelled[place[0].label].append(place)
     in_article |= block.tag in ARTICLE_TAGS
-    taken, parts, fixed_heading = Counter(), [], []
+    taken, parts, fixed_heading, fixed = Counter(), [], [], 0
     for child in block.children:
         label = label_of(child)
         own = labelled.get(label) or labelled.get(tag_of(label)) or [(Node(label), False)]
@@ -93,11 +119,16 @@ def _match(block: Block, node: Node, has_template: bool, in_article: bool) -> Pa
         taken[label] += 1
         heading, fixed_heading = fixed_heading, []
         if isinstance(child, Text):
-            mass = _mass(child, place, has_template, may_link=block.tag == "h1")
-            if mass or block.tag == "h1" and in_article:
-                parts.append(Part("", mass, child.text))
+            mass = _mass(child, place, may_link=block.tag == "h1")
+            shared = mass if len(place.articles) >= FEWEST_REPEATS else 0
+            fixed += shared
+            is_template = shared and site and _is_widespread(place, site)
+            if mass and not is_template or block.tag == "h1" and in_article:
+                # A text that only some articles share stays in them, but does not point to them.
+                parts.append(Part("", mass - shared if site else mass, child.text, fixed=shared))
         elif not _is_furniture(child, in_article):
-            part = _match(child, place, has_template, in_article)
+            part = _match(child, place, site, in_article)
+            fixed += part.fixed
             part.repeats = repeats
             part.is_record = repeats and _has_fields(child)
             if part.children:
@@ -106,7 +137,7 @@ def _match(block: Block, node: Node, has_template: bool, in_article: bool) -> Pa
             elif child.tag in SUBHEADINGS:
                 fixed_heading = _unlinked(child)
     mass = sum(part.mass * (RECORD_WEIGHT if part.is_record else 1) for part in parts)
-    return Part(block.tag, mass, children=tuple(parts), names=block.names)
+    return Part(block.tag, mass, children=tuple(parts), names=block.names, fixed=fixed)
 
 
 def _has_fields(block: Block) -> bool:
@@ -134,10 +165,12 @@ def _place_among(own: list[tuple[Node, bool]], child: Block | Text, turn: int) -
     return next((place for place in own if text and place[0].fixed_text() == text), group)
 
 
-def _mass(text: Text, place: Node, has_template: bool, may_link: bool) -> float:
-    """The usual length of the text in this place; 0 for a notice, or for a link among links."""
-    if has_template and place.constant is not None and place.seen >= FEWEST_REPEATS:
-        return 0
+def _is_widespread(place: Node, site: frozenset[int]) -> bool:
+    return len(site.intersection(place.articles)) >= TEMPLATE_SHARE * len(site)
+
+
+def _mass(text: Text, place: Node, may_link: bool) -> float:
+    """The usual length of the text in this place; 0 for a link among links."""
     chars, linked = (place.chars, place.linked) if place.chars else (len(text.text), text.linked)
     is_link = min(linked / chars, text.linked / len(text.text)) > LINK_SHARE
     return 0 if is_link and not may_link else chars / place.seen

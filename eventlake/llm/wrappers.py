@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from itertools import groupby, takewhile
@@ -26,13 +27,17 @@ LONGEST_FIXED_LIST = 64
 # A place tells so many kinds of named element apart; further ones are known by their tag alone.
 MOST_LABELS = 64
 
+# The smallest marks stand for all articles of a place: exact up to this many, then an estimate.
+MOST_MARKS = 64
+
 
 @dataclass(slots=True)
 class Node:
     """An element, a text or a repeated group, with what all its occurrences have held.
 
     ``constant`` is the checksum of a text that never differed, and None for a slot. ``chars`` and
-    ``linked`` count the characters of a text, all and those in links.
+    ``linked`` count the characters of a text, all and those in links. ``articles`` marks the
+    different articles that a constant, or the wrapper as a whole, has been seen with.
     """
 
     label: str
@@ -42,6 +47,7 @@ class Node:
     chars: int = 0
     linked: int = 0
     constant: int | None = None
+    articles: tuple[int, ...] = ()
 
     def fixed_text(self) -> int | None:
         """The checksum of an element that has only ever held one and the same text."""
@@ -75,11 +81,38 @@ def tag_of(label: str) -> str:
     return label.partition(" ")[0]
 
 
-def wrapper_of(part: Block | Text) -> Node:
-    """The wrapper of a single page, or of a part of it."""
-    if isinstance(part, Text):
-        return Node(TEXT, chars=len(part.text), linked=part.linked, constant=checksum(part))
-    return Node(label_of(part), _bounded([wrapper_of(child) for child in part.children]))
+def wrapper_of(page: Block) -> Node:
+    """The wrapper of a single page."""
+    articles = (_article_mark(page),)
+
+    def node_of(part: Block | Text) -> Node:
+        if isinstance(part, Text):
+            return Node(TEXT, [], False, 1, len(part.text), part.linked, checksum(part), articles)
+        return Node(label_of(part), _bounded([node_of(child) for child in part.children]))
+
+    wrapper = node_of(page)
+    wrapper.articles = articles
+    return wrapper
+
+
+def _article_mark(page: Block) -> int:
+    """A checksum of titles and longest text, which copies share though adverts or dates differ."""
+    blocks = list(_blocks(page))
+    marked = [block for tag in ("article", "main") for block in blocks if block.tag == tag]
+    titled = [block for block in marked if any(own.tag == "h1" for own in _blocks(block))]
+    if titled or len(marked) == 1:
+        blocks = list(_blocks((titled or marked)[0]))
+    texts = [(b.tag, child.text) for b in blocks for child in b.children if isinstance(child, Text)]
+    titles = [text for tag, text in texts if tag in ("h1", "h2")]
+    longest = max((text for _, text in texts), key=len, default="")
+    return zlib.crc32("\n".join([*titles, longest]).encode(errors="replace"))
+
+
+def _blocks(block: Block) -> Iterator[Block]:
+    yield block
+    for child in block.children:
+        if isinstance(child, Block):
+            yield from _blocks(child)
 
 
 def align(wrapper: Node, other: Node) -> Node:
@@ -90,6 +123,10 @@ def align(wrapper: Node, other: Node) -> Node:
     wrapper.optional |= other.optional
     if wrapper.constant != other.constant:
         wrapper.constant = None
+    if wrapper.label == TEXT and wrapper.constant is None:
+        wrapper.articles = ()
+    elif other.articles:
+        wrapper.articles = _smallest(wrapper.articles, other.articles)
     if wrapper.label == GROUP:
         wrapper.children = _members([wrapper, other])
     elif wrapper.children or other.children:
@@ -97,6 +134,12 @@ def align(wrapper: Node, other: Node) -> Node:
     return wrapper
 
 
+def _smallest(ours: tuple[int, ...], theirs: tuple[int, ...]) -> tuple[int, ...]:
+    if len(ours) == MOST_MARKS and theirs[0] >= ours[-1]:
+        return ours
+    return tuple(sorted({*ours, *theirs})[:MOST_MARKS])
+
+
 def expression(node: Node) -> str:
     """The wrapper as a regular expression over tags, with #PCDATA for a slot."""
     inside = "".join(expression(child) for child in node.children)
@@ -110,15 +153,25 @@ def expression(node: Node) -> str:
 
 
 def dumps(node: Node) -> str:
-    return json.dumps(node, default=lambda n: [getattr(n, name) for name in n.__slots__])
+    """Most constants have the ``articles`` of the whole wrapper, so those are written only once."""
+
+    def fields(own: Node) -> list:
+        *rest, articles = (getattr(own, name) for name in own.__slots__)
+        return [*rest, None if own is not node and articles == node.articles else articles]
+
+    return json.dumps(node, default=fields)
 
 
 def loads(written: str) -> Node:
+    whole = json.loads(written)
+    every = tuple(whole[-1])
+
     def rebuilt(fields: list) -> Node:
-        label, children, *rest = fields
-        return Node(label, [rebuilt(child) for child in children], *rest)
+        label, children, *rest, articles = fields
+        articles = every if articles is None else tuple(articles)
+        return Node(label, [rebuilt(child) for child in children], *rest, articles)
 
-    return rebuilt(json.loads(written))
+    return rebuilt(whole)
 
 
 def _align_siblings(ours: list[Node], theirs: list[Node]) -> list[Node]:

@@ -199,6 +199,47 @@ def test_copies_of_one_page_keep_their_article():
     assert main_text(parse(page), inferred(*[page] * 5)) == text
 
 
+def article_page(seed: int, texts: list[str], more: str = "") -> str:
+    title, *lines = texts
+    body = "".join(f"<p>{line}</p>" for line in lines)
+    return (
+        f"<div class=ka>{prose(6, 900 + seed)}</div>"
+        f"<article><h1>{title}</h1>{body}{more}</article><div class=kb>We use biscuits.</div>"
+    )
+
+
+@pytest.mark.parametrize("others", [2, 8, 300])
+@pytest.mark.parametrize("element", ["<blockquote>", "<pre>", "<ul><li>", "<table><tr><td>"])
+def test_copies_of_an_article_keep_an_element_that_other_pages_lack(element, others):
+    notice = "<p class=ke>Tell your friends.</p>"
+    articles = [[prose(4, i), prose(40, 1000 + i)] for i in range(others + 1)]
+    pages = [article_page(i, own, notice) for i, own in enumerate(articles[1:])]
+    copies = [article_page(i, articles[0], f"{notice}{element}Only here") for i in range(5)]
+    wrapper = inferred(*pages, *copies)
+    assert main_text(parse(copies[0]), wrapper) == " ".join([*articles[0], "Only here"])
+    assert main_text(parse(pages[0]), wrapper) == " ".join(articles[1])
+
+
+@pytest.mark.parametrize("count", [20, 300])
+def test_a_quotation_in_a_few_of_the_articles_stays(count):
+    articles = [[prose(4, i), prose(40, 1000 + i)] for i in range(count)]
+    quoted = ["<blockquote>Well said</blockquote>" * (i % 5 == 0) for i in range(count)]
+    pages = [article_page(i, own, quoted[i]) for i, own in enumerate(articles)]
+    assert main_text(parse(pages[0]), inferred(*pages)) == " ".join([*articles[0], "Well said"])
+
+
+@pytest.mark.parametrize("edited", range(4), ids=["title", "longest", "middle", "last"])
+def test_near_copies_keep_their_shared_paragraphs(edited):
+    shared = [prose(4, 1), prose(50, 2), prose(40, 3), prose(40, 4)]
+    articles = [
+        [f"{text} {prose(1, copy)}" if i == edited else text for i, text in enumerate(shared)]
+        for copy in range(6)
+    ]
+    pages = [article_page(i, own) for i, own in enumerate(articles)]
+    wrapper = inferred(*pages)
+    assert [main_text(parse(page), wrapper) for page in pages] == [*map(" ".join, articles)]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_hosts_are_learned_apart(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(extraction, "MAX_BROADCAST_BYTES", broadcast_bytes)
