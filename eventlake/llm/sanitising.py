@@ -3,7 +3,7 @@
 The protected entities are the email addresses, IP addresses, card numbers and phone numbers in the
 corpus. Masking them is not enough if a name or a place that always stands next to one gives it
 away. An entity c holds IC(c) = -log p(c) of information, and a term t reveals
-PMI(c; t) = log p(c | t) / p(c) of it, both estimated from the words around all of its mentions.
+PMI(c; t) = log p(c | t) / p(c) of it, both estimated from the whole texts that mention it.
 A term that reveals too much is generalised to its first letters wherever it occurs, or removed if
 those still reveal too much.
 """
@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.corpus import ROW_KEY, keyed, restored, sieve
 from eventlake.llm.expressions import bind, running, running_sums
-from eventlake.operators.joins import look_up, null_safe_join
+from eventlake.operators.joins import look_up, never_broadcast, null_safe_join
 from eventlake.session import materialize
 
 TERM = "term"
 REMOVED = "[REMOVED]"
 SHORTEST_TERM = 3
 GENERAL_LETTERS = 2
-CONTEXT_CHARS = 80
 
 # Texts are read in passages that end between words, so that placing a term costs a constant.
 PASSAGE = r"(?s).{1,512}+\p{L}*+"
@@ -69,19 +68,19 @@ KINDS = (
 )
 
 
-def sanitise(docs: DataFrame, disclosure: float = 0.9, min_contexts: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     """``docs`` with a sanitised ``text``, and the ``spans`` that were replaced in it.
 
     A span has ``start`` and ``end`` in code points of the original, a ``kind`` and a
     ``replacement``. Spans are sorted by start, then in the order of ``KINDS``. Those of different
     kinds may overlap, and the first one's replacement then stands for all it covers. A null text
     has no spans and stays null. Repeated rows get the same result; see ``disclosing_terms`` for
-    the parameters.
+    ``disclosure``.
 
     Texts of any length are searched whole, no rows give none, and other columns are carried along.
     """
     rows = keyed(docs, has_text=F.col("text").isNotNull())
-    risky = materialize(disclosing_terms(docs, disclosure, min_contexts), "disclosing-terms")
+    risky = materialize(disclosing_terms(docs, disclosure), "disclosing-terms")
     uses = sieve(_terms(rows), risky, [TERM])
     before = F.array_join(F.slice("words", 1, F.col("index")), "")
     start = F.col("offset") + F.col("index") + F.length(before)
@@ -105,34 +104,30 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, min_contexts: int = 2) ->
     return restored(rows, docs, text=F.when(F.col("has_text"), text), spans=spans)
 
 
-def disclosing_terms(docs: DataFrame, disclosure: float = 0.9, min_contexts: int = 2) -> DataFrame:
+def disclosing_terms(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     """Each ``term`` that reveals at least the share ``disclosure`` of some entity's information.
 
     Terms are lower-cased runs of three or more letters, and come with their ``replacement``. A term
-    must stand near the entity in ``min_contexts`` different wordings: one sentence, however often
-    it was copied, is no evidence.
+    counts as beside an entity anywhere in a text that mentions it, so one that occurs in no other
+    text always gives it away. An entity that all texts mention holds no information to reveal.
     """
     rows = keyed(docs)
-    uses = _terms(rows).groupBy(TERM).agg(F.count("*").alias("uses"))
-    forms = uses.select(F.explode(_with_general_form(F.col(TERM))).alias("form"), "uses")
-    forms = materialize(forms.groupBy("form").agg(F.sum("uses").alias("uses")), "term-counts")
+    forms = materialize(_form_counts(rows), "term-counts")
     n_terms = (forms.agg(F.sum("uses")).first()[0] or 0) / 2
 
-    mentions = rows.select(F.inline(_mentions(F.col("text"))))
-    contexts = mentions.groupBy("kind", "entity", "context").agg(F.count("*").alias("copies"))
-    whole_words = rf"(?<=\P{{L}})\p{{L}}{{{SHORTEST_TERM},}}+(?=\P{{L}})"
-    words = F.regexp_extract_all("context", F.lit(whole_words), 0)
-    contexts = materialize(contexts.withColumn("words", words), "entity-contexts")
     entity = ["kind", "entity"]
-    sizes = contexts.groupBy(entity).agg(F.sum(F.size("words") * F.col("copies")).alias("around"))
-    near = contexts.withColumn("word", F.explode("words"))
-    near = near.withColumn("form", F.explode(_with_general_form(F.lower("word"))))
-    pairs = near.groupBy(*entity, "form").agg(
-        F.sum("copies").alias("together"),
-        F.count_distinct(F.xxhash64("context")).alias("contexts"),
-    )
-    pairs = pairs.where(F.col("contexts") >= min_contexts)
-    pairs = look_up(look_up(pairs, sizes, entity, "inner"), forms, "form", "inner")
+    mentions = rows.select("text_hash", F.inline(_mentions(F.col("text"))))
+    mentions = materialize(mentions.select(*entity, "text_hash").distinct(), "mentions")
+    # Entities that stand in the same texts have the same counts, so a list of them is judged once.
+    circles = mentions.groupBy(entity).agg(F.bit_xor("text_hash").alias("circle"))
+    members = look_up(mentions, circles, entity, "inner").select("circle", "text_hash").distinct()
+
+    within = _form_counts(sieve(rows, mentions, ["text_hash"]), "text_hash")
+    pairs = never_broadcast(within).join(members, "text_hash").groupBy("circle", "form")
+    pairs = materialize(pairs.agg(F.sum("uses").alias("together")), "entity-terms")
+    sizes = pairs.groupBy("circle").agg((F.sum("together") / 2).alias("around"))
+    sizes = sizes.where(F.col("around") < n_terms)
+    pairs = look_up(look_up(pairs, sizes, "circle", "inner"), forms, "form", "inner")
 
     information = -F.log(F.least(F.col("around") / max(n_terms, 1), F.lit(1.0)))
     revealed = F.log(F.least(F.col("together") / F.col("uses"), F.lit(1.0))) + information
@@ -146,6 +141,13 @@ def disclosing_terms(docs: DataFrame, disclosure: float = 0.9, min_contexts: int
     return judged.select(TERM, replacement.alias("replacement"))
 
 
+def _form_counts(rows: DataFrame, *by: str) -> DataFrame:
+    """The ``uses`` of each ``form``. A use counts twice: as its term and as its general form."""
+    uses = _terms(rows).groupBy(*by, TERM).agg(F.count("*").alias("uses"))
+    forms = uses.select(*by, F.explode(_with_general_form(F.col(TERM))).alias("form"), "uses")
+    return forms.groupBy(*by, "form").agg(F.sum("uses").alias("uses"))
+
+
 def _with_general_form(term: Column) -> Column:
     return F.array(term, F.concat(F.substring(term, 1, GENERAL_LETTERS), F.lit("*")))
 
@@ -165,29 +167,26 @@ def _terms(rows: DataFrame) -> DataFrame:
 
 
 def _mentions(text: Column) -> Column:
-    """The valid matches of all kinds, each with its place, its entity and the text around it."""
+    """The valid matches of all kinds, each with its place and its entity."""
     return F.concat(*[_mentions_of(text, kind, rank) for rank, kind in enumerate(KINDS)])
 
 
 def _mentions_of(text: Column, kind: Kind, rank: int) -> Column:
-    def described(matches: Column, gaps: Column, passed: Column) -> Column:
+    def described(matches: Column, passed: Column) -> Column:
         def mention(match: Column, i: Column) -> Column:
-            before = F.right(F.concat(F.lit(" "), gaps[i]), F.lit(CONTEXT_CHARS))
-            after = F.left(F.concat(gaps[i + 1], F.lit(" ")), F.lit(CONTEXT_CHARS))
             return F.struct(
                 (passed[i + 1] - F.length(match)).alias("start"),
                 passed[i + 1].alias("end"),
                 F.lit(rank).alias("rank"),
                 F.lit(kind.name).alias("kind"),
                 kind.entity(match).alias("entity"),
-                F.concat_ws(" ", before, after).alias("context"),
             )
 
         return F.filter(F.transform(matches, mention), lambda found: found["entity"].isNotNull())
 
     def placed(matches: Column, gaps: Column) -> Column:
         steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return bind(running_sums(steps), lambda passed: described(matches, gaps, passed))
+        return bind(running_sums(steps), lambda passed: described(matches, passed))
 
     def with_gaps(matches: Column) -> Column:
         found = bind(F.split(text, kind.pattern), lambda gaps: placed(matches, gaps))

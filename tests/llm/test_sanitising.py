@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from eventlake.llm.queries import personal_data
 from eventlake.llm.sanitising import disclosing_terms, sanitise
 from tests.llm.support import (
@@ -75,7 +77,8 @@ def test_entities_are_masked_and_overlapping_ones_only_once(spark):
     texts = [
         "😀 to ann@example.com, or 10.0.0.1!", "pay 4111 1111 1111 1111.", "1.2.3.4@example.org"
     ]
-    assert by_id(sanitise(documents(spark, texts)), "text") == {
+    usual = ["pay as you go"] * 9
+    assert by_id(sanitise(documents(spark, texts + usual)).where("doc_id < 3"), "text") == {
         0: "😀 to [EMAIL], or [IP]!",
         1: "pay [CARD].",
         2: "[EMAIL]",
@@ -91,15 +94,25 @@ def revealing_corpus() -> list[str]:
 def test_terms_that_give_an_entity_away_are_replaced_wherever_they_stand(spark):
     docs = documents(spark, revealing_corpus())
     terms = dict(disclosing_terms(docs).collect())
-    assert terms == {"quillfeather": "qu*", "zygmunt": "[REMOVED]"}
+    only_there = {word for i in range(90, 98) for word in prose(2, i).split()}
+    assert set(terms) == {"quillfeather", "zygmunt", "ann", "example", "com", *only_there}
+    assert (terms["quillfeather"], terms["zygmunt"]) == ("qu*", "[REMOVED]")
     texts = by_id(sanitise(docs), "text")
     assert texts[48] == "Ask qu* about the weather."
     assert "qu* [REMOVED] writes" in texts[40] and texts[40].endswith("[EMAIL]")
     assert texts[0] == revealing_corpus()[0]
 
 
-def test_copies_of_one_sentence_are_no_evidence(spark):
-    texts = [prose(30, seed) for seed in range(20)] + ["Quillfeather is at ann@example.com"] * 9
+@pytest.mark.parametrize(("copies", "gap"), [(1, ""), (9, ""), (1, "the quiet one\n" * 10)])
+def test_a_name_in_one_wording_is_generalised_however_far_from_the_entity(spark, copies, gap):
+    usual = [f"the quiet one {prose(30, seed)}" for seed in range(60)]
+    texts = usual + [f"Quillfeather is {gap}at ann@example.com"] * copies
+    cleaned = by_id(sanitise(documents(spark, texts)), "text")
+    assert cleaned == dict(enumerate(usual + [f"qu* is {gap}at [EMAIL]"] * copies))
+
+
+def test_an_entity_that_every_text_mentions_makes_no_term_revealing(spark):
+    texts = [f"{prose(30, seed)}\nhelp@example.com" for seed in range(5)]
     assert disclosing_terms(documents(spark, texts)).count() == 0
 
 
