@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,18 @@ from eventlake.llm.languages import identify_languages, learn_profiles
 from eventlake.llm.line_chunks import remove_repeated_chunks
 from eventlake.llm.mixing import mix_sources, weights_in_turn
 from eventlake.llm.near_duplicates import Similarity, find_near_duplicates
+from eventlake.llm.periodic_runs import Run, find_periodic_runs, strongest_run
 from eventlake.llm.repeats import remove_repeats
 from eventlake.llm.sanitising import KINDS, TERM, sanitise
 from eventlake.llm.scoring import score_texts
 from eventlake.llm.tiling import flag_contaminated
+from eventlake.llm.token_store import write_tokens
+from eventlake.llm.tokenizing import Vocabulary
+from eventlake.llm.whitening import Grid, fit_whitening, identity_error, whiten
+from eventlake.session import new_folder
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +108,58 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's coordinate on each of the eight leading components, one to a row.
+
+    ``identity_error`` is measured on all of them. ``deviation`` is null where it outgrows a bigint,
+    as it does from a few million vectors on; ``exact_deviation`` has it then too.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, n_components=8, grid=Grid(scale=1024, offset=100_000))
+    whitened = whiten(vectors, model)
+    entries = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "value"))
+    return entries.select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.lit(model.explained).cast("array<double>")[F.col("i")].alias("explained"),
+        F.lit(identity_error(whitened, len(model.explained))).alias("identity_error"),
+        F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token ids, and report each one's place and checksum as read back.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    vocabulary = Vocabulary.from_file(path, END_ID)
+    store = write_tokens(_texts(spark, data_dir), vocabulary, new_folder(spark, "tokens"))
+    stored = store.documents(packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's strongest periodic run, and digests of all runs and of its collapsed text."""
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", *[run[name] for name in Run._fields])
+
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("strongest", strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
