@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from eventlake.llm import rans
 from eventlake.llm.arrays import binary_array, offsets_of, run_offsets, slices
 from eventlake.llm.corpus import ROW_KEY, keyed
-from eventlake.llm.tokenizing import Encoder, Vocabulary
+from eventlake.llm.tokenizing import Vocabulary
 
 BLOCK = pa.schema(
     {
@@ -63,12 +63,12 @@ def write_tokens(
     makes that one longer. No rows give an empty store, and other columns are not stored.
     """
     spark = docs.sparkSession
-    shared, wordwise = spark.sparkContext.broadcast(vocabulary), vocabulary.is_wordwise()
+    shared, new_encoder = spark.sparkContext.broadcast(vocabulary), vocabulary.encoder_class()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives every core a task already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, written = Encoder(shared.value, wordwise), 0
+        encoder, written = new_encoder(shared.value), 0
         for segment in _segments(batches, segment_bytes):
             ids, offsets = encoder.encode(segment["text"])
             yield _blocks(segment, ids, offsets, written, block_tokens)

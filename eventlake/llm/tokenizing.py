@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -18,18 +18,23 @@ from eventlake.llm.arrays import offsets_of
 # The tokenizer's results take a hundred bytes a token, so it gets this many characters at a time.
 CHARACTERS_PER_CALL = 1 << 18
 
-# A tokenizer that keeps only the matches of this pattern drops all white space.
+# A tokenizer that keeps only the matches of this pattern drops all white space, and hands each run
+# of letters to its model as one piece.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
+_WORDWISE_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
-# Normalizers under which no character affects one on the other side of white space.
-_WORDWISE_NORMALIZERS = (
-    *[{"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")],
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Under these normalizers nothing acts across white space, and no plain letter acts on another.
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+]
+
+# A plain word has only Latin, Greek or Cyrillic letters, and then some closing marks.
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x386, 0x482)])))
+CLOSING_MARKS = ".,;:!?"
 
 
 @dataclass(frozen=True)
@@ -44,43 +49,40 @@ class Vocabulary:
         """Read on Spark's driver and sent along, so executors need no copy of the file."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
-    def is_wordwise(self) -> bool:
-        """Whether the definition shows that a text's ids are those of its words, one by one."""
+    def encoder_class(self) -> type[Encoder]:
+        """The faster encoder if the definition shows that it gives the same ids."""
         settings = json.loads(self.definition)
         normalizers = _steps(settings["normalizer"], "normalizers")
-        splitter, *later = _steps(settings["pre_tokenizer"], "pretokenizers") or [None]
-        return (
-            splitter in _WORD_SPLITTERS
-            and all(step["type"] == "ByteLevel" for step in later)
+        added = [token["content"] for token in settings["added_tokens"]]
+        is_wordwise = (
+            _steps(settings["pre_tokenizer"], "pretokenizers") == _WORDWISE_SPLITTERS
             and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-            and all([t["content"]] == t["content"].split() for t in settings["added_tokens"])
+            and all(t.split() == [t] and t.strip(PLAIN_LETTERS + CLOSING_MARKS) for t in added)
             and not settings["model"].get("dropout")
         )
+        return WordwiseEncoder if is_wordwise else Encoder
 
 
 class Encoder:
-    """Encodes whole texts. If it is ``wordwise``, each distinct word of a call is encoded once."""
+    """Encodes each text in one piece."""
 
-    def __init__(self, vocabulary: Vocabulary, wordwise: bool) -> None:
+    def __init__(self, vocabulary: Vocabulary) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id, self._wordwise = vocabulary.end_id, wordwise
+        self._end_id = vocabulary.end_id
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each closed by the end id, and the offsets between them."""
-        if self._wordwise:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            ids = self._ids_of(coded.dictionary.to_pylist()).take(coded.indices)
-            offsets = ids.offsets.to_numpy()[words.offsets.to_numpy()]
-        else:
-            ids = self._ids_of(texts.to_pylist())
-            offsets = ids.offsets.to_numpy()
+        ids = self._ids_of(texts)
+        offsets = ids.offsets.to_numpy()
         closed = np.insert(ids.flatten().to_numpy(), offsets[1:], self._end_id)
         return closed, offsets + np.arange(len(offsets))
 
-    def _ids_of(self, texts: Sequence[str]) -> pa.ListArray:
+    def _ids_of(self, texts: pa.Array) -> pa.ListArray:
+        return self._through_all_stages(texts.to_pylist())
+
+    def _through_all_stages(self, texts: Sequence[str]) -> pa.ListArray:
         calls = offsets_of([len(text) for text in texts])[:-1] // CHARACTERS_PER_CALL
         cuts = [0, *np.flatnonzero(np.diff(calls)) + 1, len(texts)]
         ids, lengths = [], []
@@ -91,5 +93,55 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), np.concatenate(ids))
 
 
+class WordwiseEncoder(Encoder):
+    """Encodes each distinct word of a call once.
+
+    Normalizing and splitting cost more than the model does. For plain words they are done letter by
+    letter, from a table of what the tokenizer's own stages make of each.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__(vocabulary)
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = {c: normalizer.normalize_str(c) if normalizer else c for c in PLAIN_LETTERS}
+        self._letters = "".join(c for c in PLAIN_LETTERS if normal[c].isalpha())
+        self._spelling = {ord(c): splitter.pre_tokenize_str(normal[c])[0][0] for c in self._letters}
+
+    def _ids_of(self, texts: pa.Array) -> pa.ListArray:
+        words = pc.ascii_split_whitespace(texts)
+        return _joined(_once_each(words.flatten(), self._ids_of_words), words.offsets)
+
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        stems, marks = pc.utf8_rtrim(words, CLOSING_MARKS), pc.utf8_ltrim(words, self._letters)
+        is_plain = pc.equal(pc.utf8_ltrim(marks, CLOSING_MARKS), "")
+        halves = [
+            _once_each(pc.if_else(is_plain, stems, ""), self._ids_of_stems),
+            _once_each(pc.if_else(is_plain, marks, words), super()._ids_of),
+        ]
+        in_pairs = pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+        return _joined(in_pairs, 2 * np.arange(len(words) + 1))
+
+    def _ids_of_stems(self, stems: pa.Array) -> pa.ListArray:
+        pieces = [stem.translate(self._spelling) for stem in stems.to_numpy(zero_copy_only=False)]
+        return _once_each(pa.array(pieces, pa.string()), self._through_the_model)
+
+    def _through_the_model(self, pieces: pa.Array) -> pa.ListArray:
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, pieces.to_numpy(zero_copy_only=False)):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.uint32()))
+
+
+def _once_each(strings: pa.Array, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    coded = strings.dictionary_encode()
+    return ids_of(coded.dictionary).take(coded.indices)
+
+
+def _joined(ids: pa.ListArray, offsets: pa.Array | np.ndarray) -> pa.ListArray:
+    """The lists between each two neighbouring ``offsets`` as one."""
+    return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.flatten())
+
+
 def _steps(stage: dict | None, parts: str) -> list[dict]:
     return stage.get(parts, [stage]) if stage else []

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from eventlake.llm import rans
 from eventlake.llm.queries import END_ID, TOKENIZER_FILE, stored_tokens
 from eventlake.llm.token_store import TokenStore, write_tokens
-from eventlake.llm.tokenizing import Encoder, Vocabulary
+from eventlake.llm.tokenizing import PLAIN_LETTERS, Encoder, Vocabulary, WordwiseEncoder
 from tests.llm.support import documents, prose, with_clashing_columns
 
 # Marks that combine, spaces beyond ASCII, letters with two lower cases, and a special token.
@@ -40,8 +40,8 @@ def ids_of(vocabulary):
 
 @pytest.fixture(scope="module")
 def by_words(vocabulary) -> Encoder:
-    assert vocabulary.is_wordwise()
-    return Encoder(vocabulary, wordwise=True)
+    assert vocabulary.encoder_class() is WordwiseEncoder
+    return WordwiseEncoder(vocabulary)
 
 
 @settings(deadline=None, max_examples=40)
@@ -91,6 +91,11 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(by_words, ids_of, tex
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
 
 
+def test_no_plain_letter_changes_beside_any_other(by_words, ids_of):
+    text = " ".join(f"{one}{one.join(PLAIN_LETTERS)}{one}?!" for one in PLAIN_LETTERS)
+    assert by_words.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_the_sample_reads_back_as_it_was_tokenized(spark, sample, sample_docs, ids_of):
     ordered = sorted(sample_docs, key=lambda doc: doc["doc_id"])
     encoded = [ids_of(doc["text"]) for doc in ordered]
@@ -131,7 +136,7 @@ def test_odd_rows_across_parts_segments_and_blocks(spark, out, many_parts, vocab
 
 def test_a_tokenizer_that_reads_spaces_gets_whole_texts(spark, out):
     vocabulary, text = vocabulary_in("byte_bpe_50k.json"), "Two  spaces,\n\tand a tab 日本"
-    assert not vocabulary.is_wordwise()
+    assert vocabulary.encoder_class() is Encoder
     (row,) = write_tokens(documents(spark, [text]), vocabulary, out).documents().collect()
     assert Tokenizer.from_str(vocabulary.definition).decode(row.ids[:-1]) == text
 
