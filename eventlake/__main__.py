@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -33,7 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     takes = inspect.signature(job).parameters
     options = dict(args.set)
     if args.live or args.files_per_batch or args.more_to_come:
-        options["pace"] = Pace(args.live, args.files_per_batch, args.more_to_come)
+        every = timedelta(seconds=args.publish_every)
+        options["pace"] = Pace(args.live, args.files_per_batch, args.more_to_come, every)
     if unknown := sorted(set(options) - set(takes)):
         parser.error(f"{args.job} does not take: {', '.join(unknown)}")
     if "out_dir" in takes:
@@ -70,6 +72,13 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="hold back alerts that later events could change",
     )
+    parser.add_argument(
+        "--publish-every",
+        type=float,
+        default=LIVE.publish_every.total_seconds(),
+        metavar="SECONDS",
+        help="how often a running stream publishes its current rows (default: %(default)s)",
+    )
     parser.add_argument(
         "--set",
         action="append",

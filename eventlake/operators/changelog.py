@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+INSERT, DELETE, RETRACT, UPDATE = "+I", "-D", "-U", "+U"
+
 
 def changelog(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """``(*key, op, *values)`` rows that turn ``before`` into ``after``, each with one row per key.
@@ -29,9 +31,9 @@ def changelog(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFr
         return F.struct(F.lit(op).alias("op"), row.alias("row"))
 
     changes = (
-        F.when(old.isNull(), F.array(change("+I", new)))
-        .when(new.isNull(), F.array(change("-D", old)))
-        .when(old != new, F.array(change("-U", old), change("+U", new)))
+        F.when(old.isNull(), F.array(change(INSERT, new)))
+        .when(new.isNull(), F.array(change(DELETE, old)))
+        .when(old != new, F.array(change(RETRACT, old), change(UPDATE, new)))
     )
     return paired.select(*key, F.inline(changes)).select(*key, "op", "row.*")
 
@@ -57,7 +59,7 @@ def total_changes(rows: DataFrame, key: str, value: str) -> DataFrame:
         n_rows, n_values, total = added + before if before else added
         after = (int(n_rows), int(n_values), float(total))
         state.update(after)
-        changes = [("-U", *before), ("+U", *after)] if before else [("+I", *after)]
+        changes = [(RETRACT, *before), (UPDATE, *after)] if before else [(INSERT, *after)]
         yield pd.DataFrame([(*owner, *change) for change in changes], columns=[key, "op", *columns])
 
     sums = rows.select(key, value).mapInPandas(summed, f"{key} string, {totals}").groupBy(key)

@@ -12,7 +12,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.times import slot_of
@@ -50,6 +50,34 @@ def followed_by(
     return joined.select(*events.columns, *flags)
 
 
+def least_of_followers(
+    events: DataFrame,
+    followers: DataFrame,
+    key: Sequence[str],
+    time: str,
+    within: timedelta,
+    value: str,
+) -> DataFrame:
+    """Add to each event the least ``value`` among its followers; null if it has none.
+
+    No pairs are formed. Moved back by the span, the followers of the next slot reach the events
+    after them, and those of an event's own slot reach the events before them.
+    """
+    in_next_slot = F.col("_ahead") == 1
+    moved = F.when(in_next_slot, F.col(time) - F.lit(within)).otherwise(F.col(time))
+    reaching = _in_both_slots(followers, key, time, within).select(
+        *key, "_slot", "_ahead", moved.alias(time), value
+    )
+    placed = events.withColumn("_slot", slot_of(time, within))
+    both = placed.unionByName(reaching, allowMissingColumns=True)
+    slot = Window.partitionBy(*key, "_slot")
+    least = F.least(
+        F.min(F.when(in_next_slot, F.col(value))).over(slot.orderBy(time)),
+        F.min(F.when(~in_next_slot, F.col(value))).over(slot.orderBy(F.desc(time))),
+    )
+    return both.withColumn(value, least).where("_ahead IS NULL").select(*events.columns, value)
+
+
 def interval_join(
     events: DataFrame,
     followers: DataFrame,

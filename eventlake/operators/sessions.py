@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
 from eventlake.functions.times import micros, slot_of
+from eventlake.sources.schemas import FLAG, LONG, TEXT, struct
 
 
 def sessionize(events: DataFrame, key: str, time: str, gap: timedelta, **sums: Column) -> DataFrame:
@@ -44,47 +45,89 @@ def merge_sessions(sessions: DataFrame, key: str) -> DataFrame:
     return merged.drop("_session")
 
 
-def session_updates(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
-    """The sessions that each micro-batch of a stream changes, however late its events are.
+def session_pieces(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
+    """``(key, start, end, n_events)`` in microseconds, for a stream of events with a text key.
 
-    A session is known by its text ``key`` and its start. One that now starts earlier, or has joined
-    the one before it, comes once more with ``n_events`` 0. Events are summed per slot before the
-    shuffle, and a key's state grows with its sessions, so neither depends on how busy it is.
+    Each task sums its events per slot of the gap's length, so a busy key shuffles few rows.
     """
     length = micros(gap)
-    columns = [key, "start", "end", "n_events"]
-    schema = f"{key} string, start bigint, end bigint, n_events bigint"
 
-    # The functions are local so that executors need no copy of this package.
-    def summed_per_slot(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # The function is local so that executors need no copy of this package.
+    def summed_per_slot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = batch.groupby([key, batch["at"] // length], sort=False)["at"]
-            pieces = slots.agg(start="min", end="max", n_events="size").reset_index(key)
-            yield pieces.assign(end=pieces["end"] + length)
-
-    def update(owner: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        stored = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 3)
-        pieces = np.vstack([stored, *[batch[columns[1:]].to_numpy(np.int64) for batch in batches]])
-        starts, ends, counts = pieces[np.argsort(pieces[:, 0])].T
-        firsts = np.flatnonzero(np.append(True, starts[1:] > np.maximum.accumulate(ends)[:-1]))
-        merged = [
-            starts[firsts], np.maximum.reduceat(ends, firsts), np.add.reduceat(counts, firsts)
-        ]
-        sessions = np.column_stack(merged)
-        state.update((sessions.tobytes(),))
-
-        before, after = ({row[0]: row for row in rows.tolist()} for rows in (stored, sessions))
-        changed = [row for start, row in after.items() if row != before.get(start)]
-        gone = [[start, end, 0] for start, end, _ in before.values() if start not in after]
-        yield pd.DataFrame([(*owner, *row) for row in changed + gone], columns=columns)
-
-    timed = events.select(key, F.unix_micros(time).alias("at")).dropna()
-    updates = (
-        timed.mapInPandas(summed_per_slot, schema)
-        .groupBy(key)
-        .applyInPandasWithState(
-            update, schema, "sessions binary", "update", GroupStateTimeout.NoTimeout
-        )
-    )
+            slots = pa.table(batch).group_by([key, "slot"], use_threads=False)
+            sums = slots.aggregate([("at", "min"), ("at", "max"), ("at", "count")])
+            yield from sums.select([key, "at_min", "at_max", "at_count"]).to_batches()
+
+    timed = events.select(key, slot_of(time, gap).alias("slot"), F.unix_micros(time).alias("at"))
+    schema = f"{key} string, at_min bigint, at_max bigint, at_count bigint"
+    sums = timed.dropna().mapInArrow(summed_per_slot, schema).toDF(key, "start", "end", "n_events")
+    return sums.withColumn("end", F.col("end") + length)
+
+
+def ending_sessions(pieces: DataFrame, by: str, gap: timedelta, grace: timedelta) -> DataFrame:
+    """The sessions of watermarked ``session_pieces``, each when it has been over for ``grace``.
+
+    A key's open pieces are a map by slot, so new events read and write one entry. Its one timer
+    fuses the pieces, emits and forgets the sessions that are over, and is set to the next end.
+    ``is_late`` marks a session that may touch one emitted before. A row in which that is null is no
+    session: it tells when a piece that has just come will end.
+    """
+    length, patience = micros(gap), micros(grace)
+    number, piece = struct(value=LONG), struct(start=LONG, end=LONG, n_events=LONG, is_late=FLAG)
+    outcome = Row(by, *piece.names)
+
+    def fused(one: tuple, other: tuple) -> tuple:
+        starts, ends, counts, flags = zip(one, other)
+        return min(starts), max(ends), sum(counts), any(flags)
+
+    # The class is local so that executors need no copy of this package.
+    class OpenSessions(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.handle = handle
+            self.pieces = handle.getMapState("pieces", number, piece)
+            self.alarm = handle.getValueState("alarm", number)
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+            over_before, new = timerValues.getCurrentWatermarkInMs() * 1000 - patience, {}
+            for row in rows:
+                own = (row.start, row.end, row.n_events, row.start < over_before)
+                slot = (row.end // length,)
+                new[slot] = fused(new[slot], own) if slot in new else own
+            alarm = self.alarm.get()
+            for slot, own in new.items():
+                stored = alarm and self.pieces.getValue(slot)
+                self.pieces.updateValue(slot, fused(stored, own) if stored else own)
+            ends = [end for _, end, *_ in new.values()]
+            self.ring_after(min(ends), alarm)
+            yield outcome(*key, max(ends), max(ends), 0, None)
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+            over_before = timerValues.getCurrentWatermarkInMs() * 1000 - patience
+            sessions = []
+            for own in sorted(tuple(own) for _, own in self.pieces.iterator()):
+                touches = sessions and own[0] <= sessions[-1][1]
+                sessions.append(fused(sessions.pop(), own) if touches else own)
+            self.pieces.clear()
+            still_open = [session for session in sessions if session[1] >= over_before]
+            for session in still_open:
+                self.pieces.updateValue((session[1] // length,), session)
+            if still_open:
+                self.ring_after(still_open[0][1], None)
+            else:
+                self.alarm.clear()
+            return iter([outcome(*key, *own) for own in sessions if own[1] < over_before])
+
+        def ring_after(self, end: int, alarm: tuple | None) -> None:
+            at = max((end + patience) // 1000 + 1, 1)
+            if alarm and alarm[0] <= at:
+                return
+            if alarm:
+                self.handle.deleteTimer(alarm[0])
+            self.handle.registerTimer(at)
+            self.alarm.update((at,))
+
+    schema = StructType([*struct(**{by: TEXT}), *piece])
+    ended = pieces.groupBy(by).transformWithState(OpenSessions(), schema, "append", "eventtime")
     bounds = [F.timestamp_micros(bound).alias(f"session_{bound}") for bound in ("start", "end")]
-    return updates.select(key, *bounds, "n_events")
+    return ended.select(by, *bounds, "n_events", "is_late")

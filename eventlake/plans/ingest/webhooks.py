@@ -18,15 +18,10 @@ from eventlake.plans.ingest.signing import WEBHOOK, SigningKeys, callback_payloa
 from eventlake.session import cached, concurrently, union_all
 from eventlake.sources.files import Files
 from eventlake.sources.lake import Lake
+from eventlake.sources.layout import by_day
 from eventlake.sources.schemas import ADDED_FIELDS, EVENT_TABLES, LINEAGE, RECORD_KEY
-from eventlake.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    await_all,
-    for_each_batch,
-    keep_updates,
-    to_folder,
-)
+from eventlake.streaming.current import CurrentRows, keep_updates
+from eventlake.streaming.runner import CATCH_UP, Pace, await_all, for_each_batch, to_folder
 
 TOPICS_FOLDER = "topics/marketing"
 DEAD_LETTER_TOPIC = "dead_letter"
@@ -85,7 +80,8 @@ def stream_dedup_deliveries(
         "n_deliveries",
         "has_conflict",
     )
-    return keep_updates(lake, "validated/deduplicated_events", events, RECORD_KEY, pace)
+    name, days = "validated/deduplicated_events", by_day("event_timestamp")
+    return keep_updates(CurrentRows(lake, name, RECORD_KEY, days), events, pace)
 
 
 def ingest_webhooks(

@@ -12,8 +12,9 @@ from eventlake.functions.times import instant
 from eventlake.plans.gold.events import EVENT_KEY, all_events, is_engagement, is_type, of_leads
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import EVENT_TABLES
+from eventlake.streaming.current import CurrentRows, keep_updates
 from eventlake.streaming.restating import Step
-from eventlake.streaming.runner import CATCH_UP, Pace, keep_updates
+from eventlake.streaming.runner import CATCH_UP, Pace
 
 
 @dataclass(frozen=True)
@@ -98,4 +99,4 @@ def keep_lead_totals(
     store keeps the keys of all counted events, beside the totals.
     """
     changed = lead_totals(countable(events).dropDuplicates(list(EVENT_KEY)), totals)
-    return keep_updates(lake, f"marts/{name}", finish(changed), ["lead_id"], pace)
+    return keep_updates(CurrentRows(lake, f"marts/{name}", ["lead_id"]), finish(changed), pace)

@@ -74,7 +74,8 @@ def _scoreboard(decoded: Lake, results: dict[str, DataFrame]) -> DataFrame:
     # An alert stands for all copies of its view, and each of those counts here.
     views = metrics.product_views(decoded.read("pageviews"))
     same_view = [*SHOPPER_AND_PRODUCT, "event_time"]
-    unconverted = null_safe_join(views, results["alerts"].select(same_view), same_view, "left_semi")
+    alerts = results["alerts"].withColumnRenamed("viewed_at", "event_time").select(same_view)
+    unconverted = null_safe_join(views, alerts, same_view, "left_semi")
     one = F.lit(1).cast("bigint")
     parts = [
         *[by_hour(decoded.read(topic.table), "event_time") for topic in TOPICS],

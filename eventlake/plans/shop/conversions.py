@@ -1,36 +1,28 @@
 """Conversions and abandonment across two streams, exact however late an event arrives.
 
-The events wait for their partners in Spark's state store, keyed by shopper, product and a slot of
-ten minutes. A micro-batch touches only the keys of its own events. No watermark evicts them, since
-late events must count; ``watermarked`` has the forms whose state is bounded.
+Events wait for their partners in Spark's state store for about an hour, so the state does not grow
+with the history. Rows that are later than that are settled against the stored hours they touch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import slot_of
+from eventlake.operators.deadlines import Deadline
 from eventlake.plans.shop import metrics
 from eventlake.plans.shop.metrics import CONVERSION_SPAN, SHOPPER_AND_PRODUCT, STREAM_SPREAD
-from eventlake.session import union_all
 from eventlake.sources.lake import Lake
-from eventlake.streaming.runner import (
-    ALLOWED_LATENESS,
-    CATCH_UP,
-    Pace,
-    await_all,
-    keep_updates,
-    state_partitions,
-    to_folder,
-)
+from eventlake.streaming.alerts import keep_standing_alerts, log_alerts
+from eventlake.streaming.pairs import Pairing, keep_pairs
+from eventlake.streaming.runner import ALLOWED_LATENESS, CATCH_UP, Pace
 
-# The roles of events in an alert: one waits for another to settle it. Others only move time on.
-WAITS, SETTLES = "waits", "settles"
+ALERT_TOPIC = "topics/abandonment_alerts"
 
-_CELL = (*SHOPPER_AND_PRODUCT, "slot")
+CART_DEADLINE = Deadline(SHOPPER_AND_PRODUCT, "added_at", CONVERSION_SPAN, ALLOWED_LATENESS)
+VIEW_DEADLINE = replace(CART_DEADLINE, time="viewed_at", details=["category"])
 
 
 def stream_cart_conversion(
@@ -50,7 +42,8 @@ def stream_views_without_order(
 ) -> DataFrame:
     """Alert on product views that no order, of any status, follows within ten minutes.
 
-    The alert table holds every such view. Returns its distinct users, products and categories.
+    A view enters the alert table once both streams have passed its ten minutes, and leaves it if
+    a late order still turns up. Returns the table's distinct users, products and categories.
     """
     alerts = keep_unconverted_views(Lake(spark, data_dir, out_dir), pace)
     return alerts.select(*SHOPPER_AND_PRODUCT, "category").distinct()
@@ -62,101 +55,65 @@ def stream_abandoned_carts(
     """Alert on cart adds that neither a placed order nor a removal follows within ten minutes."""
     lake = Lake(spark, data_dir, out_dir)
     action = F.col("action")
-    cart_role = F.when((action == "add") & _has_ids(), WAITS).when(action == "remove", SETTLES)
-    order_role = F.when(F.col("status") == "placed", SETTLES)
-    inputs = {
-        "cart": _with_role(lake.stream("cart_events", **pace.options), cart_role),
-        "orders": _with_role(lake.stream("shop_orders", **pace.options), order_role),
+    is_add = (action == "add") & CART_DEADLINE.has_key()
+    roles = {
+        "cart_events": F.when(is_add, True).when(action == "remove", False),
+        "shop_orders": F.when(F.col("status") == "placed", False),
     }
-    return _keep_alerts(lake, "abandoned_carts", inputs, pace).select(
-        *SHOPPER_AND_PRODUCT,
-        F.col("event_time").alias("added_at"),
-        (F.col("event_time") + F.lit(CONVERSION_SPAN)).alias("abandoned_at"),
-    )
+    inputs = [
+        _with_role(lake.stream(table, **pace.options), CART_DEADLINE, waits)
+        for table, waits in roles.items()
+    ]
+    alerts = keep_standing_alerts(lake, "shop/abandoned_carts", inputs, CART_DEADLINE, pace)
+    abandoned_at = F.col("added_at") + F.lit(CONVERSION_SPAN)
+    return alerts.select(*CART_DEADLINE.event, abandoned_at.alias("abandoned_at"))
+
+
+def send_abandonment_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Feed email and push systems a log of abandoned product views that is only ever appended to.
+
+    The clock is ``received_at``, in whose order both inputs must come. A view falls due ten minutes
+    and five seconds after it happened, or on arrival if that is later. Unless its order was received
+    by then it is sent as ``+I``, and as ``-D`` when the order comes after all, however late.
+    Returns the messages as they are stored.
+    """
+    lake = Lake(spark, data_dir, out_dir)
+    inputs = _views_and_orders(lake, pace, "received_at")
+    return log_alerts(lake, ALERT_TOPIC, inputs, VIEW_DEADLINE, pace, arrival="received_at").read()
 
 
 def keep_conversions(lake: Lake, pace: Pace) -> DataFrame:
     """The pairs of adds and orders, with ``added_at`` and ``ordered_at``."""
     adds = metrics.cart_adds(lake.stream("cart_events", **pace.options))
     orders = lake.stream("shop_orders", **pace.options)
-    pairs = metrics.conversion_pairs(adds, orders, spread=STREAM_SPREAD)
-    folder = lake.path("shop/cart_conversion")
-    with state_partitions(lake.spark):
-        query = to_folder(pairs, folder, lake.checkpoint("cart_conversion"), pace)
-    await_all([query])
-    return lake.spark.read.schema(pairs.schema).parquet(folder)
+    pairs = keep_pairs(
+        lake,
+        "shop/cart_conversion",
+        adds.select(*SHOPPER_AND_PRODUCT, "event_time"),
+        orders.select(*SHOPPER_AND_PRODUCT, "event_time", "amount"),
+        Pairing(SHOPPER_AND_PRODUCT, "event_time", CONVERSION_SPAN, STREAM_SPREAD),
+        pace,
+    )
+    return pairs.withColumnsRenamed({"event_time": "added_at", "followed_at": "ordered_at"})
 
 
 def keep_unconverted_views(lake: Lake, pace: Pace) -> DataFrame:
     """The distinct product views that waited out their span without an order."""
-    view_role = F.when(F.col("page_type") == "product", WAITS)
-    inputs = {
-        "views": _with_role(lake.stream("pageviews", **pace.options), view_role, "category"),
-        "orders": _with_role(lake.stream("shop_orders", **pace.options), F.lit(SETTLES)),
-    }
-    return _keep_alerts(lake, "views_without_order", inputs, pace, "category")
-
+    inputs = _views_and_orders(lake, pace)
+    return keep_standing_alerts(lake, "shop/views_without_order", inputs, VIEW_DEADLINE, pace)
 
-def alerts_in(cells: DataFrame, input_is_complete: bool = False) -> DataFrame:
-    """The alerts in an alert table, as ``Lake.output`` returns it.
 
-    An alert is raised once all inputs have moved past the end of its span, or have ended. It is
-    withdrawn if a settling event still turns up later than that.
-    """
-    alerts = cells.select(*SHOPPER_AND_PRODUCT, F.inline("unsettled"))
-    if not input_is_complete:
-        span_end = F.col("event_time") + F.lit(CONVERSION_SPAN)
-        for name in cells.schema["newest"].dataType.names:
-            newest = cells.agg(F.max(F.col("newest")[name])).scalar()
-            alerts = alerts.where(span_end < newest - F.lit(ALLOWED_LATENESS))
-    return alerts
+def _views_and_orders(lake: Lake, pace: Pace, *kept: str) -> list[DataFrame]:
+    views, orders = (lake.stream(table, **pace.options) for table in ("pageviews", "shop_orders"))
+    waits = F.when(F.col("page_type") == "product", True)
+    return [
+        _with_role(views, VIEW_DEADLINE, waits, "category", *kept),
+        _with_role(orders, VIEW_DEADLINE, F.lit(False), *kept),
+    ]
 
 
-def _has_ids() -> Column:
-    return F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
-
-
-def _with_role(events: DataFrame, role: Column, *kept: str) -> DataFrame:
-    return events.select(*SHOPPER_AND_PRODUCT, "event_time", *kept, role.alias("role"))
-
-
-def _keep_alerts(
-    lake: Lake, name: str, inputs: Mapping[str, DataFrame], pace: Pace, *kept: str
-) -> DataFrame:
-    """Keep, per shopper, product and slot, the waiting events that nothing has settled.
-
-    An event is settled by the last settler in its own slot or the first in the next, so a cell
-    holds those two times and its distinct waiting events, and no pairs are formed.
-    """
-    events = union_all(rows.withColumn("input", F.lit(label)) for label, rows in inputs.items())
-    at, waits = F.col("event_time"), F.col("role") == WAITS
-    settles = (F.col("role") == SETTLES) & _has_ids()
-    slots_ahead = F.explode(F.when(settles, F.lit([0, 1])).otherwise(F.lit([0])))
-    events = events.dropna(subset="event_time").withColumn("ahead", slots_ahead)
-
-    # Events without ids never meet, so they need not share a cell. Those without a role all do.
-    slot = F.when(
-        _has_ids(), slot_of(at, CONVERSION_SPAN) - F.col("ahead")
-    ).otherwise(F.unix_micros(at))
-    cell = zip(_CELL, [*map(F.col, SHOPPER_AND_PRODUCT), slot], strict=True)
-    key = [F.when(waits | settles, part).alias(label) for label, part in cell]
-    cells = events.groupBy(key).agg(
-        F.collect_set(F.when(waits, F.struct("event_time", *kept))).alias("waiting"),
-        F.max(F.when(settles & (F.col("ahead") == 0), at)).alias("last_own"),
-        F.min(F.when(settles & (F.col("ahead") == 1), at)).alias("first_next"),
-        F.struct(
-            *[F.max(F.when(F.col("input") == i, at)).alias(i) for i in inputs]
-        ).alias("newest"),
-    )
-
-    def is_unsettled(event: Column) -> Column:
-        time = event["event_time"]
-        is_followed = (
-            (F.col("last_own") >= time) | (F.col("first_next") <= time + F.lit(CONVERSION_SPAN))
-        )
-        return ~is_followed.eqNullSafe(True)
-
-    judged = cells.select(*_CELL, F.filter("waiting", is_unsettled).alias("unsettled"), "newest")
-    return alerts_in(
-        keep_updates(lake, f"shop/{name}", judged, _CELL, pace), pace.input_is_complete
-    )
+def _with_role(events: DataFrame, deadline: Deadline, waits: Column, *kept: str) -> DataFrame:
+    time = F.col("event_time").alias(deadline.time)
+    return events.select(*deadline.key, time, waits.alias("waits"), *kept)

@@ -7,18 +7,13 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.money import from_cents, to_cents
 from eventlake.operators.changelog import total_changes
-from eventlake.operators.sessions import session_updates
 from eventlake.plans.shop import metrics
 from eventlake.plans.shop.metrics import SESSION_GAP
 from eventlake.plans.shop.topics import ORDERS, decode_topic
-from eventlake.sources.lake import WITHDRAWN, Lake
-from eventlake.streaming.runner import (
-    ALLOWED_LATENESS,
-    CATCH_UP,
-    Pace,
-    keep_updates,
-    write_each_result,
-)
+from eventlake.sources.lake import Lake
+from eventlake.streaming.current import CurrentRows, keep_updates
+from eventlake.streaming.runner import CATCH_UP, Pace, write_each_result
+from eventlake.streaming.sessions import keep_sessions
 
 
 def stream_lifetime_spend(
@@ -78,24 +73,15 @@ def stream_spend_changelog(
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each user's browsing sessions, and return those after which five minutes were idle.
+    """Write each user's browsing sessions once five minutes after them were idle.
 
-    A late view extends its session or bridges two. Each user's sessions live in the state store,
-    and a batch writes only those that it changes.
+    A view that comes later still extends its session, or bridges two.
     """
     lake = Lake(spark, data_dir, out_dir)
-    views = lake.stream("pageviews", **pace.options)
-    updates = session_updates(views, "user_id", "event_time", SESSION_GAP)
-    updates = updates.withColumn(WITHDRAWN, F.col("n_events") == 0)
-    sessions = keep_updates(lake, "shop/user_sessions", updates, ["user_id", "session_start"], pace)
-    return sessions if pace.input_is_complete else ended_sessions(sessions)
-
-
-def ended_sessions(sessions: DataFrame) -> DataFrame:
-    """The sessions that no view which is on time can extend any more."""
-    newest_view = sessions.agg(F.max("session_end") - F.lit(SESSION_GAP)).scalar()
-    return sessions.where(F.col("session_end") < newest_view - F.lit(ALLOWED_LATENESS))
+    views, name = lake.stream("pageviews", **pace.options), "shop/user_sessions"
+    return keep_sessions(lake, name, views, "user_id", "event_time", SESSION_GAP, pace)
 
 
 def _keep_lifetime_spend(lake: Lake, name: str, orders: DataFrame, pace: Pace) -> DataFrame:
-    return keep_updates(lake, f"shop/{name}", metrics.lifetime_spend(orders), ["user_id"], pace)
+    users = CurrentRows(lake, f"shop/{name}", ["user_id"])
+    return keep_updates(users, metrics.lifetime_spend(orders), pace)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from eventlake.plans.shop import metrics
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_hour
+from eventlake.streaming.current import CurrentRows, keep_updates
 from eventlake.streaming.restating import Step, fold, merged_by, read_for, restate, stale_periods
-from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, keep_updates
+from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch
 
 # A sliding window that starts in one hour may reach into the next.
 SLIDING_REACH = 1
@@ -84,7 +85,7 @@ def stream_unique_buyers(
     """Keep the exact number of buyers, and the revenue, of every hour."""
     lake = Lake(spark, data_dir, out_dir)
     hours = metrics.running_buyers(_placed_orders(lake, pace, "user_id", "amount"))
-    return keep_updates(lake, "shop/unique_buyers", hours, ["window_start"], pace)
+    return keep_updates(CurrentRows(lake, "shop/unique_buyers", ["window_start"]), hours, pace)
 
 
 def stream_approx_buyers(

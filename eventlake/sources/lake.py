@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from eventlake.operators.snapshots import newest
 from eventlake.session import configure, new_folder
 from eventlake.sources.bronze import Bronze
 from eventlake.sources.files import Files
@@ -31,8 +30,8 @@ PUBLISHED_WITH = {
     "state/lead_status_history": "gold/lead_status_history",
 }
 
-# In a table of updates: the micro-batch that wrote a row, and whether it withdraws its key.
-BATCH, WITHDRAWN = "_batch", "_withdrawn"
+# So does a table in one of these namespaces with the table that the rest of its name stands for.
+COMPANIONS = ("journals", "deltas", "quarantine", "deliveries", "syncs")
 
 
 class Lake:
@@ -96,19 +95,8 @@ class Lake:
         return self.table(name).overwrite(rows).read()
 
     def output(self, name: str) -> DataFrame:
-        """The current rows of any table that a job has published, such as ``gold/leads``.
-
-        Of a table to which a stream appends its updates, these are the last row of every key.
-        """
-        table = self.table(name)
-        rows, key = table.read(), table.bookmark("updates_of")
-        if key is None:
-            return rows
-        if table.version.number > 1:
-            rows = newest(rows, key, [BATCH])
-        if WITHDRAWN in rows.columns:
-            rows = rows.where(f"NOT {WITHDRAWN}")
-        return rows.drop(BATCH, WITHDRAWN)
+        """The rows of any table that a job has published, such as ``gold/leads``."""
+        return self.table(name).read()
 
     def checkpoint(self, job: str) -> str:
         return self.path(f"checkpoints/{job}")
@@ -117,7 +105,9 @@ class Lake:
         return f"{self.out_dir}/{name}"
 
     def _pointer(self, name: str) -> str:
-        return self.path(PUBLISHED_WITH.get(name, name))
+        namespace, _, rest = name.partition("/")
+        owner = rest if namespace in COMPANIONS else name
+        return self.path(PUBLISHED_WITH.get(owner, owner))
 
     def _input(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

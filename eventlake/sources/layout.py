@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import timedelta
@@ -62,6 +63,16 @@ class Periods(Layout):
         time = F.col(self.column)
         return (time >= start) & (time < end) & self.number().isin(sorted(periods))
 
+    def around(
+        self,
+        periods: Collection[int],
+        back: timedelta = timedelta(),
+        ahead: timedelta = timedelta(),
+    ) -> set[int]:
+        """``periods``, and those that a time in them reaches by going so far back or ahead."""
+        steps = range(-math.ceil(back / self.length), math.ceil(ahead / self.length) + 1)
+        return {period + step for period in periods for step in steps}
+
     def containing(self, time: str) -> int:
         """The period of a UTC time such as ``2025-03-14 19:30``."""
         return int(np.datetime64(time, "us").astype(int)) // micros(self.length)
@@ -84,6 +95,25 @@ class Periods(Layout):
         return day * 24 + int(hour[0]) if hour else day
 
 
+@dataclass(frozen=True)
+class Numbered(Layout):
+    """A partition for each value of an integer column."""
+
+    column: str
+
+    def number(self) -> Column:
+        return F.col(self.column)
+
+    def folder_columns(self) -> dict[str, Column]:
+        return {"number": self.number()}
+
+    def folder_of(self, partition: int) -> str:
+        return f"number={partition}"
+
+    def of_folder(self, folder: str) -> int:
+        return int(folder.removeprefix("number="))
+
+
 @dataclass(frozen=True)
 class Buckets(Layout):
     key: tuple[str, ...]

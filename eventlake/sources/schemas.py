@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -20,6 +21,7 @@ INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
 TIME = TimestampType()
+FLAG = BooleanType()
 
 # Rows of one Bronze table that agree in these columns are copies of each other.
 RECORD_KEY = ("source_id", "event_timestamp")

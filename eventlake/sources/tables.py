@@ -31,10 +31,12 @@ from eventlake.sources.layout import Buckets, Layout, Whole
 class Version:
     """What a pointer says of a table. Number 0 stands for a table that was never written.
 
-    Writes before ``first`` were overwritten. ``touched`` names the partitions of this write alone.
+    Writes before ``first`` were overwritten. ``touched`` names the partitions of this write alone,
+    and ``previous`` is the number of the write before it.
     """
 
     number: int = 0
+    previous: int = 0
     first: int = 0
     appends: bool = False
     levels: int = 0
@@ -85,7 +87,7 @@ class Table:
         self._pointers = f"{pointer or path}/_published"
         self._files = Files(spark, path)
         self._last_pointer = self._find_last_pointer()
-        self.version = self._version_in(self._last_pointer)
+        self.version = Version(**self._entries(self._last_pointer).get(self._name, {}))
         self._move_into_place()
 
     @property
@@ -95,11 +97,30 @@ class Table:
     def bookmark(self, name: str, default=None):
         return self.version.bookmarks.get(name, default)
 
+    def raised(self, name: str, *values: int | None) -> dict[str, int]:
+        """A bookmark that only grows: the greatest of its stored value and ``values``, if any."""
+        known = [value for value in (self.bookmark(name), *values) if value is not None]
+        return {name: max(known)} if known else {}
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Other partitions are not even listed."""
+        return self.scan(self.folders(partitions))
+
+    def folders(self, partitions: Collection[int] | None = None) -> list[str]:
         writes = self._writes(partitions)
         current = writes if self.version.appends else dict(writes).items()
-        return self.scan([self._folder(*write) for write in current])
+        return [self._folder(*write) for write in current]
+
+    def list_folders(self) -> None:
+        """Name this version's folders in ``_versions/<number>.txt``, for outside readers."""
+        listing = f"{self.path}/_versions/{self.version.number:08d}.txt"
+        if self.exists and not self._files.exists(listing):
+            lines = [folder.removeprefix(f"{self.path}/") + "\n" for folder in self.folders()]
+            self._files.create_text(listing, "".join(lines))
+
+    def all_versions(self) -> DataFrame:
+        """The rows of every version of a table that is written whole each time."""
+        return self.scan([self._folder(*write) for write in self._stored_writes()])
 
     def appended_since(self, number: int) -> DataFrame:
         """The rows that were appended after version ``number``."""
@@ -152,6 +173,7 @@ class Table:
         versions = {
             draft.table: Version(
                 number=number,
+                previous=draft.table.version.number,
                 first=number if draft.overwrites else draft.table.version.first,
                 appends=draft.appends,
                 levels=len(draft.table.layout.folder_columns()),
@@ -196,22 +218,25 @@ class Table:
         version = self.version
         if not version.levels and not version.appends:
             return [("", version.number)]
+        return [write for write in self._stored_writes(partitions) if write[1] >= version.first]
+
+    def _writes_since(self, number: int) -> list[tuple[str, int]]:
+        """A reader that lacks only the last write finds it in the pointer, without any listing."""
+        version = self.version
+        if number < version.previous:
+            return [write for write in self._stored_writes() if write[1] > number]
+        return [(name, version.number) for name in version.touched if number < version.number]
+
+    def _stored_writes(self, partitions: Collection[int] | None = None) -> list[tuple[str, int]]:
         if partitions is None:
-            patterns = ["*=*/" * version.levels]
+            patterns = ["*=*/" * self.version.levels]
         else:
             patterns = [f"{self.layout.folder_of(partition)}/" for partition in partitions]
         found = [
             name for some in patterns for name in self._files.matches(self.path, f"{some}write=*")
         ]
         writes = [(name.rpartition("/")[0], int(name.rpartition("=")[2])) for name in found]
-        return sorted(write for write in writes if version.first <= write[1] <= version.number)
-
-    def _writes_since(self, number: int) -> list[tuple[str, int]]:
-        later = map(self._version_in, range(number + 1, self.version.number + 1))
-        return sorted({(name, v.number) for v in later if v.number > number for name in v.touched})
-
-    def _version_in(self, pointer: int) -> Version:
-        return Version(**self._entries(pointer).get(self._name, {}))
+        return sorted(write for write in writes if write[1] <= self.version.number)
 
     def _entries(self, pointer: int) -> dict[str, dict]:
         return json.loads(self._files.read_text(self._pointer(pointer))) if pointer else {}

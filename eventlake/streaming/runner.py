@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import threading
+import time
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlake.session import concurrently, is_single_machine, no_rows
+from eventlake.session import concurrently, is_single_machine, no_rows, with_settings
 from eventlake.sources.files import Files
-from eventlake.sources.lake import BATCH, Lake
 from eventlake.sources.tables import Table
 
 T = TypeVar("T")
@@ -24,6 +24,9 @@ Handler = Callable[[DataFrame, int], None]
 # An event that arrives at most this far behind the newest one is on time.
 ALLOWED_LATENESS = timedelta(seconds=5)
 
+# A query copies the session's settings as it starts, so none may start under those of another.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -32,11 +35,13 @@ class Pace:
     By default it reads what is there and returns. With an ``interval`` it runs until stopped.
     ``more_to_come`` tells a job that returns not to take the end of its input for the end of
     time, so that it holds back the alerts and sessions that later events could still change.
+    While a job runs, it publishes its table of current rows once per ``publish_every``.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
     more_to_come: bool = False
+    publish_every: timedelta = timedelta(minutes=1)
 
     @property
     def input_is_complete(self) -> bool:
@@ -47,9 +52,12 @@ class Pace:
         """Options for the file source."""
         return {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
 
-    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    def start(
+        self, writer: DataStreamWriter, checkpoint: str, settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        with _STARTING, with_settings(writer._spark, settings or {}):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 CATCH_UP = Pace()
@@ -79,24 +87,6 @@ def for_each_batch(
     _create_tables_if_idle(stream, handle, checkpoint)
 
 
-def keep_updates(
-    lake: Lake, name: str, results: DataFrame, key: Sequence[str], pace: Pace
-) -> DataFrame:
-    """Run a stateful query, append the rows that each batch changes, and return the current ones.
-
-    The running values live in Spark's state store, so a batch reads no stored result and writes
-    only its own keys. Without a watermark no event is too late, and no key is ever forgotten.
-    """
-    table = lake.table(name)
-
-    def append(rows: DataFrame, batch: int) -> None:
-        stamped = rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
-        table.append(stamped, batch=batch, updates_of=list(key))
-
-    write_each_result(results, "update", table, append, lake.checkpoint(name), pace)
-    return lake.output(name)
-
-
 def write_each_result(
     results: DataFrame,
     output_mode: str,
@@ -104,8 +94,20 @@ def write_each_result(
     write: Callable[..., object],
     checkpoint: str,
     pace: Pace,
-) -> None:
-    """Fill ``table`` by one ``write(rows, batch=...)`` per micro-batch of a stateful query."""
+    publish: Callable[[], object] | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Fill ``table`` by one ``write(rows, batch=...)`` per micro-batch of a stateful query.
+
+    ``publish`` is called at the pace's interval beside the query, so it delays no batch.
+    """
+    published_at = time.monotonic()
+
+    def publish_if_due() -> None:
+        nonlocal published_at
+        if publish and time.monotonic() - published_at >= pace.publish_every.total_seconds():
+            published_at = time.monotonic()
+            publish()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_applied(table, batch_id):
@@ -116,9 +118,10 @@ def write_each_result(
 
     with state_partitions(results.sparkSession):
         writer = results.writeStream.outputMode(output_mode).foreachBatch(handle)
-        query = pace.start(writer, checkpoint)
-    await_all([query])
+        query = pace.start(writer, checkpoint, settings)
+    await_all([query], publish_if_due)
     _create_tables_if_idle(results, handle, checkpoint)
+    return query
 
 
 def is_applied(table: Table, batch_id: int) -> bool:
@@ -132,11 +135,14 @@ def is_applied(table: Table, batch_id: int) -> bool:
     return batch_id == last
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
+def await_all(
+    queries: Sequence[StreamingQuery], meanwhile: Callable[[], None] = lambda: None
+) -> None:
     """Wait for the queries to end. If one fails, stop the others and raise."""
     try:
         waiting = list(queries)
         while waiting:
+            meanwhile()
             waiting = [query for query in waiting if not query.awaitTermination(1)]
     finally:
         for query in queries:
@@ -163,21 +169,20 @@ def run_together(
         return concurrently(spark, [partial(guarded, call) for call in calls])[:-1]
 
 
-@contextmanager
-def state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Start a stateful query in this block. On one machine it gets at most a partition per core.
+def state_partition_count(spark: SparkSession) -> int:
+    """The partitions of a new stateful query. On one machine it gets at most one per core.
 
     Each partition has a state store to open and commit in every batch, and adaptive execution
     cannot merge them. On a cluster, ``spark.sql.shuffle.partitions`` applies as it is.
     """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    if is_single_machine(spark):
-        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return min(configured, cores) if is_single_machine(spark) else configured
+
+
+def state_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Start a stateful query in this block, so that it gets ``state_partition_count``."""
+    return with_settings(spark, {"spark.sql.shuffle.partitions": str(state_partition_count(spark))})
 
 
 def _create_tables_if_idle(stream: DataFrame, handle: Handler, checkpoint: str) -> None:
