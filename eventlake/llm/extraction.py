@@ -6,21 +6,44 @@ into one wrapper per host, those are folded in two more steps, and no page is sh
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventlake.llm.corpus import carried, restored
 from eventlake.llm.main_text import main_text
-from eventlake.llm.markup import parse
-from eventlake.llm.wrappers import Node, align, dumps, expression, loads, wrapper_of
+from eventlake.llm.markup import Text, parse, walk
+from eventlake.llm.wrappers import (
+    FEWEST_REPEATS,
+    Node,
+    align,
+    article_mark,
+    checksum,
+    dumps,
+    expression,
+    loads,
+    wrapper_of,
+)
+from eventlake.operators.joins import look_up
 from eventlake.session import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-WRAPPERS = "host string, wrapper string"
+
+# A row has either a wrapper, or the mark of one page's article and the checksums of its texts.
+FINDINGS = pa.schema(
+    {
+        "host": pa.string(),
+        "wrapper": pa.string(),
+        "article": pa.int64(),
+        "texts": pa.list_(pa.int64()),
+    }
+)
+
+TEMPLATE_SHARE = 0.5
 
 HOSTS_IN_MEMORY = 2000
 MERGE_FAN = 16
@@ -30,21 +53,24 @@ MAX_BROADCAST_BYTES = 16 << 20
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per ``host``, the ``wrapper`` that all its pages match, and the same as an ``expression``.
 
-    Pages whose url is null or names no host belong to no site and are left out.
+    ``template`` has the checksums of the texts that half of the host's different articles come
+    with. Pages whose url is null or names no host belong to no site and are left out.
     """
     sited = _with_host(pages).where("host != ''").select("host", "html")
-    partial = sited.mapInArrow(_folding(lambda html: wrapper_of(parse(html))), WRAPPERS)
+    found = materialize(sited.mapInArrow(_read_pages, from_arrow_schema(FINDINGS)), "page-findings")
+    partial = found.select("host", "wrapper").dropna()
     # A host with pages in every task is merged by several tasks first.
     turn = F.pmod(F.xxhash64("wrapper"), MERGE_FAN)
     for key in (["host", turn], ["host"]):
         in_order = partial.repartition(*key).sortWithinPartitions("host", "wrapper")
-        partial = in_order.mapInArrow(_folding(loads), WRAPPERS)
+        partial = in_order.mapInArrow(_merge_wrappers, found.schema).select("host", "wrapper")
 
     @F.pandas_udf("string")
     def written(column: pd.Series) -> pd.Series:
         return column.map(lambda wrapper: expression(loads(wrapper)))
 
-    return materialize(partial, "wrappers").withColumn("expression", written("wrapper"))
+    sites = materialize(partial.join(_templates(found), "host", "left"), "wrappers")
+    return sites.withColumn("expression", written("wrapper"))
 
 
 def extract_main_text(pages: DataFrame, site_wrappers: DataFrame) -> DataFrame:
@@ -55,22 +81,25 @@ def extract_main_text(pages: DataFrame, site_wrappers: DataFrame) -> DataFrame:
     is its own template, and parts that a wrapper has not seen count as changing text. Repeated rows
     get the same result.
 
-    Pages of any length are read whole, of two equally heavy parts the first is the article, no rows
-    give none, and other columns are carried along.
+    Pages of any length and depth are read whole, of two equally heavy parts the first is the
+    article, no rows give none, and other columns are carried along.
     """
 
     @F.pandas_udf("string")
-    def extract(htmls: pd.Series, written: pd.Series) -> pd.Series:
+    def extract(htmls: pd.Series, written: pd.Series, templates: pd.Series) -> pd.Series:
         loaded = {wrapper: loads(wrapper) for wrapper in written.dropna().unique()}
-        blocks = map(parse, htmls)
-        texts = [main_text(b, loaded.get(w) or wrapper_of(b)) for b, w in zip(blocks, written)]
+        texts = [
+            main_text(page, loaded.get(wrapper) or wrapper_of(page), set(template.tolist()))
+            for page, wrapper, template in zip(map(parse, htmls), written, templates)
+        ]
         return pd.Series(texts, dtype=object)
 
-    sites = site_wrappers.select("host", "wrapper")
-    size = sites.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
+    sites = site_wrappers.select("host", "wrapper", "template")
+    size = sites.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     sites = F.broadcast(sites) if size <= MAX_BROADCAST_BYTES else sites.hint("merge")
     rows = _with_host(pages).join(sites, "host", "left")
-    return restored(rows.withColumn("text", extract("html", "wrapper")), pages, text="text")
+    text = extract("html", "wrapper", F.coalesce("template", F.array()))
+    return restored(rows.withColumn("text", text), pages, text="text")
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -78,25 +107,53 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return carried(pages, host=host, html=F.coalesce(F.col("html"), F.lit("")))
 
 
-def _folding(read: Callable[[str], Node]) -> Callable:
-    """A task that aligns the wrappers ``read`` from its rows' second column, host by host."""
-
-    def as_batch(sites: dict[str, Node]) -> pa.RecordBatch:
-        columns = {"host": list(sites), "wrapper": [dumps(site) for site in sites.values()]}
-        return pa.record_batch(
-            {name: pa.array(values, pa.string()) for name, values in columns.items()}
-        )
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sites: dict[str, Node] = {}
-        for batch in batches:
-            for host, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                # Flushing only before a new host keeps each host of a sorted input in one piece.
-                if host not in sites and len(sites) >= HOSTS_IN_MEMORY:
-                    yield as_batch(sites)
-                    sites = {}
-                wrapper = read(value.as_py())
-                sites[host] = align(sites[host], wrapper) if host in sites else wrapper
-        yield as_batch(sites)
-
-    return fold
+def _templates(found: DataFrame) -> DataFrame:
+    """The counts are exact. A host's list is at most twice as long as its usual article's."""
+    sizes = found.groupBy("host").agg(F.count_distinct("article").alias("n_articles"))
+    uses = found.select("host", "article", F.explode("texts").alias("text"))
+    counts = uses.groupBy("host", "text").agg(F.count_distinct("article").alias("n_with"))
+    shared = look_up(counts.where(F.col("n_with") >= FEWEST_REPEATS), sizes, "host", "inner")
+    widespread = shared.where(F.col("n_with") >= TEMPLATE_SHARE * F.col("n_articles"))
+    return widespread.groupBy("host").agg(F.collect_list("text").alias("template"))
+
+
+def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sites = _Sites()
+    for batch in batches:
+        rows = []
+        for host, html in zip(batch["host"].to_pylist(), batch["html"]):
+            page = parse(html.as_py())
+            article = article_mark(page)
+            texts = {checksum(part) for part in walk(page) if isinstance(part, Text)}
+            rows.append({"host": host, "article": article, "texts": list(texts)})
+            rows += sites.add(host, wrapper_of(page, article))
+        yield pa.RecordBatch.from_pylist(rows, FINDINGS)
+    yield pa.RecordBatch.from_pylist(sites.flush(), FINDINGS)
+
+
+def _merge_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sites = _Sites()
+    for batch in batches:
+        for host, wrapper in zip(batch["host"].to_pylist(), batch["wrapper"]):
+            if rows := sites.add(host, loads(wrapper.as_py())):
+                yield pa.RecordBatch.from_pylist(rows, FINDINGS)
+    yield pa.RecordBatch.from_pylist(sites.flush(), FINDINGS)
+
+
+class _Sites:
+    """The wrappers that a task has aligned so far, by host."""
+
+    def __init__(self) -> None:
+        self._wrappers: dict[str, Node] = {}
+
+    def add(self, host: str, wrapper: Node) -> list[dict]:
+        """Returns what had to make room. That never tears a host of a sorted input apart."""
+        known = self._wrappers.get(host)
+        flushed = self.flush() if known is None and len(self._wrappers) >= HOSTS_IN_MEMORY else []
+        self._wrappers[host] = wrapper if known is None else align(known, wrapper)
+        return flushed
+
+    def flush(self) -> list[dict]:
+        rows = [{"host": host, "wrapper": dumps(own)} for host, own in self._wrappers.items()]
+        self._wrappers = {}
+        return rows

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Set
 from dataclasses import dataclass
 from itertools import takewhile
 
-from eventlake.llm.markup import PARAGRAPHS, Block, Text
-from eventlake.llm.wrappers import Node, checksum, label_of, places, tag_of
+from eventlake.llm.markup import PARAGRAPHS, Block, Text, walk
+from eventlake.llm.wrappers import FEWEST_REPEATS, Node, checksum, label_of, places, tag_of
 
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("nav aside footer form menu dialog button select fieldset".split())
@@ -24,16 +24,21 @@ FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# Those of them that are everyday words too, and words that say nothing of a topic.
+EVERYDAY_NAMES = frozenset(
+    "banner complementary consent cookie cookies menu modal navigation notice related share "
+    "social".split()
+)
+LAYOUT_NAMES = frozenset(
+    "area articles bar block box buttons container content icons items links list panel posts "
+    "section stories text tools wrapper".split()
+)
 # A class such as "with-sidebar" or "tag-social" describes its element; it does not name it.
 DESCRIPTION = re.compile(r"(?:has|with|no|tag|category)[_-].*|.*[_-](?:enabled|disabled|allowed)")
 ARTICLE_TAGS = frozenset({"article", "main"})
 SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
 
-# A text is template once it was the same in this many different articles, and this share of all.
-FEWEST_REPEATS = 3
-TEMPLATE_SHARE = 0.5
-
 # An article with this share of fixed text is a near copy; the second if its title is its own.
 COPY_SHARE = 0.5
 RETITLED_COPY_SHARE = 0.8
@@ -48,6 +53,9 @@ TITLE_ADVANTAGE = 4
 RECORD_TAGS = frozenset({"article", "div", "li"})
 RECORD_WEIGHT = 0.1
 
+# A node of the wrapper, and whether it repeats.
+Place = tuple[Node, bool]
+
 
 @dataclass(slots=True)
 class Part:
@@ -64,29 +72,28 @@ class Part:
     repeats: bool = False
     is_record: bool = False
     fixed: float = 0
+    inner_tags: Set[str] = frozenset()
 
-    def texts(self) -> Iterator[str]:
-        if self.text:
-            yield self.text
-        for child in self.children:
-            yield from child.texts()
+    def texts(self) -> list[str]:
+        return [part.text for part in walk(self) if part.text]
 
     def titles(self) -> list[Part]:
-        return (
-            [self] if self.tag == "h1" else [h for child in self.children for h in child.titles()]
-        )
+        return [part for part in walk(self) if part.tag == "h1"] if self.has("h1") else []
 
     def has(self, *tags: str) -> bool:
-        return self.tag in tags or any(child.has(*tags) for child in self.children)
+        return self.tag in tags or not self.inner_tags.isdisjoint(tags)
+
 
+def main_text(page: Block, wrapper: Node, template: Collection[int] = ()) -> str:
+    """The blocks of the article in page order, joined by spaces.
 
-def main_text(page: Block, wrapper: Node) -> str:
-    """The blocks of the article in page order, joined by spaces."""
-    matched = _match(page, wrapper, frozenset(wrapper.articles), in_article=False)
+    ``template`` has the checksums of the texts that most articles of the site come with.
+    """
+    matched = _match(page, wrapper, template, frozenset())
     article = _article(matched)
     if matched.fixed >= sum(part.mass for part in article):
         # Where a site's pages are copies or near copies, what is constant is the article.
-        whole = _article(_match(page, wrapper, None, in_article=False))
+        whole = _article(_match(page, wrapper, None, frozenset()))
         if not matched.mass or _is_near_copy(whole, article):
             article = whole
     return " ".join(text for part in article for text in part.texts())
@@ -102,50 +109,70 @@ def _is_near_copy(whole: list[Part], changing: list[Part]) -> bool:
     return is_fixed and all(text in texts for title in titles for text in title.texts())
 
 
-def _match(block: Block, node: Node, site: frozenset[int] | None, in_article: bool) -> Part:
+def _match(
+    block: Block, node: Node, template: Collection[int] | None, within: frozenset[str]
+) -> Part:
     """``block`` without its furniture, weighed by the places that its children take in ``node``.
 
-    ``site`` marks the articles of the whole site. Without it, no text is taken for template.
+    It stands ``within`` some tags. Without a ``template``, shared texts weigh like any others.
     """
     labelled = defaultdict(list)
     for place in places(node.children):
         labelled[place[0].label].append(place)
-    in_article |= block.tag in ARTICLE_TAGS
+    groups = {label: [place for place in own if place[1]] for label, own in labelled.items()}
+    within |= {block.tag}
+    in_article = not within.isdisjoint(ARTICLE_TAGS)
     taken, parts, fixed_heading, fixed = Counter(), [], [], 0
     for child in block.children:
         label = label_of(child)
-        own = labelled.get(label) or labelled.get(tag_of(label)) or [(Node(label), False)]
-        place, repeats = _place_among(own, child, taken[label])
+        label = label if label in labelled else tag_of(label)
+        own = labelled.get(label) or [(Node(label), False)]
+        place, repeats = _place_among(own, groups.get(label), child, taken[label])
         taken[label] += 1
         heading, fixed_heading = fixed_heading, []
         if isinstance(child, Text):
-            mass = _mass(child, place, may_link=block.tag == "h1")
+            mass = _mass(child, place, may_link=_may_link(block, place, within))
             shared = mass if len(place.articles) >= FEWEST_REPEATS else 0
             fixed += shared
-            is_template = shared and site and _is_widespread(place, site)
+            is_template = shared and template and place.constant in template
             if mass and not is_template or block.tag == "h1" and in_article:
                 # A text that only some articles share stays in them, but does not point to them.
-                parts.append(Part("", mass - shared if site else mass, child.text, fixed=shared))
-        elif not _is_furniture(child, in_article):
-            part = _match(child, place, site, in_article)
+                weight = mass if template is None else mass - shared
+                parts.append(Part("", weight, child.text, fixed=shared))
+        elif not (is_suspect := _is_furniture(child, in_article)) or _has_a_topic(child, within):
+            part = _match(child, place, template, within)
+            if is_suspect and not any(own.tag == "p" and own.mass for own in part.children):
+                continue
             fixed += part.fixed
             part.repeats = repeats
-            part.is_record = repeats and _has_fields(child)
+            part.is_record = repeats and _has_fields(child, within)
             if part.children:
                 # A heading that every page has belongs to the prose right under it.
                 parts += [*heading, part] if part.tag in PROSE_TAGS else [part]
             elif child.tag in SUBHEADINGS:
                 fixed_heading = _unlinked(child)
     mass = sum(part.mass * (RECORD_WEIGHT if part.is_record else 1) for part in parts)
-    return Part(block.tag, mass, children=tuple(parts), names=block.names, fixed=fixed)
+    tags = {tag for part in parts for tag in (part.tag, *part.inner_tags)}
+    return Part(block.tag, mass, "", tuple(parts), block.names, fixed=fixed, inner_tags=tags)
+
+
+def _may_link(block: Block, place: Node, within: frozenset[str]) -> bool:
+    """A title may be a link, and so may an article's quotations and changing paragraphs."""
+    is_prose = "blockquote" in within or block.tag == "p" and place.constant is None
+    return block.tag == "h1" or "article" in within and "li" not in within and is_prose
 
 
-def _has_fields(block: Block) -> bool:
-    """Whether ``block`` looks like a comment or teaser. One under a subtitle is a section."""
+def _has_fields(block: Block, within: frozenset[str]) -> bool:
+    """Whether ``block`` looks like a comment or teaser.
+
+    One under a subtitle is a section, and so is one of nothing but prose inside an article.
+    """
     if block.tag not in RECORD_TAGS or len(block.children) < 2:
         return False
-    first = block.children[0]
-    return not (isinstance(first, Block) and first.tag == "h2" and _unlinked(first))
+    tags = [getattr(child, "tag", None) for child in block.children]
+    is_titled = tags[0] in ("h2", "h3") and _unlinked(block.children[0])
+    is_prose = "article" in within and block.tag != "article" and PROSE_TAGS.issuperset(tags)
+    return not (is_titled or is_prose)
 
 
 def _unlinked(heading: Block) -> list[Part]:
@@ -155,18 +182,15 @@ def _unlinked(heading: Block) -> list[Part]:
     return [Part(heading.tag, 0, children=inside)] if inside else []
 
 
-def _place_among(own: list[tuple[Node, bool]], child: Block | Text, turn: int) -> tuple[Node, bool]:
+def _place_among(
+    own: list[Place], groups: list[Place] | None, child: Block | Text, turn: int
+) -> Place:
     """The place of the ``turn``-th child of a label. Beside a group, fixed texts go by content."""
-    group = next((place for place in own if place[1]), None)
-    if group is None or len(own) == 1:
+    if not groups or len(own) == 1:
         return own[min(turn, len(own) - 1)]
     inside = child.children if isinstance(child, Block) else []
     text = checksum(inside[0]) if len(inside) == 1 and isinstance(inside[0], Text) else None
-    return next((place for place in own if text and place[0].fixed_text() == text), group)
-
-
-def _is_widespread(place: Node, site: frozenset[int]) -> bool:
-    return len(site.intersection(place.articles)) >= TEMPLATE_SHARE * len(site)
+    return next((place for place in own if text and place[0].fixed_text() == text), groups[0])
 
 
 def _mass(text: Text, place: Node, may_link: bool) -> float:
@@ -177,35 +201,43 @@ def _mass(text: Text, place: Node, may_link: bool) -> float:
 
 
 def _is_furniture(block: Block, in_article: bool) -> bool:
-    names = [name for name in block.names.split() if not DESCRIPTION.fullmatch(name)]
-    words = {word for name in names for word in re.split(r"[_-]+", name)}
+    words = _name_words(block)
     is_header = not in_article and (block.tag == "header" or "header" in words)
     if not (is_header or block.tag in FURNITURE_TAGS or words & FURNITURE_NAMES):
         return False
     # A layout may be named after its sidebar, and a form may enclose the whole page. A site's
     # header, though, often has a title and one line under it.
-    tags = Counter(_tags(block))
+    tags = Counter(part.tag for part in walk(block) if isinstance(part, Block))
     has_body = tags["article"] or tags["p"] > (1 if is_header else 0)
     return not (tags["main"] or tags["h1"] and has_body)
 
 
-def _tags(block: Block) -> Iterator[str]:
-    yield block.tag
-    for child in block.children:
-        if isinstance(child, Block):
-            yield from _tags(child)
+def _name_words(block: Block) -> set[str]:
+    names = [name for name in block.names.split() if not DESCRIPTION.fullmatch(name)]
+    return {word for name in names for word in re.split(r"[_-]+", name) if word}
+
+
+def _has_a_topic(block: Block, within: frozenset[str]) -> bool:
+    """Whether a name like "social-history" may just say what a part of an article is about.
+
+    The wrapper then decides: the part stays if it holds paragraphs that change from page to page.
+    """
+    words = _name_words(block)
+    if "article" not in within or block.tag in FURNITURE_TAGS:
+        return False
+    return words & FURNITURE_NAMES <= EVERYDAY_NAMES and not words <= FURNITURE_NAMES | LAYOUT_NAMES
 
 
 def _article(part: Part) -> list[Part]:
     """Descend into a container as long as one holds the article. A title before it comes along."""
-    body = None if part.tag == "article" else _holder(part)
-    if body is None:
-        return _without_trailing_records(part)
-    before = list(takewhile(lambda child: child is not body, part.children))
-    titles = [] if body.has("h1") else [title for child in before for title in child.titles()]
-    if not titles and not body.has("h1") and body.children[0].tag in PROSE_TAGS - SUBHEADINGS:
-        titles = [child for child in before[-1:] if child.tag == "h2"]
-    return titles + _article(body)
+    passed = []
+    while part.tag != "article" and (body := _holder(part)):
+        before = list(takewhile(lambda child: child is not body, part.children))
+        titles = [] if body.has("h1") else [title for child in before for title in child.titles()]
+        if not titles and not body.has("h1") and body.children[0].tag in PROSE_TAGS - SUBHEADINGS:
+            titles = [child for child in before[-1:] if child.tag == "h2"]
+        passed, part = passed + titles, body
+    return passed + _without_trailing_records(part)
 
 
 def _holder(part: Part) -> Part | None:

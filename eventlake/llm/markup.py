@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import html
 import re
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import TypeVar
 
-# Deeper blocks are read as part of the one around them; nameless divisions from half this depth.
-MAX_DEPTH = 100
+Tree = TypeVar("Tree")
+
+# Aligning and matching take up to so many nested calls for each level of a page.
+CALLS_PER_LEVEL = 8
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -59,11 +64,11 @@ class Block:
 
 
 def parse(page: str) -> Block:
-    """The blocks of ``page``. Missing end tags are implied, and stray ones are ignored."""
+    """The blocks of ``page``, to any depth. Missing end tags are implied, stray ones ignored."""
     stack = [Block("page")]
     pieces: list[str] = []
     # A link that is never closed ends with the block that it began in, at ``link_depth``.
-    linked, link_depth, position = 0, 0, 0
+    linked = link_depth = position = deepest = 0
 
     def end_text() -> None:
         nonlocal linked
@@ -90,17 +95,26 @@ def parse(page: str) -> Block:
                 _close_implied(stack, tag)
             link_depth = link_depth if link_depth <= len(stack) else 0
             if not is_end:
-                _open(stack, Block(tag, _names(token[4])))
+                stack[-1].children.append(block := Block(tag, _names(token[4])))
+                stack.append(block)
+                deepest = max(deepest, len(stack))
     pieces.append(html.unescape(page[position:]))
     end_text()
+    allow_depth(deepest)
     return stack[0]
 
 
-def _open(stack: list[Block], block: Block) -> None:
-    is_nameless = block.tag == "div" and not block.names
-    if len(stack) < (MAX_DEPTH // 2 if is_nameless else MAX_DEPTH):
-        stack[-1].children.append(block)
-        stack.append(block)
+def walk(tree: Tree) -> Iterator[Tree]:
+    """``tree`` and all that is under it through ``children``, in page order."""
+    stack = [tree]
+    while stack:
+        yield (part := stack.pop())
+        stack += reversed(getattr(part, "children", ()))
+
+
+def allow_depth(levels: int) -> None:
+    """Calls from Python to Python take no native stack, so their limit can follow the page."""
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 500 + CALLS_PER_LEVEL * levels))
 
 
 def _close_implied(stack: list[Block], start_tag: str) -> None:

@@ -11,24 +11,24 @@ from __future__ import annotations
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from itertools import groupby, takewhile
 
-from eventlake.llm.markup import PARAGRAPHS, Block, Text
+import xxhash
+
+from eventlake.llm.markup import PARAGRAPHS, Block, Text, allow_depth, walk
 
 TEXT = "#text"
 GROUP = "#group"
 
-# Longer lists of siblings are taken for repetitions without comparing another page.
-LONGEST_FIXED_LIST = 64
-
-# A place tells so many kinds of named element apart; further ones are known by their tag alone.
+# A site may make up new class names for every page. So that its wrapper still stops growing, a
+# place that knows this many labels shares one slot per tag among further ones. That only changes
+# which texts' lengths are averaged: every element is still read, and judged by its own name.
 MOST_LABELS = 64
 
-# The smallest marks stand for all articles of a place: exact up to this many, then an estimate.
-MOST_MARKS = 64
+# A text counts as shared once it was the same in this many different articles.
+FEWEST_REPEATS = 3
 
 
 @dataclass(slots=True)
@@ -36,8 +36,8 @@ class Node:
     """An element, a text or a repeated group, with what all its occurrences have held.
 
     ``constant`` is the checksum of a text that never differed, and None for a slot. ``chars`` and
-    ``linked`` count the characters of a text, all and those in links. ``articles`` marks the
-    different articles that a constant, or the wrapper as a whole, has been seen with.
+    ``linked`` count the characters of a text, all and those in links. ``articles`` marks enough
+    of the different articles that a constant was seen with to tell whether it is shared.
     """
 
     label: str
@@ -81,38 +81,33 @@ def tag_of(label: str) -> str:
     return label.partition(" ")[0]
 
 
-def wrapper_of(page: Block) -> Node:
-    """The wrapper of a single page."""
-    articles = (_article_mark(page),)
+def wrapper_of(page: Block, article: int | None = None) -> Node:
+    """The wrapper of a single page, whose ``article_mark`` may be given."""
+    articles = (article_mark(page) if article is None else article,)
 
     def node_of(part: Block | Text) -> Node:
         if isinstance(part, Text):
             return Node(TEXT, [], False, 1, len(part.text), part.linked, checksum(part), articles)
-        return Node(label_of(part), _bounded([node_of(child) for child in part.children]))
+        return Node(label_of(part), [node_of(child) for child in part.children])
 
-    wrapper = node_of(page)
-    wrapper.articles = articles
-    return wrapper
+    return node_of(page)
 
 
-def _article_mark(page: Block) -> int:
-    """A checksum of titles and longest text, which copies share though adverts or dates differ."""
-    blocks = list(_blocks(page))
+def article_mark(page: Block) -> int:
+    """A hash of titles and longest text, which copies share though adverts or dates differ."""
+    blocks = _blocks(page)
     marked = [block for tag in ("article", "main") for block in blocks if block.tag == tag]
-    titled = [block for block in marked if any(own.tag == "h1" for own in _blocks(block))]
+    titled = next((b for b in marked if any(own.tag == "h1" for own in _blocks(b))), None)
     if titled or len(marked) == 1:
-        blocks = list(_blocks((titled or marked)[0]))
+        blocks = _blocks(titled or marked[0])
     texts = [(b.tag, child.text) for b in blocks for child in b.children if isinstance(child, Text)]
     titles = [text for tag, text in texts if tag in ("h1", "h2")]
     longest = max((text for _, text in texts), key=len, default="")
-    return zlib.crc32("\n".join([*titles, longest]).encode(errors="replace"))
+    return xxhash.xxh3_64_intdigest("\n".join([*titles, longest]).encode(errors="replace")) >> 1
 
 
-def _blocks(block: Block) -> Iterator[Block]:
-    yield block
-    for child in block.children:
-        if isinstance(child, Block):
-            yield from _blocks(child)
+def _blocks(block: Block) -> list[Block]:
+    return [part for part in walk(block) if isinstance(part, Block)]
 
 
 def align(wrapper: Node, other: Node) -> Node:
@@ -125,8 +120,8 @@ def align(wrapper: Node, other: Node) -> Node:
         wrapper.constant = None
     if wrapper.label == TEXT and wrapper.constant is None:
         wrapper.articles = ()
-    elif other.articles:
-        wrapper.articles = _smallest(wrapper.articles, other.articles)
+    elif other.articles and len(wrapper.articles) < FEWEST_REPEATS:
+        wrapper.articles = tuple(sorted({*wrapper.articles, *other.articles}))
     if wrapper.label == GROUP:
         wrapper.children = _members([wrapper, other])
     elif wrapper.children or other.children:
@@ -134,15 +129,9 @@ def align(wrapper: Node, other: Node) -> Node:
     return wrapper
 
 
-def _smallest(ours: tuple[int, ...], theirs: tuple[int, ...]) -> tuple[int, ...]:
-    if len(ours) == MOST_MARKS and theirs[0] >= ours[-1]:
-        return ours
-    return tuple(sorted({*ours, *theirs})[:MOST_MARKS])
-
-
 def expression(node: Node) -> str:
     """The wrapper as a regular expression over tags, with #PCDATA for a slot."""
-    inside = "".join(expression(child) for child in node.children)
+    inside = "".join([expression(child) for child in node.children])
     if node.label == GROUP:
         return f"({inside}){'*' if node.optional else '+'}"
     if node.label == TEXT:
@@ -152,26 +141,24 @@ def expression(node: Node) -> str:
     return f"({written})?" if node.optional else written
 
 
-def dumps(node: Node) -> str:
-    """Most constants have the ``articles`` of the whole wrapper, so those are written only once."""
-
-    def fields(own: Node) -> list:
-        *rest, articles = (getattr(own, name) for name in own.__slots__)
-        return [*rest, None if own is not node and articles == node.articles else articles]
-
-    return json.dumps(node, default=fields)
+def dumps(wrapper: Node) -> str:
+    """The nodes as one flat list, each after its children."""
+    rows = [
+        (n.label, len(n.children), n.optional, n.seen, n.chars, n.linked, n.constant, n.articles)
+        for n in walk(wrapper)
+    ]
+    return json.dumps(rows[::-1], separators=",:")
 
 
 def loads(written: str) -> Node:
-    whole = json.loads(written)
-    every = tuple(whole[-1])
-
-    def rebuilt(fields: list) -> Node:
-        label, children, *rest, articles = fields
-        articles = every if articles is None else tuple(articles)
-        return Node(label, [rebuilt(child) for child in children], *rest, articles)
-
-    return rebuilt(whole)
+    waiting: list[tuple[Node, int]] = []
+    for label, n_children, *rest, articles in json.loads(written):
+        children = [waiting.pop() for _ in range(n_children)]
+        node = Node(label, [child for child, _ in children], *rest, tuple(articles))
+        waiting.append((node, 1 + max((height for _, height in children), default=0)))
+    ((wrapper, height),) = waiting
+    allow_depth(height)
+    return wrapper
 
 
 def _align_siblings(ours: list[Node], theirs: list[Node]) -> list[Node]:
@@ -183,9 +170,9 @@ def _align_siblings(ours: list[Node], theirs: list[Node]) -> list[Node]:
         for side in (ours, theirs)
     )
     return [
-        *map(align, before, their_before),
+        *[align(one, two) for one, two in zip(before, their_before)],
         *_align_varying(middle, their_middle),
-        *map(align, after, their_after),
+        *[align(one, two) for one, two in zip(after, their_after)],
     ]
 
 
@@ -199,6 +186,9 @@ def _n_fixed(ours: list[Node], theirs: list[Node]) -> int:
 
 def _align_varying(ours: list[Node], theirs: list[Node]) -> list[Node]:
     if _labels(ours) != _labels(theirs):
+        if len(known := {node.label for node, _ in places(ours)}) >= MOST_LABELS:
+            for node, _ in places(theirs):
+                node.label = node.label if node.label in known else tag_of(node.label)
         repeating = _repeating(places(ours), places(theirs))
         ours, theirs = _folded(ours, repeating), _folded(theirs, repeating)
     if _labels(ours) == _labels(theirs):
@@ -208,12 +198,13 @@ def _align_varying(ours: list[Node], theirs: list[Node]) -> list[Node]:
     matcher = SequenceMatcher(None, _labels(ours), _labels(theirs), autojunk=False)
     for verdict, start, end, their_start, their_end in matcher.get_opcodes():
         if verdict == "equal":
-            aligned += map(align, ours[start:end], theirs[their_start:their_end])
+            pairs = zip(ours[start:end], theirs[their_start:their_end])
+            aligned += [align(one, two) for one, two in pairs]
         else:
             for unmatched in ours[start:end] + theirs[their_start:their_end]:
                 unmatched.optional = True
                 aligned.append(unmatched)
-    return _bounded(aligned)
+    return aligned
 
 
 def _labels(nodes: list[Node]) -> list[str]:
@@ -245,14 +236,8 @@ def _members(run: list[Node]) -> list[Node]:
     members: dict[str, Node] = {}
     for node in run:
         for member in node.children if node.label == GROUP else [node]:
-            if member.label not in members and len(members) >= MOST_LABELS:
-                member.label = tag_of(member.label)
             known = members.get(member.label)
             members[member.label] = member if known is None else align(known, member)
     for member in members.values():
         member.optional = len(members) > 1
     return list(members.values())
-
-
-def _bounded(siblings: list[Node]) -> list[Node]:
-    return siblings if len(siblings) <= LONGEST_FIXED_LIST else [Node(GROUP, _members(siblings))]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import reduce
 
 import pyarrow.parquet as pq
@@ -12,9 +13,17 @@ import pytest
 from eventlake.llm import extraction
 from eventlake.llm.extraction import extract_main_text, infer_wrappers
 from eventlake.llm.main_text import main_text
-from eventlake.llm.markup import parse
+from eventlake.llm.markup import Text, parse, walk
 from eventlake.llm.queries import page_texts
-from eventlake.llm.wrappers import align, dumps, expression, loads, wrapper_of
+from eventlake.llm.wrappers import (
+    align,
+    article_mark,
+    checksum,
+    dumps,
+    expression,
+    loads,
+    wrapper_of,
+)
 from tests.llm.support import assert_carries_clashing_columns, prose, with_clashing_columns
 
 MENU = '<a href="/">Home</a> <a href="/a">News</a> <a href="/b">About us</a>'
@@ -104,8 +113,19 @@ def inferred(*pages: str):
     return reduce(align, [loads(dumps(wrapper_of(parse(page)))) for page in pages])
 
 
+def texts_of(*pages: str) -> list[str]:
+    """The main texts of a site's pages, whose template is counted here in plain Python."""
+    wrapper, blocks = inferred(*pages), [parse(page) for page in pages]
+    marks = [article_mark(block) for block in blocks]
+    texts = [[part for part in walk(block) if isinstance(part, Text)] for block in blocks]
+    uses = {(checksum(text), mark) for own, mark in zip(texts, marks) for text in own}
+    counts = Counter(text for text, _ in uses)
+    template = {text for text, count in counts.items() if 2 * count >= len(set(marks))}
+    return [main_text(block, wrapper, template) for block in blocks]
+
+
 def alone(page: str) -> str:
-    return main_text(parse(page), inferred(page))
+    return texts_of(page)[0]
 
 
 def pages_table(spark, rows):
@@ -144,8 +164,7 @@ def test_a_wrapper_stops_growing():
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_articles_are_found_in_any_layout(layout):
     pages = site(LAYOUTS[layout])
-    wrapper = inferred(*[page for page, _ in pages])
-    assert [main_text(parse(page), wrapper) for page, _ in pages] == [text for _, text in pages]
+    assert texts_of(*[page for page, _ in pages]) == [text for _, text in pages]
 
 
 @pytest.mark.parametrize(
@@ -190,13 +209,68 @@ def test_no_part_of_an_article_is_lost(layout):
         pages.append(layout.format(title, lead, plain, sections))
         rest = [] if "See also" in layout else [text for pair in more for text in pair]
         texts.append(" ".join([title, "Summary", lead, *rest]))
-    wrapper = inferred(*pages)
-    assert [main_text(parse(page), wrapper) for page in pages] == texts
+    assert texts_of(*pages) == texts
+
+
+def surrounded(seed: int, body: str) -> tuple[str, str]:
+    """A page whose article ends in ``body``, an advert and comments; and the article's text."""
+    article = f"<h1>{prose(4, seed)}</h1><p>{prose(30, seed + 1)}</p>{body}"
+    unwanted = [
+        f"<div class={name}><p>{prose(25, seed + n)}</p></div>"
+        for n, name in enumerate(["inline-ad", "related-posts", "user-comments"], start=2)
+    ]
+    page = f"<nav>{prose(9, seed + 5)}</nav><article>{article}{''.join(unwanted)}</article>"
+    return page, " ".join(re.sub(r"<[^>]*>", " ", article).split())
+
+
+@pytest.mark.parametrize("count", [3, 70, 1000])
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div class=step><h3>{}</h3><p>{}</p></div>",
+        "<div><p>{}</p><p>{}</p></div>",
+        "<section id=social-history><h2>{}</h2><p>{}</p></section>",
+        "<blockquote>{} <a href=/source>{}</a></blockquote>",
+    ],
+    ids=["steps", "plain", "named like furniture", "linked quotation"],
+)
+def test_any_number_of_sections_stays_and_comments_and_adverts_still_go(part, count):
+    def body(page: int) -> str:
+        seeds = range(10_000 * page, 10_000 * page + count + page % 2)
+        return "".join(part.format(prose(2, seed), prose(12, -seed - 1)) for seed in seeds)
+
+    pages, texts = zip(*[surrounded(100 * page, body(page)) for page in range(4)])
+    assert texts_of(*pages) == list(texts)
+    assert alone(pages[0]) == texts[0]
+
+
+@pytest.mark.parametrize("depth", [60, 99, 20_000])
+def test_pages_of_any_depth_keep_their_structure(depth):
+    def page(seed: int) -> tuple[str, str]:
+        nested = f"{'<div>' * depth}{prose(9, seed + 7)}{'</div>' * depth}<p>{prose(9, seed + 8)}"
+        inner, text = surrounded(seed, nested + "</p>")
+        return "<div class=layer>" * depth + inner, text
+
+    pages, texts = zip(*map(page, (0, 100, 200)))
+    assert texts_of(*pages) == list(texts)
+    assert expression(inferred(*pages)).count("<div>") == 2 * depth + 3
+
+
+def test_names_that_every_page_makes_up_change_no_text_and_do_not_swell_the_wrapper(monkeypatch):
+    def body(page: int) -> str:
+        seeds = range(10 * page, 10 * page + 1 + page % 3)
+        return "".join(f"<div class={prose(1, n)}x><p>{prose(9, -n - 1)}</p></div>" for n in seeds)
+
+    pages, texts = zip(*[surrounded(10_000 + 10 * page, body(page)) for page in range(300)])
+    assert texts_of(*pages) == list(texts)
+    assert len(list(walk(inferred(*pages)))) < 300
+    monkeypatch.setattr("eventlake.llm.wrappers.MOST_LABELS", 10**9)
+    assert texts_of(*pages) == list(texts)
 
 
 def test_copies_of_one_page_keep_their_article():
     page, text = site(LAYOUTS["semantic"])[3]
-    assert main_text(parse(page), inferred(*[page] * 5)) == text
+    assert texts_of(*[page] * 5) == [text] * 5
 
 
 def article_page(seed: int, texts: list[str], more: str = "") -> str:
@@ -215,9 +289,9 @@ def test_copies_of_an_article_keep_an_element_that_other_pages_lack(element, oth
     articles = [[prose(4, i), prose(40, 1000 + i)] for i in range(others + 1)]
     pages = [article_page(i, own, notice) for i, own in enumerate(articles[1:])]
     copies = [article_page(i, articles[0], f"{notice}{element}Only here") for i in range(5)]
-    wrapper = inferred(*pages, *copies)
-    assert main_text(parse(copies[0]), wrapper) == " ".join([*articles[0], "Only here"])
-    assert main_text(parse(pages[0]), wrapper) == " ".join(articles[1])
+    texts = texts_of(*pages, *copies)
+    assert texts[len(pages)] == " ".join([*articles[0], "Only here"])
+    assert texts[0] == " ".join(articles[1])
 
 
 @pytest.mark.parametrize("count", [20, 300])
@@ -225,7 +299,7 @@ def test_a_quotation_in_a_few_of_the_articles_stays(count):
     articles = [[prose(4, i), prose(40, 1000 + i)] for i in range(count)]
     quoted = ["<blockquote>Well said</blockquote>" * (i % 5 == 0) for i in range(count)]
     pages = [article_page(i, own, quoted[i]) for i, own in enumerate(articles)]
-    assert main_text(parse(pages[0]), inferred(*pages)) == " ".join([*articles[0], "Well said"])
+    assert texts_of(*pages)[0] == " ".join([*articles[0], "Well said"])
 
 
 @pytest.mark.parametrize("edited", range(4), ids=["title", "longest", "middle", "last"])
@@ -236,8 +310,7 @@ def test_near_copies_keep_their_shared_paragraphs(edited):
         for copy in range(6)
     ]
     pages = [article_page(i, own) for i, own in enumerate(articles)]
-    wrapper = inferred(*pages)
-    assert [main_text(parse(page), wrapper) for page in pages] == [*map(" ".join, articles)]
+    assert texts_of(*pages) == [*map(" ".join, articles)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
