@@ -8,6 +8,7 @@ once. Tiles may come in any order, so a passage is caught when its sentences wer
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,9 @@ from eventlake.llm.corpus import ROW_KEY, SIEVE_WORDS, keyed, restored, sieve, s
 from eventlake.operators.joins import look_up, null_safe_join
 from eventlake.session import materialize
 
-# Words are letters and digits; all bytes of characters beyond ASCII count as letters.
+# Words are letters, digits and their marks. In scripts without spaces each character is a word.
+SEPARATOR_BEYOND_ASCII = r"[^\x00-\x7F\pL\pN\pM]"
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 IS_TOKEN_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 NO_WORD = 0
 FIRST_SEARCH = 16
@@ -71,8 +74,9 @@ def find_overlaps(
 ) -> DataFrame:
     """Each distinct document and ``item_id`` whose ``tiles`` cover ``min_coverage`` of the item.
 
-    Words are compared without case and punctuation. A text or item that is null or has fewer than
-    ``shortest_tile`` words matches nothing. Items with the same text are one, with the smallest id.
+    Words are compared without case and punctuation. An item with fewer than ``shortest_tile`` words
+    counts where it stands whole, and one that is null or has no words matches nothing. Items with
+    the same text are one, with the smallest id.
     """
     items = benchmark.where(F.col("text").isNotNull()).groupBy("text")
     items = items.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("text"))
@@ -88,7 +92,7 @@ def find_overlaps(
 
 def seeded_pairs(texts: DataFrame, items: DataFrame, min_coverage: float, width: int) -> DataFrame:
     """The key of a text and an ``item`` wherever their shared seeds could reach the coverage."""
-    item_seeds = _telling_seeds(_item_seeds(items, width), width, min_coverage)
+    item_seeds = _telling_seeds(_item_seeds(items, width), min_coverage)
     item_seeds = materialize(item_seeds, "item-seeds")
     shared = _text_seeds(texts, width, item_seeds).join(item_seeds, "seed")
 
@@ -160,36 +164,34 @@ def _longest_from(
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes(pc.utf8_lower(texts), IS_TOKEN_BYTE)
-
-
-def _seeds(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The seeds of all ``texts``, the words that they start at, and the texts' offsets in words."""
-    words, offsets = _words(texts)
-    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
-    return mix(KarpRabin(words).windows(width)[starts]).view(np.int64), starts, offsets
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), SEPARATOR_BEYOND_ASCII, " ")
+    return word_hashes(pc.replace_substring_regex(spaced, UNSPACED, r" \0 "), IS_TOKEN_BYTE)
 
 
 def _item_seeds(items: DataFrame, width: int) -> DataFrame:
-    """Every ``seed`` of every ``item`` of ``n_words``, with its ``start``."""
+    """Every ``seed`` of every ``item`` of ``n_words``, from word ``start`` to word ``last``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            seeds, starts, offsets = _seeds(batch["text"], width)
-            owners = np.searchsorted(offsets, starts, "right") - 1
+            words, offsets = _words(batch["text"])
+            n_words = np.diff(offsets)
+            counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
+            starts, owners = ranges(offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+            ends = starts + np.minimum(n_words, width)[owners]
             columns = {
                 "item": batch["item"].take(owners),
-                "n_words": np.diff(offsets)[owners],
-                "seed": seeds,
+                "n_words": n_words[owners],
+                "seed": mix(KarpRabin(words).between(starts, ends)).view(np.int64),
                 "start": starts - offsets[owners],
+                "last": ends - 1 - offsets[owners],
             }
             yield pa.record_batch(columns)
 
-    schema = "item bigint, n_words bigint, seed bigint, start bigint"
+    schema = "item bigint, n_words bigint, seed bigint, start bigint, last bigint"
     return items.select("item", "text").mapInArrow(find, schema)
 
 
-def _telling_seeds(seeds: DataFrame, width: int, min_coverage: float) -> DataFrame:
+def _telling_seeds(seeds: DataFrame, min_coverage: float) -> DataFrame:
     """The seeds on which an item is joined, and the words that each can ``gain`` it.
 
     A template that many items share would pair all of them with every text that has it. Its words
@@ -198,7 +200,7 @@ def _telling_seeds(seeds: DataFrame, width: int, min_coverage: float) -> DataFra
     """
     sharing = seeds.groupBy("seed").agg(F.count_distinct("item").alias("items"))
     words = look_up(seeds, sharing.where(F.col("items") > TEMPLATE_ITEMS), "seed")
-    words = words.withColumn("word", F.explode(F.sequence("start", F.col("start") + width - 1)))
+    words = words.withColumn("word", F.explode(F.sequence("start", "last")))
 
     in_item = Window.partitionBy("item")
     words = words.repartition("item")
@@ -219,15 +221,21 @@ def _text_seeds(texts: DataFrame, width: int, wanted: DataFrame) -> DataFrame:
     words = sieve_words(wanted.select("seed")).toArrow()
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    # An item that is shorter than a seed is a seed of its own width.
+    widths = [n for (n,) in wanted.select(F.least("n_words", F.lit(width))).distinct().collect()]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            seeds, starts, offsets = _seeds(batch["text"], width)
-            passes = shared.value[seeds >> 6 & SIEVE_WORDS - 1] >> (seeds & 63) & 1 == 1
-            owners = np.searchsorted(offsets, starts[passes], "right") - 1
-            found = np.unique(np.column_stack([owners, seeds[passes]]), axis=0)
-            rows = batch.drop_columns("text").take(found[:, 0])
-            yield rows.append_column("seed", pa.array(found[:, 1]))
+            hashes, offsets = _words(batch["text"])
+            hashed = KarpRabin(hashes)
+            for own in widths:
+                starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - own + 1, 0))
+                seeds = mix(hashed.windows(own)[starts]).view(np.int64)
+                passes = shared.value[seeds >> 6 & SIEVE_WORDS - 1] >> (seeds & 63) & 1 == 1
+                owners = np.searchsorted(offsets, starts[passes], "right") - 1
+                found = np.unique(np.column_stack([owners, seeds[passes]]), axis=0)
+                rows = batch.drop_columns("text").take(found[:, 0])
+                yield rows.append_column("seed", pa.array(found[:, 1]))
 
     return texts.mapInArrow(find, f"{texts.drop('text').schema.toDDL()}, seed bigint")
 
@@ -243,17 +251,22 @@ def _in_bundles(pairs: DataFrame) -> DataFrame:
 
 def _tiles_of_items(items: list[np.ndarray], text: np.ndarray, shortest: int) -> list[list[Tile]]:
     """The tiles of each item, searched in just the words of ``text`` that share a seed with it."""
-    seeds = KarpRabin(text).windows(shortest)
-    starts = np.argsort(seeds)
-    seeds = seeds[starts]
+
+    @cache
+    def sorted_seeds(width: int) -> tuple[np.ndarray, np.ndarray]:
+        seeds = KarpRabin(text).windows(width)
+        starts = np.argsort(seeds)
+        return seeds[starts], starts
 
     def tiles_of(item: np.ndarray) -> list[Tile]:
-        wanted = np.unique(KarpRabin(item).windows(shortest))
+        width = min(shortest, len(item))
+        seeds, starts = sorted_seeds(width)
+        wanted = np.unique(KarpRabin(item).windows(width))
         first, last = (np.searchsorted(seeds, wanted, side) for side in ("left", "right"))
-        places = np.unique(starts[ranges(first, last - first)][:, None] + np.arange(shortest))
+        places = np.unique(starts[ranges(first, last - first)][:, None] + np.arange(width))
         # A word that no item has stands for each stretch that was left out.
         gaps = np.flatnonzero(np.diff(places) > 1) + 1
-        tiles = greedy_tiles(item, np.insert(text[places], gaps, NO_WORD), shortest)
+        tiles = greedy_tiles(item, np.insert(text[places], gaps, NO_WORD), width)
         places = np.insert(places, gaps, 0)
         return [tile._replace(start=int(places[tile.start])) for tile in tiles]
 

@@ -80,6 +80,21 @@ def test_reordered_passages_count_and_repeated_scraps_do_not(spark):
     assert by_id(find_overlaps(docs, items), "tiles")[1] == [(0, 0, 5), (10, 6, 5)]
 
 
+def test_short_items_unspaced_scripts_and_other_spaces_are_caught(spark):
+    chinese, spaced = "下列哪一项是正确的答案", prose(12, 1)
+    items = benchmark(spark, (1, chinese), (2, spaced), (3, "Name three primes"), (4, "Zugzwang"))
+    texts = [
+        f"请回答：{chinese}？然后继续。",
+        "«" + spaced.replace(" ", "\xa0") + "»",
+        "Now name three—primes, please",
+        "a zugzwang",
+        "name three other primes 下列答案",
+    ]
+    flagged = flag_contaminated(documents(spark, texts), items)
+    assert by_id(flagged, "item_id") == {0: 1, 1: 2, 2: 3, 3: 4, 4: None}
+    assert set(by_id(flagged, "coverage").values()) == {0, 1}
+
+
 def test_a_template_does_not_pair_every_item_with_every_text(spark):
     template = "which of the following statements about the passage is true"
     items = [(i, f"{template} {prose(20, i)}") for i in range(50)]
@@ -124,7 +139,7 @@ def test_nulls_ties_repeats_long_texts_clashing_names_and_no_rows(spark):
         (1, None), (2, ""), (None, one), *[(3, f"{two} {one}")] * 2, (3, "clean"), (4, drone * 3000)
     ]
     docs = with_clashing_columns(documents(spark, rows))
-    items = benchmark(spark, (9, one), (8, two), (10, one), (1, None), (2, "clean"), (None, drone))
+    items = benchmark(spark, (9, one), (8, two), (10, one), (1, None), (2, " ?! "), (None, drone))
     flagged = flag_contaminated(docs, items)
     assert sorted((r.doc_id or 0, r.n_items, r.item_id or 0) for r in flagged.collect()) == [
         (0, 1, 9),
