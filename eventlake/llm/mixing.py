@@ -5,6 +5,9 @@ stream of words is cut into blocks of equal size. The blocks of the mix are seat
 source with the highest quotient, its target divided by 1, 3, 5 and so on as it wins seats. Shards
 take the seats in that order, so every shard has whole quotas in the proportions of the whole mix.
 A source then fills its quotas with the first blocks of its stream.
+
+A block would be too coarse for a source whose target holds only a few, so that source's blocks are
+halved until it holds enough. Its divisors shrink alike, and it wins its seats at the same pace.
 """
 
 from __future__ import annotations
@@ -20,15 +23,20 @@ from eventlake.operators.joins import null_safe_join
 from eventlake.session import materialize
 
 SEATS_PER_ROW = 4096
+BLOCK_WORDS = 128
+FEWEST_BLOCKS = 32
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """``budget`` is the size of the mix as a multiple of the size of the corpus."""
+    """``budget`` is the size of the mix as a multiple of the size of the corpus.
+
+    ``block_words`` gives all sources that size of block, however small their targets are.
+    """
 
     budget: float = 1.0
     max_epochs: int = 3
-    block_words: int = 128
+    block_words: int | None = None
     blocks_per_shard: int = 8192
     seed: int = 0
 
@@ -60,7 +68,7 @@ class Mix:
         """
         epochs = F.explode(F.sequence(F.lit(0), F.lit(self.recipe.max_epochs - 1)))
         rows = self.placed.withColumn("epoch", epochs)
-        block = F.floor(self._start_in(F.col("epoch")) / self.recipe.block_words)
+        block = F.floor(self._start_in(F.col("epoch")) / F.col("block_words"))
         rows = rows.withColumns({"taken": self._taken_in(F.col("epoch")), "block": block})
         shards = self.seats.select("source_key", "block", "shard")
         rows = rows.where("taken > 0").join(shards, ["source_key", "block"])
@@ -73,7 +81,7 @@ class Mix:
         return epoch * F.col("source_size") + F.col("start")
 
     def _taken_in(self, epoch: Column) -> Column:
-        left = F.col("blocks") * self.recipe.block_words - self._start_in(epoch)
+        left = F.col("blocks") * F.col("block_words") - self._start_in(epoch)
         return F.greatest(F.least(left, F.col("size")), F.lit(0))
 
 
@@ -103,8 +111,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     stripes = materialize(stripes, "stripes")
 
     sizes = stripes.groupBy("source", "source_key").agg(F.sum("words").alias("source_size"))
-    targets, total = _targets(sizes, weights, recipe)
-    seats = _apportion(targets, round(total / recipe.block_words), recipe)
+    targets = _targets(sizes, weights, recipe).withColumn("block_words", _block_words(recipe))
+    seats = _apportion(targets.withColumn("votes", F.col("target") / F.col("block_words")), recipe)
     blocks = seats.groupBy("source_key").agg(F.count("*").alias("blocks"))
     plan = targets.drop("source").join(blocks, "source_key", "left").fillna(0, "blocks")
 
@@ -133,8 +141,8 @@ def _sum_before(column: str, order: Window) -> Column:
     return F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
-    """``sizes`` with each source's ``target``, and the sum of the targets."""
+def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
+    """``sizes`` with each source's ``target``."""
     wanted = weights.where("weight > 0").groupBy(F.col("source").cast("string").alias("source"))
     wanted = wanted.agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     sources = null_safe_join(sizes, wanted, ["source"], "left").fillna(0.0, "weight")
@@ -153,21 +161,29 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[Data
         higher = (corpus * recipe.budget - in_full) / open_weight if open_weight else level
         if higher <= level:
             target = F.least(cap.cast("double"), weight * level)
-            targets = sources.withColumn("target", target).drop("weight")
-            return targets, in_full + open_weight * level
+            return sources.withColumn("target", target).drop("weight")
         level = higher
 
 
-def _apportion(targets: DataFrame, n_seats: int, recipe: Recipe) -> DataFrame:
-    """The source, ``block`` and ``shard`` of each of the ``n_seats`` highest quotients."""
+def _block_words(recipe: Recipe) -> Column:
+    if recipe.block_words:
+        return F.lit(recipe.block_words)
+    sizes = [BLOCK_WORDS >> halvings for halvings in range(BLOCK_WORDS.bit_length() - 1)]
+    fitting = [F.when(F.col("target") >= FEWEST_BLOCKS * size, size) for size in sizes]
+    return F.coalesce(*fitting, F.lit(1))
+
+
+def _apportion(targets: DataFrame, recipe: Recipe) -> DataFrame:
+    """The source, ``block`` and ``shard`` of every seat. ``votes`` are targets in blocks."""
+    n_seats = round(targets.agg(F.sum(F.col("votes").cast("decimal(28,9)"))).first()[0] or 0)
     # No source bids for a block that would start beyond its target.
-    last = F.ceil(F.col("target") / recipe.block_words) - 1
+    last = F.ceil("votes") - 1
     firsts = F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(SEATS_PER_ROW).cast("long")))
     runs = targets.where("target > 0").withColumn("first", firsts)
     runs = runs.repartition(shuffle_partitions(targets), "source_key", "first")
     block = F.explode(F.sequence("first", F.least(F.col("first") + SEATS_PER_ROW - 1, last)))
-    bids = runs.select("source", "source_key", "target", block.alias("block"))
-    quotient = F.col("target") / (2 * F.col("block") + 1)
+    bids = runs.select("source", "source_key", "votes", block.alias("block"))
+    quotient = F.col("votes") / (2 * F.col("block") + 1)
     seats = numbered(bids, quotient.desc(), F.asc("source_key")).where(F.col("position") < n_seats)
     shard = F.floor(F.col("position") / recipe.blocks_per_shard)
     return seats.select("source", "source_key", "block", shard.alias("shard"))

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from eventlake import llm
-from eventlake.llm.mixing import Recipe, mix_sources, weights_in_turn
+from eventlake.llm.mixing import BLOCK_WORDS, Recipe, mix_sources, weights_in_turn
 from eventlake.llm.queries import source_mix
 from tests.llm.support import (
     assert_carries_clashing_columns,
@@ -45,7 +45,15 @@ def test_the_sample_has_the_sizes_of_the_statement_and_meets_its_targets(spark,
     assert_same_rows(sizes, connection.sql(statement).to_arrow_table())
     assert result.where("taken < 0 OR taken > 3 * size").count() == 0
     for _, target, taken in result.groupBy("source", "target").sum("taken").collect():
-        assert abs(taken - target) < Recipe().block_words
+        assert abs(taken - target) < BLOCK_WORDS
+
+
+@pytest.mark.parametrize("n_large", [0, 3000])
+def test_sources_smaller_than_a_block_meet_their_targets(spark, n_large):
+    docs = corpus(spark, {f"small {n}": 2 for n in range(60)} | {"large": n_large})
+    totals = mix_sources(docs, weights_in_turn(docs)).shares().groupBy("source", "target")
+    for _, target, taken in totals.sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.01, abs=1)
 
 
 def test_weights_go_round_by_code_point_with_null_last(spark):
