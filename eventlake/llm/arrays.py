@@ -6,8 +6,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 HASH_BASE = 0x9E3779B97F4A7C15
+# Long words of a regular pattern can agree in a polynomial hash modulo 2**64 for any base.
+LONG_WORD = 64
 
 IS_WORD_BYTE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -117,4 +120,7 @@ def word_hashes(texts: pa.Array, is_word_byte: np.ndarray) -> tuple[np.ndarray,
     data, offsets = flat_bytes(texts)
     starts, ends, word_offsets = find_words(is_word_byte[data], offsets)
     lengths = (ends - starts).astype(np.uint64)
-    return mix(KarpRabin(data).between(starts, ends) + lengths), word_offsets
+    hashes = mix(KarpRabin(data).between(starts, ends) + lengths)
+    for i in np.flatnonzero(lengths > LONG_WORD):
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]])
+    return hashes, word_offsets

@@ -3,11 +3,12 @@
 After Satuluri and Parthasarathy, 2012. Documents that agree on a band of their signatures are
 candidates. Their signatures are compared a batch at a time, and a pair is pruned as soon as the
 posterior probability that it reaches the threshold falls below ``miss_probability``. The survivors
-form families. Only the texts of those are shuffled, once, to verify survivors on their full sets.
+form families. Only the texts of those are shuffled, once, to verify survivors on their real words.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,7 +16,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from eventlake.llm.arrays import (
     IS_WORD_BYTE,
     KarpRabin,
     binary_array,
+    find_words,
     flat_bytes,
     mix,
     offsets_of,
@@ -95,7 +96,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     texts = keyed(docs).select("doc_id", "text")
     sketches = materialize(_sketches(texts, similarity), "sketches")
 
-    # Documents with one and the same set enter the search as their smallest id.
+    # Documents with one and the same text enter the search as their smallest id.
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     nodes = linkable.groupBy("digest", "signature", "n_shingles").agg(F.min("doc_id").alias("node"))
     nodes = materialize(nodes, "distinct-sketches")
@@ -121,11 +122,37 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct 64-bit shingle hashes of each text, and the offsets that delimit them."""
     hashes, word_offsets = word_hashes(pc.ascii_lower(texts), IS_WORD_BYTE)
-    n_words = np.diff(word_offsets)
+    starts, ends, counts = _shingle_spans(word_offsets, words)
+    return _as_sets(mix(KarpRabin(hashes).between(starts, ends)), offsets_of(counts))
+
+
+def numbered_sets(texts: pa.Array, words: int, tiles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same sets as small numbers, equal only for the very same words in the same tile."""
+    data, offsets = flat_bytes(pc.ascii_lower(texts))
+    in_word = IS_WORD_BYTE[data]
+    firsts, lasts, word_offsets = find_words(in_word, offsets)
+    codes = _codes(binary_array(data[in_word], offsets_of(lasts - firsts)))
+    starts, ends, counts = _shingle_spans(word_offsets, words)
+    places = starts[:, None] + np.arange(words)
+    spelt = np.where(places < ends[:, None], codes.take(places, mode="clip"), -1)
+    rows = np.column_stack([np.repeat(_codes(tiles), counts), spelt])
+    shingles = binary_array(rows.ravel(), np.arange(len(rows) + 1) * (words + 1) * rows.itemsize)
+    return _as_sets(_codes(shingles).copy(), offsets_of(counts))
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy()
+
+
+def _shingle_spans(offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of all shingles, in words, and how many each text has."""
+    n_words = np.diff(offsets)
     counts = np.maximum(n_words - words + 1, np.minimum(n_words, 1))
-    starts = ranges(word_offsets[:-1], counts)
-    ends = starts + np.repeat(np.minimum(n_words, words), counts)
-    shingles, offsets = mix(KarpRabin(hashes).between(starts, ends)), offsets_of(counts)
+    starts = ranges(offsets[:-1], counts)
+    return starts, starts + np.repeat(np.minimum(n_words, words), counts), counts
+
+
+def _as_sets(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for start, end in zip(offsets[:-1], offsets[1:]):
         shingles[start:end].sort()
     is_new = np.ones(len(shingles) + 1, bool)
@@ -148,7 +175,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 [np.minimum.reduceat(short * factor, firsts) for factor in permutations]
             )
             signatures = mix(minima).astype(np.uint8).ravel()
-            digests = [xxhash.xxh3_128_digest(own) for own in np.split(shingles, offsets[1:-1])]
+            data, bounds = flat_bytes(pc.ascii_lower(batch["text"]))
+            digests = [hashlib.sha256(text).digest() for text in np.split(data, bounds[1:-1])]
             columns = {
                 "doc_id": batch["doc_id"],
                 "n_shingles": sizes,
@@ -213,16 +241,14 @@ def _bayesian_test(batch: pa.RecordBatch, similarity: Similarity) -> PairTest:
 
 def _exact_test(batch: pa.RecordBatch, similarity: Similarity) -> PairTest:
     survives = _bayesian_test(batch, similarity)
-    shingles, offsets = shingle_sets(batch["text"], similarity.words)
-    sizes = np.diff(offsets)
     # Shingles are numbered apart for each tile, so one table can mark a set of every tile.
-    tiles = np.repeat(batch["tile"].to_numpy().view(np.uint64), sizes)
-    distinct, numbers = np.unique(shingles ^ tiles, return_inverse=True)
+    numbers, offsets = numbered_sets(batch["text"], similarity.words, batch["tile"])
+    sizes, n_distinct = np.diff(offsets), numbers.max(initial=-1) + 1
 
     def is_linked(one: np.ndarray, other: np.ndarray) -> np.ndarray:
         linked = survives(one, other) & (sizes[one] > 0) & (sizes[other] > 0)
         one, other = one[linked], other[linked]
-        pivots, is_marked = np.unique(one), np.zeros(len(distinct), bool)
+        pivots, is_marked = np.unique(one), np.zeros(n_distinct, bool)
         is_marked[numbers[ranges(offsets[pivots], sizes[pivots])]] = True
         hits = is_marked[numbers[ranges(offsets[other], sizes[other])]]
         common = np.add.reduceat(hits, offsets_of(sizes[other])[:-1], dtype=np.int64)

@@ -106,3 +106,12 @@ def test_null_ids_repeated_rows_clashing_names_and_no_rows(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 5, 7]
     assert_carries_clashing_columns(kept)
     assert find_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_different_words_never_link_even_if_all_their_hashes_agree(spark, monkeypatch):
+    one = "".join("ab"[n.bit_count() % 2] for n in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    docs = documents(spark, [one, other, f" {one.upper()}"])
+    assert by_id(find_near_duplicates(docs), "component_id") == {0: 0, 1: 1, 2: 0}
+    monkeypatch.setattr("eventlake.llm.arrays.LONG_WORD", 10**6)
+    assert by_id(find_near_duplicates(docs), "component_id") == {0: 0, 1: 1, 2: 0}
