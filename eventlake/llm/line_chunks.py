@@ -5,24 +5,27 @@ than on both neighbouring lines. A boundary thus depends on four lines only: the
 cut the same way wherever it stands, and an inserted line disturbs just the chunks next to it.
 Chunks have about three lines, and at least two unless the whole text is one line.
 
-A short passage fixes no boundaries of its own, and the ends of a long one share their chunks with
-other lines. So the window of two filled lines is compared at every line too, which finds them all.
+Chunks whose bytes have come before are removed first. A short passage fixes no boundaries of its
+own, though, and the ends of a long one share their chunks with other lines. So what the chunks
+leave over is compared in windows of two filled lines, which extends each cut to the passage's ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.corpus import ROW_KEY, keyed, restored, sieve
 from eventlake.llm.expressions import bind, indexes
 from eventlake.operators.joins import look_up, null_safe_join
-from eventlake.session import materialize
+from eventlake.session import materialize, union_all
 
 TWO_FILLED_LINES = r"\S[^\S\n]*+\n\s*+\S"
 
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, extend: bool = True) -> DataFrame:
     """``docs`` with each repeated run of lines cut from ``text``, ``n_chunks`` and ``n_removed``.
 
     A run has at least two lines that are not blank. Of those with the same bytes only the first
@@ -30,12 +33,17 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     first occurrence. Chunks are counted after splitting them where a cut starts or ends. A text
     that loses all of its chunks becomes empty, and a null text stays null. Rows that agree in id
     and text are one document, so they get the same result and are no repeats of each other.
+    ``n_chunk_lines`` counts the lines that went with whole chunks, and ``n_window_lines`` those
+    that went besides because the cuts were to ``extend``.
 
     Texts of any length are cut whole, no rows give none, and other columns are carried along.
     """
     rows = keyed(docs, has_text=F.col("text").isNotNull())
-    later = _later_copies(rows).groupBy(ROW_KEY).agg(F.collect_set("line").alias("removed"))
-    marked = null_safe_join(rows, later, ROW_KEY, "left")
+    later = _repeated_lines(rows, extend).groupBy(ROW_KEY).agg(
+        F.collect_set("line").alias("removed"),
+        F.size(F.collect_set(F.when(F.col("in_chunk"), F.col("line")))).alias("in_chunks"),
+    )
+    marked = null_safe_join(rows, later, ROW_KEY, "left").fillna(0, "in_chunks")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     lines = F.split("text", "\n")
 
@@ -54,6 +62,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         text=F.when(F.col("has_text"), text),
         n_chunks=F.size("ends").cast("long"),
         n_removed=F.size(F.array_intersect("ends", passed)).cast("long"),
+        n_chunk_lines=F.col("in_chunks").cast("long"),
+        n_window_lines=(F.size("removed") - F.col("in_chunks")).cast("long"),
     )
 
 
@@ -86,15 +96,6 @@ def _window_runs(lines: Column) -> Column:
     return bind(F.filter(indexes(F.size(lines)), lambda i: lines[i].rlike(r"\S")), paired)
 
 
-def _runs(lines: Column) -> Column:
-    """The windows, and the chunks that hold more than a window does."""
-
-    def is_longer(chunk: Column) -> Column:
-        return (chunk["end"] - chunk["start"] > 2) & chunk["run"].rlike(TWO_FILLED_LINES)
-
-    return F.concat(F.filter(_chunk_runs(lines), is_longer), _window_runs(lines))
-
-
 def _ends(lines: Column) -> Column:
     """How many lines have passed at the end of each chunk."""
 
@@ -118,13 +119,28 @@ def _ends(lines: Column) -> Column:
     return bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), rolled), after_peaks)
 
 
-def _later_copies(rows: DataFrame) -> DataFrame:
-    """The key and number of each ``line`` in a chunk or window whose bytes have come before."""
-    every = rows.select(*ROW_KEY, F.inline(bind(F.split("text", "\n"), _runs)))
-    hashed = every.withColumn("fingerprint", F.xxhash64("run"))
+def _repeated_lines(rows: DataFrame, extend: bool) -> DataFrame:
+    """The key and number of each ``line`` to remove, and whether it goes ``in_chunk``."""
+
+    def runs(cut: Callable[[Column], Column]) -> DataFrame:
+        every = rows.select(*ROW_KEY, F.inline(bind(F.split("text", "\n"), cut)))
+        return every.withColumn("fingerprint", F.xxhash64("run"))
+
+    whole = runs(_chunk_runs).where(F.col("run").rlike(TWO_FILLED_LINES))
+    removed = materialize(_later_copies(whole, whole).withColumn("in_chunk", F.lit(True)), "lines")
+    if not extend:
+        return removed
+    windows = runs(_window_runs)
+    ends = F.explode(F.array("start", F.col("end") - 1)).alias("line")
+    placed = windows.select(*ROW_KEY, "start", "fingerprint", ends)
+    left_over = null_safe_join(placed, removed, [*ROW_KEY, "line"], "left_anti").drop("line")
+    return union_all([removed, _later_copies(windows, left_over.distinct())])
+
 
+def _later_copies(hashed: DataFrame, counted: DataFrame) -> DataFrame:
+    """The lines of the runs whose bytes have come before, if they repeat among the ``counted``."""
     # Only fingerprints are shuffled for the whole corpus, and bytes only where these repeat.
-    repeated = hashed.groupBy("fingerprint").count().where("count > 1").drop("count")
+    repeated = counted.groupBy("fingerprint").count().where("count > 1").drop("count")
     repeated = materialize(repeated, "chunk-fingerprints")
     likely = sieve(hashed, repeated, ["fingerprint"])
     suspects = materialize(look_up(likely, repeated, "fingerprint", "left_semi"), "chunks")

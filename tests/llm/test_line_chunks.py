@@ -1,7 +1,8 @@
 from __future__ import annotations
 
-from itertools import accumulate, pairwise, product
+from itertools import pairwise, product
 
+import xxhash
 from pyspark.sql import functions as F
 
 from eventlake.llm.line_chunks import chunks, remove_repeated_chunks
@@ -19,21 +20,41 @@ def chunks_of(docs) -> dict:
     return by_id(docs.withColumn("chunks", chunks(F.col("text"))), "chunks")
 
 
-def test_the_sample_loses_exactly_the_later_copies_of_its_chunks_and_windows(spark, sample):
-    firsts, expected = {}, {}
-    for doc_id, own in sorted(chunks_of(spark.read.parquet(f"{sample}/documents.parquet")).items()):
-        lines = "\n".join(own).split("\n")
-        filled = [i for i, line in enumerate(lines) if line.strip()]
-        runs = [*pairwise(accumulate((chunk.count("\n") + 1 for chunk in own), initial=0))]
-        runs += [(first, last + 1) for first, last in pairwise(filled)]
+def plain_chunks(lines: list[str]) -> list[tuple[int, int]]:
+    hashes = [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in lines]
+    rotated = [(older << 1 | older >> 63) % 2**64 for older in [0, *hashes]]
+    # Flipping the top bit orders them as signed numbers.
+    rolling = [older ^ newer ^ 2**63 for older, newer in zip(rotated, hashes)]
+    peaks = [i for i in range(1, len(lines) - 2) if rolling[i - 1] < rolling[i] > rolling[i + 1]]
+    return list(pairwise([0, *[peak + 1 for peak in peaks], len(lines)]))
+
+
+def plain_removal(docs: list[dict], with_windows: bool) -> dict[int, tuple[str, int]]:
+    firsts, results = {}, {}
+    for doc_id, lines in sorted((doc["doc_id"], doc["text"].split("\n")) for doc in docs):
+        filled = [i for i, line in enumerate(lines) if line.strip() and with_windows]
         removed = set()
-        for start, end in sorted(runs):
+        for start, end in sorted(plain_chunks(lines) + [(a, b + 1) for a, b in pairwise(filled)]):
             if sum(bool(line.strip()) for line in lines[start:end]) >= 2:
                 first_id, first_end = firsts.setdefault(tuple(lines[start:end]), (doc_id, end))
                 removed.update(range(max(start, first_end) if first_id == doc_id else start, end))
-        expected[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in removed)
-    assert by_id(deduplicated_lines(spark, sample), "text") == expected
-    assert "" in expected.values()
+        kept = [line for i, line in enumerate(lines) if i not in removed]
+        results[doc_id] = ("\n".join(kept), len(removed))
+    return results
+
+
+def test_the_sample_loses_the_later_copies_of_its_chunks_and_then_of_its_windows(
+    spark, sample, sample_docs
+):
+    by_chunks, by_both = plain_removal(sample_docs, False), plain_removal(sample_docs, True)
+    rows = deduplicated_lines(spark, sample).collect()
+    assert {r.doc_id: (r.text, r.n_chunk_lines + r.n_window_lines) for r in rows} == by_both
+    assert all(row.n_chunk_lines == by_chunks[row.doc_id][1] for row in rows)
+    assert sum(row.n_chunk_lines for row in rows) > sum(row.n_window_lines for row in rows) > 0
+    assert "" in [row.text for row in rows]
+
+    unextended = remove_repeated_chunks(spark.read.parquet(f"{sample}/documents.parquet"), False)
+    assert {row.doc_id: (row.text, row.n_chunk_lines) for row in unextended.collect()} == by_chunks
 
 
 def test_short_blocks_go_whole_in_any_surroundings(spark):
