@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.corpus import ROW_KEY, keyed, restored, sieve
 from eventlake.llm.expressions import bind, running, running_sums
-from eventlake.operators.joins import look_up, never_broadcast, null_safe_join
-from eventlake.session import materialize
+from eventlake.operators.joins import look_up, null_safe_join
+from eventlake.session import materialize, union_all
 
 TERM = "term"
 REMOVED = "[REMOVED]"
@@ -68,19 +68,19 @@ KINDS = (
 )
 
 
-def sanitise(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
+def sanitise(docs: DataFrame, disclosure: float = 0.9, by_chance: int = 2) -> DataFrame:
     """``docs`` with a sanitised ``text``, and the ``spans`` that were replaced in it.
 
     A span has ``start`` and ``end`` in code points of the original, a ``kind`` and a
     ``replacement``. Spans are sorted by start, then in the order of ``KINDS``. Those of different
     kinds may overlap, and the first one's replacement then stands for all it covers. A null text
     has no spans and stays null. Repeated rows get the same result; see ``disclosing_terms`` for
-    ``disclosure``.
+    ``disclosure`` and ``by_chance``.
 
     Texts of any length are searched whole, no rows give none, and other columns are carried along.
     """
     rows = keyed(docs, has_text=F.col("text").isNotNull())
-    risky = materialize(disclosing_terms(docs, disclosure), "disclosing-terms")
+    risky = materialize(disclosing_terms(docs, disclosure, by_chance), "disclosing-terms")
     uses = sieve(_terms(rows), risky, [TERM])
     before = F.array_join(F.slice("words", 1, F.col("index")), "")
     start = F.col("offset") + F.col("index") + F.length(before)
@@ -104,12 +104,14 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     return restored(rows, docs, text=F.when(F.col("has_text"), text), spans=spans)
 
 
-def disclosing_terms(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
+def disclosing_terms(docs: DataFrame, disclosure: float = 0.9, by_chance: int = 2) -> DataFrame:
     """Each ``term`` that reveals at least the share ``disclosure`` of some entity's information.
 
     Terms are lower-cased runs of three or more letters, and come with their ``replacement``. A term
-    counts as beside an entity anywhere in a text that mentions it, so one that occurs in no other
-    text always gives it away. An entity that all texts mention holds no information to reveal.
+    counts as beside an entity anywhere in a text that mentions it. Every text has rare words,
+    though, so up to ``by_chance`` uses beside an entity are put down to chance. A name, which is a
+    term never written in lower case, is spared that if it occurs nowhere else. An entity that
+    all texts mention holds no information to reveal.
     """
     rows = keyed(docs)
     forms = materialize(_form_counts(rows), "term-counts")
@@ -121,17 +123,16 @@ def disclosing_terms(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     # Entities that stand in the same texts have the same counts, so a list of them is judged once.
     circles = mentions.groupBy(entity).agg(F.bit_xor("text_hash").alias("circle"))
     members = look_up(mentions, circles, entity, "inner").select("circle", "text_hash").distinct()
+    within = _form_counts(sieve(rows, mentions, ["text_hash"]), "text_hash").drop("is_name")
+    pairs = co_occurrences(members, materialize(within, "text-terms"))
+    pairs = look_up(pairs.where(F.col("around") < n_terms), forms, "form", "inner")
 
-    within = _form_counts(sieve(rows, mentions, ["text_hash"]), "text_hash")
-    pairs = never_broadcast(within).join(members, "text_hash").groupBy("circle", "form")
-    pairs = materialize(pairs.agg(F.sum("uses").alias("together")), "entity-terms")
-    sizes = pairs.groupBy("circle").agg((F.sum("together") / 2).alias("around"))
-    sizes = sizes.where(F.col("around") < n_terms)
-    pairs = look_up(look_up(pairs, sizes, "circle", "inner"), forms, "form", "inner")
-
-    information = -F.log(F.least(F.col("around") / max(n_terms, 1), F.lit(1.0)))
-    revealed = F.log(F.least(F.col("together") / F.col("uses"), F.lit(1.0))) + information
-    risky = pairs.where(revealed >= disclosure * information).select("form").distinct()
+    together, uses = F.col("together"), F.col("uses")
+    is_no_chance = (together > by_chance) | (F.col("is_name") & (together == uses))
+    # PMI(c; t) >= disclosure * IC(c) is the same as p(c | t) >= p(c) ** (1 - disclosure).
+    least_share = F.pow(F.col("around") / max(n_terms, 1), 1 - disclosure)
+    risky = pairs.where(is_no_chance & (together / uses >= least_share)).select("form").distinct()
+    risky = materialize(risky, "risky-forms")
 
     is_general = F.col("form").endswith("*")
     terms = risky.where(~is_general).select(F.col("form").alias(TERM))
@@ -141,11 +142,35 @@ def disclosing_terms(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     return judged.select(TERM, replacement.alias("replacement"))
 
 
+def co_occurrences(members: DataFrame, within: DataFrame) -> DataFrame:
+    """Rows of a ``form``, its uses ``together`` with a circle, and the terms ``around`` that one.
+
+    A directory is in many circles, and pairing its terms with each would be quadratic. So a circle
+    is paired only with the terms of its other texts, and looks those up in its largest one. What
+    stands in that text alone reveals most about its smallest circle, and is paired with just that.
+    """
+    lengths = within.groupBy("text_hash").agg((F.sum("uses") / 2).alias("length"))
+    circles = look_up(members, lengths, "text_hash", "inner").groupBy("circle").agg(
+        F.sum("length").alias("around"),
+        F.max(F.struct("length", "text_hash"))["text_hash"].alias("text_hash"),
+    )
+    circles = materialize(circles, "circles")
+    others = members.join(circles, ["circle", "text_hash"], "left_anti")
+    shared = within.join(others, "text_hash").groupBy("circle", "form")
+    shared = shared.agg(F.sum("uses").alias("in_others")).join(circles, "circle")
+    shared = shared.join(within, ["text_hash", "form"], "left")
+    smallest = circles.groupBy("text_hash").agg(F.min("around").alias("around"))
+    alone = look_up(within, smallest, "text_hash", "inner")
+    both = union_all([shared, alone]).fillna(0, ["uses", "in_others"])
+    return both.select("form", "around", (F.col("uses") + F.col("in_others")).alias("together"))
+
+
 def _form_counts(rows: DataFrame, *by: str) -> DataFrame:
     """The ``uses`` of each ``form``. A use counts twice: as its term and as its general form."""
-    uses = _terms(rows).groupBy(*by, TERM).agg(F.count("*").alias("uses"))
-    forms = uses.select(*by, F.explode(_with_general_form(F.col(TERM))).alias("form"), "uses")
-    return forms.groupBy(*by, "form").agg(F.sum("uses").alias("uses"))
+    is_name = F.bool_and(F.col("word") != F.col(TERM)).alias("is_name")
+    uses = _terms(rows).groupBy(*by, TERM).agg(F.count("*").alias("uses"), is_name)
+    forms = uses.withColumn("form", F.explode(_with_general_form(F.col(TERM)))).groupBy(*by, "form")
+    return forms.agg(F.sum("uses").alias("uses"), F.bool_and("is_name").alias("is_name"))
 
 
 def _with_general_form(term: Column) -> Column:

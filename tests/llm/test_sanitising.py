@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from eventlake.llm.queries import personal_data
-from eventlake.llm.sanitising import disclosing_terms, sanitise
+from eventlake.llm.sanitising import co_occurrences, disclosing_terms, sanitise
 from tests.llm.support import (
     assert_carries_clashing_columns,
     by_id,
@@ -94,8 +96,7 @@ def revealing_corpus() -> list[str]:
 def test_terms_that_give_an_entity_away_are_replaced_wherever_they_stand(spark):
     docs = documents(spark, revealing_corpus())
     terms = dict(disclosing_terms(docs).collect())
-    only_there = {word for i in range(90, 98) for word in prose(2, i).split()}
-    assert set(terms) == {"quillfeather", "zygmunt", "ann", "example", "com", *only_there}
+    assert set(terms) == {"quillfeather", "zygmunt", "ann", "example", "com"}
     assert (terms["quillfeather"], terms["zygmunt"]) == ("qu*", "[REMOVED]")
     texts = by_id(sanitise(docs), "text")
     assert texts[48] == "Ask qu* about the weather."
@@ -111,6 +112,37 @@ def test_a_name_in_one_wording_is_generalised_however_far_from_the_entity(spark,
     assert cleaned == dict(enumerate(usual + [f"qu* is {gap}at [EMAIL]"] * copies))
 
 
+def test_disclosing_terms_equal_those_of_testing_every_term_against_every_entity(spark):
+    draw, texts = random.Random(2), []
+    for n in range(150):
+        people = draw.sample(range(25), draw.choice([0, 0, 1, 1, 2, 6]))
+        cards = [f"{prose(1, p).title()} {prose(1, 50 + p)} p{p}@x.io" for p in people]
+        texts.append(" ".join([prose(40, n, "ab"), prose(1, 100 + n).title(), *cards]))
+
+    uses, beside = Counter(), defaultdict(Counter)
+    for text in texts:
+        uses.update(terms := re.findall("[a-z]{3,}", text.lower()))
+        for entity in re.findall(r"p\d+@", text):
+            beside[entity].update(terms)
+    ordinary, wanted = set(re.findall(r"\b[a-z]{3,}", " ".join(texts))), set()
+    for counts in beside.values():
+        information = math.log(uses.total() / counts.total())
+        for term, together in counts.items():
+            is_no_chance = together > 2 or term not in ordinary and together == uses[term]
+            if is_no_chance and math.log(together / uses[term]) + information >= 0.9 * information:
+                wanted.add(term)
+    assert {row.term for row in disclosing_terms(documents(spark, texts)).collect()} == wanted
+    assert wanted >= {prose(1, person) for person in range(25)}
+
+
+def test_a_directory_whose_entries_recur_elsewhere_gives_rows_in_proportion(spark):
+    entries = spark.range(1, 2001)
+    texts = "explode(array(0, id)) AS text_hash"
+    members = entries.selectExpr("id AS circle", texts)
+    within = entries.selectExpr(texts, "string(id) AS form", "1L AS uses")
+    assert co_occurrences(members, within).count() == 2 * 2000
+
+
 def test_an_entity_that_every_text_mentions_makes_no_term_revealing(spark):
     texts = [f"{prose(30, seed)}\nhelp@example.com" for seed in range(5)]
     assert disclosing_terms(documents(spark, texts)).count() == 0
