@@ -44,8 +44,9 @@ TRAINING_SLICE = 1 << 19
 MAX_FREQUENT_TOKENS = 1 << 21
 MAX_FREQUENT_BYTES = 32
 
-# Training reads each document in one of four growing rounds, and averages the tasks after each.
+# Training reads each document in one of four growing rounds, and averages the shards after each.
 ROUND_ENDS = (1, 8, 24, 64)
+SHARD_TOKENS = 1 << 21
 
 ENCODED = "classes binary, n_frequent bigint, frequent_logs double, rare array<string>"
 
@@ -88,7 +89,8 @@ def score_texts(
     token counts alone and under the model. Without training rows all tokens are unknown.
 
     Texts of any length are scored whole, no rows give none, and other columns are ignored. Equally
-    frequent tokens get their classes in code point order.
+    frequent tokens get their classes in code point order. The model is the same however the rows
+    are ordered or partitioned.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"),
@@ -106,7 +108,7 @@ def score_texts(
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
 
     model = LogBilinear(lexicon.masses() / lexicon.masses().sum(), context, dimensions, seed)
-    _train(model, encoded.where("NOT held_out"), seed)
+    _train(model, encoded.where("NOT held_out"), n_tokens, seed)
 
     rare = encoded.select("row", F.explode("rare").alias("token"))
     rare = rare.join(counts.hint("merge"), "token")
@@ -189,23 +191,28 @@ def _encode(texts: DataFrame, lexicon: Lexicon, frequent: pa.Table) -> DataFrame
     return texts.mapInArrow(encode, f"doc_id bigint, held_out boolean, {ENCODED}")
 
 
-def _train(model: LogBilinear, encoded: DataFrame, seed: int) -> None:
-    def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, random, n_tokens = copy.deepcopy(model), np.random.default_rng(seed), 0
-        for batch in slices(batches, "classes", TRAINING_SLICE):
+def _train(model: LogBilinear, encoded: DataFrame, n_tokens: int, seed: int) -> None:
+    """Shards and their order come from hashes of the rows, and the averages are exact sums."""
+
+    def train_copy(shard: pa.Table) -> pa.Table:
+        own, random, seen = copy.deepcopy(model), np.random.default_rng(seed), 0
+        ordered = shard.sort_by("draw").combine_chunks().to_batches()
+        for batch in slices(ordered, "classes", TRAINING_SLICE):
             classes, offsets = flat_bytes(batch["classes"])
             own.train(histories(classes, offsets, own.width), classes, random)
-            n_tokens += len(classes)
-        if n_tokens:
-            cells = np.arange(len(own.state))
-            weights = np.full(len(cells), n_tokens)
-            yield pa.record_batch({"cell": cells, "value": own.state, "weight": weights})
+            seen += len(classes)
+        cells = np.arange(len(own.state))
+        return pa.table({"cell": cells, "value": own.state, "weight": np.full(len(cells), seen)})
 
-    turn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), ROUND_ENDS[-1])
+    drawn = encoded.select("classes", F.xxhash64(F.lit(seed), "doc_id", "classes").alias("draw"))
+    turn = F.pmod("draw", ROUND_ENDS[-1])
     for start, end in zip((0, *ROUND_ENDS), ROUND_ENDS):
-        share = encoded.where((turn >= start) & (turn < end)).select("classes")
-        copies = share.mapInArrow(train_copy, "cell bigint, value float, weight bigint")
-        mean = F.sum(F.col("value").cast("double") * F.col("weight")) / F.sum("weight")
+        n_shards = 1 + n_tokens * (end - start) // (ROUND_ENDS[-1] * SHARD_TOKENS)
+        share = drawn.where((turn >= start) & (turn < end))
+        shards = share.groupBy(F.pmod(F.shiftright("draw", 16), n_shards))
+        copies = shards.applyInArrow(train_copy, "cell bigint, value float, weight bigint")
+        total = F.sum(F.col("value").cast("decimal(24,10)") * F.col("weight").cast("int"))
+        mean = total.cast("double") / F.sum("weight")
         averaged = copies.groupBy("cell").agg(mean.alias("value")).toArrow()
         model.state[averaged["cell"].to_numpy()] = averaged["value"].to_numpy()
 

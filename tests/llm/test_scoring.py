@@ -102,3 +102,13 @@ def test_repeated_rows_null_ids_no_training_and_no_rows(spark):
     assert sorted((row.n_known, row.train_tokens) for row in rows) == [(2, 8), (3, 8), (3, 8)]
     assert {row.n_known for row in score_texts(docs, F.lit(True)).collect()} == {0}
     assert score_texts(documents(spark, []), F.lit(False)).collect() == []
+
+
+def test_scores_are_the_same_for_any_partitioning(spark, sample, monkeypatch):
+    monkeypatch.setattr("eventlake.llm.scoring.SHARD_TOKENS", 10_000)
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    one, other = (
+        dict(score_texts(docs.repartition(n), docs.doc_id % 9 == 0)["doc_id", "score"].collect())
+        for n in (1, 16)
+    )
+    assert one == pytest.approx(other, rel=1e-6)
