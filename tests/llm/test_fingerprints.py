@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from eventlake.llm.fingerprints import (
@@ -72,3 +75,19 @@ def test_nulls_repeats_clashing_names_and_no_rows(spark):
     assert (result.count(), result.distinct().count()) == (2, 1)
     assert_carries_clashing_columns(result)
     assert fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def test_fingerprints_equal_a_plain_sum_of_paragraph_signs(spark, sample_docs):
+    def plain(text: str) -> list[int]:
+        lanes = [0] * 256
+        for paragraph, count in Counter(filter(None, text.split("\n"))).items():
+            for word in range(4):
+                seed = xxhash.xxh64_intdigest(word.to_bytes(4, "little"), seed=42)
+                bits = xxhash.xxh64_intdigest(paragraph.encode(), seed=seed)
+                for bit in range(64):
+                    lanes[64 * word + bit] += count if bits >> bit & 1 else -count
+        return [(lane + 2**15) % 2**16 - 2**15 for lane in lanes]
+
+    texts = [doc["text"] for doc in sample_docs] + ["", "wraps around\n" * 40_000]
+    found = fingerprint_documents(documents(spark, texts)).select("doc_id", "fingerprint")
+    assert dict(found.collect()) == dict(enumerate(map(plain, texts)))
