@@ -4,7 +4,7 @@
 
 The input folder holds ``documents.parquet`` and ``benchmark.parquet``. All stages but the last
 return the columns of the documents and no others. Each takes null texts, ids, languages and
-sources, repeated rows and empty tables as its operator does.
+sources, ties, repeated rows and empty tables as its operator does, and reads long texts whole.
 """
 
 from __future__ import annotations
@@ -28,24 +28,35 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # languages in the same script score about 0.4, as they share its letters and many pairs of them.
 MIN_LANGUAGE_SCORE = 0.6
 
+# A document that loses this share of its text, and more than a notice or two would account for,
+# was a near copy. What is left of it could no longer be recognised as one by the next stage.
+COPY_SHARE = 0.8
+NOTICE_CHARS = 300
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or resemble none of the labelled languages.
 
-    A document without ``lang`` gets the predicted one.
+    A document without ``lang`` gets the predicted one. If no document has a ``lang``, there is
+    nothing to compare with, and all texts with a letter stay.
     """
     configure(spark)
-    judged = identify_languages(docs.select(DOCUMENT_COLUMNS), learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.select(DOCUMENT_COLUMNS).where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs.select(DOCUMENT_COLUMNS), profiles)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     labelled = judged.where(is_known).withColumn("lang", F.coalesce("lang", "lang_pred"))
     return labelled.select(DOCUMENT_COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated runs of lines, and drop the documents that this leaves empty or blank."""
+    """Cut repeated runs of lines, and drop the documents that this leaves blank or as scraps."""
     configure(spark)
-    cleaned = remove_repeated_chunks(docs.select(DOCUMENT_COLUMNS))
-    cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    cleaned = remove_repeated_chunks(docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("had")))
+    lost = F.col("had") - F.length("text")
+    is_scrap = (lost >= COPY_SHARE * F.col("had")) & (lost > NOTICE_CHARS)
+    cleaned = cleaned.where((F.col("n_removed") == 0) | (F.col("text").rlike(r"\S") & ~is_scrap))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
