@@ -82,6 +82,19 @@ def test_junk_and_unlearned_languages_go_and_very_short_texts_stay(spark, sample
     assert sum(row.doc_id >= 0 for row in kept) == len(labelled)
 
 
+def test_the_scrap_of_a_near_copy_goes_and_a_short_text_under_a_notice_stays(spark, folder):
+    lines, notice = [prose(20, n) for n in range(9)], f"{prose(8, 20)}\n{prose(8, 21)}"
+    edited = [*lines[:4], f"{lines[4]} more", *lines[5:]]
+    texts = ["\n".join(lines), "\n".join(edited), f"one\n{notice}", f"two\n{notice}"]
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts), folder)
+    assert {row.doc_id: row.text for row in kept.collect()} == {0: texts[0], 2: texts[2], 3: "two"}
+
+
+def test_without_any_labelled_language_all_texts_with_a_letter_stay(spark, folder):
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, ["a", "1", None]), folder)
+    assert [row.text for row in kept.collect()] == ["a"]
+
+
 def test_no_documents_give_an_empty_mix(spark, folder):
     assert not any(stages(spark, documents(spark, []), folder).values())
 
