@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlake.operators.timelines import Timelines, total
 
@@ -28,3 +32,49 @@ def first_crossings(
             for name, at in thresholds.items()
         ],
     )
+
+
+def slots_in_doubt(
+    changes: DataFrame, key: str, slot: Column, value: str, levels: Sequence[int]
+) -> DataFrame:
+    """Where a stream's new ``changes`` may have moved the first crossing of a level.
+
+    Gives ``(key, level, slot, opening, is_possible)`` for each slot of time in which it can now
+    lie, with the total before that slot, or one row that is not possible if there is no such slot.
+    The state has two sums per slot and text key, and tasks add those up before the shuffle.
+    """
+    columns = [key, "level", "slot", "opening", "is_possible"]
+
+    # The functions are local so that executors need no copy of this package.
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = pa.table(batch).group_by([key, "slot"], use_threads=False)
+            sums = slots.aggregate([("net", "sum"), ("gain", "sum")])
+            yield from sums.select([key, "slot", "net_sum", "gain_sum"]).to_batches()
+
+    def update(owner: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
+        new = np.vstack([batch[["slot", "net_sum", "gain_sum"]].to_numpy() for batch in batches])
+        stored = np.frombuffer(state.get[0] if state.exists else b"").reshape(-1, 3)
+        every = np.vstack([stored, new])
+        slots, places = np.unique(every[:, 0], return_inverse=True)
+        net, gains = (np.bincount(places, every[:, column]) for column in (1, 2))
+        state.update((np.column_stack([slots, net, gains]).tobytes(),))
+
+        opening, rows = np.cumsum(net) - net, []
+        for level in levels:
+            is_open = np.maximum.accumulate(opening) < level
+            if gains.sum() >= level and slots[is_open][-1] >= new[:, 0].min():
+                possible = np.flatnonzero(is_open & (opening + gains >= level))
+                found = [(*owner, level, int(slots[i]), opening[i], True) for i in possible]
+                rows += found or [(*owner, level, 0, 0.0, False)]
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
+
+    amounts = changes.select(key, slot, value, F.greatest(value, F.lit(0.0)))
+    sums = amounts.toDF(key, "slot", "net", "gain").mapInArrow(
+        summed, f"{key} string, slot bigint, net_sum double, gain_sum double"
+    )
+    schema = f"{key} string, level bigint, slot bigint, opening double, is_possible boolean"
+    return sums.groupBy(key).applyInPandasWithState(
+        update, schema, "sums binary", "append", GroupStateTimeout.NoTimeout
+    )

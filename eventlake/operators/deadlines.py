@@ -173,11 +173,11 @@ class _CellKeeper:
         firsts = groups.aggregate([("arrived", "min"), ("raised", "any")])
         return firsts.rename_columns({"arrived_min": "arrived", "raised_any": "raised"})
 
-    def _as(self, op: str, rows: pa.Table, times: np.ndarray, chosen: np.ndarray) -> pa.Table | None:
+    def _as(self, op: str, rows: pa.Table, at: np.ndarray, chosen: np.ndarray) -> pa.Table | None:
         if not chosen.any():
             return None
         events = rows.select(self.event).filter(chosen)
-        return pa.table([*events.columns, [op] * len(events), times[chosen]], schema=self.outcome)
+        return pa.table([*events.columns, [op] * len(events), at[chosen]], schema=self.outcome)
 
     @staticmethod
     def _numbers(rows: pa.Table, *names: str) -> list[np.ndarray]:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -15,25 +16,73 @@ class ExpectationFailed(ValueError):
 
 @dataclass(frozen=True)
 class Rule:
-    """``holds`` must be true, not null, on every row that the rule ``applies`` to."""
+    """``holds`` must be true, not null, on every row that the rule ``applies`` to.
+
+    Both are columns or SQL conditions.
+    """
 
     name: str
-    holds: Column
-    applies: Column | None = None
+    holds: Column | str
+    applies: Column | str = "true"
+
+    def is_relevant(self) -> Column:
+        return _is_true(self.applies)
+
+    def is_broken(self) -> Column:
+        return self.is_relevant() & ~_is_true(self.holds)
+
+
+class Tally:
+    """Counts rows and failures while the rows are written, at no cost of another pass."""
+
+    def __init__(self, rules: Sequence[Rule]) -> None:
+        self._rules, self._observation = rules, Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows. The counts are known once an action on them has ended."""
+        counts = [F.count("*"), F.count_if(F.size(broken_rules(self._rules)) > 0)]
+        counts += [F.count_if(rule.is_broken()) for rule in self._rules]
+        return rows.observe(self._observation, *[n.alias(str(i)) for i, n in enumerate(counts)])
+
+    @property
+    def n_rows(self) -> int:
+        return self._counts["0"]
+
+    @property
+    def n_failed(self) -> int:
+        return self._counts["1"]
+
+    @property
+    def failures(self) -> dict[str, int]:
+        """The number of failing rows for each rule that has any."""
+        counts = {rule.name: self._counts[str(i)] for i, rule in enumerate(self._rules, start=2)}
+        return {name: count for name, count in counts.items() if count}
+
+    def require_no_failures(self) -> None:
+        if self.n_failed:
+            raise ExpectationFailed(f"{self.n_failed} of {self.n_rows} rows fail: {self.failures}")
+
+    @cached_property
+    def _counts(self) -> dict[str, int]:
+        return self._observation.get
+
+
+def broken_rules(rules: Sequence[Rule]) -> Column:
+    """The names of the rules that a row breaks."""
+    names = F.array(*[F.when(rule.is_broken(), rule.name) for rule in rules])
+    return F.array_compact(names.cast("array<string>"))
 
 
 def evaluate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``(rule_name, n_rows, n_failed, passed)`` for every rule, from one pass over ``rows``."""
-    outcomes = []
-    for rule in rules:
-        applies = F.lit(True) if rule.applies is None else rule.applies
-        outcomes.append(
-            F.struct(
-                F.lit(rule.name).alias("rule_name"),
-                F.count_if(applies).alias("n_rows"),
-                F.count_if(applies & ~rule.holds.eqNullSafe(True)).alias("n_failed"),
-            )
+    outcomes = [
+        F.struct(
+            F.lit(rule.name).alias("rule_name"),
+            F.count_if(rule.is_relevant()).alias("n_rows"),
+            F.count_if(rule.is_broken()).alias("n_failed"),
         )
+        for rule in rules
+    ]
     report = rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
     return report.withColumn("passed", F.col("n_failed") == 0)
 
@@ -52,3 +101,7 @@ def require_key(rows: DataFrame, key: Sequence[str], nullable: Sequence[str] = (
             f"{n_broken} values of the key ({', '.join(key)}) are repeated or null"
         )
     return n_rows or 0
+
+
+def _is_true(condition: Column | str) -> Column:
+    return (F.expr(condition) if isinstance(condition, str) else condition).eqNullSafe(True)

@@ -16,17 +16,21 @@ def one_edit_apart(rows: DataFrame, block: Sequence[str], text: str) -> DataFram
     2007). Only distinct texts take part. A form is therefore shared by at most length times
     alphabet texts, however large the block is and however often a text occurs.
     """
-    value, skipped = F.col(text), F.col("_skipped")
-    texts = rows.select(*block, text).dropna().distinct()
-    # Skipping the position after the end yields the text itself.
-    positions = texts.withColumn("_skipped", F.explode(F.sequence(F.lit(1), F.length(value) + 1)))
-    shortened = F.concat(F.left(value, skipped - 1), F.substr(value, skipped + 1))
-    forms = positions.select(*block, text, F.xxhash64(shortened).alias("_form"))
+    forms = with_deletion_forms(rows.select(*block, text).dropna().distinct(), text)
 
     # Nearly all forms belong to a single text. They are dropped before any list is built.
     group = ["_form", *block]
     shared = forms.withColumn("_n", F.count("*").over(Window.partitionBy(group))).where("_n > 1")
     met = shared.groupBy(group).agg(F.collect_set(text).alias("_texts"))
     pairs = met.withColumn(text, F.explode("_texts")).withColumn("neighbour", F.explode("_texts"))
-    is_near = F.levenshtein(value, F.col("neighbour"), 1) == 1
+    is_near = F.levenshtein(F.col(text), F.col("neighbour"), 1) == 1
     return pairs.where(is_near).select(*block, text, "neighbour").distinct()
+
+
+def with_deletion_forms(rows: DataFrame, text: str) -> DataFrame:
+    """A row for ``text`` itself and for each character left out of it, hashed as ``_form``."""
+    value, skipped = F.col(text), F.col("_skipped")
+    # Skipping the position after the end yields the text itself.
+    positions = rows.withColumn("_skipped", F.explode(F.sequence(F.lit(1), F.length(value) + 1)))
+    shortened = F.concat(F.left(value, skipped - 1), F.substr(value, skipped + 1))
+    return positions.select(*rows.columns, F.xxhash64(shortened).alias("_form"))

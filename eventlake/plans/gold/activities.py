@@ -11,12 +11,15 @@ from eventlake.plans.gold.dictionary import canonicalize
 from eventlake.plans.gold.events import EVENT_KEY, all_events, event_increment
 from eventlake.plans.ingest.webhooks import load_callbacks
 from eventlake.session import cached
+from eventlake.sources.bronze import Increment
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_day
 from eventlake.sources.schemas import RECORD_KEY
 from eventlake.sources.tables import Draft, Table, publish
 from eventlake.streaming.runner import CATCH_UP, Pace
 
+ACTIVITIES = "gold/activities"
+
 
 def merge_gold_activities(
     spark: SparkSession,
@@ -61,25 +64,36 @@ def stream_webhooks_to_gold(
 
 
 def activities_table(lake: Lake) -> Table:
-    return lake.table("gold/activities", by_day("event_timestamp"))
+    return lake.table(ACTIVITIES, by_day("event_timestamp"))
 
 
 def canonical_activities(events: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per event, with the dictionary's name for its type."""
-    rows = events.drop("_ingested_at").distinct().withColumn("_type", F.col("activity_type"))
+    """One row per event, with its first load time and the dictionary's name for its type."""
+    copies = events.groupBy(events.drop("_ingested_at").columns)
+    rows = copies.agg(F.min("_ingested_at").alias("_ingested_at"))
+    rows = rows.withColumn("_type", F.col("activity_type"))
     typed = canonicalize(rows, dictionary, "activity_type")
     return typed.withColumnsRenamed({"activity_type": "canonical_type", "_type": "activity_type"})
 
 
+def activity_increment(lake: Lake, until: str | None, appended_only: bool = False) -> Increment:
+    return event_increment(lake, activities_table(lake), until, appended_only)
+
+
 def draft_activities(
     lake: Lake, until: str | None = None, appended_only: bool = False
 ) -> list[Draft]:
-    """The next increment's events that Gold lacks. Only their own days are searched."""
-    table = activities_table(lake)
-    increment = event_increment(lake, table, until, appended_only)
-    if increment is None:
+    """The merge of the whole next increment, if there is one."""
+    increment = activity_increment(lake, until, appended_only)
+    if increment.is_idle:
         return []
-    rows = canonical_activities(all_events(*increment.rows.values()), lake.read("data_dictionary"))
+    return draft_events(lake, all_events(*increment.rows.values()), increment)
+
+
+def draft_events(lake: Lake, events: DataFrame, increment: Increment) -> list[Draft]:
+    """Those of an increment's ``events`` that Gold lacks. Only their own days are searched."""
+    table = activities_table(lake)
+    rows = canonical_activities(events, lake.read("data_dictionary"))
     rows = rows.withColumn("merge_no", F.lit(table.version.number + 1))
     if not table.exists:
         return [table.draft_addition(rows, **increment.bookmarks)]

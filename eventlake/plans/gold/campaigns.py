@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from eventlake.operators.expectations import require_key
 from eventlake.plans.gold.records import current
 from eventlake.session import concurrently
-from eventlake.sources.bronze import next_increment
+from eventlake.sources.bronze import Increment, next_increment
 from eventlake.sources.lake import Lake
 from eventlake.sources.tables import Draft, publish
 
+CAMPAIGNS = "gold/campaigns"
+CAMPAIGN_FIELDS = ("event_timestamp", "program_id", "campaign_name", "variants", "control_variant")
 PATH_SEPARATOR = " > "
 
 
@@ -29,16 +31,29 @@ def build_gold_campaigns(
     return lake.output("gold/campaign_variants")
 
 
-def draft_campaigns(lake: Lake, until: str | None = None) -> list[Draft]:
-    """Programs, campaigns and variants, if a source has news. They are few, so all are redone."""
+def campaign_increment(lake: Lake, until: str | None) -> Increment:
     sources = [lake.bronze_table(name) for name in ("campaigns_raw", "programs_raw")]
-    increment = next_increment(lake.table("gold/campaign_variants"), *sources, until=until)
-    if increment is None:
+    return next_increment(lake.table(CAMPAIGNS), *sources, until=until)
+
+
+def draft_campaigns(lake: Lake, until: str | None = None) -> list[Draft]:
+    """The merge of the whole next increment, if there is one."""
+    increment = campaign_increment(lake, until)
+    if increment.is_idle:
         return []
-    campaigns = current_campaigns(*increment.so_far.values())
+    return draft_snapshots(lake, increment.rows["campaigns_raw"], increment)
+
+
+def draft_snapshots(lake: Lake, snapshots: DataFrame, increment: Increment) -> list[Draft]:
+    """Programs, campaigns and variants with some new snapshots. They are few, so all are redone."""
+    if lake.table(CAMPAIGNS).exists:
+        stored = lake.output(CAMPAIGNS).withColumnRenamed("campaign_id", "source_id")
+        snapshots = snapshots.unionByName(stored, allowMissingColumns=True)
+    programs = increment.so_far("programs_raw")
+    campaigns = current_campaigns(snapshots, programs)
     contents = {
-        "gold/programs": current_programs(increment.so_far["programs_raw"]),
-        "gold/campaigns": campaigns,
+        "gold/programs": current_programs(programs),
+        CAMPAIGNS: campaigns,
         "gold/campaign_variants": variants(campaigns),
     }
     writes = [
@@ -54,9 +69,8 @@ def current_programs(programs: DataFrame) -> DataFrame:
 
 def current_campaigns(campaigns: DataFrame, programs: DataFrame) -> DataFrame:
     """One row per campaign, with its program's name. An orphan's program is null or unknown."""
-    attributes = ["program_id", "campaign_name", "variants", "control_variant"]
     parents = current_programs(programs).drop("channel").withColumn("is_orphan", F.lit(False))
-    placed = current(campaigns, *attributes, id_as="campaign_id").join(
+    placed = current(campaigns, *CAMPAIGN_FIELDS, id_as="campaign_id").join(
         parents, "program_id", "left"
     )
     return placed.fillna({"is_orphan": True})

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Collection, Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import DAY
+from eventlake.operators.joins import null_safe_join
 from eventlake.operators.timelines import Timelines, last_known
+from eventlake.plans.gold.activities import activities_table
 from eventlake.plans.gold.events import is_type
+from eventlake.session import cached, concurrently
 from eventlake.sources.bronze import next_increment
+from eventlake.sources.deltas import added, deltas_of, signed_difference
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_day
 from eventlake.sources.schemas import RECORD_KEY
 from eventlake.sources.tables import Draft, Table, publish
 
+ENGAGEMENT = "gold/email_engagement"
+SEND_KEY = ["send_id", "sent_at"]
+COUNTED_TYPES = ("email_sent", "email_open", "email_click")
+
 # An open or click belongs to a send that came at most this long before it.
 LOOKBACK = timedelta(hours=168)
 
@@ -38,29 +46,61 @@ def build_email_engagement(
 
 
 def engagement_table(lake: Lake) -> Table:
-    return lake.table("gold/email_engagement", by_day("sent_at"))
+    return lake.table(ENGAGEMENT, by_day("sent_at"))
 
 
 def draft_engagement(
     lake: Lake, until: str | None = None, appended_only: bool = False
 ) -> list[Draft]:
-    """The sends of the days that the next increment of email events can affect."""
+    """The merge of the next increment of email events in Bronze, if there is one."""
     table, emails = engagement_table(lake), lake.bronze_table("email_events_raw")
     increment = next_increment(table, emails, until=until, appended_only=appended_only)
-    if increment is None:
+    if increment.is_idle:
         return []
-    delta, so_far = increment.rows[emails.name], increment.so_far[emails.name]
+    history = partial(increment.so_far, emails.name)
+    return _draft_merge(lake, table, increment.rows[emails.name], history, increment.bookmarks)
+
+
+def draft_engagement_from_gold(lake: Lake) -> list[Draft]:
+    """The same from the Gold activities, so that rows which were kept out of those do not count."""
+    table, events = engagement_table(lake), activities_table(lake)
+    seen, is_email = table.bookmark("activities", 0), F.col("origin") == "email"
+    if seen == events.version.number:
+        return []
+    new, marks = events.appended_since(seen).where(is_email), {"activities": events.version.number}
+    return _draft_merge(lake, table, new, lambda days: events.read(days).where(is_email), marks)
+
+
+def _draft_merge(
+    lake: Lake,
+    table: Table,
+    new: DataFrame,
+    history: Callable[[Collection[int] | None], DataFrame],
+    bookmarks: Mapping[str, int],
+) -> list[Draft]:
+    """Attribute again for the leads of the ``new`` events, and restate the days that differ.
+
+    A new response can belong to a send of the week before, and a new send can take a response from
+    one. What happened to those sends is in turn decided within the week after them.
+    """
     if not table.exists:
-        return [table.draft(email_engagement(so_far), **increment.bookmarks)]
+        return [table.draft(email_engagement(history(None)), **bookmarks)]
+    new, event_days = new.where(is_type(*COUNTED_TYPES)), by_day("event_timestamp")
+    send_days = event_days.around(event_days.touched_by(new), back=LOOKBACK)
+
+    def of_their_leads(rows: DataFrame) -> DataFrame:
+        return null_safe_join(rows, new.select("lead_id").distinct(), ["lead_id"], "left_semi")
 
-    # A new response can belong to a send of the week before, and a new send can take a response
-    # from one. What happened to those days' sends is in turn decided within the week after them.
-    reach = range(math.ceil(LOOKBACK / DAY) + 1)
-    event_days = by_day("event_timestamp")
-    affected = {day - back for day in event_days.touched_by(delta) for back in reach}
-    needed = event_days.holds({day + ahead for day in affected for ahead in reach})
-    restated = email_engagement(so_far.where(needed)).where(table.layout.holds(affected))
-    return [table.draft_replacement(affected, restated, **increment.bookmarks)]
+    events = of_their_leads(history(event_days.around(send_days, ahead=LOOKBACK)))
+    restated = email_engagement(events).where(table.layout.holds(send_days))
+    with cached(signed_difference(of_their_leads(table.read(send_days)), restated)) as deltas:
+        days = table.layout.touched_by(deltas)
+        rows = table.read(days).join(deltas, SEND_KEY, "left_anti").unionByName(added(deltas))
+        writes = [
+            partial(table.draft_replacement, days, rows, **bookmarks),
+            partial(deltas_of(lake, ENGAGEMENT).draft_addition, deltas),
+        ]
+        return concurrently(lake.spark, writes)
 
 
 def attribute(emails: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -90,7 +130,7 @@ def _with_send(emails: DataFrame, lookback: timedelta) -> DataFrame:
     At one instant the sends come first, by id, so a response sees the greatest of them.
     """
     is_send = is_type("email_sent")
-    events = emails.where(is_type("email_sent", "email_open", "email_click")).select(
+    events = emails.where(is_type(*COUNTED_TYPES)).select(
         *RECORD_KEY,
         "lead_id",
         "activity_type",

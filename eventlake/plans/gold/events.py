@@ -51,7 +51,7 @@ def bronze_events(lake: Lake) -> DataFrame:
 
 def event_increment(
     lake: Lake, target: Table, until: str | None = None, appended_only: bool = False
-) -> Increment | None:
+) -> Increment:
     """What ``target`` lacks of the activities and of the email events, in that order."""
     sources = [lake.bronze_table(name) for name in EVENT_TABLES]
     return next_increment(target, *sources, until=until, appended_only=appended_only)
@@ -79,6 +79,11 @@ def before(rows: DataFrame, time: str) -> DataFrame:
     return rows.where(F.col("event_timestamp") < instant(time))
 
 
+def known_from() -> Column:
+    """The first date at whose start a row had both happened and been loaded."""
+    return F.to_date(F.greatest("event_timestamp", "_ingested_at")) + 1
+
+
 def stage() -> Column:
     stages = F.create_map(*[F.lit(part) for item in STAGES.items() for part in item])
     return F.coalesce(stages[F.col("activity_type")], F.lit(0))

@@ -12,10 +12,12 @@ from eventlake.functions.text import match_text
 from eventlake.operators.snapshots import newest_value, type2_history
 from eventlake.operators.timelines import Timelines, last_known
 from eventlake.plans.ingest.exports import load_lead_exports
-from eventlake.session import concurrently
+from eventlake.session import concurrently, union_all
 from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import publish
+from eventlake.sources.layout import Periods
+from eventlake.sources.tables import Draft, publish
+from eventlake.sources.type2 import WEEK, Type2Table, anchors, from_week_of, oldest_news
 
 TRACKED_ATTRIBUTES = ("job_title", "company", "lead_status")
 FIRMOGRAPHICS = ("industry", "employees")
@@ -68,26 +70,33 @@ def build_company_history(
 
 
 def merge_history(lake: Lake, name: str, tracked: Sequence[str], until: str | None = None) -> None:
-    """Rebuild the versions of the leads in the next increment from all of their snapshots.
+    """Rebuild each changed lead's versions from the time of its oldest new snapshot on.
 
     The stored versions would not do: a late B between two A snapshots brings back the second A,
-    which the history had dropped as no change. So the snapshots are kept too, in the same buckets,
-    and older Bronze rows are not read again.
+    which the history had dropped as no change. So the snapshots are kept too, appended by week, and
+    older Bronze rows are not read again.
     """
-    history, seen = (
-        lake.keyed_table(f"{layer}/{name}", "source_id") for layer in ("gold", "state")
-    )
-    increment = next_increment(history, lake.bronze_table("leads_raw"), until=until)
-    if increment is None:
+    history = Type2Table(lake, f"gold/{name}", "source_id", "version_no")
+    seen = lake.table(f"state/{name}", Periods("event_timestamp", WEEK))
+    increment = next_increment(history.open, lake.bronze_table("leads_raw"), until=until)
+    if increment.is_idle:
         return
-    snapshots = new = increment.rows["leads_raw"].select("source_id", "event_timestamp", *tracked)
-    if seen.exists:
-        snapshots = new.unionByName(seen.read_keys(new))
-    versions = type2_history(
-        snapshots, Timelines(snapshots, ["source_id"], ["event_timestamp"]), tracked
-    )
-    writes = [
-        partial(history.draft_upsert, versions, keys=new, **increment.bookmarks),
-        partial(seen.draft_upsert, snapshots.distinct(), keys=new),
-    ]
-    publish(concurrently(lake.spark, writes))
+    new = increment.rows["leads_raw"].select("source_id", "event_timestamp", *tracked)
+
+    def versions_of(snapshots: DataFrame) -> DataFrame:
+        timelines = Timelines(snapshots, ["source_id"], ["event_timestamp"])
+        return type2_history(snapshots, timelines, tracked)
+
+    def merged() -> list[Draft]:
+        if not history.open.exists:
+            return history.draft(versions_of(new), **increment.bookmarks)
+        news = oldest_news(new, "source_id")
+        tails = history.tails(news)
+        later = from_week_of(seen, news).join(news, "source_id").where("event_timestamp >= since")
+        starts = anchors(tails).withColumnRenamed("valid_from", "event_timestamp")
+        versions = versions_of(union_all([new, later, starts]).select(new.columns))
+        renumbered = history.continuing(versions, tails)
+        return history.draft_tails(tails, renumbered, **increment.bookmarks)
+
+    drafts, snapshots = concurrently(lake.spark, [merged, partial(seen.draft_addition, new)])
+    publish([*drafts, snapshots])

@@ -23,6 +23,7 @@ from eventlake.plans.identity import links
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
 from eventlake.sources.tables import Draft, publish
+from eventlake.sources.type2 import Type2Table, oldest_news
 
 MILESTONES = ("email_sent", "email_open", "email_click", "score_change", "mql_reached", "crm_sync")
 QUALIFYING_SCORE = 50
@@ -107,16 +108,18 @@ def lead_score_crossings(
 
 
 def draft_journeys(lake: Lake, until: str | None = None) -> list[Draft]:
-    """The journeys of the leads in the next increment, from their stored and their new steps."""
-    table = lake.keyed_table("gold/lead_journey", "lead_id")
-    increment = event_increment(lake, table, until)
-    if increment is None:
+    """Each changed lead's journey from its oldest new event on, from its stored and new steps."""
+    table = Type2Table(lake, "gold/lead_journey", "lead_id", "seq")
+    increment = event_increment(lake, table.open, until)
+    if increment.is_idle:
         return []
-    events = new = of_leads(all_events(*increment.rows.values()))
-    if table.exists:
-        stored = table.read_keys(new).withColumnRenamed("valid_from", "event_timestamp")
-        events = new.unionByName(stored, allowMissingColumns=True)
-    return [table.draft_upsert(lead_journey(events), keys=new, **increment.bookmarks)]
+    new = of_leads(all_events(*increment.rows.values()))
+    if not table.open.exists:
+        return table.draft(lead_journey(new), **increment.bookmarks)
+    tails = table.tails(oldest_news(new, "lead_id"))
+    stored = tails.withColumnRenamed("valid_from", "event_timestamp")
+    steps = lead_journey(new.unionByName(stored, allowMissingColumns=True))
+    return table.draft_tails(tails, table.continuing(steps, tails, "stage"), **increment.bookmarks)
 
 
 def lead_journey(events: DataFrame) -> DataFrame:

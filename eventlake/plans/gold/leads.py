@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import quoted
-from eventlake.operators.expectations import require_key
-from eventlake.plans.gold.persons import draft_persons
-from eventlake.plans.gold.records import current
-from eventlake.sources.bronze import next_increment
+from eventlake.plans.gold.persons import draft_persons, publish_persons
+from eventlake.session import cached, concurrently
+from eventlake.sources.bronze import Increment, next_increment
+from eventlake.sources.deltas import added, deltas_of, signed_difference
+from eventlake.sources.keyed import KeyedTable
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
-from eventlake.sources.tables import KeyedTable, publish
+from eventlake.sources.tables import Draft, publish
+
+CURRENT_LEADS = "gold/current_leads"
+
+# The first moment at which any snapshot of a lead had both happened and been loaded.
+KNOWN_SINCE = "_known_since"
 
 # The columns that Gold starts with. One that a source adds later stays out until it is approved.
 LEAD_FIELDS = (
@@ -38,10 +45,7 @@ def build_gold_leads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Leads are one person if they share a contact or differ by typos within a company.
     """
     lake = Lake(spark, data_dir, out_dir)
-    drafts = draft_persons(lake)
-    if drafts:
-        require_key(drafts[0].read(), ["person_id"])
-    publish(drafts)
+    publish_persons(draft_persons(lake))
     return lake.output("gold/leads")
 
 
@@ -56,18 +60,17 @@ def upsert_current_leads(
     A new table is first built from the rows loaded before ``first_load_until``.
     """
     lake = Lake(spark, data_dir, out_dir)
-    table = current_leads_table(lake)
-    if not table.exists:
-        merge_current_leads(lake, table, first_load_until)
-    before = table.read().select("source_id", F.col("event_timestamp").alias("before"))
-    merge_current_leads(lake, table)
+    if not current_leads_table(lake).exists:
+        publish(draft_current_leads(lake, first_load_until))
+    before = lake.output(CURRENT_LEADS).select(*RECORD_KEY).toDF("source_id", "before")
+    publish(draft_current_leads(lake))
 
     action = (
         F.when(F.col("before").isNull(), "inserted")
         .when(F.col("before") < F.col("event_timestamp"), "updated")
         .otherwise("unchanged")
     )
-    compared = table.read().join(before, "source_id", "left")
+    compared = lake.output(CURRENT_LEADS).join(before, "source_id", "left")
     return compared.select(
         *RECORD_KEY, "email", "company", "lead_status", action.alias("merge_action")
     )
@@ -77,30 +80,50 @@ def current_leads_table(lake: Lake) -> KeyedTable:
     return lake.keyed_table("gold/current_leads", "source_id")
 
 
-def merge_current_leads(lake: Lake, table: KeyedTable, until: str | None = None) -> None:
-    """Upsert the leads of the next increment, unless the stored snapshot is at least as new."""
-    approved = table.bookmark("approved", [])
-    increment = next_increment(table, lake.bronze_table("leads_raw", approved), until=until)
-    if increment is None:
-        return
-    leads = current(increment.rows["leads_raw"], "event_timestamp", *LEAD_FIELDS, *approved)
-    if table.exists:
-        stored = table.read_keys(increment.rows["leads_raw"])
-        stored = stored.select("source_id", F.col("event_timestamp").alias("_stored"))
-        is_newer = F.col("_stored").isNull() | (F.col("event_timestamp") > F.col("_stored"))
-        leads = leads.join(stored, "source_id", "left").where(is_newer).drop("_stored")
-    table.upsert(leads, **increment.bookmarks)
-
-
-def approve_columns(lake: Lake, table: KeyedTable, names: Sequence[str]) -> None:
+def lead_increment(lake: Lake, until: str | None) -> Increment:
+    table = current_leads_table(lake)
+    snapshots = lake.bronze_table("leads_raw", table.bookmark("approved", []))
+    return next_increment(table, snapshots, until=until)
+
+
+def draft_current_leads(lake: Lake, until: str | None = None) -> list[Draft]:
+    """The merge of the whole next increment, if there is one."""
+    increment = lead_increment(lake, until)
+    if increment.is_idle:
+        return []
+    return draft_snapshots(lake, increment.rows["leads_raw"], increment)
+
+
+def draft_snapshots(lake: Lake, snapshots: DataFrame, increment: Increment) -> list[Draft]:
+    """Upsert the leads of some ``snapshots``, unless the stored snapshot is at least as new."""
+    table = current_leads_table(lake)
+    fields = map(quoted, [*LEAD_FIELDS, *table.bookmark("approved", [])])
+    known = F.greatest("event_timestamp", "_ingested_at").alias(KNOWN_SINCE)
+    new = snapshots.select(*RECORD_KEY, *fields, known)
+    if not table.exists:
+        return [table.draft(_newest_each(new), **increment.bookmarks)]
+    stored = table.read_keys(new)
+    with cached(signed_difference(stored, _newest_each(new.unionByName(stored)))) as deltas:
+        writes = [
+            partial(table.draft_upsert, added(deltas), deltas, **increment.bookmarks),
+            partial(deltas_of(lake, CURRENT_LEADS).draft_addition, deltas),
+        ]
+        return concurrently(lake.spark, writes)
+
+
+def approve_columns(lake: Lake, names: Sequence[str]) -> None:
     """Add Bronze columns to the stored leads, filled from the very snapshots that these show."""
+    table = current_leads_table(lake)
     approved = table.bookmark("approved", [])
-    added = [
-        name for name in dict.fromkeys(names) if name not in (*RECORD_KEY, *LEAD_FIELDS, *approved)
-    ]
-    if added:
-        snapshots = lake.bronze_table("leads_raw", added).read()
-        values = snapshots.select(*RECORD_KEY, *map(quoted, added)).distinct()
-        table.overwrite(
-            table.read().join(values, list(RECORD_KEY), "left"), approved=approved + added
-        )
+    if new := [name for name in dict.fromkeys(names) if name not in table.read(()).columns]:
+        snapshots = lake.bronze_table("leads_raw", new).read()
+        values = snapshots.select(*RECORD_KEY, *map(quoted, new)).distinct()
+        widened = table.read().join(values, list(RECORD_KEY), "left")
+        table.overwrite(widened, approved=approved + new)
+
+
+def _newest_each(leads: DataFrame) -> DataFrame:
+    snapshot = F.struct(*map(quoted, leads.drop("source_id", KNOWN_SINCE).columns))
+    newest = F.max_by(snapshot, "event_timestamp").alias("_newest")
+    merged = leads.groupBy("source_id").agg(newest, F.min(KNOWN_SINCE).alias(KNOWN_SINCE))
+    return merged.select("source_id", "_newest.*", KNOWN_SINCE)

@@ -4,55 +4,120 @@ Each lead's snapshots are condensed to one record: its contacts, its newest prof
 known values. Records merge, so Bronze is read once. Contacts only accumulate, but a typo link rests
 on the newest profile and can vanish. So the persons that an increment touches are resolved anew
 from their records, which lets them merge or split; all other persons are left as they are.
+
+A stored index tells whom a changed lead may link to. It lists each lead under its contacts, and
+within its company under the forms of its name with at most one character deleted. The index is only
+appended to, because an entry that is out of date merely adds a candidate.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import match_text
+from eventlake.operators.expectations import require_key
 from eventlake.operators.joins import look_up
+from eventlake.operators.near_match import with_deletion_forms
 from eventlake.plans.gold.dictionary import canonicalize
 from eventlake.plans.identity import links
+from eventlake.plans.identity.learning import learn_matches
 from eventlake.plans.identity.matching import typo_links
 from eventlake.session import concurrently, materialize, union_all
 from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import Draft, KeyedTable
+from eventlake.sources.tables import Draft, publish
 
 PERSON_FIELDS = ("full_name", "email", "phone", "company", "country")
 PROFILE_FIELDS = ("company", "full_name", "email")
 
 
+class PersonTables:
+    """The tables that are published together with the persons."""
+
+    def __init__(self, lake: Lake) -> None:
+        self.people = lake.keyed_table("gold/leads", "person_id")
+        self.lead_map = lake.keyed_table("gold/lead_persons", "source_id")
+        self.records = lake.keyed_table("state/lead_records", "source_id")
+        self.index = lake.keyed_table("state/lead_places", "place")
+        self.learned_links = lake.table("gold/learned_links")
+        self.exact_map = lake.table("gold/exact_persons")
+
+
+def resolve_gold_persons(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """Learn the match model, join the pairs it accepts with the exact links, and publish persons.
+
+    All persons are resolved anew, and replace the Gold lead table and its map in one step. The
+    accepted links are stored with them, and the scheduled merges go on to honour those. Returns
+    each lead's person by shared contacts alone, and its person and that one's size by both.
+    """
+    lake = Lake(spark, data_dir, out_dir)
+    tables = PersonTables(lake)
+    increment = next_increment(tables.people, lake.bronze_table("leads_raw"))
+    snapshots = increment.so_far("leads_raw")
+
+    def learned() -> Draft:
+        pairs = learn_matches(lake, snapshots).select("left_id", "right_id", "match_probability")
+        return tables.learned_links.draft(pairs.where(F.col("match_probability") >= threshold))
+
+    def exact() -> tuple[DataFrame, DataFrame]:
+        records = materialize(_merged(_as_records(snapshots)), "lead-records")
+        return records, links.linked_leads(_contact_links(records))
+
+    accepted, (records, by_contact) = concurrently(spark, [learned, exact])
+    edges = by_contact.union(accepted.read().select("left_id", "right_id"))
+    resolved = links.with_person(records, "source_id", links.linked_leads(edges))
+    exact_map = links.with_person(records.select("source_id"), "source_id", by_contact)
+    writes = [
+        partial(tables.people.draft, _survivors(lake, resolved), **increment.bookmarks),
+        partial(tables.lead_map.draft, resolved.select("source_id", "person_id")),
+        partial(tables.exact_map.draft, exact_map.toDF("source_id", "exact_person_id")),
+        partial(tables.records.draft, records),
+        partial(tables.index.draft_addition, _places(records)),
+    ]
+    publish_persons([*concurrently(spark, writes), accepted])
+
+    both = tables.exact_map.read().join(tables.lead_map.read(), "source_id")
+    return look_up(both, tables.people.read().select("person_id", "n_leads"), "person_id")
+
+
+def publish_persons(drafts: list[Draft]) -> None:
+    if drafts:
+        require_key(drafts[0].read(), ["person_id"])
+    publish(drafts)
+
+
 def draft_persons(lake: Lake, until: str | None = None) -> list[Draft]:
-    """The changes to the persons, the lead map and the lead records, to be published together."""
-    people = lake.keyed_table("gold/leads", "person_id")
-    lead_map = lake.keyed_table("gold/lead_persons", "source_id")
-    records = lake.keyed_table("state/lead_records", "source_id")
-    increment = next_increment(people, lake.bronze_table("leads_raw"), until=until)
-    if increment is None:
+    """The changes to the persons, which come first, and to the tables that go with them."""
+    tables = PersonTables(lake)
+    increment = next_increment(tables.people, lake.bronze_table("leads_raw"), until=until)
+    if increment.is_idle:
         return []
 
     new = _as_records(increment.rows["leads_raw"])
-    if people.exists:
-        changed = materialize(_merged(new.unionByName(records.read_keys(new))), "lead-records")
-        affected = materialize(_with_their_persons(changed, records, lead_map), "lead-records")
+    if tables.people.exists:
+        changed = materialize(_merged(new.unionByName(tables.records.read_keys(new))), "changed")
+        affected = materialize(_with_their_persons(changed, tables), "lead-records")
     else:
         changed = affected = materialize(_merged(new), "lead-records")
 
-    keys = affected.select(F.explode("contacts").alias("contact"), "source_id")
-    edges = links.contact_links(keys).union(typo_links(affected.select("source_id", "profile.*")))
+    edges = _contact_links(affected).union(typo_links(affected.select("source_id", "profile.*")))
+    if tables.learned_links.exists:
+        learned = tables.learned_links.read().select("left_id", "right_id")
+        edges = edges.union(learned.join(affected, F.expr("left_id = source_id"), "left_semi"))
     resolved = links.with_person(affected, "source_id", links.linked_leads(edges))
-    persons = _survivors(resolved, lake.read("data_dictionary"))
     # A person is named by one of its leads, so these cover the persons before and after.
     names = affected.select(F.col("source_id").alias("person_id"))
+    persons = _survivors(lake, resolved)
     writes = [
-        partial(people.draft_upsert, persons, keys=names, **increment.bookmarks),
-        partial(lead_map.draft_upsert, resolved.select("source_id", "person_id"), keys=affected),
-        partial(records.draft_upsert, changed, keys=changed),
+        partial(tables.people.draft_upsert, persons, names, **increment.bookmarks),
+        partial(tables.lead_map.draft_upsert, resolved.select("source_id", "person_id"), affected),
+        partial(tables.records.draft_upsert, changed, changed),
+        partial(tables.index.draft_addition, _places(changed)),
     ]
     return concurrently(lake.spark, writes)
 
@@ -76,30 +141,30 @@ def _merged(records: DataFrame) -> DataFrame:
     return records.groupBy("source_id").agg(contacts, *newest)
 
 
-def _with_their_persons(changed: DataFrame, records: KeyedTable, lead_map: KeyedTable) -> DataFrame:
-    """The ``changed`` records, and the others of every person that a changed lead had or may join.
+def _contact_links(records: DataFrame) -> DataFrame:
+    return links.contact_links(records.select(F.explode("contacts").alias("contact"), "source_id"))
 
-    Such a person has a lead with one of its contacts or in its company. Finding those takes a scan
-    of two columns of the records; everything else is read by bucket.
-    """
 
-    def meeting_places(rows: DataFrame) -> DataFrame:
-        company = F.concat(F.lit("company:"), F.col("profile.company"))
-        return rows.select(
-            F.explode(F.array_append("contacts", company)).alias("place"), "source_id"
-        )
+def _places(records: DataFrame) -> DataFrame:
+    """``(place, source_id)``. Leads that link have a place in common."""
+    contacts = records.select(F.explode("contacts").alias("contact"), "source_id")
+    forms = with_deletion_forms(records.select("source_id", "profile.*").dropna(), "full_name")
+    by_contact = contacts.select(F.xxhash64("contact").alias("place"), "source_id")
+    return by_contact.union(forms.select(F.xxhash64("company", "_form"), "source_id"))
+
 
-    places = meeting_places(changed).select("place").distinct()
-    near = look_up(meeting_places(records.read()), places, "place", "left_semi")
-    leads = materialize(union_all([near, changed]).select("source_id").distinct(), "near-leads")
-    persons = lead_map.read_keys(leads).select("person_id").distinct()
-    members = materialize(look_up(lead_map.read(), persons, "person_id", "left_semi"), "members")
-    return changed.unionByName(records.read_keys(members).join(changed, "source_id", "left_anti"))
+def _with_their_persons(changed: DataFrame, tables: PersonTables) -> DataFrame:
+    """The ``changed`` records, and the others of each person that one of them had or may join."""
+    candidates = union_all([tables.index.read_keys(_places(changed)), changed])
+    persons = tables.lead_map.read_keys(candidates).select("person_id")
+    members = materialize(tables.lead_map.read().join(persons, "person_id", "left_semi"), "members")
+    others = tables.records.read_keys(members).join(changed, "source_id", "left_anti")
+    return changed.unionByName(others)
 
 
-def _survivors(records: DataFrame, dictionary: DataFrame) -> DataFrame:
+def _survivors(lake: Lake, records: DataFrame) -> DataFrame:
     """Per person, the non-null value of each field that is newest among all of its leads."""
     merged = records.groupBy("person_id").agg(
         F.count("*").alias("n_leads"), *[F.max(name)[name].alias(name) for name in PERSON_FIELDS]
     )
-    return canonicalize(merged, dictionary, "country")
+    return canonicalize(merged, lake.read("data_dictionary"), "country")

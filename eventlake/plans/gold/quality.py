@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,59 +9,55 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.expectations import Rule, evaluate
 from eventlake.operators.joins import look_up
+from eventlake.plans.gold.activities import draft_activities
+from eventlake.plans.gold.campaigns import draft_campaigns
+from eventlake.plans.gold.engagement import draft_engagement
 from eventlake.plans.gold.events import is_type
-from eventlake.plans.gold.leads import LEAD_FIELDS
+from eventlake.plans.gold.leads import draft_current_leads
 from eventlake.plans.gold.records import current
 from eventlake.session import concurrently, literal_rows
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
+from eventlake.sources.tables import publish
 
 EMAIL_TYPES = ("email_sent", "email_open", "email_click", "email_bounce", "email_unsubscribe")
 
 
-@dataclass(frozen=True)
-class Candidate:
-    """Rows that are meant for a Gold table. ``checked`` has one row for each, with its facts."""
-
-    table: str
-    rows: DataFrame
-    checked: DataFrame
-    rules: list[Rule]
-
-
 def check_expectations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each checked table only if it meets all of its rules, and report on every rule.
+    """Merge into each Gold table only if its sources meet all rules, and report on every rule.
 
-    A table that fails keeps its last good version. The report is stored and returned either way.
+    A table that fails keeps its last good version, and costs no write. The report is stored and
+    returned either way.
     """
     lake = Lake(spark, data_dir, out_dir)
-    candidates = [make(lake) for make in (_leads, _activities, _email_events, _campaigns)]
-    reports = concurrently(spark, [partial(publish_if_clean, lake, c) for c in candidates])
+    checks = [_leads, _activities, _email_events, _campaigns]
+    reports = concurrently(spark, [check(lake).collect for check in checks])
+    clean = {check for check, report in zip(checks, reports) if all(r.passed for r in report)}
+    needs = {
+        draft_current_leads: {_leads},
+        draft_campaigns: {_campaigns},
+        draft_engagement: {_email_events},
+        draft_activities: {_activities, _email_events},
+    }
+    merges = [partial(draft, lake) for draft, sources in needs.items() if sources <= clean]
+    for drafts in concurrently(spark, merges):
+        publish(drafts)
+
     outcomes = [outcome for report in reports for outcome in report]
     report = literal_rows(spark, ["rule_name", "n_rows", "n_failed", "passed"], outcomes)
     counts = {name: F.col(name).cast("bigint") for name in ("n_rows", "n_failed")}
     return lake.publish("alerts/expectations", report.withColumns(counts))
 
 
-def publish_if_clean(lake: Lake, candidate: Candidate) -> list[tuple]:
-    """Return one outcome per rule. The rules come first, so a failing table costs no write."""
-    outcomes = evaluate(candidate.checked, candidate.rules).collect()
-    if all(outcome.passed for outcome in outcomes):
-        lake.table(f"gold/checked_{candidate.table}").overwrite(candidate.rows)
-    return outcomes
-
-
-def _leads(lake: Lake) -> Candidate:
-    snapshots = lake.bronze("leads_raw")
+def _leads(lake: Lake) -> DataFrame:
     rules = [
         Rule("email_has_at", F.col("email").contains("@")),
         Rule("employees_positive", F.col("employees") > 0),
     ]
-    leads = current(snapshots, "event_timestamp", *LEAD_FIELDS)
-    return Candidate("leads", leads, current(snapshots, "email", "employees"), rules)
+    return evaluate(current(lake.bronze("leads_raw"), "email", "employees"), rules)
 
 
-def _activities(lake: Lake) -> Candidate:
+def _activities(lake: Lake) -> DataFrame:
     activities = lake.bronze("activities_raw")
     # Rows of one id and time are copies, so an id is unique if all of its rows have one time.
     has_one_time = F.min("event_timestamp") == F.max("event_timestamp")
@@ -73,10 +68,10 @@ def _activities(lake: Lake) -> Candidate:
         Rule("activity_id_unique", F.col("is_unique")),
         Rule("activity_lead_known", F.col("is_known")),
     ]
-    return Candidate("activities", activities.distinct(), checked, rules)
+    return evaluate(checked, rules)
 
 
-def _email_events(lake: Lake) -> Candidate:
+def _email_events(lake: Lake) -> DataFrame:
     emails = lake.bronze("email_events_raw")
     checked = emails.select(*RECORD_KEY, "activity_type", "campaign_id").distinct()
     checked = _with_is_known(checked, "campaign_id", lake.bronze("campaigns_raw"))
@@ -84,13 +79,13 @@ def _email_events(lake: Lake) -> Candidate:
         Rule("email_type_known", is_type(*EMAIL_TYPES)),
         Rule("send_campaign_known", F.col("is_known"), applies=is_type("email_sent")),
     ]
-    return Candidate("email_events", emails.distinct(), checked, rules)
+    return evaluate(checked, rules)
 
 
-def _campaigns(lake: Lake) -> Candidate:
+def _campaigns(lake: Lake) -> DataFrame:
     campaigns = lake.bronze("campaigns_raw").distinct()
     rules = [Rule("campaign_not_future", F.col("event_timestamp") <= F.col("_ingested_at"))]
-    return Candidate("campaigns", campaigns, campaigns, rules)
+    return evaluate(campaigns, rules)
 
 
 def _with_is_known(rows: DataFrame, column: str, records: DataFrame) -> DataFrame:

@@ -1,30 +1,48 @@
-"""Learning, without labels, what agreement in each field says about two leads.
+"""Learning what agreement in each field says about two leads.
 
-The model needs to know how many of all pairs show each pattern of agreement. Those numbers follow
-exactly from group sizes, so no pair is formed for learning and none is sampled.
+No group of leads is ever paired within itself. Leads with the same values meet only the smallest
+of them, their representative, and representatives meet where their values are a typo apart. That
+connects all who would have met, with a number of pairs that grows as the leads do.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators.joins import look_up, never_broadcast
+from eventlake.functions.text import match_digits, match_text
+from eventlake.operators.joins import look_up
 from eventlake.operators.near_match import one_edit_apart
 from eventlake.plans.identity import match_model
-from eventlake.plans.identity.match_model import ALL_AGREE, FIELDS, PATTERNS, MatchModel
-from eventlake.plans.identity.matching import profiles
-from eventlake.session import literal_rows, materialize
+from eventlake.plans.identity.match_model import (
+    COMMON,
+    DIFFERENT,
+    EQUAL,
+    FIELDS,
+    LEVELS,
+    MISSING,
+    TYPO,
+    MatchModel,
+)
+from eventlake.session import cached, literal_rows, materialize, union_all
 from eventlake.sources.lake import Lake
 
-# A pair is a candidate if it agrees in all fields of one of these, at any size of the table.
-CANDIDATE_RULES = (("email",), ("phone", "full_name"), ("full_name", "company"))
+MODEL = "models/lead_matching"
+
+# Leads are candidates if they agree, up to a typo, in the one or two fields of any of these.
+CANDIDATE_RULES = (
+    ("email",),
+    ("phone",),
+    ("full_name", "email"),
+    ("full_name", "phone"),
+    ("full_name", "company"),
+)
+TYPED_FIELDS = ("full_name", "email")
+
+# A value that more leads than this have is common.
+CROWD = 10
 
 
 def learn_lead_matching(
@@ -33,123 +51,106 @@ def learn_lead_matching(
     out_dir: str | None = None,
     rules: Sequence[Sequence[str]] = CANDIDATE_RULES,
 ) -> DataFrame:
-    """Learn and store the weight of each field, and give all candidate pairs a match probability.
+    """Learn and store what each level of agreement is worth, and give candidates a probability."""
+    lake = Lake(spark, data_dir, out_dir)
+    return learn_matches(lake, lake.bronze("leads_raw"), rules)
+
+
+def learn_matches(
+    lake: Lake, snapshots: DataFrame, rules: Sequence[Sequence[str]] = CANDIDATE_RULES
+) -> DataFrame:
+    """Save the model, and publish the candidates with their levels and ``match_probability``.
 
-    Names and emails agree up to a typo within a company. Agreement is worth more the rarer the
-    shared value is (Winkler, 1989), so a switchboard or a common name counts, but for little.
+    Every value that a lead ever had counts, and a field's level is the best among them.
     """
-    lake = Lake(spark, data_dir, out_dir)
-    leads = materialize(profiles(lake.bronze("leads_raw")), "profiles")
-    leads = materialize(_with_holders(_comparable(leads)), "profiles")
-    distinct = leads.groupBy(*FIELDS).agg(F.count("*").alias("n_leads"))
-
-    n_pairs, n_copies, n_leads = count_patterns(distinct)
-    model = match_model.fit(n_pairs + n_copies)
-    lake.table("models/lead_matching").overwrite(_describe(spark, model))
-
-    def weight(name: str, m: float, u: float) -> Column:
-        # The chance that a stranger has this very value, smoothed for the two leads of the pair.
-        by_chance = (F.col(f"{name}_holders") - 1.5) / max(n_leads, 1)
-        disagreement = math.log2((1 - m) / (1 - u))
-        return F.when(F.col(f"{name}_agrees"), F.log2(m / by_chance)).otherwise(disagreement)
-
-    total = sum(map(weight, FIELDS, model.m.tolist(), model.u.tolist()))
-    odds_against = (1 - model.prior) / model.prior * F.pow(2.0, -total)
-    scored = _candidates(leads, rules).select(
-        "left_id",
-        "right_id",
-        *[f"{name}_agrees" for name in FIELDS],
-        total.alias("match_weight"),
-        (1 / (1 + odds_against)).alias("match_probability"),
-    )
-    return lake.publish("gold/lead_match_probabilities", scored)
-
-
-def count_patterns(distinct: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """Per pattern, the pairs of distinct profiles and the copies; and the number of leads."""
-    groups = distinct.cube(*FIELDS).agg(
-        _pattern(lambda name: F.grouping(name) == 0).alias("grouped_by"),
-        F.count("*").cast("decimal(18,0)").alias("size"),
-        F.sum("n_leads").alias("n_leads"),
-    )
-    sums = groups.groupBy("grouped_by", _filled().alias("filled")).agg(
-        F.sum(F.col("size") * (F.col("size") - 1)).alias("ordered_pairs"),
-        F.sum("size").alias("n_profiles"),
-        F.sum("n_leads").alias("n_leads"),
-    )
-    at_least, n_copies, n_leads = [0] * len(PATTERNS), np.zeros(len(PATTERNS)), 0
-    for row in sums.collect():
-        if row.grouped_by == row.filled:
-            at_least[row.filled] = int(row.ordered_pairs) // 2
-        if row.grouped_by == ALL_AGREE:
-            n_copies[row.filled] = row.n_leads - row.n_profiles
-            n_leads += row.n_leads
-    return match_model.exact_counts(at_least), n_copies, n_leads
-
-
-def _comparable(leads: DataFrame) -> DataFrame:
-    """The leads with typos folded into one spelling."""
-    cleaned = leads
-    for field in ("full_name", "email"):
-        near = one_edit_apart(leads, ["company"], field).where(F.col("neighbour") < F.col(field))
-        smallest = near.groupBy("company", field).agg(F.min("neighbour").alias("_spelling"))
-        cleaned = look_up(cleaned, smallest, ["company", field])
-        cleaned = cleaned.withColumn(field, F.coalesce("_spelling", field)).drop("_spelling")
-    return cleaned
-
-
-def _with_holders(leads: DataFrame) -> DataFrame:
-    """Add, for each field, how many leads have the lead's value."""
-    counted = leads
-    for field in FIELDS:
-        counted = look_up(
-            counted, leads.groupBy(field).agg(F.count("*").alias(f"{field}_holders")), field
+    values = materialize(_values(snapshots), "lead-values")
+    typed = values.where(F.col("field").isin(*TYPED_FIELDS))
+    near = materialize(one_edit_apart(typed, ["field"], "value"), "spellings")
+    leads = materialize(_per_lead(values, near), "leads")
+    with cached(_with_levels(_candidates(leads, near, rules), leads)) as pairs:
+        patterns = pairs.groupBy(*[f"{field}_level" for field in FIELDS]).count().collect()
+        model = match_model.fit({tuple(levels): count for *levels, count in patterns})
+        weights = [(*term, weight) for term, weight in model.weights.items()]
+        described = literal_rows(lake.spark, ["field_name", "level", "weight"], weights)
+        lake.table(MODEL).overwrite(described.withColumn("intercept", F.lit(model.intercept)))
+        return lake.publish("gold/lead_match_probabilities", _scored(pairs, model))
+
+
+def _values(snapshots: DataFrame) -> DataFrame:
+    """``(source_id, field, value, n_holders)`` in the form in which values are compared."""
+    forms = [(match_digits if f == "phone" else match_text)(f).alias(f) for f in FIELDS]
+    values = snapshots.unpivot("source_id", forms, "field", "value").dropna().distinct()
+    holders = values.groupBy("field", "value").agg(F.count("*").alias("n_holders"))
+    return look_up(values, holders, ["field", "value"], "inner")
+
+
+def _per_lead(values: DataFrame, near: DataFrame) -> DataFrame:
+    """Per field a lead's values: ``all``, the ``rare`` ones, and those ``like`` another's."""
+    misspelt = near.select("field", "value", F.lit(True).alias("has_neighbour")).distinct()
+    kinds = {
+        "all": F.lit(True),
+        "rare": F.col("n_holders") <= CROWD,
+        "like": (F.col("n_holders") > 1) | F.col("has_neighbour"),
+    }
+
+    def lists(field: str) -> Column:
+        own = F.when(F.col("field") == field, F.col("value"))
+        return F.struct(*[F.collect_list(F.when(c, own)).alias(kind) for kind, c in kinds.items()])
+
+    leads = look_up(values, misspelt, ["field", "value"]).groupBy("source_id")
+    return leads.agg(*[lists(field).alias(field) for field in FIELDS])
+
+
+def _candidates(leads: DataFrame, near: DataFrame, rules: Sequence[Sequence[str]]) -> DataFrame:
+    """``(left_id, right_id)``: members with their representative, and representatives."""
+    key = ["field_0", "value_0", "field_1", "value_1"]
+
+    def under(fields: Sequence[str]) -> DataFrame:
+        if len(fields) not in (1, 2):
+            raise ValueError("A rule has one field or two")
+        rows = leads.withColumns(dict.fromkeys(key, F.lit("")))
+        for n, field in enumerate(fields):
+            rows = rows.withColumn(f"field_{n}", F.lit(field))
+            rows = rows.withColumn(f"value_{n}", F.explode(F.col(field)["like"]))
+        return rows.select(*key, F.col("source_id").alias("right_id"))
+
+    members = union_all(map(under, rules))
+    groups = materialize(members.groupBy(key).agg(F.min("right_id").alias("left_id")), "groups")
+
+    def in_every_spelling(n: int) -> DataFrame:
+        field, value = key[2 * n : 2 * n + 2]
+        respelt = groups.join(near.toDF(field, value, "neighbour"), [field, value])
+        return groups.unionByName(respelt.drop(value).withColumnRenamed("neighbour", value))
+
+    # One side takes on every near spelling of the first value, and the other of the second.
+    others = in_every_spelling(1).withColumnRenamed("left_id", "right_id")
+    pairs = in_every_spelling(0).join(others, key).unionByName(members.join(groups, key))
+    return pairs.where("left_id < right_id").select("left_id", "right_id").distinct()
+
+
+def _with_levels(pairs: DataFrame, leads: DataFrame) -> DataFrame:
+    for side in ("left", "right"):
+        own = leads.select(F.col("source_id").alias(f"{side}_id"), F.struct(*FIELDS).alias(side))
+        pairs = pairs.join(own, f"{side}_id")
+
+    def level(field: str) -> Column:
+        ones, others = (F.col(side)[field]["all"] for side in ("left", "right"))
+        is_near = F.exists(ones, lambda a: F.exists(others, lambda b: F.levenshtein(a, b, 1) == 1))
+        return (
+            F.when(F.arrays_overlap(F.col("left")[field]["rare"], others), EQUAL)
+            .when(is_near if field in TYPED_FIELDS else F.lit(False), TYPO)
+            .when(F.arrays_overlap(ones, others), COMMON)
+            .when((F.size(ones) > 0) & (F.size(others) > 0), DIFFERENT)
+            .otherwise(MISSING)
         )
-    return counted
 
+    return pairs.select("left_id", "right_id", *[level(f).alias(f"{f}_level") for f in FIELDS])
 
-def _candidates(leads: DataFrame, rules: Sequence[Sequence[str]]) -> DataFrame:
-    """Each pair under the first rule that it meets, with the fields in which it agrees."""
 
-    def bucket(number: int, fields: Sequence[str]) -> Column:
-        is_shared = reduce(and_, [F.col(f"{name}_holders") > 1 for name in fields])
-        return F.when(
-            is_shared, F.struct(F.lit(number).alias("rule"), F.xxhash64(*fields).alias("bucket"))
-        )
+def _scored(pairs: DataFrame, model: MatchModel) -> DataFrame:
+    def weight(field: str) -> Column:
+        weights = [model.weights[field, level] for level in LEVELS]
+        return F.map_from_arrays(F.lit(list(LEVELS)), F.lit(weights))[F.col(f"{field}_level")]
 
-    buckets = F.array_compact(F.array(*[bucket(*rule) for rule in enumerate(rules)]))
-    members = leads.select("*", F.inline(buckets))
-    others = [F.col(name).alias(f"other_{name}") for name in FIELDS]
-    right = members.select("rule", "bucket", F.col("source_id").alias("right_id"), *others)
-    pairs = members.withColumnRenamed("source_id", "left_id").join(
-        never_broadcast(right), ["rule", "bucket"]
-    )
-
-    agrees = {name: (F.col(name) == F.col(f"other_{name}")).eqNullSafe(True) for name in FIELDS}
-    met = [
-        F.when(reduce(and_, map(agrees.get, fields)), number) for number, fields in enumerate(rules)
-    ]
-    is_listed = (F.col("left_id") < F.col("right_id")) & (F.col("rule") == F.coalesce(*met))
-    return pairs.where(is_listed).withColumns(
-        {f"{name}_agrees": flag for name, flag in agrees.items()}
-    )
-
-
-def _describe(spark: SparkSession, model: MatchModel) -> DataFrame:
-    rates = list(zip(FIELDS, model.m.tolist(), model.u.tolist(), strict=True))
-    m, u = F.col("m"), F.col("u")
-    return literal_rows(spark, ["field_name", "m", "u"], rates).withColumns(
-        {
-            "agreement_weight": F.log2(m / u),
-            "disagreement_weight": F.log2((1 - m) / (1 - u)),
-            "prior": F.lit(model.prior),
-        }
-    )
-
-
-def _pattern(holds_for: Callable[[str], Column]) -> Column:
-    return sum(F.when(holds_for(name), 1 << bit).otherwise(0) for bit, name in enumerate(FIELDS))
-
-
-def _filled() -> Column:
-    return _pattern(lambda name: F.col(name).isNotNull())
+    total = model.intercept + sum(map(weight, FIELDS))
+    return pairs.withColumns({"match_weight": total, "match_probability": 1 / (1 + F.exp(-total))})

@@ -1,76 +1,61 @@
-"""The record linkage model of Fellegi and Sunter, "A Theory for Record Linkage" (1969).
+"""How much each grade of agreement in each field says that two leads are one person.
 
-A pair of leads shows one of 16 patterns of agreement in four fields. The model is estimated from
-how many pairs show each, so its size does not depend on the data. Pairs that agree in two personal
-fields are taken for one person, and show how often the other fields agree for the same person.
+A pair of leads shows one level per field. The model is a logistic regression on those levels, which
+unlike independent match weights does not count twice what fields say together: namesakes at one
+company agree in two fields and are still two people. It is fitted on the number of pairs per
+pattern of levels, of which there are a few hundred at most, whatever the size of the data.
+
+The records label themselves: a pair is taken for one person if two personal fields vouch for it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
 FIELDS = ("full_name", "email", "phone", "company")
 
-# A pattern is a number whose bit n says whether FIELDS[n] agrees.
-PATTERNS = range(2 ** len(FIELDS))
-ALL_AGREE = PATTERNS[-1]
+# Either lead has no value; all values differ; two are one edit apart; they share a value that a
+# crowd has; they share one that few have.
+MISSING, DIFFERENT, TYPO, COMMON, EQUAL = LEVELS = "missing", "different", "typo", "common", "equal"
+
+# Colleagues share a company, an inbox or a switchboard, so those vouch for nothing.
+_VOUCHING = {"full_name": (TYPO, COMMON, EQUAL), "email": (TYPO, EQUAL), "phone": (EQUAL,)}
 
-# Colleagues agree in company, so only these fields tell that two leads are one person.
-PERSONAL_FIELDS = ("full_name", "email", "phone")
+# Keeps the weights finite where no pair contradicts them, and zero for levels that never occur.
+RIDGE = 0.003
+NEWTON_STEPS = 100
 
-_AGREES = np.array(
-    [[bool(pattern >> bit & 1) for bit in range(len(FIELDS))] for pattern in PATTERNS]
-)
-# Row a, column b: whether pattern b agrees in every field that pattern a does.
-_IMPLIED_BY = np.array([[a & b == a for b in PATTERNS] for a in PATTERNS])
+Pattern = tuple[str, ...]
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """Per field, the chance that it agrees for the same person (``m``) and for strangers (``u``).
-
-    ``prior`` is the share of all pairs that are the same person.
-    """
-
-    m: np.ndarray
-    u: np.ndarray
-    prior: float
-
-
-def exact_counts(at_least: list[int]) -> np.ndarray:
-    """From the pairs that agree in at least a pattern's fields to those that do in just these."""
-    exactly = list(at_least)
-    for pattern in reversed(PATTERNS):
-        wider = [other for other in PATTERNS if other != pattern and _IMPLIED_BY[pattern, other]]
-        exactly[pattern] -= sum(exactly[other] for other in wider)
-    return np.array(exactly, dtype=float)
-
-
-def fit(pairs: np.ndarray) -> MatchModel:
-    """Estimate the model from the number of pairs per pattern."""
-    is_personal = np.isin(FIELDS, PERSONAL_FIELDS)
-    n_personal = _AGREES @ is_personal.astype(int)
-    # A field is judged only on the pairs that the other fields vouch for.
-    m = np.array(
-        [
-            _agreement_rates(
-                pairs * (n_personal - (_AGREES[:, field] & is_personal[field]) >= 2)
-            )[field]
-            for field in range(len(FIELDS))
-        ]
-    )
-    is_certain = n_personal >= 2
-    n_matches = (pairs @ is_certain + 0.5) / (_likelihoods(m) @ is_certain)
-    prior = n_matches / (n_matches + pairs @ ~is_certain + 0.5)
-    return MatchModel(m, _agreement_rates(pairs * ~is_certain), float(prior))
-
-
-def _likelihoods(rates: np.ndarray) -> np.ndarray:
-    return np.where(_AGREES, rates, 1 - rates).prod(axis=1)
-
-
-def _agreement_rates(pairs: np.ndarray) -> np.ndarray:
-    """Half a pair is added on either side, so that no rate is exactly 0 or 1."""
-    return (pairs @ _AGREES + 0.5) / (pairs.sum() + 1)
+    """A pair's log odds are the ``intercept`` plus the weight of its level in every field."""
+
+    intercept: float
+    weights: Mapping[tuple[str, str], float]
+
+
+def is_vouched_for(pattern: Pattern) -> bool:
+    return sum(level in _VOUCHING.get(field, ()) for field, level in zip(FIELDS, pattern)) >= 2
+
+
+def fit(n_pairs: Mapping[Pattern, int]) -> MatchModel:
+    terms, patterns = list(product(FIELDS, LEVELS)), sorted(n_pairs)
+    shown = [[True, *[term in zip(FIELDS, pattern) for term in terms]] for pattern in patterns]
+    design = np.array(shown, float).reshape(len(patterns), 1 + len(terms))
+    counts = np.array([n_pairs[pattern] for pattern in patterns], float)
+    labels = np.array([is_vouched_for(pattern) for pattern in patterns], float)
+
+    weights = np.zeros(1 + len(terms))
+    for _ in range(NEWTON_STEPS):
+        chances = (1 + np.tanh(design @ weights / 2)) / 2
+        slope = design.T @ (counts * (labels - chances)) - RIDGE * weights
+        curvature = design.T * (counts * chances * (1 - chances)) @ design
+        step = np.linalg.solve(curvature + RIDGE * np.eye(len(weights)), slope)
+        weights += step / max(1, np.abs(step).max())
+    return MatchModel(float(weights[0]), dict(zip(terms, weights[1:].tolist())))

@@ -12,8 +12,9 @@ from eventlake.plans.identity import links
 from eventlake.plans.identity.matching import scored_matches
 from eventlake.session import concurrently, materialize
 from eventlake.sources.bronze import next_increment
+from eventlake.sources.keyed import KeyedTable
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import KeyedTable, publish
+from eventlake.sources.tables import publish
 
 
 def resolve_identity_exact(
@@ -66,7 +67,7 @@ def merge_identities(lake: Lake, people: KeyedTable, until: str | None = None) -
     the buckets of the increment's contacts, leads and persons are read, and no older Bronze rows.
     """
     increment = next_increment(people, lake.bronze_table("leads_raw"), until=until)
-    if increment is None:
+    if increment.is_idle:
         return
     holders = lake.keyed_table("state/contact_holders", "contact")
     members = lake.keyed_table("state/person_members", "person_id")

@@ -74,7 +74,7 @@ def append_records(
     entity_of = {table: entity for entity in entities for table in ENTITY_TABLES[entity]}
     tables = {name: lake.bronze_table(name) for name in entity_of}
     stored = union_all(
-        table.keys_on(days).withColumn("entity", F.lit(entity_of[name]))
+        table.keys_near(records, days).withColumn("entity", F.lit(entity_of[name]))
         for name, table in tables.items()
     )
     key = ["entity", *RECORD_KEY]

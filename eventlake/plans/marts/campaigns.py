@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.plans.gold.engagement import draft_engagement, email_engagement, engagement_table
+from eventlake.plans.gold.engagement import ENGAGEMENT, draft_engagement, email_engagement
 from eventlake.plans.gold.records import current
+from eventlake.plans.marts.counting import CountingMart
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_day
-from eventlake.sources.tables import Table, publish
-from eventlake.streaming.restating import restate
+from eventlake.sources.tables import publish
 
 LEVELS = ("program_id", "campaign_id", "variant")
+VARIANT = ["campaign_id", "variant"]
 
 
 def campaign_performance(
@@ -25,8 +26,8 @@ def campaign_performance(
     return lake.publish("marts/campaign_performance", performance(*_from_bronze(lake)))
 
 
-def performance(engagement: DataFrame, campaigns: DataFrame) -> DataFrame:
-    variants = _per_variant(engagement, campaigns.select("campaign_id", "program_id"))
+def performance(counts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    variants = counts.join(campaigns.select("campaign_id", "program_id"), "campaign_id", "left")
     level = (
         F.when(F.grouping("variant") == 0, "variant")
         .when(F.grouping("campaign_id") == 0, "campaign")
@@ -53,9 +54,9 @@ def ab_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     return variant_tests(*_from_bronze(Lake(spark, data_dir, out_dir)))
 
 
-def variant_tests(engagement: DataFrame, campaigns: DataFrame) -> DataFrame:
-    variants = _per_variant(engagement, campaigns.select("campaign_id", "control_variant"))
-    variants = variants.dropna(subset=["campaign_id", "variant"])
+def variant_tests(counts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    controls = campaigns.select("campaign_id", "control_variant")
+    variants = counts.dropna(subset=VARIANT).join(controls, "campaign_id", "left")
     is_control = F.col("variant").eqNullSafe(F.col("control_variant"))
     campaign = Window.partitionBy("campaign_id")
     control = F.max(F.when(is_control, F.struct("sent", "clicked"))).over(campaign)
@@ -84,47 +85,53 @@ def refresh_engagement_mart(
     out_dir: str | None = None,
     first_load_until: str = "2025-04-30",
 ) -> DataFrame:
-    """Restate the days of the daily engagement mart that newly loaded email events can affect.
+    """Apply what newly loaded email events changed in Gold to the daily engagement mart.
 
-    A new mart is first built from the rows loaded before ``first_load_until``. The time of each
-    refresh is recorded as its version's ``published_at``.
+    A new mart is first built from the rows loaded before ``first_load_until``. Only days with a
+    changed count are replaced, and each refresh is logged with its time.
     """
     lake = Lake(spark, data_dir, out_dir)
-    mart = lake.table("marts/engagement_by_day", by_day("send_date"))
-    if not mart.exists:
-        _refresh_engagement(lake, mart, first_load_until)
-    _refresh_engagement(lake, mart)
-    return mart.read()
+    mart = engagement_mart(lake)
+    if not mart.table().exists:
+        publish(draft_engagement(lake, first_load_until))
+        mart.refresh()
+    publish(draft_engagement(lake))
+    return mart.refresh()
 
 
-def daily_engagement(engagement: DataFrame) -> DataFrame:
+def engagement_mart(lake: Lake) -> CountingMart:
     """Sends, and those opened or clicked, per day of sending and campaign."""
-    days = engagement.groupBy(F.to_date("sent_at").alias("send_date"), "campaign_id")
-    return days.agg(*_responses())
+    name, key, days = "marts/daily_engagement", ["send_date", "campaign_id"], by_day("send_date")
+    return CountingMart(lake, name, ENGAGEMENT, key, _with_send_date, _outcomes(), days)
+
+
+def variant_mart(lake: Lake) -> CountingMart:
+    """The same counts per campaign and variant, from which the rates and tests are made."""
+    name = "marts/variant_engagement"
+    return CountingMart(lake, name, ENGAGEMENT, VARIANT, lambda sends: sends, _outcomes())
+
+
+def daily_engagement(engagement: DataFrame) -> DataFrame:
+    """What the engagement mart holds for these sends."""
+    return _with_send_date(engagement).groupBy("send_date", "campaign_id").agg(*_responses())
 
 
-def _refresh_engagement(lake: Lake, mart: Table, until: str | None = None) -> None:
-    publish(draft_engagement(lake, until))
-    restate(mart, engagement_table(lake), daily_engagement)
+def _with_send_date(engagement: DataFrame) -> DataFrame:
+    return engagement.withColumn("send_date", F.to_date("sent_at"))
 
 
 def _from_bronze(lake: Lake) -> Sequence[DataFrame]:
-    """Engagement and campaigns as Gold would have them, for a report that is run by itself."""
+    """The variant mart and the campaigns, for a report that is run by itself."""
     campaigns = current(
         lake.bronze("campaigns_raw"), "program_id", "control_variant", id_as="campaign_id"
     )
-    return email_engagement(lake.bronze("email_events_raw")), campaigns
+    sends = email_engagement(lake.bronze("email_events_raw"))
+    return sends.groupBy(VARIANT).agg(*_responses()), campaigns
 
 
-def _per_variant(engagement: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Sends and responses per campaign and variant, with the columns of ``campaigns``."""
-    counts = engagement.groupBy("campaign_id", "variant").agg(*_responses())
-    return counts.join(campaigns, "campaign_id", "left")
+def _outcomes() -> dict[str, Column]:
+    return {"sent": F.lit(True), "opened": F.col("n_opens") > 0, "clicked": F.col("n_clicks") > 0}
 
 
 def _responses() -> list[Column]:
-    return [
-        F.count("*").alias("sent"),
-        F.count_if(F.col("n_opens") > 0).alias("opened"),
-        F.count_if(F.col("n_clicks") > 0).alias("clicked"),
-    ]
+    return [F.count_if(holds).alias(name) for name, holds in _outcomes().items()]

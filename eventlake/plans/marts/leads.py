@@ -14,11 +14,13 @@ from eventlake.operators.as_of import as_of_join, as_of_lookup
 from eventlake.operators.joins import null_safe_join
 from eventlake.plans.gold.dictionary import CODED_LEAD_FIELDS, canonicalize
 from eventlake.plans.gold.events import STAGES, bronze_events, of_leads, stage
-from eventlake.plans.gold.leads import approve_columns, current_leads_table, merge_current_leads
+from eventlake.plans.gold.leads import CURRENT_LEADS, approve_columns, draft_current_leads
 from eventlake.plans.ingest.exports import load_lead_exports
+from eventlake.plans.marts.counting import CountingMart
 from eventlake.session import literal_rows, union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.schemas import RECORD_KEY
+from eventlake.sources.tables import publish
 
 REPORT_DATES = ("2025-02-01", "2025-03-01", "2025-04-01", "2025-05-01")
 
@@ -31,15 +33,16 @@ def refresh_lead_mart(
 ) -> DataFrame:
     """Bring the mart of leads per country, industry and status up to date with the changed leads.
 
-    A new mart is first built from the rows loaded before ``first_load_until``. The time of each
-    refresh is recorded as its version's ``published_at``.
+    A new mart is first built from the rows loaded before ``first_load_until``. After that a changed
+    lead leaves one group and joins another. Each refresh is logged with its time.
     """
     lake = Lake(spark, data_dir, out_dir)
-    if not lake.table("marts/lead_counts").exists:
-        merge_current_leads(lake, current_leads_table(lake), first_load_until)
-        _refresh_lead_counts(lake)
-    merge_current_leads(lake, current_leads_table(lake))
-    return _refresh_lead_counts(lake)
+    mart = lead_mart(lake)
+    if not mart.table().exists:
+        publish(draft_current_leads(lake, first_load_until))
+        mart.refresh()
+    publish(draft_current_leads(lake))
+    return mart.refresh()
 
 
 def promote_reviewed_columns(
@@ -56,15 +59,14 @@ def promote_reviewed_columns(
     """
     lake = Lake(spark, data_dir, out_dir)
     load_lead_exports(lake)
-    leads = current_leads_table(lake)
-    merge_current_leads(lake, leads)
-    _refresh_lead_counts(lake)
-    approve_columns(lake, leads, approved)
-    mart = _refresh_lead_counts(lake)
+    publish(draft_current_leads(lake))
+    lead_mart(lake).refresh()
+    approve_columns(lake, approved)
+    leads, mart = lake.output(CURRENT_LEADS), lead_mart(lake).refresh()
 
     values = F.struct(*map(quoted, approved)).alias("_values")
     sizes = mart.groupBy(values).agg(F.sum("n_leads").alias("mart_leads"))
-    counted = null_safe_join(leads.read().select(*RECORD_KEY, values), sizes, ["_values"], "left")
+    counted = null_safe_join(leads.select(*RECORD_KEY, values), sizes, ["_values"], "left")
     return counted.select(*RECORD_KEY, "_values.*", "mart_leads")
 
 
@@ -128,29 +130,19 @@ def flatten_activities(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lake.publish("marts/flat_activities", flat)
 
 
-def _refresh_lead_counts(lake: Lake) -> DataFrame:
-    """Count the buckets of the current leads that changed, and add up the counts of all buckets.
+def lead_mart(lake: Lake) -> CountingMart:
+    """Current leads per country, industry, status and approved columns.
 
-    Each table remembers the version that it was made from, so a failure in between is safe.
+    A lead must leave the group that it once joined, so an edited dictionary makes it count anew.
     """
-    leads = current_leads_table(lake)
-    partial_counts, mart = lake.table("state/lead_counts"), lake.table("marts/lead_counts")
-    groups = [*CODED_LEAD_FIELDS, *map(quoted, leads.bookmark("approved", []))]
-
-    seen = partial_counts.bookmark("leads", 0)
-    if seen != leads.version.number:
-        buckets = leads.changed_since(seen)
-        spellings = leads.read(buckets).groupBy(
-            leads.layout.number().alias("_bucket"), *groups
-        ).count()
-        if partial_counts.exists:
-            others = partial_counts.read().where(~F.col("_bucket").isin(buckets))
-            spellings = union_all([spellings, others])
-        partial_counts.overwrite(spellings, leads=leads.version.number)
-    if mart.bookmark("leads") != leads.version.number:
-        counts = canonicalize(
-            partial_counts.read(), lake.read("data_dictionary"), *CODED_LEAD_FIELDS
-        )
-        totals = counts.groupBy(groups).agg(F.sum("count").alias("n_leads"))
-        mart.overwrite(totals, leads=leads.version.number)
-    return mart.read()
+    dictionary = lake.read("data_dictionary")
+    digest = dictionary.agg(F.bit_xor(F.xxhash64(*dictionary.columns))).first()[0]
+    return CountingMart(
+        lake,
+        "marts/lead_counts",
+        CURRENT_LEADS,
+        key=[*CODED_LEAD_FIELDS, *lake.table(CURRENT_LEADS).bookmark("approved", [])],
+        with_key=lambda leads: canonicalize(leads, dictionary, *CODED_LEAD_FIELDS),
+        counts={"n_leads": F.lit(True)},
+        definition=f"dictionary {digest}",
+    )

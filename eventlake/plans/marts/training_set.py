@@ -1,18 +1,21 @@
-"""Daily point-in-time snapshots of leads, labelled with what came after.
-
-Events are not copied to every day. Each becomes a change on the day it starts to count and another
-on the day it stops. Summed per lead and day these leave at most one row per day, even for the
-busiest lead, and only the finished rows are repeated for the days in between.
-"""
+"""Daily point-in-time snapshots of leads, labelled with what came after."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.plans.gold.events import bronze_events, is_engagement, is_type, of_leads, once_each
+from eventlake.operators.daily import counts_during, daily_states
+from eventlake.plans.gold.events import (
+    bronze_events,
+    is_engagement,
+    is_type,
+    known_from,
+    of_leads,
+    once_each,
+)
 from eventlake.session import union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_day
@@ -47,48 +50,27 @@ def build_training_set(
 def _changes(leads: DataFrame, events: DataFrame) -> DataFrame:
     """``lead_id``, the ``day`` from whose start a change holds, and what changes."""
     happened = F.to_date("event_timestamp")
-    known_from = F.to_date(F.greatest("event_timestamp", "_ingested_at")) + 1
 
     statuses = leads.select(
         F.col("source_id").alias("lead_id"),
-        known_from.alias("day"),
+        known_from().alias("day"),
         F.struct("event_timestamp", "lead_status").alias("snapshot"),
     )
     engagements = once_each(events.where(is_engagement()), "lead_id", "_ingested_at").select(
         "lead_id",
-        _counts_during(known_from, happened + RECENT_DAYS).alias("day", "engagements"),
+        counts_during(known_from(), happened + RECENT_DAYS).alias("day", "engagements"),
         happened.alias("engaged_on"),
     )
     handovers = events.where(is_type("crm_sync")).select(
-        "lead_id", _counts_during(happened - LABEL_DAYS + 1, happened).alias("day", "handovers")
+        "lead_id", counts_during(happened - LABEL_DAYS + 1, happened).alias("day", "handovers")
     )
     return union_all([statuses, engagements, handovers])
 
 
-def _counts_during(first: Column, last: Column) -> Column:
-    """Two rows: plus one on the first day, and minus one after the last. They may cancel out."""
-    return F.inline(
-        F.array(
-            F.struct(first.alias("day"), F.lit(1).alias("step")),
-            F.struct(F.greatest(first, last + 1).alias("day"), F.lit(-1).alias("step")),
-        )
-    )
-
-
 def _snapshots(changes: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    in_range = changes.where(F.col("day") <= F.lit(last_day))
-    daily = in_range.groupBy("lead_id", F.greatest("day", F.lit(first_day)).alias("day")).agg(
-        *[accumulate(name).alias(name) for name, accumulate in _ACCUMULATE.items()]
-    )
-    so_far = Window.partitionBy("lead_id").orderBy("day")
-    states = daily.select(
-        "lead_id",
-        "day",
-        F.coalesce(F.lead("day").over(so_far) - 1, F.lit(last_day)).alias("through"),
-        *[accumulate(name).over(so_far).alias(name) for name, accumulate in _ACCUMULATE.items()],
-    )
+    states = daily_states(changes, "lead_id", _ACCUMULATE, first_day, last_day)
     known = states.where(F.col("snapshot").isNotNull()).fillna(0, ["engagements", "handovers"])
-    return known.withColumn("snapshot_date", F.explode(F.sequence("day", "through"))).select(
+    return known.withColumnRenamed("day", "snapshot_date").select(
         "snapshot_date",
         "lead_id",
         "snapshot.lead_status",

@@ -51,6 +51,11 @@ def behaviour(events: DataFrame, as_of: str) -> DataFrame:
 
 
 def model_inputs(as_of: str) -> dict[str, Column]:
+    idle = F.unix_micros(instant(as_of)) - F.unix_micros("last_engagement_at")
+    return inputs_when_idle(idle / micros(HORIZON))
+
+
+def inputs_when_idle(horizons: Column) -> dict[str, Column]:
     """Numbers for a linear model, from the totals. They are defined for leads without events too.
 
     Counts cover one horizon and are damped, so that they mean the same in training and scoring
@@ -70,11 +75,10 @@ def model_inputs(as_of: str) -> dict[str, Column]:
         "score_month",
     ]
     flags = ["handovers", "qualifications", "opt_outs"]
-    idle = F.unix_micros(instant(as_of)) - F.unix_micros("last_engagement_at")
     return {
         **{name: damped(name) for name in amounts},
         **{name: F.when(F.col(name) > 0, 1.0).otherwise(0.0) for name in flags},
-        "idle": F.least(idle / micros(HORIZON), F.lit(1.0)),
+        "idle": F.least(horizons, F.lit(1.0)),
     }
 
 

@@ -21,6 +21,7 @@ from eventlake.plans.models.behaviour import (
     HORIZON,
     behaviour,
     behaviour_totals,
+    model_inputs,
     one_horizon_before,
     with_outcome,
 )
@@ -80,10 +81,11 @@ def stream_lead_scoring(
         as_of = one_horizon_before(train_until)
         totals = behaviour(bronze_events(lake), as_of)
         examples = with_outcome(totals, _handovers(lake), as_of, "converted")
-        model = training.train(lake, "live_propensity", examples, "converted", as_of)
+        inputs = model_inputs(as_of)
+        model = training.train(lake, "live_propensity", examples, "converted", inputs, as_of=as_of)
 
     events = before(event_streams(lake, pace), cutoff)
-    rescore = partial(model.score, as_of=cutoff)
+    rescore = partial(model.score, inputs=model_inputs(cutoff))
     scores = keep_lead_totals(lake, "live_scores", events, behaviour_totals(cutoff), pace, rescore)
     judged = with_outcome(scores, _handovers(lake), cutoff, "converted")
     return judged.select("lead_id", "n_events", "converted", "score")
@@ -93,8 +95,9 @@ def _train_and_score(
     lake: Lake, name: str, examples: Callable[[str], DataFrame], label: str, cutoff: str
 ) -> DataFrame:
     earlier = one_horizon_before(cutoff)
-    model = training.train(lake, name, examples(earlier), label, earlier)
-    scored = model.score(examples(cutoff), cutoff).select("lead_id", label, "score")
+    inputs = model_inputs(earlier)
+    model = training.train(lake, name, examples(earlier), label, inputs, as_of=earlier)
+    scored = model.score(examples(cutoff), model_inputs(cutoff)).select("lead_id", label, "score")
     scores = lake.publish(f"marts/{name}_scores", scored)
     training.record_evaluation(lake, name, model, scores, label)
     return scores

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.plans.models.behaviour import model_inputs
 from eventlake.session import cached, literal_rows
 from eventlake.sources.lake import Lake
 
@@ -27,24 +27,26 @@ class SavedModel:
 
     folder: str
     model: GeneralizedLinearRegressionModel
+    n_examples: int
 
-    def score(self, totals: DataFrame, as_of: str) -> DataFrame:
+    def score(self, totals: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
         """Add ``score`` to rows of behaviour totals, cut to the digits that every run agrees on."""
-        features = array_to_vector(F.array(*model_inputs(as_of).values()))
+        features = array_to_vector(F.array(*inputs.values()))
         scored = self.model.transform(totals.withColumn("features", features))
         return scored.select(*totals.columns, F.round("prediction", SCORE_DECIMALS).alias("score"))
 
 
-def train(lake: Lake, name: str, examples: DataFrame, label: str, as_of: str) -> SavedModel:
-    """Fit a logistic regression on totals taken at ``as_of``, save it and make it the current one.
+def train(
+    lake: Lake, name: str, examples: DataFrame, label: str, inputs: Mapping[str, Column], **dates
+) -> SavedModel:
+    """Fit a logistic regression, save it with the ``dates`` of its training and make it current.
 
     Iteratively reweighted least squares needs only a handful of passes over the examples.
     """
-    inputs = model_inputs(as_of)
     labelled = examples.select(F.array(*inputs.values()), F.col(label).cast("double"))
     # A blank example of each outcome keeps the fit defined when the data shows only one of them.
-    blank = [0.0] * len(inputs)
-    prior = literal_rows(lake.spark, ["inputs", "label"], [(blank, 0.0), (blank, 1.0)])
+    blanks = [([0.0] * len(inputs), outcome) for outcome in (0.0, 1.0)]
+    prior = literal_rows(lake.spark, ["inputs", "label"], blanks)
     rows = prior.union(labelled).select(array_to_vector("inputs").alias("features"), "label")
     with cached(rows):
         n_examples = rows.count()
@@ -54,21 +56,21 @@ def train(lake: Lake, name: str, examples: DataFrame, label: str, as_of: str) ->
     folder = f"models/{name}/model-{uuid.uuid4().hex}"
     model.save(lake.path(folder))
     weights = [("intercept", model.intercept), *zip(inputs, model.coefficients.tolist())]
-    lake.table(f"models/{name}/current").overwrite(
-        literal_rows(lake.spark, ["input", "weight"], weights),
-        model=folder,
-        as_of=as_of,
-        n_examples=n_examples,
+    facts = {"model": folder, "n_examples": n_examples - len(blanks)}
+    described = literal_rows(lake.spark, ["input", "weight"], weights).withColumns(
+        {column: F.lit(value) for column, value in (facts | dates).items()}
     )
+    lake.table(f"models/{name}/current").overwrite(described, **facts)
     return load(lake, name)
 
 
 def load(lake: Lake, name: str) -> SavedModel | None:
     """The current model of that name; None if none was trained."""
-    folder = lake.table(f"models/{name}/current").bookmark("model")
-    if folder is None:
+    current = lake.table(f"models/{name}/current")
+    if not current.exists:
         return None
-    return SavedModel(folder, GeneralizedLinearRegressionModel.load(lake.path(folder)))
+    model = GeneralizedLinearRegressionModel.load(lake.path(current.bookmark("model")))
+    return SavedModel(current.bookmark("model"), model, current.bookmark("n_examples"))
 
 
 def record_evaluation(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -12,22 +12,24 @@ from pyspark.sql import functions as F
 
 from eventlake.plans.gold.activities import activities_table, draft_activities
 from eventlake.plans.gold.campaigns import draft_campaigns
-from eventlake.plans.gold.engagement import draft_engagement, engagement_table
+from eventlake.plans.gold.engagement import SEND_KEY, draft_engagement, engagement_table
 from eventlake.plans.gold.events import EVENT_KEY, is_type
 from eventlake.plans.gold.journeys import draft_journeys
+from eventlake.plans.gold.leads import draft_current_leads
 from eventlake.plans.gold.persons import draft_persons
 from eventlake.plans.ingest.webhooks import load_callbacks
 from eventlake.plans.marts import campaigns, context, leads
 from eventlake.plans.marts.features import with_engagement
 from eventlake.plans.marts.freshness import REFRESH_LOG, report_log
 from eventlake.plans.steps import GOLD, MART, Retries, Step, checked_step, run_steps
-from eventlake.session import union_all
+from eventlake.session import concurrently, union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_day
-from eventlake.sources.tables import Draft
+from eventlake.sources.tables import Draft, publish
 from eventlake.streaming.runner import CATCH_UP, Pace
 
 SERVED_MARTS = (
+    "variant_engagement",
     "campaign_performance",
     "lead_funnel",
     "ab_test",
@@ -39,7 +41,7 @@ SERVED_MARTS = (
 
 @dataclass(frozen=True)
 class Mart:
-    """``build`` takes the Gold tables that the mart ``reads``. Its rows are unique in ``key``."""
+    """``build`` takes the tables that the mart ``reads``. Its rows are unique in ``key``."""
 
     build: Callable[..., DataFrame]
     reads: Sequence[str]
@@ -52,16 +54,18 @@ def run_scheduled_refresh(
     out_dir: str | None = None,
     as_of: str | None = None,
     strict: bool = False,
+    constraints: Mapping[str, Mapping[str, str]] | None = None,
 ) -> DataFrame:
     """Bring the Gold tables up to date, then the marts, and return the log of the tables.
 
     A table is published only once its key is checked. A step that still fails after its retries
     leaves an alert and holds back the marts that read it; ``strict`` then also raises an error.
-    Features are taken ``as_of`` the given time, or now.
+    Features are taken ``as_of`` the given time, or now. ``constraints`` names tables, such as
+    ``gold/leads``, and SQL conditions that every row written to them must meet from now on.
     """
-    lake = Lake(spark, data_dir, out_dir)
-    marts = mart_steps(lake, ["daily_engagement", "lead_features"], as_of)
-    return run_steps(lake, [*gold_phases(lake), marts], strict=strict)
+    lake = Lake(spark, data_dir, out_dir, constraints)
+    marts = mart_phases(lake, ["daily_engagement", "lead_features"], as_of)
+    return run_steps(lake, [*gold_phases(lake), *marts], strict=strict)
 
 
 def run_incremental_refresh(
@@ -78,7 +82,7 @@ def run_incremental_refresh(
     lake = Lake(spark, data_dir, out_dir)
     funnels = []
     for number, until in enumerate([*earlier_runs, None], start=1):
-        phases = [*gold_phases(lake, until), mart_steps(lake, ["person_funnel"])]
+        phases = [*gold_phases(lake, until), *mart_phases(lake, ["person_funnel"])]
         run_steps(lake, phases, retries, strict=True)
         funnels.append(
             lake.output("marts/person_funnel").select(F.lit(number).alias("run_no"), "*")
@@ -94,7 +98,7 @@ def serve_from_gold(
     Returns the core of the person context.
     """
     lake = Lake(spark, data_dir, out_dir)
-    run_steps(lake, [*gold_phases(lake), mart_steps(lake, SERVED_MARTS, as_of)], strict=True)
+    run_steps(lake, [*gold_phases(lake), *mart_phases(lake, SERVED_MARTS, as_of)], strict=True)
     return lake.output("marts/person_context").select(
         "person_id",
         "lead_ids",
@@ -127,10 +131,11 @@ def stream_topics_to_marts(
         key=["event_date", "campaign_id"],
         nullable=["campaign_id"],
         reads=["activities", "email_engagement"],
+        counted=False,
     )
 
     def refresh(appended_only: bool) -> None:
-        gold = _event_steps(lake, appended_only=appended_only)
+        gold = _event_steps(lake, counted=False, appended_only=appended_only)
         run_steps(lake, [gold, [mart]], retries, strict=True)
         report_log(lake, lake.output(REFRESH_LOG))
 
@@ -146,7 +151,7 @@ def gold_phases(lake: Lake, until: str | None = None) -> list[list[Step]]:
         return checked_step(lake, GOLD, table, partial(draft, lake, until), key)
 
     merges = [
-        step("leads", draft_persons, "person_id"),
+        step("leads", _draft_leads, "person_id"),
         step("campaigns", draft_campaigns, "campaign_id"),
         step("lead_journey", draft_journeys, "lead_id", "seq"),
         *_event_steps(lake, until=until),
@@ -156,46 +161,69 @@ def gold_phases(lake: Lake, until: str | None = None) -> list[list[Step]]:
     return [merges, [programs]]
 
 
-def mart_steps(lake: Lake, names: Sequence[str], as_of: str | None = None) -> list[Step]:
-    """The steps that rebuild the named marts from Gold. Features are taken ``as_of`` or now."""
+def mart_phases(lake: Lake, names: Sequence[str], as_of: str | None = None) -> list[list[Step]]:
+    """The steps that refresh the named marts from Gold. Features are taken ``as_of`` or now.
+
+    The marts that count sends take only Gold's changes, and the campaign reports follow from those.
+    The others are rebuilt.
+    """
     features = partial(_person_features, as_of=as_of or datetime.now(timezone.utc).isoformat())
-    persons, sends = ["leads", "lead_persons"], ["email_engagement", "campaigns"]
-    marts = {
-        "daily_engagement": Mart(
-            campaigns.daily_engagement, ["email_engagement"], ["send_date", "campaign_id"]
-        ),
+    persons, variants = ["leads", "lead_persons"], ["variant_engagement", "campaigns"]
+    counting = {
+        "daily_engagement": campaigns.engagement_mart(lake),
+        "variant_engagement": campaigns.variant_mart(lake),
+    }
+    rebuilt = {
         "campaign_performance": Mart(
-            campaigns.performance, sends, ["hierarchy_level", *campaigns.LEVELS]
+            campaigns.performance, variants, ["hierarchy_level", *campaigns.LEVELS]
         ),
-        "ab_test": Mart(campaigns.variant_tests, sends, ["campaign_id", "variant"]),
+        "ab_test": Mart(campaigns.variant_tests, variants, campaigns.VARIANT),
         "lead_funnel": Mart(leads.funnel_on, ["activities"], ["as_of", "stage"]),
         "person_funnel": Mart(_person_funnel, [*persons, "lead_journey"], ["stage"]),
         "lead_features": Mart(features, [*persons, "activities"], ["person_id"]),
         "person_context": Mart(
-            context.person_records, [*persons, "activities", *sends], ["person_id"]
+            context.person_records,
+            [*persons, "activities", "email_engagement", "campaigns"],
+            ["person_id"],
         ),
         "campaign_context": Mart(
             context.campaign_records, ["campaigns", "activities"], ["campaign_id"]
         ),
     }
 
-    def step(name: str, mart: Mart) -> Step:
-        def draft() -> list[Draft]:
-            rows = mart.build(*[lake.output(f"gold/{table}") for table in mart.reads])
-            return [lake.table(f"marts/{name}").draft(rows)]
+    def draft(name: str) -> list[Draft]:
+        mart = rebuilt[name]
+        tables = [f"{'marts' if table in counting else 'gold'}/{table}" for table in mart.reads]
+        return [lake.table(f"marts/{name}").draft(mart.build(*map(lake.output, tables)))]
+
+    # Sends without a program, campaign or variant form groups of their own.
+    step = partial(checked_step, lake, MART, nullable=campaigns.LEVELS)
+    return [
+        [
+            step(name, mart.draft_sync, mart.key, reads=["email_engagement"])
+            for name, mart in counting.items()
+            if name in names
+        ],
+        [
+            step(name, partial(draft, name), mart.key, reads=mart.reads)
+            for name, mart in rebuilt.items()
+            if name in names
+        ],
+    ]
 
-        # Sends without a program, campaign or variant form groups of their own.
-        return checked_step(lake, MART, name, draft, mart.key, campaigns.LEVELS, mart.reads)
 
-    return [step(name, marts[name]) for name in names]
+def _draft_leads(lake: Lake, until: str | None) -> list[Draft]:
+    """The persons. The current record of each lead is merged beside them."""
+    merges = [lambda: draft_persons(lake, until), lambda: publish(draft_current_leads(lake, until))]
+    return concurrently(lake.spark, merges)[0]
 
 
-def _event_steps(lake: Lake, **increment) -> list[Step]:
+def _event_steps(lake: Lake, counted: bool = True, **increment) -> list[Step]:
     activities = partial(draft_activities, lake, **increment)
     sends = partial(draft_engagement, lake, **increment)
     return [
-        checked_step(lake, GOLD, "activities", activities, EVENT_KEY),
-        checked_step(lake, GOLD, "email_engagement", sends, ["send_id", "sent_at"]),
+        checked_step(lake, GOLD, "activities", activities, EVENT_KEY, counted=counted),
+        checked_step(lake, GOLD, "email_engagement", sends, SEND_KEY, counted=counted),
     ]
 
 

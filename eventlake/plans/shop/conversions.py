@@ -75,9 +75,9 @@ def send_abandonment_alerts(
     """Feed email and push systems a log of abandoned product views that is only ever appended to.
 
     The clock is ``received_at``, in whose order both inputs must come. A view falls due ten minutes
-    and five seconds after it happened, or on arrival if that is later. Unless its order was received
-    by then it is sent as ``+I``, and as ``-D`` when the order comes after all, however late.
-    Returns the messages as they are stored.
+    and five seconds after it happened, or on arrival if that is later. Unless its order was
+    received by then it is sent as ``+I``, and as ``-D`` when the order comes after all, however
+    late. Returns the messages as they are stored.
     """
     lake = Lake(spark, data_dir, out_dir)
     inputs = _views_and_orders(lake, pace, "received_at")

@@ -1,33 +1,33 @@
 """The moments at which customers' running spend first reaches each threshold.
 
 A late order can move a crossing, and a late refund can undo one. So the orders are kept in a
-journal by hour, and each account keeps its sums per hour. Those show in which hours a crossing can
-lie, usually one, and a micro-batch reads only these from the journal, however old its orders are.
+journal by hour, and the state store has each user's sums per hour. Those show in which hours a
+crossing can lie, usually one, and a micro-batch reads only these from the journal, however old its
+orders are. It writes only the crossings that it may have changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.money import from_cents, to_cents
 from eventlake.functions.times import HOUR, micros, slot_of
-from eventlake.operators.crossings import first_crossings
+from eventlake.operators.changelog import DELETE, INSERT
+from eventlake.operators.crossings import first_crossings, slots_in_doubt
 from eventlake.operators.joins import look_up
 from eventlake.operators.timelines import Timelines
 from eventlake.plans.shop import metrics
-from eventlake.session import cached
+from eventlake.session import cached, union_all
 from eventlake.sources.lake import Lake
 from eventlake.sources.layout import by_hour
 from eventlake.sources.tables import Table
-from eventlake.streaming.runner import CATCH_UP, Pace, for_each_batch, is_applied
+from eventlake.streaming.current import CurrentRows, in_batch
+from eventlake.streaming.runner import CATCH_UP, Pace, is_applied, write_each_result
 
 SPEND_THRESHOLDS = (500, 1000, 5000)
-CROSSING = "struct<event_time: timestamp, level: double>"
 
 
 def stream_spend_thresholds(
@@ -37,99 +37,54 @@ def stream_spend_thresholds(
     pace: Pace = CATCH_UP,
     thresholds: Sequence[int] = SPEND_THRESHOLDS,
 ) -> DataFrame:
-    """Keep the moment at which each user's running spend first reached each threshold.
-
-    The result table has one account per user, with its hours and a column per threshold.
-    """
+    """Keep the moment at which each user's running spend first reached each threshold."""
     if min(thresholds) <= 0:
         raise ValueError("Thresholds must be positive")
     lake = Lake(spark, data_dir, out_dir)
+    current = CurrentRows(lake, "shop/spend_thresholds", ["user_id", "threshold"])
+    changes = current.changes()
     journal = lake.table("state/spend_thresholds", by_hour("event_time"))
-    accounts = lake.keyed_table("shop/spend_thresholds", "user_id")
-    levels = {f"reached_{threshold}": 100 * threshold for threshold in thresholds}
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not is_applied(journal, batch_id):
-            journal.append(_per_instant(batch), batch=batch_id)
-        if is_applied(accounts, batch_id):
-            return
-        stored = accounts.read_keys(batch) if accounts.exists else None
-        with cached(_hours(batch, stored, levels)) as hours:
-            accounts.upsert(_accounts(hours, journal, levels), batch=batch_id)
+    def write(rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            if not is_applied(journal, batch):
+                journal.append(_per_instant(rows.dropna(subset="event_time")), batch=batch)
+            crossings = _crossings(rows.dropna(subset="level"), journal, thresholds)
+            changes.append(in_batch(crossings, batch), batch=batch)
 
     orders = metrics.placed(lake.stream("shop_orders", **pace.options))
     spend = orders.select("user_id", "event_time", to_cents("amount").alias("cents")).dropna()
-    for_each_batch(spend, handle, lake.checkpoint("spend_thresholds"), pace)
-
-    crossings = [
-        F.struct(
-            F.lit(threshold).alias("threshold"),
-            F.col(name)["event_time"].alias("crossed_at"),
-            from_cents(F.col(name)["level"]).alias("spend_at_crossing"),
-        )
-        for name, threshold in zip(levels, thresholds, strict=True)
-    ]
-    listed = accounts.read().select("user_id", F.inline(F.array(*crossings)))
-    return listed.dropna(subset="crossed_at")
-
+    levels = [100 * threshold for threshold in thresholds]
+    doubts = slots_in_doubt(spend, "user_id", slot_of("event_time", HOUR), "cents", levels)
+    both, checkpoint = union_all([doubts, spend]), lake.checkpoint(current.name)
+    write_each_result(both, "append", changes, write, checkpoint, pace, current.publish)
+    return current.publish().read()
 
-def _per_instant(spend: DataFrame) -> DataFrame:
-    return spend.groupBy("user_id", "event_time").agg(F.sum("cents").alias("cents"))
 
+def _per_instant(spend: DataFrame, *more: str) -> DataFrame:
+    return spend.groupBy("user_id", "event_time", *more).agg(F.sum("cents").alias("cents"))
 
-def _hours(batch: DataFrame, stored: DataFrame | None, levels: Mapping[str, int]) -> DataFrame:
-    """Every hour of the batch's users, with its ``opening`` balance and whether it ``may_cross``.
-
-    A column per threshold holds the stored crossing if that lies before the user's new orders.
-    """
-    hour, gains = slot_of("event_time", HOUR).alias("hour"), F.greatest("cents", F.lit(0.0))
-    rows = batch.select("user_id", hour, "cents", gains.alias("gains"), F.lit(True).alias("is_new"))
-    if stored is None:
-        rows = rows.withColumns({name: F.lit(None).cast(CROSSING) for name in levels})
-    else:
-        known = stored.select("user_id", F.inline("hours"), *levels)
-        rows = rows.unionByName(known, allowMissingColumns=True)
-    hours = rows.groupBy("user_id", "hour").agg(
-        *[F.sum(name).alias(name) for name in ("cents", "gains")],
-        *[F.max(name).alias(name) for name in ("is_new", *levels)],
-    )
-
-    user = Window.partitionBy("user_id")
-    so_far = user.orderBy("hour")
-    first_new = F.min(F.when(F.col("is_new"), F.col("hour"))).over(user)
 
-    def unaffected(name: str) -> Column:
-        crossing = F.max(name).over(user)
-        return F.when(slot_of(crossing["event_time"], HOUR) < first_new, crossing)
-
-    hours = hours.withColumns({name: unaffected(name) for name in levels})
-    hours = hours.withColumn("opening", F.sum("cents").over(so_far) - F.col("cents"))
-    ceiling, reached_before = F.col("opening") + F.col("gains"), F.max("opening").over(so_far)
-    is_open = [
-        F.col(name).isNull() & (ceiling >= level) & (reached_before < level)
-        for name, level in levels.items()
-    ]
-    return hours.withColumn("may_cross", (F.col("hour") >= first_new) & reduce(or_, is_open))
-
-
-def _accounts(hours: DataFrame, journal: Table, levels: Mapping[str, int]) -> DataFrame:
-    """The users' accounts, for which the hours that may hold a crossing are replayed."""
-    cell = ["user_id", "hour"]
-    replayed = hours.where("may_cross").select(*cell, "opening")
-    starts = F.timestamp_micros(F.col("hour") * micros(HOUR))
+def _crossings(doubts: DataFrame, journal: Table, thresholds: Sequence[int]) -> DataFrame:
+    """Replay the hours in doubt. A crossing that is no longer found in them is withdrawn."""
+    cell = ["user_id", "slot"]
+    levels = {str(threshold): 100 * threshold for threshold in thresholds}
+    replayed = doubts.where("is_possible").select(*cell, "opening").distinct()
+    starts = F.timestamp_micros(F.col("slot") * micros(HOUR))
     openings = replayed.select(*cell, starts.alias("event_time"), F.col("opening").alias("cents"))
     orders = journal.read(journal.layout.touched_by(openings))
-    orders = look_up(
-        orders.withColumn("hour", slot_of("event_time", HOUR)), replayed, cell, "left_semi"
-    )
-
-    spend = orders.unionByName(openings)
-    instants = spend.groupBy(*cell, "event_time").agg(F.sum("cents").alias("cents"))
-    found = first_crossings(instants, Timelines(spend, cell, ["event_time"]), "cents", levels)
-    found = found.groupBy("user_id").agg(*[F.min(name).alias(f"_{name}") for name in levels])
-    accounts = hours.groupBy("user_id").agg(
-        F.collect_list(F.struct("hour", "cents", "gains")).alias("hours"),
-        *[F.max(name).alias(name) for name in levels],
+    orders = orders.withColumn("slot", journal.layout.number())
+
+    spend = look_up(orders, replayed, cell, "left_semi").unionByName(openings)
+    timelines = Timelines(spend, cell, ["event_time"])
+    found = first_crossings(_per_instant(spend, "slot"), timelines, "cents", levels)
+    found = found.unpivot("user_id", list(levels), "threshold", "at")
+    key = ["user_id", F.col("threshold").cast("int").alias("threshold")]
+    firsts = found.groupBy(key).agg(F.min("at").alias("at"))
+    judged = doubts.select("user_id", (F.col("level") / 100).cast("int").alias("threshold"))
+    return judged.distinct().join(firsts, judged.columns, "left").select(
+        *judged.columns,
+        F.col("at.event_time").alias("crossed_at"),
+        from_cents(F.col("at.level")).alias("spend_at_crossing"),
+        F.when(F.col("at").isNull(), DELETE).otherwise(INSERT).alias("op"),
     )
-    crossings = [F.coalesce(name, f"_{name}").alias(name) for name in levels]
-    return accounts.join(found, "user_id", "left").select("user_id", "hours", *crossings)

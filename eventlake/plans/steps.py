@@ -12,10 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.expectations import require_key
+from eventlake.operators.expectations import ExpectationFailed, require_key
 from eventlake.plans.marts.freshness import FAILED, SUCCEEDED, log_refreshes
-from eventlake.session import concurrently, literal_rows, no_rows
-from eventlake.sources.lake import Lake
+from eventlake.session import concurrently, literal_rows, no_rows, union_all
+from eventlake.sources.lake import PAST, Lake
 from eventlake.sources.schemas import LONG, TEXT, TIME, struct
 from eventlake.sources.tables import Draft, publish
 
@@ -34,17 +34,17 @@ class RefreshFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Step:
-    """``publish`` brings one table up to date and returns its row count. It needs ``reads``."""
+    """``publish`` brings one table up to date and may return its row count. It needs ``reads``."""
 
     table: str
     layer: str
-    publish: Callable[[], int]
+    publish: Callable[[], int | None]
     reads: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Retries:
-    """How often a step is tried. The pause between tries doubles each time."""
+    """How often a step is tried, unless its rows are at fault. The pause doubles each time."""
 
     attempts: int = 3
     first_pause_seconds: float = 5.0
@@ -58,17 +58,20 @@ def checked_step(
     key: Sequence[str],
     nullable: Sequence[str] = (),
     reads: Sequence[str] = (),
+    counted: bool = True,
 ) -> Step:
-    """A step that publishes what ``draft`` wrote only once the key of ``table`` is checked."""
+    """A step that publishes what ``draft`` wrote only once the key of ``table`` is checked.
+
+    Counting opens every file of the table, so a step that runs with each micro-batch goes without.
+    """
     name = f"{NAMESPACES[layer]}/{table}"
 
-    def checked() -> int:
-        drafts = draft()
-        for own in drafts:
-            if own.table.path == lake.path(name):
-                require_key(own.read(), key, nullable)
+    def checked() -> int | None:
+        drafts, paths = draft(), [lake.path(name), lake.path(f"{PAST}/{name}")]
+        if own := [some.read() for some in drafts if some.table.path in paths]:
+            require_key(union_all(own), key, nullable)
         publish(drafts)
-        return lake.table(name).read().count()
+        return lake.output(name).count() if counted else None
 
     return Step(table, layer, checked, reads)
 
@@ -112,6 +115,8 @@ def _with_retries(step: Step, retries: Retries) -> int:
     for attempt in range(retries.attempts - 1):
         try:
             return step.publish()
+        except ExpectationFailed:
+            raise
         except Exception:
             log.warning("%s failed and will be tried again", step.table, exc_info=True)
             time.sleep(retries.first_pause_seconds * 2**attempt)

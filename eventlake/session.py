@@ -47,12 +47,16 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# One machine lists its own folders faster than it starts a task for each.
+SINGLE_MACHINE_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in PREFERRED_SETTINGS.items():
+    local = SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else {}
+    for name, value in (PREFERRED_SETTINGS | local).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from eventlake import __version__
 from eventlake.functions.times import at_micros, instant
-from eventlake.session import no_rows
+from eventlake.session import concurrently, no_rows
+from eventlake.sources.key_filter import KeyFilter
 from eventlake.sources.schemas import (
     ADDED_FIELDS,
     LINEAGE,
@@ -21,7 +23,7 @@ from eventlake.sources.schemas import (
     TEXT,
     loaded_schema,
 )
-from eventlake.sources.tables import Table
+from eventlake.sources.tables import Table, publish
 
 
 class Bronze:
@@ -33,10 +35,16 @@ class Bronze:
     """
 
     def __init__(
-        self, name: str, given: DataFrame, loads: Table, approved: Sequence[str] = ()
+        self,
+        name: str,
+        given: DataFrame,
+        loads: Table,
+        loaded_keys: KeyFilter,
+        approved: Sequence[str] = (),
     ) -> None:
         self.name = name
         self.loads = loads
+        self.loaded_keys = loaded_keys
         self.added = [column for column in approved if column not in SCHEMAS[name].names]
         self.given = given.withColumns({column: F.lit(None).cast(TEXT) for column in self.added})
 
@@ -45,13 +53,16 @@ class Bronze:
         return self.with_loads(self.given)
 
     def with_loads(self, given: DataFrame, after_load: int = 0) -> DataFrame:
-        """Some given rows and the later loads. Columns that nobody approved go no further."""
+        """Some given rows and the later loads."""
         if self.loads.version.number <= after_load:
             return given
-        added = [F.col(ADDED_FIELDS)[column].alias(column) for column in self.added]
-        return given.unionByName(
-            self.appended(after_load).select(*SCHEMAS[self.name].names, *added)
-        )
+        return given.unionByName(self._approved(self.appended(after_load)))
+
+    def with_loads_on(self, given: DataFrame, days: Collection[int] | None) -> DataFrame:
+        """Some given rows, and the loaded ones of all event days or of some."""
+        if not self.loads.exists:
+            return given
+        return given.unionByName(self._approved(self.loads.read(days)))
 
     def appended(self, after_load: int = 0) -> DataFrame:
         """The rows of all loads, or of those after a given one, with their lineage."""
@@ -59,28 +70,47 @@ class Bronze:
             return no_rows(self.loads.spark, StructType([*loaded_schema(self.name), *LINEAGE]))
         return self.loads.appended_since(after_load)
 
-    def keys_on(self, days: Collection[int]) -> DataFrame:
-        """The record keys of the rows whose event time is on one of ``days``."""
+    def keys_near(self, records: DataFrame, days: Collection[int]) -> DataFrame:
+        """Stored record keys, among them all that are in ``records``, whose times are on ``days``.
+
+        Given rows are cut down by their files' time statistics, and loads by the key filter.
+        """
         keys = self.given.where(self.loads.layout.holds(days)).select(*RECORD_KEY)
-        return keys.union(self.loads.read(days).select(*RECORD_KEY)) if self.loads.exists else keys
+        if suspects := self.loaded_keys.loads_to_search(records, days):
+            return keys.union(self.loads.appended_in(suspects).select(*RECORD_KEY))
+        return keys
 
     def append(self, rows: DataFrame, loaded_at: datetime) -> None:
         """Add one load, whole or not at all, stamped with its time and the loader's version."""
         stamps = {"_ingested_at": F.lit(loaded_at), "_pipeline_version": F.lit(__version__)}
-        self.loads.append(rows.withColumns(stamps))
+        writes = [
+            partial(self.loads.draft_addition, rows.withColumns(stamps)),
+            partial(self.loaded_keys.draft_addition, rows, self.loads.version.number + 1),
+        ]
+        publish(concurrently(self.loads.spark, writes))
+
+    def _approved(self, loaded: DataFrame) -> DataFrame:
+        """Columns that nobody approved go no further."""
+        added = [F.col(ADDED_FIELDS)[column].alias(column) for column in self.added]
+        return loaded.select(*SCHEMAS[self.name].names, *added)
 
 
 @dataclass(frozen=True)
 class Increment:
     """What a table still lacks of some Bronze tables, by their names.
 
-    ``so_far`` holds the increment and everything before it. Store ``bookmarks`` together with the
-    rows that result from the increment.
+    Store ``bookmarks`` together with the rows that result from the increment. It ``is_idle`` if the
+    table exists and nothing was loaded since.
     """
 
     rows: Mapping[str, DataFrame]
-    so_far: Mapping[str, DataFrame]
     bookmarks: Mapping[str, int]
+    is_idle: bool
+    _histories: Mapping[str, Callable[[Collection[int] | None], DataFrame]]
+
+    def so_far(self, name: str, days: Collection[int] | None = None) -> DataFrame:
+        """The increment and everything before it; of ``days``, no other event day is listed."""
+        return self._histories[name](days)
 
 
 def next_increment(
@@ -88,14 +118,14 @@ def next_increment(
     *sources: Bronze,
     until: str | None = None,
     appended_only: bool = False,
-) -> Increment | None:
-    """The rows loaded since ``target`` was last written; None if it exists and there are none.
+) -> Increment:
+    """The rows loaded since ``target`` was last written.
 
     Given rows are picked by their load time, which unlike event time cannot miss a late event.
     Appended rows are picked by their load's number. With ``until``, only the given rows that were
     loaded before that time are taken.
     """
-    rows, so_far, bookmarks = {}, {}, {}
+    rows, histories, bookmarks = {}, {}, {}
     for source in sources:
         time_mark, load_mark = f"{source.name}.read_until", f"{source.name}.last_load"
         start = end = target.bookmark(time_mark)
@@ -104,15 +134,23 @@ def next_increment(
         if end != start:
             bookmarks[time_mark] = end
         rows[source.name] = _loaded_between(source.given, start, end)
-        so_far[source.name] = _loaded_between(source.given, None, end)
 
+        last_load = target.bookmark(load_mark, 0)
         if until is None:
-            last_load = target.bookmark(load_mark, 0)
             if source.loads.version.number > last_load:
                 bookmarks[load_mark] = source.loads.version.number
             rows[source.name] = source.with_loads(rows[source.name], after_load=last_load)
-            so_far[source.name] = source.with_loads(so_far[source.name])
-    return Increment(rows, so_far, bookmarks) if bookmarks or not target.exists else None
+        histories[source.name] = partial(_history, source, end, until is None or last_load > 0)
+    return Increment(rows, bookmarks, target.exists and not bookmarks, histories)
+
+
+def _history(
+    source: Bronze, through: int | None, with_loads: bool, days: Collection[int] | None
+) -> DataFrame:
+    given = _loaded_between(source.given, None, through)
+    if days is not None:
+        given = given.where(source.loads.layout.holds(days))
+    return source.with_loads_on(given, days) if with_loads else given
 
 
 def _newest_load_time(rows: DataFrame, after: int | None, until: str | None) -> int | None:

@@ -46,13 +46,14 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Move a folder, unless it is there already or someone else moves it meanwhile."""
-        if self.exists(target):
+        path = self._path(target)
+        if self._system.exists(path):
             return
-        self._system.mkdirs(self._path(target).getParent())
+        self._system.mkdirs(path.getParent())
         # Some file systems answer a missing source with an error, and others with false.
         with suppress(Py4JJavaError):
-            self._system.rename(self._path(source), self._path(target))
-        if not self.exists(target):
+            self._system.rename(self._path(source), path)
+        if not self._system.exists(path):
             raise OSError(f"Could not move {source} to {target}")
 
     def make_folder(self, path: str) -> None:

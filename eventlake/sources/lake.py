@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 from eventlake.session import configure, new_folder
 from eventlake.sources.bronze import Bronze
 from eventlake.sources.files import Files
-from eventlake.sources.layout import Buckets, Layout, Periods, by_day
+from eventlake.sources.key_filter import KeyFilter
+from eventlake.sources.keyed import Buckets, KeyedTable
+from eventlake.sources.layout import Layout, Periods, by_day
 from eventlake.sources.logs import Log
 from eventlake.sources.schemas import PAYLOAD_TABLES, SCHEMAS
-from eventlake.sources.tables import KeyedTable, Table
+from eventlake.sources.tables import Table
 
 BUCKETS_SETTING = "spark.eventlake.buckets"
 DEFAULT_BUCKETS = 8
@@ -21,7 +23,10 @@ DEFAULT_BUCKETS = 8
 # Tables that are only right together switch with one pointer, that of the table named second.
 PUBLISHED_WITH = {
     "gold/lead_persons": "gold/leads",
+    "gold/exact_persons": "gold/leads",
+    "gold/learned_links": "gold/leads",
     "state/lead_records": "gold/leads",
+    "state/lead_places": "gold/leads",
     "gold/campaigns": "gold/programs",
     "gold/campaign_variants": "gold/programs",
     "state/contact_holders": "gold/identity_map",
@@ -30,8 +35,11 @@ PUBLISHED_WITH = {
     "state/lead_status_history": "gold/lead_status_history",
 }
 
-# So does a table in one of these namespaces with the table that the rest of its name stands for.
-COMPANIONS = ("journals", "deltas", "quarantine", "deliveries", "syncs")
+# The namespace of the closed versions of Type 2 tables.
+PAST = "past"
+
+# A table in one of these namespaces switches with the table that the rest of its name stands for.
+COMPANIONS = (PAST, "deltas", "deliveries", "filters", "journals", "quarantine", "syncs")
 
 
 class Lake:
@@ -39,9 +47,17 @@ class Lake:
 
     The input is never written to. Jobs that share an ``out_dir`` build on each other's tables and
     resume where they stopped. Without one, a job starts afresh under the shared folder.
+    ``constraints`` are given to the tables that they name; see ``Table``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        constraints: Mapping[str, Mapping[str, str]] | None = None,
+    ) -> None:
+        self.constraints = constraints or {}
         self.spark = configure(spark)
         self.data_dir = str(data_dir).rstrip("/")
         self.out_dir = str(out_dir).rstrip("/") if out_dir else new_folder(spark, "run")
@@ -66,7 +82,8 @@ class Lake:
     def bronze_table(self, name: str, approved: Sequence[str] = ()) -> Bronze:
         """A Bronze table in its declared columns and the ``approved`` ones that loads added."""
         loads = self.table(f"bronze/{name}", by_day("event_timestamp"))
-        return Bronze(name, self.read(name), loads, approved)
+        keys = KeyFilter(self.table(f"filters/bronze/{name}", by_day("day")))
+        return Bronze(name, self.read(name), loads, keys, approved)
 
     def bronze(self, name: str) -> DataFrame:
         """A Bronze table's rows: the given ones, and those that the loaders have appended."""
@@ -81,11 +98,13 @@ class Lake:
         return self.stream(name, **options).select(schema.names).union(appended)
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
-        return Table(self.spark, self.path(name), layout, self._pointer(name))
+        constraints = self.constraints.get(name.removeprefix(f"{PAST}/"))
+        return Table(self.spark, self.path(name), layout, self._pointer(name), constraints)
 
     def keyed_table(self, name: str, *key: str) -> KeyedTable:
         buckets = Buckets(key, int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
-        return KeyedTable(self.spark, self.path(name), buckets, self._pointer(name))
+        constraints = self.constraints.get(name)
+        return KeyedTable(self.spark, self.path(name), buckets, self._pointer(name), constraints)
 
     def log(self, name: str, schema: StructType, key: Sequence[str], periods: Periods) -> Log:
         return Log(self.spark, self.path(name), schema, key, periods)
@@ -96,7 +115,10 @@ class Lake:
 
     def output(self, name: str) -> DataFrame:
         """The rows of any table that a job has published, such as ``gold/leads``."""
-        return self.table(name).read()
+        table = self.table(name)
+        if table.bookmark(PAST):
+            return table.read().unionByName(self.table(f"{PAST}/{name}").read())
+        return table.read()
 
     def checkpoint(self, job: str) -> str:
         return self.path(f"checkpoints/{job}")

@@ -1,4 +1,4 @@
-"""How a table's rows are laid out in folders: whole, by day or hour, or in buckets by key."""
+"""How a table's rows are laid out in folders: whole, by period of time, or by a number."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.times import DAY, HOUR, at_micros, micros, slot_of
+from eventlake.functions.times import DAY, HOUR, floor_to, micros, slot_of
 
 
 class Layout:
@@ -32,36 +32,41 @@ class Layout:
     def touched_by(self, rows: DataFrame) -> set[int]:
         return {partition for (partition,) in rows.select(self.number()).distinct().collect()}
 
-    def write(self, rows: DataFrame, path: str, mode: str = "error") -> None:
-        """Write one folder per partition. Rebalancing splits a large one over many tasks."""
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together. Rebalancing splits a large one over many tasks."""
         columns = self.folder_columns()
-        balanced = rows.withColumns(columns).hint("rebalance", *columns)
-        balanced.write.mode(mode).partitionBy(*columns).parquet(path)
+        return rows.withColumns(columns).hint("rebalance", *columns).drop(*columns)
+
+    def save(self, rows: DataFrame, path: str, mode: str = "error") -> None:
+        columns = self.folder_columns()
+        rows.withColumns(columns).write.mode(mode).partitionBy(*columns).parquet(path)
 
 
 class Whole(Layout):
     def folder_columns(self) -> dict[str, Column]:
         return {}
 
-    def write(self, rows: DataFrame, path: str, mode: str = "error") -> None:
-        rows.write.mode(mode).parquet(path)
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 @dataclass(frozen=True)
 class Periods(Layout):
-    """The days or hours of one column. A period is named by its number since the epoch."""
+    """The hours, days or weeks of one column. A period is named by its number since the epoch."""
 
     column: str
     length: timedelta
 
     def holds(self, periods: Collection[int]) -> Column:
-        """Whether a row falls in one of ``periods``. The outer bounds reach the Parquet scan."""
-        if not periods:
-            return F.lit(False)
-        bounds = min(periods), max(periods) + 1
-        start, end = [at_micros(n * micros(self.length)) for n in bounds]
-        time = F.col(self.column)
-        return (time >= start) & (time < end) & self.number().isin(sorted(periods))
+        """Whether a row falls in one of ``periods``, as ranges that reach the Parquet scan."""
+        time, length, held = f"CAST({self.column} AS TIMESTAMP)", micros(self.length), set(periods)
+        starts = sorted(period for period in held if period - 1 not in held)
+        ends = sorted(period + 1 for period in held if period + 1 not in held)
+        ranges = [
+            f"{time} >= timestamp_micros({a * length}) AND {time} < timestamp_micros({b * length})"
+            for a, b in zip(starts, ends, strict=True)
+        ]
+        return F.expr(" OR ".join(ranges) or "false")
 
     def around(
         self,
@@ -81,18 +86,18 @@ class Periods(Layout):
         return slot_of(F.col(self.column).cast("timestamp"), self.length)
 
     def folder_columns(self) -> dict[str, Column]:
-        date = {"date": F.to_date(self.column)}
+        date = {"date": F.to_date(floor_to(F.col(self.column).cast("timestamp"), self.length))}
         return date | {"hour": F.hour(self.column)} if self.length == HOUR else date
 
     def folder_of(self, partition: int) -> str:
-        day, hour = divmod(partition, 24) if self.length == HOUR else (partition, None)
+        day, hour = divmod(partition * (self.length // HOUR), 24)
         folder = f"date={np.datetime64(day, 'D')}"
-        return folder if hour is None else f"{folder}/hour={hour}"
+        return f"{folder}/hour={hour}" if self.length == HOUR else folder
 
     def of_folder(self, folder: str) -> int:
         date, *hour = [part.split("=")[1] for part in folder.split("/")]
         day = int(np.datetime64(date, "D").astype(int))
-        return day * 24 + int(hour[0]) if hour else day
+        return day * 24 + int(hour[0]) if hour else day // max(self.length.days, 1)
 
 
 @dataclass(frozen=True)
@@ -114,24 +119,6 @@ class Numbered(Layout):
         return int(folder.removeprefix("number="))
 
 
-@dataclass(frozen=True)
-class Buckets(Layout):
-    key: tuple[str, ...]
-    count: int
-
-    def number(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), self.count)
-
-    def folder_columns(self) -> dict[str, Column]:
-        return {"_bucket": self.number()}
-
-    def folder_of(self, partition: int) -> str:
-        return f"_bucket={partition}"
-
-    def of_folder(self, folder: str) -> int:
-        return int(folder.removeprefix("_bucket="))
-
-
 def by_day(column: str) -> Periods:
     return Periods(column, DAY)
 

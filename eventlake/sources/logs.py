@@ -58,7 +58,7 @@ class Log:
         if self._day_folders():
             days = by_day(self.periods.column).touched_by(rows)
             rows = unseen(rows, self._read_days(days), self.key)
-        self.periods.write(rows, self.path, mode="append")
+        self.periods.save(self.periods.arrange(rows), self.path, mode="append")
 
     def _read_days(self, days: Collection[int]) -> DataFrame:
         names = [name for name in self._day_folders() if self.periods.of_folder(name) in days]

@@ -14,17 +14,17 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from eventlake.operators.joins import null_safe_join
-from eventlake.session import cached, no_rows
+from eventlake.operators.expectations import Rule, Tally
+from eventlake.session import no_rows
 from eventlake.sources.files import Files
-from eventlake.sources.layout import Buckets, Layout, Whole
+from eventlake.sources.layout import Layout, Whole
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,12 @@ def publish(drafts: Sequence[Draft]) -> None:
 
 
 class Table:
-    """A table at ``path``. Tables that are only right together name the same ``pointer`` folder."""
+    """A table at ``path``. Tables that are only right together name the same ``pointer`` folder.
+
+    ``constraints`` are SQL conditions by name. They are observed on the rows as these are written,
+    and a draft that breaks one raises ``ExpectationFailed``. The table keeps them for all later
+    writes, by whichever job, until it is given others.
+    """
 
     def __init__(
         self,
@@ -79,6 +84,7 @@ class Table:
         path: str,
         layout: Layout | None = None,
         pointer: str | None = None,
+        constraints: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -88,6 +94,7 @@ class Table:
         self._files = Files(spark, path)
         self._last_pointer = self._find_last_pointer()
         self.version = Version(**self._entries(self._last_pointer).get(self._name, {}))
+        self._lasting = {} if constraints is None else {"constraints": dict(constraints)}
         self._move_into_place()
 
     @property
@@ -126,6 +133,11 @@ class Table:
         """The rows that were appended after version ``number``."""
         return self.scan([self._folder(*write) for write in self._writes_since(number)])
 
+    def appended_in(self, numbers: Mapping[int, Collection[int]]) -> DataFrame:
+        """The rows that some versions appended, given by partition."""
+        writes, partition = self._writes(numbers), self.layout.of_folder
+        return self.scan([self._folder(at, n) for at, n in writes if n in numbers[partition(at)]])
+
     def partitions(self) -> set[int]:
         return {self.layout.of_folder(name) for name, _ in self._writes()}
 
@@ -192,10 +204,23 @@ class Table:
             table._last_pointer, table.version = number, version
             table._move_into_place()
 
-    def _write(self, rows: DataFrame, emptied: Collection[int], bookmarks: dict, **mode) -> Draft:
-        name = uuid.uuid4().hex
+    def _write(
+        self,
+        rows: DataFrame,
+        emptied: Collection[int],
+        bookmarks: dict,
+        is_arranged: bool = False,
+        **mode,
+    ) -> Draft:
+        name, bookmarks = uuid.uuid4().hex, self._lasting | bookmarks
         folder = self.draft_folder(name)
-        self.layout.write(rows, folder)
+        arranged = rows if is_arranged else self.layout.arrange(rows)
+        if constraints := bookmarks.get("constraints", self.bookmark("constraints")):
+            tally = Tally([Rule(*constraint) for constraint in constraints.items()])
+            self.layout.save(tally.watch(arranged), folder)
+            tally.require_no_failures()
+        else:
+            self.layout.save(arranged, folder)
         levels = list(self.layout.folder_columns())
         written = self._files.matches(folder, "/".join(f"{level}=*" for level in levels))
         empty = {self.layout.folder_of(partition) for partition in emptied} - set(written)
@@ -252,41 +277,3 @@ class Table:
         while step := step // 2:
             last += step * self._files.exists(self._pointer(last + step))
         return last
-
-
-class KeyedTable(Table):
-    """A table in buckets by key. A merge reads and replaces only the buckets of its own keys.
-
-    A key may own several rows. The number of buckets is fixed by the table's first write.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, buckets: Buckets, pointer: str | None = None
-    ) -> None:
-        super().__init__(spark, path, buckets, pointer)
-        self.key = list(buckets.key)
-        self.layout = Buckets(buckets.key, self.bookmark("buckets", buckets.count))
-
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows of the keys that occur in ``keys``."""
-        keys = keys.select(self.key)
-        return null_safe_join(self.read(self.layout.touched_by(keys)), keys, self.key, "left_semi")
-
-    def upsert(self, rows: DataFrame, **bookmarks) -> None:
-        """Let ``rows`` replace all stored rows with the same keys."""
-        publish([self.draft_upsert(rows, **bookmarks)])
-
-    def draft(self, rows: DataFrame, **bookmarks) -> Draft:
-        return super().draft(rows, buckets=self.layout.count, **bookmarks)
-
-    def draft_upsert(self, rows: DataFrame, keys: DataFrame | None = None, **bookmarks) -> Draft:
-        """``keys``, if given, are all keys that change: those of ``rows``, and those that go."""
-        if not self.exists:
-            return self.draft(rows, **bookmarks)
-        if keys is None:
-            with cached(rows):
-                return self.draft_upsert(rows, rows, **bookmarks)
-        keys = keys.select(self.key)
-        buckets = self.layout.touched_by(keys)
-        kept = null_safe_join(self.read(buckets), keys, self.key, "left_anti")
-        return self.draft_replacement(buckets, kept.unionByName(rows), **bookmarks)

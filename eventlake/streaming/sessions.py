@@ -45,7 +45,7 @@ def keep_sessions(
                 reach = changes.bookmark(_LONGEST, 0)
                 hours = {hour for row in late for hour in range(row.start, row.end + reach + 1)}
                 revisions = _revisions(outcomes.where("is_late").drop("is_late"), current, hours)
-                lengths += revisions.select(bounds).agg(F.max(F.col("end") - F.col("start"))).first()
+                lengths += revisions.select(bounds).selectExpr("max(end - start)").first()
                 rows = rows.unionByName(revisions)
             changes.append(
                 in_batch(rows, batch),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
@@ -9,6 +10,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from eventlake.functions.times import micros
 from eventlake.session import union_all
@@ -25,15 +27,15 @@ _MARGIN = timedelta(milliseconds=10)
 
 
 class Timers:
-    """The watermark that rings the timers of the stateful query ``name``, and its runs."""
+    """The watermark that rings the timers of the stateful query ``name``, and its runs.
+
+    Besides its events, each input has a folder of ticks: times that only move its clock on.
+    """
 
     def __init__(self, lake: Lake, name: str, pace: Pace) -> None:
-        self._pace, self._checkpoint = pace, lake.checkpoint(name)
-        self._ticks = lake.path(f"ticks/{name}")
-        self._files = Files(lake.spark, self._ticks)
-        self._files.make_folder(self._ticks)
-        ticks = lake.spark.readStream.text(self._ticks, pathGlobFilter="*.txt")
-        self._closing = ticks.select(F.timestamp_micros(ticks.value.cast("bigint")).alias("_tick"))
+        self._lake, self._name, self._pace = lake, name, pace
+        self._files = Files(lake.spark, lake.out_dir)
+        self._tick_folders: list[str] = []
 
     def driven_by(
         self,
@@ -46,18 +48,20 @@ class Timers:
 
         Spark drops rows whose watermarked time has passed. So each event sends its time through the
         watermark as a row of its own, and goes on without one. If a single batch holds all that is
-        to come, it moves time past the usual ``wait`` of its events at once.
+        to come, it moves time past the usual ``wait`` of all its events at once.
         """
-        if self._pace.input_is_complete and not self._pace.files_per_batch:
-            inputs, time = [union_all(inputs)], time + F.lit(wait + _MARGIN)
-        both = F.array(time, F.lit(None))
-        ticks = both if wanted is None else F.when(wanted, both).otherwise(F.array(time))
-
-        def watermarked(events: DataFrame) -> DataFrame:
-            ticking = events.where(time.isNotNull()).withColumn("_tick", F.explode(ticks))
-            return union_all([self._closing, ticking]).withWatermark("_tick", "0 seconds")
-
-        return union_all(map(watermarked, inputs)).where(F.col("_tick").isNull())
+        is_last_batch = self._pace.input_is_complete and not self._pace.files_per_batch
+        tick = time + F.lit(wait + _MARGIN) if is_last_batch else time
+        both = F.array(tick, F.lit(None))
+        ticks = both if wanted is None else F.when(wanted, both).otherwise(F.array(tick))
+        clocks = [
+            self._with_ticks(events.where(time.isNotNull()).withColumn("_tick", F.explode(ticks)))
+            for events in inputs
+        ]
+        if is_last_batch:
+            clocks = [union_all(clocks)]
+        watermarked = union_all(clock.withWatermark("_tick", "0 seconds") for clock in clocks)
+        return watermarked.where(F.col("_tick").isNull())
 
     def run(
         self,
@@ -70,13 +74,37 @@ class Timers:
 
         Time is moved on just as far as they have to wait, so the query can be resumed afterwards.
         """
-        run = partial(write_each_result, results, "append", table, write, self._checkpoint)
-        progress = run(self._pace, publish).lastProgress
-        watermark = progress and progress.eventTime.get("watermark")
-        reached = int(np.datetime64(watermark.rstrip("Z"), "us").astype(int)) if watermark else 0
-        waits_until = table.bookmark(WAITS_UNTIL)
-        if self._pace.input_is_complete and waits_until is not None:
-            tick = max(waits_until, 0) + micros(_MARGIN)
-            if reached < tick and not self._files.exists(file := f"{self._ticks}/{tick}.txt"):
-                self._files.create_text(file, str(tick))
-                run(self._pace)
+        checkpoint = self._lake.checkpoint(self._name)
+        run = partial(write_each_result, results, "append", table, write, checkpoint, self._pace)
+        batches = run(publish).recentProgress
+        if not self._pace.input_is_complete:
+            self._keep_clocks(batches)
+        elif (waits_until := table.bookmark(WAITS_UNTIL)) is not None:
+            end = max(waits_until, 0) + micros(_MARGIN)
+            if max(map(_watermark_of, batches), default=0) < end:
+                for folder in self._tick_folders:
+                    self._tick(folder, end)
+                run()
+
+    def _with_ticks(self, events: DataFrame) -> DataFrame:
+        folder = self._lake.path(f"ticks/{self._name}/{len(self._tick_folders)}")
+        self._files.make_folder(folder)
+        self._tick_folders.append(folder)
+        lines = self._lake.spark.readStream.text(folder, pathGlobFilter="*.txt")
+        ticks = lines.select(F.timestamp_micros(lines.value.cast("bigint")).alias("_tick"))
+        return union_all([ticks, events]).observe(folder, F.max(F.unix_micros("_tick")).alias("at"))
+
+    def _keep_clocks(self, batches: Sequence[StreamingQueryProgress]) -> None:
+        """A checkpoint has only the slowest clock, so each input's is left for the next run."""
+        for folder in self._tick_folders:
+            observed = [batch.observedMetrics.get(folder) for batch in batches]
+            if times := [row["at"] for row in observed if row and row["at"] is not None]:
+                self._tick(folder, max(times))
+
+    def _tick(self, folder: str, time: int) -> None:
+        self._files.create_text(f"{folder}/{uuid.uuid4().hex}.txt", str(time))
+
+
+def _watermark_of(batch: StreamingQueryProgress) -> int:
+    text = batch.eventTime.get("watermark")
+    return int(np.datetime64(text.removesuffix("Z"), "us").astype(int)) if text else 0

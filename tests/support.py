@@ -142,6 +142,26 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_in(folder: str) -> dict[Path, int]:
+    """The number of rows in every data file under a folder."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet")}
+
+
+def rows_written(folder: str, before: dict[Path, int]) -> int:
+    return sum(count for file, count in rows_in(folder).items() if file not in before)
+
+
+def published(folder: str, *columns: str, version: int = -1) -> list[tuple]:
+    """A published version's sorted rows, as a reader without this library gets them."""
+    listings = sorted(Path(folder, "_versions").glob("*.txt"))
+    parts = listings[version].read_text().split() if listings else []
+    tables = [pq.read_table(Path(folder, part), partitioning=None) for part in parts]
+    return sorted(
+        (tuple(row[name] for name in columns) for table in tables for row in table.to_pylist()),
+        key=str,
+    )
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")

@@ -52,6 +52,8 @@ STATEMENTS = {name: name for name in SAME_NAME} | {
     "ab_test": "variant_tests",
     "build_feature_table": "lead_features",
     "build_training_set": "training_set",
+    "enrich_leads": "enriched_leads",
+    "investigate_anomalies": "anomaly_findings",
     "team_row_extract": "territory_extracts",
     "team_column_extract": "masked_extracts",
 }

@@ -16,7 +16,7 @@ INCREMENTAL = {
     "upsert_current_leads": ("upserted_leads", "gold/current_leads", "merge_action"),
     "merge_gold_activities": ("merged_activities", "gold/activities", "in_increment"),
     "merge_lead_history": ("lead_history", "gold/lead_history", None),
-    "refresh_engagement_mart": ("daily_engagement", "marts/engagement_by_day", None),
+    "refresh_engagement_mart": ("daily_engagement", "marts/daily_engagement", None),
     "refresh_lead_mart": ("lead_counts", "marts/lead_counts", None),
 }
 
@@ -141,9 +141,7 @@ def test_a_failing_table_keeps_its_last_good_version_while_others_are_published(
     report = quality.check_expectations(spark, tables.path, out)
     assert rows_of(report.where("not passed")) == [("email_has_at", 2, 1, False)]
     lake = Lake(spark, tables.path, out)
-    assert [
-        lake.table(f"gold/checked_{name}").read().count() for name in ("leads", "activities")
-    ] == [1, 1]
+    assert [lake.output(f"gold/{n}").count() for n in ("current_leads", "activities")] == [1, 1]
 
 
 def test_the_scheduled_run_publishes_gold_before_the_marts(spark, sample, out):

@@ -1,14 +1,18 @@
 """Linking leads into persons. All names, addresses and numbers are made up."""
 
 import random
-from itertools import combinations
+from collections import Counter
 
-import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from eventlake.plans.gold import persons as gold_persons
 from eventlake.plans.gold.leads import build_gold_leads
-from eventlake.plans.identity import learning, resolution
+from eventlake.plans.gold.persons import resolve_gold_persons
+from eventlake.plans.identity import learning, match_model, resolution
+from eventlake.plans.identity.match_model import FIELDS, LEVELS
 from eventlake.sources.lake import Lake
-from tests.support import assert_matches, crashes, day, lead, rows_of
+from tests.support import assert_matches, crashes, day, expected, lead, rows_of
 
 
 def test_links_are_transitive_and_empty_keys_link_nothing(spark, tables):
@@ -114,47 +118,104 @@ def test_learned_matching_finds_planted_duplicates_despite_a_switchboard(spark,
     assert len(found & planted) >= 0.9 * len(planted)
     assert len(found & planted) >= 0.6 * len(found)
     assert result.count() < 5 * len(people)
-    weights = dict(
-        rows_of(
-            Lake(spark, tables.path, out).table("models/lead_matching").read(),
-            "field_name",
-            "agreement_weight",
-        )
-    )
-    assert weights["email"] > weights["full_name"] > weights["company"] > 0
-
-
-def test_a_common_contact_is_weak_evidence_and_copies_meet_every_partner(spark, tables):
-    strangers = [lead(n, day(0), full_name=f"name {n}", email=f"{n}@x.example") for n in range(200)]
-    inbox = [
-        lead(n, day(0), full_name=f"other {n}", email="info@x.example") for n in range(300, 312)
-    ]
-    copies = [lead(n, day(0), full_name="name 0", email="0@x.example") for n in (400, 401)]
-    tables.add("leads_raw", *strangers, *inbox, *copies, lead(402, day(0), email="0@x.example"))
+    model = rows_of(Lake(spark, tables.path, out).output(learning.MODEL))
+    weights = {(field, level): weight for field, level, weight, _ in model}
+    for field in ("full_name", "email", "phone"):
+        assert weights[field, "equal"] > weights[field, "different"]
+    assert weights["phone", "equal"] > weights["phone", "common"]
+
+
+def test_a_crowd_gives_one_pair_per_member_and_its_contact_is_weak_evidence(spark, tables):
+    crowd = [lead(n, day(0), full_name=f"{n}{n}", email="all@y.example") for n in range(1000, 4000)]
+    copies = [lead(n, day(0), full_name="ann", email="ann@x.example") for n in (1, 2, 3)]
+    misspelt = [lead(n, day(0), full_name="anne", email="anne@x.example") for n in (4, 5)]
+    tables.add("leads_raw", *crowd, *copies, *misspelt, lead(6, day(0), email="ann@x.example"))
     result = learning.learn_lead_matching(spark, tables.path)
     pairs = {(row.left_id, row.right_id): row for row in result.collect()}
-    assert set(pairs) == {*combinations(range(300, 312), 2), *combinations([0, 400, 401, 402], 2)}
-    assert all(row.email_agrees for row in pairs.values())
-    assert (
-        pairs[300, 301].match_weight < pairs[401, 402].match_weight < pairs[400, 401].match_weight
-    )
+    members = {(1000, n) for n in range(1001, 4000)}
+    assert set(pairs) == {(1, 2), (1, 3), (1, 4), (4, 5), (1, 6), *members}
+    levels = {pair: (row.full_name_level, row.email_level) for pair, row in pairs.items()}
+    assert [levels[pair] for pair in [(1, 2), (1, 4), (1, 6), (1000, 1001)]] == [
+        ("equal", "equal"),
+        ("typo", "typo"),
+        ("missing", "equal"),
+        ("different", "common"),
+    ]
+    accepted = {pair for pair, row in pairs.items() if row.match_probability >= 0.5}
+    assert accepted == {(1, 2), (1, 3), (1, 4), (4, 5)}
 
 
-def test_pattern_counts_equal_those_of_all_pairs(spark):
-    rng = random.Random(2)
-    profiles = sorted(
-        {tuple(rng.choice(["a", "b", "c", None]) for _ in range(4)) for _ in range(80)}, key=str
-    )
-    schema = "full_name string, email string, phone string, company string, n_leads bigint"
-    counts, copies, n_leads = learning.count_patterns(
-        spark.createDataFrame([(*p, 2) for p in profiles], schema)
+@given(st.dictionaries(st.tuples(*[st.sampled_from(LEVELS)] * 4), st.integers(1, 10**10)))
+@settings(deadline=None, max_examples=100)
+def test_the_fit_converges_on_any_counts_of_patterns(n_pairs):
+    model = match_model.fit(n_pairs)
+    for pattern in n_pairs:
+        odds = model.intercept + sum(model.weights[term] for term in zip(FIELDS, pattern))
+        assert (odds > 0) == match_model.is_vouched_for(pattern)
+
+
+def test_resolved_persons_join_the_misspelt_duplicates_of_the_sample(spark, larger_sample):
+    result = resolve_gold_persons(spark, larger_sample).collect()
+    by_contact = expected("persons_by_contact", larger_sample)
+    exact = {row["source_id"]: row["person_id"] for row in by_contact}
+    assert {row.source_id: row.exact_person_id for row in result} == exact
+    sizes = Counter(row.person_id for row in result)
+    assert all(row.n_leads == sizes[row.person_id] for row in result)
+
+    person = {row.exact_person_id: row.person_id for row in result}
+    duplicates = expected("misspelt_duplicates", larger_sample)
+    known = {pair for row in duplicates if len(pair := frozenset(map(exact.get, row.values()))) > 1}
+    assert len(known) >= 10
+    chained = {group: {group} for group in person}
+    for one, other in known:
+        chained |= dict.fromkeys(both := chained[one] | chained[other], both)
+    assert person == {group: min(chain) for group, chain in chained.items()}
+
+
+def test_learned_links_survive_a_failed_run_and_later_merges(spark, tables, out, crash):
+    def persons():
+        return rows_of(Lake(spark, tables.path, out).output("gold/lead_persons"))
+
+    tables.add(
+        "leads_raw",
+        lead(2, day(0), full_name="Zoë Lind", company="old"),
+        lead(2, day(1), email="zoe@x.example"),
+        lead(3, day(0), full_name="zoe lind", email="zoey@x.example", company="new"),
+        lead(4, day(0), full_name="zoe lind", email="namesake@x.example", company="new"),
     )
+    resolved = resolve_gold_persons(spark, tables.path, out)
+    assert rows_of(resolved) == [(2, 2, 2, 2), (3, 3, 2, 2), (4, 4, 4, 1)]
+    tables.add("leads_raw", lead(1, day(9), email="zoey@x.example"))
+    crash("gold/leads")
+    with crashes():
+        resolve_gold_persons(spark, tables.path, out)
+    assert persons() == [(2, 2), (3, 2), (4, 4)]
+    build_gold_leads(spark, tables.path, out)
+    assert persons() == [(1, 1), (2, 1), (3, 1), (4, 4)]
+
+
+def test_no_leads_resolve_to_no_persons(spark, tables):
+    assert resolve_gold_persons(spark, tables.path).count() == 0
+
+
+def test_one_changed_lead_of_a_large_company_meets_only_its_candidates(
+    spark, tables, out, monkeypatch
+):
+    def colleague(n: int, time, name: str) -> dict:
+        return lead(n, time, company="large", full_name=name, email=f"{name}@x.example")
+
+    names = [f"{n:05}{n:05}" for n in range(100_000)]
+    tables.add("leads_raw", *[colleague(n, day(0), name) for n, name in enumerate(names)])
+    build_gold_leads(spark, tables.path, out)
+    typo_links, resolved = gold_persons.typo_links, []
+
+    def recording(profiles):
+        resolved.extend(rows_of(profiles, "source_id"))
+        return typo_links(profiles)
 
-    wanted = np.zeros(16)
-    for index, one in enumerate(profiles):
-        for other in profiles[:index]:
-            wanted[
-                int("".join("01"[a is not None and a == b] for a, b in zip(one, other))[::-1], 2)
-            ] += 1
-    assert counts.tolist() == wanted.tolist()
-    assert (copies.sum(), n_leads) == (len(profiles), 2 * len(profiles))
+    monkeypatch.setattr(gold_persons, "typo_links", recording)
+    tables.add("leads_raw", colleague(70_000, day(9), names[5] + "x"))
+    persons = build_gold_leads(spark, tables.path, out)
+    assert resolved == [(5,), (70_000,)]
+    assert rows_of(persons.where("n_leads > 1"), "person_id", "n_leads") == [(5, 2)]
+    assert persons.count() == 99_999

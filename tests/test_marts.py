@@ -3,6 +3,8 @@
 from datetime import date, timedelta
 
 from eventlake.plans.marts import access, campaigns, features, freshness, leads, training_set
+from eventlake.plans.marts.anomalies import investigate_anomalies
+from eventlake.plans.marts.enrichment import enrich_leads
 from eventlake.sources.lake import Lake
 from tests.support import Tables, assert_matches, at, crashes, day, event, lead, rows_of
 
@@ -160,3 +162,41 @@ def test_simultaneous_events_of_a_busy_lead_share_their_counts(spark, tables, sl
     tables.add("activities_raw", event(1, day(1), "page_visit"), event(1, day(-9), None), *burst)
     counts = features.rolling_features(spark, tables.path).groupBy(*features.ROLLING_SPANS).count()
     assert rows_of(counts) == [(1, 1, 1, 1), (1, 1, 2, 1), (3001, 3001, 3002, 3000)]
+
+
+def test_gaps_are_filled_only_by_a_clear_majority_and_never_from_filled_values(spark, tables):
+    entry = {"field_name": "industry", "raw_value": "it", "canonical_value": "Software"}
+    tables.add("data_dictionary", entry)
+    tables.add(
+        "leads_raw",
+        lead(1, day(0), email="a@one.example", company=" Acme", industry="IT", employees=9),
+        lead(2, day(0), email="b@ONE.example", company="acme", industry="unlisted", employees=4),
+        lead(3, day(0), email="c@x@one.example", company=" ", employees=-1),
+        lead(4, day(0), email="d@two.example", company="solo"),
+        lead(5, day(0), email="e@two.example"),
+        lead(6, day(0), email="one.example"),
+    )
+    assert rows_of(enrich_leads(spark, tables.path)) == [
+        (1, "acme", "Software", 9, []),
+        (2, "acme", "Software", 4, ["industry"]),
+        (3, "acme", "Software", 4, ["company", "industry", "employees"]),
+        (4, "solo", None, None, []),
+        (5, None, None, None, []),
+        (6, None, None, None, []),
+    ]
+
+
+def test_an_anomaly_needs_more_than_twice_the_baseline_and_ties_go_to_null(spark, tables):
+    tables.add("leads_raw", lead(1, day(0), company="b"), lead(2, day(0), company="a"))
+    usual = [event(n, day(n), "form_fill", campaign_id=5) for n in range(7)]
+    doubled = [event(7, day(7), "form_fill"), event(8, day(7), "form_fill", 2, campaign_id=6)]
+    tables.add("activities_raw", *usual, *doubled, event(9, day(8), "page_visit"))
+    found = investigate_anomalies(spark, tables.path).where("dimension != 'territory'")
+    assert [row[1:] for row in rows_of(found.drop("baseline"))] == [
+        ("form_fill", "campaign", 2, False, None, 1.0),
+        ("form_fill", "company", 2, False, "a", 1.0),
+        ("form_fill", "campaign", 0, True, "5", -6 / 7),
+        ("form_fill", "company", 0, True, "b", -1.0),
+        ("page_visit", "campaign", 1, True, None, 1.0),
+        ("page_visit", "company", 1, True, "b", 1.0),
+    ]

@@ -1,15 +1,21 @@
 """The models: accuracy on the period after training, and no look past the cutoff."""
 
+from pathlib import Path
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from eventlake.plans.gold.activities import draft_activities
 from eventlake.plans.gold.events import bronze_events
-from eventlake.plans.models import scores, training
-from eventlake.plans.models.behaviour import behaviour
+from eventlake.plans.gold.leads import draft_current_leads
+from eventlake.plans.marts.feature_days import extend_feature_mart
+from eventlake.plans.models import daily_cycle, scores, training
+from eventlake.plans.models.behaviour import behaviour, model_inputs
 from eventlake.sources.lake import Lake
+from eventlake.sources.tables import publish
 from eventlake.streaming.runner import Pace
-from tests.support import assert_matches, day, lead, rows_of
+from tests.support import assert_matches, day, event, lead, published, rows_in, rows_of
 
 EVENT_TABLES = ["activities_raw", "email_events_raw"]
 
@@ -62,7 +68,7 @@ def test_streamed_scores_equal_those_of_the_saved_model_in_batch(spark, larger_s
 
     lake = Lake(spark, tables.path, out)
     in_batch = training.load(lake, "live_propensity").score(
-        behaviour(bronze_events(lake), scores.CUTOFF), scores.CUTOFF
+        behaviour(bronze_events(lake), scores.CUTOFF), model_inputs(scores.CUTOFF)
     )
     assert dict(rows_of(result, "lead_id", "score")) == pytest.approx(
         dict(rows_of(in_batch, "lead_id", "score")), abs=1e-6
@@ -72,3 +78,48 @@ def test_streamed_scores_equal_those_of_the_saved_model_in_batch(spark, larger_s
 def test_a_lead_is_scored_even_when_there_was_nothing_to_learn_from(spark, tables):
     tables.add("leads_raw", lead(1, day(80)))
     assert rows_of(scores.lead_propensity(spark, tables.path)) == [(1, False, 0.5)]
+
+
+def test_the_daily_cycle_trains_from_its_mart_and_a_repeat_adds_nothing(spark, larger_sample, out):
+    result = daily_cycle.train_from_feature_mart(spark, larger_sample, out).cache()
+    assert_matches(result.drop("score"), "daily_scoring_rows", larger_sample)
+    for today in ("2025-03-30", "2025-03-31", "2025-04-01"):
+        assert area_under_roc(result.where(f"run_date = '{today}'"), "converted") >= 0.70
+
+    current = published(f"{out}/{daily_cycle.CURRENT_SCORES}", "lead_id", "score")
+    assert sorted(current) == rows_of(result.where(f"run_date = '{today}'"), "lead_id", "score")
+    lake = Lake(spark, larger_sample, out)
+    assert len(lake.table("marts/lead_feature_days").version.touched) == 2
+    assert lake.output("models/daily_propensity/evaluations").count() == 3
+    assert len(list(Path(out, "models", "daily_propensity").glob("model-*"))) == 3
+
+    stored = rows_in(out)
+    daily_cycle.train_from_feature_mart(spark, larger_sample, out)
+    assert rows_in(out) == stored
+
+
+def test_the_feature_mart_knows_only_what_was_loaded_even_if_gold_is_ahead(spark, tables, out):
+    tables.add("leads_raw", lead(1, day(0)), lead(2, day(0), _ingested_at=day(70)))
+    tables.add(
+        "activities_raw",
+        event(1, day(1), "form_fill", _ingested_at=day(70.5)),
+        event(2, day(40), "page_visit"),
+        event(3, day(69), "crm_sync", _ingested_at=day(70.5)),
+        event(4, day(71), "form_fill", _ingested_at=day(90)),
+    )
+    lake = Lake(spark, tables.path, out)
+    publish(draft_activities(lake))
+    publish(draft_current_leads(lake))
+    for today in (70, 72):
+        mart = extend_feature_mart(lake, day(40).date(), day(today).date())
+
+    columns = ["lead_id", "days_since_last_engagement", "visits", "handovers", "converted"]
+    rows = rows_of(mart.read(), "feature_date", *columns)
+    on = {n: [row[1:] for row in rows if row[0] == day(n).date()] for n in (40, 41, 70, 71, 72)}
+    assert on == {
+        40: [(1, None, 0, 0, False)],
+        41: [(1, None, 1, 0, True)],
+        70: [(1, None, 1, 0, None)],
+        71: [(1, 70, 0, 1, None), (2, None, 0, 0, None)],
+        72: [(1, 71, 0, 1, None), (2, None, 0, 0, None)],
+    }

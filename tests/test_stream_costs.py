@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from time import monotonic, sleep
 
-import pyarrow.parquet as pq
 import pytest
 
 from eventlake.jobs import all_jobs
@@ -15,7 +14,18 @@ from eventlake.plans.shop import history, metrics, watermarked
 from eventlake.sources.lake import Lake
 from eventlake.sources.tables import Table
 from eventlake.streaming.runner import Pace
-from tests.support import Tables, assert_matches, at, callback, cart, event, order, rows_of, view
+from tests.support import (
+    Tables,
+    assert_matches,
+    at,
+    callback,
+    cart,
+    event,
+    order,
+    rows_in,
+    rows_of,
+    view,
+)
 
 JOBS = all_jobs()
 START = at("18:00:00")
@@ -33,10 +43,6 @@ def opened(n: int, time: datetime) -> dict:
     return event(n, time, "email_open", lead_id=n % 300)
 
 
-def rows_in(folder: str) -> dict[Path, int]:
-    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet")}
-
-
 @pytest.mark.parametrize(
     ("job", "table", "make"),
     [
@@ -60,7 +66,10 @@ def test_one_punctual_and_one_very_old_row_each_write_a_row_or_two(
         stored = rows_in(out)
         tables.add(table, make(number, START + timedelta(seconds=seconds)))
         JOBS[job](spark, tables.path, out)
-        assert sum(rows_in(out).values()) - sum(stored.values()) <= 2
+        # Publishing a version for outside readers is no part of a batch, and has its own tests.
+        versions = {listing.parent for listing in Path(out).rglob("_versions")}
+        new = {file: n for file, n in rows_in(out).items() if file not in stored}
+        assert 1 <= sum(n for file, n in new.items() if versions.isdisjoint(file.parents)) <= 2
 
 
 def test_a_very_old_order_replays_only_the_hours_of_the_crossings(spark, tables, out, monkeypatch):

@@ -60,7 +60,7 @@ def test_late_rows_pair_once_when_a_written_batch_is_repeated(spark, sample, tab
         JOBS["stream_cart_conversion"](spark, tables.path, out)
 
     # Without its commit record, the last batch looks as if it had died after writing its pairs.
-    commits = Path(out, "checkpoints", "cart_conversion", "commits")
+    commits = Path(out, "checkpoints", "shop", "cart_conversion", "commits")
     for name in ("1", ".1.crc"):
         (commits / name).unlink()
     result = JOBS["stream_cart_conversion"](spark, tables.path, out)

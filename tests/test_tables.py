@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake import session
+from eventlake.operators.expectations import ExpectationFailed
 from eventlake.sources.files import Files
-from eventlake.sources.layout import Buckets, by_day
+from eventlake.sources.keyed import Buckets, KeyedTable
+from eventlake.sources.layout import by_day
 from eventlake.sources.logs import Log
-from eventlake.sources.tables import KeyedTable, Table, publish
+from eventlake.sources.tables import Table, publish
 from tests.support import Crash, crashes, day, rows_of
 
 
@@ -82,6 +84,44 @@ def test_one_key_touches_one_bucket(spark, out):
     assert table.read().count() == 200
 
 
+def test_a_merge_shuffles_only_the_incoming_rows(spark, out, monkeypatch, capsys):
+    table = KeyedTable(spark, out, Buckets(("id",), 8))
+    table.upsert(spark.range(20_000).withColumn("value", F.lit(0)))
+    save = Buckets.save
+
+    def explaining(layout, rows, path):
+        rows.explain()
+        save(layout, rows, path)
+
+    monkeypatch.setattr(Buckets, "save", explaining)
+    increment = spark.range(0, 20_100, 100).withColumn("value", F.lit(1))
+    publish([table.draft_upsert(increment, increment)])
+    above_the_stored_rows, found, _ = capsys.readouterr().out.partition("Bucketed: true")
+    assert found and "Exchange" not in above_the_stored_rows
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 19_800), (1, 201)]
+    assert not spark.catalog.listTables(pattern="eventlake_*")
+
+
+def test_a_reader_opens_one_pointer_however_far_behind_it_is(spark, out, monkeypatch):
+    for number in range(6):
+        rows = spark.range(1, numPartitions=1).select(F.lit(day(number)).alias("time"))
+        Table(spark, out, by_day("time")).append(rows)
+    read_text, opened = Files.read_text, []
+    monkeypatch.setattr(Files, "read_text", lambda *args: opened.append(args) or read_text(*args))
+    table = Table(spark, out, by_day("time"))
+    assert [table.appended_since(number).count() for number in (0, 4, 5, 6)] == [6, 2, 1, 0]
+    assert len(opened) == 1
+
+
+def test_a_table_keeps_its_constraints_for_every_later_writer(spark, out):
+    Table(spark, out, constraints={"positive": "value > 0"}).append(frame(spark, ("a", 1)))
+    with pytest.raises(ExpectationFailed, match="2 of 3 rows fail: {'positive': 2}"):
+        Table(spark, out).append(frame(spark, ("b", 0), ("c", None), ("d", 1)))
+    Table(spark, out).append(frame(spark, ("e", 0)).repartition(2).where("value > 5").distinct())
+    assert rows_of(Table(spark, out).read()) == [("a", 1)]
+    assert Table(spark, out, constraints={}).append(frame(spark, ("b", 0))).read().count() == 2
+
+
 def test_a_reader_finishes_a_write_that_died_after_its_pointer(spark, out, monkeypatch):
     def dying(*_):
         raise Crash("simulated crash")
