@@ -62,13 +62,14 @@ def write_tokens(
     their texts, and a repeated row is written each time. A text longer than a block or a segment
     makes that one longer. No rows give an empty store, and other columns are not stored.
     """
-    spark = docs.sparkSession
-    shared, new_encoder = spark.sparkContext.broadcast(vocabulary), vocabulary.encoder_class()
+    spark, new_encoder, end_id = docs.sparkSession, vocabulary.encoder_class(), vocabulary.end_id
+    # Unlike a task's code, a broadcast takes no classes along, so it is plain text.
+    definition = spark.sparkContext.broadcast(vocabulary.definition)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives every core a task already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, written = new_encoder(shared.value), 0
+        encoder, written = new_encoder(Vocabulary(definition.value, end_id)), 0
         for segment in _segments(batches, segment_bytes):
             ids, offsets = encoder.encode(segment["text"])
             yield _blocks(segment, ids, offsets, written, block_tokens)
