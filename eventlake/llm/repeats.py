@@ -3,42 +3,67 @@
 One suffix array over a corpus fits no task, so the suffixes are dealt out first. Every window of
 bytes has a minimizer, the inner stretch with the smallest hash, and equal windows have the same
 one. Neighbouring windows that share it form a piece. Pieces whose minimizer occurs once hold no
-repeat, and identical pieces are counted rather than shuffled. The other pieces of a minimizer meet
-in one task, where the common prefixes of neighbouring suffixes show which windows repeat.
+repeat. The others of a minimizer meet in one task, where the common prefixes of neighbouring
+suffixes show which windows repeat. Of pieces with the same bytes, two are sorted for all. Hashes
+only choose the task: nothing is removed that the sort has not found.
 
-A minimizer with too many different pieces for one task is not cut short. Its pieces are dealt out
-again by longer minimizers, at last by whole windows.
+A minimizer with too many pieces for one task is a crowd, and is not cut short. Its pieces are
+spread by their bytes and a salt, and one of each kind in a task is dealt out again by a longer
+minimizer, at last by whole windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.arrays import KarpRabin, flat_bytes, ranges, run_offsets, whole_groups
+from eventlake.llm.arrays import (
+    KarpRabin,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    run_offsets,
+    whole_groups,
+)
 from eventlake.llm.corpus import ROW_KEY, keyed, restored, sieve
 from eventlake.llm.suffix_array import common_prefixes, suffix_array
-from eventlake.operators.joins import look_up, null_safe_join
+from eventlake.operators.joins import null_safe_join
 from eventlake.session import materialize
 
-# The lengths of the minimizers at each level, as shares of the window.
-MINIMIZER_SHARES = (0.4, 0.93, 1.0)
+# The lengths of the minimizers at each level, as shares of the window. The levels end with the
+# crowds, and each that takes whole windows thins the copies of one some two thousand times.
+MINIMIZER_SHARES = (0.4, 0.93, 1.0, 1.0, 1.0, 1.0)
+CROWD_SALTS = 64
+CROWD_LOT_BITS = 11
+MOST_BROADCAST_CROWDS = 1 << 20
 STRETCH_BYTES = 1 << 17
-SORT_BYTES = 1 << 17
+SORT_BYTES = 1 << 18
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
 # A string is some bytes of a document, from its ``origin`` on.
-STRING_KEY = [*ROW_KEY, "origin"]
-STRING = "doc_id bigint, text_hash bigint, origin bigint"
+ROW = "doc_id bigint, text_hash bigint"
+PIECE = f"{ROW}, origin bigint, data binary, minimizer bigint, echo bigint"
+FINDING = f"{ROW}, start bigint, end bigint, data binary"
+RUN = [*ROW_KEY, "start", "end"]
 REMOVAL = "kept binary, spans array<struct<start: bigint, end: bigint>>"
 
 
+class Pieces(NamedTuple):
+    """Places in a batch's bytes. Overlapping copies of a piece go on for ``echoes`` more bytes."""
+
+    minimizers: np.ndarray
+    strings: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    echoes: np.ndarray
+
+
 def remove_repeats(docs: DataFrame, window: int = 200, max_pieces: int = 2000) -> DataFrame:
     """``docs`` with the UTF-8 bytes that are ``kept``, and the removed ``spans`` between them.
 
@@ -80,53 +105,26 @@ def _repeated_runs(
     strings: DataFrame, window: int, lengths: Sequence[int], max_pieces: int
 ) -> DataFrame:
     """``ROW_KEY``, ``start`` and ``end`` of byte ranges that consist of repeated windows."""
-    minimizers = _minimizers(strings, window, lengths[0]).groupBy("minimizer").count()
+    counts = _minimizers(strings, window, lengths[0]).groupBy("minimizer").count()
+    shared = materialize(counts.where("count > 1"), "minimizers")
     # Pieces that the sieve lets through by chance are alone in their groups below.
-    every = _pieces(strings, window, lengths[0])
-    pieces = materialize(sieve(every, minimizers.where("count > 1"), ["minimizer"]), "pieces")
-
-    same_piece = ["minimizer", "digest"]
-    first_place = F.min(F.struct(*STRING_KEY, "start", "end")).alias("at")
-    variants = pieces.groupBy(same_piece).agg(F.count("*").alias("copies"), first_place)
-    variants = materialize(variants.select(*same_piece, "copies", "at.*"), "variants")
-    with_copies = variants.where("copies > 1").select(same_piece)
-    copied = look_up(pieces, with_copies, same_piece, "left_semi")
-
-    # Rivals are different pieces with one minimizer. Only they need their bytes, and sorting.
-    sizes = variants.groupBy("minimizer").count().where("count > 1")
-    is_crowded = (F.col("count") > max_pieces) & F.lit(len(lengths) > 1)
-    contested = sizes.select("minimizer", is_crowded.alias("crowded"))
-    rivals = look_up(variants, contested, "minimizer", "inner")
-    rivals = materialize(_with_bytes(materialize(rivals, "rivals"), strings), "rival-bytes")
-    runs = copied.select(*ROW_KEY, "start", "end")
-    runs = runs.unionByName(_sorted_runs(rivals.where("NOT crowded").drop("crowded"), window))
-    crowded = rivals.where("crowded").select(*STRING_KEY, "data")
-    if crowded.isEmpty():
-        return runs
-    crowded = materialize(crowded.hint("rebalance"), "crowded")
-    return runs.unionByName(_repeated_runs(crowded, window, lengths[1:], max_pieces))
-
-
-def _with_bytes(pieces: DataFrame, strings: DataFrame) -> DataFrame:
-    """The ``pieces`` as strings of their own. The strings that they lie in are shuffled once."""
-    # Unlike the nullable key itself, its hash lets one shuffle serve the window and the join.
-    key = {"string": F.xxhash64(*STRING_KEY)}
-    listed = F.collect_list(F.struct("minimizer", "crowded", "start", "end")).alias("pieces")
-    wanted = pieces.withColumns(key).groupBy("string", "text_hash").agg(listed)
-    same_string = Window.partitionBy("string", "text_hash").orderBy("origin")
-    sources = sieve(strings, pieces, STRING_KEY).withColumns(key)
-    sources = sources.withColumn("copy", F.row_number().over(same_string)).where("copy = 1")
-    rows = sources.join(wanted.hint("merge"), ["string", "text_hash"])
-    rows = rows.select("*", F.inline("pieces"))
-    first, size = F.col("start") - F.col("origin") + 1, F.col("end") - F.col("start")
-    data = F.substring("data", first.cast("int"), size.cast("int")).alias("data")
-    return rows.select("minimizer", "crowded", *ROW_KEY, F.col("start").alias("origin"), data)
-
-
-def _cut_pieces(
-    data: np.ndarray, offsets: np.ndarray, window: int, length: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """The pieces' minimizers, strings, and starts and ends in ``data``, a stretch at a time."""
+    pieces = sieve(_pieces(strings, window, lengths[0]), shared, ["minimizer"])
+
+    crowds = shared.where(F.col("count") > max_pieces)
+    n_crowds = crowds.count() if len(lengths) > 1 else 0
+    if not n_crowds:
+        return _findings(pieces.withColumn("crowded", F.lit(False)), window).select(RUN)
+    if n_crowds <= MOST_BROADCAST_CROWDS:
+        crowds = F.broadcast(crowds)
+    marked = pieces.join(crowds, "minimizer", "left").withColumn("crowded", F.isnotnull("count"))
+    found = materialize(_findings(marked.drop("count"), window), "findings")
+    again = found.dropna(subset="data").select(*ROW_KEY, F.col("start").alias("origin"), "data")
+    runs = found.where("data IS NULL").select(RUN)
+    return runs.unionByName(_repeated_runs(again, window, lengths[1:], max_pieces))
+
+
+def cut_pieces(data: np.ndarray, offsets: np.ndarray, window: int, length: int) -> Iterator[Pieces]:
+    """The pieces of the strings in ``data``, a stretch at a time."""
     # Windows from the second of these to the next first would run into another string.
     edges = np.union1d(offsets, offsets - window + 1)
     for base in range(0, len(data) - window + 1, STRETCH_BYTES):
@@ -139,7 +137,28 @@ def _cut_pieces(
         starts, ends = base + cuts[:-1], base + cuts[1:] + window - 1
         strings = np.searchsorted(offsets, starts, "right") - 1
         fits = ends <= offsets[strings + 1]
-        yield minimizers[fits], strings[fits], starts[fits], ends[fits]
+        if fits.any():
+            yield _folded(data, minimizers[fits], strings[fits], starts[fits], ends[fits])
+
+
+def _folded(
+    data: np.ndarray,
+    minimizers: np.ndarray,
+    strings: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+) -> Pieces:
+    """A periodic run gives one piece over and over. Only the first stays, with the rest as echo."""
+    steps = np.diff(starts)
+    is_echo = (np.diff(minimizers) == 0) & (np.diff(strings) == 0) & (np.diff(ends) == steps)
+    stretch = data[starts[0] : ends[-1]]
+    for step in np.unique(steps[is_echo]):
+        mismatches = offsets_of(stretch[step:] != stretch[:-step])
+        at = np.flatnonzero(is_echo & (steps == step))
+        is_echo[at] = mismatches[ends[at] - starts[0]] == mismatches[starts[at] - starts[0]]
+    first, last = np.append(True, ~is_echo), np.append(~is_echo, True)
+    echoes = ends[last] - ends[first]
+    return Pieces(minimizers[first], strings[first], starts[first], ends[first], echoes)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -153,8 +172,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _minimizers(strings: DataFrame, window: int, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for minimizers, *_ in _cut_pieces(*flat_bytes(batch["data"]), window, length):
-                yield pa.record_batch({"minimizer": minimizers})
+            for pieces in cut_pieces(*flat_bytes(batch["data"]), window, length):
+                copies = 1 + (pieces.echoes > 0)
+                yield pa.record_batch({"minimizer": np.repeat(pieces.minimizers, copies)})
 
     return strings.select("data").mapInArrow(find, "minimizer bigint")
 
@@ -163,55 +183,80 @@ def _pieces(strings: DataFrame, window: int, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch["data"])
-            view = memoryview(data)
-            for minimizers, owners, starts, ends in _cut_pieces(data, offsets, window, length):
-                digests = [
-                    xxhash.xxh3_64_intdigest(view[start:end])
-                    for start, end in zip(starts.tolist(), ends.tolist())
-                ]
-                rows = _placed(batch, offsets, owners, starts, ends)
-                rows = rows.append_column("minimizer", pa.array(minimizers))
-                digests = np.array(digests, np.uint64).view(np.int64)
-                yield rows.append_column("digest", pa.array(digests))
-
-    schema = f"{STRING}, start bigint, end bigint, minimizer bigint, digest bigint"
-    return strings.mapInArrow(find, schema)
-
-
-def _sorted_runs(pieces: DataFrame, window: int) -> DataFrame:
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "minimizer", SORT_BYTES):
-            data, offsets = flat_bytes(batch["data"])
-            repeated = _repeated_windows(data, offsets, window)
-            if len(repeated):
-                owners = np.searchsorted(offsets, repeated, "right") - 1
-                runs = run_offsets(repeated - np.arange(len(repeated)) + owners)
-                starts, ends = repeated[runs[:-1]], repeated[runs[1:] - 1] + window
-                yield _placed(batch, offsets, owners[runs[:-1]], starts, ends)
+            raw, shifts = data.tobytes(), batch["origin"].to_numpy() - offsets[:-1]
+            for pieces in cut_pieces(data, offsets, window, length):
+                places = zip(pieces.starts.tolist(), pieces.ends.tolist())
+                yield _rows(
+                    batch,
+                    pieces.strings,
+                    origin=pieces.starts + shifts[pieces.strings],
+                    data=pa.array([raw[start:end] for start, end in places], pa.binary()),
+                    minimizer=pieces.minimizers,
+                    echo=pieces.echoes,
+                )
+
+    return strings.mapInArrow(find, PIECE)
 
-    grouped = pieces.repartition("minimizer").sortWithinPartitions("minimizer")
-    return grouped.mapInArrow(find, f"{STRING}, start bigint, end bigint").drop("origin")
 
+def _findings(pieces: DataFrame, window: int) -> DataFrame:
+    """The repeated ranges, without ``data``, and with it the pieces to be dealt out again."""
 
-def _repeated_windows(data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
-    """The starts of the windows inside a piece that a neighbour in suffix order equals."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "lot", SORT_BYTES):
+            yield from examine_pieces(batch, window)
+
+    salted = F.xxhash64("data", F.pmod(F.xxhash64(*ROW_KEY, "origin"), CROWD_SALTS))
+    dealt = pieces.withColumn("lot", F.when(F.col("crowded"), salted).otherwise(F.col("minimizer")))
+    ordered = dealt.repartition("lot").sortWithinPartitions("crowded", "lot")
+    # The pieces of a crowd meet again at the next level, so here they may be parted anywhere.
+    part = F.shiftright(F.monotonically_increasing_id(), CROWD_LOT_BITS)
+    bounded = ordered.withColumn("lot", F.when(F.col("crowded"), part).otherwise(F.col("lot")))
+    return bounded.mapInArrow(find, FINDING)
+
+
+def examine_pieces(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    """Sort up to two pieces of each kind, and give what repeats in them to all with their bytes."""
+    encoded = batch["data"].dictionary_encode()
+    kinds = encoded.indices.to_numpy()
+    origins, echoes = batch["origin"].to_numpy(), batch["echo"].to_numpy()
+    firsts = np.unique(kinds, return_index=True)[1]
+    is_crowded = batch["crowded"].to_numpy(zero_copy_only=False)[firsts]
+    lots = np.unique(batch["minimizer"].to_numpy()[firsts], return_inverse=True)[1]
+    has_rival = (np.bincount(lots)[lots] > 1) & ~is_crowded
+    has_copy = np.bincount(kinds, 1 + (echoes > 0)) > 1
+
+    sent = np.concatenate([np.flatnonzero(has_rival | has_copy), np.flatnonzero(has_copy)])
+    if len(sent):
+        owners, starts, ends = _repeated_ranges(*flat_bytes(encoded.dictionary.take(sent)), window)
+        of_firsts = owners[owners < len(sent) - has_copy.sum()]
+        n_ranges = np.bincount(sent[of_firsts], minlength=len(firsts))
+        which = ranges(offsets_of(n_ranges)[kinds], n_ranges[kinds])
+        rows = np.repeat(np.arange(len(kinds)), n_ranges[kinds])
+        start, end = origins[rows] + starts[which], origins[rows] + ends[which] + echoes[rows]
+        yield _rows(batch, rows, start=start, end=end, data=pa.nulls(len(rows), pa.binary()))
+    if len(rows := firsts[is_crowded]):
+        end = pa.nulls(len(rows), pa.int64())
+        yield _rows(batch, rows, start=origins[rows], end=end, data=batch["data"].take(rows))
+
+
+def _repeated_ranges(
+    data: np.ndarray, offsets: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces, and the ranges in them whose windows a neighbour in suffix order equals."""
     is_window = np.zeros(len(data), bool)
     is_window[ranges(offsets[:-1], np.diff(offsets) - window + 1)] = True
     order = suffix_array(data, window)
     order = order[is_window[order]]
     is_equal = common_prefixes(data, order, window) == window
-    return np.union1d(order[:-1][is_equal], order[1:][is_equal])
-
-
-def _placed(
-    batch: pa.RecordBatch,
-    offsets: np.ndarray,
-    owners: np.ndarray,
-    starts: np.ndarray,
-    ends: np.ndarray,
-) -> pa.RecordBatch:
-    """Ranges of a batch's bytes as their string's key and their place in the document."""
-    rows = batch.select(STRING_KEY).take(owners)
-    shift = rows["origin"].to_numpy() - offsets[owners]
-    rows = rows.append_column("start", pa.array(starts + shift))
-    return rows.append_column("end", pa.array(ends + shift))
+    repeated = np.union1d(order[:-1][is_equal], order[1:][is_equal])
+    if not len(repeated):
+        return repeated, repeated, repeated
+    owners = np.searchsorted(offsets, repeated, "right") - 1
+    runs = run_offsets(repeated - np.arange(len(repeated)) + owners)
+    within = repeated - offsets[owners]
+    return owners[runs[:-1]], within[runs[:-1]], within[runs[1:] - 1] + window
+
+
+def _rows(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
+    """The ``ROW_KEY`` of some of a batch's rows, with other ``columns``."""
+    return pa.record_batch({**{name: batch[name].take(rows) for name in ROW_KEY}, **columns})

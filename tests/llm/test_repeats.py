@@ -7,12 +7,15 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from eventlake.llm import repeats
+from eventlake.llm.arrays import flat_bytes
 from eventlake.llm.queries import repeated_substrings
-from eventlake.llm.repeats import remove_repeats
+from eventlake.llm.repeats import cut_pieces, examine_pieces, remove_repeats
 from eventlake.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.support import (
     assert_carries_clashing_columns,
@@ -101,3 +104,34 @@ def test_nulls_repeated_rows_clashing_names_and_no_rows(spark):
     assert removal(docs) == plain_removal([text for _, text in rows], 200)
     assert_carries_clashing_columns(remove_repeats(docs), "kept", "spans")
     assert removal(documents(spark, [])) == []
+
+
+@pytest.mark.parametrize("unit", ["=", "-+", "na na hey "])
+def test_a_long_periodic_run_gives_a_few_pieces(unit):
+    data, offsets = flat_bytes(pa.array([unit * (1_000_000 // len(unit))]))
+    assert sum(len(pieces.starts) for pieces in cut_pieces(data, offsets, 200, 80)) < 30
+
+
+def test_runs_with_flaws_and_crowds_of_copies_equal_counting_every_window(spark):
+    footer = prose(12, 3)
+    texts = ["ab" * 90 + "c" + "ab" * 14 + "d" + "abc" * 9, "q" * 29 + "r" + "q" * 29, "xyz" * 11]
+    texts += [footer] * 300 + [f"{prose(4, n)} {footer} {prose(4, -n)}" for n in range(4, 200)]
+    assert removal(documents(spark, texts), window=30, max_pieces=100) == plain_removal(texts, 30)
+
+
+def test_copies_are_told_by_their_bytes_and_removed_only_by_the_sort(monkeypatch):
+    def removed() -> list[int]:
+        return [doc for found in examine_pieces(batch, 4) for doc in found["doc_id"].to_pylist()]
+
+    def no_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
+        sorted_bytes.append(data.tobytes())
+        return np.empty(0, np.int64)
+
+    alike = dict.fromkeys(["text_hash", "origin", "minimizer", "echo"], 0) | {"crowded": False}
+    pieces, sorted_bytes = [b"abcd", b"abcd", b"abce", b"abcd"], []
+    batch = pa.RecordBatch.from_pylist(
+        [{"doc_id": n, "data": data, **alike} for n, data in enumerate(pieces)]
+    )
+    assert removed() == [0, 1, 3]
+    monkeypatch.setattr(repeats, "suffix_array", no_suffixes)
+    assert (removed(), sorted_bytes) == ([], [b"abcdabceabcd"])
