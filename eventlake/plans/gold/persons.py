@@ -30,6 +30,7 @@ from eventlake.sources.bronze import next_increment
 from eventlake.sources.lake import Lake
 from eventlake.sources.tables import Draft, publish
 
+PERSONS = "gold/leads"
 PERSON_FIELDS = ("full_name", "email", "phone", "company", "country")
 PROFILE_FIELDS = ("company", "full_name", "email")
 
@@ -38,12 +39,14 @@ class PersonTables:
     """The tables that are published together with the persons."""
 
     def __init__(self, lake: Lake) -> None:
-        self.people = lake.keyed_table("gold/leads", "person_id")
+        self.people = lake.keyed_table(PERSONS, "person_id")
         self.lead_map = lake.keyed_table("gold/lead_persons", "source_id")
         self.records = lake.keyed_table("state/lead_records", "source_id")
         self.index = lake.keyed_table("state/lead_places", "place")
         self.learned_links = lake.table("gold/learned_links")
         self.exact_map = lake.table("gold/exact_persons")
+        # The ids of all persons that a merge may have made, changed or ended.
+        self.journal = lake.table(f"journals/{PERSONS}")
 
 
 def resolve_gold_persons(
@@ -119,6 +122,8 @@ def draft_persons(lake: Lake, until: str | None = None) -> list[Draft]:
         partial(tables.records.draft_upsert, changed, changed),
         partial(tables.index.draft_addition, _places(changed)),
     ]
+    if tables.people.exists:
+        writes.append(partial(tables.journal.draft_addition, names))
     return concurrently(lake.spark, writes)
 
 

@@ -9,9 +9,9 @@ from eventlake.operators.ranking import top_as_list
 from eventlake.plans.gold.campaigns import bronze_campaigns
 from eventlake.plans.gold.events import bronze_events, is_engagement, is_type, of_leads, once_each
 from eventlake.plans.gold.records import current
+from eventlake.plans.marts.summaries import RECENT_EVENTS, merged_events
 from eventlake.sources.lake import Lake
 
-RECENT_EVENTS = 20
 TOP_FORMS = 3
 
 
@@ -34,29 +34,31 @@ def campaign_context(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def person_records(
     people: DataFrame,
-    lead_map: DataFrame,
-    events: DataFrame,
-    engagement: DataFrame,
-    campaigns: DataFrame,
+    owners: DataFrame,
+    lead_events: DataFrame,
+    lead_sends: DataFrame,
+    programs: DataFrame,
 ) -> DataFrame:
-    """Each person's attributes, leads, recent events, and the sends and programs clicked."""
-    owners = lead_map.withColumnRenamed("source_id", "lead_id")
+    """Each person's attributes, leads, recent events, and the sends and programs clicked.
+
+    All of it comes from the summaries of the person's leads.
+    """
     leads = owners.groupBy("person_id").agg(
         F.sort_array(F.collect_list("lead_id")).alias("lead_ids")
     )
-    programs = campaigns.select("campaign_id", "program_id")
-    sends = engagement.join(owners, "lead_id").join(programs, "campaign_id", "left")
-    is_clicked = F.col("n_clicks") > 0
+    sends = lead_sends.join(owners, "lead_id").join(programs, "campaign_id", "left")
+    clicked = F.collect_set(F.when(F.col("n_clicked") > 0, F.col("program_id")))
     responses = sends.groupBy("person_id").agg(
-        F.count("*").alias("n_sends"),
-        F.count_if(is_clicked).alias("n_clicked"),
-        F.sort_array(
-            F.collect_set(F.when(is_clicked, F.col("program_id")))
-        ).alias("clicked_programs"),
+        *[F.sum(name).alias(name) for name in ("n_sends", "n_clicked")],
+        F.sort_array(clicked).alias("clicked_programs"),
+    )
+    shown = F.transform("recent", lambda event: event.dropFields("source_id", "origin"))
+    history = merged_events(lead_events.join(owners, "lead_id"), "person_id").select(
+        "person_id", "n_events", "last_engagement_at", shown.alias("recent_events")
     )
     context = people.join(leads, "person_id").join(responses, "person_id", "left")
-    context = _with_history(context, events.join(owners, "lead_id"), "person_id")
-    context = context.fillna(0, ["n_sends", "n_clicked"])
+    context = context.join(history, "person_id", "left")
+    context = context.fillna(0, ["n_sends", "n_clicked", "n_events"])
     return _for_lookup(context, "person_id", "recent_events", "clicked_programs")
 
 
@@ -73,6 +75,11 @@ def campaign_records(campaigns: DataFrame, all_events: DataFrame) -> DataFrame:
         F.max("event_timestamp").alias("last_sent_at"),
     )
     forms = events("activity", "form_fill", "detail").groupBy("campaign_id", "detail").count()
+    return with_responses(campaigns, reach, forms)
+
+
+def with_responses(campaigns: DataFrame, reach: DataFrame, forms: DataFrame) -> DataFrame:
+    """The campaigns' records, from their sends and from the ``count`` of each of their forms."""
     fills = forms.groupBy("campaign_id").agg(F.sum("count").alias("n_form_fills"))
     most_used_first = [F.desc("count"), F.asc("detail")]
     top_forms = top_as_list(

@@ -86,19 +86,23 @@ def funnel_on(events: DataFrame, dates: Sequence[str] = REPORT_DATES) -> DataFra
         reached = F.max(F.when(F.col("event_timestamp") < instant(day), F.col("own_stage")))
         return F.struct(F.lit(date.fromisoformat(day)).alias("as_of"), reached.alias("stage"))
 
-    key = ["as_of", "stage"]
     counts = (
         of_leads(events)
         .withColumn("own_stage", stage())
         .groupBy("lead_id")
         .agg(F.array(*map(standing, dates)).alias("standings"))
         .select(F.inline("standings"))
-        .groupBy(key)
+        .groupBy("as_of", "stage")
         .agg(F.count("*").alias("n_leads"))
     )
-    stages = range(max(STAGES.values()) + 1)
+    return funnel_lines(counts, dates)
+
+
+def funnel_lines(counts: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """A line for every date and stage, with its number of leads in ``counts`` and their share."""
+    key, stages = ["as_of", "stage"], range(max(STAGES.values()) + 1)
     lines = [(date.fromisoformat(day), number) for day in dates for number in stages]
-    lines = literal_rows(events.sparkSession, key, lines)
+    lines = literal_rows(counts.sparkSession, key, lines)
     funnel = lines.join(counts, key, "left").fillna({"n_leads": 0})
     share = F.try_divide("n_leads", F.sum("n_leads").over(Window.partitionBy("as_of")))
     return funnel.withColumn("share", share)

@@ -18,8 +18,8 @@ from eventlake.plans.gold.journeys import draft_journeys
 from eventlake.plans.gold.leads import draft_current_leads
 from eventlake.plans.gold.persons import draft_persons
 from eventlake.plans.ingest.webhooks import load_callbacks
-from eventlake.plans.marts import campaigns, context, leads
-from eventlake.plans.marts.features import with_engagement
+from eventlake.plans.marts import campaigns, serving
+from eventlake.plans.marts.following import Summaries
 from eventlake.plans.marts.freshness import REFRESH_LOG, report_log
 from eventlake.plans.steps import GOLD, MART, Retries, Step, checked_step, run_steps
 from eventlake.session import concurrently, union_all
@@ -37,13 +37,22 @@ SERVED_MARTS = (
     "person_context",
     "campaign_context",
 )
+CONTEXT_CORE = (
+    "person_id",
+    "lead_ids",
+    "n_events",
+    "last_engagement_at",
+    "n_sends",
+    "n_clicked",
+    "clicked_programs",
+)
 
 
 @dataclass(frozen=True)
 class Mart:
-    """``build`` takes the tables that the mart ``reads``. Its rows are unique in ``key``."""
+    """``draft`` needs the tables that the mart ``reads``. Its rows are unique in ``key``."""
 
-    build: Callable[..., DataFrame]
+    draft: Callable[[], Sequence[Draft]]
     reads: Sequence[str]
     key: Sequence[str]
 
@@ -99,15 +108,7 @@ def serve_from_gold(
     """
     lake = Lake(spark, data_dir, out_dir)
     run_steps(lake, [*gold_phases(lake), *mart_phases(lake, SERVED_MARTS, as_of)], strict=True)
-    return lake.output("marts/person_context").select(
-        "person_id",
-        "lead_ids",
-        "n_events",
-        "last_engagement_at",
-        "n_sends",
-        "n_clicked",
-        "clicked_programs",
-    )
+    return lake.output("marts/person_context").select(*CONTEXT_CORE)
 
 
 def stream_topics_to_marts(
@@ -164,51 +165,53 @@ def gold_phases(lake: Lake, until: str | None = None) -> list[list[Step]]:
 def mart_phases(lake: Lake, names: Sequence[str], as_of: str | None = None) -> list[list[Step]]:
     """The steps that refresh the named marts from Gold. Features are taken ``as_of`` or now.
 
-    The marts that count sends take only Gold's changes, and the campaign reports follow from those.
-    The others are rebuilt.
+    Every mart takes only Gold's changes, by itself or through the summaries that the marts share.
+    The campaign reports follow from the counts per variant.
     """
-    features = partial(_person_features, as_of=as_of or datetime.now(timezone.utc).isoformat())
-    persons, variants = ["leads", "lead_persons"], ["variant_engagement", "campaigns"]
-    counting = {
-        "daily_engagement": campaigns.engagement_mart(lake),
-        "variant_engagement": campaigns.variant_mart(lake),
-    }
-    rebuilt = {
-        "campaign_performance": Mart(
-            campaigns.performance, variants, ["hierarchy_level", *campaigns.LEVELS]
+    summaries, moment = Summaries(lake), as_of or datetime.now(timezone.utc).isoformat()
+    daily, by_variant = campaigns.engagement_mart(lake), campaigns.variant_mart(lake)
+    events, sends, persons = ["activities"], ["email_engagement"], ["leads", "activities"]
+
+    def served(draft: Callable[..., list[Draft]], reads: Sequence[str], *key: str) -> Mart:
+        return Mart(partial(draft, summaries), reads, key)
+
+    def report(name: str, build: Callable[..., DataFrame], *key: str) -> Mart:
+        def draft() -> list[Draft]:
+            rows = build(lake.output(by_variant.name), lake.output("gold/campaigns"))
+            return [lake.table(f"marts/{name}").draft(rows)]
+
+        return Mart(draft, ["variant_engagement", "campaigns"], key)
+
+    features = partial(serving.draft_person_features, as_of=moment)
+    from_gold = {
+        "daily_engagement": Mart(daily.draft_sync, sends, daily.key),
+        "variant_engagement": Mart(by_variant.draft_sync, sends, by_variant.key),
+        "lead_funnel": served(serving.draft_lead_funnel, events, "as_of", "stage"),
+        "person_funnel": served(serving.draft_person_funnel, persons, "stage"),
+        "lead_features": served(features, persons, "person_id"),
+        "person_context": served(
+            serving.draft_person_context, [*persons, *sends, "campaigns"], "person_id"
         ),
-        "ab_test": Mart(campaigns.variant_tests, variants, campaigns.VARIANT),
-        "lead_funnel": Mart(leads.funnel_on, ["activities"], ["as_of", "stage"]),
-        "person_funnel": Mart(_person_funnel, [*persons, "lead_journey"], ["stage"]),
-        "lead_features": Mart(features, [*persons, "activities"], ["person_id"]),
-        "person_context": Mart(
-            context.person_records,
-            [*persons, "activities", "email_engagement", "campaigns"],
-            ["person_id"],
+        "campaign_context": served(
+            serving.draft_campaign_context, [*events, *sends, "campaigns"], "campaign_id"
         ),
-        "campaign_context": Mart(
-            context.campaign_records, ["campaigns", "activities"], ["campaign_id"]
+    }
+    reports = {
+        "campaign_performance": report(
+            "campaign_performance", campaigns.performance, "hierarchy_level", *campaigns.LEVELS
         ),
+        "ab_test": report("ab_test", campaigns.variant_tests, *campaigns.VARIANT),
     }
 
-    def draft(name: str) -> list[Draft]:
-        mart = rebuilt[name]
-        tables = [f"{'marts' if table in counting else 'gold'}/{table}" for table in mart.reads]
-        return [lake.table(f"marts/{name}").draft(mart.build(*map(lake.output, tables)))]
-
     # Sends without a program, campaign or variant form groups of their own.
     step = partial(checked_step, lake, MART, nullable=campaigns.LEVELS)
     return [
         [
-            step(name, mart.draft_sync, mart.key, reads=["email_engagement"])
-            for name, mart in counting.items()
-            if name in names
-        ],
-        [
-            step(name, partial(draft, name), mart.key, reads=mart.reads)
-            for name, mart in rebuilt.items()
+            step(name, mart.draft, mart.key, reads=mart.reads)
+            for name, mart in phase.items()
             if name in names
-        ],
+        ]
+        for phase in (from_gold, reports)
     ]
 
 
@@ -227,28 +230,6 @@ def _event_steps(lake: Lake, counted: bool = True, **increment) -> list[Step]:
     ]
 
 
-def _person_features(
-    people: DataFrame, lead_map: DataFrame, events: DataFrame, as_of: str
-) -> DataFrame:
-    own = events.join(lead_map.withColumnRenamed("source_id", "lead_id"), "lead_id")
-    attributes = people.select("person_id", "n_leads", "company", "country")
-    return with_engagement(attributes, own, "person_id", as_of)
-
-
-def _person_funnel(people: DataFrame, lead_map: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Persons, their leads and their events by the highest stage that any of the leads reached."""
-    last_steps = journeys.where("is_current").select(
-        F.col("lead_id").alias("source_id"), "seq", "stage"
-    )
-    reached = lead_map.join(last_steps, "source_id").groupBy("person_id")
-    reached = reached.agg(F.max("stage").alias("stage"), F.sum("seq").alias("n_events"))
-    persons = people.join(reached, "person_id", "left").fillna(0, ["stage", "n_events"])
-    return persons.groupBy("stage").agg(
-        F.count("*").alias("n_persons"),
-        *[F.sum(name).alias(name) for name in ("n_leads", "n_events")],
-    )
-
-
 def _draft_campaign_days(lake: Lake) -> list[Draft]:
     """Sends, responses and form fills per campaign, for the days that changed in Gold."""
     mart = lake.table("marts/campaign_days", by_day("event_date"))

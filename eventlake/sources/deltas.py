@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,35 @@ from eventlake.sources.tables import Table
 SIGN = "_sign"
 
 
+class Changes:
+    """What happened to some ``sources`` since the table ``follower`` was written from them.
+
+    Its place is kept in ``bookmarks``, which are published with its rows, so no change counts
+    twice. It no longer ``follows`` once a source was overwritten or its ``definition`` changed.
+    """
+
+    def __init__(
+        self, lake: Lake, follower: Table, sources: Sequence[str], definition: str = ""
+    ) -> None:
+        self._lake, self._seen = lake, follower.bookmark("followed", {})
+        self._tables = {name: lake.table(name) for name in sources}
+        versions = {name: table.version.number for name, table in self._tables.items()}
+        self.bookmarks = {"followed": versions, "definition": definition}
+        self.follows = follower.bookmark("definition") == definition and all(
+            self._seen.get(name, -1) >= table.version.first for name, table in self._tables.items()
+        )
+        self.is_idle = self.follows and self._seen == versions
+
+    def of(self, source: str, journal: Table | None = None) -> DataFrame:
+        """Its signed changes, or its ``journal``'s new entries. All rows, unless it is followed."""
+        table, seen = self._tables[source], self._seen.get(source)
+        if not self.follows:
+            return table.read().withColumn(SIGN, F.lit(1))
+        if table.version.appends or seen == table.version.number:
+            return table.appended_since(seen).withColumn(SIGN, F.lit(1))
+        return (journal or deltas_of(self._lake, source)).appended_since(seen)
+
+
 def deltas_of(lake: Lake, name: str) -> Table:
     """Its writes have the version numbers of the table ``name``. An overwrite leaves none."""
     return lake.table(f"deltas/{name}")

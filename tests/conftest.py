@@ -64,6 +64,19 @@ def sliced(monkeypatch):
     monkeypatch.setattr(timelines, "SLICES_PER_PARTITION", 16)
 
 
+@pytest.fixture
+def scanned(monkeypatch) -> list[str]:
+    """The folders of output tables that are read from now on."""
+    scan, folders = Table.scan, []
+
+    def recording(table: Table, some, schema=None):
+        folders.extend(some)
+        return scan(table, some, schema)
+
+    monkeypatch.setattr(Table, "scan", recording)
+    return folders
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """Arm a single failure just before or just after the next commit of a table."""

@@ -69,10 +69,14 @@ class Tables:
         os.utime(draft, (1_750_000_000 + number, 1_750_000_000 + number))
         draft.rename(file)
 
-    def add_share(self, source: str, names, share: int, of: int) -> None:
+    def add_share(self, source: str, names, share: int, of: int, **constants) -> None:
         """Add every ``of``-th row of some tables. Later shares are therefore full of late rows."""
         for name in names:
             rows = pq.read_table(f"{source}/{name}.parquet")
+            for column, value in constants.items():
+                place = rows.schema.get_field_index(column)
+                values = pa.array([value] * rows.num_rows, rows.schema[place].type)
+                rows = rows.set_column(place, column, values)
             self.add_arrow(name, rows.take(list(range(share, rows.num_rows, of))))
 
     def add_all(self, source: str, *names: str) -> None:

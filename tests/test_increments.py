@@ -11,7 +11,6 @@ from eventlake.plans.ingest.webhooks import load_callbacks
 from eventlake.plans.marts import campaigns, leads, schedule
 from eventlake.sources import key_filter
 from eventlake.sources.lake import Lake
-from eventlake.sources.tables import Table
 from eventlake.streaming.runner import CATCH_UP
 from tests.support import (
     assert_matches,
@@ -26,19 +25,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def scanned(monkeypatch) -> list[str]:
-    """The folders of output tables that are read from now on."""
-    scan, folders = Table.scan, []
-
-    def recording(table: Table, some, schema=None):
-        folders.extend(some)
-        return scan(table, some, schema)
-
-    monkeypatch.setattr(Table, "scan", recording)
-    return folders
-
-
 def test_one_open_changes_one_send_one_day_and_one_mart_row(spark, tables, out):
     sends = [
         event(n, day(n // 20), "email_sent", lead_id=n % 20, campaign_id=n % 3) for n in range(300)
