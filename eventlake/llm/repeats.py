@@ -245,10 +245,11 @@ def _repeated_ranges(
     """Pieces, and the ranges in them whose windows a neighbour in suffix order equals."""
     is_window = np.zeros(len(data), bool)
     is_window[ranges(offsets[:-1], np.diff(offsets) - window + 1)] = True
-    order = suffix_array(data, window)
-    order = order[is_window[order]]
+    order = suffix_array(data, window, is_window)
     is_equal = common_prefixes(data, order, window) == window
-    repeated = np.union1d(order[:-1][is_equal], order[1:][is_equal])
+    is_repeated = np.zeros(len(data), bool)
+    is_repeated[order[:-1][is_equal]] = is_repeated[order[1:][is_equal]] = True
+    repeated = np.flatnonzero(is_repeated)
     if not len(repeated):
         return repeated, repeated, repeated
     owners = np.searchsorted(offsets, repeated, "right") - 1

@@ -5,13 +5,11 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from eventlake.llm.arrays import offsets_of, run_offsets
+from eventlake.llm.arrays import offsets_of, ranges, run_offsets
 
-WORD_BYTES = 8
 
-
-def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
-    """The starts of all suffixes of ``data``, sorted by at least their first ``depth`` bytes.
+def suffix_array(data: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """The starts of all suffixes, or the ``wanted`` ones, sorted by their first ``depth`` bytes.
 
     Only suffixes that are smaller than their successors are compared. They go to the end of their
     first byte's bucket. Scanning the buckets upwards then meets each other suffix's successor
@@ -21,20 +19,22 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     if not len(data):
         return np.empty(0, np.int64)
     is_smaller = _is_smaller_than_successor(data)
-    smaller = np.flatnonzero(is_smaller)
-    prefixes = sliding_window_view(np.pad(data, (0, depth)), depth)[smaller].view(f"S{depth}")
+    wanted = np.ones(len(data), bool) if wanted is None else wanted
+    needed = _with_inducers(wanted, is_smaller)
+    smaller, is_induced = np.flatnonzero(needed & is_smaller), needed & ~is_smaller
+    prefixes = sliding_window_view(np.pad(data, (0, depth)), depth)[smaller].view(f"V{depth}")
     smaller = smaller[np.argsort(prefixes.ravel(), kind="stable")]
 
-    bounds = offsets_of(np.bincount(data, minlength=256))
+    bounds = offsets_of(np.bincount(data[needed], minlength=256))
     n_smaller = np.bincount(data[smaller], minlength=256)
-    order = np.empty(len(data), np.int64)
+    order = np.empty(bounds[-1], np.int64)
     order[np.arange(len(smaller)) + (bounds[1:] - np.cumsum(n_smaller))[data[smaller]]] = smaller
 
     free = bounds[:-1].copy()
 
     def induce(successors: np.ndarray) -> None:
         suffixes = successors[successors > 0] - 1
-        suffixes = suffixes[~is_smaller[suffixes]]
+        suffixes = suffixes[is_induced[suffixes]]
         suffixes = suffixes[np.argsort(data[suffixes], kind="stable")]
         buckets = data[suffixes]
         counts = np.bincount(buckets, minlength=256)
@@ -49,22 +49,24 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
             start, scanned = scanned, free[byte]
             induce(order[start:scanned])
         induce(order[scanned : bounds[byte + 1]])
-    return order
+    return order[wanted[order]]
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to ``depth``, each suffix in ``order`` shares with the next one."""
-    padded = np.pad(data, (0, depth + WORD_BYTES))
-    words = np.ascontiguousarray(sliding_window_view(padded, WORD_BYTES)).view("<u8").ravel()
-    one, other = order[:-1], order[1:]
-    lengths, alike = np.full(len(one), depth), np.arange(len(one))
-    for offset in range(0, depth, WORD_BYTES):
-        difference = words[one[alike] + offset] ^ words[other[alike] + offset]
-        differs = difference != 0
-        bytes_differ = difference[differs].view(np.uint8).reshape(-1, WORD_BYTES) != 0
-        lengths[alike[differs]] = offset + bytes_differ.argmax(axis=1)
-        alike = alike[~differs]
-    return np.minimum(lengths, np.minimum(len(data) - np.maximum(one, other), depth))
+    prefixes = sliding_window_view(np.pad(data, (0, depth + 1)), depth + 1)[order]
+    differs = prefixes[:-1] != prefixes[1:]
+    differs[:, depth] = True
+    return np.minimum(differs.argmax(axis=1), len(data) - np.maximum(order[:-1], order[1:]))
+
+
+def _with_inducers(wanted: np.ndarray, is_smaller: np.ndarray) -> np.ndarray:
+    """A suffix is induced through its successors, up to the first that is sorted directly."""
+    after = np.flatnonzero(wanted[:-1] & ~wanted[1:] & ~is_smaller[:-1]) + 1
+    stops = np.append(np.flatnonzero(is_smaller | wanted), len(wanted) - 1)
+    needed = wanted.copy()
+    needed[ranges(after, stops[np.searchsorted(stops, after)] + 1 - after)] = True
+    return needed
 
 
 def _is_smaller_than_successor(data: np.ndarray) -> np.ndarray:

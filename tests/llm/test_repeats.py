@@ -58,6 +58,14 @@ def test_suffixes_are_in_order_and_their_common_prefixes_exact(data, depth):
     assert common_prefixes(array, order, depth).tolist() == expected
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2, 97, 255]), st.booleans()), min_size=1))
+def test_some_suffixes_come_in_the_order_of_all(marked):
+    data, wanted = bytes(byte for byte, _ in marked), np.array([mark for _, mark in marked])
+    order = suffix_array(np.frombuffer(data, np.uint8), len(data), wanted)
+    assert order.tolist() == sorted(np.flatnonzero(wanted), key=lambda start: data[start:])
+
+
 def test_the_sample_equals_counting_every_window(spark, sample, sample_docs):
     report = {row.doc_id: tuple(row)[1:] for row in repeated_substrings(spark, sample).collect()}
     for doc, (kept, spans) in zip(
@@ -123,7 +131,7 @@ def test_copies_are_told_by_their_bytes_and_removed_only_by_the_sort(monkeypatch
     def removed() -> list[int]:
         return [doc for found in examine_pieces(batch, 4) for doc in found["doc_id"].to_pylist()]
 
-    def no_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
+    def no_suffixes(data: np.ndarray, *_) -> np.ndarray:
         sorted_bytes.append(data.tobytes())
         return np.empty(0, np.int64)
 
