@@ -13,6 +13,9 @@ from eventlake.session import configure
 from eventlake.sources.tables import Table
 from tests.support import DEMO_KEY, RETIRED_DEMO_KEY, Crash, Tables
 
+# The tests run thousands of small plans once each, on which the optimising compiler never pays off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,6 +30,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config(CURRENT_KEY_SETTING, DEMO_KEY)
         .config(RETIRED_KEY_SETTING, RETIRED_DEMO_KEY)
         .getOrCreate()
