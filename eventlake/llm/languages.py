@@ -25,9 +25,6 @@ GAP = ord(" ")
 CODE_POINT_BITS = np.uint64(21)
 SLICE_BYTES = 1 << 20
 
-# The profiles travel to every task, so a label column with more values than this is refused.
-MAX_LANGUAGES = 1000
-
 
 @dataclass(frozen=True)
 class Profiles:
@@ -39,11 +36,13 @@ class Profiles:
     size: int
 
 
-def learn_profiles(docs: DataFrame, size: int = 2000) -> Profiles:
+def learn_profiles(docs: DataFrame, size: int = 2000, max_languages: int = 1000) -> Profiles:
     """The ``size`` most frequent n-grams of each ``lang``, counted over all of its texts.
 
     Rows without text or language teach nothing, and repeated rows count again. N-grams of equal
     frequency are ranked by length, then by code point.
+
+    The profiles travel to every task, so more than ``max_languages`` labels raise ``ValueError``.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     counts = labelled.mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
@@ -53,9 +52,9 @@ def learn_profiles(docs: DataFrame, size: int = 2000) -> Profiles:
     shares = totals.withColumn("share", F.pmod(F.xxhash64("gram"), shuffle_partitions(docs)))
     leaders = top_per_group(shares, ["lang", "share"], by_frequency, size)
     profiles = top_as_list(leaders, ["lang"], by_frequency, size, F.col("gram"), "grams")
-    found = dict(profiles.limit(MAX_LANGUAGES + 1).collect())
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it the right column?")
+    found = dict(profiles.limit(max_languages + 1).collect())
+    if len(found) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; is it the right column?")
 
     languages = sorted(found)
     grams = np.unique(np.array([gram for top in found.values() for gram in top], np.uint64))

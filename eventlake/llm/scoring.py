@@ -34,12 +34,13 @@ from eventlake.session import materialize
 
 END = ""
 SMOOTHING = 0.1
-WORD_CLASSES = 128
-ENDING_CLASSES = 128
 ENDING_CHARS = 2
 SLICE_BYTES = 4 << 20
 TRAINING_SLICE = 1 << 19
 
+# A token's class is stored in one byte.
+MAX_CLASSES = 256
+
 # A token is frequent if it is short and at least one in so many, which bounds their number.
 MAX_FREQUENT_TOKENS = 1 << 21
 MAX_FREQUENT_BYTES = 32
@@ -79,6 +80,8 @@ def score_texts(
     dimensions: int = 16,
     seed: int = 0,
     max_frequent_tokens: int = MAX_FREQUENT_TOKENS,
+    word_classes: int = 128,
+    ending_classes: int = 128,
 ) -> DataFrame:
     """Learn from all ``docs`` that are not ``held_out``, and score every one of them.
 
@@ -91,7 +94,13 @@ def score_texts(
     Texts of any length are scored whole, no rows give none, and other columns are ignored. Equally
     frequent tokens get their classes in code point order. The model is the same however the rows
     are ordered or partitioned.
+
+    The end and the commonest words make ``word_classes`` classes of their own, and all other words
+    share ``ending_classes``. Each is at least 1, and together they are at most 256. They set how
+    much the neural model can tell apart; every word keeps its own count whatever they are.
     """
+    if min(word_classes, ending_classes) < 1 or word_classes + ending_classes > MAX_CLASSES:
+        raise ValueError(f"Words and endings need a class each, and at most {MAX_CLASSES} in all")
     texts = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
@@ -99,7 +108,7 @@ def score_texts(
     )
     counts = texts.where("NOT held_out").select("text").mapInArrow(_count, "token string, n bigint")
     counts = materialize(counts.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
-    lexicon = _lexicon(counts)
+    lexicon = _lexicon(counts, word_classes, ending_classes)
     n_tokens, n_distinct = int(lexicon.tokens.sum()), int(lexicon.distinct.sum())
 
     is_frequent = F.col("n") >= n_tokens / max_frequent_tokens
@@ -149,16 +158,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"token": tokens.dictionary, "n": np.bincount(tokens.indices)})
 
 
-def _lexicon(counts: DataFrame) -> Lexicon:
+def _lexicon(counts: DataFrame, word_classes: int, ending_classes: int) -> Lexicon:
     # The end comes first, as its class also stands for the start of a text.
     is_short = F.octet_length("token") <= MAX_FREQUENT_BYTES
     ranked = counts.where(is_short).orderBy(F.col("token") != END, F.desc("n"), "token")
-    words = {END: 0} | dict(ranked.limit(WORD_CLASSES).collect())
+    words = {END: 0} | dict(ranked.limit(word_classes).collect())
 
     others = counts.where(~F.col("token").isin(list(words)))
     sizes = [F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*")]
     by_ending = others.groupBy(F.right("token", F.lit(ENDING_CHARS)).alias("ending")).agg(*sizes)
-    endings = by_ending.orderBy(F.desc("n"), "ending").limit(ENDING_CLASSES - 1).collect()
+    endings = by_ending.orderBy(F.desc("n"), "ending").limit(ending_classes - 1).collect()
     named = np.array([row[1:] for row in endings], np.int64).reshape(-1, 2)
     rest = np.array(others.agg(*sizes).first()) - named.sum(axis=0)
     tokens, distinct = np.vstack([[(n, min(n, 1)) for n in words.values()], named, rest]).T

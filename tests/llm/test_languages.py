@@ -78,3 +78,10 @@ def test_nulls_ties_repeats_clashing_names_and_no_rows(spark):
     nothing = learn_profiles(documents(spark, []))
     assert set(by_id(identify_languages(docs, nothing), "lang_pred").values()) == {"und"}
     assert identify_languages(documents(spark, []), profiles).collect() == []
+
+
+def test_more_languages_than_allowed_are_refused_rather_than_dropped(spark):
+    docs = documents(spark, [(1, "one", "a"), (2, "two", "b"), (3, "three", "c")])
+    assert learn_profiles(docs, max_languages=3).languages == ["a", "b", "c"]
+    with pytest.raises(ValueError, match="more than 2 values"):
+        learn_profiles(docs, max_languages=2)

@@ -112,3 +112,12 @@ def test_scores_are_the_same_for_any_partitioning(spark, sample, monkeypatch):
         for n in (1, 16)
     )
     assert one == pytest.approx(other, rel=1e-6)
+
+
+def test_the_number_of_classes_changes_no_count(spark):
+    texts = {1: "a b c a", 2: "b d e", 3: "a z"}
+    docs, held_out = documents(spark, list(texts.items())), F.col("doc_id") == 3
+    rows = score_texts(docs, held_out, word_classes=1, ending_classes=1).collect()
+    assert_base_scores(rows, texts, lambda doc_id: doc_id == 3)
+    with pytest.raises(ValueError, match="at most 256"):
+        score_texts(docs, held_out, word_classes=200)
