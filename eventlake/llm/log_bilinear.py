@@ -8,6 +8,8 @@ estimation (Mnih and Teh, 2012), which needs no normalising sum; scoring does co
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import imul
 
 import numpy as np
 
@@ -16,7 +18,7 @@ NOISE_SAMPLES = 8
 ROWS_PER_NOISE = 32
 MINIBATCH = 1024
 LEARNING_RATE = 0.1
-SCORING_BATCH = 512
+SCORING_BATCH = 128
 
 
 def histories(classes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
@@ -42,19 +44,22 @@ class LogBilinear:
         positions[:] = np.eye(dimensions)
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability, normalised over all classes."""
+        """The natural logarithm of each target's probability, normalised over all classes.
+
+        A score is a sum with one term per position, so its exponential is a product. One matrix
+        product gives all terms, and a token's normalising sum needs no exponential of its own.
+        """
         inputs, positions, outputs, biases = self._weights()
-        turned = inputs @ positions
-        biases = (biases + np.log(self.prior)).astype(np.float32)[:, None]
-        found = np.empty(len(targets))
+        terms = inputs.astype(np.float64) @ positions @ outputs.T
+        terms[0] += biases + np.log(self.prior)
+        terms -= terms.max(axis=2, keepdims=True)
+        factors, totals = np.exp(terms), np.empty(len(targets))
         for start in range(0, len(targets), SCORING_BATCH):
             rows = slice(start, start + SCORING_BATCH)
-            scores = outputs @ self._predicted(turned, contexts[rows]).T
-            scores += biases
-            scores -= scores.max(axis=0)
-            chosen = scores[targets[rows], np.arange(scores.shape[1])]
-            found[rows] = chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
-        return found
+            first, *others = self._rows_of(factors, contexts[rows])
+            totals[rows] = np.vecdot(first, reduce(imul, others)) if others else first.sum(axis=1)
+        scores = sum(table[column, targets] for table, column in zip(terms, contexts.T))
+        return scores - np.log(totals)
 
     def train(self, contexts: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> None:
         """One pass over the examples in random order. Some repeat to fill the last minibatch."""
@@ -79,7 +84,7 @@ class LogBilinear:
         Scores are relative to the prior, which is also the noise distribution, so the two cancel.
         """
         inputs, positions, outputs, biases = self._weights()
-        predicted = self._predicted(inputs @ positions, contexts)
+        predicted = sum(self._rows_of(inputs @ positions, contexts))
         grouped = predicted.reshape(len(noise), ROWS_PER_NOISE, -1)
         wanted, unwanted = outputs.take(targets, axis=0), outputs.take(noise, axis=0)
         margins = biases - np.float32(np.log(NOISE_SAMPLES))
@@ -106,8 +111,9 @@ class LogBilinear:
         return totals.reshape(-1, self.dimensions)
 
     @staticmethod
-    def _predicted(turned: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        return sum(table.take(column, axis=0) for table, column in zip(turned, contexts.T))
+    def _rows_of(tables: np.ndarray, contexts: np.ndarray) -> list[np.ndarray]:
+        """For each position, the rows of its table that the contexts name there."""
+        return [table.take(column, axis=0) for table, column in zip(tables, contexts.T)]
 
     def _shapes(self) -> list[tuple[int, ...]]:
         embeddings = (len(self.prior), self.dimensions)
