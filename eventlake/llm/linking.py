@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.arrays import ranges, run_offsets, whole_groups
 from eventlake.operators.components import MAX_EDGES_IN_MEMORY, connected_components
-from eventlake.operators.joins import look_up
+from eventlake.operators.joins import look_up, never_broadcast
 from eventlake.session import materialize
 
 # Made for a batch of rows, it says which pairs of row numbers are linked. In one call, all pairs of
@@ -42,7 +42,9 @@ def connect_groups(
         F.min("node").alias("anchor"),
         _n_blocks(block_weight).alias("blocks"),
     )
-    shared = look_up(members, groups.where("size > 1").drop("size"), "group", "inner")
+    # A node may be in dozens of groups, and Spark sizes both sides as if it were in one.
+    groups = never_broadcast(groups.where("size > 1").drop("size"))
+    shared = look_up(members, groups, "group", "inner")
     shared = materialize(shared.withColumn("block", _block_among("blocks")), "group-members")
 
     large = shared.where("blocks > 1")

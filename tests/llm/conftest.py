@@ -3,7 +3,26 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from eventlake.llm import linking
+
 
 @pytest.fixture(scope="session")
 def sample_docs(sample) -> list[dict]:
     return pq.read_table(f"{sample}/documents.parquet").to_pylist()
+
+
+@pytest.fixture
+def band_plans(monkeypatch, capsys) -> list[str]:
+    """The plans that join the bands of signatures with their buckets, from now on."""
+    materialize, plans = linking.materialize, []
+
+    def explaining(rows, purpose):
+        capsys.readouterr()
+        rows.explain()
+        plan = capsys.readouterr().out
+        if purpose == "group-members" and "Generate" in plan:
+            plans.append(plan)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(linking, "materialize", explaining)
+    return plans

@@ -90,6 +90,13 @@ def test_the_scrap_of_a_near_copy_goes_and_a_short_text_under_a_notice_stays(spa
     assert {row.doc_id: row.text for row in kept.collect()} == {0: texts[0], 2: texts[2], 3: "two"}
 
 
+def test_near_copies_go_without_broadcasting_the_bands(spark, folder, band_plans):
+    texts = [prose(150, 0), prose(150, 1), prose(150, 0) + " again"]
+    kept = corpus_pipeline.keep_one_per_class(spark, documents(spark, texts), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+    assert band_plans and not any("Broadcast" in plan for plan in band_plans)
+
+
 def test_without_any_labelled_language_all_texts_with_a_letter_stay(spark, folder):
     kept = corpus_pipeline.keep_known_languages(spark, documents(spark, ["a", "1", None]), folder)
     assert [row.text for row in kept.collect()] == ["a"]
