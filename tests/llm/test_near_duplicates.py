@@ -53,6 +53,13 @@ def test_the_sample_equals_all_pairs(spark, sample, sample_docs):
     assert_equals_all_pairs(near_duplicate_classes(spark, sample), texts, 4)
 
 
+def test_the_bands_are_not_broadcast_however_small_they_look(spark, tmp_path, band_plans):
+    texts = [prose(150, 0), prose(150, 1), prose(150, 0) + " again"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_equals_all_pairs(near_duplicate_classes(spark, str(tmp_path)), dict(enumerate(texts)), 4)
+    assert band_plans and not any("Broadcast" in plan for plan in band_plans)
+
+
 @pytest.mark.parametrize("block_size", [4, 256])
 def test_crowds_and_chains_around_the_threshold_equal_all_pairs(spark, block_size):
     base, chain = made_up_words(120, 1), [made_up_words(120, 2)]
