@@ -57,13 +57,15 @@ class PerPerson:
     """One row per person, restated when the person is resolved again or a lead of it has news.
 
     ``build`` takes persons, their ``(lead_id, person_id)``, and those leads' rows of each summary
-    that the table ``follows``. With another ``definition`` all persons are built anew.
+    that the table ``follows``, which may lack the columns that it leaves ``unused``. With another
+    ``definition`` all persons are built anew.
     """
 
     name: str
     follows: Sequence[Summary]
     build: Callable[..., DataFrame]
     definition: str = ""
+    unused: Sequence[str] = ()
 
     def draft(self, lake: Lake) -> list[Draft]:
         table, gold = lake.keyed_table(self.name, "person_id"), PersonTables(lake)
@@ -81,7 +83,8 @@ class PerPerson:
         persons = materialize(union_all(changed).select("person_id").distinct(), "persons")
         members = materialize(owners.join(persons, "person_id", "semi"), "members")
         reads = [partial(stored.read_keys, persons) for stored in (table, gold.people)]
-        reads += [partial(lake.keyed_table(name, "lead_id").read_keys, members) for name in names]
+        by_lead = [lake.keyed_table(name, "lead_id") for name in names]
+        reads += [partial(stored.read_keys, members, self.unused) for stored in by_lead]
         before, people, *summaries = concurrently(lake.spark, reads)
         after = self.build(people, members, *summaries)
         return _restate(lake, self.name, "person_id", before, after, changes)

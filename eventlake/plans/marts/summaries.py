@@ -118,7 +118,9 @@ RECIPIENTS = Summary(
 STAGE_MOVES = Summary(
     "summaries/stage_moves", LEAD_EVENTS, _move_parts, summed(["day", "stage"], "n_leads")
 )
-PERSON_STAGES = PerPerson("summaries/person_stages", [LEAD_EVENTS], _person_stages)
+PERSON_STAGES = PerPerson(
+    "summaries/person_stages", [LEAD_EVENTS], _person_stages, unused=["recent"]
+)
 # Persons, their leads and their events by the highest stage that any of the leads reached.
 PERSON_FUNNEL = Summary(
     "marts/person_funnel",

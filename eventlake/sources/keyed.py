@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -58,10 +58,10 @@ class KeyedTable(Table):
         self.layout = Buckets(buckets.key, self.bookmark("buckets", buckets.count))
         self._lasting["buckets"] = self.layout.count
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows of the keys that occur in ``keys``."""
+    def read_keys(self, keys: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+        """The rows of the keys that occur in ``keys``, in all columns but those of ``without``."""
         with self._joined_with(keys, "left_semi") as (rows, _):
-            return materialize(rows.hint("rebalance"), "keys")
+            return materialize(rows.drop(*without).hint("rebalance"), "keys")
 
     def upsert(self, rows: DataFrame, **bookmarks) -> None:
         """Let ``rows`` replace all stored rows with the same keys."""
@@ -77,7 +77,7 @@ class KeyedTable(Table):
         with self._joined_with(keys, "left_anti") as (kept, buckets):
             # No keys are left to match. Unlike a union, the join gives one sorted file per bucket.
             whole = F.struct(*map(quoted, kept.columns))
-            new = rows.select(*self.key, whole.alias("_new")).hint("merge")
+            new = self._dealt_to_buckets(rows.select(*self.key, whole.alias("_new")))
             both = kept.select(*self.key, whole.alias("_kept")).join(new, self.key, "full")
             merged = both.select(F.coalesce("_new", "_kept").alias("_row")).select("_row.*")
             return self._write(merged, buckets, bookmarks, is_arranged=True)
@@ -93,9 +93,13 @@ class KeyedTable(Table):
             if any(is_null for _, is_null in touched):
                 yield null_safe_join(stored, keys, self.key, how), buckets
             else:
-                joined = stored.join(keys.distinct().hint("merge"), self.key, how)
+                joined = stored.join(self._dealt_to_buckets(keys.distinct()), self.key, how)
                 yield joined.to(stored.schema), buckets
 
+    def _dealt_to_buckets(self, rows: DataFrame) -> DataFrame:
+        """If ``rows`` lay by key in more partitions, Spark would move the stored rows to those."""
+        return rows.repartition(self.layout.count, *self.key).hint("merge")
+
     @contextmanager
     def _bucketed(self, buckets: Collection[int]) -> Iterator[DataFrame]:
         """Some buckets, as a table whose layout the optimizer knows while the block lasts."""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from eventlake import session
 from eventlake.operators.expectations import ExpectationFailed
+from eventlake.session import with_settings
+from eventlake.sources import keyed
 from eventlake.sources.files import Files
 from eventlake.sources.keyed import Buckets, KeyedTable
 from eventlake.sources.layout import by_day
@@ -102,6 +104,31 @@ def test_a_merge_shuffles_only_the_incoming_rows(spark, out, monkeypatch, capsys
     assert not spark.catalog.listTables(pattern="eventlake_*")
 
 
+def test_stored_rows_stay_in_place_with_more_partitions_than_buckets(
+    spark, out, monkeypatch, capsys
+):
+    table = KeyedTable(spark, out, Buckets(("id",), 8))
+    table.upsert(spark.range(20_000).withColumn("value", F.lit(0).cast("long")))
+    increment = spark.range(402).selectExpr("id % 201 * 100 AS id")
+    increment = increment.groupBy("id").agg(F.count("*").alias("value"))
+    save, materialize = Buckets.save, keyed.materialize
+    monkeypatch.setattr(Buckets, "save", lambda *args: args[1].explain() or save(*args))
+    monkeypatch.setattr(keyed, "materialize", lambda *args: args[0].explain() or materialize(*args))
+
+    with with_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        found = table.read_keys(increment)
+        plans = [capsys.readouterr().out]
+        publish([table.draft_upsert(increment, increment)])
+        plans.append(capsys.readouterr().out)
+    for plan in plans:
+        above_the_stored_rows, is_bucketed, _ = plan.partition("Bucketed: true")
+        assert is_bucketed and "Exchange hashpartitioning" not in above_the_stored_rows
+    assert rows_of(found) == [(key, 0) for key in range(0, 20_000, 100)]
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 19_800), (2, 201)]
+    assert len(table.read().inputFiles()) == 8
+    assert rows_of(table.read_keys(increment.where("id = 100"), without=["value"])) == [(100,)]
+
+
 def test_a_reader_opens_one_pointer_however_far_behind_it_is(spark, out, monkeypatch):
     for number in range(6):
         rows = spark.range(1, numPartitions=1).select(F.lit(day(number)).alias("time"))
