@@ -55,14 +55,16 @@ def connect_groups(
     if large.isEmpty():
         return roots
 
-    large = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    large = large.join(never_broadcast(roots), "node", "left")
+    large = large.withColumn("root", F.coalesce("root", "node"))
     sizes = large.groupBy("group", "root").count()
     largest = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    strays = materialize(look_up(large, largest, "group").where("root != main"), "strays")
+    strays = look_up(large, never_broadcast(largest), "group").where("root != main")
+    strays = materialize(strays, "strays")
     if strays.isEmpty():
         return roots
 
-    turns = strays.groupBy("group").agg(_n_blocks(block_weight).alias("turns"))
+    turns = never_broadcast(strays.groupBy("group").agg(_n_blocks(block_weight).alias("turns")))
     asking = look_up(strays, turns, "group").withColumn("turn", _block_among("turns"))
     asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     answering = look_up(large, turns, "group", "inner")

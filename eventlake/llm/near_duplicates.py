@@ -4,6 +4,7 @@ After Satuluri and Parthasarathy, 2012. Documents that agree on a band of their
 candidates. Their signatures are compared a batch at a time, and a pair is pruned as soon as the
 posterior probability that it reaches the threshold falls below ``miss_probability``. The survivors
 form families. Only the texts of those are shuffled, once, to verify survivors on their real words.
+Nothing but a sieve of fixed size is broadcast, so no table of documents passes through the driver.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from eventlake.llm.arrays import (
 )
 from eventlake.llm.corpus import keyed, restored, sieve
 from eventlake.llm.linking import PairTest, components, connect_groups
-from eventlake.operators.joins import look_up
+from eventlake.operators.joins import look_up, never_broadcast
 from eventlake.session import materialize
 
 SLICE_BYTES = 1 << 19
@@ -100,13 +101,14 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     nodes = linkable.groupBy("digest", "signature", "n_shingles").agg(F.min("doc_id").alias("node"))
     nodes = materialize(nodes, "distinct-sketches")
-    copies = look_up(linkable.select("digest", "doc_id"), nodes.select("digest", "node"), "digest")
+    originals = never_broadcast(nodes.select("digest", "node"))
+    copies = look_up(linkable.select("digest", "doc_id"), originals, "digest")
 
     families = _families(nodes.select("node", "signature"), similarity)
     verified = _verified(families, nodes, texts, similarity)
     roots = components(copies.where("doc_id != node").select("doc_id", "node").union(verified))
 
-    placed = sketches.join(roots, F.col("doc_id") == F.col("node"), "left")
+    placed = sketches.join(never_broadcast(roots), F.col("doc_id") == F.col("node"), "left")
     component = F.coalesce("root", "doc_id").alias("component_id")
     return placed.select("doc_id", "n_shingles", component, F.col("root").isNull().alias("kept"))
 
@@ -114,7 +116,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The ``docs`` that are kept. Of rows that agree in id and text, one stays."""
     dropped = find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
-    rows = keyed(docs).join(dropped, "doc_id", "left_anti")
+    rows = keyed(docs).join(never_broadcast(dropped), "doc_id", "left_anti")
     same_row = Window.partitionBy("doc_id", "text_hash").orderBy("text_hash")
     return restored(rows.withColumn("copy", F.row_number().over(same_row)).where("copy = 1"), docs)
 
@@ -210,7 +212,8 @@ def _verified(
     founders = families.select(F.col("root").alias("node"), "root").distinct()
     members = families.union(founders).withColumnRenamed("root", "group")
     candidates = sieve(texts.withColumnRenamed("doc_id", "node"), members, ["node"])
-    signed = nodes.join(members, "node").select("group", "node", "signature", "n_shingles")
+    signed = nodes.join(never_broadcast(members), "node")
+    signed = never_broadcast(signed.select("group", "node", "signature", "n_shingles"))
     payloads = materialize(candidates.distinct().join(signed, "node"), "family-texts")
     weight = 1 + F.floor(F.col("n_shingles") / SHINGLES_PER_WEIGHT)
     return connect_groups(

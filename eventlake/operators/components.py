@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.joins import look_up
+from eventlake.operators.joins import look_up, never_broadcast
 from eventlake.session import materialize
 
 MAX_EDGES_IN_MEMORY = 2_000_000
@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = MAX_EDGES_IN_M
 
 def _skip_a_generation(links: DataFrame) -> DataFrame:
     parents = links.groupBy(F.col("node").alias("_parent")).agg(F.min("root").alias("_above"))
-    joined = look_up(links.withColumnRenamed("root", "_parent"), parents, "_parent")
+    children = links.withColumnRenamed("root", "_parent")
+    joined = look_up(children, never_broadcast(parents), "_parent")
     return joined.select("node", F.coalesce("_above", "_parent").alias("root"))
 
 

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:
-    """Mark a join side that was exploded, whose size Spark estimates as if it were not."""
+    """Mark a side whose join has to be shuffled, because Spark would underestimate its size.
+
+    Exploded rows are sized as if they were not, and stored rows by their compressed files: 10 MB of
+    ids can take over 250 MB on the driver. The mark keeps both sides from being broadcast.
+    """
     return side if side.isStreaming else side.hint("merge")
 
 

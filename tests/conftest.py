@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
+import re
 import time
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from eventlake.operators import timelines
 from eventlake.plans.ingest.signing import CURRENT_KEY_SETTING, RETIRED_KEY_SETTING
-from eventlake.session import configure
+from eventlake.session import configure, with_settings
 from eventlake.sources.tables import Table
 from tests.support import DEMO_KEY, RETIRED_DEMO_KEY, Crash, Tables
 
@@ -83,6 +85,22 @@ def scanned(monkeypatch) -> list[str]:
     return folders
 
 
+@pytest.fixture
+def broadcast_joins(spark, monkeypatch, capsys) -> Iterator[list[str]]:
+    """The broadcast joins of all rows written from now on, while every table looks small enough."""
+    frame = type(spark.range(0))
+    write, joins = frame.write.fget, []
+
+    def explaining(rows):
+        rows.explain()
+        joins.extend(re.findall(r"Broadcast\w+Join.*", capsys.readouterr().out))
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(explaining))
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(2**63 - 1)}):
+        yield joins
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """Arm a single failure just before or just after the next commit of a table."""

@@ -9,6 +9,7 @@ import pytest
 from eventlake.llm.linking import connect_groups
 from eventlake.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from eventlake.llm.queries import near_duplicate_classes
+from eventlake.session import materialize
 from tests.llm.support import (
     assert_carries_clashing_columns,
     by_id,
@@ -60,6 +61,23 @@ def test_the_bands_are_not_broadcast_however_small_they_look(spark, tmp_path, ba
     assert band_plans and not any("Broadcast" in plan for plan in band_plans)
 
 
+def test_only_the_sieve_is_broadcast_however_small_the_classes_look(spark, broadcast_joins):
+    base = made_up_words(120, 1)
+    crowd = [" ".join(edited(base, 1 + seed % 4, seed)) for seed in range(20)]
+    texts = crowd + crowd[:3]
+    found = find_near_duplicates(documents(spark, texts), Similarity(block_size=4))
+    assert_equals_all_pairs(materialize(found, "classes"), dict(enumerate(texts)), 5)
+    assert broadcast_joins and all("_sieve_word" in join for join in broadcast_joins)
+
+
+def test_the_dropped_ids_are_not_broadcast(spark, broadcast_joins):
+    docs = documents(spark, [prose(150, 0), prose(150, 1), prose(150, 0) + " again"])
+    kept = drop_near_duplicates(docs)
+    broadcast_joins.clear()
+    assert sorted(row.doc_id for row in materialize(kept, "kept").collect()) == [0, 1]
+    assert broadcast_joins == []
+
+
 @pytest.mark.parametrize("block_size", [4, 256])
 def test_crowds_and_chains_around_the_threshold_equal_all_pairs(spark, block_size):
     base, chain = made_up_words(120, 1), [made_up_words(120, 2)]

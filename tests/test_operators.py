@@ -165,6 +165,13 @@ def test_components_of_long_chains_stars_and_random_edges(spark, rng, many_small
     assert rows_of(result) == sorted((node, least) for node, least in root.items() if node != least)
 
 
+def test_components_never_broadcast_their_edges(spark, many_small_tasks, broadcast_joins):
+    chain = spark.range(60).selectExpr("id", "id + 1")
+    result = connected_components(chain, edges_in_memory=10)
+    assert rows_of(result) == [(node, 0) for node in range(1, 61)]
+    assert broadcast_joins == []
+
+
 def test_a_graph_without_edges_has_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
